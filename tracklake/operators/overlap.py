@@ -1,0 +1,124 @@
+"""For each set, the sets that share the most elements with it: exactly, however common an element is.
+
+Joining sets on their elements would pair up all holders of a common one. Instead:
+
+1. Every set is scored in tiles against the *leaders*, a bounded number of the largest sets. Large sets overlap
+   most, so the last of its best leaders gives each set a high *floor* that any other partner must reach.
+2. A partner that shares ``floor`` elements shares one outside the ``floor - 1`` most common, so only the other,
+   rarer elements are looked up among the remaining sets (prefix filtering). A set whose lookups would return few
+   partners gets them by a join; any other is scored against the remaining sets in tiles.
+3. A partner that shares a single element can only win by its id, so each element's lowest ids settle those.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracklake.operators.keyed import stack
+from tracklake.operators.ordering import serial_numbers, top_per_group
+from tracklake.operators.tiles import (
+    ScoreBatches,
+    SharedElements,
+    answer_queries,
+    as_own_queries,
+    batches_of,
+    group_copies,
+    merge_hits,
+    score_tiles,
+    shortlisting,
+)
+from tracklake.session import MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+LEADER_TILES = 4
+# Scoring a set against one full tile costs about as much as joining it to this many partners.
+JOINED_PARTNERS_PER_TILE = 16
+
+
+def most_overlapping(items: DataFrame, k: int, partners_per_tile: float = JOINED_PARTNERS_PER_TILE) -> DataFrame:
+    """From ``item_id`` and ``value``, an array of distinct strings: each item's ``k`` best partners, ties by lower id.
+
+    Returns ``query_id``, ``place``, ``item_id`` and ``score``, the number of shared elements, which is at least 1.
+    """
+    items = materialize(items.select("item_id", F.sort_array("value").alias("value"))).filter(F.size("value") > 0)
+    wanted = k + 1
+    sets, measured = materialize_measured(group_copies(items, wanted).withColumn("wanted", F.lit(wanted)))
+    tile_rows = MAX_TILE_ROWS.of(items.sparkSession)
+    leader_count = LEADER_TILES * tile_rows
+    everyone = sets.withColumn("floor", F.lit(1))
+    if measured["rows"] <= leader_count:
+        hits = _by_tiles(everyone, sets)
+    else:
+        by_size = serial_numbers(sets, [F.size("value").desc(), F.col("ids")[0]], "size_rank")
+        leads = F.col("size_rank") <= leader_count
+        first = materialize(merge_hits(_by_tiles(everyone, by_size.filter(leads)), wanted))
+        floors = first.filter(F.col("rank") == wanted).select("key", F.col("score").cast("int").alias("floor"))
+        askers = sets.join(floors, "key", "left").fillna({"floor": 1})
+        max_partners = partners_per_tile * (measured["rows"] - leader_count) / tile_rows
+        found = stack([first.drop("rank"), *_among_rest(askers, by_size.filter(~leads), wanted, max_partners)])
+        hits = found.groupBy("key", "wanted", "item_id").agg(F.max("score").alias("score"))
+    answers = answer_queries(as_own_queries(items), merge_hits(hits, wanted), k)
+    return answers.withColumn("score", F.col("score").cast("bigint"))
+
+
+def _among_rest(askers: DataFrame, rest: DataFrame, wanted: int, max_partners: float) -> list[DataFrame]:
+    holdings = rest.select(F.explode("value").alias("element"), F.col("key").alias("partner"), "ids")
+    frequencies = holdings.groupBy("element").agg(F.count("*").alias("holders"))
+    asked = askers.select("key", "wanted", "floor", F.explode("value").alias("element"))
+
+    lowest = holdings.select("element", F.explode("ids").alias("item_id"))
+    single_element_hits = (
+        asked.filter(F.col("floor") == 1)
+        .join(top_per_group(lowest, ["element"], ["item_id"], wanted), "element")
+        .select("key", "wanted", "item_id", F.lit(1.0).alias("score"))
+    )
+
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "element")))
+    prefix = F.slice("shared", 1, F.size("shared") - F.col("floor") + 1)
+    routed = materialize(
+        asked.join(frequencies, "element")
+        .groupBy("key", "wanted", F.greatest("floor", F.lit(2)).alias("floor"))
+        .agg(rarest_first.alias("shared"))
+        .filter(F.size("shared") >= F.col("floor"))
+        .select(
+            "key",
+            "wanted",
+            "floor",
+            F.col("shared.element").alias("value"),
+            prefix["element"].alias("prefix"),
+            (F.aggregate(prefix["holders"], F.lit(0.0), lambda total, n: total + n) <= max_partners).alias("joins"),
+        )
+    )
+    joined_hits = _by_join(routed.filter("joins"), holdings, rest)
+    return [single_element_hits, joined_hits, _by_tiles(routed.filter("not joins"), rest)]
+
+
+def _by_join(askers: DataFrame, holdings: DataFrame, rest: DataFrame) -> DataFrame:
+    lookups = askers.select("key", F.explode("prefix").alias("element"))
+    pairs = lookups.join(holdings, "element").select("key", "partner").distinct()
+    return (
+        pairs.join(rest.selectExpr("key AS partner", "value AS theirs", "ids"), "partner")
+        .join(askers, "key")
+        .withColumn("score", F.size(F.array_intersect("value", "theirs")).cast("double"))
+        .filter(F.col("score") >= F.col("floor"))
+        .select("key", "wanted", F.explode("ids").alias("item_id"), "score")
+    )
+
+
+def _by_tiles(askers: DataFrame, candidates: DataFrame) -> DataFrame:
+    return score_tiles(
+        askers.select("key", "value", "wanted", "floor", F.lit([0]).alias("cells")),
+        candidates.select("key", "value", "ids", F.lit(0).alias("cell")),
+        shortlisting(_shared_counts, decimals=0),
+    )
+
+
+def _shared_counts(askers: pa.Array, candidates: pa.Array) -> ScoreBatches:
+    shared = SharedElements(askers, candidates)
+    # Counts tie in masses. A fraction that falls with the id settles the ties, and is rounded away afterwards.
+    id_bonus = np.linspace(0.25, 0, len(candidates))
+    return ((batch, shared.counts(batch) + id_bonus) for batch in batches_of(shared.work))
