@@ -5,7 +5,7 @@ import pytest
 
 from tests.odd_platform import OddPlatform
 from tests.snapshots import write_snapshot
-from tracklake.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TILE_ROWS, build_session
+from tracklake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_TILE_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -26,7 +28,7 @@ def spark(tmp_path_factory):
 def strained_spark(spark):
     """A session whose limits are so low that a few rows take the ways meant for hot keys and large tables."""
     session = spark.newSession()
-    for limit, rows in {MAX_GROUP_ROWS: 3, MAX_TILE_ROWS: 8, MAX_BROADCAST_ROWS: 2}.items():
+    for limit, rows in {MAX_GROUP_ROWS: 3, MAX_TILE_ROWS: 8, MAX_BROADCAST_BYTES: 2}.items():
         session.conf.set(limit.setting, rows)
     return session
 

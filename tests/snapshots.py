@@ -55,6 +55,10 @@ def tuples(df, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def same_rows(left, right):
+    return sorted(repr(tuple(row)) for row in left.collect()) == sorted(repr(tuple(row)) for row in right.collect())
+
+
 def _close(got, expected):
     if isinstance(got, list) and isinstance(expected, list):
         return len(got) == len(expected) and all(map(_close, got, expected))

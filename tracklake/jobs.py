@@ -6,11 +6,13 @@ from tracklake.plans.catalog.libraries import (
     disliked_tracks,
     playlist_contents,
     playlist_reaction_flags,
+    playlists_by_name,
     user_playlist_overview,
 )
 from tracklake.plans.catalog.listings import album_track_lists, artist_track_lists, genre_track_lists, paged_listings
 from tracklake.plans.catalog.search import admin_user_search, search_albums, search_tracks, search_tracks_with_vectors
 from tracklake.plans.catalog.views import (
+    account_details,
     album_features,
     artist_features,
     platform_stats,
@@ -62,6 +64,7 @@ from tracklake.plans.ingest.user_loads import load_listener_panel, load_survey_p
 from tracklake.plans.recommend.albums import related_albums
 from tracklake.plans.recommend.artists import recommend_artists_for_users, similar_artists, similar_artists_from_text
 from tracklake.plans.recommend.listeners import nearest_listener_tracks
+from tracklake.plans.recommend.panel import generate_listener_panel
 from tracklake.plans.recommend.playlists import auto_playlists
 from tracklake.plans.recommend.popular import top_titles_by_listed_genre, top_titles_by_main_genre
 from tracklake.plans.recommend.quizzes import personal_quizzes, quiz_filter_matches
@@ -91,6 +94,7 @@ from tracklake.streaming.reactions import stream_favorite_counters, stream_react
 from tracklake.streaming.track_counts import stream_album_track_counts, stream_playlist_track_counts
 
 __all__ = [
+    "account_details",
     "admin_user_search",
     "album_features",
     "album_track_lists",
@@ -126,6 +130,7 @@ __all__ = [
     "extract_album_keywords",
     "favorite_counters",
     "favorite_track_lists",
+    "generate_listener_panel",
     "genre_share_by_decade",
     "genre_track_lists",
     "genre_tree_rollup",
@@ -154,6 +159,7 @@ __all__ = [
     "platform_stats",
     "playlist_contents",
     "playlist_reaction_flags",
+    "playlists_by_name",
     "popularity_pca",
     "quiz_filter_matches",
     "quiz_history",

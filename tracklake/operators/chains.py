@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import flag_known
-from tracklake.session import materialize_measured
+from tracklake.operators.ordering import min_before, running
+from tracklake.session import materialize, materialize_measured
 
 _PASSES_PER_TABLE = 5
 
@@ -37,12 +38,33 @@ def ancestry(nodes: DataFrame) -> DataFrame:
         paths = paths.unionByName(tips.join(onward, "via").drop("via"))
 
 
-def reached_nodes(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The nodes on the chains that start where ``reached`` is true, each chain within its group of ``keys``.
+def disjoint_spans(spans: DataFrame, keys: Sequence[str], hot: bool) -> DataFrame:
+    """Of each group's spans from ``start`` to ``end``: the first, then the first to start after its end, and so on.
 
-    A row is a ``node`` with its ``next`` one, null at a chain's end. The chains have no cycles, and each group has
-    one start.
+    Starts are distinct within a group. Unless some group is ``hot``, each is small enough to be read in order.
     """
+    if hot:
+        return _reached(_linked(spans, keys), keys).withColumnRenamed("node", "start")
+
+    def keep_if_clear(kept: Column, span: Column) -> Column:
+        return F.when(span["start"] > F.element_at(kept, -1)["end"], F.array_append(kept, span)).otherwise(kept)
+
+    in_order = spans.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    first = F.slice("spans", 1, 1).cast("array<struct<start: bigint, end: bigint>>")
+    return in_order.select(*keys, F.inline(F.aggregate("spans", first, keep_if_clear)))
+
+
+def _linked(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each span as a ``node`` with the ``next`` one that starts after its end; the group's first is ``reached``."""
+    marked = running(materialize(spans), keys, ["start"], {"earlier": min_before("start")}, hot=True)
+    ends = marked.withColumn("is_end", F.explode(F.lit([False, True])))
+    backwards = [F.when(F.col("is_end"), F.col("end")).otherwise(F.col("start")).desc(), F.desc("is_end")]
+    traced = running(ends, keys, backwards, {"next": min_before(F.when(~F.col("is_end"), F.col("start")))}, hot=True)
+    return traced.filter("is_end").selectExpr(*keys, "start AS node", "end", "next", "earlier IS NULL AS reached")
+
+
+def _reached(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The nodes on each group's chain from the one that is ``reached``."""
     going_on = F.col("reached") & F.col("next").isNotNull()
     for pass_no in count():
         nodes, measured = materialize_measured(nodes, _resets_estimate(pass_no), going_on=F.count_if(going_on))

@@ -152,7 +152,8 @@ def _running_in_slices(sliced: DataFrame, keys: Sequence[str], order: Order, col
     whole = {
         name: c.combine(c.aggregate(c.value).over(earlier), F.col(f"_carried_{name}")) for name, c in columns.items()
     }
-    return _attach(sliced, carried, part).withColumns(whole).drop(_SLICE, *[f"_carried_{name}" for name in columns])
+    one_per_task = sliced.repartitionById(parallelism(sliced.sparkSession), _SLICE)
+    return _attach(one_per_task, carried, part).withColumns(whole).drop(_SLICE, *[f"_carried_{name}" for name in columns])
 
 
 def _attach(df: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:

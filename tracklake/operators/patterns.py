@@ -15,43 +15,60 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.text import as_column
 from tracklake.operators.ordering import Order, first_per_group, top_per_group
-from tracklake.session import broadcast_if_small, in_parallel, materialize, materialize_measured, spread
+from tracklake.session import as_lookup, broadcast_if_small, in_parallel, materialize, materialize_measured, spread
 
-# A pattern's anchor has the largest of these widths that fits; one without literal characters has width 0.
+# An anchor has the largest of these widths, in bytes, that fits; a pattern without literal characters gets 0.
 ANCHOR_WIDTHS = [0, 1, 2, 3, 5, 8]
+_RARITY_SAMPLE = 0.05
 
 
 def matches(text: Column | str, pattern: Column | str, from_start: bool = False) -> Column:
     """Whether ``text`` contains ``pattern``, or starts with it."""
-    return _check(as_column(text), as_column(pattern), _regex(as_column(pattern), from_start), from_start)
+    pattern = as_column(pattern)
+    return _check(as_column(text), _prepared(pattern, from_start), from_start)
 
 
-def _check(text: Column, pattern: Column, regex: Column, from_start: bool) -> Column:
-    plain = text.startswith(pattern) if from_start else text.contains(pattern)
-    return F.when(regex.isNull(), plain).otherwise(F.regexp_like(text, regex))
+def _prepared(pattern: Column, from_start: bool) -> Column:
+    """A pattern's first and last literal piece, and its regular expression if it has wildcards."""
+    cuts = F.translate(pattern, "_", "%")
+    return F.struct(
+        F.substring_index(cuts, "%", 1).alias("head"),
+        F.substring_index(cuts, "%", -1).alias("tail"),
+        F.when(cuts.contains("%"), _regex(pattern, from_start)).alias("regex"),
+    )
+
+
+def _check(text: Column, prepared: Column, from_start: bool) -> Column:
+    # Spark compiles a regular expression anew for each row, so the cheap tests go first.
+    has_head = text.startswith(prepared["head"]) if from_start else text.contains(prepared["head"])
+    regex = prepared["regex"]
+    return has_head & (regex.isNull() | (text.contains(prepared["tail"]) & F.regexp_like(text, regex)))
 
 
 def _regex(pattern: Column, from_start: bool) -> Column:
-    """Null for a pattern without wildcards. Each piece takes its first match for good, so nothing backtracks."""
+    """Each piece between two ``%`` takes its first match for good, so nothing backtracks."""
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
     pieces = F.replace(F.translate(escaped, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
     opening = r"(?s)\A(?>" if from_start else r"(?s)\A(?>.*?"
-    return F.when(pattern.rlike("[%_]"), F.concat(F.lit(opening), pieces, F.lit(")")))
+    return F.concat(F.lit(opening), pieces, F.lit(")"))
 
 
-def _stretches(df: DataFrame, source: str) -> DataFrame:
-    """One row per stretch of ``_width`` characters in the column ``source``, as ``_anchor`` at ``_at``."""
+def _stretches(df: DataFrame, source: str, widths: Column) -> DataFrame:
+    """One row per stretch of the text ``source`` in each of the widths: the ``_anchor`` at ``_at`` in ``_bytes``."""
+    sized = df.withColumn("_bytes", F.col(source).cast("binary")).withColumn("_width", F.explode(widths))
     width = F.col("_width")
-    last = F.when(width == 0, 1).otherwise(F.length(source) - width + 1)
-    placed = df.withColumn("_at", F.explode(F.when(last >= 1, F.sequence(F.lit(1), last))))
-    return placed.withColumn("_anchor", F.substring(source, F.col("_at"), width)).drop("_width")
+    last = F.when(width == 0, 1).otherwise(F.length("_bytes") - width + 1)
+    placed = sized.filter(last >= 1).withColumn("_at", F.explode(F.sequence(F.lit(1), last)))
+    return placed.withColumn("_anchor", F.substring("_bytes", F.col("_at"), width))
 
 
 def _possible_anchors(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
-    longest = F.array_max(F.transform(F.split("pattern", "[%_]"), F.length))
-    width = F.array_max(F.filter(F.lit(ANCHOR_WIDTHS), lambda fitting: fitting <= longest))
-    stretches = _stretches(patterns.select(*keys, "pattern", width.alias("_width")), "pattern")
-    return stretches.filter(~F.col("_anchor").rlike("[%_]")).select(*keys, "pattern", "_anchor").distinct()
+    pieces = F.split("pattern", "[%_]")
+    longest = F.array_max(F.transform(pieces, F.octet_length))
+    widest = F.slice(F.filter(F.lit(ANCHOR_WIDTHS), lambda width: width <= longest), -1, 1)
+    literals = patterns.select(*keys, "pattern", widest.alias("_widths"), F.explode(pieces).alias("_piece"))
+    stretches = _stretches(literals, "_piece", F.col("_widths"))
+    return stretches.select(*keys, "pattern", F.xxhash64("_anchor").alias("_code")).distinct()
 
 
 def match_patterns(patterns: DataFrame, texts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -63,19 +80,22 @@ def match_patterns(patterns: DataFrame, texts: DataFrame, keys: Sequence[str] =
         texts.sparkSession,
         [lambda: materialize_measured(_possible_anchors(patterns, keys)), lambda: materialize(spread(texts))],
     )
-    anchor = [*keys, "_anchor"]
-    stretches = _stretches(texts.withColumn("_width", F.explode(F.lit(ANCHOR_WIDTHS))), "text")
-
-    asked = stretches.select(*anchor).join(broadcast_if_small(options, measured["rows"]), anchor, "left_semi")
-    rated = options.join(asked.groupBy(*anchor).count(), anchor, "left")
-    anchors = first_per_group(rated, [*keys, "pattern"], [F.asc_nulls_first("count"), "_anchor"]).select(
-        *anchor, "pattern", _regex(F.col("pattern"), from_start=False).alias("_regex")
-    )
 
-    first_occurrence = F.col("_at") == F.instr("text", F.col("_anchor"))
-    holds = _check(F.col("text"), F.col("pattern"), F.col("_regex"), from_start=False)
-    candidates = stretches.join(broadcast_if_small(anchors, measured["rows"]), anchor)
-    return candidates.filter(first_occurrence & holds).select("pattern", *texts.columns)
+    def coded(rows: DataFrame) -> DataFrame:
+        return _stretches(rows, "text", F.lit(ANCHOR_WIDTHS)).withColumn("_code", F.xxhash64("_anchor"))
+
+    # Any anchor finds all matches, so rarity need only be estimated.
+    code = [*keys, "_code"]
+    asked = broadcast_if_small(options.select(*code), measured["rows"] * 32 * len(code))
+    seen = coded(texts.sample(_RARITY_SAMPLE, seed=0)).select(*code).join(asked, code, "left_semi")
+    rated = options.join(seen.groupBy(*code).count(), code, "left")
+    rarest = first_per_group(rated, [*keys, "pattern"], [F.asc_nulls_first("count"), "_code"])
+    anchors = as_lookup(rarest.select(*code, "pattern", _prepared(F.col("pattern"), from_start=False).alias("_test")))
+
+    earlier_bytes = F.substring("_bytes", 1, F.col("_at") + F.col("_width") - 2)
+    first_occurrence = (F.col("_at") == 1) | ~F.contains(earlier_bytes, "_anchor")
+    holds = _check(F.col("text"), F.col("_test"), from_start=False)
+    return coded(texts).join(anchors, code).filter(first_occurrence & holds).select("pattern", *texts.columns)
 
 
 def top_matches(patterns: DataFrame, texts: DataFrame, order: Order, limit: int, total: str | None = None) -> DataFrame:

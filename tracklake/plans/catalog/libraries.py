@@ -55,14 +55,24 @@ def playlist_contents(spark: SparkSession, data_dir: str, store_dir: str | None
 def playlist_reaction_flags(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For every playlist entry, whether the playlist's owner likes, dislikes or favours the track."""
     store = Store(spark, data_dir, store_dir)
-    raised = track_states(store).filter(F.greatest(*FLAGS))
-    return (
-        store.read("playlist_tracks")
-        .join(_owned_playlists(store), "playlist_id")
-        .join(raised, ["user_id", "track_id"], "left")
-        .select("playlist_id", "track_id", "user_id", *FLAGS)
-        .fillna(False, FLAGS)
+    pair = ["user_id", "track_id"]
+    entries = store.read("playlist_tracks").join(_owned_playlists(store), "playlist_id")
+    flagged = entries.join(track_states(store, among=entries.select(*pair)), pair, "left")
+    return flagged.select("playlist_id", "track_id", "user_id", *FLAGS).fillna(False, FLAGS)
+
+
+def playlists_by_name(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The playlist that each of a user's playlist names stands for, in any case, and where its next track goes.
+
+    This answers "add this track to my list called ...". Of namesakes the one with the lowest id is meant.
+    """
+    store = Store(spark, data_dir, store_dir)
+    named = _owned_playlists(store).groupBy("user_id", F.lower("playlist_name").alias("name")).agg(
+        F.min("playlist_id").alias("playlist_id"), F.count("*").alias("namesakes")
     )
+    ends = store.read("playlist_tracks").groupBy("playlist_id").agg((F.max("track_position") + 1).alias("end"))
+    next_position = F.coalesce("end", F.lit(0)).alias("next_position")
+    return named.join(ends, "playlist_id", "left").select("user_id", "name", "playlist_id", "namesakes", next_position)
 
 
 def disliked_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

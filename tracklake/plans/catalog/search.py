@@ -1,10 +1,12 @@
-"""Answer all logged searches at once.
+"""Answer all logged searches at once, or the ``search_terms`` that the caller gives.
 
 Text matches a term if, both lower-cased, it contains it; ``%`` stands for any characters and ``_`` for one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from tracklake.functions.text import null_to_empty
 from tracklake.operators.keyed import flag_known, stack, with_counts
 from tracklake.operators.ordering import top_per_group
 from tracklake.operators.patterns import match_patterns, matches, top_matches
-from tracklake.plans.catalog.relations import has_favorites, named_links
+from tracklake.plans.catalog.relations import named_links
+from tracklake.plans.catalog.views import account_details
+from tracklake.session import small_frame
 from tracklake.sources.requests import distinct_requests, of_kind
 from tracklake.sources.store import Store
 
@@ -21,19 +25,24 @@ TRACK_HITS = 10
 PAGE_SIZE = 50
 
 
-def logged_terms(store: Store) -> DataFrame:
-    """Each distinct ``search_term`` of the catalogue searches, with its lower-cased ``pattern``."""
-    terms = of_kind(store.read("request_log"), "search").select("search_term").dropna().distinct()
-    return terms.withColumn("pattern", F.lower("search_term"))
+def _terms(store: Store, given: Sequence[str] | None) -> DataFrame:
+    """Each distinct ``search_term``, given or else logged, with its lower-cased ``pattern``."""
+    if given is None:
+        terms = of_kind(store.read("request_log"), "search").select("search_term")
+    else:
+        terms = small_frame(store.spark, zip(given), "search_term string")
+    return terms.dropna().distinct().withColumn("pattern", F.lower("search_term"))
 
 
-def search_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def search_tracks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, search_terms: Sequence[str] | None = None
+) -> DataFrame:
     """Per term, the ten lowest-numbered tracks whose title, artist name or album title matches.
 
     Only the links that match are named, so a search for one of a track's two artists shows that one.
     """
     store = Store(spark, data_dir, store_dir)
-    terms = logged_terms(store)
+    terms = _terms(store, search_terms)
     pairings = store.read("tracks").select("track_id", "track_title").join(named_links(store), "track_id", "left")
     fields = [F.lower(name) for name in ("track_title", "artist_name", "album_title")]
 
@@ -52,20 +61,24 @@ def search_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = No
     )
 
 
-def search_tracks_with_vectors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def search_tracks_with_vectors(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, search_terms: Sequence[str] | None = None
+) -> DataFrame:
     """Per term, ten tracks by title: first those that can seed an audio recommendation, then the shortest titles."""
     store = Store(spark, data_dir, store_dir)
-    terms = logged_terms(store)
+    terms = _terms(store, search_terms)
     titles = store.read("tracks").select("track_id", "track_title", F.lower("track_title").alias("text"))
     titles = flag_known(titles, store.read("track_audio").dropna(subset="audio_vector"), ["track_id"], "has_vector")
     best = top_matches(terms, titles, [F.desc("has_vector"), F.length("track_title"), "track_id"], TRACK_HITS)
     return best.join(terms, "pattern").select("search_term", "place", "track_id", "track_title", "has_vector")
 
 
-def search_albums(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def search_albums(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, search_terms: Sequence[str] | None = None
+) -> DataFrame:
     """Per term, the first page of albums by title, newest first, with the number of hits and any exact-title album."""
     store = Store(spark, data_dir, store_dir)
-    terms = logged_terms(store)
+    terms = _terms(store, search_terms)
     albums = store.read("albums").select("album_id", "album_title", "album_date_released")
     exact = albums.groupBy(F.col("album_title").alias("search_term")).agg(F.min("album_id").alias("exact_album_id"))
     newest_first = [F.desc_nulls_first("album_date_released"), "album_id"]
@@ -98,8 +111,5 @@ def admin_user_search(spark: SparkSession, data_dir: str, store_dir: str | None
     passing = passing.join(requests.select(*search).distinct(), search)
 
     pages = with_counts(top_per_group(passing, search, ["user_id"], PAGE_SIZE), passing, search, "total")
-    profiles = with_counts(accounts, store.read("playlists"), ["user_id"], "playlist_count")
-    return pages.join(profiles, "user_id").join(requests, search).select(
-        "request_id", "user_id", "total", "playlist_count", "user_mail", "user_status",
-        has_favorites().alias("has_favorites"),
-    )
+    answers = pages.join(account_details(spark, data_dir, store_dir), "user_id").join(requests, search)
+    return answers.select("request_id", "user_id", "total", "playlist_count", "user_mail", "user_status", "has_favorites")

@@ -88,6 +88,15 @@ def user_features(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return _publish(store, "user_features", view, as_table=store_dir is not None)
 
 
+def account_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each account as administrators see it: contact data, status, playlist count and whether it has favourites."""
+    store = Store(spark, data_dir, store_dir)
+    return with_counts(store.read("accounts"), store.read("playlists"), ["user_id"], "playlist_count").select(
+        "user_id", "user_firstname", "user_lastname", "user_mail", "user_phonenumber", "user_age", "user_gender",
+        "user_location", "user_status", "user_year_created", "playlist_count", has_favorites().alias("has_favorites"),
+    )
+
+
 def track_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each track's detail page: its genre titles, and the album and the artist of lowest id among its links."""
     store = Store(spark, data_dir, store_dir)

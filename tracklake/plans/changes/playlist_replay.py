@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.chains import reached_nodes
+from tracklake.operators.chains import disjoint_spans
 from tracklake.operators.keyed import flag_known, stack
 from tracklake.operators.ordering import has_hot_group, max_before, min_before, number_rows, running
-from tracklake.session import materialize, materialize_measured
+from tracklake.session import materialize
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.store import Store
 
@@ -60,7 +60,7 @@ def replay(requests: DataFrame, store: Store) -> Replay:
     stored = store.read("playlists").join(named, PLAYLIST)
     hot = has_hot_group(requests, PLAYLIST)
     steps = materialize(_steps(_checked(requests, store), stored, hot))
-    contents = materialize(_contents(steps, store.read("playlist_tracks")))
+    contents = materialize(_contents(steps, store.read("playlist_tracks"), hot))
     decided = materialize(_decided(steps, _lives(steps, contents, hot), hot))
 
     def latest(value: Column | str, *kinds: str) -> Column:
@@ -118,7 +118,7 @@ def _checked(requests: DataFrame, store: Store) -> DataFrame:
 
 
 def _steps(checked: DataFrame, stored: DataFrame, hot: bool) -> DataFrame:
-    """All steps, each with those of the next usable creation, replacement and deletion."""
+    """All steps, each with those of the next usable replacement and deletion."""
     beginnings = stored.select(
         *PLAYLIST,
         "user_id",
@@ -128,24 +128,20 @@ def _steps(checked: DataFrame, stored: DataFrame, hot: bool) -> DataFrame:
         F.lit(0).alias("step"),
     )
     numbered = stack([number_rows(checked, PLAYLIST, REQUEST_ORDER, "step", hot=hot), beginnings])
-    ahead = {"next_create": _next(CREATE), "next_replace": _next(REPLACE), "next_delete": _next(DELETE)}
+    ahead = {"next_replace": _next(REPLACE), "next_delete": _next(DELETE)}
     return running(numbered, PLAYLIST, [F.desc("step")], ahead, hot)
 
 
-def _contents(steps: DataFrame, stored_entries: DataFrame) -> DataFrame:
+def _contents(steps: DataFrame, stored_entries: DataFrame, hot: bool) -> DataFrame:
     """The entries of every version, each with the step of the first ``removal`` of its track after that version."""
-    history, measured = materialize_measured(
-        stack(
-            [
-                stored_entries.join(steps.filter(F.col("step") == 0).select(*STEP), PLAYLIST),
-                steps.filter(_is(CREATE, REPLACE)).select(*STEP, F.inline("entries")),
-                steps.filter(_is(REMOVE)).select(*STEP, "track_id", F.col("step").alias("removes_at")),
-            ]
-        )
+    history = stack(
+        [
+            stored_entries.join(steps.filter(F.col("step") == 0).select(*STEP), PLAYLIST),
+            steps.filter(_is(CREATE, REPLACE)).select(*STEP, F.inline("entries")),
+            steps.filter(_is(REMOVE)).select(*STEP, "track_id", F.col("step").alias("removes_at")),
+        ]
     )
-    entry = [*PLAYLIST, "track_id"]
-    hot = has_hot_group(history, entry, measured["rows"])
-    traced = running(history, entry, [F.desc("step")], {"removal": min_before("removes_at")}, hot)
+    traced = running(history, [*PLAYLIST, "track_id"], [F.desc("step")], {"removal": min_before("removes_at")}, hot)
     removal = F.coalesce("removal", F.lit(NEVER)).alias("removal")
     return traced.filter(F.col("removes_at").isNull()).select(*STEP, "track_id", "track_position", removal)
 
@@ -161,12 +157,9 @@ def _lives(steps: DataFrame, contents: DataFrame, hot: bool) -> DataFrame:
     lives = (
         running(versions, PLAYLIST, [F.desc("step")], later, hot)
         .filter("creates")
-        .select(*PLAYLIST, F.col("step").alias("node"), F.coalesce("end", "later_end").alias("death"))
+        .select(*PLAYLIST, F.col("step").alias("start"), F.coalesce("end", "later_end").alias("end"))
     )
-    marked = running(lives, PLAYLIST, ["node"], {"earlier": max_before("node")}, hot)
-    successors = steps.select(*PLAYLIST, F.col("step").alias("death"), F.col("next_create").alias("next")).dropna()
-    chain = marked.withColumn("reached", F.col("earlier").isNull()).join(successors, [*PLAYLIST, "death"], "left")
-    return reached_nodes(chain.drop("earlier"), PLAYLIST).withColumnRenamed("node", "step")
+    return disjoint_spans(lives, PLAYLIST, hot).withColumnsRenamed({"start": "step", "end": "death"})
 
 
 def _decided(steps: DataFrame, lives: DataFrame, hot: bool) -> DataFrame:

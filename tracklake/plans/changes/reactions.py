@@ -11,7 +11,7 @@ from tracklake.operators.counters import after_effect, combine_effects, step_eff
 from tracklake.operators.keyed import flag_known, stack, update_columns
 from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.ledger import Ledger, Update
-from tracklake.session import materialize, materialize_measured
+from tracklake.session import as_lookup, materialize_measured
 from tracklake.sources.store import Changes, Store
 
 # The column in which each type of target counts its favourites.
@@ -122,7 +122,7 @@ def counter_update(store: Store, valid: DataFrame) -> Update:
     actions, measured = materialize_measured(COUNTED.pending(store, favorite_actions(valid)))
     hot = has_hot_group(actions, TARGET, measured["rows"])
     effects = combine_effects(step_effects(actions, "reaction_value"), TARGET, REACTION_ORDER, hot)
-    counters = materialize(counters_after(effects, store))
+    counters = as_lookup(counters_after(effects, store))
     changes = COUNTED.record(actions.select("reaction_id"))
     for kind, counter in FAVORITE_COUNTERS.items():
         own = counters.filter(F.col("target_type") == kind).select("target_id", "final_count")

@@ -9,6 +9,7 @@ scores is the exact best match. Tastes too large to list their subsets are score
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from tracklake.operators.keyed import stack
 from tracklake.operators.ordering import first_per_group
 from tracklake.operators.tiles import SharedElements, batches_of, list_lengths, score_tiles
 from tracklake.plans.ingest.user_loads import listener_rows
-from tracklake.session import in_parallel, materialize_measured, ship_with_tasks, spread
+from tracklake.session import as_lookup, in_parallel, materialize_measured, ship_with_tasks, spread
 from tracklake.sources.extract_layout import LISTENERS
 from tracklake.sources.extracts import FILE_ORDER, Extracts
 from tracklake.sources.store import Store
@@ -37,6 +38,7 @@ MAX_LISTED_TASTE = 8
 # Over a wider range of ages, rounding can tie a further listener with the nearest one.
 _MAX_TELLING_AGE_RANGE = 10**8
 
+_AGE_BANDS = 6
 _SIZES = [f"{part}_size" for part in TASTE_WEIGHTS]
 _MATCHES = "key string, score double, delivery_id bigint, record_no bigint"
 
@@ -62,7 +64,7 @@ def best_listeners(users: DataFrame, panel: DataFrame, max_listed: int = MAX_LIS
     profile = ["key", "user_age", *TASTE_WEIGHTS]
     askers = spread(users.select(*profile).distinct(), "key")
     listed = size <= max_listed
-    matches = [_by_subsets(askers.filter(listed), panel.filter(listed), age_range)]
+    matches = [_by_subsets(askers.filter(listed), panel.filter(listed), of_panel["youngest"] or 0, age_range)]
     if max(of_users["largest"] or 0, of_panel["largest"] or 0) > max_listed:
         # Cell 1 holds the listeners whose subsets were not listed; askers whose subsets were need only that cell.
         candidates = first_per_group(panel.select(*profile, *FILE_ORDER), ["key"], FILE_ORDER)
@@ -89,30 +91,35 @@ def _subsets(people: DataFrame, *kept: str) -> DataFrame:
     return listed.select(*kept, *_SIZES, *shared, F.concat(*TASTE_WEIGHTS).alias("subset"))
 
 
-def _by_subsets(askers: DataFrame, panel: DataFrame, age_range: int) -> DataFrame:
+def _by_subsets(askers: DataFrame, panel: DataFrame, youngest: int, age_range: int) -> DataFrame:
     subset = ["subset", *[f"{part}_shared" for part in TASTE_WEIGHTS]]
     kind = [*subset, *_SIZES]
+    age = F.col("user_age").cast("double") - youngest
+
+    def band(years: Column) -> Column:
+        return F.floor(F.least(F.greatest(years / age_range, F.lit(0.0)), F.lit(1.0)) * _AGE_BANDS)
+
+    # A listener is the nearest of their kind from halfway to the next younger one until halfway to the next older.
     firsts = first_per_group(_subsets(panel, "user_age", *FILE_ORDER), [*kind, "user_age"], FILE_ORDER)
     by_age = Window.partitionBy(*kind).orderBy("user_age")
     offers = firsts.select(
         *subset,
         *FILE_ORDER,
-        *[F.col(name).alias(f"their_{name}") for name in ("user_age", *_SIZES)],
-        F.lag("user_age").over(by_age).alias("younger"),
-        F.lead("user_age").over(by_age).alias("older"),
-    )
-
-    def gap(other: str) -> Column:
-        return F.abs(F.col("user_age").cast("double") - F.col(other))
+        *[F.col(name).alias(f"their_{name}") for name in _SIZES],
+        age.alias("their_age"),
+        ((age + F.lag(age, default=-math.inf).over(by_age)) / 2).alias("from_age"),
+        ((age + F.lead(age, default=math.inf).over(by_age)) / 2).alias("to_age"),
+    ).withColumn("band", F.explode(F.sequence(band(F.col("from_age")), band(F.col("to_age")))))
 
-    score = AGE_WEIGHT * (1 - gap("their_user_age") / age_range)
+    score = AGE_WEIGHT * (1 - F.abs(age - F.col("their_age")) / age_range)
     for part, weight in TASTE_WEIGHTS.items():
         union = F.col(f"{part}_size") + F.col(f"their_{part}_size") - F.col(f"{part}_shared")
         score += weight * (F.col(f"{part}_shared") / F.greatest(union, F.lit(1)))
     return (
         _subsets(askers, "key", "user_age")
-        .join(offers, subset)
-        .filter(gap("their_user_age") == F.least(gap("their_user_age"), gap("younger"), gap("older")))
+        .withColumn("band", band(age))
+        .join(as_lookup(offers), [*subset, "band"])
+        .filter(age.between(F.col("from_age"), F.col("to_age")))
         .select("key", (F.rint(score * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS + 0.0).alias("score"), *FILE_ORDER)
     )
 

@@ -15,13 +15,14 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     SPLIT_SKEWED_JOINS: "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,7 +32,7 @@ SESSION_DEFAULTS = {
 
 @dataclass(frozen=True)
 class SizeLimit:
-    """A row count at which an operator changes its method. It never changes a result."""
+    """A size at which an operator changes its method. It never changes a result."""
 
     setting: str
     default: int
@@ -42,7 +43,7 @@ class SizeLimit:
 
 MAX_GROUP_ROWS = SizeLimit("spark.tracklake.maxGroupRows", 100_000)
 MAX_TILE_ROWS = SizeLimit("spark.tracklake.maxTileRows", 16_384)
-MAX_BROADCAST_ROWS = SizeLimit("spark.tracklake.maxBroadcastRows", 50_000)
+MAX_BROADCAST_BYTES = SizeLimit("spark.tracklake.maxBroadcastBytes", 32 << 20)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -114,9 +115,29 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession), *keys)
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a frame of narrow rows if its counted size allows; otherwise leave it to a shuffled join."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS.of(df.sparkSession) else df
+def broadcast_if_small(df: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Broadcast a frame if its measured size allows; otherwise leave it to a shuffled join."""
+    return F.broadcast(df) if size_in_bytes <= MAX_BROADCAST_BYTES.of(df.sparkSession) else df
+
+
+def as_lookup(df: DataFrame) -> DataFrame:
+    """Materialise the right side of a join and weigh it, so that a small one spares the left side its shuffle.
+
+    Spark would learn the size too, but only after shuffling both sides.
+    """
+    stored, measured = materialize_measured(df, size=F.sum(_bytes(F.struct("*"), df.schema)))
+    return broadcast_if_small(stored, measured["size"] or 0)
+
+
+def _bytes(value: Column, data_type: DataType) -> Column:
+    """About how much memory a value takes."""
+    if isinstance(data_type, StructType):
+        varying = [field for field in data_type if isinstance(field.dataType, (StructType, ArrayType, StringType))]
+        return sum((_bytes(value[field.name], field.dataType) for field in varying), F.lit(8 + 8 * len(data_type)))
+    if isinstance(data_type, ArrayType):
+        size = F.aggregate(value, F.lit(16), lambda total, item: total + 8 + _bytes(item, data_type.elementType))
+        return F.coalesce(size, F.lit(0))
+    return F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(data_type, StringType) else F.lit(0)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -32,6 +32,8 @@ NAMELESS_CELLS = ["", "nan", "unnamed"]
 # The widest table that Spark's CSV reader takes by default.
 MAX_COLUMNS = 20_480
 
+# Room for a file's id and shape, and for the longest name a file system allows.
+_FILE_BYTES = 320
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _CELL_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
@@ -109,7 +111,7 @@ class Extracts:
             .otherwise("data")
         )
         return (
-            split.join(broadcast_if_small(shapes, self._file_count), FILE, "left")
+            split.join(broadcast_if_small(shapes, self._file_count * _FILE_BYTES), FILE, "left")
             .withColumn("kind", kind)
             .withColumn("csv_record", F.when(F.col("kind") != "data", F.col("csv_record")))
         )
@@ -137,7 +139,8 @@ class Extracts:
         positions = self.headers.filter(F.col("file_name") == file_name).select(
             "delivery_id", *[_positions(names).alias(group) for group, names in groups.items()]
         )
-        located = self.data_rows(file_name).join(broadcast_if_small(positions, self._file_count), "delivery_id")
+        size = self._file_count * (_FILE_BYTES + 4 * sum(map(len, groups.values())))
+        located = self.data_rows(file_name).join(broadcast_if_small(positions, size), "delivery_id")
         return located.select(
             *FILE_ORDER,
             *extra,

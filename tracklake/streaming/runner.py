@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import stack, without
 from tracklake.operators.ordering import last_per_group
-from tracklake.session import small_frame
+from tracklake.session import parallelism, small_frame
 from tracklake.sources import files
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
 
 LOG_IDS = {"reaction_log": "reaction_id", "request_log": "request_id"}
-ROWS_PER_FED_FILE = 500_000
+# A fed batch is cut into one file per core, within these numbers of rows a file.
+FED_FILE_ROWS = (25_000, 2_000_000)
 MAX_PARTS = 16
 
 
@@ -61,7 +62,8 @@ def _fed_inbox(store: Store, log: str, inbox: str, batches: int) -> str:
     waiting = without(store.read(log), fed, [arrival])
     rows = waiting.count()
     if rows or fed is None:
-        file_count = batches * max(1, math.ceil(rows / batches / ROWS_PER_FED_FILE))
+        most, fewest = (math.ceil(rows / batches / file_rows) for file_rows in FED_FILE_ROWS)
+        file_count = batches * max(1, fewest, min(most, parallelism(spark)))
         waiting.repartitionByRange(file_count, arrival).write.mode("append").parquet(inbox)
     return inbox
 
