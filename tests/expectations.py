@@ -84,7 +84,9 @@ def assert_good_clusters(points, labels, count):
     distances = _squared_distances(points, [points[labels == index].mean(axis=0) for index in range(count)])
     own = distances[np.arange(len(points)), labels]
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.99
-    assert own.sum() <= 1.15 * min(_kmeans_cost(points, count, np.random.default_rng(seed)) for seed in range(10)) + 1e-9
+    assert own.sum() <= 1.15 * min(
+        _kmeans_cost(points, count, np.random.default_rng(seed)) for seed in range(10)
+    ) + 1e-9
 
 
 @law
@@ -92,7 +94,9 @@ def audio_clusters(rows, tables):
     features = ["instrumentalness", "energy", "tempo"]
     assert len(rows) == len(statistics.complete_rows(tables["track_audio"], statistics.AUDIO_FEATURES))
     if rows:
-        assert_good_clusters(np.array([_column(rows, name) for name in features]).T, np.array(_column(rows, "cluster_no")), 10)
+        assert_good_clusters(
+            np.array([_column(rows, name) for name in features]).T, np.array(_column(rows, "cluster_no")), 10
+        )
     clusters = _grouped(rows, "cluster_no", "cluster_no").values()
     tempos = [members[0]["mean_tempo"] for members in clusters]
     assert tempos == sorted(tempos)

@@ -122,7 +122,9 @@ class OddPlatform:
                 "track_favorite": self.count(-2),
                 "track_date_recorded": self.day(),
                 "track_artist_id": self.maybe(self.id_of("artist")),
-                "track_file": self.pick([None, "", "Music/a.mp3", "https://cdn.example/a.mp3", *[f"music/{key}.mp3"] * 6]),
+                "track_file": self.pick(
+                    [None, "", "Music/a.mp3", "https://cdn.example/a.mp3", *[f"music/{key}.mp3"] * 6]
+                ),
                 "track_disk_number": self.count(),
                 "track_bit_rate": self.pick([None, -1, 128, 256000, 256000]),
                 "track_language_code": self.pick([None, "fr", "FR-ca", "en", "afr"]),
@@ -167,7 +169,9 @@ class OddPlatform:
 
     def accounts(self):
         for key in self.existing("user"):
-            yield self.profile() | {f"favorite_{kind}s": self.id_list(kind) for kind in ("track", "artist", "genre")} | {
+            yield self.profile() | {
+                f"favorite_{kind}s": self.id_list(kind) for kind in ("track", "artist", "genre")
+            } | {
                 "user_id": key,
                 "user_status": "admin" if key == 1 else self.pick(STATUSES),
                 "user_favorite_genre": self.pick(TASTES),
@@ -189,7 +193,9 @@ class OddPlatform:
         for key in self.existing("playlist"):
             name = self.pick(["Titres liké", " TITRES LIKÉ\xa0", "titres likés", "Mix"])
             created_at = datetime.datetime(2024, self.pick([1, 2, 3]), 1)
-            yield dict(playlist_id=key, user_id=self.maybe(self.id_of("user")), playlist_name=name, created_at=created_at)
+            yield dict(
+                playlist_id=key, user_id=self.maybe(self.id_of("user")), playlist_name=name, created_at=created_at
+            )
 
     def playlist_tracks(self):
         for playlist_id, track_id in sorted({(self.id_of("playlist"), self.id_of("track", 20)) for _ in range(90)}):
@@ -227,7 +233,9 @@ class OddPlatform:
             "min_year": [0, 1990, -4],
         }
         lists = {
-            f"{name}_ids": self.maybe([self.maybe(self.id_of(name, 8), 0.97) for _ in range(self.pick([0, 1, 1, 2, 3]))])
+            f"{name}_ids": self.maybe(
+                [self.maybe(self.id_of(name, 8), 0.97) for _ in range(self.pick([0, 1, 1, 2, 3]))]
+            )
             for name in ("track", "artist", "genre")
         }
         return lists | {f"{name}_id": self.maybe(self.id_of(name), 0.97) for name in ("user", "playlist", "quiz")} | {
@@ -267,18 +275,29 @@ class OddPlatform:
 
     def record(self, cells):
         """The cells as a CSV record that is now and then empty, short, overlong or corrupted."""
-        quoted = ['"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') or self.random.random() < 0.1 else cell for cell in cells]
+        quoted = [
+            '"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') or self.random.random() < 0.1 else cell
+            for cell in cells
+        ]
         text = ",".join(quoted)
         faults = ["", ",".join(quoted[:3]), quoted[0], text + ",x", text + '"', '"a"b,' + text, "a\nb", "a\rb"]
         return self.maybe(text, 0.85) or self.pick(faults)
 
     def header(self, name, columns, delivery):
         if name == "tracks.csv":
-            tops, subs = zip(*[("Unnamed", "nan") if column == "track_id" else column.split("_", 1) for column in columns])
-            return [[f"{top.title()}_" if top != "Unnamed" else top for top in tops], subs, [c * (c == "track_id") for c in columns]]
+            tops, subs = zip(
+                *[("Unnamed", "nan") if column == "track_id" else column.split("_", 1) for column in columns]
+            )
+            return [
+                [f"{top.title()}_" if top != "Unnamed" else top for top in tops],
+                subs,
+                [c * (c == "track_id") for c in columns],
+            ]
         if name == "audio_analysis.csv":
             blank = [[""] * len(columns)] * delivery
-            return [[c * (c != "track_id") for c in columns], *blank, [" Track_ID" * (c == "track_id") for c in columns]]
+            return [
+                [c * (c != "track_id") for c in columns], *blank, [" Track_ID" * (c == "track_id") for c in columns]
+            ]
         return [[self.pick([column, f" {column.upper()} "]) for column in columns]]
 
     def extract_records(self):

@@ -22,7 +22,9 @@ def resolve_favorites(tables):
     for row in user_features(tables):
         for kind, label in LABELS.items():
             kept = [key for key in distinct(row[f"{kind}_ids"]) if known[kind].get(key, {}).get(label) is not None]
-            row |= {f"{kind}_ids": kept, f"{label}s": ", ".join(known[kind][key][label] for key in kept) if kept else None}
+            row |= {
+                f"{kind}_ids": kept, f"{label}s": ", ".join(known[kind][key][label] for key in kept) if kept else None
+            }
         if row["has_favorites"]:
             yield row
 

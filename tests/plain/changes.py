@@ -10,7 +10,9 @@ COUNTERS = {"track": "track_favorite", "album": "album_favorites", "artist": "ar
 def _reactions(tables, *types):
     users = by_id(tables["accounts"], "user_id")
     known = {kind: by_id(tables[f"{kind}s"], f"{kind}_id") for kind in types}
-    for row in sorted(by_id(tables["reaction_log"], "reaction_id").values(), key=lambda row: (row["reacted_at"], row["reaction_id"])):
+    for row in sorted(
+        by_id(tables["reaction_log"], "reaction_id").values(), key=lambda row: (row["reacted_at"], row["reaction_id"])
+    ):
         target = known.get(row["target_type"], {}).get(row["target_id"])
         complete = row["reaction_action"] in ("like", "dislike", "favorite") and row["reaction_value"] is not None
         if target and complete and row["user_id"] in users:
@@ -20,7 +22,9 @@ def _reactions(tables, *types):
 def reaction_state(tables):
     states = {}
     for row in _reactions(tables, *COUNTERS):
-        state = states.setdefault((row["user_id"], row["target_type"], row["target_id"]), {"created_at": row["reacted_at"]})
+        state = states.setdefault(
+            (row["user_id"], row["target_type"], row["target_id"]), {"created_at": row["reacted_at"]}
+        )
         state.update(
             row,
             updated_at=row["reacted_at"],
@@ -39,7 +43,9 @@ def favorite_counters(tables):
             fresh = row | dict(start_count=start, final_count=start, actions=0)
             counter = counters.setdefault((row["target_type"], row["target_id"]), fresh)
             counter["actions"] += 1
-            counter["final_count"] = counter["final_count"] + 1 if row["reaction_value"] else max(counter["final_count"] - 1, 0)
+            counter["final_count"] = counter["final_count"] + 1 if row["reaction_value"] else max(
+                counter["final_count"] - 1, 0
+            )
     return counters.values()
 
 
@@ -67,7 +73,9 @@ def liked_playlists(tables):
 
 
 def favorite_track_lists(tables):
-    lists = {row["user_id"]: ids(row["favorite_tracks"]) for row in tables["accounts"] if row["favorite_tracks"] is not None}
+    lists = {
+        row["user_id"]: ids(row["favorite_tracks"]) for row in tables["accounts"] if row["favorite_tracks"] is not None
+    }
     for row in _reactions(tables, "track"):
         saved = lists.setdefault(row["user_id"], [])
         if row["move"] != ("like", True):
@@ -126,7 +134,9 @@ def quiz_history(tables):
     for quiz in sorted(quizzes.values(), key=lambda quiz: (quiz["requested_at"], -quiz["quiz_id"]), reverse=True):
         if not quiz["deleted"]:
             places[quiz["user_id"]] += 1
-            quiz.update(quiz_name=quiz["list_name"], created_at=quiz["requested_at"], total_tracks=len(quiz["track_ids"]))
+            quiz.update(
+                quiz_name=quiz["list_name"], created_at=quiz["requested_at"], total_tracks=len(quiz["track_ids"])
+            )
             yield quiz | {"place": places[quiz["user_id"]]}
 
 
@@ -157,7 +167,9 @@ def merge_profile_patches(tables):
             fields = {name: value for name, value in (row["patch"] or {}).items() if value is not None}
             requester = accounts.get(row["requester_id"], {})
             if requester is account:
-                fields = {name: value for name, value in fields.items() if name not in ("user_mail", "user_phonenumber")}
+                fields = {
+                    name: value for name, value in fields.items() if name not in ("user_mail", "user_phonenumber")
+                }
             elif account["user_status"] in ("admin", "super_admin") and requester.get("user_status") != "super_admin":
                 continue
             account.update(fields, patches_applied=account["patches_applied"] + bool(fields))

@@ -84,7 +84,9 @@ def similar_artists(tables):
     artists = by_id(tables["artists"], "artist_id")
     for key, place, other, cosine in _artist_space(tables).near_each(5):
         name = artists[other]["artist_name"]
-        yield dict(artist_id=key, place=place, similar_artist_id=other, similar_artist_name=name, similarity=round(cosine, 4))
+        yield dict(
+            artist_id=key, place=place, similar_artist_id=other, similar_artist_name=name, similarity=round(cosine, 4)
+        )
 
 
 def recommend_artists_for_users(tables):
@@ -109,7 +111,9 @@ def nearest_tracks_by_audio(tables):
 
 def most_overlapping(sets, count):
     for key, own in sets.items():
-        partners = sorted((-len(own & theirs), other) for other, theirs in sets.items() if other != key and own & theirs)
+        partners = sorted(
+            (-len(own & theirs), other) for other, theirs in sets.items() if other != key and own & theirs
+        )
         yield from [(key, place, other, -shared) for place, (shared, other) in enumerate(partners[:count], 1)]
 
 
@@ -126,7 +130,12 @@ def nearest_listener_tracks(tables):
         return len(own & theirs) / len(own | theirs) if own and theirs else 0
 
     panel = [
-        (row, integer(row["user_age"]), set(titles(row["user_favorite_genre"])), set(items(row["user_favorite_languages"])))
+        (
+            row,
+            integer(row["user_age"]),
+            set(titles(row["user_favorite_genre"])),
+            set(items(row["user_favorite_languages"])),
+        )
         for row in data_rows(tables, "listeners.csv")
         if None not in (integer(row["user_id"]), integer(row["user_age"]))
     ]
@@ -180,7 +189,9 @@ def quiz_filter_matches(tables):
 
 def quiz_tiers(tables):
     """For each request, the tier of every playable track."""
-    space, liked, accounts = _track_space(tables), _flagged_tracks(tables, "liked"), by_id(tables["accounts"], "user_id")
+    space, liked, accounts = _track_space(tables), _flagged_tracks(tables, "liked"), by_id(
+        tables["accounts"], "user_id"
+    )
     tiers = {}
     for request in quiz_filter_matches(tables):
         seeds = ids(accounts.get(request["user_id"], {}).get("favorite_tracks")) or sorted(liked[request["user_id"]])

@@ -113,7 +113,9 @@ def statistics_report(tables):
     charts = {
         "duration_boxplot": (tracks, sum(row["track_genre_top"] is not None for row in usual)),
         "genre_decades": (tracks, sum(row["track_genre_top"] is not None for row in dated)),
-        "tracks_per_year": (albums, sum(None not in (row["album_date_released"], row["album_tracks"]) for row in albums)),
+        "tracks_per_year": (
+            albums, sum(None not in (row["album_date_released"], row["album_tracks"]) for row in albums)
+        ),
         "audio_components": (audio, len(complete_rows(audio, AUDIO_FEATURES))),
         "duration_histogram": (delivered, sum(row["track_count"] for row in duration_histogram(tables))),
         "title_lengths": (delivered, sum(row["track_count"] for row in title_length_histogram(tables))),

@@ -77,5 +77,9 @@ def assert_same_rows(got, expected):
         return repr([row[name] for name in columns if not isinstance(row[name], (float, list))])
 
     for got_row, expected_row in zip(sorted(got, key=exact_part), sorted(expected, key=exact_part)):
-        wrong = {name: (got_row[name], expected_row[name]) for name in columns if not _close(got_row[name], expected_row[name])}
+        wrong = {
+            name: (got_row[name], expected_row[name])
+            for name in columns
+            if not _close(got_row[name], expected_row[name])
+        }
         assert not wrong, f"got and expected {wrong} in {exact_part(got_row)}"

@@ -60,7 +60,9 @@ def test_each_folder_becomes_one_delivery(spark, tmp_path, store_dir):
     for name in ("monday", "tuesday"):
         (tmp_path / name).mkdir()
         (tmp_path / name / "genres.csv").write_text(f"\ufeffgenre_id,#tracks,title,top_level\n1,2,{name},0", "utf-8")
-    reports = [receive_delivery(spark, None, store_dir, str(tmp_path / name)) for name in ("monday", "tuesday", "monday")]
+    reports = [
+        receive_delivery(spark, None, store_dir, str(tmp_path / name)) for name in ("monday", "tuesday", "monday")
+    ]
     assert [tuples(report, "delivery_id", "data_rows", "header_problem") for report in reports] == [
         [(1, 1, None)],
         [(2, 1, None)],

@@ -48,7 +48,9 @@ def loaded_twice(spark, odd_dir, tmp_path_factory):
         return result, first, Store(spark, odd_dir, folder)
 
     names = [*ADDING_LOADERS, *MERGING_LOADERS]
-    return dict(zip(names, in_parallel(spark, [partial(run, name, str(tmp_path_factory.mktemp(name))) for name in names])))
+    return dict(
+        zip(names, in_parallel(spark, [partial(run, name, str(tmp_path_factory.mktemp(name))) for name in names]))
+    )
 
 
 @pytest.mark.parametrize(("name", "table"), ADDING_LOADERS.items())
@@ -106,7 +108,9 @@ def test_the_strict_export_quotes_only_what_needs_it(spark, tmp_path, store_dir)
 def test_a_generated_panel_loads_as_a_listener_file(spark, sample_dir, tmp_path, store_dir):
     panel = jobs.generate_listener_panel(spark, sample_dir, store_dir, size=50)
     texts = csv_text(Store(spark, sample_dir, store_dir), "synthetic_listeners")
-    records = [row for no, text in enumerate(texts) for row in delivered("listeners.csv", *text.split("\n"), delivery_id=no)]
+    records = [
+        row for no, text in enumerate(texts) for row in delivered("listeners.csv", *text.split("\n"), delivery_id=no)
+    ]
     loaded = jobs.load_listener_panel(spark, write_snapshot(tmp_path / "data", extract_records=records))
     assert panel.count() == 50
     assert same_rows(loaded, panel.select(*loaded.columns))

@@ -34,7 +34,9 @@ def test_patterns_find_exactly_the_texts_that_match(any_spark):
         small_frame(any_spark, zip([*patterns, *patterns, None]), "pattern string"),
         small_frame(any_spark, zip([*texts, None]), "text string"),
     )
-    assert tuples(found) == sorted((pattern, text) for pattern in patterns for text in texts if all_pairs.like(text, pattern))
+    assert tuples(found) == sorted(
+        (pattern, text) for pattern in patterns for text in texts if all_pairs.like(text, pattern)
+    )
 
 
 def test_a_pattern_of_many_wildcards_does_not_backtrack(spark):
@@ -55,14 +57,18 @@ def test_exact_neighbours_among_copies_ties_and_zeros(tiled_spark, dimensions):
 def test_queries_see_past_their_exclusions_into_a_group_of_copies(tiled_spark):
     rng = np.random.default_rng(0)
     vectors = dict(enumerate([[1.0, 1.0, 0.0]] * 200 + rng.normal(size=(300, 3)).tolist()))
-    queries = [(no, [1.0, 1.0, 0.1 * (no % 2)], list(range(excluded))) for no, excluded in enumerate([0, 5, 150, 198, 498])]
+    queries = [
+        (no, [1.0, 1.0, 0.1 * (no % 2)], list(range(excluded))) for no, excluded in enumerate([0, 5, 150, 198, 498])
+    ]
     found = nearest_to_queries(
         small_frame(tiled_spark, queries, "query_id bigint, value array<double>, excluded array<bigint>"),
         items(tiled_spark, vectors),
         5,
     )
     space = all_pairs.Space(vectors)
-    expected = [(no, place, item) for no, vector, excluded in queries for place, item, _ in space.nearest(vector, excluded, 5)]
+    expected = [
+        (no, place, item) for no, vector, excluded in queries for place, item, _ in space.nearest(vector, excluded, 5)
+    ]
     assert tuples(found, "query_id", "place", "item_id") == expected
 
 
@@ -97,6 +103,10 @@ def test_approximate_search_keeps_its_recall_with_and_without_clusters(spark, sp
 def test_overlaps_are_exact_by_tiles_by_joins_and_by_both(strained_spark, partners_per_tile):
     rng = random.Random(0)
     words = [f"w{rank}" for rank in range(150)]
-    sets = {key: set(rng.choices(words, [1 / rank for rank in range(1, 151)], k=rng.randrange(9))) for key in range(300)}
-    rows = small_frame(strained_spark, [(key, list(own)) for key, own in sets.items()], "item_id bigint, value array<string>")
+    sets = {
+        key: set(rng.choices(words, [1 / rank for rank in range(1, 151)], k=rng.randrange(9))) for key in range(300)
+    }
+    rows = small_frame(
+        strained_spark, [(key, list(own)) for key, own in sets.items()], "item_id bigint, value array<string>"
+    )
     assert tuples(most_overlapping(rows, 3, partners_per_tile)) == sorted(all_pairs.most_overlapping(sets, 3))

@@ -75,7 +75,9 @@ def test_every_choice_of_distinct_draws_is_equally_likely(spark):
 def test_pool_members_are_drawn_evenly_whatever_the_size_of_their_part(any_spark):
     parts = [("big", "a", 1), ("big", "b", 16), ("big", "c", 3), ("small", "a", 2)]
     askers = any_spark.range(2001).withColumn("pool", F.when(F.col("id") == 0, "small").otherwise("big"))
-    drawn = draw_from_pools(askers, small_frame(any_spark, parts, "pool string, part string, members bigint"), "id", ["pool"], 5)
+    drawn = draw_from_pools(
+        askers, small_frame(any_spark, parts, "pool string, part string, members bigint"), "id", ["pool"], 5
+    )
     rows = tuples(drawn, "id", "pool", "part", "member")
     assert rows[:2] == [(0, "small", "a", 1), (0, "small", "a", 2)]
     assert len(set(rows[2:])) == 2000 * 5
@@ -84,7 +86,13 @@ def test_pool_members_are_drawn_evenly_whatever_the_size_of_their_part(any_spark
 
 
 def test_hashed_words_make_texts_alike_by_the_words_they_share(spark):
-    texts = ["warm analog synth pop", "POP, synth; analog warm", "warm analog tape hiss", "field recordings of rain", ""]
+    texts = [
+        "warm analog synth pop",
+        "POP, synth; analog warm",
+        "warm analog tape hiss",
+        "field recordings of rain",
+        "",
+    ]
     encoded = hashed_words(384)(small_frame(spark, enumerate(texts), "id bigint, text string"))
     vectors = np.array([vector for _, vector in tuples(encoded)])
     assert vectors @ vectors[0] == pytest.approx([1, 1, 0.5, 0, 0])
@@ -98,12 +106,19 @@ def test_artists_found_from_text_share_their_hidden_topic(spark, tmp_path):
         return " ".join(own + [f"common{rng.randrange(15)}" for _ in range(60)])
 
     artists = [{"artist_id": key, "artist_bio": biography(key % 10)} for key in range(200)]
-    similar = tuples(jobs.similar_artists_from_text(spark, write_snapshot(tmp_path, artists=artists)), "artist_id", "similar_artist_id")
+    similar = tuples(
+        jobs.similar_artists_from_text(spark, write_snapshot(tmp_path, artists=artists)),
+        "artist_id",
+        "similar_artist_id",
+    )
     assert np.mean([key % 10 == other % 10 for key, other in similar]) > 0.95
 
 
 def test_a_plugged_in_encoder_fills_only_missing_embeddings_and_only_once(spark, tmp_path, store_dir):
-    artists = [{"artist_id": 1, "artist_embedding": [7.0] * 384}, {"artist_id": 2, "artist_bio": "ab", "artist_tags": "c"}]
+    artists = [
+        {"artist_id": 1, "artist_embedding": [7.0] * 384},
+        {"artist_id": 2, "artist_bio": "ab", "artist_tags": "c"},
+    ]
     data_dir = write_snapshot(tmp_path / "data", artists=artists)
     encoder = model_encoder(lambda: lambda texts: [[len(text)] * 384 for text in texts])
     assert tuples(jobs.embed_missing_artists(spark, data_dir, store_dir, encoder)) == [(2, "ab c", [4.0] * 384)]
@@ -129,8 +144,12 @@ def test_the_default_tagger_tells_names_from_nouns(spark, tmp_path):
 
 
 def test_a_plugged_in_tagger_decides_the_stored_keywords(spark, tmp_path, store_dir):
-    data_dir = write_snapshot(tmp_path / "data", albums=[{"album_id": 1, "album_title": "T", "album_information": "a b ccc d"}])
-    tagger = model_tagger(lambda: lambda texts: [[(w, "PROPN" if len(w) == 1 else "NOUN") for w in t.split()] for t in texts])
+    data_dir = write_snapshot(
+        tmp_path / "data", albums=[{"album_id": 1, "album_title": "T", "album_information": "a b ccc d"}]
+    )
+    tagger = model_tagger(
+        lambda: lambda texts: [[(w, "PROPN" if len(w) == 1 else "NOUN") for w in t.split()] for t in texts]
+    )
     jobs.tag_album_keywords(spark, data_dir, store_dir, tagger)
     (album,) = dicts(Store(spark, data_dir, store_dir).read("albums"))
     assert (album["album_title"], album["keynames"], album["keynouns"]) == ("T", ["a b", "d"], ["ccc"])

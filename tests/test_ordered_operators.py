@@ -18,7 +18,10 @@ from tracklake.session import small_frame
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(0)
-    return [(rng.choice(["hot"] * 6 + [None, "a", "b", str(no)]), no, rng.choice([None, *range(-5, 6)])) for no in range(1800)]
+    return [
+        (rng.choice(["hot"] * 6 + [None, "a", "b", str(no)]), no, rng.choice([None, *range(-5, 6)]))
+        for no in range(1800)
+    ]
 
 
 def frame(spark, rows):
@@ -31,8 +34,14 @@ def test_running_aggregates_and_numbers_match_a_loop(any_spark, rows):
         known = [earlier for earlier in seen[key] if earlier is not None]
         seen[key].append(value)
         expected.append((no, sum(known), min(known, default=None), max(known, default=None), len(seen[key])))
-    columns = {"sum": ordering.sum_before("value"), "min": ordering.min_before("value"), "max": ordering.max_before("value")}
-    result = ordering.number_rows(ordering.running(frame(any_spark, rows), ["key"], ["no"], columns), ["key"], ["no"], total="all")
+    columns = {
+        "sum": ordering.sum_before("value"),
+        "min": ordering.min_before("value"),
+        "max": ordering.max_before("value"),
+    }
+    result = ordering.number_rows(
+        ordering.running(frame(any_spark, rows), ["key"], ["no"], columns), ["key"], ["no"], total="all"
+    )
     assert tuples(result, "no", "sum", "min", "max", "place") == expected
     assert dict(tuples(result, "key", "all")) == {key: len(values) for key, values in seen.items()}
 
@@ -53,7 +62,9 @@ def test_top_rows_per_group(strained_spark, rows, limit):
     for key, no, _ in reversed(rows):
         groups[key].append(no)
     expected = sorted((no, place) for group in groups.values() for place, no in enumerate(group[:limit], 1))
-    assert tuples(ordering.top_per_group(frame(strained_spark, rows), ["key"], [F.desc("no")], limit), "no", "place") == expected
+    assert tuples(
+        ordering.top_per_group(frame(strained_spark, rows), ["key"], [F.desc("no")], limit), "no", "place"
+    ) == expected
 
 
 def test_serial_numbers_run_on_across_partitions(spark, rows):

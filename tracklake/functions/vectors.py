@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,11 +28,6 @@ def unit_length(vector: Column | str) -> Column:
     return _divided(vector, F.aggregate(vector, F.lit(0.0), lambda length, value: F.hypot(length, value)))
 
 
-def mean_vector(vector: Column) -> Column:
-    """Aggregate: the element-wise mean, summed up before the shuffle."""
-    return vector_to_array(Summarizer.mean(array_to_vector(vector)))
-
-
 def fingerprint(*values: Column | str) -> Column:
     """A 128-bit key that stands in for long values in joins and groupings."""
     return F.concat_ws("-", *[F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (1, 2)])

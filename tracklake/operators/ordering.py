@@ -54,8 +54,7 @@ def has_hot_group(df: DataFrame, keys: Sequence[str], rows: int | None = None) -
     limit = MAX_GROUP_ROWS.of(df.sparkSession)
     if rows is not None and rows <= limit:
         return False
-    largest = df.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-    return (largest or 0) > limit
+    return not df.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > limit).isEmpty()
 
 
 def running(
@@ -115,6 +114,12 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, limit: int,
     return ranked.filter(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
 
 
+def lowest_values(df: DataFrame, keys: Sequence[str], column: str, limit: int) -> DataFrame:
+    """All rows that hold one of their group's few lowest distinct values of ``column``; cut in each map task too."""
+    ranked = df.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*keys).orderBy(column)))
+    return ranked.filter(F.col("_rank") <= limit).drop("_rank")
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_per_group(df, keys, order, 1, "_place").drop("_place")
 
@@ -153,7 +158,8 @@ def _running_in_slices(sliced: DataFrame, keys: Sequence[str], order: Order, col
         name: c.combine(c.aggregate(c.value).over(earlier), F.col(f"_carried_{name}")) for name, c in columns.items()
     }
     one_per_task = sliced.repartitionById(parallelism(sliced.sparkSession), _SLICE)
-    return _attach(one_per_task, carried, part).withColumns(whole).drop(_SLICE, *[f"_carried_{name}" for name in columns])
+    helpers = [_SLICE, *[f"_carried_{name}" for name in columns]]
+    return _attach(one_per_task, carried, part).withColumns(whole).drop(*helpers)
 
 
 def _attach(df: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,6 +25,7 @@ from tracklake.operators.tiles import (
     answer_queries,
     as_own_queries,
     batches_of,
+    floors,
     group_copies,
     merge_hits,
     score_tiles,
@@ -51,21 +52,27 @@ def most_overlapping(items: DataFrame, k: int, partners_per_tile: float = JOINED
     leader_count = LEADER_TILES * tile_rows
     everyone = sets.withColumn("floor", F.lit(1))
     if measured["rows"] <= leader_count:
-        hits = _by_tiles(everyone, sets)
+        merged = merge_hits(_by_tiles(everyone, sets))
     else:
         by_size = serial_numbers(sets, [F.size("value").desc(), F.col("ids")[0]], "size_rank")
         leads = F.col("size_rank") <= leader_count
-        first = materialize(merge_hits(_by_tiles(everyone, by_size.filter(leads)), wanted))
-        floors = first.filter(F.col("rank") == wanted).select("key", F.col("score").cast("int").alias("floor"))
-        askers = sets.join(floors, "key", "left").fillna({"floor": 1})
+        first = materialize(merge_hits(_by_tiles(everyone, by_size.filter(leads))))
+        askers = sets.join(floors(first), "key", "left").withColumn("floor", F.coalesce("floor", F.lit(1)).cast("int"))
         max_partners = partners_per_tile * (measured["rows"] - leader_count) / tile_rows
-        found = stack([first.drop("rank"), *_among_rest(askers, by_size.filter(~leads), wanted, max_partners)])
-        hits = found.groupBy("key", "wanted", "item_id").agg(F.max("score").alias("score"))
-    answers = answer_queries(as_own_queries(items), merge_hits(hits, wanted), k)
+        found = stack([_unpacked(first), *_among_rest(askers, by_size.filter(~leads), wanted, max_partners)])
+        best = found.groupBy("key", "item_id").agg(F.min("cost").alias("cost"))
+        hits = F.sort_array(F.collect_list(F.struct("cost", "item_id")))
+        merged = top_per_group(best, ["key"], ["cost", "item_id"], wanted).groupBy("key").agg(hits.alias("hits"))
+    answers = answer_queries(as_own_queries(items), merged, k)
     return answers.withColumn("score", F.col("score").cast("bigint"))
 
 
+def _unpacked(hits: DataFrame) -> DataFrame:
+    return hits.select("key", F.inline("hits"))
+
+
 def _among_rest(askers: DataFrame, rest: DataFrame, wanted: int, max_partners: float) -> list[DataFrame]:
+    """Hits, one to a row, among the sets that are no leaders. Of several for one pair the best is the true one."""
     holdings = rest.select(F.explode("value").alias("element"), F.col("key").alias("partner"), "ids")
     frequencies = holdings.groupBy("element").agg(F.count("*").alias("holders"))
     asked = askers.select("key", "wanted", "floor", F.explode("value").alias("element"))
@@ -74,7 +81,7 @@ def _among_rest(askers: DataFrame, rest: DataFrame, wanted: int, max_partners: f
     single_element_hits = (
         asked.filter(F.col("floor") == 1)
         .join(top_per_group(lowest, ["element"], ["item_id"], wanted), "element")
-        .select("key", "wanted", "item_id", F.lit(1.0).alias("score"))
+        .select("key", F.lit(-1.0).alias("cost"), "item_id")
     )
 
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "element")))
@@ -94,7 +101,7 @@ def _among_rest(askers: DataFrame, rest: DataFrame, wanted: int, max_partners: f
         )
     )
     joined_hits = _by_join(routed.filter("joins"), holdings, rest)
-    return [single_element_hits, joined_hits, _by_tiles(routed.filter("not joins"), rest)]
+    return [single_element_hits, joined_hits, _unpacked(_by_tiles(routed.filter("not joins"), rest))]
 
 
 def _by_join(askers: DataFrame, holdings: DataFrame, rest: DataFrame) -> DataFrame:
@@ -105,7 +112,7 @@ def _by_join(askers: DataFrame, holdings: DataFrame, rest: DataFrame) -> DataFra
         .join(askers, "key")
         .withColumn("score", F.size(F.array_intersect("value", "theirs")).cast("double"))
         .filter(F.col("score") >= F.col("floor"))
-        .select("key", "wanted", F.explode("ids").alias("item_id"), "score")
+        .select("key", (-F.col("score")).alias("cost"), F.explode("ids").alias("item_id"))
     )
 
 

@@ -2,7 +2,7 @@
 
 Items with equal values are searched as one row, under one ``key``, with the lowest of their ``ids``. Askers and
 candidates meet in *tiles* of at most ``spark.tracklake.maxTileRows`` rows a side. NumPy scores a tile a few
-askers at a time, and only each asker's best ids leave the task, as *hits*.
+askers at a time, and only each asker's best ids leave the task, as one array of *hits*.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tracklake.functions.lists import collect_in_order
 from tracklake.functions.vectors import fingerprint
 from tracklake.operators.keyed import stack
 from tracklake.operators.ordering import top_per_group
@@ -26,7 +25,8 @@ from tracklake.session import MAX_TILE_ROWS, parallelism, ship_with_tasks, small
 
 ship_with_tasks(__name__)
 
-HITS = "key string, wanted int, item_id bigint, score double"
+# A hit's cost is its negated score, so that hits sort best first and ties by lower id.
+HITS = "key string, wanted int, hits array<struct<cost: double, item_id: bigint>>"
 # How many scores a task holds at a time.
 BATCH_SCORES = 1 << 20
 # Scores this close may be equal once rounded.
@@ -45,24 +45,29 @@ def group_copies(items: DataFrame, keep: int) -> DataFrame:
     Ties go to the lower id, so no further copy can be among an asker's best ``keep``.
     """
     lowest = top_per_group(with_key(items), ["key"], ["item_id"], keep)
-    return lowest.groupBy("key").agg(F.first("value").alias("value"), F.sort_array(F.collect_list("item_id")).alias("ids"))
+    ids = F.sort_array(F.collect_list("item_id"))
+    return lowest.groupBy("key").agg(F.first("value").alias("value"), ids.alias("ids"))
 
 
-def merge_hits(hits: DataFrame, most: int) -> DataFrame:
-    """Each asker's best ``wanted`` hits of all tiles, with their ``rank``; no asker wants more than ``most``."""
-    ranked = top_per_group(hits, ["key"], [F.desc("score"), "item_id"], most, "rank")
-    return ranked.filter(F.col("rank") <= F.col("wanted"))
+def merge_hits(hits: DataFrame) -> DataFrame:
+    """Each asker's best ``wanted`` hits of all tiles."""
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, F.col("wanted"))
+    return hits.groupBy("key", "wanted").agg(best.alias("hits"))
+
+
+def floors(merged: DataFrame) -> DataFrame:
+    """The score that a further hit must reach, for each asker that has as many hits as it wants."""
+    return merged.select("key", (-F.try_element_at("hits", "wanted")["cost"]).alias("floor")).dropna()
 
 
 def answer_queries(queries: DataFrame, merged: DataFrame, k: int) -> DataFrame:
     """For each ``query_id``, the first ``k`` merged hits of its ``key`` that it has not ``excluded``, by ``place``."""
-    shortlists = merged.groupBy("key").agg(collect_in_order(F.struct("item_id", "score"), "rank").alias("hits"))
     allowed = F.filter("hits", lambda hit: ~F.array_contains("excluded", hit["item_id"]))
     return (
         queries.select("query_id", "key", "excluded")
-        .join(shortlists, "key")
+        .join(merged, "key")
         .select("query_id", F.posexplode(F.slice(allowed, 1, k)).alias("index", "hit"))
-        .select("query_id", (F.col("index") + 1).cast("bigint").alias("place"), "hit.*")
+        .selectExpr("query_id", "index + 1L AS place", "hit.item_id", "0 - hit.cost AS score")
     )
 
 
@@ -94,7 +99,8 @@ def score_tiles(
         tiles += chunks * blocks
     grid = F.broadcast(small_frame(spark, layout, "cell int, _first int, _chunks int, _blocks int"))
 
-    def tiled(side: DataFrame, own: str, other: str):
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        # The sides may stem from one frame; ``toDF`` gives each its own columns, which a cogroup needs.
         placed = (
             side.join(grid, "cell")
             .withColumn(own, F.pmod(F.xxhash64("key"), F.col(f"{own}s")).cast("int"))
@@ -138,7 +144,9 @@ def shortlisting(batches: Callable[[pa.Array, pa.Array], ScoreBatches], decimals
             best = order[np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]]
             found.append((row[best], item[best], score[best]))
         row, item, score = (np.concatenate(part) for part in zip(*found))
-        return pa.table({"key": askers["key"].take(row), "wanted": wanted[row], "item_id": item, "score": score})
+        hits = pa.StructArray.from_arrays([-score, item], ["cost", "item_id"])
+        per_asker = as_lists(np.bincount(row, minlength=len(wanted)), hits)
+        return pa.table({"key": askers["key"], "wanted": wanted, "hits": per_asker})
 
     return best_of_tile
 
@@ -167,6 +175,11 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
+def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """Consecutive ``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of all the given ranges, one range after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tracklake.functions.lists import joined_distinct
 from tracklake.functions.text import null_to_empty
 from tracklake.operators.keyed import flag_known, stack, with_counts
-from tracklake.operators.ordering import top_per_group
-from tracklake.operators.patterns import match_patterns, matches, top_matches
+from tracklake.operators.ordering import lowest_values, top_per_group
+from tracklake.operators.patterns import match_patterns, top_matches
 from tracklake.plans.catalog.relations import named_links
 from tracklake.plans.catalog.views import account_details
-from tracklake.session import small_frame
+from tracklake.session import materialize, small_frame
 from tracklake.sources.requests import distinct_requests, of_kind
 from tracklake.sources.store import Store
 
@@ -43,18 +43,18 @@ def search_tracks(
     """
     store = Store(spark, data_dir, store_dir)
     terms = _terms(store, search_terms)
-    pairings = store.read("tracks").select("track_id", "track_title").join(named_links(store), "track_id", "left")
-    fields = [F.lower(name) for name in ("track_title", "artist_name", "album_title")]
+    titles = store.read("tracks").select("track_id", "track_title")
+    fields = F.array(*map(F.lower, ("track_title", "artist_name", "album_title")))
+    pairings = titles.join(named_links(store), "track_id", "left").drop("artist_id", "album_id")
+    texts = materialize(pairings).withColumn("text", F.explode(fields)).dropna(subset="text")
 
-    texts = pairings.select(F.explode(F.array(*fields)).alias("text"), "track_id").dropna().distinct()
-    lowest = top_per_group(texts, ["text"], ["track_id"], TRACK_HITS)
+    # A track among a term's lowest is among the lowest of each of its texts that match, so those are enough.
+    lowest = lowest_values(texts.select("text", "track_id").distinct(), ["text"], "track_id", TRACK_HITS)
     hits = match_patterns(terms, lowest.groupBy("text").agg(F.collect_list("track_id").alias("track_ids")))
-    found = hits.select("pattern", F.explode("track_ids").alias("track_id")).distinct()
-
+    found = hits.select("pattern", "text", F.explode("track_ids").alias("track_id"))
     return (
-        top_per_group(found, ["pattern"], ["track_id"], TRACK_HITS)
-        .join(pairings, "track_id")
-        .filter(F.exists(F.array(*fields), lambda text: matches(text, "pattern")))
+        lowest_values(found, ["pattern"], "track_id", TRACK_HITS)
+        .join(texts, ["text", "track_id"])
         .join(terms, "pattern")
         .groupBy("search_term", "track_id", "track_title")
         .agg(joined_distinct("artist_name").alias("artist_names"), joined_distinct("album_title").alias("album_titles"))
@@ -112,4 +112,6 @@ def admin_user_search(spark: SparkSession, data_dir: str, store_dir: str | None
 
     pages = with_counts(top_per_group(passing, search, ["user_id"], PAGE_SIZE), passing, search, "total")
     answers = pages.join(account_details(spark, data_dir, store_dir), "user_id").join(requests, search)
-    return answers.select("request_id", "user_id", "total", "playlist_count", "user_mail", "user_status", "has_favorites")
+    return answers.select(
+        "request_id", "user_id", "total", "playlist_count", "user_mail", "user_status", "has_favorites"
+    )

@@ -22,6 +22,7 @@ from tracklake.plans.catalog.relations import (
 from tracklake.sources.schemas import ARTIST_RANKS, ARTIST_SCORES, AUDIO_FEATURES, SONG_RANKS, SONG_SCORES
 from tracklake.sources.store import Store
 
+COUNTED_ROLES = ["admin", "super_admin", "banned"]
 # The column that names each kind of favourite.
 FAVORITE_LABELS = {"track": "track_title", "artist": "artist_name", "genre": "genre_title"}
 
@@ -139,14 +140,13 @@ def resolve_favorites(spark: SparkSession, data_dir: str, store_dir: str | None
 def platform_stats(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One row of totals: users by role, catalogue entries, playlists, and the tracks that have an audio vector."""
     store = Store(spark, data_dir, store_dir)
-    vectors = store.read("track_audio").dropna(subset="audio_vector").join(store.read("tracks"), "track_id", "left_semi")
     tables = {kind: store.read(f"{kind}s") for kind in ("track", "album", "artist", "playlist", "genre")}
-    tables["vector"] = vectors
+    tables["vector"] = store.read("track_audio").dropna(subset="audio_vector").join(tables["track"], "track_id")
     users = store.read("accounts").select(F.lit("user").alias("kind"), "user_status")
     rows = stack([users, *[table.select(F.lit(kind).alias("kind")) for kind, table in tables.items()]])
     totals = rows.agg(
         F.count_if(F.col("kind") == "user").alias("user_count"),
-        *[F.count_if(F.col("user_status") == role).alias(f"{role}_count") for role in ("admin", "super_admin", "banned")],
+        *[F.count_if(F.col("user_status") == role).alias(f"{role}_count") for role in COUNTED_ROLES],
         *[F.count_if(F.col("kind") == kind).alias(f"{kind}_count") for kind in tables],
     )
     share = F.try_divide(F.col("vector_count") * 100.0, "track_count")

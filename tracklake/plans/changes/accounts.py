@@ -12,9 +12,9 @@ from tracklake.plans.catalog.relations import FAVORITE_LISTS
 from tracklake.plans.changes.ledger import Ledger
 from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
+from tracklake.sources.schemas import USER
 from tracklake.sources.store import Store
 
-USER = ["user_id"]
 PATCH_FIELDS = [
     "user_age",
     "user_firstname",
@@ -86,7 +86,9 @@ def merge_profile_patches(spark: SparkSession, data_dir: str, store_dir: str | N
         .withColumns({name: F.coalesce(f"new_{name}", name) for name in PATCH_FIELDS})
         .fillna(0, "patches_applied")
     )
-    store.commit({"accounts": merged.select(*accounts.columns), "rejected_profile_patches": judged.dropna(subset="reason")})
+    store.commit(
+        {"accounts": merged.select(*accounts.columns), "rejected_profile_patches": judged.dropna(subset="reason")}
+    )
     return merged.select(*USER, "user_age", "patches_applied", *PATCH_FIELDS[1:])
 
 

@@ -13,14 +13,11 @@ from tracklake.functions.lists import id_list, id_list_text
 from tracklake.operators.keyed import row_counts, update_columns, with_counts, without
 from tracklake.plans.catalog.relations import has_favorites, is_liked_list
 from tracklake.plans.changes.playlists import playlist_changes
-from tracklake.session import materialize
+from tracklake.session import as_lookup, materialize
 from tracklake.sources.requests import of_kind
+from tracklake.sources.schemas import PLAYLIST, TRACK, USER
 from tracklake.sources.store import Changes, Store
 
-USER = ["user_id"]
-TRACK = ["track_id"]
-PLAYLIST = ["playlist_id"]
-
 # The tables that hold rows about each kind of thing. Those that no job has written yet are passed over.
 REACTION_TABLES = ["reaction_log", "reaction_state"]
 USER_TABLES = ["accounts", *REACTION_TABLES, "rejected_reactions"]
@@ -63,13 +60,14 @@ def erase_users(spark: SparkSession, data_dir: str, store_dir: str | None = None
     playlists, log = store.read("playlists"), store.read("reaction_log")
     closed = _requested(store, "account_close", "accounts", USER)
     erased = materialize(closed.select(*USER, has_favorites().alias("had_favorites")))
-    users = erased.select(*USER)
+    users = as_lookup(erased.select(*USER))
     released = playlists.join(users, USER).select(*PLAYLIST, F.lit(None).cast("bigint").alias("user_id"))
     changes = _removal(store, "erase_users", dict.fromkeys(USER_TABLES, users))
     store.commit(changes | {"playlists": update_columns(playlists, released, PLAYLIST)})
 
     reactions = log.join(users, USER).select(*USER, "reaction_id").distinct()
-    counted = with_counts(with_counts(erased, playlists, USER, "playlists_released"), reactions, USER, "reactions_removed")
+    counted = with_counts(erased, playlists, USER, "playlists_released")
+    counted = with_counts(counted, reactions, USER, "reactions_removed")
     return counted.select(*USER, "playlists_released", "reactions_removed", "had_favorites")
 
 
@@ -80,11 +78,11 @@ def erase_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """
     store = Store(spark, data_dir, store_dir)
     erased = materialize(_requested(store, "track_delete", "tracks", TRACK).select(*TRACK))
-    counted = erased
+    counted, tracks = erased, as_lookup(erased)
     for name, table in {"links": "artist_album_track", "entries": "playlist_tracks", "audio": "track_audio"}.items():
-        counted = with_counts(counted, store.read(table).join(erased, TRACK, "left_semi"), TRACK, f"{name}_removed")
+        counted = with_counts(counted, store.read(table).join(tracks, TRACK, "left_semi"), TRACK, f"{name}_removed")
 
-    changes = _removal(store, "erase_tracks", dict.fromkeys(TRACK_TABLES, erased))
+    changes = _removal(store, "erase_tracks", dict.fromkeys(TRACK_TABLES, tracks))
     if store.locations("playlists"):
         changes |= playlist_changes(store.read("playlists"), changes["playlist_tracks"])
     store.commit(changes)
@@ -110,8 +108,8 @@ def erase_playlists(spark: SparkSession, data_dir: str, store_dir: str | None =
         accounts.join(unsaved.groupBy(*USER).agg(F.collect_set("track_id").alias("unsaved")), USER)
         .select(*USER, id_list_text(kept).alias("favorite_tracks"))
     )
-    targets = cleared.selectExpr(*PLAYLIST, *USER, "'track' AS target_type", "track_id AS target_id")
-    doomed = dict.fromkeys(PLAYLIST_TABLES, erased.select(*PLAYLIST))
+    targets = as_lookup(cleared.selectExpr(*PLAYLIST, *USER, "'track' AS target_type", "track_id AS target_id"))
+    doomed = dict.fromkeys(PLAYLIST_TABLES, as_lookup(erased.select(*PLAYLIST)))
     doomed |= dict.fromkeys(REACTION_TABLES, targets.drop(*PLAYLIST))
     store.commit(_removal(store, "erase_playlists", doomed) | {"accounts": update_columns(accounts, shortened, USER)})
 
@@ -124,7 +122,8 @@ def erase_playlists(spark: SparkSession, data_dir: str, store_dir: str | None =
         .groupBy(*PLAYLIST)
         .agg(F.sum("reactions").alias("reactions_removed"))
     )
-    counted = with_counts(with_counts(erased, entries, PLAYLIST, "entries_removed"), unsaved, PLAYLIST, "favorites_removed")
+    counted = with_counts(erased, entries, PLAYLIST, "entries_removed")
+    counted = with_counts(counted, unsaved, PLAYLIST, "favorites_removed")
     return (
         counted.join(reactions, PLAYLIST, "left")
         .fillna(0, "reactions_removed")

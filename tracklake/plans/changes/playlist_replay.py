@@ -23,6 +23,7 @@ from tracklake.operators.keyed import flag_known, stack
 from tracklake.operators.ordering import has_hot_group, max_before, min_before, number_rows, running
 from tracklake.session import materialize
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
+from tracklake.sources.schemas import PLAYLIST
 from tracklake.sources.store import Store
 
 CREATE, REPLACE, REMOVE, RENAME, DELETE = KINDS = [
@@ -32,7 +33,6 @@ CREATE, REPLACE, REMOVE, RENAME, DELETE = KINDS = [
     "playlist_rename",
     "playlist_delete",
 ]
-PLAYLIST = ["playlist_id"]
 STEP = ["playlist_id", "step"]
 # The step of something that does not happen.
 NEVER = 2**63 - 1

@@ -47,7 +47,8 @@ def _has_payload() -> Column:
 def valid_reactions(log: DataFrame, store: Store, types: Iterable[str] = FAVORITE_COUNTERS) -> DataFrame:
     """The complete reactions of known users to known targets of the given types, copies included."""
     complete = log.filter(F.col("target_type").isin(*types) & _has_payload())
-    return complete.join(targets(store, types), TARGET, "left_semi").join(store.read("accounts"), "user_id", "left_semi")
+    aimed = complete.join(targets(store, types), TARGET, "left_semi")
+    return aimed.join(store.read("accounts"), "user_id", "left_semi")
 
 
 def with_outcome(log: DataFrame, store: Store) -> DataFrame:

@@ -13,10 +13,9 @@ from tracklake.plans.changes.ledger import Ledger, Update
 from tracklake.plans.changes.playlists import next_playlist_id, playlist_changes
 from tracklake.plans.changes.reactions import REACTION_ORDER, sets, valid_reactions
 from tracklake.session import in_parallel, materialize
+from tracklake.sources.schemas import PLAYLIST, USER
 from tracklake.sources.store import Store
 
-USER = ["user_id"]
-PLAYLIST = ["playlist_id"]
 USER_TRACK = ["user_id", "track_id"]
 
 IN_LIKED_LISTS = Ledger("liked_list_reactions", "reaction_id")

@@ -58,7 +58,7 @@ def new_albums(extracts: Extracts, tables: Tables) -> Load:
         | each(us_date, "album_date_released", "album_date_created")
         | each(null_word_to_null, "album_handle", "album_title", "album_type", "album_image_file", "album_tags")
         | each(null_word_to_null, "album_engineer", "album_producer")
-        | each(strip_layout, "album_information")
+        | {"album_information": strip_layout(null_word_to_null("album_information"))}
     )
     misaligned = F.when(F.coalesce("album_comments", "album_listens").isNull(), "misaligned")
     incoming = reject_without_id(typed, "album_id", misaligned).drop("album_comments")

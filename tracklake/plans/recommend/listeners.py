@@ -56,7 +56,9 @@ def best_listeners(users: DataFrame, panel: DataFrame, max_listed: int = MAX_LIS
         keyed = as_sets.withColumn("key", fingerprint(age, F.size("genres"), *TASTE_WEIGHTS))
         return materialize_measured(keyed, youngest=F.min(age), oldest=F.max(age), largest=F.max(size))
 
-    (users, of_users), (panel, of_panel) = in_parallel(users.sparkSession, [partial(profiled, users), partial(profiled, panel)])
+    (users, of_users), (panel, of_panel) = in_parallel(
+        users.sparkSession, [partial(profiled, users), partial(profiled, panel)]
+    )
     age_range = (of_panel["oldest"] - of_panel["youngest"] if of_panel["rows"] else 0) or 1
     if age_range > _MAX_TELLING_AGE_RANGE:
         max_listed = -1
@@ -127,7 +129,9 @@ def _by_subsets(askers: DataFrame, panel: DataFrame, youngest: int, age_range: i
 def _best_in_tile(age_range: int, askers: pa.Table, listeners: pa.Table) -> pa.Table:
     listeners = listeners.sort_by([(name, "ascending") for name in FILE_ORDER])
     ages, their_ages = (side["user_age"].to_numpy().astype(float) for side in (askers, listeners))
-    shared = {part: SharedElements(askers[part].combine_chunks(), listeners[part].combine_chunks()) for part in TASTE_WEIGHTS}
+    shared = {
+        part: SharedElements(askers[part].combine_chunks(), listeners[part].combine_chunks()) for part in TASTE_WEIGHTS
+    }
     sizes = {part: (list_lengths(askers[part]), list_lengths(listeners[part])) for part in TASTE_WEIGHTS}
     winners, best = [], []
     for batch in batches_of(sum(index.work for index in shared.values())):

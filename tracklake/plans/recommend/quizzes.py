@@ -96,12 +96,9 @@ class FilteredTracks:
         self._filters = filters
         tracks = materialize(_playable_tracks(store))
         patterns = filters.unpivot([], ["genre", "artist", "lang"], "field", "pattern").filter(F.col("pattern") != "")
-        texts = stack(
-            [
-                tracks.unpivot([], [F.col(f"{name}_text").alias(name) for name in ("genre", "lang")], "field", "text").distinct(),
-                store.read("artists").selectExpr("'artist' AS field", "lower(artist_name) AS text", "artist_id"),
-            ]
-        )
+        track_texts = tracks.selectExpr("genre_text AS genre", "lang_text AS lang").unpivot([], None, "field", "text")
+        names = store.read("artists").selectExpr("'artist' AS field", "lower(artist_name) AS text", "artist_id")
+        texts = stack([track_texts.distinct(), names])
         self._hits = materialize(match_patterns(patterns, texts, ["field"]))
         credited = self._hits.join(store.read("artist_album_track"), "artist_id")
         by_artist = credited.selectExpr("pattern AS artist", "track_id").distinct().join(tracks, "track_id")
@@ -162,7 +159,9 @@ def _random_tracks(store: Store, requests: DataFrame) -> tuple[FilteredTracks, D
         store.spark,
         [
             lambda: draw_from_pools(askers, materialize(tracks.parts_by_filter()), "request_id", FILTER, QUIZ_TRACKS),
-            lambda: number_rows(materialize(tracks.members.select("part", "track_id")), ["part"], ["track_id"], "member"),
+            lambda: number_rows(
+                materialize(tracks.members.select("part", "track_id")), ["part"], ["track_id"], "member"
+            ),
         ],
     )
     return tracks, materialize(draws.join(numbered, ["part", "member"]).select("request_id", "track_id", "tier"))
@@ -186,6 +185,8 @@ def personal_quizzes(spark: SparkSession, data_dir: str, store_dir: str | None =
     preferred = tracks.passing(requests.join(recommended, "user_id")).selectExpr("request_id", "track_id", "1 AS tier")
     offered = stack([preferred, drawn]).repartition("request_id")
     tiers = offered.groupBy("request_id", "track_id").agg(F.min("tier").cast("bigint").alias("tier"))
-    taken = top_per_group(tiers, ["request_id"], ["tier", random_key("quiz", "request_id", "track_id")], QUIZ_TRACKS, "slot")
+    taken = top_per_group(
+        tiers, ["request_id"], ["tier", random_key("quiz", "request_id", "track_id")], QUIZ_TRACKS, "slot"
+    )
     shuffled = number_rows(taken, ["request_id"], [random_key("play", "request_id", "slot")], "play_order", hot=False)
     return shuffled.select("request_id", "slot", "tier", "track_id", "play_order")

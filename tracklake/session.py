@@ -97,7 +97,7 @@ def materialize(df: DataFrame, as_table: bool = False) -> DataFrame:
 def materialize_measured(df: DataFrame, as_table: bool = False, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise ``df`` and take its ``rows`` and further aggregates in the same pass.
 
-    A task that is run again may be counted again, so the figures may steer work but must not enter a result.
+    A task that is run again may be counted again: minima and maxima are exact, counts and sums are upper bounds.
     """
     observation = Observation()
     named = [column.alias(name) for name, column in {"rows": F.count("*"), **measures}.items()]

@@ -17,6 +17,11 @@ SONG_RANKS = [f"{score}_rank" for score in SONG_SCORES]
 ARTIST_SCORES = ["artist_discovery", "artist_familiarity", "artist_hotness"]
 ARTIST_RANKS = [f"{score}_rank" for score in ARTIST_SCORES]
 
+# Keys, in the form that joins and groupings take.
+USER = ["user_id"]
+TRACK = ["track_id"]
+ALBUM = ["album_id"]
+PLAYLIST = ["playlist_id"]
 LINK = ["artist_id", "album_id", "track_id"]
 
 AUDIO_VECTOR_SIZE = 224

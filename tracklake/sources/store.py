@@ -75,19 +75,22 @@ class Store:
             raise KeyError(f"No job has written a table named {name!r} to {self.folder}.")
         if self.data_dir is None:
             return small_frame(self.spark, [], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.snapshot_path(name))
 
     def has(self, name: str) -> bool:
         """Whether a job has written the table or the snapshot holds it."""
         if name in self._state["tables"]:
             return True
         in_snapshot = name in SCHEMAS and self.data_dir is not None
-        return in_snapshot and bool(files.glob(self.spark, f"{self.data_dir}/{name}.parquet"))
+        return in_snapshot and bool(files.glob(self.spark, self.snapshot_path(name)))
 
     def find(self, name: str) -> DataFrame | None:
         """The current rows of a table, or None if there is no such table yet."""
         return self.read(name) if self.has(name) else None
 
+    def snapshot_path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"
+
     def written_tables(self) -> list[str]:
         return sorted(self._state["tables"])
 

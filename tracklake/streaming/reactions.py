@@ -37,7 +37,7 @@ def _state_changes(store: Store, batch: DataFrame) -> Changes:
     judged = materialize(with_outcome(batch, store))
     accepted = F.col("outcome") == "accepted"
     valid = judged.filter(accepted)
-    states = fold_states(valid, STATES.rows(store, among=valid.select(*STATE_KEY).distinct()))
+    states = fold_states(valid, STATES.rows(store, among=valid.select(*STATE_KEY)))
     return STATES.upsert(store, states) | REJECTED.upsert(store, judged.filter(~accepted))
 
 
@@ -53,7 +53,7 @@ def _counter_changes(store: Store, batch: DataFrame) -> Changes:
 
     actions = materialize(stack([arrived, earlier]).distinct())
     redone = materialize(combine_effects(step_effects(actions, "reaction_value"), TARGET_DAY, REACTION_ORDER))
-    stored = DAILY_EFFECTS.rows(store, among=redone.select(*TARGET).distinct())
+    stored = DAILY_EFFECTS.rows(store, among=redone.select(*TARGET))
     all_days = stack([redone, None if stored is None else without(stored, redone, TARGET_DAY)])
     # A target has one row a day, so no group is hot.
     counters = counters_after(combine_effects(all_days, TARGET, ["day"], hot=False), store)

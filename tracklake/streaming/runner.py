@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import stack, without
 from tracklake.operators.ordering import last_per_group
-from tracklake.session import parallelism, small_frame
+from tracklake.session import as_lookup, parallelism, small_frame
 from tracklake.sources import files
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
@@ -26,8 +26,9 @@ MAX_PARTS = 16
 class Feed:
     """Where a stream's rows come from.
 
-    ``inbox`` is a folder into which Parquet files of the log are delivered. Without one, the stored log is fed into
-    an inbox in the store, as for a backfill. The files that are waiting are read in about ``batches`` batches.
+    ``inbox`` is a folder into which Parquet files of the log are delivered; by default the snapshot's log, if that
+    is such a folder. Any other stored log is cut into files in the store first, since a batch cannot be less than
+    a file. The files that are waiting are read in about ``batches`` batches.
     """
 
     inbox: str | None = None
@@ -47,7 +48,7 @@ def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callab
         if store.mark(name) != batch_no:
             store.commit(changes_of(batch), marks={name: batch_no})
 
-    files_per_batch = max(1, math.ceil(len(files.glob(store.spark, f"{inbox}/*.parquet")) / feed.batches))
+    files_per_batch = max(1, math.ceil(len(_log_files(store, inbox)) / feed.batches))
     stream = store.spark.readStream.schema(SCHEMAS[log]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -55,9 +56,15 @@ def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callab
         store.commit(changes_of(small_frame(store.spark, [], SCHEMAS[log])))
 
 
+def _log_files(store: Store, folder: str) -> list[str]:
+    return files.glob(store.spark, f"{folder}/*.parquet")
+
+
 def _fed_inbox(store: Store, log: str, inbox: str, batches: int) -> str:
-    """Copy the stored log's rows that the inbox lacks into it, as files of consecutive arrivals."""
+    """A folder of the stored log's files: its own, or ``inbox`` with the rows it lacks added in order of arrival."""
     spark, arrival = store.spark, LOG_IDS[log]
+    if store.data_dir and not store.locations(log) and len(_log_files(store, store.snapshot_path(log))) >= batches:
+        return store.snapshot_path(log)
     fed = spark.read.schema(SCHEMAS[log]).parquet(inbox) if files.glob(spark, inbox) else None
     waiting = without(store.read(log), fed, [arrival])
     rows = waiting.count()
@@ -85,7 +92,7 @@ class LiveTable:
         if parts is None:
             return None
         if among is not None:
-            parts = parts.join(among, among.columns, "left_semi").select(*parts.columns)
+            parts = parts.join(as_lookup(among.distinct()), among.columns, "left_semi").select(*parts.columns)
         return self._latest(parts).drop("_part", "_deleted")
 
     def upsert(self, store: Store, rows: DataFrame, deleted: DataFrame | None = None) -> Changes:

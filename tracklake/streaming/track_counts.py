@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import flag_known, stack, with_counts, without
 from tracklake.operators.ordering import last_per_group
-from tracklake.plans.changes.playlist_replay import PLAYLIST, RENAME, playlist_requests, replay
+from tracklake.plans.changes.playlist_replay import RENAME, playlist_requests, replay
 from tracklake.session import materialize
 from tracklake.sources.requests import REQUEST_ORDER, of_kind
-from tracklake.sources.schemas import LINK
+from tracklake.sources.schemas import ALBUM, LINK, PLAYLIST
 from tracklake.sources.store import Append, Changes, Store
 from tracklake.streaming.runner import Feed, LiveTable, run_stream
 
-ALBUM = ["album_id"]
-
 LINK_STATES = LiveTable("live_link_states", LINK)
 ALBUM_COUNTS = LiveTable("live_album_track_counts", ALBUM)
 PLAYLIST_REQUESTS = "live_playlist_requests"
