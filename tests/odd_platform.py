@@ -159,7 +159,8 @@ class OddPlatform:
 
     def artist_album_track(self):
         links = {(self.id_of("artist"), self.id_of("album"), self.id_of("track")) for _ in range(200)}
-        return [dict(artist_id=artist, album_id=album, track_id=track) for artist, album, track in sorted(links)]
+        rows = [dict(artist_id=artist, album_id=album, track_id=track) for artist, album, track in sorted(links)]
+        return rows + rows[:20]
 
     def track_audio(self):
         for key in self.random.sample(range(self.SIZES["track"]), 60):

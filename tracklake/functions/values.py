@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
@@ -21,6 +22,11 @@ _US_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})(?: (?:0?[1-9]|1[0-2]){_M
 _ISO_DATE = rf"\A({_YEAR}-[0-9]{{2}}-[0-9]{{2}})(?: (?:[01][0-9]|2[0-3]){_MINUTES_SECONDS})?\z"
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested constant, handed to Spark in one piece; ``lit`` would make a call for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def each(convert: Callable[[str], Column], *names: str) -> dict[str, Column]:
     """The named columns converted, in the form that ``withColumns`` takes."""
     return {name: convert(name) for name in names}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import flag_known
-from tracklake.operators.ordering import min_before, running
+from tracklake.operators.ordering import has_hot_group, min_before, running
 from tracklake.session import materialize, materialize_measured
 
 _PASSES_PER_TABLE = 5
@@ -38,25 +38,34 @@ def ancestry(nodes: DataFrame) -> DataFrame:
         paths = paths.unionByName(tips.join(onward, "via").drop("via"))
 
 
-def disjoint_spans(spans: DataFrame, keys: Sequence[str], hot: bool) -> DataFrame:
+def disjoint_spans(spans: DataFrame, keys: Sequence[str], hot: bool | None = None) -> DataFrame:
     """Of each group's spans from ``start`` to ``end``: the first, then the first to start after its end, and so on.
 
     Starts are distinct within a group. Unless some group is ``hot``, each is small enough to be read in order.
     """
-    if hot:
-        return _reached(_linked(spans, keys), keys).withColumnRenamed("node", "start")
-
-    def keep_if_clear(kept: Column, span: Column) -> Column:
-        return F.when(span["start"] > F.element_at(kept, -1)["end"], F.array_append(kept, span)).otherwise(kept)
+    if hot is not False:
+        spans = materialize(spans)
+        if hot or has_hot_group(spans, keys):
+            return _reached(_linked(spans, keys), keys).withColumnRenamed("node", "start")
+
+    # One character per span says whether it is taken; a growing array would be copied element by element.
+    def read(state: Column, span: Column) -> Column:
+        clear = F.coalesce(span["start"] > state["until"], F.lit(True))
+        return F.struct(
+            F.when(clear, span["end"]).otherwise(state["until"]).alias("until"),
+            F.concat(state["taken"], F.when(clear, "y").otherwise("n")).alias("taken"),
+        )
 
-    in_order = spans.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    first = F.slice("spans", 1, 1).cast("array<struct<start: bigint, end: bigint>>")
-    return in_order.select(*keys, F.inline(F.aggregate("spans", first, keep_if_clear)))
+    beginning = F.struct(F.lit(None).cast("bigint").alias("until"), F.lit("").alias("taken"))
+    taken = F.split(F.aggregate("span", beginning, read)["taken"], "").alias("taken")
+    in_order = spans.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("span"))
+    marked = in_order.select(*keys, F.inline(F.arrays_zip("span", taken)))
+    return marked.filter(F.col("taken") == "y").select(*keys, "span.*")
 
 
 def _linked(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each span as a ``node`` with the ``next`` one that starts after its end; the group's first is ``reached``."""
-    marked = running(materialize(spans), keys, ["start"], {"earlier": min_before("start")}, hot=True)
+    marked = running(spans, keys, ["start"], {"earlier": min_before("start")}, hot=True)
     ends = marked.withColumn("is_end", F.explode(F.lit([False, True])))
     backwards = [F.when(F.col("is_end"), F.col("end")).otherwise(F.col("start")).desc(), F.desc("is_end")]
     traced = running(ends, keys, backwards, {"next": min_before(F.when(~F.col("is_end"), F.col("start")))}, hot=True)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import as_column
+from tracklake.functions.values import constant
 from tracklake.operators.ordering import Order, first_per_group, top_per_group
 from tracklake.session import as_lookup, broadcast_if_small, in_parallel, materialize, materialize_measured, spread
 
@@ -68,7 +69,7 @@ def _possible_anchors(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
     widest = F.slice(F.filter(F.lit(ANCHOR_WIDTHS), lambda width: width <= longest), -1, 1)
     literals = patterns.select(*keys, "pattern", widest.alias("_widths"), F.explode(pieces).alias("_piece"))
     stretches = _stretches(literals, "_piece", F.col("_widths"))
-    return stretches.select(*keys, "pattern", F.xxhash64("_anchor").alias("_code")).distinct()
+    return stretches.select(*keys, "pattern", "_width", F.xxhash64("_anchor").alias("_code")).distinct()
 
 
 def match_patterns(patterns: DataFrame, texts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -78,11 +79,15 @@ def match_patterns(patterns: DataFrame, texts: DataFrame, keys: Sequence[str] =
     """
     (options, measured), texts = in_parallel(
         texts.sparkSession,
-        [lambda: materialize_measured(_possible_anchors(patterns, keys)), lambda: materialize(spread(texts))],
+        [
+            lambda: materialize_measured(_possible_anchors(patterns, keys), widths=F.collect_set("_width")),
+            lambda: materialize(spread(texts)),
+        ],
     )
+    widths = constant(sorted(measured["widths"]), "array<int>")
 
     def coded(rows: DataFrame) -> DataFrame:
-        return _stretches(rows, "text", F.lit(ANCHOR_WIDTHS)).withColumn("_code", F.xxhash64("_anchor"))
+        return _stretches(rows, "text", widths).withColumn("_code", F.xxhash64("_anchor"))
 
     # Any anchor finds all matches, so rarity need only be estimated.
     code = [*keys, "_code"]

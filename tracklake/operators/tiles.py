@@ -18,19 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tracklake.functions.values import constant
 from tracklake.functions.vectors import fingerprint
 from tracklake.operators.keyed import stack
 from tracklake.operators.ordering import top_per_group
-from tracklake.session import MAX_TILE_ROWS, parallelism, ship_with_tasks, small_frame
+from tracklake.session import MAX_TILE_ROWS, parallelism, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # A hit's cost is its negated score, so that hits sort best first and ties by lower id.
 HITS = "key string, wanted int, hits array<struct<cost: double, item_id: bigint>>"
 # How many scores a task holds at a time.
-BATCH_SCORES = 1 << 20
+BATCH_SCORES = 1 << 21
 # Scores this close may be equal once rounded.
 _NEAR = 2e-12
+_GROUPS_PER_HIT = 32
 
 ScoreBatches = Iterable[tuple[slice, np.ndarray]]
 
@@ -92,20 +94,21 @@ def score_tiles(
     block_rows = MAX_TILE_ROWS.of(spark)
     share_per_core = sum(asked * math.ceil(offered / block_rows) for _, asked, offered in sizes) / parallelism(spark)
     chunk_rows = min(block_rows, max(block_rows / 8, share_per_core))
-    layout, tiles = [], 0
+    layout, tiles = {}, 0
     for cell, asked, offered in sorted(sizes):
         chunks, blocks = math.ceil(asked / chunk_rows), math.ceil(offered / block_rows)
-        layout.append((cell, tiles, chunks, blocks))
+        layout[cell] = {"first": tiles, "chunk": chunks, "block": blocks}
         tiles += chunks * blocks
-    grid = F.broadcast(small_frame(spark, layout, "cell int, _first int, _chunks int, _blocks int"))
+    by_cell = [layout.get(cell) for cell in range(max(layout, default=0) + 1)]
+    grid = F.get(constant(by_cell, "array<struct<first: int, chunk: int, block: int>>"), F.col("cell"))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         # The sides may stem from one frame; ``toDF`` gives each its own columns, which a cogroup needs.
         placed = (
-            side.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("key"), F.col(f"{own}s")).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .selectExpr(*side.columns, "_first + _chunk * _blocks + _block AS _tile")
+            side.withColumn("grid", grid)
+            .withColumn(own, F.pmod(F.xxhash64("key"), F.col("grid")[own]).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("grid")[other] - 1)))
+            .selectExpr(*side.columns, "grid.first + chunk * grid.block + block")
             .toDF(*side.columns, "_tile")
         )
         return placed.repartitionById(max(1, min(tiles, parallelism(spark))), "_tile").groupBy("_tile")
@@ -117,7 +120,7 @@ def score_tiles(
             return score(tile_askers, tile_candidates).cast(arrow_schema)
         return arrow_schema.empty_table()
 
-    both = tiled(asks, "_chunk", "_block").cogroup(tiled(candidates, "_block", "_chunk"))
+    both = tiled(asks, "chunk", "block").cogroup(tiled(candidates, "block", "chunk"))
     return both.applyInArrow(score_filled, schema)
 
 
@@ -153,9 +156,13 @@ def shortlisting(batches: Callable[[pa.Array, pa.Array], ScoreBatches], decimals
 
 def _leaders(scores: np.ndarray, wanted: np.ndarray, floor: np.ndarray, decimals: int):
     """Row, column and rounded score of all entries that may be among their row's best, best first within a row."""
-    kth = max(scores.shape[1] - wanted.max(), 0)
-    cut = np.maximum(np.partition(scores, kth, axis=1)[:, kth], floor) - _NEAR
-    row, column = np.divmod(np.flatnonzero(scores >= cut[:, None]), scores.shape[1])
+    # The k-th best of the maxima of column groups is nearly the k-th best of all, never above it, and found faster.
+    most, (rows, columns) = wanted.max(), scores.shape
+    group = max(1, columns // (_GROUPS_PER_HIT * most))
+    peaks = scores[:, : columns - columns % group].reshape(rows, group, -1).max(axis=1)
+    kth = max(peaks.shape[1] - most, 0)
+    cut = np.maximum(np.partition(peaks, kth, axis=1)[:, kth], floor) - _NEAR
+    row, column = np.divmod(np.flatnonzero(scores >= cut[:, None]), columns)
     score = np.round(scores[row, column], decimals) + 0.0
     order = np.lexsort((-score, row))
     return row[order], column[order], score[order]

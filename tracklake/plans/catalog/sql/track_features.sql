@@ -1,4 +1,5 @@
 -- What track_features returns, in DuckDB's SQL.
+-- NaN is found by its text: Parquet statistics leave it out, and DuckDB then folds a numeric test to false.
 WITH of_albums AS (
     SELECT track_id,
            array_to_string(list_sort(list(DISTINCT album_id)), ',') AS album_ids,
@@ -20,7 +21,7 @@ WITH of_albums AS (
 )
 SELECT track_id, track_duration, track_listens, track_favorite, track_title, track_genre_top,
        album_ids, album_titles, artist_ids, artist_names,
-       if(isnan(track_interest), NULL, track_interest) AS track_interest,
+       if(track_interest::VARCHAR LIKE '%nan', NULL, track_interest) AS track_interest,
        features[1] AS acousticness,
        features[2] AS danceability,
        features[3] AS energy,
@@ -29,10 +30,10 @@ SELECT track_id, track_duration, track_listens, track_favorite, track_title, tra
        features[6] AS speechiness,
        features[7] AS tempo,
        features[8] AS valence,
-       if(isnan(song_currency), NULL, song_currency) AS song_currency,
-       if(isnan(song_hotness), NULL, song_hotness) AS song_hotness,
-       if(isnan(song_currency_rank), NULL, song_currency_rank) AS song_currency_rank,
-       if(isnan(song_hotness_rank), NULL, song_hotness_rank) AS song_hotness_rank
+       if(song_currency::VARCHAR LIKE '%nan', NULL, song_currency) AS song_currency,
+       if(song_hotness::VARCHAR LIKE '%nan', NULL, song_hotness) AS song_hotness,
+       if(song_currency_rank::VARCHAR LIKE '%nan', NULL, song_currency_rank) AS song_currency_rank,
+       if(song_hotness_rank::VARCHAR LIKE '%nan', NULL, song_hotness_rank) AS song_hotness_rank
 FROM tracks
 LEFT JOIN of_albums USING (track_id)
 LEFT JOIN of_artists USING (track_id)

@@ -159,7 +159,9 @@ def _lives(steps: DataFrame, contents: DataFrame, hot: bool) -> DataFrame:
         .filter("creates")
         .select(*PLAYLIST, F.col("step").alias("start"), F.coalesce("end", "later_end").alias("end"))
     )
-    return disjoint_spans(lives, PLAYLIST, hot).withColumnsRenamed({"start": "step", "end": "death"})
+    # A playlist with many requests need not have many creations, so in that case they are counted afresh.
+    happening = disjoint_spans(lives, PLAYLIST, hot=None if hot else False)
+    return happening.withColumnsRenamed({"start": "step", "end": "death"})
 
 
 def _decided(steps: DataFrame, lives: DataFrame, hot: bool) -> DataFrame:

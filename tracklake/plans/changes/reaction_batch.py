@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.plans.changes.reactions import counter_update, state_changes, with_outcome
+from tracklake.plans.changes.reactions import counter_update, fold_states, with_outcome
 from tracklake.plans.changes.track_lists import favorite_list_update, liked_list_update
 from tracklake.session import in_parallel, materialize
 from tracklake.sources.store import Store
@@ -25,7 +25,10 @@ def apply_reactions(spark: SparkSession, data_dir: str, store_dir: str | None =
     accepted = F.col("outcome") == "accepted"
     valid = judged.filter(accepted)
 
-    changes = {"rejected_reactions": judged.filter(~accepted)} | state_changes(store, valid)
+    changes = {
+        "rejected_reactions": judged.filter(~accepted),
+        "reaction_state": fold_states(valid, store.find("reaction_state")),
+    }
     effects = [counter_update, liked_list_update, favorite_list_update]
     for update in in_parallel(spark, [partial(effect, store, valid) for effect in effects]):
         changes |= update.changes

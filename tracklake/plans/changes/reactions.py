@@ -12,7 +12,7 @@ from tracklake.operators.keyed import flag_known, stack, update_columns
 from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.ledger import Ledger, Update
 from tracklake.session import as_lookup, materialize_measured
-from tracklake.sources.store import Changes, Store
+from tracklake.sources.store import Store
 
 # The column in which each type of target counts its favourites.
 FAVORITE_COUNTERS = {"track": "track_favorite", "album": "album_favorites", "artist": "artist_favorites"}
@@ -44,11 +44,26 @@ def _has_payload() -> Column:
     return known_action & F.col("user_id").isNotNull() & F.col("reaction_value").isNotNull()
 
 
-def valid_reactions(log: DataFrame, store: Store, types: Iterable[str] = FAVORITE_COUNTERS) -> DataFrame:
-    """The complete reactions of known users to known targets of the given types, copies included."""
-    complete = log.filter(F.col("target_type").isin(*types) & _has_payload())
-    aimed = complete.join(targets(store, types), TARGET, "left_semi")
-    return aimed.join(store.read("accounts"), "user_id", "left_semi")
+def _complete(log: DataFrame, types: Iterable[str] = FAVORITE_COUNTERS) -> DataFrame:
+    return log.filter(F.col("target_type").isin(*types) & _has_payload())
+
+
+def _of_known_users(rows: DataFrame, store: Store) -> DataFrame:
+    return rows.join(store.read("accounts"), "user_id", "left_semi")
+
+
+def _of_known_parties(rows: DataFrame, store: Store, types: Iterable[str] = FAVORITE_COUNTERS) -> DataFrame:
+    return _of_known_users(rows.join(targets(store, types), TARGET, "left_semi"), store)
+
+
+def valid_track_reactions(store: Store) -> DataFrame:
+    """The complete reactions of known users to known tracks, copies included."""
+    return _of_known_parties(_complete(store.read("reaction_log"), ["track"]), store, ["track"])
+
+
+def countable_reactions(log: DataFrame, store: Store) -> DataFrame:
+    """The complete reactions of known users. Those to unknown targets drop out later, once summed up per target."""
+    return _of_known_users(_complete(log), store)
 
 
 def with_outcome(log: DataFrame, store: Store) -> DataFrame:
@@ -84,14 +99,18 @@ def fold_states(valid: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         F.col("reacted_at").alias("updated_at"),
         F.col("reaction_id").alias("last_reaction_id"),
     )
+    return _latest_states(stack([states, stored]))
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
     latest = F.max(F.struct("updated_at", "last_reaction_id", *FLAGS))
-    return (
-        stack([states, stored])
-        .groupBy(*STATE_KEY)
-        .agg(F.min("created_at").alias("created_at"), latest.alias("latest"))
-        .select(*STATE_KEY, "created_at", "latest.*")
-        .select(*states.columns)
-    )
+    merged = states.groupBy(*STATE_KEY).agg(F.min("created_at").alias("created_at"), latest.alias("latest"))
+    return merged.select(*STATE_KEY, "created_at", "latest.*").select(*STATE_COLUMNS, "last_reaction_id")
+
+
+def _valid_states(log: DataFrame, store: Store, types: Iterable[str] = FAVORITE_COUNTERS) -> DataFrame:
+    """All reactions behind a state share its user and target, so those are looked up after the fold, not before."""
+    return _of_known_parties(fold_states(_complete(log, types)), store, types)
 
 
 def track_states(store: Store, among: DataFrame | None = None) -> DataFrame:
@@ -100,11 +119,15 @@ def track_states(store: Store, among: DataFrame | None = None) -> DataFrame:
     if among is not None:
         keys = among.withColumnRenamed("track_id", "target_id")
         log = log.join(keys, keys.columns, "left_semi")
-    return fold_states(valid_reactions(log, store, ["track"])).withColumnRenamed("target_id", "track_id")
+    return _valid_states(log, store, ["track"]).withColumnRenamed("target_id", "track_id")
 
 
-def state_changes(store: Store, valid: DataFrame) -> Changes:
-    return {"reaction_state": fold_states(valid, store.find("reaction_state"))}
+def disliked_among(store: Store, pairs: DataFrame) -> DataFrame:
+    """The pairs of ``user_id`` and ``track_id`` that are disliked now. Only those ever disliked are followed up."""
+    dislikes = store.read("reaction_log").filter((F.col("target_type") == "track") & sets("dislike"))
+    ever = dislikes.selectExpr("user_id", "target_id AS track_id").distinct()
+    suspects = ever.join(pairs, ever.columns, "left_semi")
+    return track_states(store, among=as_lookup(suspects)).filter("disliked")
 
 
 def favorite_actions(valid: DataFrame) -> DataFrame:
@@ -138,7 +161,8 @@ def reaction_state(spark: SparkSession, data_dir: str, store_dir: str | None = N
     a favorite sets only favorite, and unsetting any of them clears all.
     """
     store = Store(spark, data_dir, store_dir)
-    store.commit(state_changes(store, valid_reactions(store.read("reaction_log"), store)))
+    states, stored = _valid_states(store.read("reaction_log"), store), store.find("reaction_state")
+    store.commit({"reaction_state": states if stored is None else _latest_states(stack([states, stored]))})
     return store.read("reaction_state").select(*STATE_COLUMNS)
 
 
@@ -148,4 +172,4 @@ def favorite_counters(spark: SparkSession, data_dir: str, store_dir: str | None
     Returns the counters that this run changed. Likes do not count, and one user's repeated actions all do.
     """
     store = Store(spark, data_dir, store_dir)
-    return counter_update(store, valid_reactions(store.read("reaction_log"), store)).commit(store)
+    return counter_update(store, countable_reactions(store.read("reaction_log"), store)).commit(store)

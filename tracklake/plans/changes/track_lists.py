@@ -11,7 +11,7 @@ from tracklake.operators.ordering import descending, max_before, number_rows, ru
 from tracklake.plans.catalog.relations import LIKED_LIST_NAME, is_liked_list
 from tracklake.plans.changes.ledger import Ledger, Update
 from tracklake.plans.changes.playlists import next_playlist_id, playlist_changes
-from tracklake.plans.changes.reactions import REACTION_ORDER, sets, valid_reactions
+from tracklake.plans.changes.reactions import REACTION_ORDER, sets, valid_track_reactions
 from tracklake.session import in_parallel, materialize
 from tracklake.sources.schemas import PLAYLIST, USER
 from tracklake.sources.store import Store
@@ -106,7 +106,7 @@ def liked_playlists(spark: SparkSession, data_dir: str, store_dir: str | None =
     one, and a list that ends up empty is deleted.
     """
     store = Store(spark, data_dir, store_dir)
-    return liked_list_update(store, valid_reactions(store.read("reaction_log"), store, ["track"])).commit(store)
+    return liked_list_update(store, valid_track_reactions(store)).commit(store)
 
 
 def favorite_track_lists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -115,4 +115,4 @@ def favorite_track_lists(spark: SparkSession, data_dir: str, store_dir: str | No
     A like appends the track unless it is there. Every other reaction, even a favorite, removes it.
     """
     store = Store(spark, data_dir, store_dir)
-    return favorite_list_update(store, valid_reactions(store.read("reaction_log"), store, ["track"])).commit(store)
+    return favorite_list_update(store, valid_track_reactions(store)).commit(store)

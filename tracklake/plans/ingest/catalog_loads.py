@@ -118,7 +118,8 @@ def new_links(extracts: Extracts, tables: Tables) -> Load:
         rows = flag_known(rows, tables(f"{parent}s"), [f"{parent}_id"], f"has_{parent}")
     first_missing = F.coalesce(*[F.when(~F.col(f"has_{parent}"), f"unknown_{parent}") for parent in parents])
     incoming = rows.select(*FILE_ORDER, *LINK, first_missing.alias("rejection"))
-    decided = decide_inserts(incoming, LINK, tables("artist_album_track"))
+    stored = tables("artist_album_track")
+    decided = decide_inserts(incoming, LINK, None if stored is None else stored.distinct())
     return Load(
         decided.replace(["already_known", "repeated"], "present", "outcome"), {"artist_album_track": applied(decided)}
     )

@@ -10,13 +10,13 @@ cells than record 0. *Data rows* are the other non-empty records after a usable
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import trimmed
+from tracklake.functions.values import constant
 from tracklake.session import broadcast_if_small, materialize, materialize_measured
 from tracklake.sources.extract_layout import AUDIO_ANALYSIS, EXPECTED_COLUMNS, TRACK_SHEET
 
@@ -165,7 +165,7 @@ class Extracts:
     def _column_names(self, file_name: str) -> list[str]:
         """The file's expected columns, then every other column that any delivery has, sorted."""
         expected = EXPECTED_COLUMNS[file_name]
-        others = F.explode(F.array_except("names", _texts(expected)))
+        others = F.explode(F.array_except("names", constant(expected, "array<string>")))
         distinct = self.headers.filter(F.col("file_name") == file_name).select(others).distinct()
         names = [*expected, *sorted(name for (name,) in distinct.take(MAX_COLUMNS))]
         if len(names) > MAX_COLUMNS:
@@ -204,7 +204,7 @@ class Extracts:
         return self._with_header_problem(self._raw.select(*FILE).distinct()).dropna(subset="header_problem")
 
     def _with_header_problem(self, files: DataFrame) -> DataFrame:
-        expected = F.from_json(F.lit(json.dumps(EXPECTED_COLUMNS)), "map<string, array<string>>")
+        expected = constant(EXPECTED_COLUMNS, "map<string, array<string>>")
         missing = F.array_except(F.try_element_at(expected, "file_name"), "names")
         problem = F.when(F.col("names").isNull(), "unusable_header").when(F.size(missing) > 0, "missing_columns")
         return files.join(self.headers.select(*FILE, "names"), FILE, "left").select(
@@ -223,11 +223,7 @@ def cell_column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _texts(values: Sequence[str]) -> Column:
-    """An array constant, handed over in one piece however many values it has."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def _positions(wanted: Sequence[str]) -> Column:
     """Where each wanted name first stands in a header's ``names``, from 0; -1 if it is not there."""
-    return F.transform(_texts(wanted), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    names = constant(list(wanted), "array<string>")
+    return F.transform(names, lambda name: (F.array_position("names", name) - 1).cast("int"))

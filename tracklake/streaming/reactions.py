@@ -14,10 +14,10 @@ from tracklake.plans.changes.reactions import (
     STATE_COLUMNS,
     STATE_KEY,
     TARGET,
+    countable_reactions,
     counters_after,
     favorite_actions,
     fold_states,
-    valid_reactions,
     with_outcome,
 )
 from tracklake.session import materialize, materialize_measured
@@ -43,7 +43,7 @@ def _state_changes(store: Store, batch: DataFrame) -> Changes:
 
 def _counter_changes(store: Store, batch: DataFrame) -> Changes:
     """Work out anew only the days on which a target gets actions; its other days count by their stored effects."""
-    arrived = favorite_actions(valid_reactions(batch, store)).withColumn("day", F.to_date("reacted_at"))
+    arrived = favorite_actions(countable_reactions(batch, store)).withColumn("day", F.to_date("reacted_at"))
     arrived, span = materialize_measured(arrived, first=F.min(F.unix_date("day")))
     days = arrived.select(*TARGET_DAY).distinct()
     earlier = store.find(ACTIONS)

@@ -30,8 +30,10 @@ def _album_changes(store: Store, batch: DataFrame) -> Changes:
     usable = stack([inserts, of_kind(batch, "link_delete").dropna(subset=LINK)]).select(
         *LINK, F.struct(*REQUEST_ORDER).alias("at"), (F.col("request_kind") == "link_insert").alias("present")
     )
-    latest = flag_known(last_per_group(usable, LINK, ["at"]), store.read("artist_album_track"), LINK, "before")
-    stored = LINK_STATES.rows(store, among=usable.select(*LINK).distinct())
+    asked = materialize(last_per_group(usable, LINK, ["at"]))
+    initial = store.read("artist_album_track").join(asked, LINK, "left_semi").distinct()
+    latest = flag_known(asked, initial, LINK, "before")
+    stored = LINK_STATES.rows(store, among=asked.select(*LINK))
     if stored is not None:
         latest = (
             latest.join(stored.select(*LINK, F.struct("at", "present").alias("stored")), LINK, "left")
@@ -70,7 +72,8 @@ def stream_album_track_counts(
 ) -> DataFrame:
     """Update each album's stored number of links after each batch of link insertions and deletions, and return all."""
     store = Store(spark, data_dir, store_dir)
-    counts = with_counts(store.read("albums").select(*ALBUM), store.read("artist_album_track"), ALBUM, "start_count")
+    links = store.read("artist_album_track").distinct()
+    counts = with_counts(store.read("albums").select(*ALBUM), links, ALBUM, "start_count")
     _start_with(store, ALBUM_COUNTS, counts.withColumn("final_count", F.col("start_count")))
     run_stream(store, "album_track_counts", "request_log", feed, partial(_album_changes, store))
     return ALBUM_COUNTS.rows(store)
