@@ -1,6 +1,6 @@
 """How each job's result is checked: against its SQL, against its plain Python version, or by its laws."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from functools import cache
 from pathlib import Path
 
@@ -141,14 +141,11 @@ def auto_playlists(rows, tables):
         assert set(_column(playlist, "candidate_count")) == {len(candidates[user_id])}
 
 
-def _profile_text(artist):
-    fields = ["artist_bio", "artist_related_project", "artist_location", "artist_associated_label", "artist_tags"]
-    return " ".join(artist[name] for name in fields if artist[name] is not None)
-
-
 @law
 def embed_missing_artists(rows, tables):
-    missing = {row["artist_id"]: _profile_text(row) for row in tables["artists"] if row["artist_embedding"] is None}
+    missing = {
+        row["artist_id"]: recommend.profile_text(row) for row in tables["artists"] if row["artist_embedding"] is None
+    }
     assert sorted((row["artist_id"], row["profile_text"]) for row in rows) == sorted(missing.items())
     vectors = {}
     for row in rows:
@@ -156,18 +153,6 @@ def embed_missing_artists(rows, tables):
         assert vectors.setdefault(row["profile_text"], row["embedding"]) == row["embedding"]
 
 
-@law
-def similar_artists_from_text(rows, tables):
-    texts = {row["artist_id"]: _profile_text(row) for row in tables["artists"]}
-    copies, found = Counter(texts.values()), _grouped(rows, "artist_id", "place")
-    for key, text in texts.items():
-        others, similarities = _column(found[key], "similar_artist_id"), _column(found[key], "similarity")
-        assert len(set(others) - {key}) == len(others) == min(5, len(texts) - 1)
-        assert similarities == sorted(similarities, reverse=True)
-        if copies[text] > 1 and any(map(str.isalpha, text)):
-            assert similarities[0] == 1
-
-
 @law
 def tag_album_keywords(rows, tables):
     albums = by_id(tables["albums"], "album_id")

@@ -3,7 +3,7 @@
 import hashlib
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -81,14 +81,34 @@ def _artist_space(tables):
 
 
 def similar_artists(tables):
+    return _artist_rows(tables, _artist_space(tables).near_each(5))
+
+
+def _artist_rows(tables, hits):
     artists = by_id(tables["artists"], "artist_id")
-    for key, place, other, cosine in _artist_space(tables).near_each(5):
+    for key, place, other, cosine in hits:
         name = artists[other]["artist_name"]
         yield dict(
             artist_id=key, place=place, similar_artist_id=other, similar_artist_name=name, similarity=round(cosine, 4)
         )
 
 
+def profile_text(artist):
+    fields = ["artist_bio", "artist_related_project", "artist_location", "artist_associated_label", "artist_tags"]
+    return " ".join(artist[name] for name in fields if artist[name] is not None)
+
+
+def similar_artists_from_text(tables):
+    bags = {row["artist_id"]: Counter(re.findall(r"[^\W_]+", profile_text(row).lower())) for row in tables["artists"]}
+    holders = Counter(word for bag in bags.values() for word in bag)
+
+    def weight(word, count):
+        return count and (1 + math.log(count)) * math.log((len(bags) + 1) / holders[word])
+
+    space = Space({key: [weight(word, bag[word]) for word in holders] for key, bag in bags.items()})
+    return _artist_rows(tables, [hit for hit in space.near_each(5) if hit[3] > 0])
+
+
 def recommend_artists_for_users(tables):
     artists, space = by_id(tables["artists"], "artist_id"), _artist_space(tables)
     for row in tables["accounts"]:

@@ -60,7 +60,8 @@ def test_a_loader_keeps_existing_rows_and_adds_new_ones_once(spark, odd_dir, loa
     outcomes = dict(tuples(first.read(f"{name}_outcomes")))
     assert before.exceptAll(first.read(table).select(*before.columns)).isEmpty()
     assert first.read(table).count() == before.count() + outcomes["inserted"]
-    assert first.read(f"{name}_skipped").count() == sum(outcomes.values()) - outcomes["inserted"]
+    usable = sum(outcomes.get(outcome, 0) for outcome in ("inserted", "already_known", "repeated"))
+    assert first.read(f"{name}_rejected").count() == sum(outcomes.values()) - usable
     assert same_rows(second.read(table), first.read(table))
     assert "inserted" not in dict(tuples(second.read(f"{name}_outcomes")))
 

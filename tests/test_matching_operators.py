@@ -1,16 +1,21 @@
 """Pattern joins and neighbour searches, against comparing all pairs."""
 
+import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.expectations import check_result
 from tests.plain import recommend as all_pairs
-from tests.snapshots import tuples
+from tests.snapshots import delivered, dicts, tuples, write_snapshot
+from tracklake import jobs
 from tracklake.operators.cosine import Cells, nearest_items, nearest_to_queries
-from tracklake.operators.overlap import most_overlapping
 from tracklake.operators.patterns import match_patterns, matches
+from tracklake.operators.sparse import most_overlapping, nearest_sparse
 from tracklake.operators.tiles import group_copies, with_key
 from tracklake.session import MAX_TILE_ROWS, small_frame
 
@@ -99,14 +104,38 @@ def test_approximate_search_keeps_its_recall_with_and_without_clusters(spark, sp
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
-@pytest.mark.parametrize("partners_per_tile", [0, 0.5, 1000])
-def test_overlaps_are_exact_by_tiles_by_joins_and_by_both(strained_spark, partners_per_tile):
+@pytest.fixture(scope="module")
+def bags():
+    """Short bags of words, a few of which are in most bags."""
     rng = random.Random(0)
-    words = [f"w{rank}" for rank in range(150)]
-    sets = {
-        key: set(rng.choices(words, [1 / rank for rank in range(1, 151)], k=rng.randrange(9))) for key in range(300)
-    }
-    rows = small_frame(
-        strained_spark, [(key, list(own)) for key, own in sets.items()], "item_id bigint, value array<string>"
+    ranks = range(1, 151)
+    return {key: Counter(rng.choices(ranks, [1 / rank for rank in ranks], k=rng.randrange(9))) for key in range(300)}
+
+
+@pytest.mark.parametrize("partners_per_tile", [0, 0.5, 1000])
+def test_overlaps_are_exact_by_tiles_by_joins_and_by_both(strained_spark, bags, partners_per_tile):
+    rows = [(key, list(map(str, bag))) for key, bag in bags.items()]
+    found = most_overlapping(
+        small_frame(strained_spark, rows, "item_id bigint, value array<string>"), 3, partners_per_tile
     )
-    assert tuples(most_overlapping(rows, 3, partners_per_tile)) == sorted(all_pairs.most_overlapping(sets, 3))
+    assert tuples(found) == sorted(all_pairs.most_overlapping({key: set(bag) for key, bag in bags.items()}, 3))
+
+
+@pytest.mark.parametrize("partners_per_tile", [0, 0.5, 1000])
+def test_sparse_cosines_are_exact_by_tiles_by_joins_and_by_both(strained_spark, bags, partners_per_tile):
+    rows = [(key, [(str(word), n / math.hypot(*bag.values())) for word, n in bag.items()]) for key, bag in bags.items()]
+    schema = "item_id bigint, value array<struct<element: string, weight: double>>"
+    found = nearest_sparse(small_frame(strained_spark, rows, schema), 3, partners_per_tile)
+    dense = all_pairs.Space({key: [bag[word] for word in range(151)] for key, bag in bags.items()})
+    assert tuples(found, "query_id", "place", "item_id") == [hit[:3] for hit in dense.near_each(3) if hit[3] > 0]
+
+
+@pytest.mark.parametrize("ages", [[30], [20, 22, 26], [20, 22, 10**12]])
+def test_listeners_of_equal_score_go_by_file_order_whatever_the_range_of_ages(spark, tmp_path, ages):
+    records = [
+        f'{no},{age},{genre},"[]"' for no, (age, genre) in enumerate(itertools.product(ages, ["Pop", "", "Pop"]))
+    ]
+    header = "user_id,user_age,user_favorite_genre,user_favorite_languages"
+    accounts = [{"user_id": age, "user_age": age, "user_favorite_genre": "Pop;Rock"} for age in range(15, 35)]
+    data_dir = write_snapshot(tmp_path, accounts=accounts, extract_records=delivered("listeners.csv", header, *records))
+    check_result("nearest_listener_tracks", dicts(jobs.nearest_listener_tracks(spark, data_dir)), data_dir)

@@ -114,6 +114,13 @@ def test_artists_found_from_text_share_their_hidden_topic(spark, tmp_path):
     assert np.mean([key % 10 == other % 10 for key, other in similar]) > 0.95
 
 
+def test_artists_can_be_compared_by_a_plugged_in_encoder(spark, tmp_path):
+    artists = [{"artist_id": key, "artist_bio": "x" * key} for key in (1, 2, 30)]
+    encoder = model_encoder(lambda: lambda texts: [[len(text), 10] for text in texts])
+    similar = jobs.similar_artists_from_text(spark, write_snapshot(tmp_path, artists=artists), encoder=encoder)
+    assert tuples(similar.filter("place = 1"), "artist_id", "similar_artist_id") == [(1, 2), (2, 1), (30, 2)]
+
+
 def test_a_plugged_in_encoder_fills_only_missing_embeddings_and_only_once(spark, tmp_path, store_dir):
     artists = [
         {"artist_id": 1, "artist_embedding": [7.0] * 384},

@@ -63,6 +63,13 @@ def test_unknown_tables_are_an_error_and_declared_ones_start_empty(spark):
         store.read("licenses")
 
 
+def test_a_table_that_starts_empty_has_all_declared_columns_after_an_append(spark):
+    store = Store(spark, None)
+    declared = store.read("genres").schema
+    store.commit({"genres": Append(genres(spark, 1))})
+    assert store.read("genres").schema == declared
+
+
 def test_csv_reads_back_any_text(spark, store_dir):
     rng = random.Random(0)
     texts = ["".join(rng.choices("a\",\\\n\r\t #'é🎸\xa0\u2028\ufeff", k=rng.randint(1, 6))) for _ in range(3000)]

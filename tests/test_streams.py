@@ -64,6 +64,17 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd_dir, store_
     assert tuples(store.read("copy")) == tuples(store.read("reaction_log"))
 
 
+def test_a_log_that_is_a_folder_of_files_is_streamed_in_place(spark, odd_dir, tmp_path, store_dir):
+    rows, folder = read_snapshot(odd_dir)["reaction_log"], tmp_path / "reaction_log.parquet"
+    folder.mkdir()
+    for no in range(3):
+        write_table(folder / f"{no}.parquet", "reaction_log", rows[no::3])
+    store = Store(spark, str(tmp_path), store_dir)
+    run_stream(store, "copy", "reaction_log", Feed(), lambda batch: {"copy": Append(batch)})
+    assert (len(store.locations("copy")), store.read("copy").count()) == (3, len(rows))
+    assert not list(tmp_path.rglob("inbox"))
+
+
 def test_a_live_table_stays_right_across_merges_of_its_parts(spark, store_dir, monkeypatch):
     monkeypatch.setattr(runner, "MAX_PARTS", 2)
     store, table, expected = Store(spark, None, store_dir), LiveTable("live", ["key"]), {}

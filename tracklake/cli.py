@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 
 from tracklake import jobs
-from tracklake.plans.ingest.receiving import receive_delivery
+from tracklake.plans.ingest.receiving import receive_delivery, receive_log
 from tracklake.session import build_session
 from tracklake.sources.store import Store
 
@@ -31,8 +31,9 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _receive(options: argparse.Namespace) -> None:
-    report = receive_delivery(build_session(options.master), options.data, options.store, options.folder)
-    report.orderBy("file_name").show(options.rows, truncate=40)
+    arrival = (build_session(options.master), options.data, options.store, options.folder)
+    received = receive_log(*arrival, options.log) if options.log else receive_delivery(*arrival).orderBy("file_name")
+    received.show(options.rows, truncate=40)
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -74,7 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run jobs one after the other; without --store it is a dry run", needs_store=False)
     run.add_argument("jobs", nargs="+", type=_job_name, metavar="job")
     run.add_argument("--save", action="store_true", help="keep each result in the store as <job>_result")
-    command("receive", _receive, "take in a folder of CSV files as the next delivery").add_argument("folder")
+    receive = command("receive", _receive, "take in a folder of CSV files as the next delivery, or new log rows")
+    receive.add_argument("folder")
+    receive.add_argument("--log", choices=["reaction_log", "request_log"], help="the log whose Parquet files these are")
     command("show", _show, "print a table, or where all written tables lie").add_argument("table", nargs="?")
     command("superseded", _superseded, "list the store's folders that are no longer in use")
     return parser

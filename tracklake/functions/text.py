@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,9 +78,9 @@ def strip_layout(text: Column | str) -> Column:
 def ascii_folded(text: Column) -> Column:
     """Split accents off their letters and drop all that is not ASCII. Spark has no Unicode normalisation of its own."""
 
-    @F.pandas_udf("string")
-    def fold(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii")
+    @F.arrow_udf("string")
+    def fold(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFKD"), r"[^\x00-\x7f]+", "")
 
     return fold(text)
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklake.functions.text import as_column, empty_to_null
+from tracklake.functions.text import as_column
 
 INTEGER = "-?[0-9]{1,18}"
 NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
@@ -34,7 +34,8 @@ def each(convert: Callable[[str], Column], *names: str) -> dict[str, Column]:
 
 def captured(text: Column | str, pattern: str, data_type: str, group: int = 1) -> Column:
     """A group of the pattern's first match as ``data_type``; null without a match."""
-    return empty_to_null(F.regexp_extract(text, pattern, group)).try_cast(data_type)
+    # Unlike ``regexp_extract`` under ``nullif``, this runs the pattern once even inside a filter or a lambda.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0).try_cast(data_type)
 
 
 def integer(text: Column | str) -> Column:
@@ -44,26 +45,15 @@ def integer(text: Column | str) -> Column:
 
 def number(text: Column | str) -> Column:
     """A finite decimal number, with or without exponent. ``NaN``, ``inf`` and ``1,204`` are not numbers."""
-    return _finite(_any_number(text))
-
-
-def numbers(texts: Column | str) -> Column:
-    """``number`` for each element of an array."""
-    return F.transform(F.transform(texts, _any_number), _finite)
+    found = F.regexp_extract_all(text, F.lit(_PADDED_NUMBER), 1).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(found, math.inf), -math.inf), 0)
 
 
 def whole_part(text: Column | str) -> Column:
     """A number cut toward zero, without the loss of digits that a double would cause; null beyond 64 bits."""
     exact = captured(text, _PADDED_NUMBER, "decimal(38,19)")
-    return F.when(F.abs(number(text)) < 0.5, 0).when(F.abs(number(text)) < 1e19, exact.try_cast("bigint"))
-
-
-def _any_number(text: Column | str) -> Column:
-    return captured(text, _PADDED_NUMBER, "double")
-
-
-def _finite(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+    magnitude = F.abs(number(text))
+    return F.when(magnitude < 0.5, 0).when(magnitude < 1e19, exact.try_cast("bigint"))
 
 
 def is_finite(value: Column) -> Column:

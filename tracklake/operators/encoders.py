@@ -21,22 +21,22 @@ _WEIGHT_UNITS = 1_000_000
 
 def hashed_words(size: int) -> Encoder:
     """Signed feature hashing of a text's words, damped for repeats. A vector depends on its own text alone."""
-    return lambda texts: _hashed(_word_weights(texts), F.col("weight"), size)
+    return lambda texts: _hashed(_word_weights(texts), size)
 
 
-def hashed_rare_words(size: int) -> Encoder:
-    """As ``hashed_words``, but words count by their rarity among the texts (TF-IDF).
+def word_vectors(texts: DataFrame) -> DataFrame:
+    """Each ``id`` that has words with its sparse TF-IDF vector of unit length: ``words`` as element and weight.
 
-    It finds better neighbours, but vectors compare only with others of the same call.
+    Free of the noise of hashing, these find far better neighbours, but compare only within one call.
     """
-
-    def encode(texts: DataFrame) -> DataFrame:
-        words = materialize(_word_weights(texts))
-        rarity = F.log((texts.count() + 1) / F.count("*")).alias("rarity")
-        rated = words.join(words.groupBy("word").agg(rarity), "word", "left")
-        return _hashed(rated, F.col("weight") * F.col("rarity"), size)
-
-    return encode
+    words = materialize(_word_weights(texts).dropna(subset="word"))
+    rarities = words.groupBy("word").agg(F.log((texts.count() + 1) / F.count("*")).alias("rarity"))
+    entry = F.struct("word", (F.col("weight") * F.col("rarity")).alias("weight"))
+    listed = words.join(rarities, "word", "left").groupBy("id").agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
+    )
+    scaled = listed.select("id", F.col("entries.word").alias("element"), unit_length("entries.weight").alias("weight"))
+    return scaled.select("id", F.arrays_zip("element", "weight").alias("words"))
 
 
 def model_encoder(load_model: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]) -> Encoder:
@@ -60,8 +60,8 @@ def _word_weights(texts: DataFrame) -> DataFrame:
     return listed.groupBy("id", "word").agg((1 + F.log(F.count("*"))).alias("weight"))
 
 
-def _hashed(words: DataFrame, weight: Column, size: int) -> DataFrame:
-    code = F.xxhash64("word")
+def _hashed(words: DataFrame, size: int) -> DataFrame:
+    code, weight = F.xxhash64("word"), F.col("weight")
     signed = F.when(F.col("word").isNull(), 0).otherwise((F.signum(code) * weight * _WEIGHT_UNITS).cast("bigint"))
     slots = words.groupBy("id", F.pmod(code, F.lit(size)).cast("int").alias("slot")).agg(F.sum(signed).alias("sum"))
     sparse = slots.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("slot", "sum"))).alias("filled"))

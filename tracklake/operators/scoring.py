@@ -1,0 +1,147 @@
+"""What a task does with one tile of ``tracklake.operators.tiles``: score it in batches, and keep the best."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tracklake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Cosines rank by this many decimals, so that errors of arithmetic do not decide ties.
+RANK_DECIMALS = 12
+# How many scores a task holds at a time.
+BATCH_SCORES = 1 << 21
+
+_NEAR = 2 * 10.0**-RANK_DECIMALS
+_GROUPS_PER_HIT = 32
+# An element that this share of a tile's pairs have in common is cheaper as a matrix column; so many at most.
+_DENSE_SHARE = 1 / 256
+_DENSE_ELEMENTS = 256
+
+ScoreBatches = Iterable[tuple[slice, np.ndarray]]
+
+
+def shortlisting(batches: Callable[[pa.Array, pa.Array], ScoreBatches], decimals: int):
+    """A tile function that gives each asker the ``wanted`` best ids scoring at least its ``floor``.
+
+    ``batches`` scores the askers' values against the candidates', which come in order of their lowest id. Scores
+    compare rounded to ``decimals``, and ties go to the lower id.
+    """
+
+    def best_of_tile(askers: pa.Table, candidates: pa.Table) -> pa.Table:
+        askers = askers.sort_by("wanted")
+        candidates = candidates.take(pc.sort_indices(pc.list_element(candidates["ids"], 0)))
+        wanted, floor = askers["wanted"].to_numpy(), askers["floor"].to_numpy()
+        ids, copies = pc.list_flatten(candidates["ids"]).to_numpy(), list_lengths(candidates["ids"])
+        first_id = np.cumsum(copies) - copies
+        found = []
+        for batch, scores in batches(askers["value"].combine_chunks(), candidates["value"].combine_chunks()):
+            row, column, score = _leaders(scores, wanted[batch], floor[batch], decimals)
+            row += batch.start
+            taken = np.clip(wanted[row] - _surely_ahead(row, score, copies[column]), 0, copies[column])
+            row, score, item = np.repeat(row, taken), np.repeat(score, taken), ids[spans(first_id[column], taken)]
+            order = np.lexsort((item, -score, row))
+            best = order[np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]]
+            found.append((row[best], item[best], score[best]))
+        row, item, score = (np.concatenate(part) for part in zip(*found))
+        hits = pa.StructArray.from_arrays([-score, item], ["cost", "item_id"])
+        per_asker = as_lists(np.bincount(row, minlength=len(wanted)), hits)
+        return pa.table({"key": askers["key"], "wanted": wanted, "hits": per_asker})
+
+    return best_of_tile
+
+
+def _leaders(scores: np.ndarray, wanted: np.ndarray, floor: np.ndarray, decimals: int):
+    """Row, column and rounded score of all entries that may be among their row's best, best first within a row."""
+    # The k-th best of the maxima of column groups is nearly the k-th best of all, never above it, and found faster.
+    most, (rows, columns) = wanted.max(), scores.shape
+    group = max(1, columns // (_GROUPS_PER_HIT * most))
+    peaks = scores[:, : columns - columns % group].reshape(rows, group, -1).max(axis=1)
+    kth = max(peaks.shape[1] - most, 0)
+    cut = np.maximum(np.partition(peaks, kth, axis=1)[:, kth], floor) - _NEAR
+    row, column = np.divmod(np.flatnonzero(scores >= cut[:, None]), columns)
+    score = np.round(scores[row, column], decimals) + 0.0
+    order = np.lexsort((-score, row))
+    return row[order], column[order], score[order]
+
+
+def _surely_ahead(row: np.ndarray, score: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How many ids beat all of an entry's: every id of a better entry, and the first id of each earlier tie."""
+    index = np.arange(len(row))
+    starts_tie = np.ones(len(row), dtype=bool)
+    starts_tie[1:] = (row[1:] != row[:-1]) | (score[1:] != score[:-1])
+    tie_start = np.maximum.accumulate(np.where(starts_tie, index, 0))
+    before = np.cumsum(copies) - copies
+    return before[tie_start] - before[np.searchsorted(row, row)] + index - tie_start
+
+
+def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)
+
+
+def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """Consecutive ``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of all the given ranges, one range after the other."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+class SharedElements:
+    """Dot products of a tile's askers and candidates, which are lists of elements, or of element and weight.
+
+    The most shared elements are columns of a matrix product; all others go through an inverted index.
+    """
+
+    def __init__(self, askers: pa.Array, candidates: pa.Array):
+        self._width = len(candidates)
+        (asker, asked, weight), (holder, held, held_weight) = _entries(askers), _entries(candidates)
+        encoded = pa.concat_arrays([asked, held]).dictionary_encode()
+        asked, held = np.split(encoded.indices.to_numpy(), [len(asked)])
+        asks, holders = (np.bincount(codes, minlength=len(encoded.dictionary)) for codes in (asked, held))
+
+        pairs = asks * holders
+        dense = np.argsort(-pairs)[: min(_DENSE_ELEMENTS, (pairs >= _DENSE_SHARE * len(askers) * self._width).sum())]
+        # All other elements land in one spare column, which is cut off.
+        column = np.full(len(pairs), len(dense))
+        column[dense] = np.arange(len(dense))
+        left, right = np.zeros((len(askers), len(dense) + 1)), np.zeros((len(dense) + 1, self._width))
+        left[asker, column[asked]], right[column[held], holder] = weight, held_weight
+        self._left, self._right = left[:, :-1], right[:-1]
+
+        by_element = np.argsort(held)
+        self._holders, self._held_weights = holder[by_element], held_weight[by_element]
+        self._askers, self._weights, self._starts = asker, weight, (np.cumsum(holders) - holders)[asked]
+        self._lengths = np.where(column == len(dense), holders, 0)[asked]
+        self.work = np.bincount(asker, self._lengths, minlength=len(askers)) + self._width
+
+    def products(self, batch: slice) -> np.ndarray:
+        """One row per asker of the batch, one column per candidate."""
+        own = slice(*np.searchsorted(self._askers, [batch.start, batch.stop]))
+        lengths = self._lengths[own]
+        postings = spans(self._starts[own], lengths)
+        pairs = np.repeat((self._askers[own] - batch.start) * self._width, lengths) + self._holders[postings]
+        products = self._left[batch] @ self._right
+        np.add.at(products.reshape(-1), pairs, np.repeat(self._weights[own], lengths) * self._held_weights[postings])
+        return products
+
+
+def _entries(lists: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row, element and weight of every entry; plain elements weigh 1."""
+    rows, entries = np.repeat(np.arange(len(lists)), list_lengths(lists)), lists.flatten()
+    if pa.types.is_struct(entries.type):
+        return rows, entries.field("element"), entries.field("weight").to_numpy()
+    return rows, entries, np.ones(len(rows))
+
+
+def batches_of(work: np.ndarray) -> Iterator[slice]:
+    """Consecutive runs of rows that each take about ``BATCH_SCORES`` of the rows' ``work``."""
+    starts = np.flatnonzero(np.diff(np.cumsum(work) // BATCH_SCORES, prepend=-1)).tolist()
+    return (slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(work)]))

@@ -1,0 +1,173 @@
+"""Best partners among sets, or sparse vectors, by what they share: exactly, however common an element is.
+
+Joining items on their elements would pair up all holders of a common one. Instead:
+
+1. Every item is scored in tiles against the *leaders*, a bounded number of the largest items. The last of its
+   best leaders gives it a *floor* that any other partner must reach.
+2. An item's most common elements cannot reach the floor on their own, so only its other, rarer ones are looked up
+   among the remaining items (prefix filtering). An item whose lookups would return few partners gets them by a
+   join; any other is scored against the remaining items in tiles.
+3. Of the partners that share just one element, only that element's heaviest holders can win. Those are listed per
+   element, so step 2 never needs an item's most common element.
+
+Results are ``query_id``, ``place``, ``item_id`` and ``score``, ties by lower id. Items that share nothing are no
+partners.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tracklake.operators.keyed import stack
+from tracklake.operators.ordering import serial_numbers, top_per_group
+from tracklake.operators.scoring import RANK_DECIMALS, ScoreBatches, SharedElements, batches_of, shortlisting
+from tracklake.operators.tiles import (
+    TileFunction,
+    answer_queries,
+    as_own_queries,
+    floors,
+    group_copies,
+    merge_hits,
+    score_tiles,
+)
+from tracklake.session import MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+LEADER_TILES = 4
+# Scoring an item against one full tile costs about as much as joining it to this many partners.
+JOINED_PARTNERS_PER_TILE = 16
+# Below any score that matters, and above any error of arithmetic.
+_TRACE = 1e-9
+
+
+@dataclass(frozen=True)
+class _Measure:
+    """How values are scored: their ``entries`` of element and weight, one pair in Spark, and a tile in NumPy."""
+
+    entries: Callable[[str], Column]
+    pair: Callable[[str, str], Column]
+    tile: TileFunction
+    unit_length: bool
+
+
+def most_overlapping(items: DataFrame, k: int, partners_per_tile: float = JOINED_PARTNERS_PER_TILE) -> DataFrame:
+    """Each ``item_id``'s ``k`` best partners by the number of elements shared; ``value`` holds distinct strings."""
+    measure = _Measure(
+        lambda value: F.transform(value, lambda one: F.struct(one.alias("element"), F.lit(1.0).alias("weight"))),
+        lambda own, theirs: F.size(F.array_intersect(own, theirs)),
+        shortlisting(_shared_counts, decimals=0),
+        unit_length=False,
+    )
+    return _best_partners(items, k, measure, partners_per_tile).withColumn("score", F.col("score").cast("bigint"))
+
+
+def nearest_sparse(items: DataFrame, k: int, partners_per_tile: float = JOINED_PARTNERS_PER_TILE) -> DataFrame:
+    """Each ``item_id``'s ``k`` best partners by cosine.
+
+    ``value`` is a vector of unit length, as an array of distinct string ``element``s with positive ``weight``s.
+    """
+
+    def dot(own: str, theirs: str) -> Column:
+        products = F.map_zip_with(F.map_from_entries(own), F.map_from_entries(theirs), lambda _, a, b: a * b)
+        return F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda total, part: total + part)
+
+    measure = _Measure(F.col, dot, shortlisting(_dot_products, RANK_DECIMALS), unit_length=True)
+    return _best_partners(items, k, measure, partners_per_tile)
+
+
+def _best_partners(items: DataFrame, k: int, measure: _Measure, partners_per_tile: float) -> DataFrame:
+    items = materialize(items.select("item_id", F.sort_array("value").alias("value"))).filter(F.size("value") > 0)
+    wanted = k + 1
+    distinct, measured = materialize_measured(group_copies(items, wanted).withColumn("wanted", F.lit(wanted)))
+    tile_rows = MAX_TILE_ROWS.of(items.sparkSession)
+    leader_count = LEADER_TILES * tile_rows
+    everyone = distinct.withColumn("floor", F.lit(_TRACE))
+    if measured["rows"] <= leader_count:
+        return answer_queries(as_own_queries(items), merge_hits(_by_tiles(everyone, distinct, measure)), k)
+
+    by_size = serial_numbers(distinct, [F.size("value").desc(), F.col("ids")[0]], "size_rank")
+    leads = F.col("size_rank") <= leader_count
+    first = materialize(merge_hits(_by_tiles(everyone, by_size.filter(leads), measure)))
+    askers = distinct.join(floors(first), "key", "left").fillna({"floor": _TRACE})
+    max_partners = partners_per_tile * (measured["rows"] - leader_count) / tile_rows
+    found = stack([_unpacked(first), *_among_rest(askers, by_size.filter(~leads), measure, wanted, max_partners)])
+    best = found.groupBy("key", "item_id").agg(F.min("cost").alias("cost"))
+    hits = F.sort_array(F.collect_list(F.struct("cost", "item_id")))
+    merged = top_per_group(best, ["key"], ["cost", "item_id"], wanted).groupBy("key").agg(hits.alias("hits"))
+    return answer_queries(as_own_queries(items), merged, k)
+
+
+def _among_rest(
+    askers: DataFrame, rest: DataFrame, measure: _Measure, wanted: int, max_partners: float
+) -> list[DataFrame]:
+    """Hits, one to a row, among the items that are no leaders. Of several for one pair the best is the true one."""
+    entries = F.inline(measure.entries("value"))
+    holdings = rest.select(F.col("key").alias("partner"), "ids", entries).withColumnRenamed("weight", "held")
+    asked = askers.select("key", "floor", entries)
+
+    holders = holdings.select("element", "held", F.explode("ids").alias("item_id"))
+    heaviest = top_per_group(holders, ["element"], [F.desc("held"), "item_id"], wanted)
+    single_element_hits = _reaching_floor(asked.join(heaviest, "element"), F.col("weight") * F.col("held"))
+
+    lookups = materialize(_prefixes(asked, holdings, measure))
+    routed = askers.join(lookups.groupBy("key").agg((F.sum("holders") <= max_partners).alias("joins")), "key")
+    pairs = (
+        lookups.join(routed.filter("joins"), "key", "left_semi")
+        .join(holdings, "element")
+        .select("key", "partner")
+        .distinct()
+        .join(rest.selectExpr("key AS partner", "value AS theirs", "explode(ids) AS item_id"), "partner")
+        .join(askers, "key")
+    )
+    joined_hits = _reaching_floor(pairs, measure.pair("value", "theirs"))
+    return [single_element_hits, joined_hits, _unpacked(_by_tiles(routed.filter("not joins"), rest, measure))]
+
+
+def _prefixes(asked: DataFrame, holdings: DataFrame, measure: _Measure) -> DataFrame:
+    """Each asker's elements to look up, with their numbers of ``holders``."""
+    usage = holdings.groupBy("element").agg(F.count("*").alias("holders"), F.max("held").alias("held"))
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("holders"), "element")
+    weight = F.col("weight")
+    at_most = F.sum(weight * F.col("held")).over(commonest_first)
+    if measure.unit_length:
+        at_most = F.least(at_most, F.sqrt(F.sum(weight * weight).over(commonest_first)))
+    needed = (F.row_number().over(commonest_first) > 1) & (at_most >= F.col("floor") - _TRACE)
+    return asked.join(usage, "element").withColumn("needed", needed).filter("needed").select(
+        "key", "element", "holders"
+    )
+
+
+def _reaching_floor(pairs: DataFrame, score: Column) -> DataFrame:
+    cost = -F.rint(score * 10.0**RANK_DECIMALS) / 10.0**RANK_DECIMALS
+    return pairs.withColumn("cost", cost).filter(-F.col("cost") >= F.col("floor")).select("key", "cost", "item_id")
+
+
+def _unpacked(hits: DataFrame) -> DataFrame:
+    return hits.select("key", F.inline("hits"))
+
+
+def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure) -> DataFrame:
+    return score_tiles(
+        askers.select("key", "value", "wanted", "floor", F.lit([0]).alias("cells")),
+        candidates.select("key", "value", "ids", F.lit(0).alias("cell")),
+        measure.tile,
+    )
+
+
+def _shared_counts(askers: pa.Array, candidates: pa.Array) -> ScoreBatches:
+    shared = SharedElements(askers, candidates)
+    # Counts tie in masses. A trace more for lower ids settles the ties, and is rounded away afterwards.
+    id_bonus = np.linspace(1 + 100 * _TRACE, 1, len(candidates))
+    return ((batch, shared.products(batch) * id_bonus) for batch in batches_of(shared.work))
+
+
+def _dot_products(askers: pa.Array, candidates: pa.Array) -> ScoreBatches:
+    shared = SharedElements(askers, candidates)
+    return ((batch, shared.products(batch)) for batch in batches_of(shared.work))

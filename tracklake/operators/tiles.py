@@ -1,18 +1,16 @@
 """The groundwork of nearest-neighbour searches: bounded tiles, and shortlists that stand for groups of copies.
 
 Items with equal values are searched as one row, under one ``key``, with the lowest of their ``ids``. Askers and
-candidates meet in *tiles* of at most ``spark.tracklake.maxTileRows`` rows a side. NumPy scores a tile a few
+candidates meet in *tiles* of about ``spark.tracklake.maxTileRows`` rows a side at most. NumPy scores a tile a few
 askers at a time, and only each asker's best ids leave the task, as one array of *hits*.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,13 +26,8 @@ ship_with_tasks(__name__)
 
 # A hit's cost is its negated score, so that hits sort best first and ties by lower id.
 HITS = "key string, wanted int, hits array<struct<cost: double, item_id: bigint>>"
-# How many scores a task holds at a time.
-BATCH_SCORES = 1 << 21
-# Scores this close may be equal once rounded.
-_NEAR = 2e-12
-_GROUPS_PER_HIT = 32
 
-ScoreBatches = Iterable[tuple[slice, np.ndarray]]
+TileFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def with_key(items: DataFrame) -> DataFrame:
@@ -65,9 +58,10 @@ def floors(merged: DataFrame) -> DataFrame:
 def answer_queries(queries: DataFrame, merged: DataFrame, k: int) -> DataFrame:
     """For each ``query_id``, the first ``k`` merged hits of its ``key`` that it has not ``excluded``, by ``place``."""
     allowed = F.filter("hits", lambda hit: ~F.array_contains("excluded", hit["item_id"]))
+    # An outer join keeps the queries where they lie; were they broadcast, one task would get all copies of a key.
     return (
         queries.select("query_id", "key", "excluded")
-        .join(merged, "key")
+        .join(merged, "key", "left")
         .select("query_id", F.posexplode(F.slice(allowed, 1, k)).alias("index", "hit"))
         .selectExpr("query_id", "index + 1L AS place", "hit.item_id", "0 - hit.cost AS score")
     )
@@ -78,42 +72,27 @@ def as_own_queries(items: DataFrame) -> DataFrame:
     return with_key(items).select(F.col("item_id").alias("query_id"), "key", F.array("item_id").alias("excluded"))
 
 
-def score_tiles(
-    askers: DataFrame, candidates: DataFrame, score: Callable[[pa.Table, pa.Table], pa.Table], schema: str = HITS
-) -> DataFrame:
+def score_tiles(askers: DataFrame, candidates: DataFrame, score: TileFunction, schema: str = HITS) -> DataFrame:
     """Call ``score`` on tiles in which each asker meets each candidate of the ``cells`` it lists exactly once.
 
     Candidates lie in one ``cell`` each. Both frames have a ``key`` and are read twice. One row of sizes per cell
     is collected, so callers bound the number of cells; a cell of any size is cut into as many tiles as it takes.
     """
-    spark = askers.sparkSession
     asks = askers.withColumn("cell", F.explode("cells")).drop("cells")
-    sides = stack([asks.selectExpr("cell", "1 AS asks"), candidates.selectExpr("cell", "1 AS offers")])
-    sizes = [size for size in sides.groupBy("cell").agg(F.count("asks"), F.count("offers")).collect() if all(size[1:])]
-
-    block_rows = MAX_TILE_ROWS.of(spark)
-    share_per_core = sum(asked * math.ceil(offered / block_rows) for _, asked, offered in sizes) / parallelism(spark)
-    chunk_rows = min(block_rows, max(block_rows / 8, share_per_core))
-    layout, tiles = {}, 0
-    for cell, asked, offered in sorted(sizes):
-        chunks, blocks = math.ceil(asked / chunk_rows), math.ceil(offered / block_rows)
-        layout[cell] = {"first": tiles, "chunk": chunks, "block": blocks}
-        tiles += chunks * blocks
-    by_cell = [layout.get(cell) for cell in range(max(layout, default=0) + 1)]
-    grid = F.get(constant(by_cell, "array<struct<first: int, chunk: int, block: int>>"), F.col("cell"))
+    grid, tiles = _grids(asks, candidates)
+    partitions = max(1, min(tiles, parallelism(askers.sparkSession)))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
-        # The sides may stem from one frame; ``toDF`` gives each its own columns, which a cogroup needs.
+        """Each row hashed to one of its side's divisions, and copied to meet each of the other side's."""
         placed = (
             side.withColumn("grid", grid)
             .withColumn(own, F.pmod(F.xxhash64("key"), F.col("grid")[own]).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("grid")[other] - 1)))
             .selectExpr(*side.columns, "grid.first + chunk * grid.block + block")
-            .toDF(*side.columns, "_tile")
         )
-        return placed.repartitionById(max(1, min(tiles, parallelism(spark))), "_tile").groupBy("_tile")
-
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        # The sides may stem from one frame; ``toDF`` gives each its own columns, which a cogroup needs.
+        return placed.toDF(*side.columns, "tile").repartitionById(partitions, "tile").groupBy("tile")
 
     def score_filled(tile_askers, tile_candidates):
         if tile_askers.num_rows and tile_candidates.num_rows:
@@ -124,100 +103,21 @@ def score_tiles(
     return both.applyInArrow(score_filled, schema)
 
 
-def shortlisting(batches: Callable[[pa.Array, pa.Array], ScoreBatches], decimals: int):
-    """A tile function that gives each asker the ``wanted`` best ids scoring at least its ``floor``.
+def _grids(asks: DataFrame, candidates: DataFrame) -> tuple[Column, int]:
+    """For a row's cell, its ``first`` tile and its numbers of asker ``chunk``s and candidate ``block``s; and the total.
 
-    ``batches`` scores the askers' values against the candidates', which come in order of their lowest id. Scores
-    compare rounded to ``decimals``, and ties go to the lower id.
+    Chunks shrink until every core has a tile, but not so far that copying the candidates costs more than scoring.
     """
-
-    def best_of_tile(askers: pa.Table, candidates: pa.Table) -> pa.Table:
-        askers = askers.sort_by("wanted")
-        candidates = candidates.take(pc.sort_indices(pc.list_element(candidates["ids"], 0)))
-        wanted, floor = askers["wanted"].to_numpy(), askers["floor"].to_numpy()
-        ids, copies = pc.list_flatten(candidates["ids"]).to_numpy(), list_lengths(candidates["ids"])
-        first_id = np.cumsum(copies) - copies
-        found = []
-        for batch, scores in batches(askers["value"].combine_chunks(), candidates["value"].combine_chunks()):
-            row, column, score = _leaders(scores, wanted[batch], floor[batch], decimals)
-            row += batch.start
-            taken = np.clip(wanted[row] - _surely_ahead(row, score, copies[column]), 0, copies[column])
-            row, score, item = np.repeat(row, taken), np.repeat(score, taken), ids[spans(first_id[column], taken)]
-            order = np.lexsort((item, -score, row))
-            best = order[np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]]
-            found.append((row[best], item[best], score[best]))
-        row, item, score = (np.concatenate(part) for part in zip(*found))
-        hits = pa.StructArray.from_arrays([-score, item], ["cost", "item_id"])
-        per_asker = as_lists(np.bincount(row, minlength=len(wanted)), hits)
-        return pa.table({"key": askers["key"], "wanted": wanted, "hits": per_asker})
-
-    return best_of_tile
-
-
-def _leaders(scores: np.ndarray, wanted: np.ndarray, floor: np.ndarray, decimals: int):
-    """Row, column and rounded score of all entries that may be among their row's best, best first within a row."""
-    # The k-th best of the maxima of column groups is nearly the k-th best of all, never above it, and found faster.
-    most, (rows, columns) = wanted.max(), scores.shape
-    group = max(1, columns // (_GROUPS_PER_HIT * most))
-    peaks = scores[:, : columns - columns % group].reshape(rows, group, -1).max(axis=1)
-    kth = max(peaks.shape[1] - most, 0)
-    cut = np.maximum(np.partition(peaks, kth, axis=1)[:, kth], floor) - _NEAR
-    row, column = np.divmod(np.flatnonzero(scores >= cut[:, None]), columns)
-    score = np.round(scores[row, column], decimals) + 0.0
-    order = np.lexsort((-score, row))
-    return row[order], column[order], score[order]
-
-
-def _surely_ahead(row: np.ndarray, score: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """How many ids beat all of an entry's: every id of a better entry, and the first id of each earlier tie."""
-    index = np.arange(len(row))
-    starts_tie = np.ones(len(row), dtype=bool)
-    starts_tie[1:] = (row[1:] != row[:-1]) | (score[1:] != score[:-1])
-    tie_start = np.maximum.accumulate(np.where(starts_tie, index, 0))
-    before = np.cumsum(copies) - copies
-    return before[tie_start] - before[np.searchsorted(row, row)] + index - tie_start
-
-
-def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(lists).to_numpy().astype(np.int64)
-
-
-def as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
-    """Consecutive ``values`` cut into lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
-
-
-def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices of all the given ranges, one range after the other."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-
-
-class SharedElements:
-    """Counts the elements that the sets of a tile's askers share with its candidates', by an inverted index."""
-
-    def __init__(self, askers: pa.Array, candidates: pa.Array):
-        held = candidates.flatten().dictionary_encode()
-        codes = held.indices.to_numpy()
-        absent = len(held.dictionary)
-        holders_per_element = np.bincount(codes, minlength=absent + 1)
-        asked = pc.index_in(askers.flatten(), value_set=held.dictionary).fill_null(absent).to_numpy()
-        self._width = len(candidates)
-        self._holders = np.repeat(np.arange(len(candidates)), list_lengths(candidates))[np.argsort(codes)]
-        self._starts = (np.cumsum(holders_per_element) - holders_per_element)[asked]
-        self._lengths = holders_per_element[asked]
-        self._askers = np.repeat(np.arange(len(askers)), list_lengths(askers))
-        self.work = np.bincount(self._askers, self._lengths, minlength=len(askers)) + self._width
-
-    def counts(self, batch: slice) -> np.ndarray:
-        """One row per asker of the batch, one column per candidate."""
-        own = slice(*np.searchsorted(self._askers, [batch.start, batch.stop]))
-        lengths = self._lengths[own]
-        entries = np.repeat((self._askers[own] - batch.start) * self._width, lengths)
-        entries += self._holders[spans(self._starts[own], lengths)]
-        return np.bincount(entries, minlength=(batch.stop - batch.start) * self._width).reshape(-1, self._width)
-
-
-def batches_of(work: np.ndarray) -> Iterator[slice]:
-    """Consecutive runs of rows that each take about ``BATCH_SCORES`` of the rows' ``work``."""
-    starts = np.flatnonzero(np.diff(np.cumsum(work) // BATCH_SCORES, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(work)]))
+    spark = asks.sparkSession
+    sides = stack([asks.selectExpr("cell", "1 AS asks"), candidates.selectExpr("cell", "1 AS offers")])
+    sizes = [size for size in sides.groupBy("cell").agg(F.count("asks"), F.count("offers")).collect() if all(size[1:])]
+    block_rows = MAX_TILE_ROWS.of(spark)
+    share_per_core = sum(asked * math.ceil(offered / block_rows) for _, asked, offered in sizes) / parallelism(spark)
+    chunk_rows = min(block_rows, max(block_rows / 8, share_per_core))
+    grids, tiles = {}, 0
+    for cell, asked, offered in sorted(sizes):
+        chunks, blocks = math.ceil(asked / chunk_rows), math.ceil(offered / block_rows)
+        grids[cell] = {"first": tiles, "chunk": chunks, "block": blocks}
+        tiles += chunks * blocks
+    by_cell = [grids.get(cell) for cell in range(max(grids, default=0) + 1)]
+    return F.get(constant(by_cell, "array<struct<first: int, chunk: int, block: int>>"), F.col("cell")), tiles

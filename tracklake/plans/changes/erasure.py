@@ -19,14 +19,15 @@ from tracklake.sources.schemas import PLAYLIST, TRACK, USER
 from tracklake.sources.store import Changes, Store
 
 # The tables that hold rows about each kind of thing. Those that no job has written yet are passed over.
-REACTION_TABLES = ["reaction_log", "reaction_state"]
-USER_TABLES = ["accounts", *REACTION_TABLES, "rejected_reactions"]
+REACTION_TABLES = ["reaction_log", "reaction_state", "live_reaction_state"]
+USER_TABLES = ["accounts", *REACTION_TABLES, "rejected_reactions", "live_rejected_reactions"]
 TRACK_TABLES = [
     "tracks",
     "artist_album_track",
     "playlist_tracks",
     "track_audio",
     "track_genres",
+    "quiz_tracks",
     "licenses",
     "temporal_features",
     "audio_features",

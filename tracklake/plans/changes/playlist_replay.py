@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.chains import disjoint_spans
 from tracklake.operators.keyed import flag_known, stack
 from tracklake.operators.ordering import has_hot_group, max_before, min_before, number_rows, running
-from tracklake.session import materialize
+from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import PLAYLIST
 from tracklake.sources.store import Store
@@ -55,10 +55,10 @@ def playlist_requests(log: DataFrame) -> DataFrame:
 
 
 def replay(requests: DataFrame, store: Store) -> Replay:
-    """Apply distinct ``requests``, all with a playlist id, to the store's playlists. They are read several times."""
-    named = requests.select(*PLAYLIST).distinct()
-    stored = store.read("playlists").join(named, PLAYLIST)
-    hot = has_hot_group(requests, PLAYLIST)
+    """Apply distinct ``requests``, all with a playlist id, to the store's playlists."""
+    requests, measured = materialize_measured(requests)
+    hot = has_hot_group(requests, PLAYLIST, measured["rows"])
+    stored = store.read("playlists").join(requests.select(*PLAYLIST).distinct(), PLAYLIST)
     steps = materialize(_steps(_checked(requests, store), stored, hot))
     contents = materialize(_contents(steps, store.read("playlist_tracks"), hot))
     decided = materialize(_decided(steps, _lives(steps, contents, hot), hot))

@@ -22,6 +22,7 @@ from tracklake.functions.values import each, integer, iso_date, number, us_date
 from tracklake.operators.keyed import flag_known, next_free_id
 from tracklake.operators.ordering import first_per_group, last_per_group, serial_numbers
 from tracklake.plans.ingest.loading import (
+    REDUNDANT,
     Load,
     Tables,
     applied,
@@ -120,9 +121,7 @@ def new_links(extracts: Extracts, tables: Tables) -> Load:
     incoming = rows.select(*FILE_ORDER, *LINK, first_missing.alias("rejection"))
     stored = tables("artist_album_track")
     decided = decide_inserts(incoming, LINK, None if stored is None else stored.distinct())
-    return Load(
-        decided.replace(["already_known", "repeated"], "present", "outcome"), {"artist_album_track": applied(decided)}
-    )
+    return Load(decided, {"artist_album_track": applied(decided)})
 
 
 def new_licenses(extracts: Extracts, tables: Tables) -> Load:
@@ -195,7 +194,8 @@ def load_track_links(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     A row with several unknown ids is reported once: for the album, else the artist, else the track.
     """
-    return run_loader(Store(spark, data_dir, store_dir), "load_track_links", [layout.TRACK_SHEET], new_links).decided
+    load = run_loader(Store(spark, data_dir, store_dir), "load_track_links", [layout.TRACK_SHEET], new_links)
+    return load.decided.replace(REDUNDANT, "present", "outcome")
 
 
 def load_licenses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

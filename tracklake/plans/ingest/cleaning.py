@@ -24,7 +24,7 @@ from tracklake.functions.text import (
     strip_tags,
     trimmed,
 )
-from tracklake.functions.values import integer, number, numbers, whole_part
+from tracklake.functions.values import integer, number, whole_part
 from tracklake.operators.keyed import row_counts
 from tracklake.session import in_parallel, small_frame
 from tracklake.sources import extract_layout as layout
@@ -97,7 +97,7 @@ def analysis_values(extracts: Extracts, names: list[str], temporal: str | None =
     arrays = {temporal: layout.ANALYSIS_TEMPORAL_COLUMNS} if temporal else {}
     typed = {"track_id": integer("track_id"), **{name: number(name) for name in names}}
     rows = extracts.rows(layout.AUDIO_ANALYSIS, columns, arrays)
-    return rows.withColumns(typed | {name: numbers(name) for name in arrays})
+    return rows.withColumns(typed | {name: F.transform(name, number) for name in arrays})
 
 
 def _as_is(name: str, rows: DataFrame, **options) -> Changes:

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from tracklake.operators.keyed import flag_known
 from tracklake.session import materialize
 from tracklake.sources.extracts import FILE_ORDER, Extracts
+from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
 
 # Gives a table's current rows, or None for a table that does not exist yet.
 Tables = Callable[[str], DataFrame | None]
 
+# The outcomes of usable rows. Any other outcome is the reason for a rejection.
 APPLIED = ["inserted", "updated"]
+REDUNDANT = ["already_known", "repeated"]
 
 
 @dataclass(frozen=True)
@@ -33,11 +36,11 @@ class Load:
     def outcome_counts(self) -> DataFrame:
         return self.decided.groupBy("outcome").agg(F.count("*").alias("row_count"))
 
-    def skipped(self) -> DataFrame:
-        return self.decided.filter(~F.col("outcome").isin(APPLIED)).select(*FILE_ORDER, "outcome")
+    def rejected(self) -> DataFrame:
+        return self.decided.filter(~F.col("outcome").isin(APPLIED + REDUNDANT))
 
     def report(self, name: str) -> Changes:
-        return {f"{name}_outcomes": self.outcome_counts(), f"{name}_skipped": self.skipped()}
+        return {f"{name}_outcomes": self.outcome_counts(), f"{name}_rejected": self.rejected()}
 
 
 Loader = Callable[[Extracts, Tables], Load]
@@ -52,11 +55,11 @@ def run_loader(
 ) -> Load:
     """Run one loader against the store and commit its rows with its report.
 
-    The report is ``<name>_outcomes`` (rows per outcome), ``<name>_skipped`` (the records that were not applied)
+    The report is ``<name>_outcomes`` (rows per outcome), ``<name>_rejected`` (the unusable rows with the reason)
     and ``<name>_header_problems``.
     """
     extracts = Extracts(store.read("extract_records"), *files)
-    load = loader(extracts, store.find)
+    load = loader(extracts, lambda table: store.read(table) if table in SCHEMAS else store.find(table))
     store.commit(changes(load) | load.report(name) | {f"{name}_header_problems": extracts.header_problems()})
     return load
 

@@ -1,4 +1,4 @@
-"""Take in a delivery of CSV files."""
+"""Take what has newly arrived into the store: deliveries of CSV files, and log rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracklake.operators.keyed import next_free_id
 from tracklake.sources.deliveries import read_records
 from tracklake.sources.extracts import Extracts
+from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Store
 
 
@@ -23,3 +24,16 @@ def receive_delivery(spark: SparkSession, data_dir: str | None, store_dir: str,
         records = read_records(spark, folder).select(F.lit(delivery_id).cast("bigint").alias("delivery_id"), "*")
         store.commit({"extract_records": Append(records)}, marks={mark: delivery_id})
     return Extracts(store.read("extract_records").filter(F.col("delivery_id") == store.mark(mark))).file_report()
+
+
+def receive_log(spark: SparkSession, data_dir: str | None, store_dir: str, folder: str, log: str) -> DataFrame:
+    """Add the Parquet files in ``folder`` to ``reaction_log`` or ``request_log``, and return their rows.
+
+    A folder is taken in once. Rows that the log has already do no harm, since all jobs count each id once.
+    """
+    store = Store(spark, data_dir, store_dir)
+    mark = f"{log}:{folder.rstrip('/')}"
+    rows = spark.read.schema(SCHEMAS[log]).parquet(folder)
+    if store.mark(mark) is None:
+        store.commit({log: Append(rows)}, marks={mark: True})
+    return rows

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.lists import list_items, semicolon_list
 from tracklake.functions.vectors import fingerprint
-from tracklake.operators.keyed import stack
 from tracklake.operators.ordering import first_per_group
-from tracklake.operators.tiles import SharedElements, batches_of, list_lengths, score_tiles
+from tracklake.operators.scoring import SharedElements, batches_of, list_lengths
+from tracklake.operators.tiles import score_tiles
 from tracklake.plans.ingest.user_loads import listener_rows
 from tracklake.session import as_lookup, in_parallel, materialize_measured, ship_with_tasks, spread
 from tracklake.sources.extract_layout import LISTENERS
@@ -40,46 +40,40 @@ _MAX_TELLING_AGE_RANGE = 10**8
 
 _AGE_BANDS = 6
 _SIZES = [f"{part}_size" for part in TASTE_WEIGHTS]
-_MATCHES = "key string, score double, delivery_id bigint, record_no bigint"
+_PROFILE = ["key", "user_age", "taste_size", *TASTE_WEIGHTS]
 
 
-def best_listeners(users: DataFrame, panel: DataFrame, max_listed: int = MAX_LISTED_TASTE) -> DataFrame:
+def best_listeners(users: DataFrame, panel: DataFrame) -> DataFrame:
     """Each ``user_id`` with the ``score`` and all other columns of its best listener, ties by file order.
 
     Both frames have ``user_age``, ``genres`` and ``languages``; the panel has its file order as well.
     """
-    age = F.col("user_age")
-    size = F.size("genres") + F.size("languages")
-
-    def profiled(people: DataFrame):
-        as_sets = people.withColumns({part: F.sort_array(F.array_distinct(part)) for part in TASTE_WEIGHTS})
-        keyed = as_sets.withColumn("key", fingerprint(age, F.size("genres"), *TASTE_WEIGHTS))
-        return materialize_measured(keyed, youngest=F.min(age), oldest=F.max(age), largest=F.max(size))
-
     (users, of_users), (panel, of_panel) = in_parallel(
-        users.sparkSession, [partial(profiled, users), partial(profiled, panel)]
+        users.sparkSession, [partial(_profiled, users), partial(_profiled, panel)]
     )
-    age_range = (of_panel["oldest"] - of_panel["youngest"] if of_panel["rows"] else 0) or 1
-    if age_range > _MAX_TELLING_AGE_RANGE:
-        max_listed = -1
-
-    profile = ["key", "user_age", *TASTE_WEIGHTS]
-    askers = spread(users.select(*profile).distinct(), "key")
-    listed = size <= max_listed
-    matches = [_by_subsets(askers.filter(listed), panel.filter(listed), of_panel["youngest"] or 0, age_range)]
+    youngest = of_panel["youngest"] or 0
+    age_range = (of_panel["oldest"] or 0) - youngest or 1
+    max_listed = MAX_LISTED_TASTE if age_range <= _MAX_TELLING_AGE_RANGE else -1
+    listed = F.col("taste_size") <= max_listed
+
+    askers = spread(users.select(*_PROFILE).distinct(), "key")
+    matches = _by_subsets(askers.filter(listed), panel.filter(listed), youngest, age_range)
     if max(of_users["largest"] or 0, of_panel["largest"] or 0) > max_listed:
-        # Cell 1 holds the listeners whose subsets were not listed; askers whose subsets were need only that cell.
-        candidates = first_per_group(panel.select(*profile, *FILE_ORDER), ["key"], FILE_ORDER)
-        matches.append(
-            score_tiles(
-                askers.withColumn("cells", F.when(listed, F.lit([1])).otherwise(F.lit([0, 1]))),
-                candidates.withColumn("cell", (~listed).cast("int")),
-                partial(_best_in_tile, age_range),
-                _MATCHES,
-            )
-        )
-    best = first_per_group(stack(matches), ["key"], [F.desc("score"), *FILE_ORDER])
-    return users.select("user_id", "key").join(best.join(panel.drop(*profile), FILE_ORDER), "key").drop("key")
+        matches = matches.unionByName(_by_tiles(askers, panel, listed, age_range))
+    best = first_per_group(matches, ["key"], [F.desc("score"), *FILE_ORDER]).join(panel.drop(*_PROFILE), FILE_ORDER)
+    return users.select("user_id", "key").join(best, "key").drop("key")
+
+
+def _profiled(people: DataFrame) -> tuple[DataFrame, dict]:
+    """People with their tastes as sorted sets and one ``key`` per distinct profile, and the extremes among them."""
+    keyed = people.withColumns({part: F.sort_array(F.array_distinct(part)) for part in TASTE_WEIGHTS}).withColumns(
+        {
+            "key": fingerprint("user_age", F.size("genres"), *TASTE_WEIGHTS),
+            "taste_size": F.size("genres") + F.size("languages"),
+        }
+    )
+    age = F.col("user_age")
+    return materialize_measured(keyed, youngest=F.min(age), oldest=F.max(age), largest=F.max("taste_size"))
 
 
 def _subsets(people: DataFrame, *kept: str) -> DataFrame:
@@ -126,6 +120,17 @@ def _by_subsets(askers: DataFrame, panel: DataFrame, youngest: int, age_range: i
     )
 
 
+def _by_tiles(askers: DataFrame, panel: DataFrame, listed: Column, age_range: int) -> DataFrame:
+    """The pairs that subsets leave out. Cell 1 has the unlisted listeners, and a listed asker needs only those."""
+    candidates = first_per_group(panel.select(*_PROFILE, *FILE_ORDER), ["key"], FILE_ORDER)
+    return score_tiles(
+        askers.withColumn("cells", F.when(listed, F.lit([1])).otherwise(F.lit([0, 1]))),
+        candidates.withColumn("cell", (~listed).cast("int")),
+        partial(_best_in_tile, age_range),
+        "key string, score double, delivery_id bigint, record_no bigint",
+    )
+
+
 def _best_in_tile(age_range: int, askers: pa.Table, listeners: pa.Table) -> pa.Table:
     listeners = listeners.sort_by([(name, "ascending") for name in FILE_ORDER])
     ages, their_ages = (side["user_age"].to_numpy().astype(float) for side in (askers, listeners))
@@ -137,7 +142,7 @@ def _best_in_tile(age_range: int, askers: pa.Table, listeners: pa.Table) -> pa.T
     for batch in batches_of(sum(index.work for index in shared.values())):
         scores = AGE_WEIGHT * (1 - np.abs(ages[batch, None] - their_ages) / age_range)
         for part, weight in TASTE_WEIGHTS.items():
-            common, (own, theirs) = shared[part].counts(batch), sizes[part]
+            common, (own, theirs) = shared[part].products(batch), sizes[part]
             scores += weight * (common / np.maximum(own[batch, None] + theirs - common, 1))
         scores = np.round(scores, SCORE_DECIMALS) + 0.0
         winners.append(scores.argmax(axis=1))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.lists import id_list
 from tracklake.functions.text import null_to_empty
-from tracklake.functions.values import number
+from tracklake.functions.values import constant, number
 from tracklake.operators.keyed import stack
 from tracklake.operators.ordering import number_rows, top_per_group
 from tracklake.operators.patterns import match_patterns, matches
@@ -40,6 +40,8 @@ RECOMMENDED_TRACKS = 200
 NO_FILTER = {"genre": "", "artist": "", "lang": "", "popularity": "", "track_type": "", "min_year": 0}
 FILTER = list(NO_FILTER)
 TRAITS = ["genre_text", "lang_text", "band", "types", "year"]
+# Asked years are collected only within these bounds, so there are at most so many.
+_CALENDAR = (1, 9999)
 
 
 def _draw_requests(store: Store) -> DataFrame:
@@ -55,24 +57,30 @@ def _draw_requests(store: Store) -> DataFrame:
     )
 
 
-def _playable_tracks(store: Store) -> DataFrame:
-    """The tracks that have an audio file, with the ``TRAITS`` that filters ask about."""
+def _playable_tracks(store: Store, asked_years: list[int]) -> DataFrame:
+    """The tracks that have an audio file, with the ``TRAITS`` that filters ask about and the ``part`` these make.
+
+    A ``year`` is rounded down to the latest that any filter asks for, which makes the parts fewer.
+    """
     listens, instrumental, spoken = F.col("track_listens"), F.col("instrumental"), F.col("spoken")
     band = F.when(listens >= HIGH_LISTENS, "high").when(listens >= MEDIUM_LISTENS, "medium")
     is_of_type = dict(zip(TRACK_TYPES, (instrumental, spoken, ~instrumental & ~spoken)))
+    year = F.year("track_date_recorded")
+    reached = F.array_max(F.filter(constant(asked_years, "array<int>"), lambda asked: asked <= year))
     sound = store.read("track_audio").select(
         "track_id",
         (number("instrumentalness") >= TYPE_THRESHOLD).alias("instrumental"),
         (number("speechiness") >= TYPE_THRESHOLD).alias("spoken"),
     )
-    return store.read("tracks").filter(F.col("track_file") != "").join(sound, "track_id", "left").select(
+    described = store.read("tracks").filter(F.col("track_file") != "").join(sound, "track_id", "left").select(
         "track_id",
         F.lower("track_genre_top").alias("genre_text"),
         F.lower("track_language_code").alias("lang_text"),
         band.when(listens.isNotNull(), "low").alias("band"),
         F.concat_ws(",", *[F.when(holds, name) for name, holds in is_of_type.items()]).alias("types"),
-        F.year("track_date_recorded").alias("year"),
+        F.when(year.between(*_CALENDAR), F.coalesce(reached, F.lit(0))).otherwise(year).alias("year"),
     )
+    return described.withColumn("part", F.unhex(F.md5(F.to_json(F.struct(*TRAITS)))))
 
 
 def _passes_choices() -> Column:
@@ -90,11 +98,15 @@ def _all_pass(holds: dict[str, Column]) -> Column:
 
 
 class FilteredTracks:
-    """The playable tracks as seen through distinct ``filters``."""
+    """The playable tracks as seen through distinct ``filters``.
+
+    ``members`` has each track once for every ``artist`` pattern that it matches, the empty one included.
+    """
 
     def __init__(self, store: Store, filters: DataFrame):
         self._filters = filters
-        tracks = materialize(_playable_tracks(store))
+        years = filters.filter(F.col("min_year").between(*_CALENDAR)).select("min_year").distinct()
+        tracks = materialize(_playable_tracks(store, [year for (year,) in years.collect()]))
         patterns = filters.unpivot([], ["genre", "artist", "lang"], "field", "pattern").filter(F.col("pattern") != "")
         track_texts = tracks.selectExpr("genre_text AS genre", "lang_text AS lang").unpivot([], None, "field", "text")
         names = store.read("artists").selectExpr("'artist' AS field", "lower(artist_name) AS text", "artist_id")
@@ -102,14 +114,11 @@ class FilteredTracks:
         self._hits = materialize(match_patterns(patterns, texts, ["field"]))
         credited = self._hits.join(store.read("artist_album_track"), "artist_id")
         by_artist = credited.selectExpr("pattern AS artist", "track_id").distinct().join(tracks, "track_id")
-        listed = stack([tracks.withColumn("artist", F.lit("")), by_artist])
-        self.members = listed.withColumn("part", F.to_json(F.struct("artist", *TRAITS)))
-        """Each track once per artist pattern it matches, the empty one included, with the ``part`` it lies in."""
+        self.members = stack([tracks.withColumn("artist", F.lit("")), by_artist])
 
     def parts_by_filter(self) -> DataFrame:
         """Each filter with the parts that pass it and their numbers of ``members``."""
-        parts = self.members.groupBy("artist", *TRAITS).agg(F.count("*").alias("members"))
-        parts = parts.withColumn("part", F.to_json(F.struct("artist", *TRAITS)))
+        parts = self.members.groupBy("artist", "part", *TRAITS).agg(F.count("*").alias("members"))
         for name in ("genre", "lang"):
             hits = self._hits.filter((F.col("field") == name) & matches("text", "pattern", from_start=name == "lang"))
             patterns = hits.groupBy(F.col("text").alias(f"{name}_text")).agg(F.collect_list("pattern").alias(name))
@@ -155,16 +164,16 @@ def _random_tracks(store: Store, requests: DataFrame) -> tuple[FilteredTracks, D
     anything = requests.withColumns({name: F.lit(value) for name, value in NO_FILTER.items()})
     askers = stack([requests.withColumn("tier", F.lit(2)), anything.withColumn("tier", F.lit(3))])
     tracks = FilteredTracks(store, askers.select(*FILTER).distinct())
+    part = ["artist", "part"]
+    members = tracks.members.select(*part, "track_id")
     draws, numbered = in_parallel(
         store.spark,
         [
-            lambda: draw_from_pools(askers, materialize(tracks.parts_by_filter()), "request_id", FILTER, QUIZ_TRACKS),
-            lambda: number_rows(
-                materialize(tracks.members.select("part", "track_id")), ["part"], ["track_id"], "member"
-            ),
+            lambda: draw_from_pools(askers, tracks.parts_by_filter(), "request_id", FILTER, QUIZ_TRACKS),
+            lambda: number_rows(materialize(members), part, ["track_id"], "member"),
         ],
     )
-    return tracks, materialize(draws.join(numbered, ["part", "member"]).select("request_id", "track_id", "tier"))
+    return tracks, materialize(draws.join(numbered, [*part, "member"]).select("request_id", "track_id", "tier"))
 
 
 def personal_quizzes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

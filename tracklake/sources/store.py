@@ -63,6 +63,11 @@ class Store:
         if versions:
             self._state = json.loads(files.read_text(spark, max(versions)))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         table = self._state["tables"].get(name)
@@ -78,11 +83,10 @@ class Store:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.snapshot_path(name))
 
     def has(self, name: str) -> bool:
-        """Whether a job has written the table or the snapshot holds it."""
+        """Whether ``read`` has something to give: a written table, the snapshot's, or one that starts empty."""
         if name in self._state["tables"]:
             return True
-        in_snapshot = name in SCHEMAS and self.data_dir is not None
-        return in_snapshot and bool(files.glob(self.spark, self.snapshot_path(name)))
+        return name in SCHEMAS and (self.data_dir is None or bool(files.glob(self.spark, self.snapshot_path(name))))
 
     def find(self, name: str) -> DataFrame | None:
         """The current rows of a table, or None if there is no such table yet."""
@@ -114,7 +118,7 @@ class Store:
         written = in_parallel(self.spark, [partial(self._write, name, change) for name, change in changes.items()])
         with self._lock:
             state = {
-                "version": self._state["version"] + 1,
+                "version": self.version + 1,
                 "tables": self._state["tables"] | dict(zip(changes, written)),
                 "marks": self._state["marks"] | (marks or {}),
             }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.counters import combine_effects, step_effects
 from tracklake.operators.keyed import stack, without
+from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.reactions import (
     REACTION_ORDER,
     STATE_COLUMNS,
@@ -51,8 +52,9 @@ def _counter_changes(store: Store, batch: DataFrame) -> Changes:
         # The bound lets the scan skip the files of batches that lie wholly before this one.
         earlier = earlier.filter(F.col("day") >= F.date_from_unix_date(F.lit(span["first"]))).join(days, TARGET_DAY)
 
-    actions = materialize(stack([arrived, earlier]).distinct())
-    redone = materialize(combine_effects(step_effects(actions, "reaction_value"), TARGET_DAY, REACTION_ORDER))
+    actions, measured = materialize_measured(stack([arrived, earlier]).distinct())
+    hot = has_hot_group(actions, TARGET_DAY, measured["rows"])
+    redone = materialize(combine_effects(step_effects(actions, "reaction_value"), TARGET_DAY, REACTION_ORDER, hot))
     stored = DAILY_EFFECTS.rows(store, among=redone.select(*TARGET))
     all_days = stack([redone, None if stored is None else without(stored, redone, TARGET_DAY)])
     # A target has one row a day, so no group is hot.

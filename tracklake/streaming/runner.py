@@ -97,12 +97,11 @@ class LiveTable:
 
     def upsert(self, store: Store, rows: DataFrame, deleted: DataFrame | None = None) -> Changes:
         """Set ``rows`` and drop the keys in ``deleted``."""
-        part = len(store.locations(self.name))
         markers = None if deleted is None else deleted.withColumn("_deleted", F.lit(True))
-        changed = stack([rows.withColumn("_deleted", F.lit(False)), markers]).withColumn("_part", F.lit(part))
-        if part < MAX_PARTS:
-            return {self.name: Append(changed)}
-        return {self.name: self._latest(stack([store.read(self.name), changed])).withColumn("_part", F.lit(0))}
+        part = stack([rows.withColumn("_deleted", F.lit(False)), markers]).withColumn("_part", F.lit(store.version))
+        if len(store.locations(self.name)) < MAX_PARTS:
+            return {self.name: Append(part)}
+        return {self.name: self._latest(stack([store.read(self.name), part]))}
 
     def _latest(self, parts: DataFrame) -> DataFrame:
         return last_per_group(parts, self.keys, ["_part"]).filter(~F.col("_deleted"))

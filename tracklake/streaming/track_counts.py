@@ -50,12 +50,10 @@ def _album_changes(store: Store, batch: DataFrame) -> Changes:
 
 def _playlist_changes(store: Store, batch: DataFrame) -> Changes:
     """A late request can undo any later one, so the playlists that a batch names are replayed from their start."""
-    requests = playlist_requests(batch.filter(F.col("request_kind") != RENAME).dropna(subset=PLAYLIST))
-    arrived = materialize(requests)
+    arrived = history = playlist_requests(batch.filter(F.col("request_kind") != RENAME).dropna(subset=PLAYLIST))
     named = arrived.select(*PLAYLIST).distinct()
-    history = arrived
     if store.has(PLAYLIST_REQUESTS):
-        history = materialize(stack([arrived, store.read(PLAYLIST_REQUESTS).join(named, PLAYLIST)]).distinct())
+        history = stack([arrived, store.read(PLAYLIST_REQUESTS).join(named, PLAYLIST)]).distinct()
     outcome = replay(history, store)
     counts = with_counts(outcome.playlists.select(*PLAYLIST), outcome.entries, PLAYLIST, "track_count")
     gone = without(named, outcome.playlists, PLAYLIST)
