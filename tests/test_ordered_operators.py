@@ -1,7 +1,7 @@
 """Operators that depend on order within groups, one of which holds most rows."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from tracklake.operators import ordering
 from tracklake.operators.chains import ancestry, disjoint_spans
 from tracklake.operators.counters import after_effect, combine_effects, step_effects
 from tracklake.operators.distributions import histogram, quartiles, value_counts
+from tracklake.operators.keyed import splittable
 from tracklake.session import small_frame
 
 
@@ -56,6 +57,23 @@ def test_a_hot_group_is_numbered_by_several_tasks(spark):
     assert max(size for _, size, _ in per_task.collect()) < 8000 / 8
 
 
+@pytest.mark.parametrize("prepared", [False, True])
+def test_a_join_to_an_aggregate_splits_its_hot_key_only_if_prepared(spark, prepared):
+    session = spark.newSession()
+    settings = {
+        "autoBroadcastJoinThreshold": -1,
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    rows = session.range(40_000, numPartitions=8).withColumn("key", F.expr("if(id % 10 = 0, id, 1)"))
+    totals = rows.groupBy("key").count()
+    joined = rows.join(splittable(totals, ["key"]) if prepared else totals, "key")
+    per_task = Counter(joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    assert (max(per_task.values()) < 10_000) == prepared
+
+
 @pytest.mark.parametrize("limit", [2, 1001])
 def test_top_rows_per_group(strained_spark, rows, limit):
     groups = defaultdict(list)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.text import as_column
 from tracklake.functions.values import quotient
+from tracklake.operators.keyed import splittable
 from tracklake.operators.ordering import running, sum_before
 from tracklake.session import materialize, small_frame
 
@@ -28,7 +29,7 @@ def quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spark's own exact percentile gathers all of a group's values in one task; this reads them off a running count.
     """
-    totals = counts.groupBy(*keys).agg(F.sum("weight").alias("value_count"))
+    totals = splittable(counts.groupBy(*keys).agg(F.sum("weight").alias("value_count")), keys)
     placed = running(counts, keys, ["value"], {"_below": sum_before("weight")}).join(totals, list(keys))
 
     def quantile(share: float) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.vectors import unit_length
+from tracklake.operators.keyed import splittable
 from tracklake.session import materialize, spread
 
 Encoder = Callable[[DataFrame], DataFrame]
@@ -32,9 +33,8 @@ def word_vectors(texts: DataFrame) -> DataFrame:
     words = materialize(_word_weights(texts).dropna(subset="word"))
     rarities = words.groupBy("word").agg(F.log((texts.count() + 1) / F.count("*")).alias("rarity"))
     entry = F.struct("word", (F.col("weight") * F.col("rarity")).alias("weight"))
-    listed = words.join(rarities, "word", "left").groupBy("id").agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
-    )
+    rated = words.join(splittable(rarities, ["word"]), "word", "left")
+    listed = rated.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     scaled = listed.select("id", F.col("entries.word").alias("element"), unit_length("entries.weight").alias("weight"))
     return scaled.select("id", F.arrays_zip("element", "weight").alias("words"))
 

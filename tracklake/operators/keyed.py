@@ -15,12 +15,22 @@ def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), present)
 
 
+def splittable(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` unchanged, as the right side of a join whose left side may have a hot key.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle. A side that was just
+    grouped by the same keys needs none, and so would pin the hot key to one task. Restating the keys hides that
+    partitioning, at the price of shuffling the small side once more.
+    """
+    return table.withColumns({key: F.least(key, key) for key in keys})
+
+
 def flag_known(df: DataFrame, table: DataFrame | None, keys: Sequence[str], flag: str) -> DataFrame:
     """Add whether ``table``, in which ``keys`` are unique, holds each row's key. An absent table holds none."""
     if table is None:
         return df.withColumn(flag, F.lit(False))
     known = table.select(*keys, F.lit(True).alias(flag))
-    return df.join(known, list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
+    return df.join(splittable(known, keys), list(keys), "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def without(df: DataFrame, table: DataFrame | None, keys: Sequence[str]) -> DataFrame:

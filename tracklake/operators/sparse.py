@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import stack
+from tracklake.operators.keyed import splittable, stack
 from tracklake.operators.ordering import serial_numbers, top_per_group
 from tracklake.operators.scoring import RANK_DECIMALS, ScoreBatches, SharedElements, batches_of, shortlisting
 from tracklake.operators.tiles import (
@@ -113,7 +113,7 @@ def _among_rest(
     asked = askers.select("key", "floor", entries)
 
     holders = holdings.select("element", "held", F.explode("ids").alias("item_id"))
-    heaviest = top_per_group(holders, ["element"], [F.desc("held"), "item_id"], wanted)
+    heaviest = splittable(top_per_group(holders, ["element"], [F.desc("held"), "item_id"], wanted), ["element"])
     single_element_hits = _reaching_floor(asked.join(heaviest, "element"), F.col("weight") * F.col("held"))
 
     lookups = materialize(_prefixes(asked, holdings, measure))
@@ -139,9 +139,8 @@ def _prefixes(asked: DataFrame, holdings: DataFrame, measure: _Measure) -> DataF
     if measure.unit_length:
         at_most = F.least(at_most, F.sqrt(F.sum(weight * weight).over(commonest_first)))
     needed = (F.row_number().over(commonest_first) > 1) & (at_most >= F.col("floor") - _TRACE)
-    return asked.join(usage, "element").withColumn("needed", needed).filter("needed").select(
-        "key", "element", "holders"
-    )
+    rated = asked.join(splittable(usage, ["element"]), "element")
+    return rated.withColumn("needed", needed).filter("needed").select("key", "element", "holders")
 
 
 def _reaching_floor(pairs: DataFrame, score: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tracklake.functions.values import constant
 from tracklake.functions.vectors import fingerprint
-from tracklake.operators.keyed import stack
+from tracklake.operators.keyed import splittable, stack
 from tracklake.operators.ordering import top_per_group
 from tracklake.session import MAX_TILE_ROWS, parallelism, ship_with_tasks
 
@@ -61,7 +61,7 @@ def answer_queries(queries: DataFrame, merged: DataFrame, k: int) -> DataFrame:
     # An outer join keeps the queries where they lie; were they broadcast, one task would get all copies of a key.
     return (
         queries.select("query_id", "key", "excluded")
-        .join(merged, "key", "left")
+        .join(splittable(merged, ["key"]), "key", "left")
         .select("query_id", F.posexplode(F.slice(allowed, 1, k)).alias("index", "hit"))
         .selectExpr("query_id", "index + 1L AS place", "hit.item_id", "0 - hit.cost AS score")
     )

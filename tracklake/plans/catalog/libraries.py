@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import collect_in_order, empty_if_null
-from tracklake.operators.keyed import with_counts
+from tracklake.operators.keyed import splittable, with_counts
 from tracklake.operators.ordering import has_hot_group, number_rows, top_per_group
 from tracklake.plans.catalog.relations import artist_names_by, is_liked_list, track_credits
 from tracklake.plans.changes.reactions import FLAGS, track_states
+from tracklake.sources.schemas import TRACK
 from tracklake.sources.store import Store
 
 ENTRY_ORDER = ["track_position", "track_id"]
@@ -46,7 +47,8 @@ def playlist_contents(spark: SparkSession, data_dir: str, store_dir: str | None
     shown = entries.join(tracks, "track_id", "left_semi").join(_owned_playlists(store), "playlist_id", "left_semi")
     hot = has_hot_group(entries, ["playlist_id"])
     placed = number_rows(shown, ["playlist_id"], ENTRY_ORDER, total="track_count", hot=hot)
-    return placed.join(tracks.join(track_credits(store), "track_id", "left"), "track_id").select(
+    credited = splittable(tracks.join(track_credits(store), TRACK, "left"), TRACK)
+    return placed.join(credited, TRACK).select(
         "playlist_id", "track_id", "place", "track_count", "track_duration", "track_title", "artist_names",
         "album_titles",
     )
@@ -57,7 +59,8 @@ def playlist_reaction_flags(spark: SparkSession, data_dir: str, store_dir: str |
     store = Store(spark, data_dir, store_dir)
     pair = ["user_id", "track_id"]
     entries = store.read("playlist_tracks").join(_owned_playlists(store), "playlist_id")
-    flagged = entries.join(track_states(store, among=entries.select(*pair)), pair, "left")
+    states = track_states(store, among=entries.select(*pair).distinct())
+    flagged = entries.join(splittable(states, pair), pair, "left")
     return flagged.select("playlist_id", "track_id", "user_id", *FLAGS).fillna(False, FLAGS)
 
 
@@ -83,6 +86,6 @@ def disliked_tracks(spark: SparkSession, data_dir: str, store_dir: str | None =
     return (
         number_rows(disliked, ["user_id"], [F.desc("disliked_at"), "track_id"], hot=hot)
         .join(store.read("tracks"), "track_id")
-        .join(artist_names_by(store, "track_id"), "track_id", "left")
+        .join(splittable(artist_names_by(store, "track_id"), TRACK), TRACK, "left")
         .select("user_id", "track_id", "place", "disliked_at", "track_title", "artist_names")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.lists import joined_distinct
 from tracklake.functions.text import null_to_empty
-from tracklake.operators.keyed import flag_known, stack, with_counts
+from tracklake.operators.keyed import flag_known, splittable, stack, with_counts
 from tracklake.operators.ordering import lowest_values, top_per_group
 from tracklake.operators.patterns import match_patterns, top_matches
 from tracklake.plans.catalog.relations import named_links
@@ -45,7 +45,7 @@ def search_tracks(
     terms = _terms(store, search_terms)
     titles = store.read("tracks").select("track_id", "track_title")
     fields = F.array(*map(F.lower, ("track_title", "artist_name", "album_title")))
-    pairings = titles.join(named_links(store), "track_id", "left").drop("artist_id", "album_id")
+    pairings = stack([titles, named_links(store).drop("artist_id", "album_id").join(titles, "track_id")])
     texts = materialize(pairings).withColumn("text", F.explode(fields)).dropna(subset="text")
 
     # A track among a term's lowest is among the lowest of each of its texts that match, so those are enough.
@@ -108,10 +108,11 @@ def admin_user_search(spark: SparkSession, data_dir: str, store_dir: str | None
     everyone = accounts.select(F.lit("").alias("pattern"), "user_id", "user_status")
     roles = F.array_distinct(F.array(F.lit(""), F.lower(null_to_empty("user_status"))))
     passing = stack([by_term, everyone]).select("pattern", F.explode(roles).alias("role"), "user_id")
-    passing = passing.join(requests.select(*search).distinct(), search)
+    passing = passing.join(splittable(requests.select(*search).distinct(), search), search)
 
     pages = with_counts(top_per_group(passing, search, ["user_id"], PAGE_SIZE), passing, search, "total")
-    answers = pages.join(account_details(spark, data_dir, store_dir), "user_id").join(requests, search)
+    details = splittable(account_details(spark, data_dir, store_dir), ["user_id"])
+    answers = pages.join(details, "user_id").join(requests, search)
     return answers.select(
         "request_id", "user_id", "total", "playlist_count", "user_mail", "user_status", "has_favorites"
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.chains import disjoint_spans
-from tracklake.operators.keyed import flag_known, stack
+from tracklake.operators.keyed import flag_known, splittable, stack
 from tracklake.operators.ordering import has_hot_group, max_before, min_before, number_rows, running
 from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
@@ -76,7 +76,7 @@ def replay(requests: DataFrame, store: Store) -> Replay:
         )
         .filter(F.col("birth.death") == NEVER)
     )
-    remaining = contents.filter(F.col("removal") == NEVER).join(final.select(*STEP), STEP)
+    remaining = contents.filter(F.col("removal") == NEVER).join(splittable(final.select(*STEP), STEP), STEP)
     return Replay(
         decided.filter(F.col("step") > 0).select("request_id", "request_kind", *PLAYLIST, "decision"),
         final.selectExpr(

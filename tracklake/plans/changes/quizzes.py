@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import empty_to_null
-from tracklake.operators.keyed import flag_known
+from tracklake.operators.keyed import flag_known, splittable
 from tracklake.operators.ordering import last_per_group, number_rows
 from tracklake.plans.catalog.relations import artist_names_by
 from tracklake.session import materialize
@@ -51,14 +51,14 @@ def decide_quiz_requests(store: Store) -> DataFrame:
 
     usable = checked.filter(F.col("flaw").isNull())
     made = usable.filter(_is("create")).groupBy(*QUIZ).agg(F.min(at).alias("made"))
-    deletions = usable.filter(_is("delete")).join(made, QUIZ).filter(at > F.col("made"))
+    deletions = usable.filter(_is("delete")).join(splittable(made, QUIZ), QUIZ).filter(at > F.col("made"))
     spans = made.join(deletions.groupBy(*QUIZ).agg(F.min(at).alias("ended")), QUIZ, "left")
     untimely = (
         F.when(F.col("made").isNull() | (at < F.col("made")), "unknown_quiz")
         .when(at > F.col("ended"), "deleted_quiz")
         .when(_is("create") & (at > F.col("made")), "quiz_exists")
     )
-    return checked.join(spans, QUIZ, "left").select(
+    return checked.join(splittable(spans, QUIZ), QUIZ, "left").select(
         *requests.columns, F.coalesce("flaw", untimely).alias("reason"), F.col("ended").isNotNull().alias("deleted")
     )
 
@@ -109,6 +109,6 @@ def quiz_track_sheets(
     return (
         _quiz_tracks(decide_quiz_requests(store))
         .join(store.read("tracks"), "track_id")
-        .join(artist_names_by(store, "track_id"), "track_id", "left")
+        .join(splittable(artist_names_by(store, "track_id"), ["track_id"]), "track_id", "left")
         .select(*QUIZ, "track_order", "track_id", "track_title", url.alias("url"), artist_names.alias("artist_names"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.counters import after_effect, combine_effects, step_effects
-from tracklake.operators.keyed import flag_known, stack, update_columns
+from tracklake.operators.keyed import flag_known, splittable, stack, update_columns
 from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.ledger import Ledger, Update
 from tracklake.session import as_lookup, materialize_measured
@@ -118,7 +118,7 @@ def track_states(store: Store, among: DataFrame | None = None) -> DataFrame:
     log = store.read("reaction_log")
     if among is not None:
         keys = among.withColumnRenamed("track_id", "target_id")
-        log = log.join(keys, keys.columns, "left_semi")
+        log = log.join(splittable(keys, keys.columns), keys.columns, "left_semi")
     return _valid_states(log, store, ["track"]).withColumnRenamed("target_id", "track_id")
 
 

@@ -19,7 +19,7 @@ from tracklake.functions.text import (
     trimmed_or_null,
 )
 from tracklake.functions.values import each, integer, iso_date, number, us_date
-from tracklake.operators.keyed import flag_known, next_free_id
+from tracklake.operators.keyed import flag_known, next_free_id, splittable
 from tracklake.operators.ordering import first_per_group, last_per_group, serial_numbers
 from tracklake.plans.ingest.loading import (
     REDUNDANT,
@@ -106,7 +106,7 @@ def new_genres(extracts: Extracts, tables: Tables) -> Load:
     )
     same_delivery = ["delivery_id", "genre_id"]
     details = extracts.rows(layout.GENRE_DETAILS).withColumns(each(integer, "genre_id", "genre_parent_id"))
-    first_details = first_per_group(details, same_delivery, ["record_no"]).drop("record_no")
+    first_details = splittable(first_per_group(details, same_delivery, ["record_no"]).drop("record_no"), same_delivery)
     incoming = reject_without_id(listed.join(first_details, same_delivery, "left"), "genre_id")
     decided = decide_inserts(incoming, ["genre_id"], tables("genres"))
     return Load(decided, {"genres": applied(decided)})

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import flag_known
+from tracklake.operators.keyed import flag_known, splittable
 from tracklake.session import materialize
 from tracklake.sources.extracts import FILE_ORDER, Extracts
 from tracklake.sources.schemas import SCHEMAS
@@ -89,7 +89,8 @@ def _decide(
         rows = materialize(incoming)
         position = F.struct(*FILE_ORDER)
         winners = rows.filter(F.col("rejection").isNull()).groupBy(*keys).agg(pick(position).alias("_winner"))
-        rows = rows.join(winners, list(keys), "left").withColumn("_wins", F.col("_winner") == position)
+        rows = rows.join(splittable(winners, keys), list(keys), "left")
+        rows = rows.withColumn("_wins", F.col("_winner") == position)
     decided = flag_known(rows, existing, keys, "_known").withColumn("outcome", F.coalesce("rejection", outcome))
     return materialize(decided.select(*incoming.drop("rejection").columns, "outcome"))
 

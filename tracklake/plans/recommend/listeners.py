@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.lists import list_items, semicolon_list
 from tracklake.functions.vectors import fingerprint
+from tracklake.operators.keyed import splittable
 from tracklake.operators.ordering import first_per_group
 from tracklake.operators.scoring import SharedElements, batches_of, list_lengths
 from tracklake.operators.tiles import score_tiles
@@ -61,7 +62,7 @@ def best_listeners(users: DataFrame, panel: DataFrame) -> DataFrame:
     if max(of_users["largest"] or 0, of_panel["largest"] or 0) > max_listed:
         matches = matches.unionByName(_by_tiles(askers, panel, listed, age_range))
     best = first_per_group(matches, ["key"], [F.desc("score"), *FILE_ORDER]).join(panel.drop(*_PROFILE), FILE_ORDER)
-    return users.select("user_id", "key").join(best, "key").drop("key")
+    return users.select("user_id", "key").join(splittable(best, ["key"]), "key").drop("key")
 
 
 def _profiled(people: DataFrame) -> tuple[DataFrame, dict]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.lists import id_list
 from tracklake.functions.text import null_to_empty
 from tracklake.functions.values import constant, number
-from tracklake.operators.keyed import stack
+from tracklake.operators.keyed import splittable, stack
 from tracklake.operators.ordering import number_rows, top_per_group
 from tracklake.operators.patterns import match_patterns, matches
 from tracklake.operators.sampling import draw_from_pools, random_key
@@ -119,11 +119,11 @@ class FilteredTracks:
     def parts_by_filter(self) -> DataFrame:
         """Each filter with the parts that pass it and their numbers of ``members``."""
         parts = self.members.groupBy("artist", "part", *TRAITS).agg(F.count("*").alias("members"))
-        for name in ("genre", "lang"):
+        for name, text in {"genre": "genre_text", "lang": "lang_text"}.items():
             hits = self._hits.filter((F.col("field") == name) & matches("text", "pattern", from_start=name == "lang"))
-            patterns = hits.groupBy(F.col("text").alias(f"{name}_text")).agg(F.collect_list("pattern").alias(name))
+            patterns = hits.groupBy(F.col("text").alias(text)).agg(F.collect_list("pattern").alias(name))
             with_any = F.array_append(F.coalesce(name, F.array()), "")
-            parts = parts.join(patterns, f"{name}_text", "left").withColumn(name, F.explode(with_any))
+            parts = parts.join(splittable(patterns, [text]), text, "left").withColumn(name, F.explode(with_any))
         passing = parts.join(self._filters, ["genre", "artist", "lang"]).filter(_passes_choices())
         return passing.select(*FILTER, "part", "members")
 
@@ -143,7 +143,8 @@ def quiz_filter_matches(spark: SparkSession, data_dir: str, store_dir: str | Non
     requests = materialize(_draw_requests(store))
     parts = FilteredTracks(store, requests.select(*FILTER).distinct()).parts_by_filter()
     totals = parts.groupBy(*FILTER).agg(F.sum("members").alias("matches"))
-    return requests.join(totals, FILTER, "left").select("request_id", "matches").fillna(0, "matches")
+    counted = requests.join(splittable(totals, FILTER), FILTER, "left")
+    return counted.select("request_id", "matches").fillna(0, "matches")
 
 
 def _seeds(store: Store, requests: DataFrame) -> DataFrame:

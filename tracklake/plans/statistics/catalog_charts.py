@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.values import quotient
 from tracklake.operators.distributions import QUARTILES, overall_quartiles, quartiles, value_counts, within_fences
+from tracklake.operators.keyed import splittable
 from tracklake.session import materialize
 from tracklake.sources.store import Store
 
@@ -26,7 +27,7 @@ def duration_boxplots(tracks: DataFrame) -> dict[str, DataFrame]:
     kept = counts.filter(usual).dropna(subset=GENRE)
     inside = within_fences(value, F.col("q1"), F.col("q3"))
     boxes = (
-        kept.join(quartiles(kept, GENRE), GENRE)
+        kept.join(splittable(quartiles(kept, GENRE), GENRE), GENRE)
         .groupBy(*GENRE, F.col("value_count").alias("track_count"), *QUARTILES)
         .agg(
             F.min(F.when(inside, value)).alias("whisker_low"),

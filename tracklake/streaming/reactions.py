@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.counters import combine_effects, step_effects
-from tracklake.operators.keyed import stack, without
+from tracklake.operators.keyed import splittable, stack, without
 from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.reactions import (
     REACTION_ORDER,
@@ -46,7 +46,7 @@ def _counter_changes(store: Store, batch: DataFrame) -> Changes:
     """Work out anew only the days on which a target gets actions; its other days count by their stored effects."""
     arrived = favorite_actions(countable_reactions(batch, store)).withColumn("day", F.to_date("reacted_at"))
     arrived, span = materialize_measured(arrived, first=F.min(F.unix_date("day")))
-    days = arrived.select(*TARGET_DAY).distinct()
+    days = splittable(arrived.select(*TARGET_DAY).distinct(), TARGET_DAY)
     earlier = store.find(ACTIONS)
     if earlier is not None:
         # The bound lets the scan skip the files of batches that lie wholly before this one.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import flag_known, stack, with_counts, without
+from tracklake.operators.keyed import flag_known, splittable, stack, with_counts, without
 from tracklake.operators.ordering import last_per_group
 from tracklake.plans.changes.playlist_replay import RENAME, playlist_requests, replay
 from tracklake.session import materialize
@@ -51,7 +51,7 @@ def _album_changes(store: Store, batch: DataFrame) -> Changes:
 def _playlist_changes(store: Store, batch: DataFrame) -> Changes:
     """A late request can undo any later one, so the playlists that a batch names are replayed from their start."""
     arrived = history = playlist_requests(batch.filter(F.col("request_kind") != RENAME).dropna(subset=PLAYLIST))
-    named = arrived.select(*PLAYLIST).distinct()
+    named = splittable(arrived.select(*PLAYLIST).distinct(), PLAYLIST)
     if store.has(PLAYLIST_REQUESTS):
         history = stack([arrived, store.read(PLAYLIST_REQUESTS).join(named, PLAYLIST)]).distinct()
     outcome = replay(history, store)
