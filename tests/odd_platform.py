@@ -274,32 +274,29 @@ class OddPlatform:
             return self.number(50, 1)
         return self.pick([self.title() or "", self.pick(MARKUP)])
 
+    def quoted(self, cell):
+        needs_quotes = set(cell) & set(',"\r\n')
+        return '"' + cell.replace('"', '""') + '"' if needs_quotes or self.random.random() < 0.1 else cell
+
     def record(self, cells):
         """The cells as a CSV record that is now and then empty, short, overlong or corrupted."""
-        quoted = [
-            '"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') or self.random.random() < 0.1 else cell
-            for cell in cells
-        ]
-        text = ",".join(quoted)
-        faults = ["", ",".join(quoted[:3]), quoted[0], text + ",x", text + '"', '"a"b,' + text, "a\nb", "a\rb"]
+        cells = list(map(self.quoted, cells))
+        text = ",".join(cells)
+        faults = ["", ",".join(cells[:3]), cells[0], text + ",x", text + '"', '"a"b,' + text, "a\nb", "a\rb"]
         return self.maybe(text, 0.85) or self.pick(faults)
 
-    def header(self, name, columns, delivery):
+    def header_cells(self, name, column, delivery):
+        """One column's cells in a file's header records, from the top down."""
         if name == "tracks.csv":
-            tops, subs = zip(
-                *[("Unnamed", "nan") if column == "track_id" else column.split("_", 1) for column in columns]
-            )
-            return [
-                [f"{top.title()}_" if top != "Unnamed" else top for top in tops],
-                subs,
-                [c * (c == "track_id") for c in columns],
-            ]
+            group, field = column.split("_", 1)
+            return ["Unnamed", "nan", column] if column == "track_id" else [f"{group.title()}_", field, ""]
         if name == "audio_analysis.csv":
-            blank = [[""] * len(columns)] * delivery
-            return [
-                [c * (c != "track_id") for c in columns], *blank, [" Track_ID" * (c == "track_id") for c in columns]
-            ]
-        return [[self.pick([column, f" {column.upper()} "]) for column in columns]]
+            blanks = [""] * (delivery + 1)
+            return [*blanks, " Track_ID"] if column == "track_id" else [column, *blanks]
+        return [self.pick([column, f" {column.upper()} "])]
+
+    def header(self, name, columns, delivery):
+        return zip(*[self.header_cells(name, column, delivery) for column in columns])
 
     def extract_records(self):
         files = {}

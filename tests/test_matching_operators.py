@@ -13,10 +13,10 @@ from tests.expectations import check_result
 from tests.plain import recommend as all_pairs
 from tests.snapshots import delivered, dicts, tuples, write_snapshot
 from tracklake import jobs
-from tracklake.operators.cosine import Cells, nearest_items, nearest_to_queries
+from tracklake.operators.neighbors.cosine import Cells, nearest_items, nearest_to_queries
+from tracklake.operators.neighbors.sparse import most_overlapping, nearest_sparse
+from tracklake.operators.neighbors.tiles import group_copies, with_key
 from tracklake.operators.patterns import match_patterns, matches
-from tracklake.operators.sparse import most_overlapping, nearest_sparse
-from tracklake.operators.tiles import group_copies, with_key
 from tracklake.session import MAX_TILE_ROWS, small_frame
 
 
@@ -49,7 +49,7 @@ def test_a_pattern_of_many_wildcards_does_not_backtrack(spark):
     assert tuples(row.select(matches("text", "pattern"))) == [(False,)]
 
 
-@pytest.mark.parametrize("dimensions", [2, 24])
+@pytest.mark.parametrize("dimensions", [2, 24, 60])
 def test_exact_neighbours_among_copies_ties_and_zeros(tiled_spark, dimensions):
     rng = np.random.default_rng(0)
     matrix = rng.integers(-20, 21, (900, dimensions)).astype(float)
@@ -59,6 +59,17 @@ def test_exact_neighbours_among_copies_ties_and_zeros(tiled_spark, dimensions):
     assert tuples(nearest_items(items(tiled_spark, vectors), 4), "query_id", "place", "item_id") == expected
 
 
+@pytest.mark.parametrize("noise", [1e-4, 0.3, 30])
+def test_screening_long_vectors_loses_no_neighbour(spark, noise):
+    rng = np.random.default_rng(0)
+    themes = rng.normal(size=(100, 8)) @ rng.normal(size=(8, 96))
+    vectors = dict(enumerate((themes[rng.integers(100, size=2000)] + noise * rng.normal(size=(2000, 96))).tolist()))
+    found = tuples(nearest_items(items(spark, vectors), 5), "query_id", "place", "score")
+    assert [score for *_, score in found] == pytest.approx(
+        [hit[3] for hit in all_pairs.Space(vectors).near_each(5)], abs=2e-12
+    )
+
+
 def test_queries_see_past_their_exclusions_into_a_group_of_copies(tiled_spark):
     rng = np.random.default_rng(0)
     vectors = dict(enumerate([[1.0, 1.0, 0.0]] * 200 + rng.normal(size=(300, 3)).tolist()))

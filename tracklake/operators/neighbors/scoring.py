@@ -1,8 +1,8 @@
-"""What a task does with one tile of ``tracklake.operators.tiles``: score it in batches, and keep the best."""
+"""What a task does with one tile: score it in batches, and keep the best."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,30 +23,33 @@ _GROUPS_PER_HIT = 32
 _DENSE_SHARE = 1 / 256
 _DENSE_ELEMENTS = 256
 
-ScoreBatches = Iterable[tuple[slice, np.ndarray]]
+# Asker rows, candidate columns and scores, sorted by row and column. Contenders include each asker's best pairs.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+Contenders = Iterator[Pairs]
 
 
-def shortlisting(batches: Callable[[pa.Array, pa.Array], ScoreBatches], decimals: int):
-    """A tile function that gives each asker the ``wanted`` best ids scoring at least its ``floor``.
+def shortlisting(contenders: Callable[[pa.Array, pa.Array, np.ndarray, np.ndarray], Contenders], decimals: int):
+    """A tile function that gives each asker the ``wanted`` best ids, leaving out at will those below its ``floor``.
 
-    ``batches`` scores the askers' values against the candidates', which come in order of their lowest id. Scores
-    compare rounded to ``decimals``, and ties go to the lower id.
+    ``contenders`` takes the askers' values, the candidates' values in order of their lowest id, and the askers'
+    ``wanted`` and ``floor``. Scores compare rounded to ``decimals``, and ties go to the lower id.
     """
 
     def best_of_tile(askers: pa.Table, candidates: pa.Table) -> pa.Table:
         askers = askers.sort_by("wanted")
         candidates = candidates.take(pc.sort_indices(pc.list_element(candidates["ids"], 0)))
-        wanted, floor = askers["wanted"].to_numpy(), askers["floor"].to_numpy()
+        values = [side["value"].combine_chunks() for side in (askers, candidates)]
+        wanted = askers["wanted"].to_numpy()
         ids, copies = pc.list_flatten(candidates["ids"]).to_numpy(), list_lengths(candidates["ids"])
         first_id = np.cumsum(copies) - copies
         found = []
-        for batch, scores in batches(askers["value"].combine_chunks(), candidates["value"].combine_chunks()):
-            row, column, score = _leaders(scores, wanted[batch], floor[batch], decimals)
-            row += batch.start
+        for row, column, score in contenders(*values, wanted, askers["floor"].to_numpy()):
+            score = np.round(score, decimals) + 0.0
+            by_score = np.lexsort((-score, row))
+            column, score = column[by_score], score[by_score]
             taken = np.clip(wanted[row] - _surely_ahead(row, score, copies[column]), 0, copies[column])
             row, score, item = np.repeat(row, taken), np.repeat(score, taken), ids[spans(first_id[column], taken)]
-            order = np.lexsort((item, -score, row))
-            best = order[np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]]
+            best = np.lexsort((item, -score, row))[np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]]
             found.append((row[best], item[best], score[best]))
         row, item, score = (np.concatenate(part) for part in zip(*found))
         hits = pa.StructArray.from_arrays([-score, item], ["cost", "item_id"])
@@ -56,18 +59,24 @@ def shortlisting(batches: Callable[[pa.Array, pa.Array], ScoreBatches], decimals
     return best_of_tile
 
 
-def _leaders(scores: np.ndarray, wanted: np.ndarray, floor: np.ndarray, decimals: int):
-    """Row, column and rounded score of all entries that may be among their row's best, best first within a row."""
-    # The k-th best of the maxima of column groups is nearly the k-th best of all, never above it, and found faster.
-    most, (rows, columns) = wanted.max(), scores.shape
-    group = max(1, columns // (_GROUPS_PER_HIT * most))
+def leading(scores: np.ndarray, batch: slice, wanted: np.ndarray, floor: np.ndarray) -> Pairs:
+    """The contenders of a batch of askers whose scores are all computed."""
+    row, column = at_least(scores, np.maximum(kth_best(scores, wanted[batch].max()), floor[batch]) - _NEAR)
+    return row + batch.start, column, scores[row, column]
+
+
+def kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the k-th best score or one a little lower: the k-th best among the maxima of groups of columns."""
+    rows, columns = scores.shape
+    group = max(1, columns // (_GROUPS_PER_HIT * k))
     peaks = scores[:, : columns - columns % group].reshape(rows, group, -1).max(axis=1)
-    kth = max(peaks.shape[1] - most, 0)
-    cut = np.maximum(np.partition(peaks, kth, axis=1)[:, kth], floor) - _NEAR
-    row, column = np.divmod(np.flatnonzero(scores >= cut[:, None]), columns)
-    score = np.round(scores[row, column], decimals) + 0.0
-    order = np.lexsort((-score, row))
-    return row[order], column[order], score[order]
+    place = max(peaks.shape[1] - k, 0)
+    return np.partition(peaks, place, axis=1)[:, place]
+
+
+def at_least(scores: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the scores that reach their row's cut."""
+    return np.divmod(np.flatnonzero(scores >= cuts.astype(scores.dtype)[:, None]), scores.shape[1])
 
 
 def _surely_ahead(row: np.ndarray, score: np.ndarray, copies: np.ndarray) -> np.ndarray:

@@ -25,9 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import splittable, stack
-from tracklake.operators.ordering import serial_numbers, top_per_group
-from tracklake.operators.scoring import RANK_DECIMALS, ScoreBatches, SharedElements, batches_of, shortlisting
-from tracklake.operators.tiles import (
+from tracklake.operators.neighbors.scoring import (
+    RANK_DECIMALS,
+    Contenders,
+    SharedElements,
+    batches_of,
+    leading,
+    shortlisting,
+)
+from tracklake.operators.neighbors.tiles import (
     TileFunction,
     answer_queries,
     as_own_queries,
@@ -36,6 +42,7 @@ from tracklake.operators.tiles import (
     merge_hits,
     score_tiles,
 )
+from tracklake.operators.ordering import serial_numbers, top_per_group
 from tracklake.session import MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -62,7 +69,7 @@ def most_overlapping(items: DataFrame, k: int, partners_per_tile: float = JOINED
     measure = _Measure(
         lambda value: F.transform(value, lambda one: F.struct(one.alias("element"), F.lit(1.0).alias("weight"))),
         lambda own, theirs: F.size(F.array_intersect(own, theirs)),
-        shortlisting(_shared_counts, decimals=0),
+        shortlisting(_by_shared_count, decimals=0),
         unit_length=False,
     )
     return _best_partners(items, k, measure, partners_per_tile).withColumn("score", F.col("score").cast("bigint"))
@@ -78,7 +85,7 @@ def nearest_sparse(items: DataFrame, k: int, partners_per_tile: float = JOINED_P
         products = F.map_zip_with(F.map_from_entries(own), F.map_from_entries(theirs), lambda _, a, b: a * b)
         return F.aggregate(F.array_compact(F.map_values(products)), F.lit(0.0), lambda total, part: total + part)
 
-    measure = _Measure(F.col, dot, shortlisting(_dot_products, RANK_DECIMALS), unit_length=True)
+    measure = _Measure(F.col, dot, shortlisting(_by_dot_product, RANK_DECIMALS), unit_length=True)
     return _best_partners(items, k, measure, partners_per_tile)
 
 
@@ -160,13 +167,13 @@ def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure) -> Da
     )
 
 
-def _shared_counts(askers: pa.Array, candidates: pa.Array) -> ScoreBatches:
+def _by_shared_count(askers: pa.Array, candidates: pa.Array, wanted: np.ndarray, floor: np.ndarray) -> Contenders:
     shared = SharedElements(askers, candidates)
     # Counts tie in masses. A trace more for lower ids settles the ties, and is rounded away afterwards.
     id_bonus = np.linspace(1 + 100 * _TRACE, 1, len(candidates))
-    return ((batch, shared.products(batch) * id_bonus) for batch in batches_of(shared.work))
+    return (leading(shared.products(batch) * id_bonus, batch, wanted, floor) for batch in batches_of(shared.work))
 
 
-def _dot_products(askers: pa.Array, candidates: pa.Array) -> ScoreBatches:
+def _by_dot_product(askers: pa.Array, candidates: pa.Array, wanted: np.ndarray, floor: np.ndarray) -> Contenders:
     shared = SharedElements(askers, candidates)
-    return ((batch, shared.products(batch)) for batch in batches_of(shared.work))
+    return (leading(shared.products(batch), batch, wanted, floor) for batch in batches_of(shared.work))

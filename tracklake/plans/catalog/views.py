@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.lists import collect_in_order, empty_if_null, id_list, list_items, semicolon_list
 from tracklake.functions.values import each, nan_to_null, number
 from tracklake.operators.keyed import stack, with_counts
-from tracklake.plans.catalog.relations import (
-    artist_names_by,
-    has_favorites,
-    listed_genres,
-    named_links,
-    track_credits,
-)
+from tracklake.plans.catalog.relations import artist_names_by, has_favorites, listed_genres, named_links, track_credits
 from tracklake.sources.schemas import ARTIST_RANKS, ARTIST_SCORES, AUDIO_FEATURES, SONG_RANKS, SONG_SCORES
 from tracklake.sources.store import Store
 

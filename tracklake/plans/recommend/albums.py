@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import keywords
-from tracklake.operators.sparse import most_overlapping
+from tracklake.operators.neighbors.sparse import most_overlapping
 from tracklake.sources.store import Store
 
 RELATED_ALBUMS = 10

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tracklake.functions.lists import list_items, semicolon_list
 from tracklake.functions.vectors import fingerprint
 from tracklake.operators.keyed import splittable
+from tracklake.operators.neighbors.scoring import SharedElements, batches_of, list_lengths
+from tracklake.operators.neighbors.tiles import score_tiles
 from tracklake.operators.ordering import first_per_group
-from tracklake.operators.scoring import SharedElements, batches_of, list_lengths
-from tracklake.operators.tiles import score_tiles
 from tracklake.plans.ingest.user_loads import listener_rows
 from tracklake.session import as_lookup, in_parallel, materialize_measured, ship_with_tasks, spread
 from tracklake.sources.extract_layout import LISTENERS

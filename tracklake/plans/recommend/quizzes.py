@@ -159,8 +159,8 @@ def _seeds(store: Store, requests: DataFrame) -> DataFrame:
 def _random_tracks(store: Store, requests: DataFrame) -> tuple[FilteredTracks, DataFrame]:
     """For each request a quiz's worth of tracks that pass its filter (tier 2), and as many of all (tier 3).
 
-    That is enough: a tier is only drawn on when all of the tiers above are taken, and those leave room for as
-    many tracks as they can spoil of its draw.
+    That is enough. A lower tier is needed only if the higher ones hold fewer tracks than a quiz, and even if its
+    draw repeats every one of those, it still has as many others as are missing.
     """
     anything = requests.withColumns({name: F.lit(value) for name, value in NO_FILTER.items()})
     askers = stack([requests.withColumn("tier", F.lit(2)), anything.withColumn("tier", F.lit(3))])

@@ -2,5 +2,6 @@
 
 No watermark is used, so no row is too late: each job stores what it needs to correct itself, and its result does
 not depend on how the log is cut into batches or in which order these arrive. A job reads what has arrived and
-stops; run again on the same store, it goes on from there.
+stops; run again on the same store, it goes on from there. The other tables are the streams' fixed starting
+point, so streams should not share a store with batch jobs that change those tables.
 """
