@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.odd_platform import OddPlatform
-from tests.snapshots import write_snapshot
+from tests.snapshots import dicts, write_snapshot
+from tracklake import jobs
 from tracklake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_TILE_ROWS, build_session
 
 
@@ -16,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -56,3 +60,29 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")
+
+
+def _awaits_a_job(item):
+    return item.originalname == "test_result"
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_awaits_a_job)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_jobs(request):
+    """The future rows of the selected result tests.
+
+    A job on so few rows leaves most cores idle, so these jobs run beside all other tests, and are checked last.
+    """
+
+    def run(job_name, spark, data_dir):
+        return dicts(getattr(jobs, job_name)(spark, data_dir))
+
+    pool, futures = ThreadPoolExecutor(max_workers=3), {}
+    for item in filter(_awaits_a_job, request.session.items):
+        job_name, tables, session = case = tuple(map(item.callspec.getparam, ("job_name", "tables", "session")))
+        futures[case] = pool.submit(run, job_name, request.getfixturevalue(session), request.getfixturevalue(tables))
+    yield futures
+    pool.shutdown(cancel_futures=True)

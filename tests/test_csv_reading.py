@@ -3,12 +3,13 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.plain.reading import cells_of
 from tests.snapshots import delivered, tuples, write_snapshot
 from tracklake.plans.ingest.receiving import receive_delivery
-from tracklake.session import small_frame
+from tracklake.session import MAX_GROUP_ROWS, small_frame
 from tracklake.sources.deliveries import read_records
 from tracklake.sources.extracts import Extracts, split_cells
 from tracklake.sources.store import Store
@@ -39,7 +40,8 @@ def test_header_problems_and_rejects_name_file_record_and_reason(spark, tmp_path
     ]
 
 
-def test_files_are_cut_into_their_records_across_splits(any_spark, tmp_path):
+@pytest.mark.parametrize("max_group_rows", [3, 100_000])
+def test_files_are_cut_into_their_records_across_splits(spark, tmp_path, max_group_rows):
     rng = random.Random(0)
     cells = ["", "a", '"b,c"', '"line\nbreak"', '"two\r\n\nbreaks"', '"""\n"","""', '"\n"', 'stray"quote', "é🎸"]
     expected = []
@@ -49,11 +51,10 @@ def test_files_are_cut_into_their_records_across_splits(any_spark, tmp_path):
         expected += [(name, no, record) for no, record in enumerate(records)]
     (tmp_path / "readme.txt").write_text("not a table")
 
-    any_spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    try:
-        assert tuples(read_records(any_spark, str(tmp_path))) == expected
-    finally:
-        any_spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    session.conf.set(MAX_GROUP_ROWS.setting, max_group_rows)
+    assert tuples(read_records(session, str(tmp_path))) == expected
 
 
 def test_each_folder_becomes_one_delivery(spark, tmp_path, store_dir):
