@@ -57,13 +57,15 @@ def floors(merged: DataFrame) -> DataFrame:
 
 def answer_queries(queries: DataFrame, merged: DataFrame, k: int) -> DataFrame:
     """For each ``query_id``, the first ``k`` merged hits of its ``key`` that it has not ``excluded``, by ``place``."""
-    allowed = F.filter("hits", lambda hit: ~F.array_contains("excluded", hit["item_id"]))
+    allowed = F.slice(F.array_except("ids", "excluded"), 1, k)
+    cost = F.element_at("hits", F.array_position("ids", F.col("item_id")).cast("int"))["cost"]
     # An outer join keeps the queries where they lie; were they broadcast, one task would get all copies of a key.
     return (
         queries.select("query_id", "key", "excluded")
         .join(splittable(merged, ["key"]), "key", "left")
-        .select("query_id", F.posexplode(F.slice(allowed, 1, k)).alias("index", "hit"))
-        .selectExpr("query_id", "index + 1L AS place", "hit.item_id", "0 - hit.cost AS score")
+        .withColumn("ids", F.col("hits.item_id"))
+        .select("query_id", "ids", "hits", F.posexplode(allowed).alias("index", "item_id"))
+        .select("query_id", (F.col("index") + 1).cast("bigint").alias("place"), "item_id", (0 - cost).alias("score"))
     )
 
 

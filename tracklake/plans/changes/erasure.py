@@ -1,6 +1,6 @@
 """Remove users, tracks and playlists together with the rows that depend on them.
 
-Each job writes the rows it removed per table to ``<job>_removed``. The store never deletes files, so erased rows
+Each job counts the rows it removed per table in ``<job>_removed``. The store never deletes files, so erased rows
 stay in its superseded folders until those are purged; see ``Store.superseded``.
 """
 

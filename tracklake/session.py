@@ -17,24 +17,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that are fixed when a session starts.
+START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# Split a hot join key early, and even where that costs another shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+}
 
 
 @dataclass(frozen=True)
 class SizeLimit:
-    """A size at which an operator changes its method. It never changes a result."""
+    """A size at which an operator changes its method. It never changes an exact result."""
 
     setting: str
     default: int
@@ -50,14 +50,15 @@ MAX_BROADCAST_BYTES = SizeLimit("spark.tracklake.maxBroadcastBytes", 32 << 20)
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for; ``settings`` override them."""
-    builder = SparkSession.builder.appName("tracklake").config(map=SESSION_DEFAULTS | (settings or {}))
+    builder = SparkSession.builder.appName("tracklake").config(map=START_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def allow_skew_splitting(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even where that costs another shuffle, unless the session says otherwise."""
-    if spark.conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(SPLIT_SKEWED_JOINS, "true")
+    """Apply those of ``SKEW_SETTINGS`` that the session has not set itself."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -118,8 +119,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def broadcast_if_small(df: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Broadcast a frame if its measured size allows; otherwise leave it to a shuffled join."""
-    return F.broadcast(df) if size_in_bytes <= MAX_BROADCAST_BYTES.of(df.sparkSession) else df
+    """Broadcast a frame if its measured size allows; otherwise ask for a shuffled join.
+
+    Left to choose, Spark might broadcast the other side, whose size it underestimates after an explode.
+    """
+    return df.hint("broadcast" if size_in_bytes <= MAX_BROADCAST_BYTES.of(df.sparkSession) else "merge")
 
 
 def as_lookup(df: DataFrame) -> DataFrame:

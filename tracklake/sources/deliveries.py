@@ -24,7 +24,11 @@ _LINE_ORDER = ["block", "line"]
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``record_no`` and ``csv_record`` for all records of the ``*.csv`` files in a folder."""
+    """``file_name``, ``record_no`` and ``csv_record`` for all records of the ``*.csv`` files in a folder.
+
+    A quote that is never closed runs on to the next one, as in any CSV reader. The lines between then form one
+    broken record, which the jobs set aside with its text.
+    """
     texts = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
     opens = F.col("value").rlike(_ENDS_INSIDE_QUOTES)
     stays_open = F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.lists import empty_if_null
 from tracklake.functions.text import trimmed
 from tracklake.functions.values import constant
 from tracklake.session import broadcast_if_small, materialize, materialize_measured
@@ -101,12 +102,13 @@ class Extracts:
 
     def _classify(self, records: DataFrame) -> DataFrame:
         shapes = self.headers.select(*FILE, "header_records", F.size("names").cast("bigint").alias("column_count"))
-        split = records.withColumn("cells", split_cells(_record_text()))
+        # Were ``cells`` nullable, Spark would push a null check below this line and split every record twice.
+        split = records.withColumn("cells", empty_if_null(split_cells(_record_text())))
         kind = (
             F.when(F.col("header_records").isNull(), "unusable_header")
             .when(F.col("record_no").between(0, F.col("header_records") - 1), "header")
             .when(F.col("csv_record") == "", "empty")
-            .when(F.col("cells").isNull(), "broken")
+            .when(F.size("cells") == 0, "broken")
             .when(F.size("cells") > F.col("column_count"), "overlong")
             .otherwise("data")
         )
