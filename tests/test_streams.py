@@ -1,5 +1,6 @@
 """Streams that are stopped, resumed, and fed late and repeated rows."""
 
+import os
 import random
 from functools import partial
 
@@ -14,6 +15,7 @@ from tracklake.sources.store import Append
 from tracklake.streaming import runner
 from tracklake.streaming.runner import Feed, LiveTable, run_stream
 
+A_YEAR = 365 * 24 * 3600
 LOGS = {
     "stream_reaction_state": "reaction_log",
     "stream_favorite_counters": "reaction_log",
@@ -24,7 +26,10 @@ LOGS = {
 
 @pytest.fixture(scope="module")
 def resumed_results(spark, odd_dir, tmp_path_factory):
-    """Each stream's rows after two overlapping deliveries in random order, and a third run without news."""
+    """Each stream's rows after two overlapping deliveries in random order, and a third run without news.
+
+    The second delivery is a file that was written long before the first.
+    """
 
     def run(name, folder):
         rows = read_snapshot(odd_dir)[LOGS[name]]
@@ -32,7 +37,9 @@ def resumed_results(spark, odd_dir, tmp_path_factory):
         job = partial(getattr(jobs, name), spark, odd_dir, str(folder / "store"), Feed(str(folder / "inbox")))
         (folder / "inbox").mkdir()
         for no, delivery in enumerate([rows[: len(rows) * 2 // 3], rows[len(rows) // 3 :]]):
-            write_table(folder / "inbox" / f"{no}.parquet", LOGS[name], delivery)
+            file = folder / "inbox" / f"{no}.parquet"
+            write_table(file, LOGS[name], delivery)
+            os.utime(file, (0, file.stat().st_mtime - no * A_YEAR))
             job()
         return dicts(job())
 

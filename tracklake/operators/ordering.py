@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import as_column
@@ -132,7 +132,7 @@ def descending(order: Sequence[str]) -> list[Column]:
     return [F.desc(name) for name in order]
 
 
-def _earlier_rows(keys: Sequence[str], order: Order):
+def _earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

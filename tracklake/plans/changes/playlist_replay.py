@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.chains import disjoint_spans
 from tracklake.operators.keyed import flag_known, splittable, stack
-from tracklake.operators.ordering import has_hot_group, max_before, min_before, number_rows, running
+from tracklake.operators.ordering import Earlier, has_hot_group, max_before, min_before, number_rows, running
 from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import PLAYLIST
@@ -91,7 +91,7 @@ def _is(*kinds: str) -> Column:
     return F.col("request_kind").isin(*kinds) & F.col("flaw").isNull()
 
 
-def _next(*kinds: str):
+def _next(*kinds: str) -> Earlier:
     return min_before(F.when(_is(*kinds), F.col("step")))
 
 

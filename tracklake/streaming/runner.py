@@ -28,7 +28,7 @@ class Feed:
 
     ``inbox`` is a folder into which Parquet files of the log are delivered; by default the snapshot's log, if that
     is such a folder. Any other stored log is cut into files in the store first, since a batch cannot be less than
-    a file. The files that are waiting are read in about ``batches`` batches.
+    a file. A batch takes at most one in ``batches`` of the inbox's files.
     """
 
     inbox: str | None = None
@@ -49,7 +49,9 @@ def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callab
             store.commit(changes_of(batch), marks={name: batch_no})
 
     files_per_batch = max(1, math.ceil(len(_log_files(store, inbox)) / feed.batches))
-    stream = store.spark.readStream.schema(SCHEMAS[log]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    # By default Spark ignores a file that is a week older than the newest it has read.
+    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    stream = reader.schema(SCHEMAS[log]).parquet(inbox)
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
     if store.mark(name) is None:
