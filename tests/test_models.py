@@ -45,6 +45,12 @@ def test_no_cluster_stays_empty_even_if_the_summary_is_too_coarse(spark, distinc
     assert sorted(set(labels)) == list(range(min(5, distinct)))
 
 
+def test_an_absurdly_large_value_gets_a_cluster_of_its_own(spark):
+    points, labels = clustered(points_frame(spark, [[0, 0], [1, 0], [50, 0], [51, 0], [1e300, 0]]), 3)
+    assert points[-1, 0] == 1e300
+    assert labels[0] == labels[1] and labels[2] == labels[3] and len(set(labels)) == 3
+
+
 def test_components_ignore_constant_features_and_survive_huge_ones(spark):
     points = points_frame(spark, [[0.1, 1e200], [0.1, 3e200]])
     components = principal_components(points, XY)

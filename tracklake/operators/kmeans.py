@@ -20,6 +20,8 @@ SEED = 42
 MAX_ITERATIONS = 300
 # Iterations end once no more than this share of the points would still change cluster.
 SETTLED_SHARE = 0.005
+# Values further out count as this far, so that no square overflows.
+_FARTHEST = 1e30
 # The grids tried divide the widest feature's range by two to these powers; the fine ones are for far outliers.
 _GRID_LEVELS = [*range(1, 16), *range(16, 52, 2)]
 
@@ -29,13 +31,15 @@ def cluster(points: DataFrame, features: Sequence[str], k: int, summary_cells: i
 
     ``points`` is read several times, so it should be cheap to read.
     """
-    cells = _summary(points, features, summary_cells)
+    capped = {f"_{name}": F.greatest(F.least(name, F.lit(_FARTHEST)), F.lit(-_FARTHEST)) for name in features}
+    placed, axes = points.withColumns(capped), list(capped)
+    cells = _summary(placed, axes, summary_cells)
     if len(cells) == 0:
         return points.withColumn("cluster", F.lit(0).cast("bigint"))
     rng = np.random.default_rng(SEED)
     runs = [_weighted_kmeans(cells[:, :-1], cells[:, -1], k, rng) for _ in range(RESTARTS)]
     _, centers = min(runs, key=lambda run: run[0])
-    return _assigned(points, features, _settle(points, features, centers, k), "cluster").drop("_distances")
+    return _assigned(placed, axes, _settle(placed, axes, centers, k), "cluster").select(*points.columns, "cluster")
 
 
 def _summary(points: DataFrame, features: Sequence[str], limit: int) -> np.ndarray:

@@ -64,9 +64,8 @@ def cleaned_track_sheet(extracts: Extracts) -> DataFrame:
 def cleaned_genres(extracts: Extracts) -> DataFrame:
     listed = extracts.rows(layout.GENRE_LIST).withColumn("genre_id", integer("genre_id"))
     details = extracts.rows(layout.GENRE_DETAILS).withColumn("genre_id", integer("genre_id"))
-    paired = listed.join(
-        details.withColumnRenamed("record_no", "detail_record_no"), ["delivery_id", "genre_id"], "left"
-    )
+    details = details.withColumnRenamed("record_no", "detail_record_no")
+    paired = listed.join(details, ["delivery_id", "genre_id"], "left")
     return paired.withColumnRenamed("#tracks", "declared_tracks").select(
         *FILE_ORDER, "detail_record_no", "genre_id", "title", "top_level", "declared_tracks", "genre_parent_id",
         "genre_handle", "genre_color",

@@ -195,8 +195,7 @@ def personal_quizzes(spark: SparkSession, data_dir: str, store_dir: str | None =
     preferred = tracks.passing(requests.join(recommended, "user_id")).selectExpr("request_id", "track_id", "1 AS tier")
     offered = stack([preferred, drawn]).repartition("request_id")
     tiers = offered.groupBy("request_id", "track_id").agg(F.min("tier").cast("bigint").alias("tier"))
-    taken = top_per_group(
-        tiers, ["request_id"], ["tier", random_key("quiz", "request_id", "track_id")], QUIZ_TRACKS, "slot"
-    )
+    by_tier = ["tier", random_key("quiz", "request_id", "track_id")]
+    taken = top_per_group(tiers, ["request_id"], by_tier, QUIZ_TRACKS, "slot")
     shuffled = number_rows(taken, ["request_id"], [random_key("play", "request_id", "slot")], "play_order", hot=False)
     return shuffled.select("request_id", "slot", "tier", "track_id", "play_order")

@@ -56,9 +56,8 @@ def statistics_report(spark: SparkSession, data_dir: str, store_dir: str | None
     store.commit(_chart_tables(store, delivered))
 
     sources = {name: store.read(name) for name in ("tracks", "albums", "track_audio")} | {RAW_TRACKS: delivered}
-    charts = small_frame(
-        spark, [(chart, source) for chart, (source, _, _) in CHARTS.items()], "chart string, source string"
-    )
+    chart_sources = [(chart, source) for chart, (source, _, _) in CHARTS.items()]
+    charts = small_frame(spark, chart_sources, "chart string, source string")
     used = stack(
         store.read(table).select(F.lit(chart).alias("chart"), F.col(column).alias("rows"))
         for chart, (_, table, column) in CHARTS.items()
