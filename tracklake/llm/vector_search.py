@@ -177,7 +177,9 @@ def _search(index: VectorIndex, asking: DataFrame, visits: int, k: int) -> DataF
         .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
     )
     visitors = visitors.join(lanes, "shard").withColumn("lane", _drawn_below("lanes"))
-    left, right = (spread(side.drop("lanes"), "shard", "lane").groupBy("shard", "lane") for side in (visitors, filed))
+    # Both sides hold columns of ``lanes``; ``toDF`` gives each its own, which a cogroup needs.
+    tile = ["shard", "lane"]
+    left, right = (spread(side.toDF(*side.columns), *tile).groupBy(*tile) for side in (visitors, filed))
     return left.cogroup(right).applyInArrow(score_tile, _SCORED)
 
 
