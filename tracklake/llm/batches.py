@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -33,6 +36,19 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    value: object
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def per_worker(spark: SparkSession, value: object) -> Broadcast:
+    """Share an object of bounded size, so that the tasks of one Python worker use one copy, and all it remembers."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Halve batches until each has at most ``size`` bytes, a row counting as 1 KB at least, or is one whole row."""
     for batch in batches:
@@ -52,8 +68,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns that the schema text ``added`` declares; ``compute`` makes them from slices of ``source``.
 
-    They replace columns of the same names. All others stay, except those in ``drop``. Nothing is shuffled, and
-    each task works on its own copy of ``compute``.
+    They replace columns of the same names. All others stay, except those in ``drop``. Nothing is shuffled.
     """
     new = StructType.fromDDL(added)
     new_types = [to_arrow_type(field.dataType) for field in new]

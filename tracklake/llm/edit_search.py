@@ -176,8 +176,11 @@ class PassageIndex:
             passage = self._passages[number].tolist()
             first = max(starts[run[0]] - len(passage), texts.offsets[text])
             stretch = texts.values[first : min(starts[run[-1]] + 2 * len(passage), texts.offsets[text + 1])].tolist()
+            budget = edit_budget(len(passage), self._edit_share)
+            if len(set(passage).difference(stretch)) > budget:
+                continue
             edits, end = closest_ending(passage, stretch)
-            if edits <= edit_budget(len(passage), self._edit_share):
+            if edits <= budget:
                 _, length = closest_ending(passage[::-1], stretch[max(end - 2 * len(passage), 0) : end][::-1])
                 yield Match(text, number, first + end - length, first + end, edits)
 

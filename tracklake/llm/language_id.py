@@ -164,19 +164,19 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _draw_examples(docs: DataFrame, max_examples: int) -> DataFrame:
-    """The profiles of each language's texts with the lowest hashes. Only about twice as many are ever shuffled."""
+    """The profiles of each language's texts with the lowest hashes. No text is shuffled to find them."""
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     labelled = labelled.filter((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
-    lowest = top_per_group(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], 2 * max_examples)
+    lowest = top_per_group(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples)
     # The fit refuses this many languages, so the limit only bounds the broadcast.
     bounds = lowest.groupBy("lang").agg(F.max("draw").alias("bound")).limit(_MAX_MACHINES + 2)
     drawn = labelled.join(F.broadcast(materialize(bounds)), "lang").filter(F.col("draw") <= F.col("bound"))
 
     def describe(texts: pa.Array) -> list:
         profiles, has_letter = _profiles(texts)
-        return [as_lists(profiles.astype(np.float32)), has_letter]
+        return [[profile.tobytes() for profile in profiles.astype(np.float16)], has_letter]
 
-    described = annotate(drawn, valid_text(), describe, "profile array<float>, usable boolean", drop=["text", "bound"])
+    described = annotate(drawn, valid_text(), describe, "profile binary, usable boolean", drop=["text", "bound"])
     return materialize(described.filter("usable").dropDuplicates(["lang", "draw"]), as_table=True)
 
 
@@ -199,7 +199,8 @@ def _train_machines(
 
     def train(table: pa.Table) -> pa.Table:
         table = table.sort_by([("sign", "ascending"), ("place", "ascending")])
-        weights = fit_machine(as_matrix(table["profile"]), table["sign"].to_numpy(), cost)
+        profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.float16).reshape(len(table), -1)
+        weights = fit_machine(profiles.astype(np.float32), table["sign"].to_numpy(), cost)
         return pa.table({"duel": table["duel"][:1], "weights": as_lists(weights[None])})
 
     rows = spread(examples.join(chosen, ["lang", "draw"]).select("duel", "sign", "place", "profile"), "duel")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tracklake.llm.arrays import Ragged
-from tracklake.llm.batches import SLICE_BYTES, annotate, valid_text
+from tracklake.llm.batches import SLICE_BYTES, annotate, per_worker, valid_text
 from tracklake.llm.texts import WordMemo, code_points, utf8_bytes
 from tracklake.llm.viterbi import NO_PIECE, PieceTable, spell_out_unknowns
 
@@ -87,9 +87,10 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids. Of paths with equal scores, the one with the longer last piece wins. Every row
     gives one row, and columns of the two names are replaced.
     """
+    shared_model = per_worker(docs.sparkSession, model)
 
     def encode(texts: pa.Array) -> list:
-        ids = model.encode(texts)
+        ids = shared_model.value.encode(texts)
         return [ids.to_arrow(), ids.sizes]
 
     return annotate(docs, valid_text(), encode, "piece_ids array<int>, n_pieces long", slice_bytes=4 * SLICE_BYTES)

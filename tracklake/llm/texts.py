@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tracklake.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_MEMO_BYTES = 16 << 20
+_MEMO_BYTES = 24 << 20
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
-from tracklake.llm.batches import SLICE_BYTES, Batches, slices, valid_text
+from tracklake.llm.batches import SLICE_BYTES, Batches, per_worker, slices, valid_text
 from tracklake.llm.tokenizing import TextEncoder
 from tracklake.session import parallelism, small_frame
 from tracklake.sources import files
@@ -57,6 +57,7 @@ def write_token_files(
     if files.glob(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus.")
     token_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
+    shared_encoder = per_worker(spark, encoder)
 
     def write_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
         parts = slices(batches, 4 * SLICE_BYTES)
@@ -71,7 +72,7 @@ def write_token_files(
             token_file, offset_file, id_file = map(opened.enter_context, streams)
             offset_file.write(np.zeros(1, "<u8"))
             for batch in chain([first], parts):
-                ids = encoder.encode(batch["text"]).ending_in(end_id)
+                ids = shared_encoder.value.encode(batch["text"]).ending_in(end_id)
                 token_file.write(ids.values.astype(f"<u{token_bytes}"))
                 offset_file.write((tokens + ids.offsets[1:]).astype("<u8"))
                 id_file.write(batch["doc_id"].fill_null(_NULL_ID).to_numpy().astype("<i8"))
@@ -80,7 +81,8 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([row])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
-    ordered = rows.repartitionByRange(shards or parallelism(spark), "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    order = ["doc_id", "tie"]
+    ordered = rows.repartitionByRange(shards or parallelism(spark), *order).sortWithinPartitions(*order)
     written = sorted(ordered.select("doc_id", valid_text()).mapInArrow(write_shard, _SHARD).collect())
     bases = accumulate((shard.tokens for shard in written), initial=0)
     manifest = small_frame(spark, [(*shard, base) for shard, base in zip(written, bases)], _MANIFEST)

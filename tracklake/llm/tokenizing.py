@@ -25,44 +25,75 @@ _BYTE_KINDS = bytes(
 )
 
 
+def _opens_with_space(data: Ragged, kinds: np.ndarray) -> np.ndarray:
+    """The spaces that are followed, in their text, by something other than white space."""
+    opens = (data.values == ord(" ")) & (np.roll(kinds, -1) & _NOT_SPACE > 0)
+    opens[data.offsets[1:][data.sizes > 0] - 1] = False
+    return opens
+
+
+def _kinds(data: Ragged) -> np.ndarray:
+    return np.frombuffer(data.values.tobytes().translate(_BYTE_KINDS), np.uint8)
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer never merges across the start of a word, so its texts are cut there and the library is asked
-    once per distinct word, which is several times faster. Other tokenizers are asked text by text.
+    A byte-level tokenizer never merges across the start or the end of a word, so its texts are cut there and the
+    library sees each distinct word once, which is several times faster. Other tokenizers are asked text by text.
     """
 
     def __init__(self, path: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.largest_id = max(tokenizer.get_vocab().values())
+        vocabulary = tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        splitter = tokenizer.pre_tokenizer
-        plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        self._memo = WordMemo(self._encode_words) if plain and tokenizer.normalizer is None else None
+        self._memo = WordMemo(self._encode_words) if self._keeps_words_apart(vocabulary) else None
+
+    def _keeps_words_apart(self, vocabulary: dict[str, int]) -> bool:
+        splitter = self._tokenizer.pre_tokenizer
+        return (
+            isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and self._tokenizer.normalizer is None
+            and vocabulary.keys() >= set(splitter.alphabet())
+            and " " not in "".join(self._added)
+        )
 
     def encode(self, texts: pa.Array) -> Ragged:
         """A null text has no ids."""
         if self._memo is None:
-            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-            return Ragged.from_lists([encoding.ids for encoding in encodings], np.int32)
+            return self._ask_library(texts.fill_null("").to_pylist())
         data = utf8_bytes(texts)
-        kinds = np.frombuffer(data.values.tobytes().translate(_BYTE_KINDS), np.uint8)
-        before_word = (data.values == ord(" ")) & (np.roll(kinds, -1) & _NOT_SPACE > 0)
-        before_word[data.offsets[1:][data.sizes > 0] - 1] = False
-        starts_word = before_word | ((kinds & _PUNCTUATION > 0) & (np.roll(kinds, 1) & _LETTER > 0))
-        # An added token is found before the text is split, so a text that holds one stays whole.
-        for token in self._added:
-            for row in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                starts_word[data.offsets[row] : data.offsets[row + 1]] = False
+        kinds = _kinds(data)
+        starts_word = _opens_with_space(data, kinds) | ((kinds & _PUNCTUATION > 0) & (np.roll(kinds, 1) & _LETTER > 0))
+        for row in np.flatnonzero(self._hold_added_token(texts)):
+            starts_word[data.offsets[row] : data.offsets[row + 1]] = False
         return self._memo.encode(data, starts_word)
 
+    def _hold_added_token(self, texts: pa.Array) -> np.ndarray:
+        """An added token is found before a text is split, so a text that holds one stays whole."""
+        holds = np.zeros(len(texts), bool)
+        for token in self._added:
+            holds[pc.indices_nonzero(pc.match_substring_regex(texts, rf"\Q{token}\E")).to_numpy()] = True
+        return holds
+
     def _encode_words(self, words: pa.Array) -> Ragged:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            part = words[start : start + _WORDS_AT_ONCE].to_pylist()
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(sizes)))
+        """Words that open with a space may follow any other, so they are encoded in runs and told apart by length."""
+        data = utf8_bytes(words)
+        in_runs = _opens_with_space(data, _kinds(data))[data.offsets[:-1]] & ~self._hold_added_token(words)
+        listed = words.filter(in_runs).to_pylist()
+        runs = ["".join(listed[start : start + _WORDS_AT_ONCE]) for start in range(0, len(listed), _WORDS_AT_ONCE)]
+        run_ids, alone = self._ask_library(runs).values, self._ask_library(words.filter(~in_runs).to_pylist())
+        word_starts = np.searchsorted(offsets_of(self._token_bytes[run_ids]), offsets_of(data.sizes[in_runs])[:-1])
+        ids = Ragged(np.append(run_ids, alone.values), np.append(word_starts, alone.offsets + len(run_ids)))
+        return ids.take(np.where(in_runs, np.cumsum(in_runs), len(listed) + np.cumsum(~in_runs)) - 1)
+
+    def _ask_library(self, texts: list[str]) -> Ragged:
+        # One text a call, since the library would spread a longer batch over cores that belong to other tasks.
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+        return Ragged.from_lists([encoding.ids for (encoding,) in encodings], np.int32)
