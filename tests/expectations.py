@@ -162,19 +162,3 @@ def tag_album_keywords(rows, tables):
         assert [] not in (row["keynames"], row["keynouns"])
         assert all(word in text for name in row["keynames"] or [] for word in name.split())
         assert all(noun in text.lower() for noun in row["keynouns"] or [])
-
-
-@law
-def generate_listener_panel(rows, tables):
-    titles, languages = defaultdict(set), defaultdict(set)
-    for track in tables["tracks"]:
-        titles[track["track_genre_top"]].add(track["track_title"])
-        languages[track["track_title"]].add((track["track_language_code"] or "").strip().upper())
-    assert sorted(_column(rows, "user_id")) == list(range(1, len(tables["accounts"]) + 1))
-    for row in rows:
-        heard = set(row["listened_tracks"])
-        assert 1 <= len(row["genres"]) <= 3 and len(heard) <= 3 * len(row["genres"])
-        assert all(titles[genre] & heard for genre in row["genres"])
-        assert heard <= set().union(*[titles[genre] for genre in row["genres"]])
-        assert set(row["languages"]) <= set().union(*[languages[title] for title in heard])
-        assert 16 <= row["user_age"] <= 60 and 1 <= len(set(row["platforms"])) == len(row["platforms"]) <= 3

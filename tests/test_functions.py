@@ -38,9 +38,6 @@ CASES = {
     "clock_text": (lambda cell: values.clock_text(values.integer(cell)), {"65": "1:05", "3725": "62:05", "-1": None}),
     "id_list": (lists.id_list, {"1, 2,x,,1,3.0,4 5": [1, 2, 1], None: []}),
     "list_items": (lists.list_items, {"['a', \"l'b, c\",'']": ["a", "l'b, c", ""], "['a'": [], "[a]": [], None: []}),
-    "list_text": (
-        lambda cell: lists.list_text(lists.list_items(cell)), {"['a',\"l'b\"]": "['a', \"l'b\"]", None: "[]"}
-    ),
     "semicolon_list": (lists.semicolon_list, {"a;; b": ["a", " b"], None: []}),
     "flatten_list_text": (lists.flatten_list_text, {"['Rock', 'Pop']": "Rock,Pop", "[]": "", " [x] ": "[x]", "[": "["}),
     "lowest_age": (answers.lowest_age, {"18–25 ans": 18, "moins de 18": 18, "": None}),

@@ -106,17 +106,6 @@ def test_the_strict_export_quotes_only_what_needs_it(spark, tmp_path, store_dir)
     assert text.splitlines()[1] == '1,1,1,763,"a,""b"""' + "," * 11
 
 
-def test_a_generated_panel_loads_as_a_listener_file(spark, sample_dir, tmp_path, store_dir):
-    panel = jobs.generate_listener_panel(spark, sample_dir, store_dir, size=50)
-    texts = csv_text(Store(spark, sample_dir, store_dir), "synthetic_listeners")
-    records = [
-        row for no, text in enumerate(texts) for row in delivered("listeners.csv", *text.split("\n"), delivery_id=no)
-    ]
-    loaded = jobs.load_listener_panel(spark, write_snapshot(tmp_path / "data", extract_records=records))
-    assert panel.count() == 50
-    assert same_rows(loaded, panel.select(*loaded.columns))
-
-
 def test_a_rebuild_skips_the_dependants_of_a_failure_and_resumes(spark, odd_dir, empty_dir, store_dir):
     def failing(*_):
         raise OSError("disk full")

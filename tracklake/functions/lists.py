@@ -30,16 +30,6 @@ def list_items(text: Column | str) -> Column:
     return F.regexp_extract_all(well_formed, F.lit("(?s)(['\"])(.*?)\\1"), 2)
 
 
-def list_text(items: Column | str) -> Column:
-    """The text that ``list_items`` reads. It has no escapes, so in an item with both quotes, all become single."""
-
-    def quoted(item: Column) -> Column:
-        in_double = F.concat(F.lit('"'), F.translate(item, '"', "'"), F.lit('"'))
-        return F.when(item.contains("'"), in_double).otherwise(F.concat(F.lit("'"), item, F.lit("'")))
-
-    return F.concat(F.lit("["), F.array_join(F.transform(items, quoted), ", "), F.lit("]"))
-
-
 def semicolon_list(text: Column | str) -> Column:
     """The non-empty pieces between semicolons, untrimmed."""
     return F.array_remove(F.split(null_to_empty(text), ";"), "")

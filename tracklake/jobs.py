@@ -64,7 +64,6 @@ from tracklake.plans.ingest.user_loads import load_listener_panel, load_survey_p
 from tracklake.plans.recommend.albums import related_albums
 from tracklake.plans.recommend.artists import recommend_artists_for_users, similar_artists, similar_artists_from_text
 from tracklake.plans.recommend.listeners import nearest_listener_tracks
-from tracklake.plans.recommend.panel import generate_listener_panel
 from tracklake.plans.recommend.playlists import auto_playlists
 from tracklake.plans.recommend.popular import top_titles_by_listed_genre, top_titles_by_main_genre
 from tracklake.plans.recommend.quizzes import personal_quizzes, quiz_filter_matches
@@ -130,7 +129,6 @@ __all__ = [
     "extract_album_keywords",
     "favorite_counters",
     "favorite_track_lists",
-    "generate_listener_panel",
     "genre_share_by_decade",
     "genre_track_lists",
     "genre_tree_rollup",
