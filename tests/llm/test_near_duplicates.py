@@ -81,7 +81,7 @@ def test_texts_that_share_only_a_passage_do_not_meet_across_blocks(strained_spar
     passage = invented_words(rng, 60)
     rows = [(key, " ".join(passage + invented_words(rng, 20))) for key in range(200)]
     assert near_duplicate_groups(documents(strained_spark, rows)).filter("kept").count() == 200
-    assert seats[0] < 4 * 200 and seats[1] == 0
+    assert 0 < seats[0] < Similarity().bands * 200 and seats[1] == 0
 
 
 @pytest.mark.parametrize("elements", [5, 50, 2000])
