@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.session import MAX_GROUP_ROWS, as_lookup
+
 
 def stack(frames: Iterable[DataFrame | None]) -> DataFrame:
     """All rows of the frames that exist. Columns go by name and are null where a frame lacks them."""
@@ -38,6 +40,24 @@ def without(df: DataFrame, table: DataFrame | None, keys: Sequence[str]) -> Data
     return df if table is None else df.join(table.select(*keys), list(keys), "left_anti").select(*df.columns)
 
 
+def among(df: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key ``table`` holds, with the columns in their order."""
+    return df.join(table.select(*keys), list(keys), "left_semi").select(*df.columns)
+
+
+def salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
+    """An inner join that deals the rows of each hot key of ``df`` over as many tasks as they need, by column ``salt``.
+
+    Spark finds a hot key by its compressed bytes, and so overlooks one whose rows are narrow and alike.
+    """
+    lanes = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(df.sparkSession)).alias("_lanes")
+    hot = as_lookup(df.groupBy(*keys).agg(lanes).filter("_lanes > 1"))
+    left, right = (side.join(hot, list(keys), "left").fillna(1, "_lanes") for side in (df, table))
+    left = left.withColumn("_lane", F.pmod(F.xxhash64(salt), "_lanes"))
+    right = right.withColumn("_lane", F.explode(F.expr("sequence(0L, _lanes - 1)")))
+    return left.join(right, [*keys, "_lane"]).drop("_lanes", "_lane")
+
+
 def update_columns(table: DataFrame, updates: DataFrame, keys: Sequence[str], insert: bool = False) -> DataFrame:
     """Give the rows that ``updates`` names its values, nulls included, and leave all else as it is.
 

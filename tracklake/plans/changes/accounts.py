@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import id_list_text
-from tracklake.operators.keyed import flag_known, stack, update_columns, with_counts, without
+from tracklake.operators.keyed import among, flag_known, stack, update_columns, with_counts, without
 from tracklake.operators.ordering import has_hot_group, last_per_group, max_before, running
 from tracklake.plans.catalog.relations import FAVORITE_LISTS
-from tracklake.plans.changes.ledger import Ledger
+from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, Ledger, refuse_after, replacing
 from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import USER
@@ -28,14 +28,21 @@ PATCH_FIELDS = [
 ADMIN_ONLY_FIELDS = ["user_mail", "user_phonenumber"]
 ASSIGNABLE_ROLES = ["admin", "user"]
 MODERATION_KINDS = ["role_set", "ban", "unban", "user_delete"]
+SAVED_IDS = ["track_ids", "artist_ids", "genre_ids"]
 
+MODERATED = Ledger("applied_moderation_requests", "request_id", USER, ["user_status"])
 
-def _with_parties(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the target's ``stored_status``, whether it ``has_account``, and whether the request is ``from_super``."""
-    statuses = accounts.selectExpr("user_id", "user_status AS stored_status", "true AS has_account")
+
+def with_requester(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add whether a request is ``from_super``: from a super administrator."""
     supers = accounts.filter(F.col("user_status") == "super_admin").selectExpr("user_id AS requester_id")
-    targeted = requests.join(statuses, USER, "left").fillna(False, "has_account")
-    return flag_known(targeted, supers, ["requester_id"], "from_super")
+    return flag_known(requests, supers, ["requester_id"], "from_super")
+
+
+def with_target(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the target's ``stored_status``, and whether it ``has_account``."""
+    statuses = accounts.selectExpr("user_id", "user_status AS stored_status", "true AS has_account")
+    return requests.join(statuses, USER, "left").fillna(False, "has_account")
 
 
 def _stamped(value: Column, condition: Column) -> Column:
@@ -43,6 +50,40 @@ def _stamped(value: Column, condition: Column) -> Column:
     return F.when(condition, F.struct(*REQUEST_ORDER, value.alias("value")))
 
 
+def latest_saves(saves: DataFrame) -> DataFrame:
+    """Each saving user's three favourite lists, as accounts keep them."""
+    lists = [id_list_text(ids).alias(name) for ids, name in zip(SAVED_IDS, FAVORITE_LISTS)]
+    return last_per_group(saves, USER, REQUEST_ORDER).select(*USER, *lists)
+
+
+def _patch_values() -> dict[str, Column]:
+    own, patch = F.col("requester_id").eqNullSafe(F.col("user_id")), F.col("patch")
+    return {name: F.when(~own, patch[name]) if name in ADMIN_ONLY_FIELDS else patch[name] for name in PATCH_FIELDS}
+
+
+def judge_patches(patches: DataFrame) -> DataFrame:
+    """From patches ``with_requester`` and ``with_target``: each with the ``reason`` for refusing it, if any."""
+    own = F.col("requester_id").eqNullSafe(F.col("user_id"))
+    reason = (
+        F.when(~F.col("has_account"), "unknown_user")
+        .when(~own & F.col("stored_status").isin("admin", "super_admin") & ~F.col("from_super"), "needs_super_admin")
+        .when(F.least(*[value.isNull() for value in _patch_values().values()]), "empty_patch")
+    )
+    return patches.select(*REQUEST_ORDER, "request_kind", *USER, "requester_id", "patch", reason.alias("reason"))
+
+
+def patched(accounts: DataFrame, judged: DataFrame) -> DataFrame:
+    """The accounts with each field's latest accepted value, and the number of ``patches_applied``."""
+    values = _patch_values().items()
+    latest = [F.max(_stamped(value, value.isNotNull()))["value"].alias(f"new_{name}") for name, value in values]
+    merged = judged.filter(F.col("reason").isNull()).groupBy(*USER).agg(F.count("*").alias("patches_applied"), *latest)
+    return (
+        accounts.join(materialize(merged), USER, "left")
+        .withColumns({name: F.coalesce(f"new_{name}", name) for name in PATCH_FIELDS})
+        .fillna(0, "patches_applied")
+    )
+
+
 def upsert_favorites(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace each user's three favourite lists with those of their latest save, and return all accounts' lists.
 
@@ -50,13 +91,9 @@ def upsert_favorites(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store(spark, data_dir, store_dir)
     accounts = store.read("accounts")
-    arguments = ["track_ids", "artist_ids", "genre_ids"]
-    saves = materialize(distinct_requests(store.read("request_log"), ["favorites_save"], [*USER, *arguments]))
-    lists = [id_list_text(ids).alias(name) for ids, name in zip(arguments, FAVORITE_LISTS)]
-    latest = last_per_group(saves, USER, REQUEST_ORDER).select(*USER, *lists)
-    store.commit(
-        {"accounts": update_columns(accounts, latest, USER), "rejected_favorite_saves": without(saves, accounts, USER)}
-    )
+    saves = materialize(distinct_requests(store.read("request_log"), ["favorites_save"], [*USER, *SAVED_IDS]))
+    merged = update_columns(accounts, latest_saves(saves), USER)
+    store.commit({"accounts": merged, "rejected_favorite_saves": without(saves, accounts, USER)})
     return with_counts(store.read("accounts"), saves, USER, "saves").select(*USER, "saves", *FAVORITE_LISTS)
 
 
@@ -69,38 +106,23 @@ def merge_profile_patches(spark: SparkSession, data_dir: str, store_dir: str | N
     store = Store(spark, data_dir, store_dir)
     accounts = store.read("accounts")
     requests = distinct_requests(store.read("request_log"), ["profile_patch"], [*USER, "requester_id", "patch"])
-    own = F.col("requester_id").eqNullSafe(F.col("user_id"))
-    patch = F.col("patch")
-    fields = {name: F.when(~own, patch[name]) if name in ADMIN_ONLY_FIELDS else patch[name] for name in PATCH_FIELDS}
-    rejection = (
-        F.when(~F.col("has_account"), "unknown_user")
-        .when(~own & F.col("stored_status").isin("admin", "super_admin") & ~F.col("from_super"), "needs_super_admin")
-        .when(F.least(*[value.isNull() for value in fields.values()]), "empty_patch")
-    )
-    judged = materialize(_with_parties(requests, accounts).select(*requests.columns, rejection.alias("reason")))
-
-    latest = [F.max(_stamped(value, value.isNotNull()))["value"].alias(f"new_{name}") for name, value in fields.items()]
-    patched = judged.filter(F.col("reason").isNull()).groupBy(*USER).agg(F.count("*").alias("patches_applied"), *latest)
-    merged = (
-        accounts.join(materialize(patched), USER, "left")
-        .withColumns({name: F.coalesce(f"new_{name}", name) for name in PATCH_FIELDS})
-        .fillna(0, "patches_applied")
-    )
+    judged = materialize(judge_patches(with_target(with_requester(requests, accounts), accounts)))
+    merged = patched(accounts, judged)
     store.commit(
         {"accounts": merged.select(*accounts.columns), "rejected_profile_patches": judged.dropna(subset="reason")}
     )
     return merged.select(*USER, "user_age", "patches_applied", *PATCH_FIELDS[1:])
 
 
-def decide_moderation(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each request with its ``decision`` and the target's ``status_after``.
+def decide_moderation(requests: DataFrame, accounts: DataFrame, *kept: str) -> DataFrame:
+    """From requests ``with_requester``: each one's ``decision``, its target's ``status_after``, and ``kept`` columns.
 
     Nobody becomes or stops being a super administrator, so the only state a decision needs is whether the target
     is an administrator, or deleted, by then. The first is told by the latest earlier request that settles it
     whatever went before: one that cannot be refused, or any promotion, since a refused promotion means that the
     target was an administrator already.
     """
-    parties, measured = materialize_measured(_with_parties(requests, accounts))
+    parties, measured = materialize_measured(with_target(requests, accounts))
     kind, stored_status = F.col("request_kind"), F.col("stored_status")
     invalid = (kind == "role_set") & ~F.coalesce(F.col("user_role").isin(ASSIGNABLE_ROLES), F.lit(False))
     gives = F.when(kind == "role_set", F.col("user_role")).when(kind == "ban", "banned").when(kind == "unban", "user")
@@ -128,23 +150,29 @@ def decide_moderation(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         .otherwise("needs_super_admin")
     )
     status_after = F.when(gone, None).when(F.col("allowed"), gives).otherwise(F.coalesce("given.value", stored_status))
-    return traced.select(*REQUEST_ORDER, *USER, kind, decision.alias("decision"), status_after.alias("status_after"))
+    outcome = [decision.alias("decision"), status_after.alias("status_after")]
+    return traced.select(*REQUEST_ORDER, *USER, kind, *outcome, *kept)
 
 
 def moderate_accounts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Decide role changes, bans, unbans and deletions in order, apply the accepted ones, and return the decisions.
 
     Super administrators cannot be touched, and only they can demote, ban or delete an administrator. Decisions
-    are kept in ``moderation_decisions``, and a rerun decides only requests that are not there yet.
+    are kept in ``moderation_decisions``. A rerun decides, and returns, only the requests of users who have new ones.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "moderate_accounts", ALL_REQUEST_DECISIONS)
     accounts = store.read("accounts")
-    ledger = Ledger("moderation_decisions", "request_id")
     requests = distinct_requests(store.read("request_log"), MODERATION_KINDS, [*USER, "requester_id", "user_role"])
-    decisions = materialize(decide_moderation(ledger.pending(store, requests), accounts))
-    final = last_per_group(decisions.filter(F.col("decision") == "accepted"), USER, REQUEST_ORDER).select(
-        *USER, F.col("status_after").alias("user_status"), (F.col("request_kind") == "user_delete").alias("deleted")
-    )
-    remaining = update_columns(accounts, final, USER).filter(~F.col("deleted").eqNullSafe(True)).drop("deleted")
-    store.commit({"accounts": remaining} | ledger.record(decisions))
+    backlog = MODERATED.backlog(store, with_requester(MODERATED.pending(store, requests), accounts), accounts)
+    decisions = materialize(decide_moderation(backlog.rows, backlog.start))
+    final = last_per_group(decisions, USER, REQUEST_ORDER).select(*USER, F.col("status_after").alias("user_status"))
+    deleted = decisions.filter((F.col("decision") == "accepted") & (F.col("request_kind") == "user_delete"))
+    # A late promotion can overturn a deletion, so deleted accounts that have requests to decide come back first.
+    restored = stack([accounts, without(among(backlog.start, backlog.touched, USER), accounts, USER)])
+    changes = {
+        "accounts": without(update_columns(restored, final, USER), deleted, USER),
+        "moderation_decisions": replacing(store, "moderation_decisions", decisions, decisions.select("request_id")),
+    }
+    store.commit(changes | backlog.record(store, changes["accounts"]))
     return decisions.drop("requested_at")

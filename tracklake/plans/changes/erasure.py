@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.lists import id_list, id_list_text
-from tracklake.operators.keyed import row_counts, update_columns, with_counts, without
+from tracklake.functions.lists import collect_in_order, id_list, id_list_text
+from tracklake.operators.keyed import among, flag_known, row_counts, update_columns, with_counts, without
 from tracklake.plans.catalog.relations import has_favorites, is_liked_list
+from tracklake.plans.changes.accounts import MODERATED
 from tracklake.plans.changes.playlists import playlist_changes
+from tracklake.plans.changes.quizzes import QUIZ
+from tracklake.plans.changes.track_lists import IN_FAVORITE_LISTS, IN_LIKED_LISTS
 from tracklake.session import as_lookup, materialize
 from tracklake.sources.requests import of_kind
 from tracklake.sources.schemas import PLAYLIST, TRACK, USER
@@ -20,12 +23,21 @@ from tracklake.sources.store import Changes, Store
 
 # The tables that hold rows about each kind of thing. Those that no job has written yet are passed over.
 REACTION_TABLES = ["reaction_log", "reaction_state", "live_reaction_state"]
-USER_TABLES = ["accounts", *REACTION_TABLES, "rejected_reactions", "live_rejected_reactions"]
+USER_TABLES = [
+    "accounts",
+    *REACTION_TABLES,
+    "rejected_reactions",
+    "live_rejected_reactions",
+    *IN_LIKED_LISTS.tables,
+    *IN_FAVORITE_LISTS.tables,
+    *MODERATED.tables[1:],
+]
 TRACK_TABLES = [
     "tracks",
     "artist_album_track",
     "playlist_tracks",
     "track_audio",
+    "tracks_awaiting_features",
     "track_genres",
     "quiz_tracks",
     "licenses",
@@ -52,6 +64,19 @@ def _removal(store: Store, job: str, doomed: dict[str, DataFrame]) -> Changes:
     return remaining | {f"{job}_removed": row_counts(removed, "table_name", "rows_removed")}
 
 
+def _favorites(accounts: DataFrame) -> DataFrame:
+    return accounts.select(*USER, F.posexplode(id_list("favorite_tracks")).alias("position", "track_id"))
+
+
+def without_favorites(accounts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The accounts with these pairs of user and track taken off their favourite lists. Other lists stay as written."""
+    pairs = pairs.select(*USER, *TRACK).distinct()
+    listed = flag_known(_favorites(among(accounts, pairs, USER)), pairs, pairs.columns, "goes")
+    kept = id_list_text(collect_in_order("track_id", "position", where=~F.col("goes"))).alias("favorite_tracks")
+    shortened = listed.groupBy(*USER).agg(kept, F.max("goes").alias("changed")).filter("changed")
+    return update_columns(accounts, shortened.drop("changed"), USER)
+
+
 def erase_users(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Erase the accounts that their owners closed, with their reactions, and return what each one had.
 
@@ -86,6 +111,10 @@ def erase_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     changes = _removal(store, "erase_tracks", dict.fromkeys(TRACK_TABLES, tracks))
     if store.locations("playlists"):
         changes |= playlist_changes(store.read("playlists"), changes["playlist_tracks"])
+    if store.has("quizzes"):
+        quizzes = store.read("quizzes")
+        recounted = with_counts(quizzes.drop("total_tracks"), changes["quiz_tracks"], QUIZ, "total_tracks")
+        changes["quizzes"] = recounted.select(*quizzes.columns)
     store.commit(changes)
     return counted
 
@@ -102,17 +131,11 @@ def erase_playlists(spark: SparkSession, data_dir: str, store_dir: str | None =
     liked_lists = erased.filter("is_liked_list").join(accounts, USER, "left_semi")
     cleared = materialize(entries.join(liked_lists, PLAYLIST).select(*PLAYLIST, *USER, *TRACK))
 
-    saved = accounts.select(*USER, F.explode(F.array_distinct(id_list("favorite_tracks"))).alias("track_id"))
-    unsaved = materialize(cleared.join(saved, [*USER, *TRACK]))
-    kept = F.filter(id_list("favorite_tracks"), lambda track_id: ~F.array_contains("unsaved", track_id))
-    shortened = (
-        accounts.join(unsaved.groupBy(*USER).agg(F.collect_set("track_id").alias("unsaved")), USER)
-        .select(*USER, id_list_text(kept).alias("favorite_tracks"))
-    )
+    unsaved = materialize(among(cleared, _favorites(accounts), [*USER, *TRACK]))
     targets = as_lookup(cleared.selectExpr(*PLAYLIST, *USER, "'track' AS target_type", "track_id AS target_id"))
     doomed = dict.fromkeys(PLAYLIST_TABLES, as_lookup(erased.select(*PLAYLIST)))
     doomed |= dict.fromkeys(REACTION_TABLES, targets.drop(*PLAYLIST))
-    store.commit(_removal(store, "erase_playlists", doomed) | {"accounts": update_columns(accounts, shortened, USER)})
+    store.commit(_removal(store, "erase_playlists", doomed) | {"accounts": without_favorites(accounts, unsaved)})
 
     reaction_key = doomed["reaction_log"].columns
     reactions = (

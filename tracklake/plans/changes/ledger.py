@@ -1,30 +1,99 @@
-"""Remember which log rows a job has applied, for changes that must not be made twice."""
+"""Apply each log row once, and in the order of the log, however late it arrives."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import without
+from tracklake.operators.keyed import among, stack, without
+from tracklake.session import broadcast_if_small, materialize, materialize_measured
 from tracklake.sources.store import Append, Changes, Store
 
+# The ledger of ``apply_requests``, which replays all kinds of request together.
+ALL_REQUEST_DECISIONS = "request_decisions"
+
+_KEY_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table of handled log rows. It is committed together with their effect, so the two cannot drift apart.
+    """What a job has applied to each key, such as a playlist. It is committed together with the effect.
 
-    A row that turns up after a run is applied by the next one, after the rows of earlier runs.
+    ``table`` keeps the log rows, ``<table>_starts`` each key's state before them, and ``<table>_ends`` a digest of the
+    ``watched`` columns as the job left them. A key that gets new rows goes back to its start, and all its rows are
+    applied in order. If another job has changed the key in the meantime, going back would undo that change; the key
+    then starts afresh from what is stored.
     """
 
     table: str
     id_column: str
+    keys: list[str]
+    watched: list[str]
+
+    @property
+    def tables(self) -> list[str]:
+        return [self.table, f"{self.table}_starts", f"{self.table}_ends"]
 
     def pending(self, store: Store, rows: DataFrame) -> DataFrame:
         return without(rows, store.find(self.table), [self.id_column])
 
-    def record(self, rows: DataFrame) -> Changes:
-        return {self.table: Append(rows)}
+    def backlog(self, store: Store, pending: DataFrame, state: DataFrame) -> Backlog:
+        """The work that ``pending`` rows make. ``state`` is what is stored now, in any number of rows per key."""
+        new, measured = materialize_measured(pending.withColumn("run", F.lit(store.version)))
+        applied, starts, ends = map(store.find, self.tables)
+        if ends is None:
+            return Backlog(self, new, new, measured["rows"], state)
+        touched = among(ends, new, self.keys).withColumnRenamed("digest", "left_as")
+        unchanged = self.with_digests(touched, state).filter(F.col("digest").eqNullSafe(F.col("left_as")))
+        resumed = materialize(unchanged.select(*self.keys, "since"))
+        earlier = applied.join(resumed, self.keys).filter(F.col("run") >= F.col("since")).drop("since")
+        rows, measured = materialize_measured(stack([new, earlier]))
+        start = stack([without(state, resumed, self.keys), among(starts, resumed, self.keys)])
+        return Backlog(self, new, rows, measured["rows"], materialize(start))
+
+    def with_digests(self, keys: DataFrame, state: DataFrame) -> DataFrame:
+        row_hash = F.xxhash64(F.to_json(F.struct(*self.watched)))
+        digests = among(state, keys, self.keys).groupBy(*self.keys).agg(F.bit_xor(row_hash).alias("digest"))
+        return keys.join(digests, self.keys, "left")
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The ``rows`` to apply, which include the ``new`` ones, and the state of all keys to ``start`` from."""
+
+    ledger: Ledger
+    new: DataFrame
+    rows: DataFrame
+    row_count: int
+    start: DataFrame
+
+    @property
+    def touched(self) -> DataFrame:
+        """The keys of ``rows``, each with the run ``since`` which its rows count, as the right side of a join."""
+        keys = self.rows.groupBy(*self.ledger.keys).agg(F.min("run").alias("since")).dropna()
+        return broadcast_if_small(keys, self.row_count * _KEY_BYTES)
+
+    def record(self, store: Store, end: DataFrame) -> Changes:
+        """The ledger's tables, given the state in which the touched keys ``end``."""
+        ledger, touched = self.ledger, self.touched
+        applied, starts, ends = ledger.tables
+        renewed = {starts: among(self.start, touched, ledger.keys), ends: ledger.with_digests(touched, end)}
+        return {applied: Append(self.new)} | {
+            name: replacing(store, name, rows, touched.select(*ledger.keys)) for name, rows in renewed.items()
+        }
+
+
+def replacing(store: Store, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The table with ``rows`` in place of those that match ``keys``."""
+    return stack([without(store.read(table), keys, keys.columns), rows]) if store.has(table) else rows
+
+
+def refuse_after(store: Store, job: str, *ledger_tables: str) -> None:
+    """Stop a job that would apply log rows again which the keeper of one of these ledgers has applied."""
+    for table in filter(store.has, ledger_tables):
+        raise ValueError(f"{job} would apply the log rows in {table} a second time; give it a store of its own.")
 
 
 @dataclass(frozen=True)

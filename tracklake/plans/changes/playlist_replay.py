@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.chains import disjoint_spans
-from tracklake.operators.keyed import flag_known, splittable, stack
+from tracklake.operators.keyed import among, flag_known, salted_join, stack
 from tracklake.operators.ordering import Earlier, has_hot_group, max_before, min_before, number_rows, running
-from tracklake.session import materialize, materialize_measured
+from tracklake.session import materialize
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import PLAYLIST
 from tracklake.sources.store import Store
@@ -33,6 +33,7 @@ CREATE, REPLACE, REMOVE, RENAME, DELETE = KINDS = [
     "playlist_rename",
     "playlist_delete",
 ]
+ARGUMENTS = ["playlist_id", "user_id", "list_name", "track_id", "track_ids"]
 STEP = ["playlist_id", "step"]
 # The step of something that does not happen.
 NEVER = 2**63 - 1
@@ -42,48 +43,61 @@ NEVER = 2**63 - 1
 class Replay:
     """The outcome for the playlists that the requests name."""
 
-    decisions: DataFrame
-    """Each request with its ``decision``: ``accepted``, or why not."""
+    steps: DataFrame
+    """Each step with its ``decision``: ``accepted``, or why not."""
+    contents: DataFrame
+    """The entries of each version, with the step of their ``removal`` and that at which each ``leaves`` in any way."""
     playlists: DataFrame
-    """The playlists that exist at the end, with owner, name, creation time and whether they are the stored ones."""
+    """The playlists that exist at the end."""
     entries: DataFrame
     """The entries of those playlists."""
+    hot: bool
+    """Whether some playlist has more requests and entries than one task should get."""
+
+    @property
+    def decisions(self) -> DataFrame:
+        return self.steps.filter(F.col("step") > 0).select("request_id", "request_kind", *PLAYLIST, "decision")
 
 
 def playlist_requests(log: DataFrame) -> DataFrame:
-    return distinct_requests(log, KINDS, ["playlist_id", "user_id", "list_name", "track_id", "track_ids"])
+    return distinct_requests(log, KINDS, ARGUMENTS)
+
 
+def replay(
+    requests: DataFrame, count: int, playlists: DataFrame, entries: DataFrame, track_ends: DataFrame | None = None
+) -> Replay:
+    """Apply at most ``count`` stored ``checked_requests``, all with a playlist id, to the playlists and their entries.
 
-def replay(requests: DataFrame, store: Store) -> Replay:
-    """Apply distinct ``requests``, all with a playlist id, to the store's playlists."""
-    requests, measured = materialize_measured(requests)
-    hot = has_hot_group(requests, PLAYLIST, measured["rows"])
-    stored = store.read("playlists").join(requests.select(*PLAYLIST).distinct(), PLAYLIST)
-    steps = materialize(_steps(_checked(requests, store), stored, hot))
-    contents = materialize(_contents(steps, store.read("playlist_tracks"), hot))
+    Requests that bring their own ``step`` may come with ``track_ends``: the step ``until`` which a track lasts. Its
+    entries then leave, which never deletes a playlist.
+    """
+    stored = among(playlists, requests, PLAYLIST)
+    hot = has_hot_group(stack([requests, entries]), PLAYLIST, count + entries.count())
+    steps = materialize(_steps(requests, stored, hot))
+    contents = materialize(_contents(steps, entries, track_ends, hot))
     decided = materialize(_decided(steps, _lives(steps, contents, hot), hot))
 
     def latest(value: Column | str, *kinds: str) -> Column:
         return F.max_by(value, F.when(_is(*kinds), F.col("step")))
 
-    final = (
+    final = materialize(
         decided.filter(F.col("decision") == "accepted")
         .groupBy(*PLAYLIST)
         .agg(
-            latest(F.struct("user_id", "requested_at", "step", "death"), CREATE).alias("birth"),
+            latest(F.struct("user_id", "playlist_description", "requested_at", "death"), CREATE).alias("birth"),
             latest("list_name", CREATE, RENAME).alias("playlist_name"),
             latest("step", CREATE, REPLACE).alias("step"),
         )
         .filter(F.col("birth.death") == NEVER)
     )
-    remaining = contents.filter(F.col("removal") == NEVER).join(splittable(final.select(*STEP), STEP), STEP)
-    return Replay(
-        decided.filter(F.col("step") > 0).select("request_id", "request_kind", *PLAYLIST, "decision"),
-        final.selectExpr(
-            *PLAYLIST, "birth.user_id", "playlist_name", "birth.requested_at AS created_at", "birth.step = 0 AS stored"
-        ),
-        remaining.select(*PLAYLIST, "track_id", "track_position"),
-    )
+    remaining = _join_entries(contents.filter(F.col("leaves") == NEVER), final.select(*STEP), STEP, hot)
+    headers = ["birth.user_id", "playlist_name", "birth.playlist_description", "birth.requested_at AS created_at"]
+    final_entries = remaining.select(*PLAYLIST, "track_id", "track_position")
+    return Replay(decided, contents, final.selectExpr(*PLAYLIST, *headers), final_entries, hot)
+
+
+def _join_entries(entries: DataFrame, versions: DataFrame, keys: list[str], hot: bool) -> DataFrame:
+    return salted_join(entries, versions, keys, "track_id") if hot else entries.join(versions, keys)
 
 
 def _is(*kinds: str) -> Column:
@@ -95,7 +109,7 @@ def _next(*kinds: str) -> Earlier:
     return min_before(F.when(_is(*kinds), F.col("step")))
 
 
-def _checked(requests: DataFrame, store: Store) -> DataFrame:
+def checked_requests(requests: DataFrame, store: Store) -> DataFrame:
     """Add the ``entries`` a request would set, and its ``flaw``: what makes it unusable whatever came before."""
     listed = requests.select("request_id", F.posexplode("track_ids").alias("index", "track_id"))
     entries = (
@@ -122,33 +136,37 @@ def _steps(checked: DataFrame, stored: DataFrame, hot: bool) -> DataFrame:
     beginnings = stored.select(
         *PLAYLIST,
         "user_id",
+        "playlist_description",
         F.col("playlist_name").alias("list_name"),
         F.col("created_at").alias("requested_at"),
         F.lit(CREATE).alias("request_kind"),
         F.lit(0).alias("step"),
     )
-    numbered = stack([number_rows(checked, PLAYLIST, REQUEST_ORDER, "step", hot=hot), beginnings])
+    numbered = checked if "step" in checked.columns else number_rows(checked, PLAYLIST, REQUEST_ORDER, "step", hot=hot)
     ahead = {"next_replace": _next(REPLACE), "next_delete": _next(DELETE)}
-    return running(numbered, PLAYLIST, [F.desc("step")], ahead, hot)
+    return running(stack([numbered, beginnings]), PLAYLIST, [F.desc("step")], ahead, hot)
 
 
-def _contents(steps: DataFrame, stored_entries: DataFrame, hot: bool) -> DataFrame:
+def _contents(steps: DataFrame, stored_entries: DataFrame, track_ends: DataFrame | None, hot: bool) -> DataFrame:
     """The entries of every version, each with the step of the first ``removal`` of its track after that version."""
     history = stack(
         [
-            stored_entries.join(steps.filter(F.col("step") == 0).select(*STEP), PLAYLIST),
+            _join_entries(stored_entries, steps.filter(F.col("step") == 0).select(*STEP), PLAYLIST, hot),
             steps.filter(_is(CREATE, REPLACE)).select(*STEP, F.inline("entries")),
             steps.filter(_is(REMOVE)).select(*STEP, "track_id", F.col("step").alias("removes_at")),
         ]
     )
     traced = running(history, [*PLAYLIST, "track_id"], [F.desc("step")], {"removal": min_before("removes_at")}, hot)
     removal = F.coalesce("removal", F.lit(NEVER)).alias("removal")
-    return traced.filter(F.col("removes_at").isNull()).select(*STEP, "track_id", "track_position", removal)
+    contents = traced.filter(F.col("removes_at").isNull()).select(*STEP, "track_id", "track_position", removal)
+    if track_ends is None:
+        return contents.withColumn("leaves", F.col("removal"))
+    return contents.join(track_ends, "track_id", "left").withColumn("leaves", F.least("removal", "until")).drop("until")
 
 
 def _lives(steps: DataFrame, contents: DataFrame, hot: bool) -> DataFrame:
     """The creations that happen, each with the step of its playlist's ``death``."""
-    emptied = contents.groupBy(*STEP).agg(F.max("removal").alias("emptied"))
+    emptied = contents.groupBy(*STEP).agg(F.max_by("removal", "leaves").alias("emptied"))
     end = F.least("next_delete", "emptied", F.lit(NEVER))
     versions = steps.filter(_is(CREATE, REPLACE)).join(emptied, STEP, "left").select(
         *STEP, _is(CREATE).alias("creates"), F.when(end <= F.coalesce("next_replace", F.lit(NEVER)), end).alias("end")

@@ -14,6 +14,9 @@ from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.store import Store
 
 QUIZ = ["quiz_id"]
+KINDS = ["quiz_create", "quiz_score", "quiz_delete"]
+ARGUMENTS = [*QUIZ, "user_id", "list_name", "difficulty", "track_ids", "score"]
+COLUMNS = [*QUIZ, "user_id", "difficulty", "total_tracks", "score", "quiz_name", "created_at"]
 # Audio files under this folder are served from the file host; other paths are complete as they are.
 HOSTED_FOLDER = "music/"
 FILE_HOST = "https://files.example/"
@@ -24,13 +27,8 @@ def _is(kind: str) -> Column:
     return F.col("request_kind") == f"quiz_{kind}"
 
 
-def decide_quiz_requests(store: Store) -> DataFrame:
-    """Each quiz request with the ``reason`` it is ignored for, if any, and whether its quiz ends up ``deleted``."""
-    requests = distinct_requests(
-        store.read("request_log"),
-        ["quiz_create", "quiz_score", "quiz_delete"],
-        [*QUIZ, "user_id", "list_name", "difficulty", "track_ids", "score"],
-    )
+def with_flaws(requests: DataFrame, store: Store) -> DataFrame:
+    """Add each quiz request's ``flaw``: what makes it unusable whatever came before."""
     listed = requests.filter(_is("create")).select("request_id", F.explode("track_ids").alias("track_id"))
     with_strays = listed.join(store.read("tracks"), "track_id", "left_anti").select("request_id").distinct()
     flagged = flag_known(requests, with_strays, ["request_id"], "has_stray")
@@ -45,22 +43,30 @@ def decide_quiz_requests(store: Store) -> DataFrame:
         .when(_is("create"), creation_flaw)
         .when(_is("score") & F.col("score").isNull(), "incomplete")
     )
-    at = F.struct(*REQUEST_ORDER)
     flagged = flag_known(flagged, store.read("accounts"), ["user_id"], "has_user")
-    checked = materialize(flagged.select(*requests.columns, flaw.alias("flaw")))
+    return flagged.select(*requests.columns, flaw.alias("flaw"))
 
-    usable = checked.filter(F.col("flaw").isNull())
-    made = usable.filter(_is("create")).groupBy(*QUIZ).agg(F.min(at).alias("made"))
-    deletions = usable.filter(_is("delete")).join(splittable(made, QUIZ), QUIZ).filter(at > F.col("made"))
-    spans = made.join(deletions.groupBy(*QUIZ).agg(F.min(at).alias("ended")), QUIZ, "left")
-    untimely = (
+
+def untimely(at: Column) -> Column:
+    """Why a request ``at`` this place in the log misses a quiz that was ``made`` and ``ended`` at those."""
+    return (
         F.when(F.col("made").isNull() | (at < F.col("made")), "unknown_quiz")
         .when(at > F.col("ended"), "deleted_quiz")
         .when(_is("create") & (at > F.col("made")), "quiz_exists")
     )
-    return checked.join(splittable(spans, QUIZ), QUIZ, "left").select(
-        *requests.columns, F.coalesce("flaw", untimely).alias("reason"), F.col("ended").isNotNull().alias("deleted")
-    )
+
+
+def decide_quiz_requests(store: Store) -> DataFrame:
+    """Each quiz request with the ``reason`` it is ignored for, if any, and whether its quiz ends up ``deleted``."""
+    requests = distinct_requests(store.read("request_log"), KINDS, ARGUMENTS)
+    checked, at = materialize(with_flaws(requests, store)), F.struct(*REQUEST_ORDER)
+    usable = checked.filter(F.col("flaw").isNull())
+    made = usable.filter(_is("create")).groupBy(*QUIZ).agg(F.min(at).alias("made"))
+    deletions = usable.filter(_is("delete")).join(splittable(made, QUIZ), QUIZ).filter(at > F.col("made"))
+    spans = made.join(deletions.groupBy(*QUIZ).agg(F.min(at).alias("ended")), QUIZ, "left")
+    reason, deleted = F.coalesce("flaw", untimely(at)), F.col("ended").isNotNull()
+    decided = checked.join(splittable(spans, QUIZ), QUIZ, "left")
+    return decided.select(*requests.columns, reason.alias("reason"), deleted.alias("deleted"))
 
 
 def _remaining(decided: DataFrame, kind: str) -> DataFrame:
@@ -69,7 +75,11 @@ def _remaining(decided: DataFrame, kind: str) -> DataFrame:
 
 
 def _quiz_tracks(decided: DataFrame) -> DataFrame:
-    listed = _remaining(decided, "create").select(*QUIZ, F.posexplode("track_ids").alias("index", "track_id"))
+    return tracks_in_order(_remaining(decided, "create"))
+
+
+def tracks_in_order(creations: DataFrame) -> DataFrame:
+    listed = creations.select(*QUIZ, F.posexplode("track_ids").alias("index", "track_id"))
     return listed.select(*QUIZ, (F.col("index") + 1).cast("bigint").alias("track_order"), "track_id")
 
 

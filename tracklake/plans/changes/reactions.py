@@ -11,7 +11,7 @@ from tracklake.operators.counters import after_effect, combine_effects, step_eff
 from tracklake.operators.keyed import flag_known, splittable, stack, update_columns
 from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.ledger import Ledger, Update
-from tracklake.session import as_lookup, materialize_measured
+from tracklake.session import as_lookup, broadcast_if_small, materialize_measured
 from tracklake.sources.store import Store
 
 # The column in which each type of target counts its favourites.
@@ -24,7 +24,9 @@ TARGET = ["target_type", "target_id"]
 STATE_KEY = ["user_id", *TARGET]
 STATE_COLUMNS = [*STATE_KEY, *FLAGS, "created_at", "updated_at"]
 
-COUNTED = Ledger("counted_reactions", "reaction_id")
+_COUNTER_BYTES = 64
+
+COUNTED = Ledger("counted_reactions", "reaction_id", TARGET, ["start_count"])
 
 
 def targets(store: Store, types: Iterable[str] = FAVORITE_COUNTERS) -> DataFrame:
@@ -127,7 +129,9 @@ def disliked_among(store: Store, pairs: DataFrame) -> DataFrame:
     dislikes = store.read("reaction_log").filter((F.col("target_type") == "track") & sets("dislike"))
     ever = dislikes.selectExpr("user_id", "target_id AS track_id").distinct()
     suspects = ever.join(pairs, ever.columns, "left_semi")
-    return track_states(store, among=as_lookup(suspects)).filter("disliked")
+    keys = as_lookup(suspects).withColumnRenamed("track_id", "target_id")
+    theirs = _complete(store.read("reaction_log"), ["track"]).join(keys, keys.columns, "left_semi")
+    return fold_states(theirs).filter("disliked").withColumnRenamed("target_id", "track_id")
 
 
 def favorite_actions(valid: DataFrame) -> DataFrame:
@@ -136,21 +140,24 @@ def favorite_actions(valid: DataFrame) -> DataFrame:
     return actions.select(*TARGET, *REACTION_ORDER, "reaction_value").distinct()
 
 
-def counters_after(effects: DataFrame, store: Store) -> DataFrame:
-    """Each target's stored counter, and what its combined effect makes of it."""
+def counters_after(effects: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each target's ``start_count``, and what its combined effect makes of it."""
     final_count = after_effect("start_count").alias("final_count")
-    return effects.join(targets(store), TARGET).select(*TARGET, "start_count", "actions", final_count)
+    return effects.join(starts, TARGET).select(*TARGET, "start_count", "actions", final_count)
 
 
 def counter_update(store: Store, valid: DataFrame) -> Update:
-    actions, measured = materialize_measured(COUNTED.pending(store, favorite_actions(valid)))
-    hot = has_hot_group(actions, TARGET, measured["rows"])
-    effects = combine_effects(step_effects(actions, "reaction_value"), TARGET, REACTION_ORDER, hot)
-    counters = as_lookup(counters_after(effects, store))
-    changes = COUNTED.record(actions.select("reaction_id"))
-    for kind, counter in FAVORITE_COUNTERS.items():
+    backlog = COUNTED.backlog(store, COUNTED.pending(store, favorite_actions(valid)), targets(store))
+    hot = has_hot_group(backlog.rows, TARGET, backlog.row_count)
+    effects = combine_effects(step_effects(backlog.rows, "reaction_value"), TARGET, REACTION_ORDER, hot)
+    counters = counters_after(effects, backlog.start)
+    counters, measured = materialize_measured(counters, kinds=F.collect_set("target_type"))
+    counters = broadcast_if_small(counters, measured["rows"] * _COUNTER_BYTES)
+    changes = backlog.record(store, counters.withColumn("start_count", F.col("final_count")))
+    for kind in measured["kinds"]:
         own = counters.filter(F.col("target_type") == kind).select("target_id", "final_count")
-        changes[f"{kind}s"] = update_columns(store.read(f"{kind}s"), own.toDF(f"{kind}_id", counter), [f"{kind}_id"])
+        own = own.toDF(f"{kind}_id", FAVORITE_COUNTERS[kind])
+        changes[f"{kind}s"] = update_columns(store.read(f"{kind}s"), own, [f"{kind}_id"])
     return Update(counters, changes)
 
 
@@ -169,7 +176,7 @@ def reaction_state(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def favorite_counters(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply favourite and unfavourite actions, in order and never below zero, to the three tables' counters.
 
-    Returns the counters that this run changed. Likes do not count, and one user's repeated actions all do.
+    Returns the counters that got new actions. Likes do not count, and one user's repeated actions all do.
     """
     store = Store(spark, data_dir, store_dir)
     return counter_update(store, countable_reactions(store.read("reaction_log"), store)).commit(store)

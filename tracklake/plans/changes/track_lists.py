@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import collect_in_order, id_list, id_list_text
-from tracklake.operators.keyed import stack, update_columns, without
+from tracklake.operators.keyed import among, stack, update_columns, without
 from tracklake.operators.ordering import descending, max_before, number_rows, running, serial_numbers
 from tracklake.plans.catalog.relations import LIKED_LIST_NAME, is_liked_list
 from tracklake.plans.changes.ledger import Ledger, Update
-from tracklake.plans.changes.playlists import next_playlist_id, playlist_changes
+from tracklake.plans.changes.playlists import ENTRY, HEADER, as_state, from_state, next_playlist_id, playlist_changes
 from tracklake.plans.changes.reactions import REACTION_ORDER, sets, valid_track_reactions
 from tracklake.session import in_parallel, materialize
 from tracklake.sources.schemas import PLAYLIST, USER
@@ -18,8 +18,8 @@ from tracklake.sources.store import Store
 
 USER_TRACK = ["user_id", "track_id"]
 
-IN_LIKED_LISTS = Ledger("liked_list_reactions", "reaction_id")
-IN_FAVORITE_LISTS = Ledger("favorite_list_reactions", "reaction_id")
+IN_LIKED_LISTS = Ledger("liked_list_reactions", "reaction_id", USER, [*HEADER, *ENTRY[1:]])
+IN_FAVORITE_LISTS = Ledger("favorite_list_reactions", "reaction_id", USER, ["favorite_tracks"])
 
 
 def _list_events(valid: DataFrame) -> DataFrame:
@@ -48,46 +48,55 @@ def surviving_entries(stored: DataFrame, events: DataFrame) -> DataFrame:
 def liked_list_update(store: Store, valid: DataFrame) -> Update:
     relevant = valid.filter((F.col("reaction_action") == "like") | sets("dislike"))
     playlists, entries = store.read("playlists"), store.read("playlist_tracks")
-    liked_lists = playlists.filter(is_liked_list()).join(store.read("accounts"), USER, "left_semi")
-    events, homes, first_free_id = in_parallel(
+    current = materialize(among(playlists.filter(is_liked_list()), store.read("accounts"), USER))
+    pending = IN_LIKED_LISTS.pending(store, _list_events(relevant))
+    backlog, first_free_id = in_parallel(
         store.spark,
-        [
-            lambda: materialize(IN_LIKED_LISTS.pending(store, _list_events(relevant))),
-            lambda: materialize(liked_lists.groupBy(*USER).agg(F.min("playlist_id").alias("playlist_id"))),
-            lambda: next_playlist_id(store),
-        ],
+        [lambda: IN_LIKED_LISTS.backlog(store, pending, _owned(current, entries)), lambda: next_playlist_id(store)],
     )
-    surviving = materialize(surviving_entries(entries.join(homes, "playlist_id").drop("playlist_id"), events))
+    lists, stored = from_state(backlog.start)
+    # A list that an earlier run emptied stays deleted if its id has gone to another playlist since.
+    lists = without(lists, without(playlists, among(current, lists, [*USER, *PLAYLIST]), PLAYLIST), PLAYLIST)
+    lists = materialize(lists)
+    homes = lists.groupBy(*USER).agg(F.min("playlist_id").alias("playlist_id"))
+    surviving = materialize(surviving_entries(stored.join(homes, PLAYLIST).drop(*PLAYLIST), backlog.rows))
     needed = without(surviving, homes, USER).groupBy(*USER).agg(F.min("added.reacted_at").alias("created_at"))
-    final, created = in_parallel(
+    made_before = needed.join(without(current, lists, PLAYLIST).select(*USER, *PLAYLIST), USER)
+    final, made_now = in_parallel(
         store.spark,
         [
             lambda: materialize(number_rows(surviving, USER, ["added", "track_position", "track_id"])),
-            lambda: serial_numbers(needed, USER, "playlist_id", first_free_id),
+            lambda: serial_numbers(without(needed, current, USER), USER, "playlist_id", first_free_id),
         ],
     )
 
-    touched = homes.join(events.select(*USER).distinct(), USER)
+    touched, outdated = among(homes, backlog.touched, USER), among(current, backlog.touched, USER)
     emptied = without(touched, final.filter(F.col("place") == 1), USER)
+    created = stack([made_before, made_now]).withColumn("playlist_name", F.lit(LIKED_LIST_NAME))
+    renewed = stack([without(among(lists, touched, USER), emptied, PLAYLIST), created])
     homed = final.join(stack([touched, created]), USER)
     rewritten = homed.selectExpr("playlist_id", "track_id", "place - 1 AS track_position")
-    changes = playlist_changes(
-        stack([without(playlists, emptied, PLAYLIST), created.withColumn("playlist_name", F.lit(LIKED_LIST_NAME))]),
-        stack([without(entries, touched, PLAYLIST), rewritten]),
-    )
+    end = materialize(_owned(renewed, stack([without(stored, touched, PLAYLIST), rewritten])))
+    tables = [stack([without(old, outdated, PLAYLIST), new]) for old, new in zip((playlists, entries), from_state(end))]
     result = final.select(*USER_TRACK, "place", F.col("added.reacted_at").alias("added_at"))
-    return Update(result, changes | IN_LIKED_LISTS.record(events.select("reaction_id")))
+    return Update(result, playlist_changes(*tables) | backlog.record(store, end))
+
+
+def _owned(lists: DataFrame, entries: DataFrame) -> DataFrame:
+    """The lists and their entries, all with their owner."""
+    return as_state(lists, entries.join(lists.select(*PLAYLIST, *USER), PLAYLIST))
 
 
 def favorite_list_update(store: Store, valid: DataFrame) -> Update:
     accounts = store.read("accounts")
-    events = materialize(IN_FAVORITE_LISTS.pending(store, _list_events(valid)))
-    stored = accounts.select(*USER, F.posexplode(id_list("favorite_tracks")).alias("track_position", "track_id"))
-    savers = accounts.dropna(subset="favorite_tracks").select(*USER)
-    reactors = events.select(*USER, F.lit(True).alias("touched")).distinct()
+    pending = IN_FAVORITE_LISTS.pending(store, _list_events(valid))
+    backlog = IN_FAVORITE_LISTS.backlog(store, pending, accounts.select(*USER, "favorite_tracks"))
+    stored = backlog.start.select(*USER, F.posexplode(id_list("favorite_tracks")).alias("track_position", "track_id"))
+    savers = backlog.start.dropna(subset="favorite_tracks").select(*USER)
+    reactors = backlog.rows.select(*USER, F.lit(True).alias("touched")).distinct()
     track_ids = collect_in_order("track_id", "added", "track_position", where=F.col("track_id").isNotNull())
     lists = materialize(
-        stack([surviving_entries(stored, events), savers, reactors])
+        stack([surviving_entries(stored, backlog.rows), savers, reactors])
         .groupBy(*USER)
         .agg(
             F.count("track_id").alias("track_count"),
@@ -95,8 +104,9 @@ def favorite_list_update(store: Store, valid: DataFrame) -> Update:
             F.max("touched").alias("touched"),
         )
     )
-    updated = update_columns(accounts, lists.filter("touched").select(*USER, "favorite_tracks"), USER)
-    return Update(lists.drop("touched"), {"accounts": updated} | IN_FAVORITE_LISTS.record(events.select("reaction_id")))
+    renewed = lists.filter("touched").select(*USER, "favorite_tracks")
+    changes = {"accounts": update_columns(accounts, renewed, USER)} | backlog.record(store, renewed)
+    return Update(lists.drop("touched"), changes)
 
 
 def liked_playlists(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
