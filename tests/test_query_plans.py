@@ -1,10 +1,15 @@
 """The shape of physical plans, where a right result would not show a slow one."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.snapshots import tuples
 from tracklake import Store, jobs
+from tracklake.operators.keyed import salted_join
+from tracklake.session import MAX_GROUP_ROWS
 from tracklake.sources.extracts import Extracts
 
 
@@ -20,7 +25,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize(
     "name", ["similar_tracks", "related_albums", "nearest_listener_tracks", "search_albums", "genre_share_by_decade"]
 )
-def test_rows_are_paired_by_keys_only(spark, odd_dir, plan_of, name):
+def test_the_last_stage_has_no_nested_loop_and_no_row_udf(spark, odd_dir, plan_of, name):
     plan = plan_of(getattr(jobs, name)(spark, odd_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
@@ -37,3 +42,15 @@ def test_only_the_wanted_file_is_scanned_and_each_record_is_split_once(spark, od
     plan = plan_of(extracts.rows("genres.csv").filter("title = 'Polka'"))
     assert "EqualTo(file_name,genres.csv)" in plan
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_a_hot_playlist_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS.setting, 100)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    entries = session.range(6000).selectExpr("if(id < 4000, 0, id) AS playlist_id", "id AS track_id")
+    joined = salted_join(entries, session.range(5000).toDF("playlist_id"), ["playlist_id"], "track_id")
+    rows = tuples(joined.select("track_id", F.spark_partition_id()))
+    assert [track_id for track_id, _ in rows] == list(range(5000))
+    assert max(Counter(task for _, task in rows[:4000]).values()) < 2000

@@ -13,7 +13,7 @@ from tracklake import Store, jobs
 from tracklake.session import in_parallel, small_frame
 from tracklake.sources.store import Append
 from tracklake.streaming import runner
-from tracklake.streaming.runner import Feed, LiveTable, run_stream
+from tracklake.streaming.runner import Feed, LiveTable, matching, run_stream
 
 A_YEAR = 365 * 24 * 3600
 LOGS = {
@@ -82,6 +82,27 @@ def test_a_log_that_is_a_folder_of_files_is_streamed_in_place(spark, odd_dir, tm
     assert not list(tmp_path.rglob("inbox"))
 
 
+def test_the_size_of_a_batch_does_not_depend_on_the_backlog(spark, odd_dir, tmp_path, store_dir):
+    rows, inbox = read_snapshot(odd_dir)["reaction_log"][:10], tmp_path / "inbox"
+    inbox.mkdir()
+    for no in range(10):
+        write_table(inbox / f"{no}.parquet", "reaction_log", rows)
+    feed, sizes = Feed(str(inbox), batch_bytes=2 * (inbox / "0.parquet").stat().st_size), []
+    store = Store(spark, None, store_dir)
+    run_stream(store, "count", "reaction_log", feed, lambda batch: sizes.append(batch.count()) or {})
+    assert sizes == [20] * 5
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, store_dir):
+    store, table = Store(spark, None, store_dir), LiveTable("live", ["id"])
+    store.commit(table.upsert(store, spark.range(600_000, numPartitions=1)))
+    found = matching(store.read("live"), spark.range(3), "id")
+    assert tuples(found, "id") == [(0,), (1,), (2,)] and len(found.collect()) == 3
+    final_plan = found._jdf.queryExecution().executedPlan().finalPhysicalPlan()
+    scanned = final_plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    assert 0 < scanned < 600_000 / 4
+
+
 def test_a_live_table_stays_right_across_merges_of_its_parts(spark, store_dir, monkeypatch):
     monkeypatch.setattr(runner, "MAX_PARTS", 2)
     store, table, expected = Store(spark, None, store_dir), LiveTable("live", ["key"]), {}

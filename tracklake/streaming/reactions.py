@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tracklake.operators.counters import combine_effects, step_effects
 from tracklake.operators.keyed import splittable, stack, without
 from tracklake.operators.ordering import has_hot_group
+from tracklake.plans.changes.ledger import refuse_after
 from tracklake.plans.changes.reactions import (
+    COUNTED,
     REACTION_ORDER,
     STATE_COLUMNS,
     STATE_KEY,
@@ -19,6 +21,7 @@ from tracklake.plans.changes.reactions import (
     counters_after,
     favorite_actions,
     fold_states,
+    targets,
     with_outcome,
 )
 from tracklake.session import materialize, materialize_measured
@@ -30,7 +33,7 @@ TARGET_DAY = [*TARGET, "day"]
 STATES = LiveTable("live_reaction_state", STATE_KEY)
 REJECTED = LiveTable("live_rejected_reactions", ["reaction_id"])
 ACTIONS = "live_favorite_actions"
-DAILY_EFFECTS = LiveTable("live_favorite_days", TARGET_DAY)
+DAILY_EFFECTS = LiveTable("live_favorite_days", ["day", *TARGET])
 COUNTERS = LiveTable("live_favorite_counters", TARGET)
 
 
@@ -58,7 +61,7 @@ def _counter_changes(store: Store, batch: DataFrame) -> Changes:
     stored = DAILY_EFFECTS.rows(store, among=redone.select(*TARGET))
     all_days = stack([redone, None if stored is None else without(stored, redone, TARGET_DAY)])
     # A target has one row a day, so no group is hot.
-    counters = counters_after(combine_effects(all_days, TARGET, ["day"], hot=False), store)
+    counters = counters_after(combine_effects(all_days, TARGET, ["day"], hot=False), targets(store))
     return {ACTIONS: Append(arrived)} | DAILY_EFFECTS.upsert(store, redone) | COUNTERS.upsert(store, counters)
 
 
@@ -79,5 +82,6 @@ def stream_favorite_counters(
     Because of the stop at zero, a late action can change the effect of all that came after it.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "stream_favorite_counters", COUNTED.table)
     run_stream(store, "favorite_counters", "reaction_log", feed, partial(_counter_changes, store))
     return COUNTERS.rows(store)

@@ -6,12 +6,12 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import stack, without
 from tracklake.operators.ordering import last_per_group
-from tracklake.session import as_lookup, parallelism, small_frame
+from tracklake.session import broadcast_if_small, materialize_measured, parallelism, small_frame
 from tracklake.sources import files
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
@@ -20,6 +20,9 @@ LOG_IDS = {"reaction_log": "reaction_id", "request_log": "request_id"}
 # A fed batch is cut into one file per core, within these numbers of rows a file.
 FED_FILE_ROWS = (25_000, 2_000_000)
 MAX_PARTS = 16
+BUCKETS = 4096
+
+_BYTES_PER_KEY_COLUMN = 24
 
 
 @dataclass(frozen=True)
@@ -28,11 +31,13 @@ class Feed:
 
     ``inbox`` is a folder into which Parquet files of the log are delivered; by default the snapshot's log, if that
     is such a folder. Any other stored log is cut into files in the store first, since a batch cannot be less than
-    a file. A batch takes at most one in ``batches`` of the inbox's files.
+    a file. A batch takes files of at most ``batch_bytes``, however many are waiting. An inbox smaller than that
+    is read in ``batches``.
     """
 
     inbox: str | None = None
     batches: int = 3
+    batch_bytes: int = 16 << 30
 
 
 def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callable[[DataFrame], Changes]) -> None:
@@ -48,9 +53,12 @@ def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callab
         if store.mark(name) != batch_no:
             store.commit(changes_of(batch), marks={name: batch_no})
 
-    files_per_batch = max(1, math.ceil(len(_log_files(store, inbox)) / feed.batches))
+    if files.total_bytes(store.spark, inbox) > feed.batch_bytes:
+        limit = {"maxBytesPerTrigger": feed.batch_bytes}
+    else:
+        limit = {"maxFilesPerTrigger": max(1, math.ceil(len(_log_files(store, inbox)) / feed.batches))}
     # By default Spark ignores a file that is a week older than the newest it has read.
-    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = store.spark.readStream.options(**limit, maxFileAge="36500d")
     stream = reader.schema(SCHEMAS[log]).parquet(inbox)
     writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -77,6 +85,25 @@ def _fed_inbox(store: Store, log: str, inbox: str, batches: int) -> str:
     return inbox
 
 
+def _bucket(column: str) -> Column:
+    return F.pmod(F.hash(column), F.lit(BUCKETS))
+
+
+def bucketed(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` for writing: each file is ordered by a hash of ``column``, so that a scan can skip most of it."""
+    return rows.withColumn("_bucket", _bucket(column)).sortWithinPartitions("_bucket")
+
+
+def matching(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of a ``bucketed`` table that match ``keys``. Only the Parquet pages of their buckets are read."""
+    keys, measured = materialize_measured(keys.distinct(), buckets=F.collect_set(_bucket(column)).cast("string"))
+    buckets = measured["buckets"].strip("[]") or "-1"
+    if buckets.count(",") < BUCKETS // 8:
+        table = table.filter(f"_bucket IN ({buckets})")
+    lookup = broadcast_if_small(keys, measured["rows"] * len(keys.columns) * _BYTES_PER_KEY_COLUMN)
+    return table.join(lookup, keys.columns, "left_semi").select(*table.columns).drop("_bucket")
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A keyed table that a batch changes by writing only the rows that change.
@@ -87,6 +114,7 @@ class LiveTable:
 
     name: str
     keys: Sequence[str]
+    """Rows are bucketed by the last key, which every lookup must name."""
 
     def rows(self, store: Store, among: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or those that match ``among`` in its key columns; None before the first batch."""
@@ -94,16 +122,16 @@ class LiveTable:
         if parts is None:
             return None
         if among is not None:
-            parts = parts.join(as_lookup(among.distinct()), among.columns, "left_semi").select(*parts.columns)
-        return self._latest(parts).drop("_part", "_deleted")
+            parts = matching(parts, among, self.keys[-1])
+        return self._latest(parts).drop("_part", "_deleted", "_bucket")
 
     def upsert(self, store: Store, rows: DataFrame, deleted: DataFrame | None = None) -> Changes:
         """Set ``rows`` and drop the keys in ``deleted``."""
         markers = None if deleted is None else deleted.withColumn("_deleted", F.lit(True))
         part = stack([rows.withColumn("_deleted", F.lit(False)), markers]).withColumn("_part", F.lit(store.version))
         if len(store.locations(self.name)) < MAX_PARTS:
-            return {self.name: Append(part)}
-        return {self.name: self._latest(stack([store.read(self.name), part]))}
+            return {self.name: Append(bucketed(part, self.keys[-1]))}
+        return {self.name: bucketed(self._latest(stack([store.read(self.name), part])), self.keys[-1])}
 
     def _latest(self, parts: DataFrame) -> DataFrame:
         return last_per_group(parts, self.keys, ["_part"]).filter(~F.col("_deleted"))

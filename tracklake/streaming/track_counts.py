@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import flag_known, splittable, stack, with_counts, without
 from tracklake.operators.ordering import last_per_group
-from tracklake.plans.changes.playlist_replay import RENAME, playlist_requests, replay
-from tracklake.session import materialize
+from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, refuse_after
+from tracklake.plans.changes.playlist_replay import RENAME, checked_requests, playlist_requests, replay
+from tracklake.plans.changes.playlists import APPLIED_REQUESTS
+from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, of_kind
 from tracklake.sources.schemas import ALBUM, LINK, PLAYLIST
 from tracklake.sources.store import Append, Changes, Store
-from tracklake.streaming.runner import Feed, LiveTable, run_stream
+from tracklake.streaming.runner import Feed, LiveTable, bucketed, matching, run_stream
 
 LINK_STATES = LiveTable("live_link_states", LINK)
 ALBUM_COUNTS = LiveTable("live_album_track_counts", ALBUM)
@@ -53,11 +55,13 @@ def _playlist_changes(store: Store, batch: DataFrame) -> Changes:
     arrived = history = playlist_requests(batch.filter(F.col("request_kind") != RENAME).dropna(subset=PLAYLIST))
     named = splittable(arrived.select(*PLAYLIST).distinct(), PLAYLIST)
     if store.has(PLAYLIST_REQUESTS):
-        history = stack([arrived, store.read(PLAYLIST_REQUESTS).join(named, PLAYLIST)]).distinct()
-    outcome = replay(history, store)
+        history = stack([arrived, matching(store.read(PLAYLIST_REQUESTS), named, "playlist_id")]).distinct()
+    checked, measured = materialize_measured(checked_requests(history, store))
+    outcome = replay(checked, measured["rows"], store.read("playlists"), store.read("playlist_tracks"))
     counts = with_counts(outcome.playlists.select(*PLAYLIST), outcome.entries, PLAYLIST, "track_count")
     gone = without(named, outcome.playlists, PLAYLIST)
-    return {PLAYLIST_REQUESTS: Append(arrived)} | PLAYLIST_COUNTS.upsert(store, counts, deleted=gone)
+    kept = Append(bucketed(arrived, "playlist_id"))
+    return {PLAYLIST_REQUESTS: kept} | PLAYLIST_COUNTS.upsert(store, counts, deleted=gone)
 
 
 def _start_with(store: Store, table: LiveTable, rows: DataFrame) -> None:
@@ -70,6 +74,7 @@ def stream_album_track_counts(
 ) -> DataFrame:
     """Update each album's stored number of links after each batch of link insertions and deletions, and return all."""
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "stream_album_track_counts", ALL_REQUEST_DECISIONS)
     links = store.read("artist_album_track").distinct()
     counts = with_counts(store.read("albums").select(*ALBUM), links, ALBUM, "start_count")
     _start_with(store, ALBUM_COUNTS, counts.withColumn("final_count", F.col("start_count")))
@@ -82,6 +87,7 @@ def stream_playlist_track_counts(
 ) -> DataFrame:
     """Update each playlist's stored number of entries after each batch of requests, and return those that exist."""
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "stream_playlist_track_counts", APPLIED_REQUESTS.table, ALL_REQUEST_DECISIONS)
     playlists = store.read("playlists").select(*PLAYLIST)
     _start_with(store, PLAYLIST_COUNTS, with_counts(playlists, store.read("playlist_tracks"), PLAYLIST, "track_count"))
     run_stream(store, "playlist_track_counts", "request_log", feed, partial(_playlist_changes, store))
