@@ -1,5 +1,6 @@
 """Nearest-neighbour searches for all items at once.
 
-``cosine`` searches dense vectors and ``sparse`` sets and sparse vectors. Both decide which askers must meet which
-candidates; ``tiles`` brings those together in bounded tasks, and the two ``scoring`` modules run inside the tasks.
+``cosine`` searches dense vectors exactly, ``approximate`` to a chosen recall, and ``sparse`` searches sets and sparse
+vectors. They decide which askers must meet which candidates; ``tiles`` brings those together in bounded tasks, and
+the two ``scoring`` modules run inside the tasks.
 """

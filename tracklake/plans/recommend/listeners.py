@@ -36,8 +36,8 @@ TASTE_WEIGHTS = {"genres": 0.3, "languages": 0.3}
 SCORE_DECIMALS = 9
 
 MAX_LISTED_TASTE = 8
-# Over a wider range of ages, rounding can tie a further listener with the nearest one.
-_MAX_TELLING_AGE_RANGE = 10**8
+# Ages this close, as a share of the panel's range, can tie once scores are rounded.
+_TYING_SHARE = 1.01 * 10**-SCORE_DECIMALS / AGE_WEIGHT
 
 _AGE_BANDS = 6
 _SIZES = [f"{part}_size" for part in TASTE_WEIGHTS]
@@ -54,12 +54,11 @@ def best_listeners(users: DataFrame, panel: DataFrame) -> DataFrame:
     )
     youngest = of_panel["youngest"] or 0
     age_range = (of_panel["oldest"] or 0) - youngest or 1
-    max_listed = MAX_LISTED_TASTE if age_range <= _MAX_TELLING_AGE_RANGE else -1
-    listed = F.col("taste_size") <= max_listed
+    listed = F.col("taste_size") <= MAX_LISTED_TASTE
 
     askers = spread(users.select(*_PROFILE).distinct(), "key")
     matches = _by_subsets(askers.filter(listed), panel.filter(listed), youngest, age_range)
-    if max(of_users["largest"] or 0, of_panel["largest"] or 0) > max_listed:
+    if max(of_users["largest"] or 0, of_panel["largest"] or 0) > MAX_LISTED_TASTE:
         matches = matches.unionByName(_by_tiles(askers, panel, listed, age_range))
     best = first_per_group(matches, ["key"], [F.desc("score"), *FILE_ORDER]).join(panel.drop(*_PROFILE), FILE_ORDER)
     return users.select("user_id", "key").join(splittable(best, ["key"]), "key").drop("key")
@@ -97,15 +96,20 @@ def _by_subsets(askers: DataFrame, panel: DataFrame, youngest: int, age_range: i
         return F.floor(F.least(F.greatest(years / age_range, F.lit(0.0)), F.lit(1.0)) * _AGE_BANDS)
 
     # A listener is the nearest of their kind from halfway to the next younger one until halfway to the next older.
+    # Over a vast range of ages nearby ones tie, so those are passed over and the stretch is that much wider.
+    tying = int(age_range * _TYING_SHARE)
     firsts = first_per_group(_subsets(panel, "user_age", *FILE_ORDER), [*kind, "user_age"], FILE_ORDER)
-    by_age = Window.partitionBy(*kind).orderBy("user_age")
+    younger, older = (
+        Window.partitionBy(*kind).orderBy(order).rangeBetween(Window.unboundedPreceding, -tying - 1)
+        for order in (F.asc("user_age"), F.desc("user_age"))
+    )
     offers = firsts.select(
         *subset,
         *FILE_ORDER,
         *[F.col(name).alias(f"their_{name}") for name in _SIZES],
         age.alias("their_age"),
-        ((age + F.lag(age, default=-math.inf).over(by_age)) / 2).alias("from_age"),
-        ((age + F.lead(age, default=math.inf).over(by_age)) / 2).alias("to_age"),
+        ((age + F.coalesce(F.max(age).over(younger), F.lit(-math.inf)) - tying) / 2).alias("from_age"),
+        ((age + F.coalesce(F.min(age).over(older), F.lit(math.inf)) + tying) / 2).alias("to_age"),
     ).withColumn("band", F.explode(F.sequence(band(F.col("from_age")), band(F.col("to_age")))))
 
     score = AGE_WEIGHT * (1 - F.abs(age - F.col("their_age")) / age_range)
