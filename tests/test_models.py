@@ -51,6 +51,18 @@ def test_an_absurdly_large_value_gets_a_cluster_of_its_own(spark):
     assert labels[0] == labels[1] and labels[2] == labels[3] and len(set(labels)) == 3
 
 
+@pytest.mark.parametrize("values", [[100, 1e31, 1e40], [1e-300, 2e-300, 3e-300], [-1.7e308, 0, 1.7e308]])
+def test_distinct_points_stay_apart_at_any_magnitude(spark, values):
+    _, labels = clustered(points_frame(spark, [[value, 0] for value in values]), 10)
+    assert sorted(labels) == [0, 1, 2]
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    points = points_frame(spark, [[value, 0] for value in range(100)])
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.cluster(points, XY, 8, summary_cells=2, max_iterations=2)
+
+
 def test_components_ignore_constant_features_and_survive_huge_ones(spark):
     points = points_frame(spark, [[0.1, 1e200], [0.1, 3e200]])
     components = principal_components(points, XY)

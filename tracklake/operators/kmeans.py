@@ -1,62 +1,95 @@
 """k-means for a few features, as good as the best of many restarts at the price of about one.
 
-Restarts matter only for finding good starting centres, and a fine summary of the points is enough for that. So
-Spark sums the points up on a grid of bounded size, the restarts run on the grid's weighted cells, and Spark then
-runs Lloyd's iterations from the best result over all points. Unlike MLlib's seeding, none of this depends on how
-the points are partitioned, so a rerun finds the same clusters.
+Restarts matter only for finding good starting centres, and a fine summary of the points is enough for that. So the
+points are summed up on a grid of bounded size, each restart runs on the grid's weighted cells in a task of its own,
+and Lloyd's iterations then go on from the best result over all points. Only centres are ever collected. Unlike
+MLlib's seeding, none of this depends on how the points are partitioned, so a rerun finds the same clusters.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_CELLS = 4096
+from tracklake.session import parallelism, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SUMMARY_CELLS = 2048
 RESTARTS = 10
 SEED = 42
 MAX_ITERATIONS = 300
 # Iterations end once no more than this share of the points would still change cluster.
 SETTLED_SHARE = 0.005
-# Values further out count as this far, so that no square overflows.
-_FARTHEST = 1e30
-# The grids tried divide the widest feature's range by two to these powers; the fine ones are for far outliers.
-_GRID_LEVELS = [*range(1, 16), *range(16, 52, 2)]
-
-
-def cluster(points: DataFrame, features: Sequence[str], k: int, summary_cells: int = SUMMARY_CELLS) -> DataFrame:
+# All values are scaled by one power of two, which is exact, so that the largest has this exponent. Then no sum of
+# squares overflows, and the smallest differences are as far from vanishing as they can be.
+_TOP_EXPONENT = 470
+_EXPONENT_RANGE = 1000
+_FRACTION_BITS = 52
+_GRIDS_AT_ONCE = 10
+_MEAN_DECIMALS = 6
+
+
+def cluster(
+    points: DataFrame,
+    features: Sequence[str],
+    k: int,
+    summary_cells: int = SUMMARY_CELLS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
     """Add ``cluster``, numbering ``k`` non-empty clusters, or one per distinct point if there are fewer.
 
-    ``points`` is read several times, so it should be cheap to read.
+    ``points`` is read several times, so it should be cheap to read. Clusters that do not settle raise an error.
     """
-    capped = {f"_{name}": F.greatest(F.least(name, F.lit(_FARTHEST)), F.lit(-_FARTHEST)) for name in features}
-    placed, axes = points.withColumns(capped), list(capped)
-    cells = _summary(placed, axes, summary_cells)
-    if len(cells) == 0:
+    sizes = F.array_remove(F.array(*map(F.abs, features)), 0.0)
+    largest, smallest = points.agg(F.max(F.array_max(sizes)), F.min(F.array_min(sizes))).first()
+    if largest is None:
         return points.withColumn("cluster", F.lit(0).cast("bigint"))
-    rng = np.random.default_rng(SEED)
-    runs = [_weighted_kmeans(cells[:, :-1], cells[:, -1], k, rng) for _ in range(RESTARTS)]
-    _, centers = min(runs, key=lambda run: run[0])
-    return _assigned(placed, axes, _settle(placed, axes, centers, k), "cluster").select(*points.columns, "cluster")
-
-
-def _summary(points: DataFrame, features: Sequence[str], limit: int) -> np.ndarray:
-    """The mean and, last, the weight of each occupied cell of the finest grid that has about ``limit`` or fewer."""
-    extent = F.array_max(F.array(*[F.max(name) - F.min(name) for name in features]))
-    rows, widest = points.agg(F.count("*"), extent).first()
-    cell = [F.col(name) for name in features]
-    if rows > limit and widest > 0:
-        grids = points.withColumn("_width", F.explode(F.lit([widest / 2**level for level in _GRID_LEVELS])))
-        occupied = F.approx_count_distinct(F.xxhash64(*[F.rint(value / F.col("_width")) for value in cell]))
-        fitting = grids.groupBy("_width").agg(occupied.alias("cells")).filter(F.col("cells") <= limit)
-        width = fitting.agg(F.min("_width")).first()[0] or widest
-        cell = [F.rint(value / width) for value in cell]
-    # Single precision hides the last digits of a mean, which depend on the order of summing.
-    means = [F.avg(name).cast("float") if rows > limit else F.min(name) for name in features]
-    summary = points.groupBy(*cell).agg(F.array(*means, F.count("*").cast("double")).alias("cell"))
-    return np.array(sorted(row["cell"] for row in summary.collect()))
+    shift = min(_TOP_EXPONENT - math.frexp(largest)[1], _EXPONENT_RANGE)
+    scaled = {f"_{name}": F.col(name) * 2.0**shift for name in features}
+    placed, axes = points.withColumns(scaled), list(scaled)
+    coarsest, finest = math.frexp(largest)[1] + shift + 1, math.frexp(smallest)[1] + shift - _FRACTION_BITS
+    width = _grid_width(placed, axes, max(finest, coarsest - _EXPONENT_RANGE), coarsest, summary_cells)
+    centers = _settle(placed, axes, _best_restart(_summary(placed, axes, width), k), k, max_iterations)
+    return _assigned(placed, axes, centers, "cluster").select(*points.columns, "cluster")
+
+
+def _grid_width(points: DataFrame, features: Sequence[str], finest: int, coarsest: int, limit: int) -> float:
+    """The lowest power of two, between those exponents, whose grid has about ``limit`` occupied cells or fewer."""
+    occupied = F.approx_count_distinct(F.xxhash64(*[F.rint(F.col(name) / F.col("_width")) for name in features]))
+    while finest < coarsest:
+        stride = math.ceil((coarsest - finest) / _GRIDS_AT_ONCE)
+        widths = [2.0**exponent for exponent in range(coarsest - stride, finest - 1, -stride)]
+        grids = points.withColumn("_width", F.explode(F.lit(widths))).groupBy("_width").agg(occupied.alias("cells"))
+        coarsest = min([coarsest, *(int(math.log2(width)) for width, cells in grids.collect() if cells <= limit)])
+        finest = max(finest, coarsest - stride + 1)
+    return 2.0**coarsest
+
+
+def _summary(points: DataFrame, features: Sequence[str], width: float) -> DataFrame:
+    """The mean and, last, the weight of each occupied ``cell``."""
+    places = [F.col(name) / width for name in features]
+    # Rounding hides the last digits of a mean, which depend on the order of summing.
+    means = [(F.min(F.rint(at)) + F.round(F.avg(at - F.rint(at)), _MEAN_DECIMALS)) * width for at in places]
+    cells = points.groupBy(*map(F.rint, places)).agg(F.array(*means, F.count("*").cast("double")).alias("cell"))
+    return cells.select("cell")
+
+
+def _best_restart(summary: DataFrame, k: int) -> np.ndarray:
+    def restart(table: pa.Table) -> pa.Table:
+        cells = np.array(sorted(table["cell"].to_pylist()))
+        rng = np.random.default_rng([SEED, table["restart"][0].as_py()])
+        cost, centers = _weighted_kmeans(cells[:, :-1], cells[:, -1], k, rng)
+        return pa.table({"cost": [cost], "centers": [centers.tolist()]})
+
+    copies = summary.withColumn("restart", F.explode(F.lit(list(range(RESTARTS)))))
+    tasks = copies.repartitionById(min(RESTARTS, parallelism(summary.sparkSession)), "restart").groupBy("restart")
+    return np.array(min(tasks.applyInArrow(restart, "cost double, centers array<array<double>>").collect()).centers)
 
 
 def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, k: int, rng) -> tuple[float, np.ndarray]:
@@ -80,10 +113,10 @@ def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, k: int, rng) -> tup
     return float(weights @ distances(centers).min(axis=1)), centers
 
 
-def _settle(points: DataFrame, features: Sequence[str], centers: np.ndarray, k: int) -> np.ndarray:
+def _settle(points: DataFrame, features: Sequence[str], centers: np.ndarray, k: int, iterations: int) -> np.ndarray:
     """Lloyd's iterations over all points. A missing cluster is started at the point furthest from its centre."""
     previous = None
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(iterations):
         before = _assigned(points, features, centers if previous is None else previous, "_before")
         clusters = (
             _assigned(before, features, centers, "_cluster")
@@ -100,7 +133,9 @@ def _settle(points: DataFrame, features: Sequence[str], centers: np.ndarray, k:
         means = np.array([row["mean"] for row in clusters])
         if len(clusters) < k and any(row["divisible"] for row in clusters):
             furthest = F.max(F.struct(F.array_min("_distances"), *features))
-            _, *seed = _assigned(points, features, means, "_cluster").agg(furthest).first()[0]
+            distance, *seed = _assigned(points, features, means, "_cluster").agg(furthest).first()[0]
+            if distance == 0:
+                return means
             previous, centers = None, np.vstack([means, seed])
         elif means.shape == centers.shape and np.allclose(means, centers, rtol=1e-12, atol=0):
             return centers
@@ -108,7 +143,7 @@ def _settle(points: DataFrame, features: Sequence[str], centers: np.ndarray, k:
             return previous
         else:
             previous, centers = centers, means
-    return centers
+    raise RuntimeError(f"The clusters did not settle in {iterations} iterations.")
 
 
 def _assigned(points: DataFrame, features: Sequence[str], centers: np.ndarray, name: str) -> DataFrame:
