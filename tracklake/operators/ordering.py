@@ -8,10 +8,13 @@ by the totals of the group's earlier slices.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -114,6 +117,28 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Order, limit: int,
     return ranked.filter(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
 
 
+def top_with_total(df: DataFrame, keys: Sequence[str], order: Order, limit: int, weight: Column) -> DataFrame:
+    """``top_per_group`` for keys without nulls, with each group's ``total`` weight, in a single pass over ``df``.
+
+    Each task sorts its rows, and of each run of a group passes on just the first few and their run's weight.
+    """
+    weighed = df.withColumn("total", weight.cast("bigint"))
+    schema, positions = weighed.schema, [df.columns.index(key) for key in keys]
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            changes = [np.asarray(pc.not_equal(batch[at][1:], batch[at][:-1])) for at in positions]
+            opens = np.append(True, np.any(changes, axis=0))
+            starts, totals = np.flatnonzero(opens), np.zeros(len(batch), np.int64)
+            totals[starts] = np.add.reduceat(batch["total"].to_numpy(), starts)
+            leads = np.arange(len(batch)) - starts[np.cumsum(opens) - 1] < limit
+            yield pa.record_batch([*batch.columns[:-1], totals], schema=batch.schema).filter(leads)
+
+    shortened = materialize(weighed.sortWithinPartitions(*keys, *order).mapInArrow(shorten, schema))
+    totals = shortened.groupBy(*keys).agg(F.sum("total").alias("total"))
+    return top_per_group(shortened.drop("total"), keys, order, limit).join(totals, list(keys))
+
+
 def lowest_values(df: DataFrame, keys: Sequence[str], column: str, limit: int) -> DataFrame:
     """All rows that hold one of their group's few lowest distinct values of ``column``; cut in each map task too."""
     ranked = df.withColumn("_rank", F.dense_rank().over(Window.partitionBy(*keys).orderBy(column)))

@@ -15,12 +15,22 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.text import as_column
 from tracklake.functions.values import constant
-from tracklake.operators.ordering import Order, first_per_group, top_per_group
-from tracklake.session import as_lookup, broadcast_if_small, in_parallel, materialize, materialize_measured, spread
+from tracklake.operators.keyed import stack, without
+from tracklake.operators.ordering import Order, first_per_group, serial_numbers, top_per_group, top_with_total
+from tracklake.session import (
+    MAX_GROUP_ROWS,
+    as_lookup,
+    broadcast_if_small,
+    in_parallel,
+    materialize,
+    materialize_measured,
+    spread,
+)
 
 # An anchor has the largest of these widths, in bytes, that fits; a pattern without literal characters gets 0.
 ANCHOR_WIDTHS = [0, 1, 2, 3, 5, 8]
 _RARITY_SAMPLE = 0.05
+_BAND_GROWTH = 8
 
 
 def matches(text: Column | str, pattern: Column | str, from_start: bool = False) -> Column:
@@ -72,46 +82,79 @@ def _possible_anchors(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stretches.select(*keys, "pattern", "_width", F.xxhash64("_anchor").alias("_code")).distinct()
 
 
+class _Matcher:
+    """Patterns filed under their ``anchors``, and the stored ``texts``."""
+
+    def __init__(self, patterns: DataFrame, texts: DataFrame, keys: Sequence[str] = ()):
+        (options, measured), (self.texts, of_texts) = in_parallel(
+            texts.sparkSession,
+            [
+                lambda: materialize_measured(_possible_anchors(patterns, keys), widths=F.collect_set("_width")),
+                lambda: materialize_measured(spread(texts)),
+            ],
+        )
+        self.text_count = of_texts["rows"]
+        self._widths = constant(sorted(measured["widths"]), "array<int>")
+        self._code = code = [*keys, "_code"]
+
+        # Any anchor finds all matches, so rarity need only be estimated.
+        asked = broadcast_if_small(options.select(*code), measured["rows"] * 32 * len(code))
+        seen = self._coded(self.texts.sample(_RARITY_SAMPLE, seed=0)).select(*code).join(asked, code, "left_semi")
+        rated = options.join(seen.groupBy(*code).count(), code, "left")
+        rarest = first_per_group(rated, [*keys, "pattern"], [F.asc_nulls_first("count"), "_code"])
+        test = _prepared(F.col("pattern"), from_start=False).alias("_test")
+        self.anchors = as_lookup(rarest.select(*code, "pattern", test))
+
+    def _coded(self, texts: DataFrame) -> DataFrame:
+        return _stretches(texts, "text", self._widths).withColumn("_code", F.xxhash64("_anchor"))
+
+    def join(self, anchors: DataFrame, texts: DataFrame) -> DataFrame:
+        earlier_bytes = F.substring("_bytes", 1, F.col("_at") + F.col("_width") - 2)
+        first_occurrence = (F.col("_at") == 1) | ~F.contains(earlier_bytes, "_anchor")
+        holds = _check(F.col("text"), F.col("_test"), from_start=False)
+        hits = self._coded(texts).join(anchors, self._code).filter(first_occurrence & holds)
+        return hits.select("pattern", *self.texts.columns)
+
+
 def match_patterns(patterns: DataFrame, texts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each row of ``texts`` once for every distinct ``pattern`` that its ``text`` matches. Nulls match nothing.
 
     With ``keys``, a pattern meets only the texts that agree with it in those columns.
     """
-    (options, measured), texts = in_parallel(
-        texts.sparkSession,
-        [
-            lambda: materialize_measured(_possible_anchors(patterns, keys), widths=F.collect_set("_width")),
-            lambda: materialize(spread(texts)),
-        ],
-    )
-    widths = constant(sorted(measured["widths"]), "array<int>")
+    matcher = _Matcher(patterns, texts, keys)
+    return matcher.join(matcher.anchors, matcher.texts)
 
-    def coded(rows: DataFrame) -> DataFrame:
-        return _stretches(rows, "text", widths).withColumn("_code", F.xxhash64("_anchor"))
 
-    # Any anchor finds all matches, so rarity need only be estimated.
-    code = [*keys, "_code"]
-    asked = broadcast_if_small(options.select(*code), measured["rows"] * 32 * len(code))
-    seen = coded(texts.sample(_RARITY_SAMPLE, seed=0)).select(*code).join(asked, code, "left_semi")
-    rated = options.join(seen.groupBy(*code).count(), code, "left")
-    rarest = first_per_group(rated, [*keys, "pattern"], [F.asc_nulls_first("count"), "_code"])
-    anchors = as_lookup(rarest.select(*code, "pattern", _prepared(F.col("pattern"), from_start=False).alias("_test")))
+def leading_matches(patterns: DataFrame, texts: DataFrame, order: Order, item: str, limit: int) -> DataFrame:
+    """Rows of ``match_patterns`` that include all those of each pattern's first ``limit`` ``item``s in ``order``.
 
-    earlier_bytes = F.substring("_bytes", 1, F.col("_at") + F.col("_width") - 2)
-    first_occurrence = (F.col("_at") == 1) | ~F.contains(earlier_bytes, "_anchor")
-    holds = _check(F.col("text"), F.col("_test"), from_start=False)
-    return coded(texts).join(anchors, code).filter(first_occurrence & holds).select("pattern", *texts.columns)
+    The texts are gone through in that order, in bands that grow eightfold, and a pattern retires once it has more
+    items than it needs. So a pattern that matches most texts never meets most of them.
+    """
+    matcher = _Matcher(patterns, texts)
+    first, end = 0, MAX_GROUP_ROWS.of(texts.sparkSession)
+    if matcher.text_count <= end:
+        return matcher.join(matcher.anchors, matcher.texts)
+    ranked, anchors, found = serial_numbers(matcher.texts, order, "_rank", start=0), matcher.anchors, []
+    while end < matcher.text_count:
+        found.append(materialize(matcher.join(anchors, ranked.filter(F.col("_rank").between(first, end - 1)))))
+        served = stack(found).groupBy("pattern").agg((F.count_distinct(item) > limit).alias("full")).filter("full")
+        anchors, first, end = as_lookup(without(anchors, served, ["pattern"])), end, _BAND_GROWTH * end
+    return stack([*found, matcher.join(anchors, ranked.filter(F.col("_rank") >= first))])
 
 
-def top_matches(patterns: DataFrame, texts: DataFrame, order: Order, limit: int, total: str | None = None) -> DataFrame:
-    """The first ``limit`` rows of ``texts`` that each pattern matches, with ``place`` and, if named, their total.
+def top_matches(patterns: DataFrame, texts: DataFrame, order: Order, item: str, limit: int) -> DataFrame:
+    """The first ``limit`` rows of ``texts``, one per ``item``, that each pattern matches, with their ``place``.
 
     Rows that share a text are cut to the limit first, so a text that many rows have is matched only that often.
     """
-    contenders = top_per_group(texts, ["text"], order, limit, "_rank")
-    if total:
-        copies = texts.groupBy("text").agg(F.count("*").alias("_copies"), F.lit(1).alias("_rank"))
-        contenders = contenders.join(copies, ["text", "_rank"], "left")
+    contenders = top_per_group(texts, ["text"], order, limit).drop("place")
+    return top_per_group(leading_matches(patterns, contenders, order, item, limit), ["pattern"], order, limit)
+
+
+def top_matches_with_total(patterns: DataFrame, texts: DataFrame, order: Order, limit: int) -> DataFrame:
+    """As ``top_matches``, with the ``total`` of matching rows. To be counted, each distinct text is matched once."""
+    copies = texts.groupBy("text").agg(F.count("*").alias("_copies"), F.lit(1).alias("place"))
+    contenders = top_per_group(texts, ["text"], order, limit).join(copies, ["text", "place"], "left").drop("place")
     hits = match_patterns(patterns, contenders)
-    best = top_per_group(hits.select("pattern", *texts.columns), ["pattern"], order, limit)
-    return best.join(hits.groupBy("pattern").agg(F.sum("_copies").alias(total)), "pattern") if total else best
+    return top_with_total(hits, ["pattern"], order, limit, F.zeroifnull("_copies")).drop("_copies")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.lists import joined_distinct
 from tracklake.functions.text import null_to_empty
-from tracklake.operators.keyed import flag_known, splittable, stack, with_counts
-from tracklake.operators.ordering import lowest_values, top_per_group
-from tracklake.operators.patterns import match_patterns, top_matches
+from tracklake.operators.keyed import flag_known, splittable, stack
+from tracklake.operators.ordering import lowest_values, top_with_total
+from tracklake.operators.patterns import leading_matches, match_patterns, matches, top_matches, top_matches_with_total
 from tracklake.plans.catalog.relations import named_links
 from tracklake.plans.catalog.views import account_details
 from tracklake.session import materialize, small_frame
@@ -50,7 +50,8 @@ def search_tracks(
 
     # A track among a term's lowest is among the lowest of each of its texts that match, so those are enough.
     lowest = lowest_values(texts.select("text", "track_id").distinct(), ["text"], "track_id", TRACK_HITS)
-    hits = match_patterns(terms, lowest.groupBy("text").agg(F.collect_list("track_id").alias("track_ids")))
+    grouped = lowest.groupBy("text").agg(F.collect_list("track_id").alias("track_ids"), F.min("track_id").alias("lead"))
+    hits = leading_matches(terms, grouped, ["lead"], "lead", TRACK_HITS)
     found = hits.select("pattern", "text", F.explode("track_ids").alias("track_id"))
     return (
         lowest_values(found, ["pattern"], "track_id", TRACK_HITS)
@@ -69,7 +70,8 @@ def search_tracks_with_vectors(
     terms = _terms(store, search_terms)
     titles = store.read("tracks").select("track_id", "track_title", F.lower("track_title").alias("text"))
     titles = flag_known(titles, store.read("track_audio").dropna(subset="audio_vector"), ["track_id"], "has_vector")
-    best = top_matches(terms, titles, [F.desc("has_vector"), F.length("track_title"), "track_id"], TRACK_HITS)
+    order = [F.desc("has_vector"), F.length("track_title"), "track_id"]
+    best = top_matches(terms, titles, order, "track_id", TRACK_HITS)
     return best.join(terms, "pattern").select("search_term", "place", "track_id", "track_title", "has_vector")
 
 
@@ -82,7 +84,7 @@ def search_albums(
     albums = store.read("albums").select("album_id", "album_title", "album_date_released")
     exact = albums.groupBy(F.col("album_title").alias("search_term")).agg(F.min("album_id").alias("exact_album_id"))
     newest_first = [F.desc_nulls_first("album_date_released"), "album_id"]
-    best = top_matches(terms, albums.withColumn("text", F.lower("album_title")), newest_first, PAGE_SIZE, "total")
+    best = top_matches_with_total(terms, albums.withColumn("text", F.lower("album_title")), newest_first, PAGE_SIZE)
     return best.join(terms.join(exact, "search_term", "left"), "pattern").select(
         "search_term", "place", "album_id", "total", "exact_album_id", "album_title", "album_date_released"
     )
@@ -103,14 +105,17 @@ def admin_user_search(spark: SparkSession, data_dir: str, store_dir: str | None
     )
 
     fields = F.array(*map(F.lower, ("user_firstname", "user_lastname", "user_mail")))
-    texts = accounts.select("user_id", "user_status", F.explode(fields).alias("text"))
-    by_term = match_patterns(requests.filter(F.col("pattern") != ""), texts).drop("text").distinct()
+    texts = accounts.select("user_id", "user_status", fields.alias("fields"), F.posexplode(fields).alias("at", "text"))
+    texts = texts.select("user_id", "user_status", "text", F.slice("fields", 1, F.col("at")).alias("earlier"))
+    # An account counts for its first field that matches, which spares a shuffle of all matches.
+    matched_before = F.exists("earlier", lambda field: matches(field, "pattern").eqNullSafe(True))
+    by_term = match_patterns(requests.filter(F.col("pattern") != ""), texts).filter(~matched_before)
     everyone = accounts.select(F.lit("").alias("pattern"), "user_id", "user_status")
     roles = F.array_distinct(F.array(F.lit(""), F.lower(null_to_empty("user_status"))))
     passing = stack([by_term, everyone]).select("pattern", F.explode(roles).alias("role"), "user_id")
     passing = passing.join(splittable(requests.select(*search).distinct(), search), search)
 
-    pages = with_counts(top_per_group(passing, search, ["user_id"], PAGE_SIZE), passing, search, "total")
+    pages = top_with_total(passing, search, ["user_id"], PAGE_SIZE, F.lit(1))
     details = splittable(account_details(spark, data_dir, store_dir), ["user_id"])
     answers = pages.join(details, "user_id").join(requests, search)
     return answers.select(

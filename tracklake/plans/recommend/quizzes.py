@@ -119,12 +119,16 @@ class FilteredTracks:
     def parts_by_filter(self) -> DataFrame:
         """Each filter with the parts that pass it and their numbers of ``members``."""
         parts = self.members.groupBy("artist", "part", *TRAITS).agg(F.count("*").alias("members"))
+        # A filter is spelled out as the texts that its patterns match, and a part is offered under its own text and
+        # as "any". So only the combinations that some filter asks for ever meet.
+        filters, anything = self._filters, constant([], "array<string>")
         for name, text in {"genre": "genre_text", "lang": "lang_text"}.items():
             hits = self._hits.filter((F.col("field") == name) & matches("text", "pattern", from_start=name == "lang"))
-            patterns = hits.groupBy(F.col("text").alias(text)).agg(F.collect_list("pattern").alias(name))
-            with_any = F.array_append(F.coalesce(name, F.array()), "")
-            parts = parts.join(splittable(patterns, [text]), text, "left").withColumn(name, F.explode(with_any))
-        passing = parts.join(self._filters, ["genre", "artist", "lang"]).filter(_passes_choices())
+            spelled = filters.join(hits.select("pattern", F.array("text")).toDF(name, "hit"), name, "left")
+            asked = F.when(F.col(name) == "", anything).otherwise(F.col("hit"))
+            filters = spelled.withColumn(f"{name}_key", asked).drop("hit")
+            parts = parts.withColumn(f"{name}_key", F.explode(F.array(F.array(text), anything)))
+        passing = parts.join(filters, ["artist", "genre_key", "lang_key"]).filter(_passes_choices())
         return passing.select(*FILTER, "part", "members")
 
     def passing(self, pairs: DataFrame) -> DataFrame:
