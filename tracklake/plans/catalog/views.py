@@ -16,61 +16,39 @@ from tracklake.plans.catalog.relations import artist_names_by, has_favorites, li
 from tracklake.sources.schemas import ARTIST_RANKS, ARTIST_SCORES, AUDIO_FEATURES, SONG_RANKS, SONG_SCORES
 from tracklake.sources.store import Store
 
+ARTIST_PAGE = ["artist_bio", "artist_website", "artist_image_file"]
 COUNTED_ROLES = ["admin", "super_admin", "banned"]
 # The column that names each kind of favourite.
 FAVORITE_LABELS = {"track": "track_title", "artist": "artist_name", "genre": "genre_title"}
 
 
-def _publish(store: Store, name: str, view: DataFrame, as_table: bool) -> DataFrame:
-    if as_table:
-        store.commit({name: view})
-        view = store.read(name)
-    view.createOrReplaceTempView(name)
-    return view
-
-
-def track_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each track with its albums, artists, audio features and scores. The view has all track columns as well."""
-    store = Store(spark, data_dir, store_dir)
-    view = (
+def _track_view(store: Store) -> DataFrame:
+    return (
         store.read("tracks")
         .join(track_credits(store), "track_id", "left")
         .join(store.read("track_audio").drop("audio_vector"), "track_id", "left")
         .withColumns(each(number, *AUDIO_FEATURES) | each(nan_to_null, "track_interest", *SONG_SCORES, *SONG_RANKS))
     )
-    return _publish(store, "track_features", view, as_table=store_dir is not None).select(
-        "track_id", "track_duration", "track_listens", "track_favorite", "track_title", "track_genre_top",
-        "album_ids", "album_titles", "artist_ids", "artist_names", "track_interest", *AUDIO_FEATURES, *SONG_SCORES,
-        *SONG_RANKS,
-    )
 
 
-def album_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each album with the names of the artists credited on it."""
-    store = Store(spark, data_dir, store_dir)
-    view = store.read("albums").join(artist_names_by(store, "album_id"), "album_id", "left").select(
+def _album_view(store: Store) -> DataFrame:
+    return store.read("albums").join(artist_names_by(store, "album_id"), "album_id", "left").select(
         "album_id", "album_tracks", "album_listens", "album_favorites", "album_title", "album_type",
         "album_image_file", "album_tags", "artist_names", "album_date_released",
     )
-    return _publish(store, "album_features", view, as_table=store_dir is not None)
 
 
-def artist_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each artist with scores, ranks and the number of distinct tracks they are credited for."""
-    store = Store(spark, data_dir, store_dir)
+def _artist_view(store: Store) -> DataFrame:
     credited = store.read("artist_album_track").select("artist_id", "track_id").distinct()
-    view = with_counts(store.read("artists"), credited, ["artist_id"], "track_count").select(
+    return with_counts(store.read("artists"), credited, ["artist_id"], "track_count").select(
         "artist_id", "artist_favorites", "track_count", "artist_name", "artist_tags", "artist_location",
         "artist_associated_label", "artist_active_year_begin", "artist_active_year_end",
-        *[nan_to_null(name).alias(name) for name in ARTIST_SCORES + ARTIST_RANKS],
+        *[nan_to_null(name).alias(name) for name in ARTIST_SCORES + ARTIST_RANKS], *ARTIST_PAGE,
     )
-    return _publish(store, "artist_features", view, as_table=store_dir is not None)
 
 
-def user_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each user's profile and favourites, with the lists that accounts keep as text turned into arrays."""
-    store = Store(spark, data_dir, store_dir)
-    view = store.read("accounts").select(
+def _user_view(store: Store) -> DataFrame:
+    return store.read("accounts").select(
         "user_id",
         "user_age",
         "user_location",
@@ -80,7 +58,51 @@ def user_features(spark: SparkSession, data_dir: str, store_dir: str | None = No
         list_items("user_favorite_language").alias("languages"),
         list_items("user_favorite_hour").alias("hours"),
     )
-    return _publish(store, "user_features", view, as_table=store_dir is not None)
+
+
+FEATURE_VIEWS = {
+    "track_features": _track_view,
+    "album_features": _album_view,
+    "artist_features": _artist_view,
+    "user_features": _user_view,
+}
+
+
+def _publish(name: str, spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    store = Store(spark, data_dir, store_dir)
+    view = FEATURE_VIEWS[name](store)
+    if store_dir is not None:
+        store.commit({name: view})
+        view = store.read(name)
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def track_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each track with its albums, artists, audio features and scores. The view has all track columns as well."""
+    return _publish("track_features", spark, data_dir, store_dir).select(
+        "track_id", "track_duration", "track_listens", "track_favorite", "track_title", "track_genre_top",
+        "album_ids", "album_titles", "artist_ids", "artist_names", "track_interest", *AUDIO_FEATURES, *SONG_SCORES,
+        *SONG_RANKS,
+    )
+
+
+def album_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each album with the names of the artists credited on it."""
+    return _publish("album_features", spark, data_dir, store_dir)
+
+
+def artist_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each artist with scores, ranks and the number of distinct tracks they are credited for.
+
+    The view also has what a profile page shows: biography, website and image.
+    """
+    return _publish("artist_features", spark, data_dir, store_dir).drop(*ARTIST_PAGE)
+
+
+def user_features(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Each user's profile and favourites, with the lists that accounts keep as text turned into arrays."""
+    return _publish("user_features", spark, data_dir, store_dir)
 
 
 def account_details(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
