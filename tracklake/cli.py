@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from tracklake import jobs
 from tracklake.plans.ingest.receiving import receive_delivery, receive_log
 from tracklake.session import build_session
+from tracklake.sources.extracts import Extracts
 from tracklake.sources.store import Store
 
 
@@ -32,7 +33,10 @@ def _run(options: argparse.Namespace) -> None:
 
 def _receive(options: argparse.Namespace) -> None:
     arrival = (build_session(options.master), options.data, options.store, options.folder)
-    received = receive_log(*arrival, options.log) if options.log else receive_delivery(*arrival).orderBy("file_name")
+    if options.log:
+        received = receive_log(*arrival, options.log)
+    else:
+        received = Extracts(receive_delivery(*arrival)).file_report().orderBy("file_name")
     received.show(options.rows, truncate=40)
 
 

@@ -19,7 +19,7 @@ from tracklake.functions.text import (
     trimmed_or_null,
 )
 from tracklake.functions.values import each, integer, iso_date, number, us_date
-from tracklake.operators.keyed import flag_known, next_free_id, splittable
+from tracklake.operators.keyed import flag_known, next_free_id, splittable, without
 from tracklake.operators.ordering import first_per_group, last_per_group, serial_numbers
 from tracklake.plans.ingest.loading import (
     REDUNDANT,
@@ -32,10 +32,10 @@ from tracklake.plans.ingest.loading import (
     run_loader,
     stamped,
 )
-from tracklake.session import materialize
+from tracklake.session import as_lookup, in_parallel
 from tracklake.sources import extract_layout as layout
 from tracklake.sources.extracts import FILE_ORDER, Extracts, map_cells
-from tracklake.sources.schemas import LINK
+from tracklake.sources.schemas import LINK, TRACK
 from tracklake.sources.store import Store
 
 # File columns that the tables know under another name.
@@ -88,12 +88,16 @@ def new_tracks(extracts: Extracts, tables: Tables) -> Load:
         | each(number, "track_interest")
         | each(iso_date, "track_date_recorded", "track_date_created")
     )
-    decided = decide_inserts(reject_without_id(typed, "track_id"), ["track_id"], tables("tracks"))
-
     paths = extracts.rows(layout.RAW_TRACKS, ["track_id", "track_file", "track_image_file"])
-    latest_paths = last_per_group(paths.withColumns(each(integer, "track_id")), ["track_id"], FILE_ORDER)
-    new = materialize(applied(decided).join(latest_paths.drop(*FILE_ORDER), "track_id", "left"))
-    return Load(decided, {"tracks": stamped(new)})
+    of_new_tracks = without(paths.withColumns(each(integer, "track_id")), tables("tracks"), TRACK)
+    decided, latest_paths = in_parallel(
+        typed.sparkSession,
+        [
+            lambda: decide_inserts(reject_without_id(typed, "track_id"), TRACK, tables("tracks")),
+            lambda: as_lookup(last_per_group(of_new_tracks, TRACK, FILE_ORDER).drop(*FILE_ORDER)),
+        ],
+    )
+    return Load(decided, {"tracks": stamped(applied(decided).join(latest_paths, TRACK, "left"))})
 
 
 def new_genres(extracts: Extracts, tables: Tables) -> Load:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import flag_known, splittable
-from tracklake.session import materialize
+from tracklake.operators.keyed import flag_known
+from tracklake.session import as_lookup, materialize
 from tracklake.sources.extracts import FILE_ORDER, Extracts
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
@@ -21,6 +21,9 @@ from tracklake.sources.store import Append, Changes, Store
 # Gives a table's current rows, or None for a table that does not exist yet.
 Tables = Callable[[str], DataFrame | None]
 
+# The tables, besides the accounts, that name users.
+USER_ACTIVITY = ["playlists", "reaction_log", "request_log"]
+
 # The outcomes of usable rows. Any other outcome is the reason for a rejection.
 APPLIED = ["inserted", "updated"]
 REDUNDANT = ["already_known", "repeated"]
@@ -44,23 +47,28 @@ class Load:
 
 
 Loader = Callable[[Extracts, Tables], Load]
+# Turns a load into what is committed.
+Writer = Callable[[Store, Load], Changes]
 
 
-def appended(load: Load) -> Changes:
+def appended(_: Store, load: Load) -> Changes:
     return {name: Append(rows) for name, rows in load.tables.items()}
 
 
-def run_loader(
-    store: Store, name: str, files: Sequence[str], loader: Loader, changes: Callable[[Load], Changes] = appended
-) -> Load:
+def current_tables(store: Store) -> Tables:
+    """A catalogue table that the snapshot lacks is an error; any other table may be absent."""
+    return lambda name: store.read(name) if name in SCHEMAS and name not in USER_ACTIVITY else store.find(name)
+
+
+def run_loader(store: Store, name: str, files: Sequence[str], loader: Loader, writer: Writer = appended) -> Load:
     """Run one loader against the store and commit its rows with its report.
 
     The report is ``<name>_outcomes`` (rows per outcome), ``<name>_rejected`` (the unusable rows with the reason)
     and ``<name>_header_problems``.
     """
     extracts = Extracts(store.read("extract_records"), *files)
-    load = loader(extracts, lambda table: store.read(table) if table in SCHEMAS else store.find(table))
-    store.commit(changes(load) | load.report(name) | {f"{name}_header_problems": extracts.header_problems()})
+    load = loader(extracts, current_tables(store))
+    store.commit(writer(store, load) | load.report(name) | {f"{name}_header_problems": extracts.header_problems()})
     return load
 
 
@@ -83,16 +91,15 @@ def _decide(
     pick: Callable[[Column], Column],
     outcome: Column,
 ) -> DataFrame:
+    """The rows are stored once. Winners are found among their keys and positions alone, and looked up from there."""
     if list(keys) == FILE_ORDER:
-        rows = incoming.withColumn("_wins", F.lit(True))
+        rows = materialize(flag_known(incoming, existing, keys, "_known")).withColumn("_wins", F.lit(True))
     else:
-        rows = materialize(incoming)
-        position = F.struct(*FILE_ORDER)
+        rows, position = materialize(incoming), F.struct(*FILE_ORDER)
         winners = rows.filter(F.col("rejection").isNull()).groupBy(*keys).agg(pick(position).alias("_winner"))
-        rows = rows.join(splittable(winners, keys), list(keys), "left")
+        rows = rows.join(as_lookup(flag_known(winners, existing, keys, "_known")), list(keys), "left")
         rows = rows.withColumn("_wins", F.col("_winner") == position)
-    decided = flag_known(rows, existing, keys, "_known").withColumn("outcome", F.coalesce("rejection", outcome))
-    return materialize(decided.select(*incoming.drop("rejection").columns, "outcome"))
+    return rows.select(*incoming.drop("rejection").columns, F.coalesce("rejection", outcome).alias("outcome"))
 
 
 def applied(decided: DataFrame, keep_origin: bool = False) -> DataFrame:

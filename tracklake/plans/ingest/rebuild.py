@@ -2,35 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import row_counts, stack, update_columns
 from tracklake.plans.ingest import audio_loads, catalog_loads, user_loads
 from tracklake.plans.ingest.cleaning import reading_report
-from tracklake.plans.ingest.loading import Loader
-from tracklake.session import in_parallel, small_frame
+from tracklake.plans.ingest.staged import StagedRun, Step
+from tracklake.session import small_frame
 from tracklake.sources.extracts import Extracts
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Changes, Store
 
-log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Step:
-    """One table's load. The loader sees its ``parents`` and nothing else, so its own table starts empty."""
-
-    name: str
-    table: str
-    loader: Loader
-    parents: tuple[str, ...] = ()
-
-
 # The steps of one stage depend only on earlier stages, and run side by side.
 STAGES = [
     [
@@ -54,61 +36,27 @@ STAGES = [
 ]
 
 
-class Rebuild:
-    """One run over a store. Each step commits its tables with a mark that names the input it was built from."""
-
-    def __init__(self, store: Store, stages: list[list[Step]] = STAGES):
-        self.store = store
-        self.stages = stages
-        self.records = store.read("extract_records")
-        count, digest = self.records.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.records.columns))).first()
-        self.input = f"{count}:{digest}"
-
-    def run(self) -> None:
-        """Do the steps that are not done. A failure stops only its dependants and is raised at the end."""
-        if self._done("assembly"):
-            return
-        extracts = Extracts(self.records, reused=True)
-        failures = []
-        for stage in self.stages:
-            waiting = [step for step in stage if not self._done(step.table)]
-            attempts = [partial(self._attempt, step, extracts) for step in waiting]
-            failures += [error for error in in_parallel(self.store.spark, attempts) if error is not None]
-        if failures:
-            raise ExceptionGroup("Some tables were not built; run again to resume.", failures)
-        self._finish("assembly", self._assembled() | reading_report("rebuild", extracts))
+class Rebuild(StagedRun):
+    NAME = "rebuild"
 
-    def _attempt(self, step: Step, extracts: Extracts) -> Exception | None:
-        missing = [parent for parent in step.parents if not self._done(parent)]
-        if missing:
-            log.warning("Skipping %s: %s could not be built", step.name, ", ".join(missing))
-            return None
-        try:
-            load = step.loader(extracts, lambda name: self.store.read(name) if name in step.parents else None)
-            tables = {name: self._declared(name, rows) for name, rows in load.tables.items()}
-            self._finish(step.table, tables | load.report(f"rebuild_{step.name}"))
-        except Exception as error:
-            error.add_note(f"While building {step.name}.")
-            return error
-        return None
+    def step_changes(self, step: Step, extracts: Extracts) -> Changes:
+        """The loader sees its parents and nothing else, so its own table starts empty."""
+        load = step.loader(extracts, lambda name: self.store.read(name) if name in step.parents else None)
+        tables = {name: self._declared(name, rows) for name, rows in load.tables.items()}
+        return tables | load.report(f"rebuild_{step.name}")
 
-    def _assembled(self) -> Changes:
+    def final_changes(self, extracts: Extracts) -> Changes:
         """The analysis tables folded into ``track_audio`` and ``artists``, where all other jobs read them."""
         audio = self.store.read("audio_features")
         for name in ("song_scores", "song_ranks", "audio_vectors"):
             audio = audio.join(self.store.read(name), "track_id", "left")
         artists = update_columns(self.store.read("artists"), self.store.read("artist_scores"), ["artist_id"])
-        return {"track_audio": self._declared("track_audio", audio), "artists": artists}
+        assembled = {"track_audio": self._declared("track_audio", audio), "artists": artists}
+        return assembled | reading_report("rebuild", extracts)
 
     def _declared(self, name: str, rows: DataFrame) -> DataFrame:
         return stack([small_frame(self.store.spark, [], SCHEMAS[name]), rows]) if name in SCHEMAS else rows
 
-    def _done(self, name: str) -> bool:
-        return self.store.mark(f"rebuild:{name}") == self.input
-
-    def _finish(self, name: str, changes: Changes) -> None:
-        self.store.commit(changes, marks={"rebuild:assembly": None, f"rebuild:{name}": self.input})
-
 
 def rebuild_catalog(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build all fourteen catalogue tables from the delivered files, starting empty, and return their row counts.
@@ -117,6 +65,6 @@ def rebuild_catalog(spark: SparkSession, data_dir: str, store_dir: str | None =
     records have changed, everything is built anew. ``rebuild_<table>_outcomes`` counts inserted and skipped rows.
     """
     store = Store(spark, data_dir, store_dir)
-    Rebuild(store).run()
+    Rebuild(store, STAGES).run()
     written = {step.name: store.read(step.table) for stage in STAGES for step in stage}
     return row_counts(written, "table_name", "row_count")

@@ -5,25 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import next_free_id
-from tracklake.sources.deliveries import read_records
-from tracklake.sources.extracts import Extracts
+from tracklake.operators.keyed import next_free_id, without
+from tracklake.operators.ordering import serial_numbers
+from tracklake.session import as_lookup, spread
+from tracklake.sources.deliveries import content_problem, cut_records, read_records
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Store
 
+RECEIVED = "received_folders"
+UNREADABLE = "unreadable_files"
 
-def receive_delivery(spark: SparkSession, data_dir: str | None, store_dir: str, folder: str) -> DataFrame:
-    """Add the CSV files in ``folder`` to ``extract_records`` as the next delivery, and return a report on each file.
 
-    A folder is taken in once; given again, it is only reported on.
+def receive_delivery(
+    spark: SparkSession, data_dir: str | None, store_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Cut each new folder of ``incoming_files`` into the records of the next delivery, and return the new records.
+
+    With ``folder``, the files in that folder are the next delivery instead. The records are added to
+    ``extract_records``, and files that are missing or not UTF-8 to ``unreadable_files``. A folder is taken in once.
     """
     store = Store(spark, data_dir, store_dir)
-    mark = f"delivery:{folder.rstrip('/')}"
-    if store.mark(mark) is None:
-        delivery_id = next_free_id("delivery_id", store.find("extract_records"))
-        records = read_records(spark, folder).select(F.lit(delivery_id).cast("bigint").alias("delivery_id"), "*")
-        store.commit({"extract_records": Append(records)}, marks={mark: delivery_id})
-    return Extracts(store.read("extract_records").filter(F.col("delivery_id") == store.mark(mark))).file_report()
+    first_id = next_free_id("delivery_id", *map(store.find, ("extract_records", RECEIVED, UNREADABLE)))
+    if folder is None:
+        _receive_incoming(store, first_id)
+    elif store.mark(mark := f"delivery:{folder.rstrip('/')}") is None:
+        delivery_id = F.lit(first_id).cast("bigint").alias("delivery_id")
+        records, problems = (Append(rows.select(delivery_id, "*")) for rows in read_records(spark, folder))
+        store.commit({"extract_records": records, UNREADABLE: problems}, marks={mark: first_id})
+    return store.read("extract_records").filter(F.col("delivery_id") >= first_id)
+
+
+def _receive_incoming(store: Store, first_id: int) -> None:
+    incoming = store.read("incoming_files")
+    waiting = without(incoming.select("folder_id").distinct(), store.find(RECEIVED), ["folder_id"])
+    deliveries = as_lookup(serial_numbers(waiting, ["folder_id"], "delivery_id", first_id))
+    file = ["delivery_id", "file_name"]
+    files = spread(incoming.join(deliveries, "folder_id").select(*file, "content"), *file).dropDuplicates(file)
+    problems = incoming.join(deliveries, "folder_id").select(*file, content_problem(F.col("content")).alias("problem"))
+    added = {"extract_records": cut_records(files), UNREADABLE: problems.dropna().distinct(), RECEIVED: deliveries}
+    store.commit({name: Append(rows) for name, rows in added.items()})
 
 
 def receive_log(spark: SparkSession, data_dir: str | None, store_dir: str, folder: str, log: str) -> DataFrame:

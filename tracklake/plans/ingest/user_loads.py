@@ -11,7 +11,15 @@ from tracklake.functions.text import empty_to_null, trimmed_or_null
 from tracklake.functions.values import each, integer
 from tracklake.operators.keyed import next_free_id
 from tracklake.operators.ordering import serial_numbers
-from tracklake.plans.ingest.loading import Load, Tables, applied, decide_inserts, reject_without_id, run_loader
+from tracklake.plans.ingest.loading import (
+    USER_ACTIVITY,
+    Load,
+    Tables,
+    applied,
+    decide_inserts,
+    reject_without_id,
+    run_loader,
+)
 from tracklake.session import materialize
 from tracklake.sources.extract_layout import LISTENERS, QUESTIONNAIRE, QUESTIONNAIRE_COLUMNS
 from tracklake.sources.extracts import FILE_ORDER, Extracts
@@ -56,7 +64,8 @@ def new_users(extracts: Extracts, tables: Tables) -> Load:
     incoming = responses.select(*FILE_ORDER, *_profile(), *_preferences(), F.lit(None).alias("rejection"))
     respondents = tables("questionnaire_users")
     decided = decide_inserts(incoming, FILE_ORDER, respondents)
-    first_id = next_free_id("user_id", tables("accounts"), respondents)
+    # An erased user's id lives on in the logs, whose requests would then hit the new owner of that id.
+    first_id = next_free_id("user_id", tables("accounts"), respondents, *map(tables, USER_ACTIVITY))
     users = serial_numbers(applied(decided, keep_origin=True), FILE_ORDER, "user_id", first_id)
     accounts = (
         users.withColumns(each(F.to_json, *PREFERENCE_LISTS) | {"user_year_created": F.current_date()})
@@ -117,5 +126,5 @@ def load_survey_preferences(spark: SparkSession, data_dir: str, store_dir: str |
 def load_listener_panel(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace ``listener_panel`` with each listener's first row that has an id, an age and a listening time."""
     store = Store(spark, data_dir, store_dir)
-    load = run_loader(store, "load_listener_panel", [LISTENERS], _whole_panel, changes=lambda load: load.tables)
+    load = run_loader(store, "load_listener_panel", [LISTENERS], _whole_panel, writer=lambda _, load: load.tables)
     return load.tables["listener_panel"].drop("user_gender", "user_tags")

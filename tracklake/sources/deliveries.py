@@ -1,47 +1,55 @@
-"""Cut delivered CSV files into numbered records, however large a file is.
+"""Cut delivered CSV files into numbered records.
 
-Spark reads a CSV file with line breaks inside quotes in a single task. Here a file is read as lines by as many
-tasks as it has blocks. Whether a line ends inside quotes depends only on its text and on whether it began inside
-them: the line keeps that state, flips it, or forces it. So the state before each line follows from the last
-forcing line and the number of flips since, and both are running aggregates.
+Outside quotes, CR LF, LF or a lone CR ends a record. A quote opens anything only as the first character of a cell,
+so a stray one spoils no record but its own, and one that is never closed runs to the end of the file. A record keeps
+its exact text, with any byte order mark, but not its line end.
+
+A file that is already one value of a table is cut by one pattern. A file in a folder may have any size, and Spark
+would read it in a single task if it has line breaks inside quotes. Here it is read as lines by as many tasks as it
+has blocks. Whether a line ends inside quotes depends only on its text and on whether it began inside them: the line
+keeps that state, flips it, or forces it. So the state before each line follows from the last forcing line and the
+number of flips since, and both are running aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import collect_in_order
 from tracklake.operators.ordering import has_hot_group, max_before, running, sum_before
-from tracklake.session import materialize_measured
+from tracklake.session import as_lookup, materialize, materialize_measured
 
-# Only a quote at the start of a cell opens anything, so a stray one spoils no record but its own.
+_MARK = "\ufeff"
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPEN_CELL}"?+)?+[^,\r\n]*+'
+_RECORD = rf"(?!\z)((?:\A{_MARK})?+{_CELL}(?:,{_CELL})*+)(?:\r\n|[\r\n]|\z)"
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
+_LINE = r"(?!\z)[^\r\n]*+(?:\r\n|[\r\n]|\z)"
 
 _FILE = ["file_name"]
-_LINE_ORDER = ["block", "line"]
+_LINE_ORDER = ["block", "line", "piece"]
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``record_no`` and ``csv_record`` for all records of the ``*.csv`` files in a folder.
+def content_problem(content: Column) -> Column:
+    """Why a file's bytes cannot be read, or null."""
+    return F.when(content.isNull(), "no_content").when(~F.is_valid_utf8(content.cast("string")), "not_utf8")
 
-    A quote that is never closed runs on to the next one, as in any CSV reader. The lines between then form one
-    broken record, which the jobs set aside with its text.
-    """
-    texts = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv")
+
+def cut_records(files: DataFrame) -> DataFrame:
+    """``files`` with ``record_no`` and ``csv_record`` in place of ``content``. Unreadable files give no rows."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 1)).alias("record_no", "csv_record")
+    return files.select("*", records).drop("content").withColumn("record_no", F.col("record_no").cast("bigint"))
+
+
+def read_records(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``file_name``, ``record_no`` and ``csv_record`` for the files in a folder, and the files with a ``problem``."""
+    lines, problems = _exact_lines(spark, folder)
     opens = F.col("value").rlike(_ENDS_INSIDE_QUOTES)
     stays_open = F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES)
-    lines, measured = materialize_measured(
-        texts.select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            "value",
-            opens.cast("int").alias("opens"),
-            stays_open.cast("int").alias("stays_open"),
-        )
-    )
+    states = {"opens": opens.cast("int"), "stays_open": stays_open.cast("int")}
+    lines, measured = materialize_measured(lines.withColumns(states))
     hot = has_hot_group(lines, _FILE, measured["rows"])
 
     flips = (F.col("opens") > F.col("stays_open")).cast("int")
@@ -52,6 +60,44 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     starts_inside = (F.col("flips") + F.coalesce("forced.offset", F.lit(0))) % 2 == 1
     ends_record = 1 - F.when(starts_inside, F.col("stays_open")).otherwise(F.col("opens"))
-    text = F.regexp_replace(F.array_join(collect_in_order("value", *_LINE_ORDER), "\n"), r"\r\z", "")
+    own_text = F.when(ends_record == 1, F.regexp_replace("value", r"[\r\n]", "")).otherwise(F.col("value"))
+    text = F.array_join(collect_in_order(F.concat("mark", own_text), *_LINE_ORDER), "")
     numbered = running(lines, _FILE, _LINE_ORDER, {"record_no": sum_before(ends_record)}, hot)
-    return numbered.groupBy(*_FILE, "record_no").agg(text.alias("csv_record"))
+    return numbered.groupBy(*_FILE, "record_no").agg(text.alias("csv_record")), problems
+
+
+def _exact_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the readable files, each with its line end and any byte order ``mark`` before it; and the others.
+
+    Spark's reader drops the mark, and does not say whether the last line was ended. The file's size tells both.
+    """
+    read = materialize(
+        spark.read.text(folder, lineSep="\n").select(
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            "_metadata.file_size",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+        )
+    )
+    place = F.struct("block", "line")
+    files = as_lookup(
+        read.groupBy(*_FILE).agg(
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+            (F.max("file_size") - F.sum(F.octet_length("value") + 1)).alias("unseen_bytes"),
+            F.max(content_problem(F.col("value"))).alias("problem"),
+        )
+    )
+    marked = (place == F.col("first")) & (F.col("unseen_bytes") > 0)
+    unended = (place == F.col("last")) & (F.col("unseen_bytes") % len(_MARK.encode()) != 0)
+    whole = F.when(unended, F.col("value")).otherwise(F.concat("value", F.lit("\n")))
+    lines = read.join(files.filter(F.col("problem").isNull()), _FILE).select(
+        *_FILE,
+        "block",
+        "line",
+        marked.alias("marked"),
+        F.posexplode(F.regexp_extract_all(whole, F.lit(_LINE), 0)).alias("piece", "value"),
+    )
+    mark = F.when(F.col("marked") & (F.col("piece") == 0), _MARK).otherwise("")
+    return lines.withColumn("mark", mark), files.select(*_FILE, "problem").dropna()

@@ -77,4 +77,5 @@ SCHEMAS = {
         quiz_filter struct<genre: string, artist: string, popularity: string, track_type: string, lang: string,
                            min_year: bigint>""",
     "extract_records": "delivery_id bigint, file_name string, record_no bigint, csv_record string",
+    "incoming_files": "folder_id bigint, file_name string, content binary",
 }
