@@ -28,6 +28,7 @@ from tracklake.plans.changes.quizzes import quiz_history, quiz_track_sheets
 from tracklake.plans.changes.reaction_batch import apply_reactions
 from tracklake.plans.changes.reactions import favorite_counters, reaction_state
 from tracklake.plans.changes.repairs import backfill_playlist_positions, recount_album_tracks
+from tracklake.plans.changes.request_batch import apply_requests
 from tracklake.plans.changes.track_lists import favorite_track_lists, liked_playlists
 from tracklake.plans.ingest.audio_loads import (
     load_audio_features,
@@ -60,6 +61,8 @@ from tracklake.plans.ingest.cleaning import (
 )
 from tracklake.plans.ingest.quality import audit_references, validate_extract_files
 from tracklake.plans.ingest.rebuild import rebuild_catalog
+from tracklake.plans.ingest.receiving import receive_delivery
+from tracklake.plans.ingest.update import update_catalog
 from tracklake.plans.ingest.user_loads import load_listener_panel, load_survey_preferences, load_survey_users
 from tracklake.plans.recommend.albums import related_albums
 from tracklake.plans.recommend.artists import recommend_artists_for_users, similar_artists, similar_artists_from_text
@@ -70,6 +73,7 @@ from tracklake.plans.recommend.quizzes import personal_quizzes, quiz_filter_matc
 from tracklake.plans.recommend.tracks import (
     nearest_tracks_by_audio,
     nearest_tracks_by_audio_approx,
+    recommend_tracks_for_playlists,
     recommend_tracks_for_users,
     similar_tracks,
     track_feature_vectors,
@@ -100,6 +104,7 @@ __all__ = [
     "album_tracks_per_year",
     "apply_playlist_requests",
     "apply_reactions",
+    "apply_requests",
     "approx_quartiles_by_genre",
     "artist_features",
     "artist_track_lists",
@@ -164,7 +169,9 @@ __all__ = [
     "quiz_track_sheets",
     "reaction_state",
     "rebuild_catalog",
+    "receive_delivery",
     "recommend_artists_for_users",
+    "recommend_tracks_for_playlists",
     "recommend_tracks_for_users",
     "recount_album_tracks",
     "reexport_raw_tracks",
@@ -188,6 +195,7 @@ __all__ = [
     "track_details",
     "track_feature_vectors",
     "track_features",
+    "update_catalog",
     "upsert_artist_scores",
     "upsert_audio_vectors",
     "upsert_favorites",

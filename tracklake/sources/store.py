@@ -8,6 +8,7 @@ state readable, and nothing is ever overwritten or deleted. One application at a
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import threading
@@ -44,6 +45,8 @@ class Csv:
 
 Changes = dict[str, DataFrame | Append | Csv]
 
+_NO_COMMITS = {"version": 0, "tables": {}, "marks": {}}
+
 
 class Store:
     """The current tables: what jobs have committed to ``store_dir``, else what the snapshot in ``data_dir`` holds.
@@ -58,7 +61,7 @@ class Store:
         self.data_dir = data_dir
         self.folder = store_dir.rstrip("/") if store_dir else scratch_dir(spark, "store")
         self._lock = threading.Lock()
-        self._state = {"version": 0, "tables": {}, "marks": {}}
+        self._state = _NO_COMMITS
         versions = files.glob(spark, f"{self.folder}/_versions/*.json") if store_dir else []
         if versions:
             self._state = json.loads(files.read_text(spark, max(versions)))
@@ -68,6 +71,16 @@ class Store:
         """The number of commits so far."""
         return self._state["version"]
 
+    def at(self, version: int) -> Store:
+        """The tables as they were after so many commits, for reading."""
+        earlier = copy.copy(self)
+        earlier._state = json.loads(files.read_text(self.spark, self._state_file(version))) if version else _NO_COMMITS
+        return earlier
+
+    def is_intact(self, name: str) -> bool:
+        """Whether none of a table's folders has been purged."""
+        return all(files.glob(self.spark, folder) for folder in self.locations(name))
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         table = self._state["tables"].get(name)
@@ -122,10 +135,13 @@ class Store:
                 "tables": self._state["tables"] | dict(zip(changes, written)),
                 "marks": self._state["marks"] | (marks or {}),
             }
-            files.publish_text(self.spark, f"{self.folder}/_versions/{state['version']:010d}.json", json.dumps(state))
+            files.publish_text(self.spark, self._state_file(state["version"]), json.dumps(state))
             self._state = state
         log.info("Committed %s to %s", ", ".join(changes) or "progress", self.folder)
 
+    def _state_file(self, version: int) -> str:
+        return f"{self.folder}/_versions/{version:010d}.json"
+
     def _write(self, name: str, change: DataFrame | Append | Csv) -> dict[str, Any]:
         part = f"{name}/{uuid.uuid4().hex}"
         if isinstance(change, Csv):
