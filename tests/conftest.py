@@ -72,13 +72,14 @@ def pytest_collection_modifyitems(items):
 
 @pytest.fixture(scope="session", autouse=True)
 def started_jobs(request):
-    """The future rows of the selected result tests.
+    """The future columns and rows of the selected result tests.
 
     A job on so few rows leaves most cores idle, so these jobs run beside all other tests, and are checked last.
     """
 
     def run(job_name, spark, data_dir):
-        return dicts(getattr(jobs, job_name)(spark, data_dir))
+        result = getattr(jobs, job_name)(spark, data_dir)
+        return result.dtypes, dicts(result)
 
     pool, futures = ThreadPoolExecutor(max_workers=3), {}
     for item in filter(_awaits_a_job, request.session.items):

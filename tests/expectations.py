@@ -7,12 +7,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-import tracklake
-from tests.plain import catalog, changes, ingest, recommend, statistics
+import tracklake.plans
+from tests.plain import catalog, changes, ingest, recommend, requests, statistics
 from tests.plain.reading import by_id
 from tests.snapshots import assert_same_rows, read_snapshot, run_sql
 
-SQL = {path.stem: path.read_text(encoding="utf-8") for path in Path(tracklake.__file__).parent.rglob("*.sql")}
+SQL = {path.stem: path.read_text(encoding="utf-8") for path in Path(tracklake.plans.__file__).parent.rglob("*.sql")}
+AREAS = (ingest, catalog, statistics, changes, requests, recommend)
 LAWS = {}
 
 _tables = cache(read_snapshot)
@@ -24,7 +25,7 @@ def check_result(job_name, rows, data_dir):
     elif job_name in LAWS:
         LAWS[job_name](rows, _tables(data_dir))
     else:
-        area = next(area for area in (ingest, catalog, statistics, changes, recommend) if hasattr(area, job_name))
+        area = next(area for area in AREAS if hasattr(area, job_name))
         assert_same_rows(rows, getattr(area, job_name)(_tables(data_dir)))
 
 

@@ -68,7 +68,7 @@ class OddPlatform:
 
     def tables(self):
         names = """tracks albums artists genres artist_album_track track_audio accounts playlists playlist_tracks
-            reaction_log request_log extract_records"""
+            reaction_log request_log extract_records incoming_files"""
         return {name: list(getattr(self, name)()) for name in names.split()}
 
     def existing(self, kind):
@@ -318,3 +318,15 @@ class OddPlatform:
             for no, text in enumerate(records):
                 if text is not None:
                     yield dict(delivery_id=delivery, file_name=name, record_no=no, csv_record=text)
+
+    def raw_file(self, size):
+        pieces = self.random.choices([*'aé,,""\n\r\\\u2028\x85\x0c\ufeff', "\r\n", ',"'], k=size)
+        return (self.pick(["", "\ufeff"]) + "".join(pieces)).encode()
+
+    def incoming_files(self):
+        rows = []
+        for folder_id, readable in {9: 40, 2: 40, 5: 0}.items():
+            files = {"lost.csv": None, "latin.csv": "é,a\n".encode("latin-1"), "empty.csv": b""}
+            files |= {f"été {no}.txt": self.raw_file(no) for no in range(readable)}
+            rows += [dict(folder_id=folder_id, file_name=name, content=content) for name, content in files.items()]
+        return self.with_copies(rows)

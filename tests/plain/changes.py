@@ -49,7 +49,7 @@ def favorite_counters(tables):
     return counters.values()
 
 
-def _entries(tables):
+def entries_by_playlist(tables):
     entries = defaultdict(dict)
     for row in sorted(tables["playlist_tracks"], key=lambda row: (row["track_position"], row["track_id"])):
         entries[row["playlist_id"]][row["track_id"]] = row["track_position"]
@@ -57,7 +57,7 @@ def _entries(tables):
 
 
 def liked_playlists(tables):
-    entries, users, lists = _entries(tables), by_id(tables["accounts"], "user_id"), {}
+    entries, users, lists = entries_by_playlist(tables), by_id(tables["accounts"], "user_id"), {}
     for row in sorted(tables["playlists"], key=lambda row: row["playlist_id"]):
         if row["user_id"] in users and row["playlist_name"].strip().lower() == "titres liké":
             lists.setdefault(row["user_id"], dict.fromkeys(entries[row["playlist_id"]]))
@@ -97,7 +97,8 @@ def upsert_favorites(tables):
 
 
 def apply_playlist_requests(tables):
-    users, tracks, entries = by_id(tables["accounts"], "user_id"), by_id(tables["tracks"], "track_id"), _entries(tables)
+    users, tracks = by_id(tables["accounts"], "user_id"), by_id(tables["tracks"], "track_id")
+    entries = entries_by_playlist(tables)
     playlists = {row["playlist_id"]: row | {"entries": entries[row["playlist_id"]]} for row in tables["playlists"]}
     for row in requests(tables, *[f"playlist_{kind}" for kind in ("create", "replace", "remove", "rename", "delete")]):
         key, kind, listed = row["playlist_id"], row["request_kind"].removeprefix("playlist_"), row["track_ids"]

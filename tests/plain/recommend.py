@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from tests.plain.changes import artist_names, reaction_state
+from tests.plain.changes import artist_names, entries_by_playlist, reaction_state
 from tests.plain.reading import by_id, data_rows, ids, integer, items, keywords, number, requests, titles
 
 
@@ -75,6 +75,19 @@ def recommend_tracks_for_users(tables, count=10):
                 yield dict(user_id=row["user_id"], place=place, track_id=track_id, similarity=round(cosine, 4))
 
 
+def recommend_tracks_for_playlists(tables, count=10):
+    space, entries, tracks = _track_space(tables), entries_by_playlist(tables), by_id(tables["tracks"], "track_id")
+    last = {}
+    for row in sorted(tables["reaction_log"], key=lambda row: (row["reacted_at"], row["reaction_id"])):
+        if row["target_type"] == "track" and row["reaction_action"] in ("like", "dislike", "favorite"):
+            if None not in (row["reaction_value"], row["user_id"]):
+                last[row["user_id"], row["target_id"]] = (row["reaction_action"], row["reaction_value"])
+    for row in tables["playlists"]:
+        for place, track_id, cosine in space.near_mean(entries[row["playlist_id"]], count):
+            if last.get((row["user_id"], track_id)) != ("dislike", True):
+                yield row | tracks[track_id] | dict(place=place, similarity=round(cosine, 4))
+
+
 def _artist_space(tables):
     embedded = [row for row in tables["artists"] if _complete(row["artist_embedding"], 384)]
     return Space({row["artist_id"]: _unit(row["artist_embedding"]) for row in embedded})
@@ -106,7 +119,7 @@ def similar_artists_from_text(tables):
         return count and (1 + math.log(count)) * math.log((len(bags) + 1) / holders[word])
 
     space = Space({key: [weight(word, bag[word]) for word in holders] for key, bag in bags.items()})
-    return _artist_rows(tables, [hit for hit in space.near_each(5) if hit[3] > 0])
+    return _artist_rows(tables, space.near_each(5))
 
 
 def recommend_artists_for_users(tables):

@@ -6,11 +6,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.odd_platform import OddPlatform
+from tests.plain.ingest import records_of
 from tests.plain.reading import cells_of
 from tests.snapshots import delivered, tuples, write_snapshot
 from tracklake.plans.ingest.receiving import receive_delivery
 from tracklake.session import MAX_GROUP_ROWS, small_frame
-from tracklake.sources.deliveries import read_records
+from tracklake.sources.deliveries import cut_records, read_records
 from tracklake.sources.extracts import Extracts, split_cells
 from tracklake.sources.store import Store
 
@@ -49,24 +51,34 @@ def test_files_are_cut_into_their_records_across_splits(spark, tmp_path, max_gro
         records = [",".join(rng.choices(cells, k=rng.randint(1, 4))) for _ in range(400)]
         (tmp_path / name).write_bytes("".join(record + line_end for record in records).encode())
         expected += [(name, no, record) for no, record in enumerate(records)]
-    (tmp_path / "readme.txt").write_text("not a table")
+    (tmp_path / "latin.csv").write_bytes("a\né\n".encode("latin-1"))
+    odd = OddPlatform(seed=2)
+    for size in range(1, 60):
+        (tmp_path / f"odd {size}.txt").write_bytes(content := odd.raw_file(size) + b"x" * (size % 2))
+        expected += [(f"odd {size}.txt", no, record) for no, record in enumerate(records_of(content))]
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
     session.conf.set(MAX_GROUP_ROWS.setting, max_group_rows)
-    assert tuples(read_records(session, str(tmp_path))) == expected
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    records, problems = read_records(session, str(tmp_path))
+    assert tuples(records) == sorted(expected)
+    assert tuples(problems) == [("latin.csv", "not_utf8")]
+
+
+def test_a_stored_file_may_have_very_long_records(spark):
+    records = ['"' + 'x""\n' * 200_000 + '"', '"a",' * 100_000]
+    files = small_frame(spark, [("\r".join(records).encode(),)], "content binary")
+    assert tuples(cut_records(files)) == list(enumerate(records))
 
 
 def test_each_folder_becomes_one_delivery(spark, tmp_path, store_dir):
     for name in ("monday", "tuesday"):
         (tmp_path / name).mkdir()
         (tmp_path / name / "genres.csv").write_text(f"\ufeffgenre_id,#tracks,title,top_level\n1,2,{name},0", "utf-8")
-    reports = [
+    received = [
         receive_delivery(spark, None, store_dir, str(tmp_path / name)) for name in ("monday", "tuesday", "monday")
     ]
-    assert [tuples(report, "delivery_id", "data_rows", "header_problem") for report in reports] == [
-        [(1, 1, None)],
-        [(2, 1, None)],
-        [(1, 1, None)],
-    ]
+    reports = [tuples(Extracts(rows).file_report(), "delivery_id", "data_rows", "header_problem") for rows in received]
+    assert reports == [[(1, 1, None)], [(2, 1, None)], []]
     assert Store(spark, None, store_dir).read("extract_records").count() == 4

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.expectations import check_result
 from tests.plain.reading import items
-from tests.snapshots import delivered, dicts, same_rows, tuples, write_snapshot
+from tests.snapshots import assert_same_rows, delivered, dicts, same_rows, tuples, write_snapshot
 from tracklake import Store, jobs
+from tracklake.plans.ingest import update
 from tracklake.plans.ingest.rebuild import STAGES, Rebuild
 from tracklake.session import in_parallel
 
@@ -106,13 +108,37 @@ def test_the_strict_export_quotes_only_what_needs_it(spark, tmp_path, store_dir)
     assert text.splitlines()[1] == '1,1,1,763,"a,""b"""' + "," * 11
 
 
-def test_a_rebuild_skips_the_dependants_of_a_failure_and_resumes(spark, odd_dir, empty_dir, store_dir):
+def failing_at(name, stages):
     def failing(*_):
         raise OSError("disk full")
 
-    broken = [[replace(step, loader=failing) if step.name == "artists" else step for step in stage] for stage in STAGES]
+    return [[replace(step, loader=failing) if step.name == name else step for step in stage] for stage in stages]
+
+
+def test_an_update_resumes_after_a_failure_and_reaches_the_new_tracks(spark, sample_dir, store_dir):
+    with pytest.raises(ExceptionGroup):
+        update.CatalogUpdate(Store(spark, sample_dir, store_dir), failing_at("load_artists", update.STAGES)).run()
+    stopped, names = Store(spark, sample_dir, store_dir), [step.name for stage in update.STAGES for step in stage]
+    undone = {name for name in names if not stopped.has(f"update_{name}_outcomes")}
+    assert undone == {"load_artists", "load_track_links", "upsert_artist_scores"}
+
+    loaded = dicts(jobs.update_catalog(spark, sample_dir, store_dir))
+    check_result("update_catalog", loaded, sample_dir)
+    before, after = Store(spark, sample_dir), Store(spark, sample_dir, store_dir)
+    for row in loaded:
+        if table := ADDING_LOADERS.get(row["job"]):
+            assert after.read(table).count() == row["rows_loaded"] + (before.has(table) and before.read(table).count())
+    new = after.read("track_features").join(before.read("tracks"), "track_id", "left_anti")
+    assert not new.dropna(subset=["artist_names", "tempo", "song_hotness"]).isEmpty()
+    assert "artist_bio" in after.read("artist_features").columns and not after.read("update_rejects").isEmpty()
+
+    assert_same_rows(dicts(jobs.update_catalog(spark, sample_dir, store_dir)), loaded)
+    assert Store(spark, sample_dir, store_dir).version == after.version
+
+
+def test_a_rebuild_skips_the_dependants_of_a_failure_and_resumes(spark, odd_dir, empty_dir, store_dir):
     with pytest.raises(ExceptionGroup):
-        Rebuild(Store(spark, odd_dir, store_dir), broken).run()
+        Rebuild(Store(spark, odd_dir, store_dir), failing_at("artists", STAGES)).run()
     stopped = Store(spark, odd_dir, store_dir)
     unbuilt = {step.name for stage in STAGES for step in stage if not stopped.locations(step.table)}
     assert unbuilt == {"artists", "links", "artist_scores"}

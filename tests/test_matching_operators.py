@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.expectations import check_result
 from tests.plain import recommend as all_pairs
-from tests.snapshots import delivered, dicts, tuples, write_snapshot
+from tests.snapshots import assert_same_rows, delivered, dicts, read_snapshot, tuples, write_snapshot
 from tracklake import jobs
+from tracklake.operators import patterns as pattern_joins
+from tracklake.operators.neighbors import cosine
+from tracklake.operators.neighbors.approximate import nearly_nearest_items, seats_for_recall
 from tracklake.operators.neighbors.cosine import Cells, nearest_items, nearest_to_queries
 from tracklake.operators.neighbors.sparse import most_overlapping, nearest_sparse
 from tracklake.operators.neighbors.tiles import group_copies, with_key
 from tracklake.operators.patterns import match_patterns, matches
-from tracklake.session import MAX_TILE_ROWS, small_frame
+from tracklake.session import MAX_GROUP_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
 
 @pytest.fixture(scope="module")
@@ -76,11 +79,9 @@ def test_queries_see_past_their_exclusions_into_a_group_of_copies(tiled_spark):
     queries = [
         (no, [1.0, 1.0, 0.1 * (no % 2)], list(range(excluded))) for no, excluded in enumerate([0, 5, 150, 198, 498])
     ]
-    found = nearest_to_queries(
-        small_frame(tiled_spark, queries, "query_id bigint, value array<double>, excluded array<bigint>"),
-        items(tiled_spark, vectors),
-        5,
-    )
+    asking = small_frame(tiled_spark, queries, "query_id bigint, value array<double>, excluded array<bigint>")
+    excluded = asking.select("query_id", F.explode("excluded").alias("item_id"))
+    found = nearest_to_queries(asking.drop("excluded"), items(tiled_spark, vectors), 5, excluded)
     space = all_pairs.Space(vectors)
     expected = [
         (no, place, item) for no, vector, excluded in queries for place, item, _ in space.nearest(vector, excluded, 5)
@@ -102,19 +103,98 @@ def test_most_cells_are_out_of_reach_once_near_neighbours_are_found(spark):
 
 @pytest.mark.parametrize("spread", [0.4, 100])
 def test_approximate_search_keeps_its_recall_with_and_without_clusters(spark, spread):
-    session = spark.newSession()
-    session.conf.set(MAX_TILE_ROWS.setting, 512)
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(30, 24))[rng.integers(30, size=1500)] + spread * rng.normal(size=(1500, 24))
     vectors = dict(enumerate(matrix.tolist()))
     truth = {(key, other) for key, _, other, _ in all_pairs.Space(vectors).near_each(5)}
-    runs = [nearest_items(items(session, vectors).repartition(parts), 5, recall=0.96) for parts in (1, 5)]
+    runs = [nearly_nearest_items(items(spark, vectors).repartition(parts), 5, recall=0.96) for parts in (1, 5)]
     found, again = (tuples(run, "query_id", "item_id") for run in runs)
     assert found == again
     assert len(set(found)) == len(truth)
     assert len(truth.intersection(found)) >= 0.9 * len(truth)
 
 
+def themed_vectors(count, dimensions):
+    """Ten vectors to a theme, so that a larger catalogue has more themes."""
+    rng = np.random.default_rng(0)
+    themes = np.repeat(rng.normal(size=(count // 10, dimensions)), 10, axis=0)
+    return dict(enumerate((themes + 0.05 * rng.normal(size=themes.shape)).tolist()))
+
+
+def test_the_pairs_of_the_approximate_search_grow_about_linearly(spark):
+    def scored_pairs(count):
+        points = group_copies(items(spark, themed_vectors(count, 24)), 6).withColumn("wanted", F.lit(6))
+        blocks = seats_for_recall(materialize(points), count, 0.96, 64, 256).groupBy("ordering", "block").count()
+        return blocks.agg(F.sum(F.col("count") ** 2)).first()[0]
+
+    small, large = scored_pairs(1000), scored_pairs(16_000)
+    assert large <= 2 * 16 * small and large < 0.02 * 16_000**2
+
+
+@pytest.fixture
+def watched_tiles(spark, monkeypatch):
+    """A session with small tiles, and the askers and candidates of every exact search in it."""
+    session, searches, score_tiles = spark.newSession(), [], cosine.score_tiles
+    session.conf.set(MAX_TILE_ROWS.setting, 128)
+
+    def watching(askers, candidates, score):
+        if askers.sparkSession is session:
+            searches.append((askers, candidates))
+        return score_tiles(askers, candidates, score)
+
+    monkeypatch.setattr(cosine, "score_tiles", watching)
+    return session, searches
+
+
+def test_the_exact_search_scores_few_pairs_of_clustered_vectors(watched_tiles):
+    session, searches = watched_tiles
+    vectors = themed_vectors(3000, 12)
+    found = tuples(nearest_items(items(session, vectors), 5), "query_id", "place", "item_id")
+    assert found == sorted(hit[:3] for hit in all_pairs.Space(vectors).near_each(5))
+    pairs = [askers.select(F.explode("cells").alias("cell")).join(points, "cell").count() for askers, points in searches]
+    assert 0 < sum(pairs) < 0.1 * 3000**2
+
+
+def test_one_query_with_many_exclusions_does_not_widen_the_search_of_the_others(watched_tiles):
+    session, searches = watched_tiles
+    points = items(session, {key: [1.0, key / 100] for key in range(200)})
+    excluded = session.range(150).selectExpr("0L AS query_id", "id AS item_id")
+    found = nearest_to_queries(points.withColumnRenamed("item_id", "query_id"), points, 2, excluded)
+    assert tuples(found.filter("query_id = 0"), "item_id") == [(150,), (151,)]
+    wanted = [Counter(tuples(askers, "wanted")) for askers, _ in searches]
+    assert wanted == [{(2,): 199, (34,): 1}, {(152,): 1}]
+
+
+def test_recommendations_take_seeds_and_a_limit(spark, odd_dir):
+    sets = [(1, [2, 3, 3, 999], 1), (2, [5], None), (3, [], 2)]
+    tables = read_snapshot(odd_dir) | {
+        "playlists": [dict(playlist_id=key, user_id=user_id) for key, _, user_id in sets],
+        "playlist_tracks": [dict(playlist_id=key, track_id=one, track_position=0) for key, own, _ in sets for one in own],
+    }
+    seeds = small_frame(spark, sets, "playlist_id bigint, track_ids array<bigint>, user_id bigint")
+    found = jobs.recommend_tracks_for_playlists(spark, odd_dir, limit=50, seeds=seeds)
+    assert_same_rows(dicts(found), all_pairs.recommend_tracks_for_playlists(tables, 50))
+    for kind in ("track", "artist"):
+        seeds = spark.range(10).selectExpr("-1L AS user_id", f"id AS {kind}_id")
+        found = getattr(jobs, f"recommend_{kind}s_for_users")(spark, odd_dir, limit=2, seeds=seeds)
+        assert tuples(found.filter(f"{kind}_id >= 10"), "user_id", "place") == [(-1, 1), (-1, 2)]
+    with pytest.raises(ValueError, match="from 1 to 50"):
+        jobs.recommend_tracks_for_playlists(spark, odd_dir, limit=51)
+
+
+def test_a_pattern_retires_once_it_has_its_first_matches(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS.setting, 50)
+    texts = session.range(3000).selectExpr("id", "concat('song ', id) AS text")
+    wanted = ["%", "s_ng", "99", "2999"]
+    patterns = small_frame(session, zip(wanted), "pattern string")
+    found = tuples(pattern_joins.leading_matches(patterns, texts, ["id"], "id", 3), "pattern", "id")
+    for pattern in wanted:
+        first = [key for key in range(3000) if all_pairs.like(f"song {key}", pattern)][:3]
+        assert [key for own, key in found if own == pattern][:3] == first
+    assert len(found) < 110
+
+
 @pytest.fixture(scope="module")
 def bags():
     """Short bags of words, a few of which are in most bags."""
@@ -141,7 +221,7 @@ def test_sparse_cosines_are_exact_by_tiles_by_joins_and_by_both(strained_spark,
     assert tuples(found, "query_id", "place", "item_id") == [hit[:3] for hit in dense.near_each(3) if hit[3] > 0]
 
 
-@pytest.mark.parametrize("ages", [[30], [20, 22, 26], [20, 22, 10**12]])
+@pytest.mark.parametrize("ages", [[30], [20, 22, 26], [20, 22, 10**12], [31, 20, 22, 26, 23, 2 * 10**9]])
 def test_listeners_of_equal_score_go_by_file_order_whatever_the_range_of_ages(spark, tmp_path, ages):
     records = [
         f'{no},{age},{genre},"[]"' for no, (age, genre) in enumerate(itertools.product(ages, ["Pop", "", "Pop"]))
