@@ -69,19 +69,14 @@ def test_the_threshold_itself_links(spark):
     assert tuples(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4)]
 
 
-def test_texts_that_share_only_a_passage_do_not_meet_across_blocks(strained_spark, monkeypatch):
-    seats, compare = [], near_duplicates._compare_tiles
-
-    def counting(own_seats, *arguments):
-        seats.append(own_seats.count())
-        return compare(own_seats, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_compare_tiles", counting)
+@pytest.mark.parametrize(("own_words", "bare_passage", "groups"), [(20, [], 200), (10, [], 200), (10, [200], 1)])
+def test_texts_around_one_passage_never_meet_pairwise(strained_spark, monkeypatch, own_words, bare_passage, groups):
+    monkeypatch.delattr(near_duplicates, "_seats_across_blocks")
     rng = random.Random(1)
     passage = invented_words(rng, 60)
-    rows = [(key, " ".join(passage + invented_words(rng, 20))) for key in range(200)]
-    assert near_duplicate_groups(documents(strained_spark, rows)).filter("kept").count() == 200
-    assert 0 < seats[0] < Similarity().bands * 200 and seats[1] == 0
+    rows = [(key, " ".join(passage + invented_words(rng, own_words))) for key in range(200)]
+    rows += [(key, " ".join(passage)) for key in bare_passage]
+    assert near_duplicate_groups(documents(strained_spark, rows)).filter("kept").count() == groups
 
 
 @pytest.mark.parametrize("elements", [5, 50, 2000])

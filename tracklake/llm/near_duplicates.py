@@ -3,9 +3,10 @@
 1. Documents with equal sets become one *node*, so exact copies cost nothing further.
 2. Nodes that agree in a band of their sketches share a bucket. The buckets whose lowest node is the same form that
    node's *family*. No pair is ever listed.
-3. A family is compared in one task if it fits a tile, and otherwise tile by tile, each with the lowest node.
+3. A family is compared in one task if it fits a tile, and otherwise tile by tile, each with one common *pivot*.
 4. If that leaves a large family in several groups, its members that have too few shingles in any other group are
-   set aside, and the blocks of the others meet pairwise, except two blocks of the largest group.
+   set aside. Step 3 is repeated for the others, with the most typical as the pivot, while that halves them. The
+   blocks of those that remain meet pairwise, except two blocks of the largest group.
 5. The links found are closed into connected components.
 """
 
@@ -24,7 +25,7 @@ from tracklake.llm.arrays import Ragged
 from tracklake.llm.batches import annotate, as_lists, unused_name, valid_text
 from tracklake.llm.components import connected_components
 from tracklake.llm.shingles import band_keys, fingerprints, merged_groups, shingle_sets
-from tracklake.operators.keyed import splittable
+from tracklake.operators.keyed import among, splittable, stack
 from tracklake.operators.ordering import top_per_group
 from tracklake.session import MAX_TILE_ROWS, allow_skew_splitting, as_lookup, materialize, materialize_measured, spread
 
@@ -112,21 +113,21 @@ def _near_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     """Links of a ``node`` to a lower ``parent`` that connect what the similar pairs of all buckets connect."""
     members = materialize(_family_members(nodes), as_table=True)
     sets = _sets_of(texts, members, similarity.shingle_words)
-    weighed = members.join(sets.select("node", "weight"), "node")
-    large = weighed.groupBy("family").agg(_blocks(texts, F.sum("weight")).alias("blocks")).filter("blocks > 1")
-    large, measured = materialize_measured(large, as_table=True)
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    own_tiles = F.when(F.col("node") == F.col("family"), _numbers_below(blocks)).otherwise(F.array(_block_of(blocks)))
-    seats = members.join(large, "family", "left").select(
-        "family", "node", F.col("node").alias("group"), F.explode(own_tiles).alias("tile")
-    )
-    links = _compare_tiles(seats, sets, similarity)
-    if not measured["rows"]:
-        return links
-    components = connected_components(links)
-    unsettled = _unsettled(members.join(large, "family", "left_semi"), components, sets, similarity)
-    return components.union(_compare_tiles(_seats_across_blocks(unsettled), sets, similarity))
+    members = members.join(sets.select("node", "weight"), "node").selectExpr("*", "node AS group", "0 AS private")
+    links, unsettled_before = None, math.inf
+    while True:
+        large, measured = materialize_measured(_large_families(members), as_table=True)
+        links = stack([links, _compare_tiles(_seats_with_pivots(members, large), sets, similarity)])
+        if not measured["rows"]:
+            return links
+        links = connected_components(links)
+        unsettled = _unsettled(among(members, large, ["family"]), links, sets, similarity)
+        members, measured = materialize_measured(unsettled, as_table=True)
+        if not measured["rows"]:
+            return links
+        if measured["rows"] > unsettled_before / 2:
+            return links.union(_compare_tiles(_seats_across_blocks(members), sets, similarity))
+        unsettled_before = measured["rows"]
 
 
 def _family_members(nodes: DataFrame) -> DataFrame:
@@ -160,6 +161,18 @@ def _numbers_below(end: Column) -> Column:
     return F.sequence(F.lit(0).cast("long"), end - 1)
 
 
+def _large_families(members: DataFrame) -> DataFrame:
+    """The families that take several ``blocks``, each with the member of fewest ``private`` shingles as ``pivot``."""
+    pivot = F.min(F.struct("private", "node"))["node"].alias("pivot")
+    return members.groupBy("family").agg(_blocks(members, F.sum("weight")).alias("blocks"), pivot).filter("blocks > 1")
+
+
+def _seats_with_pivots(members: DataFrame, large: DataFrame) -> DataFrame:
+    blocks = F.coalesce("blocks", F.lit(1))
+    tiles = F.when(F.col("node") == F.col("pivot"), _numbers_below(blocks)).otherwise(F.array(_block_of(blocks)))
+    return members.join(large, "family", "left").select("family", "node", "group", F.explode(tiles).alias("tile"))
+
+
 def _compare_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the ``group``s whose nodes are similar within a ``family``'s ``tile``: fewer than it has nodes."""
     threshold = similarity.fraction
@@ -177,8 +190,9 @@ def _compare_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) ->
 def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The members, with ``group`` and ``weight``, that could still be linked to another group of their family.
 
-    A link needs the threshold's share of a node's shingles in one other node, and so in other groups. That rules out
-    the many documents that share just a passage, without comparing them.
+    A node's shingles are *foreign* if another group has them too, and otherwise ``private``. At best a partner has all
+    the foreign ones, and the family's fewest private ones. That rules out the many documents that share just a passage,
+    without comparing them.
     """
     grouped = members.join(components, "node", "left").select(
         "family", "node", F.coalesce("parent", "node").alias("group")
@@ -190,13 +204,17 @@ def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, simil
         "node", "group", "weight", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     foreign = held.groupBy("shingle").agg(in_several_groups).filter("several")
-    hopeful = (
+    shares = (
         held.join(splittable(foreign, ["shingle"]).hint("shuffle_hash"), "shingle", "left_semi")
         .groupBy("node")
-        .agg(F.count("*").alias("foreign"), F.min("size").cast("long").alias("size"), F.max("weight").alias("weight"))
-        .filter(F.col("foreign") * similarity.fraction.denominator >= F.col("size") * similarity.fraction.numerator)
+        .agg(F.count("*").alias("foreign"), F.min("size").alias("size"), F.max("weight").alias("weight"))
+        .withColumn("private", F.greatest(F.col("size") - F.col("foreign"), F.lit(0)))
     )
-    return materialize(grouped.join(hopeful.select("node", "weight"), "node"), as_table=True)
+    rated = materialize(grouped.join(shares, "node"), as_table=True)
+    fewest = splittable(rated.groupBy("family").agg(F.min("private").alias("fewest")), ["family"])
+    smallest_union, threshold = F.col("size") + F.col("fewest"), similarity.fraction
+    hopeful = F.col("foreign") * threshold.denominator >= smallest_union * threshold.numerator
+    return rated.join(fewest, "family").filter(hopeful).select("family", "node", "group", "weight", "private")
 
 
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
