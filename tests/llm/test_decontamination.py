@@ -73,7 +73,7 @@ def test_leaks_with_all_the_edits_allowed_reach_the_recall_and_none_is_false():
     passages = [invented_words(rng, rng.randint(8, 64)) for _ in range(600)]
     shares = [rule.edit_share] * 400 + [rule.edit_share + 0.15] * 200
     texts = [
-        invented_words(rng, rng.randrange(9)) + edited(rng, words, int(share * len(words))) + invented_words(rng, no % 3)
+        invented_words(rng, no % 8) + edited(rng, words, int(share * len(words))) + invented_words(rng, no % 3)
         for no, (words, share) in enumerate(zip(passages, shares))
     ]
     hashed = [plain_words(pa.array(map(" ".join, side))).hashes for side in (passages, texts)]
@@ -89,7 +89,8 @@ def test_a_higher_recall_takes_more_walks():
     assert walks_for_recall(0, 0.99) == 1 < walks_for_recall(0.2, 0.8) < walks_for_recall(0.2, 0.999)
 
 
-def test_leaks_are_located_in_one_shard_and_in_several(any_spark):
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(index_bytes=30_000)])
+def test_leaks_are_located_in_one_shard_and_in_several(spark, rule):
     rng = random.Random(0)
     essay = invented_words(rng, 150)
     items = [(1, QUESTION), (2, QUESTION), (3, " ".join(essay)), (4, "too short"), (5, None), (6, ""), (1, QUESTION)]
@@ -101,7 +102,7 @@ def test_leaks_are_located_in_one_shard_and_in_several(any_spark):
         " ".join(essay[50:100]),
     ]
     texts = [f"Süße Grüße: {leak}. Bye" for leak in leaks] + ["Which river runs by the new mill in spring", "too short"]
-    found = tuples(find_leaks(documents(any_spark, enumerate(texts)), documents(any_spark, items, ITEMS)))
+    found = tuples(find_leaks(documents(spark, enumerate(texts)), documents(spark, items, ITEMS), rule))
     assert [(key, item, texts[key][start:end], edits) for key, item, start, end, edits in found] == [
         *[(key, item, leaks[key], edits) for key, edits in enumerate([0, 0, 2]) for item in (1, 2)],
         (3, 3, leaks[3], 0),

@@ -12,24 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
-from tracklake.llm.batches import Batches, slices, unused_name, valid_text
+from tracklake.llm.batches import Batches, per_worker, slices, unused_name, valid_text
 from tracklake.llm.edit_search import MAX_PASSAGE_WORDS, PassageIndex, plain_words, walks_for_recall
 from tracklake.operators.keyed import stack
-from tracklake.session import (
-    MAX_BROADCAST_BYTES,
-    allow_skew_splitting,
-    as_lookup,
-    materialize,
-    materialize_measured,
-    small_frame,
-)
+from tracklake.session import allow_skew_splitting, as_lookup, materialize, materialize_measured, small_frame
 
 _FOUND = "doc_id long, text_key long, passage long, start long, end long, edits long"
-_MIN_SHARD_PASSAGES = 16
 
 
 @dataclass(frozen=True)
@@ -39,11 +32,13 @@ class LeakRule:
     Words are runs of letters and digits in any case, so punctuation and layout do not matter. An item is one passage,
     or several of equal length if it has more than 64 words. Items of fewer than ``min_words`` words are no evidence
     of a leak. A passage without edits is always found, and one with all the edits allowed with a chance of ``recall``.
+    A benchmark whose index would exceed ``index_bytes``, some 100,000 passages, takes one pass for each such shard.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
     min_words: int = 8
+    index_bytes: int = 256 << 20
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1 and self.min_words >= 1):
@@ -99,8 +94,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
     passages = items.mapInArrow(_passage_cutter(rule.min_words), "item_id long, words array<long>")
     passages, measured = materialize_measured(passages.withColumn("passage", F.xxhash64("words")), as_table=True)
     walks = walks_for_recall(rule.edit_share, rule.recall)
-    per_shard = max(MAX_BROADCAST_BYTES.of(spark) // PassageIndex.bytes_per_passage(walks), _MIN_SHARD_PASSAGES)
-    shards = math.ceil(measured["rows"] / per_shard)
+    shards = math.ceil(measured["rows"] * PassageIndex.bytes_per_passage(walks) / rule.index_bytes)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), valid_text())
     found = [small_frame(spark, [], _FOUND)]
@@ -109,8 +103,9 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
         if len(shard):
             words = Ragged.from_arrow(shard["words"].combine_chunks())
             index = PassageIndex(Ragged(words.values.view(np.uint64), words.offsets), rule.edit_share, walks)
-            scan = _scanner(index, shard["passage"].to_numpy())
-            found.append(materialize(texts.mapInArrow(scan, _FOUND), as_table=True))
+            shared = per_worker(spark, (index, shard["passage"].to_numpy()))
+            found.append(materialize(texts.mapInArrow(_scanner(shared), _FOUND), as_table=True))
+            shared.unpersist()
     return stack(found), passages.drop("words")
 
 
@@ -127,8 +122,9 @@ def _passage_cutter(min_words: int) -> Callable[[Batches], Iterator[pa.RecordBat
     return cut
 
 
-def _scanner(index: PassageIndex, passage_keys: np.ndarray) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+def _scanner(shard: Broadcast) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
+        index, passage_keys = shard.value
         for batch in slices(batches):
             words = plain_words(batch["text"])
             if matches := list(index.search(words.hashes)):
