@@ -66,7 +66,11 @@ def build_index(
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     vectors = materialize(_one_per_id(usable, dimension), as_table=True)
     tree = grow_tree(vectors, dimension, branching, leaf_size, node_sample, max_tree_bytes // (8 * dimension))
-    filed = materialize(with_leaves(vectors, tree), as_table=True)
+    return _stored_index(tree, with_leaves(vectors, tree))
+
+
+def _stored_index(tree: KMeansTree, filed: DataFrame) -> VectorIndex:
+    filed = materialize(filed, as_table=True)
     leaves, rows = (column.to_numpy() for column in filed.groupBy("leaf").count().toArrow().columns)
     return VectorIndex(tree, filed, np.bincount(leaves, rows, len(tree.parents)).astype(np.int64))
 
@@ -82,6 +86,9 @@ def nearest_neighbors(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall must lie above 0 and at most at 1.")
+    if index.leaf_rows.max() > MAX_TILE_ROWS.of(queries.sparkSession):
+        # No split can part the copies of a vector. But ties go to the lower id, so only the first few can be answers.
+        index = _stored_index(index.tree, top_per_group(index.filed, ["vector"], ["vec_id"], k + 1).drop("place"))
     asking = materialize(_one_per_id(_usable(queries), index.dimension), as_table=True)
     sample = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(calibration_queries).toArrow()
     visits = calibrate_visits(index, sample, k, recall) if len(sample) else 1
@@ -111,7 +118,7 @@ def calibrate_visits(index: VectorIndex, sample: pa.Table, k: int, recall: float
     while needed:
         recalls = np.array([np.mean(own <= visits) for own in needed])
         if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
-            log.info("Visiting %d of %d leaves gives a recall of %.3f", visits, index.tree.is_leaf.sum(), recalls.mean())
+            log.info("%d of %d leaves give a recall of %.3f", visits, index.tree.is_leaf.sum(), recalls.mean())
             break
         visits = math.ceil(visits * 1.05)
     return visits
@@ -211,8 +218,8 @@ def _best_of(
 ) -> pa.RecordBatch:
     """Each query's best ``k`` among the finite ``scores``.
 
-    A matrix product rounds differently from place to place. So all that come close to the best are scored again, pair
-    by pair, and equal vectors tie exactly wherever they are filed.
+    The last digits of a matrix product vary from place to place. So all that come close to the best are scored again,
+    pair by pair, and equal vectors tie exactly wherever they are filed.
     """
     vec_ids = filed["vec_id"].to_numpy()
     scores[query_ids[:, None] == vec_ids] = -np.inf
