@@ -18,6 +18,7 @@ NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
 _CHARACTERS_AT_ONCE = 1 << 18
 _PAIR_BITS = 22
+_VERDICT_BITS = 21
 
 
 def _character_keys(points: np.ndarray) -> np.ndarray:
@@ -117,6 +118,7 @@ class _Merges:
         self.rank = np.where([len(piece) > 1 for piece in pieces], ranks, -1)
         self.parts = np.zeros((2, len(pieces)), np.int64)
         self.reachable = np.append(self.rank < 0, False)
+        self._verdicts: np.ndarray | None = None
         for piece, number in ids.items():
             parts, rank = list(piece), -1
             while len(parts) > 1:
@@ -132,14 +134,25 @@ class _Merges:
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray, table: PieceTable) -> np.ndarray:
-        """Whether BPE would build each two pieces side by side without ever merging across their border.
-
-        Their merges are undone, latest first. At no time may the two parts at the border have had an earlier merge on
-        offer than the one that came; of equal ranks, the leftmost comes first.
+        """Whether BPE would build each two pieces side by side without ever merging across their border."""
+        if self._verdicts is None:
+            self._verdicts = np.full(1 << _VERDICT_BITS, -1)
+        # A slot remembers the latest pair that was hashed to it, followed by one bit for its verdict.
+        pairs = left.astype(np.int64) << 31 | right
+        slots = (pairs.view(np.uint64) * GOLDEN >> (64 - _VERDICT_BITS)).view(np.int64)
+        verdicts = self._verdicts.take(slots)
+        if len(new := np.flatnonzero(verdicts >> 1 != pairs)):
+            apart = self._undo_merges(left[new], right[new], table)
+            verdicts[new] = self._verdicts[slots[new]] = pairs[new] << 1 | apart
+        return verdicts & 1 == 1
+
+    def _undo_merges(self, left: np.ndarray, right: np.ndarray, table: PieceTable) -> np.ndarray:
+        """Whether two pieces stay apart, found by undoing their merges, latest first.
+
+        At no time may the two parts at the border have had an earlier merge on offer than the one that came; of equal
+        ranks, the leftmost comes first.
         """
-        pairs, again = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
-        left, right = pairs >> 32, pairs & 0xFFFFFFFF
-        apart = np.ones(len(pairs), bool)
+        apart = np.ones(len(left), bool)
         undecided = np.flatnonzero((left != table.unknown_id) & (right != table.unknown_id))
         left, right, next_rank = left[undecided], right[undecided], len(self.rank)
         while len(undecided):
@@ -152,7 +165,7 @@ class _Merges:
             next_rank = np.where(left_is_later, self.rank[left], self.rank[right] + 1)
             left = np.where(left_is_later, self.parts[1, left], left)
             right = np.where(left_is_later, right, self.parts[0, right])
-        return apart[again]
+        return apart
 
 
 def spell_out_unknowns(endings: Ragged, data: Ragged, unknown_id: int, byte_ids: np.ndarray) -> Ragged:
