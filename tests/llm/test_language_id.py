@@ -45,7 +45,7 @@ def test_families_come_first_and_relatives_are_told_apart(spark, identifier):
     assert identifier.among_families.rivals == ["germanic", "only xx", "romance"]
     assert [len(contest.machines) for contest in identifier.within_family.values()] == [3, 1, 0]
     rng = random.Random(1)
-    unseen = documents(spark, [(0, speech(rng, language).upper(), language) for language in [*SYLLABLES] * 20], LABELLED)
+    unseen = documents(spark, [(0, speech(rng, code).upper(), code) for code in [*SYLLABLES] * 20], LABELLED)
     assert identify_languages(unseen, identifier).filter("lang_pred != lang OR score < 0.5").count() == 0
 
 

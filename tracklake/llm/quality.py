@@ -138,7 +138,8 @@ def fit_quality_model(
     waves = np.random.default_rng(seed).normal(0, 1 / bandwidth, (len(STATISTICS), frequencies))
     width = 2 * frequencies + 1
     if not measured["rows"]:
-        return QualityModel(FourierFeatures(np.zeros(1), np.ones(1), waves), np.zeros(width), _GRID[:1], np.array([0.5]))
+        unscaled = FourierFeatures(np.zeros(1), np.ones(1), waves)
+        return QualityModel(unscaled, np.zeros(width), _GRID[:1], np.array([0.5]))
 
     features = FourierFeatures(*_centre_and_scale(examples), waves)
     by_fold = _normal_equations(examples, features, width)
