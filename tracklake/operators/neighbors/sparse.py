@@ -6,7 +6,7 @@ Joining items on their elements would pair up all holders of a common one. Inste
    best leaders gives it a *floor* that any other partner must reach.
 2. An item's most common elements cannot reach the floor on their own, so only its other, rarer ones are looked up
    among the remaining items (prefix filtering). An item whose lookups would return few partners gets them by a
-   join; any other is scored against the remaining items in tiles.
+   join; any other is scored in tiles against the remaining items that are large enough to reach its floor.
 3. Of the partners that share just one element, only that element's heaviest holders can win. Those are listed per
    element, so step 2 never needs an item's most common element.
 
@@ -52,6 +52,7 @@ LEADER_TILES = 4
 JOINED_PARTNERS_PER_TILE = 16
 # Below any score that matters, and above any error of arithmetic.
 _TRACE = 1e-9
+_TOP_SIZE_CLASS = 12
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,8 @@ def _among_rest(
         .join(askers, "key")
     )
     joined_hits = _reaching_floor(pairs, measure.pair("value", "theirs"))
-    return [single_element_hits, joined_hits, _unpacked(_by_tiles(routed.filter("not joins"), rest, measure))]
+    tiled_hits = _by_tiles(routed.filter("not joins"), rest, measure, by_size=not measure.unit_length)
+    return [single_element_hits, joined_hits, _unpacked(tiled_hits)]
 
 
 def _prefixes(asked: DataFrame, holdings: DataFrame, measure: _Measure) -> DataFrame:
@@ -159,10 +161,16 @@ def _unpacked(hits: DataFrame) -> DataFrame:
     return hits.select("key", F.inline("hits"))
 
 
-def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure) -> DataFrame:
+def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure, by_size: bool = False) -> DataFrame:
+    """``by_size`` puts the candidates into cells of like size, since no set shares more elements than it has."""
+
+    def size_class(size: Column) -> Column:
+        return F.least(F.floor(2 * F.log2(size)), F.lit(_TOP_SIZE_CLASS if by_size else 0)).cast("int")
+
+    cells = F.sequence(size_class(F.ceil("floor")), size_class(F.lit(2**31)))
     return score_tiles(
-        askers.select("key", "value", "wanted", "floor", F.lit([0]).alias("cells")),
-        candidates.select("key", "value", "ids", F.lit(0).alias("cell")),
+        askers.select("key", "value", "wanted", "floor", cells.alias("cells")),
+        candidates.select("key", "value", "ids", size_class(F.size("value")).alias("cell")),
         measure.tile,
     )
 
