@@ -83,7 +83,8 @@ def replayed(spark, odd_dir, tmp_path_factory):
 def test_a_shuffled_log_in_instalments_leaves_the_tables_of_one_run(replayed, name):
     def read(store, table):
         if table == "lists":
-            return store.read("playlists").join(store.read("playlist_tracks"), "playlist_id", "full").drop("playlist_id")
+            filled = store.read("playlists").join(store.read("playlist_tracks"), "playlist_id", "full")
+            return filled.drop("playlist_id")
         return store.read(table)
 
     once, stepwise = replayed[name]

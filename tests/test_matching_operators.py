@@ -151,7 +151,7 @@ def test_the_exact_search_scores_few_pairs_of_clustered_vectors(watched_tiles):
     vectors = themed_vectors(3000, 12)
     found = tuples(nearest_items(items(session, vectors), 5), "query_id", "place", "item_id")
     assert found == sorted(hit[:3] for hit in all_pairs.Space(vectors).near_each(5))
-    pairs = [askers.select(F.explode("cells").alias("cell")).join(points, "cell").count() for askers, points in searches]
+    pairs = [askers.selectExpr("explode(cells) AS cell").join(points, "cell").count() for askers, points in searches]
     assert 0 < sum(pairs) < 0.1 * 3000**2
 
 
@@ -169,7 +169,9 @@ def test_recommendations_take_seeds_and_a_limit(spark, odd_dir):
     sets = [(1, [2, 3, 3, 999], 1), (2, [5], None), (3, [], 2)]
     tables = read_snapshot(odd_dir) | {
         "playlists": [dict(playlist_id=key, user_id=user_id) for key, _, user_id in sets],
-        "playlist_tracks": [dict(playlist_id=key, track_id=one, track_position=0) for key, own, _ in sets for one in own],
+        "playlist_tracks": [
+            dict(playlist_id=key, track_id=track_id, track_position=0) for key, own, _ in sets for track_id in own
+        ],
     }
     seeds = small_frame(spark, sets, "playlist_id bigint, track_ids array<bigint>, user_id bigint")
     found = jobs.recommend_tracks_for_playlists(spark, odd_dir, limit=50, seeds=seeds)

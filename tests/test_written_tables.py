@@ -71,7 +71,8 @@ def test_the_box_plot_reports_how_many_tracks_its_fences_keep(spark, tmp_path, s
 def test_the_reaction_stream_sets_each_invalid_reaction_aside_once(spark, tmp_path, store_dir):
     good = dict(user_id=1, target_type="track", target_id=7, reaction_action="like", reaction_value=True)
     faults = [{}, {"user_id": 2}, {"target_id": 8}, {"target_type": "Track"}, {"reaction_value": None}]
-    log = [good | dict(reaction_id=no, reacted_at=datetime.datetime(2025, 1, 1), **one) for no, one in enumerate(faults)]
+    moment = datetime.datetime(2025, 1, 1)
+    log = [good | dict(reaction_id=no, reacted_at=moment, **fault) for no, fault in enumerate(faults)]
     tables = dict(accounts=[{"user_id": 1}], tracks=[{"track_id": 7}], reaction_log=log * 2)
     data_dir = write_snapshot(tmp_path / "data", **tables)
     jobs.stream_reaction_state(spark, data_dir, store_dir)
