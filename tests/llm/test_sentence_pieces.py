@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import assert_clutter_is_kept, documents, odd_rows, sample_table, with_clutter
 from tests.snapshots import dicts, tuples
-from tracklake.llm import queries, texts
+from tracklake.llm import queries
 from tracklake.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from tracklake.session import small_frame
 
@@ -76,8 +76,8 @@ def test_a_unigram_model_takes_the_path_of_the_highest_score(tmp_path, library):
     assert [sum(library.get_score(ids)) for ids in paths] == [best_score(f"▁{word}") for word in words]
 
 
-def test_forgetting_the_remembered_words_changes_nothing(model, library, monkeypatch):
-    monkeypatch.setattr(texts, "_MEMO_BYTES", 300)
+def test_forgetting_the_remembered_words_changes_nothing(library):
+    model = PieceModel(queries.tokenizer_path(queries.PIECE_MODEL), memo_bytes=300)
     for text in glued_pieces(library, 10) * 2:
         assert encoded(model, [text]) == [library.encode(text)]
 

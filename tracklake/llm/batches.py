@@ -19,6 +19,8 @@ from tracklake.llm.arrays import Ragged
 Batches = Iterable[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 * SLICE_BYTES
 _BYTES_PER_ROW = 1 << 10
 _BLOCK_VALUES = 1 << 13
 
@@ -58,6 +60,21 @@ def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch
             yield batch
 
 
+def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that is sparing with memory, since workers live on from one operator to the next.
+
+    Spark sends small batches, unless the session has a limit of its own, and a task ends by returning freed memory.
+    """
+    if df.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+    def tidily(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(tidily, schema)
+
+
 def annotate(
     df: DataFrame,
     source: Column,
@@ -82,7 +99,7 @@ def annotate(
             made = [pa.array(column, kind) for column, kind in zip(compute(values), new_types, strict=True)]
             yield pa.record_batch([*kept, *made], names=schema.names)
 
-    return numbered.mapInArrow(extend, schema).toDF(*given.columns[:-1], *new.names)
+    return map_batches(numbered, extend, schema).toDF(*given.columns[:-1], *new.names)
 
 
 def sum_over_partitions(df: DataFrame, summarise: Callable[[Batches], np.ndarray], zero: np.ndarray) -> np.ndarray:
@@ -109,7 +126,7 @@ def sum_over_partitions(df: DataFrame, summarise: Callable[[Batches], np.ndarray
         return as_rows(sums)
 
     total = zero.flatten()
-    for start, addend in df.mapInArrow(cut, schema).repartition("start").mapInArrow(add, schema).collect():
+    for start, addend in map_batches(df, cut, schema).repartition("start").mapInArrow(add, schema).collect():
         total[start : start + _BLOCK_VALUES] += np.frombuffer(addend, dtype)
     return total.reshape(zero.shape)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
-from tracklake.llm.batches import Batches, per_worker, slices, unused_name, valid_text
+from tracklake.llm.batches import Batches, map_batches, per_worker, slices, unused_name, valid_text
 from tracklake.llm.edit_search import MAX_PASSAGE_WORDS, PassageIndex, plain_words, walks_for_recall
 from tracklake.operators.keyed import stack
 from tracklake.session import allow_skew_splitting, as_lookup, materialize, materialize_measured, small_frame
@@ -104,7 +104,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
             words = Ragged.from_arrow(shard["words"].combine_chunks())
             index = PassageIndex(Ragged(words.values.view(np.uint64), words.offsets), rule.edit_share, walks)
             shared = per_worker(spark, (index, shard["passage"].to_numpy()))
-            found.append(materialize(texts.mapInArrow(_scanner(shared), _FOUND), as_table=True))
+            found.append(materialize(map_batches(texts, _scanner(shared), _FOUND), as_table=True))
             shared.unpersist()
     return stack(found), passages.drop("words")
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged, SortedKeys
-from tracklake.llm.batches import SLICE_BYTES, Batches, annotate, slices, sum_over_partitions, valid_text
+from tracklake.llm.batches import SLICE_BYTES, Batches, annotate, map_batches, slices, sum_over_partitions, valid_text
 from tracklake.llm.maxent import CLASS_SIZE, ENDINGS, OWN_SYMBOLS, Maxent, token_keys
 from tracklake.session import MAX_BROADCAST_BYTES, allow_skew_splitting, materialize
 
@@ -44,8 +44,8 @@ def fit_language_model(docs: DataFrame, steps: int = 3, table_bits: int = 15) ->
     mixing). The weights therefore depend a little on the partitioning; the counts do not.
     """
     texts = docs.select(valid_text())
-    counted = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    vocabulary = materialize(counted, as_table=True)
+    counted = map_batches(texts, _count_words, "word long, count long")
+    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), as_table=True)
     # At most 256 endings times 256 levels of frequency.
     levels = vocabulary.groupBy(F.pmod("word", F.lit(ENDINGS)), F.floor(4 * F.log2("count")))
     ending, level, words, tokens, highest = _columns(levels.agg(F.count("*"), F.sum("count"), F.max("count")))

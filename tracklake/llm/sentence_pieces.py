@@ -25,7 +25,7 @@ _SPACE_MARK = "▁"
 class PieceModel:
     """A unigram or BPE model, with or without byte fallback. User-defined symbols get no special treatment."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_bytes: int = 6 << 20):
         self._processor = processor = SentencePieceProcessor(model_proto=Path(path).read_bytes())
         ids = range(processor.get_piece_size())
         pieces, surfaces, byte_ids = [""] * len(ids), [b""] * len(ids), {}
@@ -43,7 +43,7 @@ class PieceModel:
         self._byte_ids = np.array([number for _, number in sorted(byte_ids.items())], np.int32)
         adds_space = processor.normalize("a").startswith(_SPACE_MARK)
         self._opens_with_added_space = np.array([adds_space and piece.startswith(_SPACE_MARK) for piece in pieces])
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, memo_bytes)
 
     def _is_unigram(self) -> bool:
         """The library does not tell a model's type, but offers runner-up encodings for unigram models only."""
@@ -93,7 +93,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = shared_model.value.encode(texts)
         return [ids.to_arrow(), ids.sizes]
 
-    return annotate(docs, valid_text(), encode, "piece_ids array<int>, n_pieces long", slice_bytes=4 * SLICE_BYTES)
+    return annotate(docs, valid_text(), encode, "piece_ids array<int>, n_pieces long", slice_bytes=2 * SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from tracklake.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_MEMO_BYTES = 24 << 20
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:
@@ -80,10 +79,10 @@ def _hash_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 class WordMemo:
-    """Encodes texts word by word and remembers the words, up to a fixed size, so that each is encoded once."""
+    """Encodes texts word by word and remembers the words, up to ``max_bytes``, so that each is encoded once."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[pa.Array], Ragged], max_bytes: int):
+        self._encode_words, self._max_bytes = encode_words, max_bytes
         self._forget()
 
     def _forget(self) -> None:
@@ -102,7 +101,7 @@ class WordMemo:
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _positions(self, words: pa.Array) -> np.ndarray:
-        if self._words.nbytes > _MEMO_BYTES:
+        if self._words.nbytes > self._max_bytes:
             self._forget()
         positions = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
         new = np.flatnonzero(positions < 0)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
-from tracklake.llm.batches import SLICE_BYTES, Batches, per_worker, slices, valid_text
+from tracklake.llm.batches import SLICE_BYTES, Batches, map_batches, per_worker, slices, valid_text
 from tracklake.llm.tokenizing import TextEncoder
 from tracklake.session import parallelism, small_frame
 from tracklake.sources import files
@@ -83,7 +83,7 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
     order = ["doc_id", "tie"]
     ordered = rows.repartitionByRange(shards or parallelism(spark), *order).sortWithinPartitions(*order)
-    written = sorted(ordered.select("doc_id", valid_text()).mapInArrow(write_shard, _SHARD).collect())
+    written = sorted(map_batches(ordered.select("doc_id", valid_text()), write_shard, _SHARD).collect())
     bases = accumulate((shard.tokens for shard in written), initial=0)
     manifest = small_frame(spark, [(*shard, base) for shard, base in zip(written, bases)], _MANIFEST)
     manifest.coalesce(1).write.parquet(f"{folder}/manifest")

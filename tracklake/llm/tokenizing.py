@@ -43,7 +43,7 @@ class TextEncoder:
     library sees each distinct word once, which is several times faster. Other tokenizers are asked text by text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_bytes: int = 24 << 20):
         self._tokenizer = tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -51,7 +51,7 @@ class TextEncoder:
         self.largest_id = max(vocabulary.values())
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._memo = WordMemo(self._encode_words) if self._keeps_words_apart(vocabulary) else None
+        self._memo = WordMemo(self._encode_words, memo_bytes) if self._keeps_words_apart(vocabulary) else None
 
     def _keeps_words_apart(self, vocabulary: dict[str, int]) -> bool:
         splitter = self._tokenizer.pre_tokenizer

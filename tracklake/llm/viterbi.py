@@ -16,9 +16,9 @@ from tracklake.llm.texts import code_points
 
 NO_PIECE = -1
 _UNKNOWN_PENALTY = 10.0
-_CHARACTERS_AT_ONCE = 1 << 18
+_CHARACTERS_AT_ONCE = 1 << 16
 _PAIR_BITS = 22
-_VERDICT_BITS = 21
+_VERDICT_BITS = 20
 
 
 def _character_keys(points: np.ndarray) -> np.ndarray:
