@@ -30,6 +30,7 @@ _END_OF_TEXT = 0
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.15
 _STEADY_UPDATES = 32
+_RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
 
 
 def token_keys(texts: pa.Array) -> Ragged:
@@ -64,7 +65,7 @@ class Maxent:
 
     def symbols(self, keys: np.ndarray) -> np.ndarray:
         at = self.frequent.find(keys)
-        return np.where(at < 0, (keys % ENDINGS).view(np.int64), np.append(self.own_symbols, 0)[at])
+        return np.where(at < 0, (keys & (ENDINGS - 1)).view(np.int64), np.append(self.own_symbols, 0)[at])
 
     def log10_chances(self, symbols: Ragged) -> np.ndarray:
         """log10 P(symbol | history) for every token."""
@@ -77,37 +78,46 @@ class Maxent:
         return logs
 
     def learn(self, symbols: Ragged) -> None:
-        """One pass of mini-batch gradient ascent on the log-likelihood, in place.
+        """One pass of stochastic gradient ascent on the log-likelihood over all tokens, in place.
 
-        A row's step shrinks as it is used, and with its uses in the batch, so a text of one word cannot overshoot.
+        A softmax's gradient is what came less what the model expects. One draw from the model stands in for that
+        expectation, without bias, so an update touches two weights of a row instead of all. A row's step shrinks as
+        it is used, and with its uses in the batch, so a text of one word cannot overshoot.
         """
-        features, biases = self._feature_rows(symbols), self._biases()
-        order = np.random.default_rng(0).permutation(len(symbols.values))
-        # Two weights are added as one complex number, which halves the cost of the scattered update.
-        pairs, within_row = self.weights.view(np.complex64).ravel(), np.arange(CLASS_SIZE // 2)
+        features, biases, weights = self._feature_rows(symbols), self._biases(), self.weights.ravel()
+        rng = np.random.default_rng(len(symbols.values))
+        order = rng.permutation(len(symbols.values))
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            for rows, odds, outcome in self._factors(features[:, batch], symbols.values[batch], biases):
-                gradient = odds / -np.einsum("ij->i", odds)[:, None]
-                gradient[outcome] += 1
-                before = self.uses[rows]
-                np.add.at(self.uses, rows.ravel(), 1.0)
-                after = self.uses[rows]
-                steps = np.minimum(_LEARNING_RATE / np.sqrt(1 + after / _STEADY_UPDATES), 1 / (after - before))
-                for row, step in zip(rows * len(within_row), steps.astype(np.float32)):
-                    change = (gradient * step[:, None]).view(np.complex64)
-                    np.add.at(pairs, (row[:, None] + within_row).ravel(), change.ravel())
+            for rows, odds, (_, came) in self._factors(features.take(batch, axis=1), symbols.values[batch], biases):
+                running = odds @ _RUNNING_SUM
+                drawn = (running > running[:, -1:] * rng.random((len(batch), 1), np.float32)).argmax(axis=1)
+                steps, first = self._steps(rows.ravel()), rows * CLASS_SIZE
+                np.add.at(weights, (first + came).ravel(), steps)
+                np.subtract.at(weights, (first + drawn).ravel(), steps)
+
+    def _steps(self, rows: np.ndarray) -> np.ndarray:
+        """Count a batch's uses of ``rows``, and give the size of each one's step."""
+        before = self.uses.take(rows)
+        np.add.at(self.uses, rows, 1.0)
+        after = self.uses.take(rows)
+        settling = np.sqrt(1 + after.astype(np.float32) / _STEADY_UPDATES) / _LEARNING_RATE
+        return 1 / np.maximum(settling, (after - before).astype(np.float32))
 
     def _feature_rows(self, symbols: Ragged) -> np.ndarray:
         """For each feature and token, the row that weighs the classes. The next rows weigh each class's symbols."""
-        place = np.arange(len(symbols.values)) - np.repeat(symbols.offsets[:-1], symbols.sizes)
-        rows = []
-        for number, distances in enumerate(FEATURES, 1):
-            context = number << 32
+        earlier = [symbols.values.astype(np.uint32)]
+        for _ in range(max(map(max, FEATURES))):
+            earlier.append(np.roll(earlier[-1], 1))
+            earlier[-1][symbols.offsets[:-1]] = SYMBOLS
+        multiplier = np.uint32(GOLDEN >> 32)
+        rows = np.repeat(np.arange(1, len(FEATURES) + 1, dtype=np.uint32)[:, None] << 16, len(symbols.values), axis=1)
+        for context, distances in zip(rows, FEATURES):
             for distance in distances:
-                context = context * (SYMBOLS + 1) + np.where(place < distance, SYMBOLS, np.roll(symbols.values, distance))
-            rows.append(mix(context.view(np.uint64) * GOLDEN) & (len(self.weights) - CLASS_SIZE - 1))
-        return np.stack(rows).view(np.int64)
+                context += earlier[distance]
+                context *= multiplier
+                context ^= context >> 15
+        return (rows & (len(self.weights) - CLASS_SIZE - 1)).view(np.int32)
 
     def _biases(self) -> np.ndarray:
         """Unigram log-probabilities: of the classes in row 0, and of each class's symbols in the rows after it."""
@@ -118,9 +128,10 @@ class Maxent:
 
     def _factors(self, features: np.ndarray, symbols: np.ndarray, biases: np.ndarray):
         """For both softmaxes: the rows used, the unnormalised chances, and the index of what really came."""
-        classes, members = np.divmod(symbols, CLASS_SIZE)
+        classes, members = symbols // CLASS_SIZE, symbols & (CLASS_SIZE - 1)
+        addend = np.empty((len(symbols), CLASS_SIZE), np.float32)
         for shift, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-            rows, logits = features + shift, biases.take(shift, axis=0)
+            rows, logits = features + shift, biases.take(shift, axis=0, mode="clip")
             for row in rows:
-                logits += self.weights.take(row, axis=0)
+                logits += self.weights.take(row, axis=0, out=addend, mode="clip")
             yield rows, np.exp(logits, out=logits), (np.arange(len(symbols)), outcome)
