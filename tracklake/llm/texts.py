@@ -78,37 +78,65 @@ def _hash_spans(units: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return hashes
 
 
+class _Shelf:
+    """Rows of uneven length that can be added to without copying those that are there."""
+
+    def __init__(self, dtype: type):
+        self._values, self._offsets, self.count = np.empty(1, dtype), np.zeros(1, np.int64), 0
+
+    @property
+    def rows(self) -> Ragged:
+        return Ragged(self._values[: self._offsets[self.count]], self._offsets[: self.count + 1])
+
+    def add(self, rows: Ragged) -> None:
+        used = self._offsets[self.count]
+        self._values = self._with(self._values, used, rows.values)
+        self._offsets = self._with(self._offsets, self.count + 1, rows.offsets[1:] + used)
+        self.count += len(rows)
+
+    @staticmethod
+    def _with(store: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+        if used + len(more) > len(store):
+            store, full = np.empty(2 * (used + len(more)), store.dtype), store
+            store[:used] = full[:used]
+        store[used : used + len(more)] = more
+        return store
+
+
+def _as_strings(data: Ragged) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(data), pa.py_buffer(data.offsets), pa.py_buffer(data.values))
+
+
 class WordMemo:
-    """Encodes texts word by word and remembers the words, up to ``max_bytes``, so that each is encoded once."""
+    """Encodes texts word by word and remembers about ``max_bytes`` of words, so that few are encoded twice."""
 
     def __init__(self, encode_words: Callable[[pa.Array], Ragged], max_bytes: int):
         self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = Ragged.from_lists([], np.int32)
+        self._words, self._ids = _Shelf(np.uint8), _Shelf(np.int32)
+        self._latest_in_slot = np.zeros(0, np.int32)
 
     def encode(self, texts: Ragged, starts_word: np.ndarray) -> Ragged:
         """The ids of UTF-8 ``texts``, cut before each byte that ``starts_word``."""
         cut = np.append(starts_word, True)
         cut[texts.offsets] = True
         cuts = np.flatnonzero(cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(texts.values))
-        coded = words.dictionary_encode()
+        coded = _as_strings(Ragged(texts.values, cuts)).dictionary_encode()
         positions = self._positions(coded.dictionary)
-        ids = self._ids.take(positions).take(coded.indices.to_numpy())
+        ids = self._ids.rows.take(positions).take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _positions(self, words: pa.Array) -> np.ndarray:
-        if self._words.nbytes > self._max_bytes:
-            self._forget()
-        positions = pc.index_in(words, self._words).fill_null(-1).to_numpy().astype(np.int64)
-        new = np.flatnonzero(positions < 0)
+        """Where each word is remembered. Its hash suggests a place, and the spelling there decides."""
+        if not self._words.count or _as_strings(self._words.rows).nbytes > self._max_bytes:
+            self._words.count = self._ids.count = 0
+            self._latest_in_slot = np.full(self._max_bytes // 3, -1, np.int32)
+        data = utf8_bytes(words)
+        slots = _hash_spans(data.values, data.offsets[:-1], data.offsets[1:]) % len(self._latest_in_slot)
+        positions = self._latest_in_slot[slots]
+        remembered = _as_strings(self._words.rows).take(pa.array(positions, mask=positions < 0))
+        new = pc.indices_nonzero(pc.not_equal(remembered, words).fill_null(True)).to_numpy()
         if len(new):
-            positions[new] = len(self._words) + np.arange(len(new))
-            ids = self._encode_words(words.take(new))
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            offsets = np.concatenate([self._ids.offsets, ids.offsets[1:] + len(self._ids.values)])
-            self._ids = Ragged(np.concatenate([self._ids.values, ids.values]), offsets)
+            positions[new] = self._latest_in_slot[slots[new]] = self._words.count + np.arange(len(new))
+            self._ids.add(self._encode_words(words.take(new)))
+            self._words.add(utf8_bytes(words.take(new)))
         return positions

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
-from tracklake.llm.batches import SLICE_BYTES, Batches, map_batches, per_worker, slices, valid_text
+from tracklake.llm.batches import Batches, map_batches, per_worker, slices, valid_text
 from tracklake.llm.tokenizing import TextEncoder
 from tracklake.session import parallelism, small_frame
 from tracklake.sources import files
@@ -60,7 +60,7 @@ def write_token_files(
     shared_encoder = per_worker(spark, encoder)
 
     def write_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches, 4 * SLICE_BYTES)
+        parts = slices(batches)
         if (first := next(parts, None)) is None:
             return
         number = TaskContext.get().partitionId()

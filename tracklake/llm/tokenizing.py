@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,17 +24,21 @@ _BYTE_KINDS = bytes(
     + _NOT_SPACE * (byte not in _SPACE_BYTES)
     for byte in range(256)
 )
+# A space and Latin, Greek or Cyrillic letters: what the byte-level pattern leaves in one piece.
+_PLAIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
 
 
-def _opens_with_space(data: Ragged, kinds: np.ndarray) -> np.ndarray:
-    """The spaces that are followed, in their text, by something other than white space."""
-    opens = (data.values == ord(" ")) & (np.roll(kinds, -1) & _NOT_SPACE > 0)
-    opens[data.offsets[1:][data.sizes > 0] - 1] = False
-    return opens
+def _byte_characters() -> np.ndarray:
+    """The character that stands for each byte: itself if the alphabet has it, else the next one from U+0100."""
+    alphabet = pre_tokenizers.ByteLevel.alphabet()
+    hidden = np.array([chr(byte) not in alphabet for byte in range(256)])
+    return np.where(hidden, 255 + np.cumsum(hidden), np.arange(256)).astype("<u2")
 
 
-def _kinds(data: Ragged) -> np.ndarray:
-    return np.frombuffer(data.values.tobytes().translate(_BYTE_KINDS), np.uint8)
+def _ask(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    # One text a call, since the library would spread a longer batch over cores that belong to other tasks.
+    encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
+    return Ragged.from_lists([encoding.ids for (encoding,) in encodings], np.int32)
 
 
 class TextEncoder:
@@ -51,6 +56,7 @@ class TextEncoder:
         self.largest_id = max(vocabulary.values())
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
         self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._model_only, self._byte_characters = Tokenizer(tokenizer.model), _byte_characters()
         self._memo = WordMemo(self._encode_words, memo_bytes) if self._keeps_words_apart(vocabulary) else None
 
     def _keeps_words_apart(self, vocabulary: dict[str, int]) -> bool:
@@ -61,16 +67,17 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
             and vocabulary.keys() >= set(splitter.alphabet())
-            and " " not in "".join(self._added)
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
         """A null text has no ids."""
         if self._memo is None:
-            return self._ask_library(texts.fill_null("").to_pylist())
+            return _ask(self._tokenizer, texts.fill_null("").to_pylist())
         data = utf8_bytes(texts)
-        kinds = _kinds(data)
-        starts_word = _opens_with_space(data, kinds) | ((kinds & _PUNCTUATION > 0) & (np.roll(kinds, 1) & _LETTER > 0))
+        kinds = np.frombuffer(data.values.tobytes().translate(_BYTE_KINDS), np.uint8)
+        starts_word = (data.values == ord(" ")) & (np.roll(kinds, -1) & _NOT_SPACE > 0)
+        starts_word[data.offsets[1:][data.sizes > 0] - 1] = False
+        starts_word |= (kinds & _PUNCTUATION > 0) & (np.roll(kinds, 1) & _LETTER > 0)
         for row in np.flatnonzero(self._hold_added_token(texts)):
             starts_word[data.offsets[row] : data.offsets[row + 1]] = False
         return self._memo.encode(data, starts_word)
@@ -83,17 +90,17 @@ class TextEncoder:
         return holds
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        """Words that open with a space may follow any other, so they are encoded in runs and told apart by length."""
-        data = utf8_bytes(words)
-        in_runs = _opens_with_space(data, _kinds(data))[data.offsets[:-1]] & ~self._hold_added_token(words)
-        listed = words.filter(in_runs).to_pylist()
-        runs = ["".join(listed[start : start + _WORDS_AT_ONCE]) for start in range(0, len(listed), _WORDS_AT_ONCE)]
-        run_ids, alone = self._ask_library(runs).values, self._ask_library(words.filter(~in_runs).to_pylist())
-        word_starts = np.searchsorted(offsets_of(self._token_bytes[run_ids]), offsets_of(data.sizes[in_runs])[:-1])
-        ids = Ragged(np.append(run_ids, alone.values), np.append(word_starts, alone.offsets + len(run_ids)))
-        return ids.take(np.where(in_runs, np.cumsum(in_runs), len(listed) + np.cumsum(~in_runs)) - 1)
-
-    def _ask_library(self, texts: list[str]) -> Ragged:
-        # One text a call, since the library would spread a longer batch over cores that belong to other tasks.
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in texts)
-        return Ragged.from_lists([encoding.ids for (encoding,) in encodings], np.int32)
+        """Plain words need no splitting, so they go straight to the model, in runs, and are told apart by length."""
+        plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & ~self._hold_added_token(words)
+        data = utf8_bytes(words.filter(plain))
+        spelled = self._byte_characters[data.values].tobytes().decode("utf-16-le")
+        runs = [spelled[start:end] for start, end in pairwise([*data.offsets[:-1:_WORDS_AT_ONCE], len(spelled)])]
+        run_ids = _ask(self._model_only, runs).values
+        token_starts = offsets_of(self._token_bytes[run_ids])
+        firsts = np.searchsorted(token_starts, data.offsets[:-1])
+        if not np.array_equal(token_starts[firsts], data.offsets[:-1]):
+            # This vocabulary has tokens that span words.
+            return _ask(self._tokenizer, words.to_pylist())
+        others = _ask(self._tokenizer, words.filter(~plain).to_pylist())
+        ids = Ragged(np.append(run_ids, others.values), np.append(firsts, others.offsets + len(run_ids)))
+        return ids.take(np.where(plain, np.cumsum(plain), len(data) + np.cumsum(~plain)) - 1)
