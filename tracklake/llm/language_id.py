@@ -47,6 +47,8 @@ _AMONG_FAMILIES = ""
 # A text on the edge of a machine's margin wins with a chance of 95%.
 _SLOPE = 3.0
 _NEWTON_STEPS = 30
+_DRAW_SURPLUS = 1.1
+_SPARE_DRAWS = 20
 
 
 @dataclass(frozen=True)
@@ -164,12 +166,12 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _draw_examples(docs: DataFrame, max_examples: int) -> DataFrame:
-    """The profiles of each language's texts with the lowest hashes. No text is shuffled to find them."""
+    """The profiles of the texts with the lowest hashes, a few more than ``max_examples`` for each language."""
     labelled = docs.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     labelled = labelled.filter((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
-    lowest = top_per_group(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], max_examples)
+    share = (_DRAW_SURPLUS * max_examples + _SPARE_DRAWS) / F.approx_count_distinct("draw")
     # The fit refuses this many languages, so the limit only bounds the broadcast.
-    bounds = lowest.groupBy("lang").agg(F.max("draw").alias("bound")).limit(_MAX_MACHINES + 2)
+    bounds = labelled.groupBy("lang").agg(((2 * share - 1) * 2.0**63).alias("bound")).limit(_MAX_MACHINES + 2)
     drawn = labelled.join(F.broadcast(materialize(bounds)), "lang").filter(F.col("draw") <= F.col("bound"))
 
     def describe(texts: pa.Array) -> list:
