@@ -47,6 +47,7 @@ _AMONG_FAMILIES = ""
 # A text on the edge of a machine's margin wins with a chance of 95%.
 _SLOPE = 3.0
 _NEWTON_STEPS = 30
+_FIRST_GUESS_STRIDE = 8
 _DRAW_SURPLUS = 1.1
 _SPARE_DRAWS = 20
 
@@ -130,20 +131,21 @@ def fit_machine(profiles: np.ndarray, signs: np.ndarray, cost: float) -> np.ndar
 
     Both sides weigh the same, however many examples they have.
     """
-    points = np.column_stack([profiles, np.ones(len(signs), profiles.dtype)])
-    system = (points @ points.T).astype(np.float64)
+    system = profiles @ profiles.T
+    system += 1
     side_share = np.where(signs > 0, np.mean(signs > 0), np.mean(signs < 0))
     system[np.diag_indices(len(signs))] += side_share / cost
-    support = np.ones(len(signs), bool)
+    # Support vectors are few, so the first guess is a thin draw, which keeps the systems to solve small.
+    support = np.arange(len(signs)) % _FIRST_GUESS_STRIDE == 0
     for _ in range(_NEWTON_STEPS):
-        pulls = np.zeros(len(signs), points.dtype)
+        pulls = np.zeros(len(signs), profiles.dtype)
         pulls[support] = np.linalg.solve(system[np.ix_(support, support)], signs[support])
-        weights = pulls @ points
-        within_margin = signs * (points @ weights) < 1
+        weights, bias = pulls @ profiles, pulls.sum()
+        within_margin = signs * (profiles @ weights + bias) < 1
         if np.array_equal(within_margin, support):
             break
         support = within_margin
-    return weights
+    return np.append(weights, bias)
 
 
 def _letter(character: str) -> int:
@@ -200,9 +202,10 @@ def _train_machines(
     chosen = top_per_group(entered, ["duel", "sign"], ["draw", "lang"], max_examples)
 
     def train(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("sign", "ascending"), ("place", "ascending")])
-        profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.float16).reshape(len(table), -1)
-        weights = fit_machine(profiles.astype(np.float32), table["sign"].to_numpy(), cost)
+        signs = table["sign"].to_numpy()
+        order = np.lexsort((table["place"].to_numpy(), signs))
+        halves = [np.frombuffer(table["profile"][row].as_buffer(), np.float16) for row in order.tolist()]
+        weights = fit_machine(np.stack(halves, dtype=np.float32), signs[order], cost)
         return pa.table({"duel": table["duel"][:1], "weights": as_lists(weights[None])})
 
     rows = spread(examples.join(chosen, ["lang", "draw"]).select("duel", "sign", "place", "profile"), "duel")
