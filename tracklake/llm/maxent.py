@@ -84,7 +84,9 @@ class Maxent:
         expectation, without bias, so an update touches two weights of a row instead of all. A row's step shrinks as
         it is used, and with its uses in the batch, so a text of one word cannot overshoot.
         """
-        features, biases, weights = self._feature_rows(symbols), self._biases(), self.weights.ravel()
+        features, biases = self._feature_rows(symbols), self._biases()
+        # An unpickled array has a type object of its own, with which ``np.add.at`` is many times slower.
+        weights, uses = self.weights.view(np.float32).ravel(), self.uses.view(np.float64)
         rng = np.random.default_rng(len(symbols.values))
         order = rng.permutation(len(symbols.values))
         for start in range(0, len(order), _BATCH_TOKENS):
@@ -92,15 +94,16 @@ class Maxent:
             for rows, odds, (_, came) in self._factors(features.take(batch, axis=1), symbols.values[batch], biases):
                 running = odds @ _RUNNING_SUM
                 drawn = (running > running[:, -1:] * rng.random((len(batch), 1), np.float32)).argmax(axis=1)
-                steps, first = self._steps(rows.ravel()), rows * CLASS_SIZE
+                steps, first = self._steps(uses, rows.ravel()), rows * CLASS_SIZE
                 np.add.at(weights, (first + came).ravel(), steps)
                 np.subtract.at(weights, (first + drawn).ravel(), steps)
 
-    def _steps(self, rows: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _steps(uses: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Count a batch's uses of ``rows``, and give the size of each one's step."""
-        before = self.uses.take(rows)
-        np.add.at(self.uses, rows, 1.0)
-        after = self.uses.take(rows)
+        before = uses.take(rows)
+        np.add.at(uses, rows, 1.0)
+        after = uses.take(rows)
         settling = np.sqrt(1 + after.astype(np.float32) / _STEADY_UPDATES) / _LEARNING_RATE
         return 1 / np.maximum(settling, (after - before).astype(np.float32))
 
