@@ -7,17 +7,28 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.batches import unused_name
 from tracklake.operators.keyed import splittable
-from tracklake.session import allow_skew_splitting, as_lookup
+from tracklake.session import MAX_GROUP_ROWS, allow_skew_splitting, as_lookup
 
 _PADDING = " \t\r"
 
 
-def _line_keys() -> Column:
-    """A 64-bit key for each line of ``text`` without its padding; null for a blank line."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+def _line_keys(lines: Column) -> Column:
+    """A 64-bit key for each line without its padding; null for a blank line."""
+    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(_PADDING)))
     return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _is_among(key: Column, ascending: Column) -> Column:
+    """Binary search in a non-empty array. ``array_contains`` would be quadratic on a long page of boilerplate."""
+
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= key, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(key)
+
+
 def boilerplate_lines(docs: DataFrame, site: Column, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Each ``site`` and ``line`` key that stands on more than ``max_share`` of the site's pages, with that ``share``.
 
@@ -25,9 +36,10 @@ def boilerplate_lines(docs: DataFrame, site: Column, max_share: float = 0.1, min
     share. Lines are counted inside each task and then by site and line, so a hot site spreads over all tasks.
     """
     pages = docs.select(site.alias("site"), "text").filter(F.col("site").isNotNull())
+    distinct_lines = F.array_distinct(F.array_compact(_line_keys(F.split("text", "\n"))))
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     return (
-        pages.select("site", F.explode(F.array_distinct(F.array_compact(_line_keys()))).alias("line"))
+        pages.select("site", F.explode(distinct_lines).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .filter(F.col("pages") >= min_pages)
@@ -45,27 +57,41 @@ def remove_boilerplate(docs: DataFrame, site: Column, max_share: float = 0.1, mi
     ``max_share`` stays. Every row is a page and gives one row, also if it is repeated or its ``doc_id`` or ``text`` is
     null. A page with a null site is left alone, a null text stays null, and a page of nothing but boilerplate
     becomes empty. An existing ``lines_removed`` is replaced.
+
+    Each page is joined with one list of its site's boilerplate. However many pages a site has, that list is shorter
+    than the lines of its average page divided by ``max_share``. So texts are shuffled only if the lists of all sites
+    are too large to broadcast, and then a large site is salted.
     """
+    if max_share <= 0:
+        raise ValueError(f"The share of a site's pages must be above 0, not {max_share}.")
     allow_skew_splitting(docs.sparkSession)
-    page, removed, lines = (unused_name(docs, stem) for stem in ("_page", "_removed", "_lines"))
-    # The id only spreads the copies of a text over the tasks; what a page loses follows from its site and text.
-    page_key = F.array(F.xxhash64("doc_id", site), F.xxhash64("text"))
-    boilerplate = as_lookup(boilerplate_lines(docs, site, max_share, min_pages).drop("share"))
-    removals = (
-        docs.select(page_key.alias(page), site.alias("site"), "text")
-        .select(page, "site", F.posexplode(_line_keys()).alias("position", "line"))
-        .join(boilerplate, ["site", "line"], "left_semi")
-        .groupBy(page)
-        .agg(F.collect_set("position").alias(removed))
+    helpers = [unused_name(docs, stem) for stem in ("_site", "_salts", "_salt", "_listed", "_lines", "_kept")]
+    key, salts, salt, listed, lines, kept = helpers
+    # As an array, the null site is a key like any other, and is salted too.
+    pages = docs.withColumn(key, F.array(site))
+    shares = pages.groupBy(key).agg(F.ceil(F.count("*") / MAX_GROUP_ROWS.of(docs.sparkSession)).alias(salts))
+    large_sites, salt_count = as_lookup(shares.filter(F.col(salts) > 1)), F.coalesce(salts, F.lit(1))
+    lists = (
+        boilerplate_lines(docs, site, max_share, min_pages)
+        .groupBy(F.array("site").alias(key))
+        .agg(F.sort_array(F.collect_list("line")).alias(listed))
+        .join(large_sites, key, "left")
+        .select(key, F.explode(F.sequence(F.lit(0), salt_count - 1)).alias(salt), listed)
     )
-    changed = F.col(removed).isNotNull()
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    cleaned = F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    def unless_listed(line: Column, line_key: Column) -> Column:
+        return F.when(~_is_among(line_key, F.col(listed)), line)
+
+    own_lines = F.array_compact(F.zip_with(lines, _line_keys(F.col(lines)), unless_listed))
+    removed = F.zeroifnull(F.array_size(lines) - F.array_size(kept)).cast("long")
     return (
-        docs.withColumn(page, page_key)
-        .join(as_lookup(removals), page, "left")
-        .withColumn(lines, F.when(changed, F.split("text", "\n")))
-        .withColumn("text", F.when(changed, cleaned).otherwise(F.col("text")))
-        .withColumn("lines_removed", F.zeroifnull(F.array_size(removed)).cast("long"))
-        .drop(page, removed, lines)
+        pages.join(large_sites, key, "left")
+        .withColumn(salt, F.pmod(F.xxhash64("doc_id", "text"), salt_count))
+        .join(as_lookup(lists), [key, salt], "left")
+        .withColumn(lines, F.when(F.col(listed).isNotNull(), F.split("text", "\n")))
+        # A generated column is computed once; a plain one would be computed again for each later filter on it.
+        .withColumn(kept, F.explode(F.array(own_lines)))
+        .withColumn("text", F.when(removed > 0, F.array_join(kept, "\n")).otherwise(F.col("text")))
+        .withColumn("lines_removed", removed)
+        .drop(*helpers)
     )
