@@ -62,6 +62,14 @@ def test_the_files_can_be_memory_mapped_without_this_library(spark, encoder, tmp
     assert stored == [(key, [*ids, end_id]) for key, ids in zip(keys, library_ids(texts))]
 
 
+def test_a_larger_corpus_gets_more_shards_not_larger_ones(strained_spark, encoder, tmp_path):
+    docs = documents(strained_spark, [(key, f"text {key}") for key in range(36)])
+    manifest = write_token_files(docs, str(tmp_path), encoder, 2)
+    assert tuples(manifest, "documents") == [(3,)] * 12
+    stored = read_token_files(strained_spark, str(tmp_path))
+    assert tuples(stored, "doc_id", "start") == [(key, 3 * key) for key in range(36)]
+
+
 def test_odd_rows_come_back_and_files_of_lost_tasks_do_not(spark, encoder, tmp_path):
     rows = odd_rows()
     (tmp_path / "shard-000000-lost.tokens").write_bytes(b"\x01")

@@ -14,6 +14,7 @@ files count, so lost or repeated tasks cannot damage the corpus.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tracklake.llm.arrays import Ragged
 from tracklake.llm.batches import Batches, map_batches, per_worker, slices, valid_text
 from tracklake.llm.tokenizing import TextEncoder
-from tracklake.session import parallelism, small_frame
+from tracklake.session import MAX_GROUP_ROWS, parallelism, small_frame
 from tracklake.sources import files
 
 _SHARD = "shard long, name string, token_bytes long, documents long, tokens long"
@@ -49,6 +50,9 @@ def write_token_files(
     ``folder`` must be on a file system that PyArrow reaches from every executor, and must not hold a manifest yet.
     A null or empty text is just the end id. Null ids come first, and rows with equal ids are all written, in the order
     of a hash of their text. No rows give an empty manifest. Other columns are ignored.
+
+    Unless ``shards`` is given, their number grows with the corpus, so that what a task sorts, and what a lost one has
+    to do again, does not.
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
@@ -57,6 +61,7 @@ def write_token_files(
     if files.glob(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus.")
     token_bytes = 2 if max(encoder.largest_id, end_id) < 1 << 16 else 4
+    shards = shards or max(parallelism(spark), math.ceil(docs.count() / MAX_GROUP_ROWS.of(spark)))
     shared_encoder = per_worker(spark, encoder)
 
     def write_shard(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -82,7 +87,7 @@ def write_token_files(
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
     order = ["doc_id", "tie"]
-    ordered = rows.repartitionByRange(shards or parallelism(spark), *order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     written = sorted(map_batches(ordered.select("doc_id", valid_text()), write_shard, _SHARD).collect())
     bases = accumulate((shard.tokens for shard in written), initial=0)
     manifest = small_frame(spark, [(*shard, base) for shard, base in zip(written, bases)], _MANIFEST)
