@@ -166,3 +166,15 @@ def test_a_job_refuses_to_apply_again_what_another_has_applied(spark, replayed,
     store, _ = replayed[first]
     with pytest.raises(ValueError, match="a second time"):
         getattr(jobs, second)(spark, store.data_dir, store.folder)
+
+
+def test_track_counts_stay_true_for_changed_and_unchanged_playlists(spark, tmp_path):
+    tables = {
+        "tracks": [{"track_id": key} for key in (7, 8, 9)],
+        "playlists": [dict(playlist_id=key, playlist_name="mix", created_at=day(1)) for key in (1, 2, 3, 4)],
+        "playlist_tracks": [dict(playlist_id=key, track_id=7, track_position=0) for key in (1, 2, 3)],
+    }
+    first = request(1, 2, "playlist_replace", playlist_id=1, track_ids=[7, 8, 9])
+    second = request(2, 3, "playlist_replace", playlist_id=2, track_ids=[8, 9])
+    store = in_instalments(spark, "apply_playlist_requests", tables, "request_log", [[first], [second]], tmp_path)
+    assert tuples(store.read("playlists"), "playlist_id", "track_count") == [(1, 3), (2, 2), (3, 1), (4, 0)]
