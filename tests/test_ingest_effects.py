@@ -11,9 +11,10 @@ from tests.expectations import check_result
 from tests.plain.reading import items
 from tests.snapshots import assert_same_rows, delivered, dicts, same_rows, tuples, write_snapshot
 from tracklake import Store, jobs
-from tracklake.plans.ingest import update
+from tracklake.plans.ingest import cleaning, update
 from tracklake.plans.ingest.rebuild import STAGES, Rebuild
 from tracklake.session import in_parallel
+from tracklake.sources import extracts
 
 ADDING_LOADERS = {
     "load_albums": "albums",
@@ -100,6 +101,18 @@ def test_a_cleaner_writes_all_columns_and_sets_bad_records_aside(spark, tmp_path
     assert tuples(store.read("clean_artists_files"), "broken_records", "overlong_records") == [(1, 1)]
 
 
+def test_a_file_with_too_many_columns_is_named_and_holds_up_no_other_output(spark, tmp_path, store_dir, monkeypatch):
+    monkeypatch.setattr(extracts, "MAX_COLUMNS", 30)
+    monkeypatch.setattr(cleaning, "ROUTINE_CLEANERS", [cleaning.ALBUMS, cleaning.ARTISTS])
+    wide = delivered("raw_albums.csv", ",".join(f"extra_{no}" for no in range(40)), "1")
+    data_dir = write_snapshot(tmp_path / "data", extract_records=wide + delivered("raw_artists.csv", "artist_id", "5"))
+    with pytest.raises(extracts.TooManyColumns, match=r"raw_albums\.csv .* delivery 1, with 40"):
+        jobs.clean_all_extracts(spark, data_dir, store_dir)
+    store = Store(spark, data_dir, store_dir)
+    assert tuples(store.read("clean_artists"), "artist_id") == [("5",)]
+    assert not store.has("clean_albums")
+
+
 def test_the_strict_export_quotes_only_what_needs_it(spark, tmp_path, store_dir):
     records = delivered("raw_tracks.csv", "track_id,album_id,track_title,track_duration", '"1",763.0,"a,""b""",nan')
     data_dir = write_snapshot(tmp_path / "data", extract_records=records)

@@ -28,7 +28,7 @@ from tracklake.functions.values import integer, number, whole_part
 from tracklake.operators.keyed import row_counts
 from tracklake.session import in_parallel, small_frame
 from tracklake.sources import extract_layout as layout
-from tracklake.sources.extracts import FILE_ORDER, Extracts, cell_column, map_cells
+from tracklake.sources.extracts import FILE_ORDER, Extracts, TooManyColumns, cell_column, map_cells
 from tracklake.sources.schemas import AUDIO_FEATURES
 from tracklake.sources.store import Changes, Csv, Store
 
@@ -160,16 +160,26 @@ def reading_report(name: str, extracts: Extracts) -> Changes:
 def clean_all_extracts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run every routine cleaner over all deliveries, splitting each record only once.
 
-    Returns, for each output, the data rows of its source file and the rows found in the written CSV.
+    Returns, for each output, the data rows of its source file and the rows found in the written CSV. A file with
+    too many columns holds up only its own output: all others are written before the error is raised.
     """
     store = Store(spark, data_dir, store_dir)
     files = sorted({name for cleaner in ROUTINE_CLEANERS for name in cleaner.files})
     extracts = Extracts(store.read("extract_records"), *files, reused=True)
-    cleaned = in_parallel(spark, [partial(cleaner.clean, extracts) for cleaner in ROUTINE_CLEANERS])
-    changes = reading_report("clean_all", extracts)
-    for cleaner, rows in zip(ROUTINE_CLEANERS, cleaned):
-        changes |= cleaner.export(cleaner.table, rows)
+    changes, refusals = reading_report("clean_all", extracts), []
+
+    def exported(cleaner: Cleaner) -> Changes:
+        try:
+            return cleaner.export(cleaner.table, cleaner.clean(extracts))
+        except TooManyColumns as refusal:
+            refusals.append(str(refusal))
+            return {}
+
+    for tables in in_parallel(spark, [partial(exported, cleaner) for cleaner in ROUTINE_CLEANERS]):
+        changes |= tables
     store.commit(changes)
+    if refusals:
+        raise TooManyColumns(" ".join([*sorted(refusals), "All other outputs were written."]))
 
     sources = [(cleaner.output, cleaner.files[0]) for cleaner in ROUTINE_CLEANERS]
     read = store.read("clean_all_files").groupBy("file_name").agg(F.sum("data_rows").alias("rows_read"))

@@ -40,6 +40,10 @@ _WELL_FORMED = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _CELL_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 
+class TooManyColumns(ValueError):
+    """The deliveries of a file have more different columns than one table can hold."""
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a CSV record without their enclosing quotes, empty ones as null; null for a broken record."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_CONTENT), 1)
@@ -168,10 +172,14 @@ class Extracts:
         """The file's expected columns, then every other column that any delivery has, sorted."""
         expected = EXPECTED_COLUMNS[file_name]
         others = F.explode(F.array_except("names", constant(expected, "array<string>")))
-        distinct = self.headers.filter(F.col("file_name") == file_name).select(others).distinct()
-        names = [*expected, *sorted(name for (name,) in distinct.take(MAX_COLUMNS))]
+        headers = self.headers.filter(F.col("file_name") == file_name)
+        names = [*expected, *sorted(name for (name,) in headers.select(others).distinct().take(MAX_COLUMNS))]
         if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The deliveries of {file_name} have more than {MAX_COLUMNS} different columns.")
+            width, delivery = headers.agg(F.max(F.struct(F.size("names"), "delivery_id"))).first()[0]
+            raise TooManyColumns(
+                f"The deliveries of {file_name} have more than {MAX_COLUMNS} different columns;"
+                f" the widest is delivery {delivery}, with {width}."
+            )
         return names
 
     def rejects(self) -> DataFrame:
