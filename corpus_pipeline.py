@@ -32,13 +32,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and count ``n_chars`` anew. A document that had nothing else goes."""
+    """Remove each source's boilerplate lines and count ``n_chars`` anew. A document with nothing else stays whole."""
     pages = docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text")
     cleaned = remove_boilerplate(pages, F.col("row.source"))
     changed = F.col("lines_removed") > 0
     new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))}
-    kept = cleaned.filter(~changed | F.col("text").rlike(r"\S"))
-    return kept.select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
+    return cleaned.select(*[new.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

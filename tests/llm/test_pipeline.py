@@ -36,6 +36,7 @@ def corpus(spark, tmp_path_factory):
         (101, "", None, None),
         (102, "12 34", "fr", "news"),
         (200, menu, "en", "shop"),
+        (202, menu, "en", "shop"),
         (201, f"{menu}\n{prose('en')}", "en", "shop"),
         (300, f"{menu}\n{texts[0]}", "en", "shop"),
         (301, f"{texts[1]} oi", "fr", "blog"),
@@ -57,8 +58,8 @@ def test_each_stage_drops_just_its_own_kind_of_document(spark, corpus):
         dropped[name] = [key for (key,) in tuples(before.select("doc_id").exceptAll(docs.select("doc_id")))]
     assert dropped == {
         "language_id": [100, 101, 102],
-        "line_dedup": [200],
-        "near_dedup": [2, 300, 301],
+        "line_dedup": [],
+        "near_dedup": [2, 202, 300, 301],
         "decontamination": [400],
     }
     kept = {row["doc_id"]: row for row in dicts(docs)}
@@ -71,6 +72,13 @@ def test_each_stage_drops_just_its_own_kind_of_document(spark, corpus):
     assert dict(encoded) == {key: library.encode(row["text"]) for key, row in kept.items()}
 
 
+def test_one_of_a_group_of_copies_survives_both_kinds_of_dedup(spark):
+    text = "the first line of a copied page\nand the second line of it"
+    docs = documents(spark, [(key, text, "en", "news", len(text)) for key in range(4)], COLUMNS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.strip_boilerplate(spark, docs, ""), "")
+    assert tuples(kept, "doc_id", "text") == [(0, text)]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert tuples(result) == [] and {"doc_id", "piece_ids", "n_pieces"} <= set(result.columns)

@@ -9,6 +9,9 @@ from tracklake.llm.batches import unused_name
 from tracklake.operators.keyed import splittable
 from tracklake.session import MAX_GROUP_ROWS, allow_skew_splitting, as_lookup
 
+# Most repeated lines stand on well under a hundredth of a site's pages, and a page's own lines on one or two.
+MAX_SHARE = 0.001
+
 _PADDING = " \t\r"
 
 
@@ -29,7 +32,7 @@ def _is_among(key: Column, ascending: Column) -> Column:
     return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(key)
 
 
-def boilerplate_lines(docs: DataFrame, site: Column, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: Column, max_share: float = MAX_SHARE, min_pages: int = 3) -> DataFrame:
     """Each ``site`` and ``line`` key that stands on more than ``max_share`` of the site's pages, with that ``share``.
 
     A line counts once per page, and must stand on ``min_pages`` at least: on a small site, every line has a high
@@ -49,14 +52,15 @@ def boilerplate_lines(docs: DataFrame, site: Column, max_share: float = 0.1, min
     )
 
 
-def remove_boilerplate(docs: DataFrame, site: Column, max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: Column, max_share: float = MAX_SHARE, min_pages: int = 3) -> DataFrame:
     """``docs`` without their site's ``boilerplate_lines`` in ``text``, and with the number of ``lines_removed``.
 
     ``site`` is an expression such as ``url_host(F.col("url"))``. Lines end at LF and are compared without the spaces,
     tabs and CR around them. All other lines, blank ones too, stay as they are and in order. A share equal to
     ``max_share`` stays. Every row is a page and gives one row, also if it is repeated or its ``doc_id`` or ``text`` is
-    null. A page with a null site is left alone, a null text stays null, and a page of nothing but boilerplate
-    becomes empty. An existing ``lines_removed`` is replaced.
+    null. A page with a null site is left alone, and a null text stays null. A page that would be left blank stays
+    whole: copies of one page repeat all its lines, and their text must not be lost. An existing ``lines_removed`` is
+    replaced.
 
     Each page is joined with one list of its site's boilerplate. However many pages a site has, that list is shorter
     than the lines of its average page divided by ``max_share``. So texts are shuffled only if the lists of all sites
@@ -83,7 +87,8 @@ def remove_boilerplate(docs: DataFrame, site: Column, max_share: float = 0.1, mi
         return F.when(~_is_among(line_key, F.col(listed)), line)
 
     own_lines = F.array_compact(F.zip_with(lines, _line_keys(F.col(lines)), unless_listed))
-    removed = F.zeroifnull(F.array_size(lines) - F.array_size(kept)).cast("long")
+    has_own_line = F.exists(kept, lambda line: F.btrim(line, F.lit(_PADDING)) != "")
+    removed = F.when(has_own_line, F.array_size(lines) - F.array_size(kept)).otherwise(0).cast("long")
     return (
         pages.join(large_sites, key, "left")
         .withColumn(salt, F.pmod(F.xxhash64("doc_id", "text"), salt_count))

@@ -76,7 +76,7 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that stand on over a tenth of its source's documents."""
+    """Every document without the lines on over a thousandth of its source's documents, unless it has no others."""
     docs = read_table(spark, data_dir, "documents")
     return remove_boilerplate(docs, F.col("source")).select("doc_id", "source", "text", "lines_removed")
 

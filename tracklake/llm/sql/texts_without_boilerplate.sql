@@ -10,13 +10,14 @@ WITH split AS (
     FROM lines JOIN sites USING (source)
     WHERE content <> ''
     GROUP BY source, content, pages
-    HAVING count(DISTINCT doc_id) >= 3 AND 10 * count(DISTINCT doc_id) > pages
+    HAVING count(DISTINCT doc_id) >= 3 AND 1000 * count(DISTINCT doc_id) > pages
 ), cleaned AS (
     SELECT doc_id,
-           coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (removed IS NULL), '') AS text,
+           string_agg(line, chr(10) ORDER BY position) FILTER (removed IS NULL) AS text,
            count(removed) AS lines_removed
     FROM lines LEFT JOIN boilerplate USING (source, content)
     GROUP BY doc_id
+    HAVING bool_or(removed IS NULL AND content <> '')
 )
-SELECT doc_id, source, cleaned.text, coalesce(lines_removed, 0) AS lines_removed
+SELECT doc_id, source, coalesce(cleaned.text, documents.text) AS text, coalesce(lines_removed, 0) AS lines_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
