@@ -109,6 +109,33 @@ def test_leaks_are_located_in_one_shard_and_in_several(spark, rule):
     ]
 
 
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(index_bytes=10_000)])
+def test_short_items_are_found_word_for_word_and_trivial_ones_are_counted(spark, caplog, rule):
+    # All items and texts are made up for this test.
+    items = ["Who built the old mill in Zorn?", "Quasimillwright", QUESTION, "Yes", "?!", None]
+    texts = [
+        "So: WHO built the old mill, in Zorn",
+        "Who built the new mill in Zorn? Yes",
+        "a quasimillwright, a quasimillwright",
+        "quasimillwrights who built the",
+        f"old mill in Zorn {QUESTION}",
+    ]
+    docs, benchmark = documents(spark, enumerate(texts)).coalesce(1), documents(spark, enumerate(items), ITEMS)
+    assert tuples(find_leaks(docs, benchmark, rule)) == [(0, 0, 4, 35, 0), (2, 1, 2, 17, 0), (4, 2, 17, 67, 0)]
+    assert "left out as too short to show a leak: 3" in caplog.text
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_clause(spark):
+    # Made-up questions about a river and a mill, in Chinese and Thai.
+    items = ["春天哪条河流经那座老磨坊？", "แม่น้ำสายใดไหลผ่านโรงสีเก่า", "谁建造了磨坊"]
+    leaks = [items[0][:-1], "春天哪条河流经那座新磨坊", items[1], items[2]]
+    texts = [f"他问{leak}然后走了" for leak in leaks] + ["他问谁拆除了磨坊"]
+    found = tuples(find_leaks(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS)))
+    assert [(item, texts[key][start:end], edits) for key, item, start, end, edits in found] == [
+        *zip([0, 0, 1, 2], leaks, [0, 1, 0, 0])
+    ]
+
+
 def test_a_leak_does_not_run_from_one_document_into_the_next(spark):
     halves = documents(spark, [(1, QUESTION[:27]), (2, QUESTION[27:])]).coalesce(1)
     assert tuples(find_leaks(halves, documents(spark, [(1, QUESTION)], ITEMS))) == []

@@ -6,6 +6,7 @@ read the corpus, so no text is shuffled. ``edit_search`` has the embedding, the
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -18,10 +19,19 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
 from tracklake.llm.batches import Batches, map_batches, per_worker, slices, unused_name, valid_text
-from tracklake.llm.edit_search import MAX_PASSAGE_WORDS, PassageIndex, plain_words, walks_for_recall
+from tracklake.llm.edit_search import (
+    MAX_PASSAGE_WORDS,
+    ExactIndex,
+    PassageIndex,
+    letter_counts,
+    plain_words,
+    walks_for_recall,
+)
 from tracklake.operators.keyed import stack
 from tracklake.session import allow_skew_splitting, as_lookup, materialize, materialize_measured, small_frame
 
+log = logging.getLogger(__name__)
+
 _FOUND = "doc_id long, text_key long, passage long, start long, end long, edits long"
 
 
@@ -29,9 +39,12 @@ _FOUND = "doc_id long, text_key long, passage long, start long, end long, edits
 class LeakRule:
     """What counts as a leak: a stretch of a text within ``edit_share`` word edits per word of a benchmark passage.
 
-    Words are runs of letters and digits in any case, so punctuation and layout do not matter. An item is one passage,
-    or several of equal length if it has more than 64 words. Items of fewer than ``min_words`` words are no evidence
-    of a leak. A passage without edits is always found, and one with all the edits allowed with a chance of ``recall``.
+    Words are runs of letters and digits in any case, so punctuation and layout do not matter; in scripts without
+    spaces they are single characters. An item is one passage, or several of equal length if it has more than 64 words.
+    An item of fewer than ``min_words`` words must stand word for word. If it also has fewer than ``min_characters``
+    letters and digits, wide ones counting twice, it is no evidence of a leak; a warning tells how many are left out.
+
+    A passage without edits is always found, and one with all the edits allowed with a chance of ``recall``.
     A benchmark whose index would exceed ``index_bytes``, some 100,000 passages, takes one pass for each such shard.
     """
 
@@ -39,6 +52,7 @@ class LeakRule:
     recall: float = 0.99
     min_words: int = 8
     index_bytes: int = 256 << 20
+    min_characters: int = 12
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_share < 0.5 and 0 < self.recall < 1 and self.min_words >= 1):
@@ -91,8 +105,12 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
     spark = docs.sparkSession
     allow_skew_splitting(spark)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text())
-    passages = items.mapInArrow(_passage_cutter(rule.min_words), "item_id long, words array<long>")
-    passages, measured = materialize_measured(passages.withColumn("passage", F.xxhash64("words")), as_table=True)
+    passages = items.mapInArrow(_passage_cutter(rule), "item_id long, words array<long>, exact boolean")
+    passages, is_trivial = passages.withColumn("passage", F.xxhash64("words", "exact")), F.size("words") == 0
+    passages, measured = materialize_measured(passages, as_table=True, trivial=F.count_if(is_trivial))
+    if measured["trivial"]:
+        log.warning("Benchmark items left out as too short to show a leak: %d", passages.filter(is_trivial).count())
+    passages = passages.filter(~is_trivial)
     walks = walks_for_recall(rule.edit_share, rule.recall)
     shards = math.ceil(measured["rows"] * PassageIndex.bytes_per_passage(walks) / rule.index_bytes)
 
@@ -101,33 +119,46 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
     for number in range(shards):
         shard = passages.filter(F.pmod("passage", F.lit(shards)) == number).drop("item_id").distinct().toArrow()
         if len(shard):
-            words = Ragged.from_arrow(shard["words"].combine_chunks())
-            index = PassageIndex(Ragged(words.values.view(np.uint64), words.offsets), rule.edit_share, walks)
-            shared = per_worker(spark, (index, shard["passage"].to_numpy()))
+            shared = per_worker(spark, list(_indexes(shard, rule.edit_share, walks)))
             found.append(materialize(map_batches(texts, _scanner(shared), _FOUND), as_table=True))
             shared.unpersist()
-    return stack(found), passages.drop("words")
+    return stack(found), passages.select("item_id", "passage")
+
+
+def _indexes(shard: pa.Table, edit_share: float, walks: int) -> Iterator[tuple[ExactIndex | PassageIndex, np.ndarray]]:
+    """An index for each kind of passage that the shard has, with the keys of its passages."""
+    for exact in (False, True):
+        part = shard.filter(shard["exact"].to_numpy() == exact)
+        if len(part):
+            signed = Ragged.from_arrow(part["words"].combine_chunks())
+            words = Ragged(signed.values.view(np.uint64), signed.offsets)
+            yield ExactIndex(words) if exact else PassageIndex(words, edit_share, walks), part["passage"].to_numpy()
+
 
+def _passage_cutter(rule: LeakRule) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """A trivial item gives one passage without words, so that it can be counted."""
 
-def _passage_cutter(min_words: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             items = plain_words(batch["text"]).hashes
-            parts = np.where(items.sizes >= min_words, -(-items.sizes // MAX_PASSAGE_WORDS), 0)
-            rows = np.flatnonzero(parts)
-            passages = [part.view(np.int64) for row in rows for part in np.array_split(items[row], parts[row])]
-            item_ids = batch["item_id"].take(np.repeat(rows, parts[rows]))
-            yield pa.record_batch({"item_id": item_ids, "words": Ragged.from_lists(passages, np.int64).to_arrow()})
+            exact = items.sizes < rule.min_words
+            trivial = exact & (letter_counts(batch["text"]) < rule.min_characters)
+            items = items.keep(~trivial[items.owners])
+            parts = np.maximum(-(-items.sizes // MAX_PASSAGE_WORDS), 1)
+            passages = [part.view(np.int64) for row, n in enumerate(parts) for part in np.array_split(items[row], n)]
+            rows, words = np.repeat(np.arange(len(items)), parts), Ragged.from_lists(passages, np.int64).to_arrow()
+            yield pa.record_batch({"item_id": batch["item_id"].take(rows), "words": words, "exact": exact[rows]})
 
     return cut
 
 
 def _scanner(shard: Broadcast) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
-        index, passage_keys = shard.value
         for batch in slices(batches):
             words = plain_words(batch["text"])
-            if matches := list(index.search(words.hashes)):
+            for index, passage_keys in shard.value:
+                if not (matches := list(index.search(words.hashes))):
+                    continue
                 rows = [match.text for match in matches]
                 yield pa.record_batch(
                     {

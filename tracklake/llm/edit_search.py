@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tracklake.llm.arrays import GOLDEN, Ragged, SortedKeys, offsets_of, random_odd
+from tracklake.llm.arrays import GOLDEN, Ragged, SortedKeys, mix, offsets_of, random_odd
 from tracklake.llm.texts import Runs, code_points, find_runs, translate, with_line_end
 
 MAX_PASSAGE_WORDS = 64
@@ -26,19 +26,43 @@ _STEPS_PER_KEY = 3
 _STEP_GAP = 6
 _TRIALS = 2000
 _WINDOW_WALKS_AT_ONCE = 1 << 16
+# Occurrences of a passage that start at most this many words apart are one match.
+_CLOSE_WORDS = 3 * MAX_PASSAGE_WORDS
+# How the Unicode names begin in scripts that put no space between words, and a bit above all code points to mark them.
+_UNSPACED_SCRIPTS = (
+    *("CJK ", "IDEOGRAPHIC ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI "),
+    *("THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE "),
+)
+_UNSPACED = 1 << 21
 
 
 def _word_character(character: str) -> int:
-    return ord(character.casefold()[0]) if unicodedata.category(character)[0] in "LMN" else 0
+    if unicodedata.category(character)[0] not in "LMN":
+        return 0
+    is_unspaced = unicodedata.name(character, "").startswith(_UNSPACED_SCRIPTS)
+    return ord(character.casefold()[0]) | _UNSPACED * is_unspaced
+
+
+def _letter_width(character: str) -> int:
+    return 1 + (unicodedata.east_asian_width(character) == "W") if _word_character(character) else 0
+
+
+def letter_counts(texts: pa.Array) -> np.ndarray:
+    """Each text's number of letters and digits. A wide one, such as an ideograph, says more and counts twice."""
+    points = code_points(with_line_end(texts))
+    return points.totals(translate(points.values, _letter_width, np.uint8))
 
 
 def plain_words(texts: pa.Array) -> Runs:
-    """The runs of letters and digits, without regard to case, with ``starts`` and ``ends`` counted in their text."""
+    """The runs of letters and digits, without regard to case, with ``starts`` and ``ends`` counted in their text.
+
+    In scripts without spaces a run would be a whole clause, so there each character is a word.
+    """
     ended = with_line_end(texts)
     # The sharp s is the one common letter that doubles in upper case. Its second half does not count as a position.
     points = code_points(pc.replace_substring(ended, "ß", "ßs"))
     letters = translate(points.values, _word_character, np.uint32)
-    words = find_runs(Ragged(letters, points.offsets), letters > 0)
+    words = find_runs(Ragged(letters, points.offsets), letters > 0, alone=letters >= _UNSPACED)
     doubled = np.flatnonzero(points.values == ord("ß"))
     text_starts = np.repeat(points.offsets[:-1] - np.searchsorted(doubled, points.offsets[:-1]), words.hashes.sizes)
     starts, ends = (at - np.searchsorted(doubled, at) - text_starts for at in (words.starts, words.ends))
@@ -149,6 +173,43 @@ class Match:
     edits: int
 
 
+class ExactIndex:
+    """The keys of distinct passages that must stand in a text word for word."""
+
+    def __init__(self, passages: Ragged):
+        self._tables = {}
+        for size, grams in self._growing_grams(passages.values, int(passages.sizes.max(initial=0))):
+            rows = np.flatnonzero(passages.sizes == size)
+            if len(rows):
+                keys = grams[passages.offsets[rows]]
+                self._tables[size] = SortedKeys(np.sort(keys)), rows[keys.argsort()]
+
+    def search(self, texts: Ragged) -> Iterator[Match]:
+        """The occurrences of each passage; of those that lie close together, the first."""
+        all_owners = texts.owners
+        for size, grams in self._growing_grams(texts.values, max(self._tables, default=0)):
+            if size not in self._tables:
+                continue
+            keys, numbers = self._tables[size]
+            at = keys.find(grams)
+            starts = np.flatnonzero(at >= 0)
+            starts = starts[all_owners[starts] == all_owners[starts + size - 1]]
+            starts = starts[at[starts].argsort(kind="stable")]
+            passages, owners = numbers[at[starts]], all_owners[starts]
+            first = np.ones(len(starts), bool)
+            first[1:] = (np.diff(passages) != 0) | (np.diff(owners) != 0) | (np.diff(starts) > _CLOSE_WORDS)
+            for text, passage, start in np.column_stack([owners, passages, starts])[first].tolist():
+                yield Match(text, passage, start, start + size, 0)
+
+    @staticmethod
+    def _growing_grams(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each size from 1 to ``longest``, with the keys of all windows of that many words."""
+        keys = words
+        for size in range(1, longest + 1):
+            yield size, keys
+            keys = mix(keys[:-1]) + words[size:]
+
+
 class PassageIndex:
     """The LSH tables of passages of up to ``MAX_PASSAGE_WORDS`` words."""
 
@@ -170,7 +231,7 @@ class PassageIndex:
         """The closest occurrence in each stretch of a text whose windows share keys with a passage."""
         passages, starts = np.divmod(self._candidates(texts), len(texts.values) + 1)
         owners = np.searchsorted(texts.offsets, starts, side="right") - 1
-        apart = (np.diff(passages) != 0) | (np.diff(owners) != 0) | (np.diff(starts) > 3 * MAX_PASSAGE_WORDS)
+        apart = (np.diff(passages) != 0) | (np.diff(owners) != 0) | (np.diff(starts) > _CLOSE_WORDS)
         for run in np.split(np.arange(len(starts)), np.flatnonzero(apart) + 1) if len(starts) else []:
             text, number = int(owners[run[0]]), int(passages[run[0]])
             passage = self._passages[number].tolist()

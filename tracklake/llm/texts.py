@@ -48,9 +48,15 @@ class Runs:
     hashes: Ragged
 
 
-def find_runs(texts: Ragged, inside: np.ndarray) -> Runs:
-    """The longest stretches that are ``inside``. Each text's last unit must be outside."""
+def find_runs(texts: Ragged, inside: np.ndarray, alone: np.ndarray | None = None) -> Runs:
+    """The longest stretches that are ``inside``, cut around units that stand ``alone``.
+
+    Each text's last unit must be outside.
+    """
     edges = np.flatnonzero(np.diff(inside, prepend=False))
+    if alone is not None and alone.any():
+        cuts = 1 + np.flatnonzero(inside[:-1] & inside[1:] & (alone[:-1] | alone[1:]))
+        edges = np.sort(np.concatenate([edges, cuts, cuts]))
     starts, ends = edges[::2], edges[1::2]
     return Runs(starts, ends, Ragged(_hash_spans(texts.values, starts, ends), np.searchsorted(starts, texts.offsets)))
 
