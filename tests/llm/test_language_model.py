@@ -76,14 +76,23 @@ def test_order_and_skipped_context_are_learned(spark, bracket_model):
 @pytest.mark.parametrize("history", ["", "open3", "close1 open2 unseen"])
 def test_the_chances_of_all_next_words_add_up_to_one(bracket_model, history):
     maxent, vocabulary = bracket_model.maxent, bracket_model.vocabulary.toArrow()
-    symbols = np.append(maxent.symbols(vocabulary["word"].to_numpy().view(np.uint64)), np.arange(ENDINGS))
-    counts = np.append(vocabulary["count"].to_numpy(), np.zeros(ENDINGS))
-    before = maxent.symbols(token_keys(pa.array([history])).values[:-1])
-    continued = Ragged.from_lists([[*before, symbol] for symbol in symbols], np.int64)
-    chances = 10 ** maxent.log10_chances(continued)[continued.offsets[1:] - 1] * (counts + 1) / maxent.mass[symbols]
+    own = dict(zip(vocabulary["word"].to_numpy().view(np.uint64).tolist(), vocabulary["symbol"].to_pylist()))
+    before = [own.get(key, key % ENDINGS) for key in token_keys(pa.array([history])).values[:-1].tolist()]
+    continued = Ragged.from_lists([[*before, symbol] for symbol in [*own.values(), *range(ENDINGS)]], np.int64)
+    chances = 10 ** maxent.log10_chances(continued)[continued.offsets[1:] - 1]
     assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_rare_words_that_end_alike_are_told_apart_as_context_and_as_target(any_spark):
+    frequent = " ".join(f"filler{no}" for no in range(1000))
+    texts = [frequent] * 70 + [f"ask{kind}ing tell{kind}ing{' ' * no}" for kind in range(2) for no in range(60)]
+    model = fit_language_model(documents(any_spark, enumerate(texts)))
+    pairs = [f"ask{first}ing tell{second}ing" for first, second in [(0, 0), (1, 1), (0, 1), (1, 0)]]
+    scored = score_texts(documents(any_spark, enumerate(pairs)), model)
+    scores = [score for _, score in tuples(scored, "doc_id", "score")]
+    assert min(scores[:2]) > max(scores[2:]) + 0.3
+
+
 def test_odd_rows_score_alike_whether_counts_are_sent_or_joined(any_spark):
     rows = odd_rows()
     model = fit_language_model(documents(any_spark, rows[:-3]))

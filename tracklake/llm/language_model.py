@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end token per text; a null text is an
 empty one. Words are told apart by 64-bit keys. The vocabulary is a table that grows with the corpus; only its most
-frequent part, of bounded size, is sent to the tasks.
+frequent part, of bounded size, is sent to the tasks, and the other words get their symbols by a join.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged, SortedKeys
 from tracklake.llm.batches import SLICE_BYTES, Batches, annotate, map_batches, slices, sum_over_partitions, valid_text
-from tracklake.llm.maxent import CLASS_SIZE, ENDINGS, OWN_SYMBOLS, Maxent, token_keys
-from tracklake.session import MAX_BROADCAST_BYTES, allow_skew_splitting, materialize
+from tracklake.llm.maxent import CLASS_SIZE, ENDINGS, HEADS, OWN_HEADS, Maxent, Unigrams, token_keys
+from tracklake.session import MAX_BROADCAST_BYTES, allow_skew_splitting, materialize, small_frame
 
 _BYTES_PER_COMMON_WORD = 48
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
@@ -27,7 +27,7 @@ _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each training ``word`` with its ``count``; those from ``common_count`` up fit in a task."""
+    """``vocabulary`` has each ``word`` with its ``count`` and ``symbol``; those from ``common_count`` up are sent."""
 
     vocabulary: DataFrame
     tokens: int
@@ -45,19 +45,20 @@ def fit_language_model(docs: DataFrame, steps: int = 3, table_bits: int = 15) ->
     """
     texts = docs.select(valid_text())
     counted = map_batches(texts, _count_words, "word long, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), as_table=True)
-    # At most 256 endings times 256 levels of frequency.
-    levels = vocabulary.groupBy(F.pmod("word", F.lit(ENDINGS)), F.floor(4 * F.log2("count")))
-    ending, level, words, tokens, highest = _columns(levels.agg(F.count("*"), F.sum("count"), F.max("count")))
-    words_from_level = np.bincount(level, words)[::-1].cumsum()[::-1]
-    too_many = words_from_level[level] * _BYTES_PER_COMMON_WORD > MAX_BROADCAST_BYTES.of(docs.sparkSession)
-
-    keys, counts = _columns(vocabulary.orderBy(F.desc("count"), "word").limit(OWN_SYMBOLS))
-    maxent = Maxent.untrained(keys.view(np.uint64), counts, np.bincount(ending, words + tokens, ENDINGS), table_bits)
+    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), as_table=True)
+    vocabulary = materialize(_numbered(counts), as_table=True)
+    # The distinct counts grow only with the square root of the tokens.
+    head, count, words = _columns(vocabulary.groupBy(F.col("symbol") % HEADS, "count").agg(F.count("*")))
+    order = np.argsort(-count)
+    too_many = words[order].cumsum() * _BYTES_PER_COMMON_WORD > MAX_BROADCAST_BYTES.of(docs.sparkSession)
+    common_count = int(count[order][too_many].max(initial=0)) + 1
+
+    dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(max(steps, 1))))
+    encoded = materialize(_with_symbols(dealt, vocabulary, common_count), as_table=True)
+    maxent = Maxent.untrained(Unigrams.of_runs(head, count, words), table_bits)
     for step in range(steps):
-        maxent = _train_step(texts.filter(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), maxent)
-    common_count = int(highest[too_many].max(initial=0)) + 1
-    return LanguageModel(vocabulary, int(tokens.sum()), int(words.sum()), common_count, maxent)
+        maxent = _train_step(encoded.filter(F.col("step") == step).select("tokens"), maxent)
+    return LanguageModel(vocabulary, int((count * words).sum()), int(words.sum()), common_count, maxent)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -67,42 +68,72 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and ``base_score``, that of the add-one unigram model. An unknown word counts as "some unknown word".
     Every row gives one row, whatever its id. A null or empty text is the end token alone.
     """
+    maxent, log_total = model.maxent, math.log10(model.tokens + model.distinct_tokens + 1)
+
+    def score(tokens: pa.Array) -> list:
+        symbols = _symbols(tokens)
+        mass = maxent.unigrams.mass(symbols.values)
+        logs = np.log10(mass) - log_total, maxent.log10_chances(symbols)
+        return [symbols.sizes, symbols.totals(mass > 1), *[np.add.reduceat(own, symbols.offsets[:-1]) for own in logs]]
+
+    others = docs.drop("text", *_SCORES).columns
+    places = [f"other_{place}" for place in range(len(others))]
+    given = docs.select(*[_quoted(name).alias(place) for name, place in zip(others, places)], "text")
+    encoded = _with_symbols(given, model.vocabulary, model.common_count)
+    added = "n_tokens long, n_known long, base_score double, score double"
+    return annotate(encoded, F.col("tokens"), score, added, drop=["tokens"]).toDF(*others, *_SCORES)
+
+
+def _numbered(counts: DataFrame) -> DataFrame:
+    """Give every word a ``symbol`` of its own, as ``maxent`` lays them out."""
+    by_rank = [F.desc("count"), "word"]
+    frequent = [(row["word"], ENDINGS + rank) for rank, row in enumerate(counts.orderBy(*by_rank).take(OWN_HEADS))]
+    heads = F.broadcast(small_frame(counts.sparkSession, frequent, "word long, head long"))
+    headed = counts.join(heads, "word", "left").withColumn("head", F.coalesce("head", F.pmod("word", F.lit(ENDINGS))))
+    # Words of one head and count are numbered in many parts, so that a common ending is not left to one task.
+    parted, part = headed.withColumn("part", F.shiftright("word", 58)), ["head", "count", "part"]
+    through = F.sum("words").over(Window.partitionBy("head").orderBy(F.desc("count"), "part"))
+    sizes = parted.groupBy(*part).agg(F.count("*").alias("words"))
+    starts = sizes.select(*part, (through - F.col("words")).alias("before"))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*part).orderBy("word"))
+    symbol = F.when(F.col("head") < ENDINGS, rank * HEADS).otherwise(0) + F.col("head")
+    return parted.join(starts.hint("shuffle_hash"), part).select("word", "count", symbol.alias("symbol"))
+
+
+def _with_symbols(docs: DataFrame, vocabulary: DataFrame, common_count: int) -> DataFrame:
+    """``docs`` with ``tokens``, which ``_symbols`` reads, in place of ``text``."""
     allow_skew_splitting(docs.sparkSession)
-    is_common = F.col("count") >= model.common_count
-    keys, counts = _columns(model.vocabulary.filter(is_common))
+    is_common = F.col("count") >= common_count
+    keys, symbols = _columns(vocabulary.filter(is_common).select("word", "symbol"))
     order = np.argsort(keys.view(np.uint64))
-    common, log_counts = SortedKeys(keys.view(np.uint64)[order]), np.append(np.log10(counts[order] + 1), 0)
-    maxent = model.maxent
+    common, own = SortedKeys(keys.view(np.uint64)[order]), np.append(symbols[order], -1)
 
     def read(texts: pa.Array) -> list:
         tokens = token_keys(texts)
-        symbols, at = Ragged(maxent.symbols(tokens.values), tokens.offsets), common.find(tokens.values)
-        per_count = maxent.log10_chances(symbols) - np.log10(maxent.mass[symbols.values])
-        sums = [np.add.reduceat(logs, tokens.offsets[:-1]) for logs in (log_counts[at], per_count)]
+        at = common.find(tokens.values)
         rare = Ragged(tokens.values.view(np.int64), tokens.offsets).keep(at < 0)
-        return [tokens.sizes, tokens.sizes - rare.sizes, *sums, rare.to_arrow()]
+        return [Ragged(own[at], tokens.offsets).to_arrow(), rare.to_arrow()]
 
-    others = docs.drop("text", *_SCORES).columns
-    places = [f"other_{place}" for place in range(len(others))]
-    given = docs.select(*[_quoted(name).alias(place) for name, place in zip(others, places)], "text")
-    added = "n_tokens long, known long, log_counts double, log_per_count double, rare array<long>"
-    rows = annotate(given, valid_text(), read, added, drop=["text"]).withColumn("row", F.monotonically_increasing_id())
+    added = f"sent array<{'int' if own.max() < 1 << 31 else 'long'}>, rare array<long>"
+    rows = annotate(docs, valid_text(), read, added, drop=["text"]).withColumn("row", F.monotonically_increasing_id())
     rows = materialize(rows, as_table=True)
-    rare_sums = (
-        rows.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary.filter(~is_common).hint("shuffle_hash"), "word")
+    symbol = F.coalesce("symbol", F.pmod("word", F.lit(ENDINGS))).alias("symbol")
+    joined = (
+        rows.select("row", F.posexplode("rare").alias("at", "word"))
+        .join(vocabulary.filter(~is_common).hint("shuffle_hash"), "word", "left")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
-    )
-    all_log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-    scored = rows.join(rare_sums, "row", "left").select(
-        *places,
-        "n_tokens",
-        F.col("known") + F.zeroifnull("rare_known"),
-        all_log_counts - F.col("n_tokens") * math.log10(model.tokens + model.distinct_tokens + 1),
-        all_log_counts + F.col("log_per_count"),
+        .agg(F.sort_array(F.collect_list(F.struct("at", symbol)))["symbol"].alias("joined"))
     )
-    return scored.toDF(*others, *_SCORES)
+    others = docs.drop("text").columns
+    return rows.join(joined, "row", "left").select(*others, F.struct("sent", "joined").alias("tokens"))
+
+
+def _symbols(tokens: pa.Array) -> Ragged:
+    """The symbols that were sent to the tasks, with those that were joined in their gaps."""
+    sent, joined = map(Ragged.from_arrow, tokens.flatten())
+    symbols = sent.values.astype(np.int64)
+    symbols[symbols < 0] = joined.values
+    return Ragged(symbols, sent.offsets)
 
 
 def _quoted(name: str) -> Column:
@@ -123,8 +154,7 @@ def _train_step(texts: DataFrame, maxent: Maxent) -> Maxent:
     def weighted_changes(batches: Batches) -> np.ndarray:
         local = replace(maxent, weights=maxent.weights.copy(), uses=maxent.uses.copy())
         for batch in slices(batches):
-            tokens = token_keys(batch["text"])
-            local.learn(Ragged(local.symbols(tokens.values), tokens.offsets))
+            local.learn(_symbols(batch["tokens"]))
         uses = (local.uses - maxent.uses).astype(np.float32)[:, None]
         return np.hstack([(local.weights - maxent.weights) * uses, uses])
 

@@ -1,12 +1,13 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-A word is predicted through its *symbol*: the most frequent words have one each, and all others share one with the
-words that end alike. Symbols fall into classes of equal size, so that
+Every training word has a *symbol* of its own, ``place * HEADS + head``. The most frequent words are a head each, which
+keeps their way short. Any other word has its ending as head, and its rank among the words that end alike as place;
+place 0 is that ending's unknown word. Heads fall into classes of equal size, so that
 
-    P(word | history) = P(class | history) * P(symbol | class, history) * P(word | symbol).
+    P(word | history) = P(class | history) * P(head | class, history) * P(place | head, history).
 
-This module computes the first two factors. Each is a softmax over a bias plus one hashed row of weights for each
-feature of the history.
+The last factor is taken digit by digit, in as many levels as the vocabulary needs. Each factor is a softmax over a
+bias plus one hashed row of weights for each feature of the history.
 """
 
 from __future__ import annotations
@@ -16,17 +17,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tracklake.llm.arrays import GOLDEN, Ragged, SortedKeys, mix
+from tracklake.llm.arrays import GOLDEN, Ragged, SortedKeys, mix, offsets_of
 from tracklake.llm.texts import spaced_words
 
 CLASS_SIZE = 32
-SYMBOLS = CLASS_SIZE * CLASS_SIZE
+HEADS = CLASS_SIZE * CLASS_SIZE
 ENDINGS = 256
-OWN_SYMBOLS = SYMBOLS - ENDINGS
-# Each feature joins the symbols at these distances: a bigram, a trigram and two skips.
+OWN_HEADS = HEADS - ENDINGS
+# Each feature joins the words at these distances: a bigram, a trigram and two skips.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# The next head is also told from the heads at these distances, which say something after a rare or unknown word too.
+HEAD_FEATURES = ((1,), (2,), (3,))
 
 _END_OF_TEXT = 0
+_BEFORE_TEXT = 1 << 40
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.15
 _STEADY_UPDATES = 32
@@ -41,40 +45,75 @@ def token_keys(texts: pa.Array) -> Ragged:
     return Ragged(keys, words.hashes.offsets).ending_in(_END_OF_TEXT)
 
 
+@dataclass(frozen=True)
+class Unigrams:
+    """The add-one counts of all words, as runs of places with equal counts, and the softmaxes' biases that follow.
+
+    A word lies at ``head * span + place``. Each of the ``levels`` has the places below one outcome, the nodes in
+    which a run begins, and their biases. Below any other node all words are equally likely: that is the last row.
+    """
+
+    span: int
+    starts: np.ndarray
+    masses: np.ndarray
+    levels: list[tuple[int, SortedKeys, np.ndarray]]
+    head_sizes: np.ndarray
+
+    @classmethod
+    def of_runs(cls, heads: np.ndarray, counts: np.ndarray, words: np.ndarray) -> Unigrams:
+        """From the number of ``words`` that each head has of each count. Each ending gets its unknown word."""
+        order = np.argsort(-counts)
+        unknown = np.ones(ENDINGS, np.int64)
+        heads, words = np.append(np.arange(ENDINGS), heads[order]), np.append(unknown, words[order])
+        sizes, widths = np.bincount(heads, words, HEADS).astype(np.int64), [CLASS_SIZE, 1]
+        while widths[1] < sizes.max():
+            widths.insert(0, widths[0] * CLASS_SIZE)
+        # A run without mass fills each head up to the span.
+        lengths = np.append(words, widths[1] - sizes)
+        masses = np.concatenate([unknown, counts[order] + 1, np.zeros(HEADS, np.int64)])
+        order = np.append(heads, np.arange(HEADS)).argsort(kind="stable")
+        masses, lengths = masses[order], lengths[order]
+        starts, before, levels = offsets_of(lengths)[:-1], offsets_of(lengths * masses), []
+        for width in widths:
+            nodes = np.unique(starts // (width * CLASS_SIZE))
+            keys = mix(nodes.view(np.uint64))
+            edges = (nodes[keys.argsort(), None] * CLASS_SIZE + np.arange(CLASS_SIZE + 1)) * width
+            run = np.searchsorted(starts, edges, side="right") - 1
+            mass = np.vstack([np.diff(before[run] + (edges - starts[run]) * masses[run]), np.ones(CLASS_SIZE)])
+            with np.errstate(divide="ignore"):
+                biases = np.log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+            levels.append((width, SortedKeys(np.sort(keys)), biases))
+        return cls(widths[1], starts, masses, levels, sizes)
+
+    def mass(self, symbols: np.ndarray) -> np.ndarray:
+        """Each word's count plus one."""
+        return self.masses[np.searchsorted(self.starts, self.positions(symbols), side="right") - 1]
+
+    def positions(self, symbols: np.ndarray) -> np.ndarray:
+        return (symbols & (HEADS - 1)) * self.span + symbols // HEADS
+
+
 @dataclass(frozen=True)
 class Maxent:
-    """``mass`` is each symbol's smoothed count, and ``uses`` tells how often each row of ``weights`` was updated."""
+    """``weights`` has a table for the heads and one for the places; ``uses`` tells how often each row was updated."""
 
-    frequent: SortedKeys
-    own_symbols: np.ndarray
-    mass: np.ndarray
+    unigrams: Unigrams
     weights: np.ndarray
     uses: np.ndarray
 
     @classmethod
-    def untrained(cls, keys: np.ndarray, counts: np.ndarray, ending_mass: np.ndarray, table_bits: int) -> Maxent:
-        """The add-one unigram model, from the most frequent words and each ending's sum of count plus one.
-
-        Each ending gets one more, for its unknown words.
-        """
-        mass = np.zeros(SYMBOLS)
-        mass[:ENDINGS] = ending_mass + 1 - np.bincount((keys % ENDINGS).astype(np.int64), counts + 1, ENDINGS)
-        mass[ENDINGS : ENDINGS + len(keys)] = counts + 1
-        order, rows = np.argsort(keys), (1 << table_bits) + CLASS_SIZE
-        return cls(SortedKeys(keys[order]), ENDINGS + order, mass, np.zeros((rows, CLASS_SIZE), "f4"), np.zeros(rows))
-
-    def symbols(self, keys: np.ndarray) -> np.ndarray:
-        at = self.frequent.find(keys)
-        return np.where(at < 0, (keys & (ENDINGS - 1)).view(np.int64), np.append(self.own_symbols, 0)[at])
+    def untrained(cls, unigrams: Unigrams, table_bits: int) -> Maxent:
+        """The add-one unigram model."""
+        rows = 2 << table_bits
+        return cls(unigrams, np.zeros((rows, CLASS_SIZE), "f4"), np.zeros(rows))
 
     def log10_chances(self, symbols: Ragged) -> np.ndarray:
-        """log10 P(symbol | history) for every token."""
-        features, biases = self._feature_rows(symbols), self._biases()
-        logs = np.zeros(len(symbols.values))
+        """log10 P(word | history) for every token."""
+        features, logs = self._features(symbols), np.zeros(len(symbols.values))
         for start in range(0, len(logs), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
-            for _, odds, outcome in self._factors(features[:, batch], symbols.values[batch], biases):
-                logs[batch] += np.log10(odds[outcome] / np.einsum("ij->i", odds))
+            for tokens, _, odds, came in self._factors(features[:, batch], symbols.values[batch]):
+                logs[batch][tokens] += np.log10(odds[np.arange(len(came)), came] / np.einsum("ij->i", odds))
         return logs
 
     def learn(self, symbols: Ragged) -> None:
@@ -84,16 +123,16 @@ class Maxent:
         expectation, without bias, so an update touches two weights of a row instead of all. A row's step shrinks as
         it is used, and with its uses in the batch, so a text of one word cannot overshoot.
         """
-        features, biases = self._feature_rows(symbols), self._biases()
+        features = self._features(symbols)
         # An unpickled array has a type object of its own, with which ``np.add.at`` is many times slower.
         weights, uses = self.weights.view(np.float32).ravel(), self.uses.view(np.float64)
         rng = np.random.default_rng(len(symbols.values))
         order = rng.permutation(len(symbols.values))
         for start in range(0, len(order), _BATCH_TOKENS):
             batch = order[start : start + _BATCH_TOKENS]
-            for rows, odds, (_, came) in self._factors(features.take(batch, axis=1), symbols.values[batch], biases):
+            for _, rows, odds, came in self._factors(features.take(batch, axis=1), symbols.values[batch]):
                 running = odds @ _RUNNING_SUM
-                drawn = (running > running[:, -1:] * rng.random((len(batch), 1), np.float32)).argmax(axis=1)
+                drawn = (running > running[:, -1:] * rng.random((len(came), 1), np.float32)).argmax(axis=1)
                 steps, first = self._steps(uses, rows.ravel()), rows * CLASS_SIZE
                 np.add.at(weights, (first + came).ravel(), steps)
                 np.subtract.at(weights, (first + drawn).ravel(), steps)
@@ -107,34 +146,37 @@ class Maxent:
         settling = np.sqrt(1 + after.astype(np.float32) / _STEADY_UPDATES) / _LEARNING_RATE
         return 1 / np.maximum(settling, (after - before).astype(np.float32))
 
-    def _feature_rows(self, symbols: Ragged) -> np.ndarray:
-        """For each feature and token, the row that weighs the classes. The next rows weigh each class's symbols."""
-        earlier = [symbols.values.astype(np.uint32)]
-        for _ in range(max(map(max, FEATURES))):
+    @staticmethod
+    def _features(symbols: Ragged) -> np.ndarray:
+        """A hash of each feature of each token's history, those of the words first."""
+        earlier = [symbols.values.astype(np.uint64)]
+        for _ in range(max(map(max, FEATURES + HEAD_FEATURES))):
             earlier.append(np.roll(earlier[-1], 1))
-            earlier[-1][symbols.offsets[:-1]] = SYMBOLS
-        multiplier = np.uint32(GOLDEN >> 32)
-        rows = np.repeat(np.arange(1, len(FEATURES) + 1, dtype=np.uint32)[:, None] << 16, len(symbols.values), axis=1)
-        for context, distances in zip(rows, FEATURES):
+            earlier[-1][symbols.offsets[:-1]] = _BEFORE_TEXT
+        features = np.empty((len(FEATURES + HEAD_FEATURES), len(symbols.values)), np.uint32)
+        for number, distances in enumerate(FEATURES + HEAD_FEATURES):
+            context = mix(np.array([number + 1], np.uint64))
             for distance in distances:
-                context += earlier[distance]
-                context *= multiplier
-                context ^= context >> 15
-        return (rows & (len(self.weights) - CLASS_SIZE - 1)).view(np.int32)
-
-    def _biases(self) -> np.ndarray:
-        """Unigram log-probabilities: of the classes in row 0, and of each class's symbols in the rows after it."""
-        members = self.mass.reshape(CLASS_SIZE, CLASS_SIZE)
-        mass = np.vstack([members.sum(axis=1), members])
-        with np.errstate(divide="ignore"):
-            return np.log(mass / np.maximum(mass.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-
-    def _factors(self, features: np.ndarray, symbols: np.ndarray, biases: np.ndarray):
-        """For both softmaxes: the rows used, the unnormalised chances, and the index of what really came."""
-        classes, members = symbols // CLASS_SIZE, symbols & (CLASS_SIZE - 1)
-        addend = np.empty((len(symbols), CLASS_SIZE), np.float32)
-        for shift, outcome in ((np.zeros_like(classes), classes), (classes + 1, members)):
-            rows, logits = features + shift, biases.take(shift, axis=0, mode="clip")
+                seen = earlier[distance] if number < len(FEATURES) else earlier[distance] & (_BEFORE_TEXT | HEADS - 1)
+                context = (context + seen) * GOLDEN
+                context ^= context >> 32
+            features[number] = context
+        return features
+
+    def _factors(self, features: np.ndarray, symbols: np.ndarray):
+        """For each softmax: the tokens that need it, the rows used, the unnormalised chances, and what really came."""
+        unigrams, table = self.unigrams, len(self.weights) // 2
+        positions, sizes = unigrams.positions(symbols), unigrams.head_sizes[symbols & (HEADS - 1)]
+        for width, listed, biases in unigrams.levels:
+            tokens, contexts, first_row = slice(None), features, 0
+            if width < unigrams.span:
+                tokens = np.flatnonzero(sizes > width)
+                contexts, first_row = features[: len(FEATURES)].take(tokens, axis=1), table
+            outcomes = positions[tokens] // width
+            nodes = mix((outcomes // CLASS_SIZE).view(np.uint64))
+            rows = ((contexts + nodes.astype(np.uint32)) & (table - 1)).view(np.int32) + first_row
+            logits = biases.take(listed.find(nodes), axis=0)
+            addend = np.empty_like(logits)
             for row in rows:
                 logits += self.weights.take(row, axis=0, out=addend, mode="clip")
-            yield rows, np.exp(logits, out=logits), (np.arange(len(symbols)), outcome)
+            yield tokens, rows, np.exp(logits, out=logits), outcomes & (CLASS_SIZE - 1)
