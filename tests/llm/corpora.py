@@ -74,6 +74,7 @@ def remainder(doc_id, folds):
 
 def run_corpus_sql(data_dir, name):
     with duckdb.connect() as database:
-        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = database.sql((Path(tracklake.llm.__file__).parent / "sql" / f"{name}.sql").read_text())
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -60,6 +60,19 @@ def slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch
             yield batch
 
 
+def gathered(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly ``rows``, but for the last."""
+    waiting, count = [], 0
+    for batch in batches:
+        while count + len(batch) >= rows:
+            yield pa.concat_batches([*waiting, batch[: rows - count]])
+            batch, waiting, count = batch[rows - count :], [], 0
+        waiting.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.concat_batches(waiting)
+
+
 def map_batches(df: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` that is sparing with memory, since workers live on from one operator to the next.
 

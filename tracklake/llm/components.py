@@ -2,12 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.llm.batches import Batches, gathered, map_batches
 from tracklake.operators.keyed import splittable
 from tracklake.session import materialize_measured
 
+_LINKS_AT_ONCE = 1 << 19
+
+
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Fewer links of a ``node`` to a lower ``parent`` that connect the same nodes, thinned without a shuffle."""
+
+    def thin(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, _LINKS_AT_ONCE):
+            nodes, ends = np.unique(np.array([column.to_numpy() for column in batch.columns]), return_inverse=True)
+            parents = nodes[_lowest_reached(len(nodes), ends.reshape(2, -1))]
+            yield pa.record_batch({"node": nodes[parents < nodes], "parent": parents[parents < nodes]})
+
+    return map_batches(links.select("node", "parent"), thin, "node long, parent long")
+
+
+def _lowest_reached(count: int, ends: np.ndarray) -> np.ndarray:
+    lowest = np.arange(count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while ((further := lowest[lowest]) != lowest).any():
+            lowest = further
+        ends = lowest[ends]
+    return lowest
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From stored links of a ``node`` to a lower ``parent``: each node with the lowest one it reaches as ``parent``.

@@ -1,8 +1,8 @@
 """Each operator applied, with production settings, to the whole tables in a folder of ``<table>.parquet``.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text),
-``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Queries that train a model hold some documents out,
-by a checksum of their id, and mark them, so that the result shows how well the model does on texts it has not seen.
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding). Queries that train a model hold some documents
+out, by a checksum of their id, and mark them, so that the result shows how well the model does on unseen texts.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.boilerplate import remove_boilerplate
+from tracklake.llm.clustering import cluster_vectors, quantize
 from tracklake.llm.decontamination import flag_contaminated
+from tracklake.llm.filter_audit import audit_filters, common_filters
 from tracklake.llm.language_id import fit_language_identifier, identify_languages
 from tracklake.llm.language_model import fit_language_model, score_texts
 from tracklake.llm.near_duplicates import Similarity, near_duplicate_groups
 from tracklake.llm.quality import document_statistics, fit_quality_model, score_quality
 from tracklake.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tracklake.llm.simhash import simhash_groups
 from tracklake.llm.token_files import read_token_files, write_token_files
 from tracklake.llm.tokenizing import TextEncoder
 from tracklake.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -123,3 +126,23 @@ def token_file_checksums(
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder, END_ID)
     stored = read_token_files(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 64-component embedding's cluster, of 16, after three rounds of k-means in steps of 1/64."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), dimensions=64, scale=64)
+    clustering = cluster_vectors(vectors, k=16, rounds=3)
+    described = clustering.assignments.join(F.broadcast(clustering.clusters()), "cluster")
+    return described.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five common filters remove in each of their orders, and how much of it is good or toxic."""
+    marks = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(read_table(spark, data_dir, "documents"), common_filters(F.col("text")), F.col("lang"), marks)
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, in hexadecimal, and its group within three bits."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
