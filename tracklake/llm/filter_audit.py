@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 from tracklake.functions.text import null_to_empty
 from tracklake.llm.decision_diagram import Counts, Diagram
-from tracklake.llm.texts import word_list
 from tracklake.session import allow_skew_splitting, materialize
 
 # A part's report has a row for each order and step: 322,560 for so many filters.
@@ -43,7 +42,7 @@ Filters = Mapping[str, Column | Repeats]
 def common_filters(text: Column) -> Filters:
     """Five usual reasons to drop a text: it is short, repetitive, in capitals, holds symbols, or is a copy."""
     text = null_to_empty(text)
-    words = word_list(text)
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]++"), 0)
     count, distinct = F.size(words).cast("long"), F.size(F.array_distinct(words)).cast("long")
     capitals = F.octet_length(F.regexp_replace(text, "[^A-Z]++", "")).cast("long")
     return {

@@ -11,15 +11,15 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from tracklake.functions.text import null_to_empty
 from tracklake.functions.values import constant
 from tracklake.llm.arrays import Ragged
 from tracklake.llm.batches import Batches, annotate, map_batches, per_worker, sum_over_partitions
@@ -32,21 +32,21 @@ from tracklake.llm.pigeonhole import (
     partition_count,
     value_counts,
 )
-from tracklake.llm.texts import word_list
 from tracklake.operators.keyed import salted_join, stack
 from tracklake.session import allow_skew_splitting, broadcast_if_small, materialize, materialize_measured
 
+HASH_SEED = 42
 # Beyond so many of 64 bits, unrelated texts would be linked.
 MAX_DISTANCE = 8
 
 _PROBES_AT_ONCE = 1 << 17
 
 
-def shingle_hashes(words: Column, width: int) -> Column:
-    """XXH64, with Spark's seed of 42, of each run of ``width`` words joined by spaces. Fewer words are one run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, width))))
-    return F.when(F.size(words) > 0, hashes)
+def shingle_hashes(text: bytes | None, width: int) -> np.ndarray:
+    """XXH64 of each run of ``width`` words joined by spaces, as Spark's ``xxhash64``. Fewer words are one run."""
+    words = (text or b"").lower().split()
+    runs = zip(*[words[first:] for first in range(min(width, len(words)))])
+    return np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(HASH_SEED)), np.uint64)
 
 
 def majority_bits(hashes: Ragged) -> np.ndarray:
@@ -65,14 +65,13 @@ def fingerprint_texts(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words stand between ASCII white space, with A-Z lower-cased. A bit on which the shingles tie is 0, and so is the
     whole fingerprint of a text that is null or has no word.
     """
-    lowered = F.translate(null_to_empty(F.col("text").cast("string")), string.ascii_uppercase, string.ascii_lowercase)
-    # A generated column is computed once; a plain one might be computed again for each shingle.
-    words = docs.select(F.col("doc_id").cast("long"), F.explode(F.array(word_list(lowered))).alias("words"))
 
-    def vote(hashes: pa.Array) -> list:
-        return [majority_bits(Ragged.from_arrow(hashes))]
+    def vote(texts: pa.Array) -> list:
+        hashes = [shingle_hashes(text, shingle_words) for text in texts.to_pylist()]
+        return [majority_bits(Ragged.from_lists(hashes, np.uint64))]
 
-    return annotate(words, shingle_hashes(F.col("words"), shingle_words), vote, "fingerprint long", drop=["words"])
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
+    return annotate(texts, F.col("text"), vote, "fingerprint long", drop=["text"])
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:

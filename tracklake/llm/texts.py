@@ -8,8 +8,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
 
@@ -63,11 +61,6 @@ def find_runs(texts: Ragged, inside: np.ndarray, alone: np.ndarray | None = None
     return Runs(starts, ends, Ragged(_hash_spans(texts.values, starts, ends), np.searchsorted(starts, texts.offsets)))
 
 
-def word_list(text: Column) -> Column:
-    """The words between ASCII white space, as a column and in their own case."""
-    return F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]++"), 0)
-
-
 def spaced_words(texts: pa.Array) -> tuple[Runs, np.ndarray]:
     """The words between ASCII white space, with A-Z lower-cased, and the bytes in which they lie."""
     data = utf8_bytes(pc.ascii_lower(with_line_end(texts)))
