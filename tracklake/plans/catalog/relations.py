@@ -12,10 +12,12 @@ from tracklake.sources.store import Store
 # The name of the playlist that holds a user's liked tracks.
 LIKED_LIST_NAME = "Titres liké"
 FAVORITE_LISTS = ["favorite_tracks", "favorite_artists", "favorite_genres"]
+# A stored copy of ``named_links``, which counts as long as the tables it was made from are unchanged.
+NAMED_LINKS = "named_links"
 
 
-def is_liked_list() -> Column:
-    return F.lower(trimmed("playlist_name")) == LIKED_LIST_NAME.lower()
+def is_liked_list(name: str = "playlist_name") -> Column:
+    return F.lower(trimmed(name)) == LIKED_LIST_NAME.lower()
 
 
 def has_favorites() -> Column:
@@ -23,8 +25,16 @@ def has_favorites() -> Column:
     return F.coalesce(*FAVORITE_LISTS).isNotNull()
 
 
+def link_sources(store: Store) -> list[list[str]]:
+    """Where the current links, artists and albums lie."""
+    names = ["artist_album_track", "artists", "albums"]
+    return [store.locations(name) or [store.snapshot_path(name)] for name in names]
+
+
 def named_links(store: Store) -> DataFrame:
     """The links with ``artist_name`` and ``album_title``. An id that the catalogue lacks becomes null."""
+    if store.mark(NAMED_LINKS) == link_sources(store):
+        return store.read(NAMED_LINKS)
     artists = store.read("artists").select("artist_id", "artist_name", F.col("artist_id").alias("known_artist"))
     albums = store.read("albums").select("album_id", "album_title", F.col("album_id").alias("known_album"))
     return (

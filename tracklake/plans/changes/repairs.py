@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import update_columns
 from tracklake.operators.ordering import number_rows
 from tracklake.session import materialize
+from tracklake.sources.layouts import upsert
 from tracklake.sources.store import Store
 
 
@@ -43,5 +43,5 @@ def recount_album_tracks(spark: SparkSession, data_dir: str, store_dir: str | No
         .withColumn("needs_update", ~F.col("stored_count").eqNullSafe(F.col("link_count")))
     )
     corrections = counts.filter("needs_update").selectExpr("album_id", "link_count AS album_tracks")
-    store.commit({"albums": update_columns(albums, corrections, ["album_id"])})
+    store.commit({"albums": upsert(corrections, "album_id")})
     return counts

@@ -13,7 +13,7 @@ import json
 import logging
 import threading
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from tracklake.session import allow_skew_splitting, in_parallel, scratch_dir, small_frame
 from tracklake.sources import files
 from tracklake.sources.csv_files import read_csv, write_csv
+from tracklake.sources.layouts import Bucketed, Buckets, Partitioned, Partitions, Rewrite, partition_folders, pieces_for
 from tracklake.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,12 @@ class Csv:
     options: dict[str, Any] = field(default_factory=dict)
 
 
-Changes = dict[str, DataFrame | Append | Csv]
+Change = DataFrame | Append | Csv | Partitioned | Rewrite | Bucketed
+Changes = dict[str, Change]
 
 _NO_COMMITS = {"version": 0, "tables": {}, "marks": {}}
+# Partitions may grow to so many times their intended size before their table is laid out anew.
+_OUTGROWN = 4
 
 
 class Store:
@@ -83,12 +87,8 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        table = self._state["tables"].get(name)
-        if table is not None:
-            schema = StructType.fromJson(table["schema"])
-            if "csv" in table:
-                return read_csv(self.spark, self.locations(name), schema, table["csv"].get("null_text", ""))
-            return self.spark.read.schema(schema).parquet(*self.locations(name))
+        if name in self._state["tables"]:
+            return self._read_parts(self._state["tables"][name])
         if name not in SCHEMAS:
             raise KeyError(f"No job has written a table named {name!r} to {self.folder}.")
         if self.data_dir is None:
@@ -115,12 +115,25 @@ class Store:
         """The folders that hold a written table's current files."""
         return [f"{self.folder}/{part}" for part in self._state["tables"].get(name, {}).get("parts", [])]
 
+    def size_in_bytes(self, name: str) -> int:
+        """The size of a table's current files."""
+        in_snapshot = name not in self._state["tables"] and self.data_dir is not None
+        folders = [self.snapshot_path(name)] if in_snapshot else self.locations(name)
+        return sum(files.total_bytes(self.spark, folder) for folder in folders)
+
     def superseded(self) -> list[str]:
         """The table folders that the current state no longer uses, for an operator to purge while no job runs."""
-        tables = self._state["tables"]
-        used = tuple(f"/{part}" for table in tables.values() for part in table["parts"])
-        folders = [folder for name in tables for folder in files.glob(self.spark, f"{self.folder}/{name}/*")]
-        return sorted(folder for folder in folders if not folder.endswith(used))
+        unused = []
+        for name, table in self._state["tables"].items():
+            used = {tuple(part.split("/")[1:]) for part in table["parts"]}
+            writes = {part[0] for part in used}
+            for folder in files.glob(self.spark, f"{self.folder}/{name}/*"):
+                if folder.rpartition("/")[2] not in writes:
+                    unused.append(folder)
+                elif "partitions" in table:
+                    inside = partition_folders(self.spark, folder)
+                    unused += [partition for partition in inside if tuple(partition.split("/")[-2:]) not in used]
+        return sorted(unused)
 
     def mark(self, name: str) -> Any:
         """A progress value that a job committed together with its tables, or None."""
@@ -142,17 +155,61 @@ class Store:
     def _state_file(self, version: int) -> str:
         return f"{self.folder}/_versions/{version:010d}.json"
 
-    def _write(self, name: str, change: DataFrame | Append | Csv) -> dict[str, Any]:
+    def _read_parts(self, table: dict[str, Any]) -> DataFrame:
+        schema, folders = StructType.fromJson(table["schema"]), [f"{self.folder}/{part}" for part in table["parts"]]
+        if "csv" in table:
+            return read_csv(self.spark, folders, schema, table["csv"].get("null_text", ""))
+        if "buckets" in table:
+            return Buckets(**table["buckets"]).read(self.spark, *folders, schema)
+        if not folders:
+            return small_frame(self.spark, [], schema.toNullable().toDDL())
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, name: str, change: Change) -> dict[str, Any]:
         part = f"{name}/{uuid.uuid4().hex}"
-        if isinstance(change, Csv):
-            write_csv(change.rows, f"{self.folder}/{part}", **change.options)
-            return {"parts": [part], "schema": change.rows.schema.jsonValue(), "csv": change.options}
-        rows, earlier_parts = change, []
-        if isinstance(change, Append):
-            rows, earlier_parts = change.rows, self._state["tables"].get(name, {}).get("parts", [])
-            if self.has(name):
-                # The first append copies the snapshot's rows, so the written table stands without the snapshot.
-                existing = self.read(name).limit(0) if earlier_parts else self.read(name)
-                rows = existing.unionByName(rows, allowMissingColumns=True)
-        rows.write.parquet(f"{self.folder}/{part}")
-        return {"parts": [*earlier_parts, part], "schema": rows.schema.jsonValue()}
+        match change:
+            case Append(rows):
+                return self._append(name, part, rows)
+            case Rewrite():
+                return self._rewrite(name, part, change)
+            case Partitioned(rows, key, size_in_bytes):
+                return self._write_rows(part, rows, [], Partitions.for_size(self.spark, key, size_in_bytes))
+            case Bucketed(rows, key, count):
+                Buckets(key, count).write(rows, f"{self.folder}/{part}")
+                return {"parts": [part], "schema": rows.schema.jsonValue(), "buckets": {"key": key, "count": count}}
+            case Csv(rows, options):
+                write_csv(rows, f"{self.folder}/{part}", **options)
+                return {"parts": [part], "schema": rows.schema.jsonValue(), "csv": options}
+        return self._write_rows(part, change, [], None)
+
+    def _write_rows(self, part: str, rows: DataFrame, kept: list[str], layout: Partitions | None) -> dict[str, Any]:
+        """The state of a table that consists of the ``kept`` parts and these rows."""
+        if layout is None:
+            rows.write.parquet(f"{self.folder}/{part}")
+            return {"parts": [*kept, part], "schema": rows.schema.jsonValue()}
+        written = [f"{part}/{partition}" for partition in layout.write(rows, f"{self.folder}/{part}")]
+        return {"parts": kept + written, "schema": rows.schema.jsonValue(), "partitions": asdict(layout)}
+
+    def _partitions(self, name: str) -> Partitions | None:
+        stored = self._state["tables"].get(name, {}).get("partitions")
+        return stored and Partitions(**stored)
+
+    def _append(self, name: str, part: str, rows: DataFrame) -> dict[str, Any]:
+        earlier_parts = self._state["tables"].get(name, {}).get("parts", [])
+        if self.has(name):
+            # The first append copies the snapshot's rows, so the written table stands without the snapshot.
+            existing = self.read(name).limit(0) if earlier_parts else self.read(name)
+            rows = existing.unionByName(rows, allowMissingColumns=True)
+        return self._write_rows(part, rows, earlier_parts, self._partitions(name))
+
+    def _rewrite(self, name: str, part: str, rewrite: Rewrite) -> dict[str, Any]:
+        (key,), layout = rewrite.keys.columns, self._partitions(name)
+        if layout is not None and layout.key == key:
+            table, affected = self._state["tables"][name], layout.holding(rewrite.keys)
+            old = [own for own in table["parts"] if own.rpartition("/")[2] in affected]
+            kept = [own for own in table["parts"] if own.rpartition("/")[2] not in affected]
+            size = sum(files.total_bytes(self.spark, f"{self.folder}/{own}") for own in old)
+            if pieces_for(self.spark, size) <= _OUTGROWN * len(affected):
+                return self._write_rows(part, rewrite.change(self._read_parts(table | {"parts": old})), kept, layout)
+        layout = Partitions.for_size(self.spark, key, self.size_in_bytes(name))
+        return self._write_rows(part, rewrite.change(self.read(name)), [], layout)
