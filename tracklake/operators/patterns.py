@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.text import as_column
 from tracklake.functions.values import constant
 from tracklake.operators.keyed import stack, without
-from tracklake.operators.ordering import Order, first_per_group, serial_numbers, top_per_group, top_with_total
+from tracklake.operators.ordering import Order, first_per_group, serial_numbers, top_per_group
 from tracklake.session import (
     MAX_GROUP_ROWS,
     as_lookup,
@@ -150,11 +150,3 @@ def top_matches(patterns: DataFrame, texts: DataFrame, order: Order, item: str,
     """
     contenders = top_per_group(texts, ["text"], order, limit).drop("place")
     return top_per_group(leading_matches(patterns, contenders, order, item, limit), ["pattern"], order, limit)
-
-
-def top_matches_with_total(patterns: DataFrame, texts: DataFrame, order: Order, limit: int) -> DataFrame:
-    """As ``top_matches``, with the ``total`` of matching rows. To be counted, each distinct text is matched once."""
-    copies = texts.groupBy("text").agg(F.count("*").alias("_copies"), F.lit(1).alias("place"))
-    contenders = top_per_group(texts, ["text"], order, limit).join(copies, ["text", "place"], "left").drop("place")
-    hits = match_patterns(patterns, contenders)
-    return top_with_total(hits, ["pattern"], order, limit, F.zeroifnull("_copies")).drop("_copies")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.lists import joined_distinct
 from tracklake.functions.text import null_to_empty
-from tracklake.operators.keyed import flag_known, splittable, stack
-from tracklake.operators.ordering import lowest_values, top_with_total
-from tracklake.operators.patterns import leading_matches, match_patterns, matches, top_matches, top_matches_with_total
+from tracklake.operators.keyed import flag_known, splittable, stack, with_counts
+from tracklake.operators.ordering import lowest_values, top_per_group
+from tracklake.operators.patterns import leading_matches, top_matches
+from tracklake.operators.result_pages import SEARCH, first_pages
 from tracklake.plans.catalog.relations import named_links
 from tracklake.plans.catalog.views import account_details
 from tracklake.session import materialize, small_frame
@@ -84,7 +85,8 @@ def search_albums(
     albums = store.read("albums").select("album_id", "album_title", "album_date_released")
     exact = albums.groupBy(F.col("album_title").alias("search_term")).agg(F.min("album_id").alias("exact_album_id"))
     newest_first = [F.desc_nulls_first("album_date_released"), "album_id"]
-    best = top_matches_with_total(terms, albums.withColumn("text", F.lower("album_title")), newest_first, PAGE_SIZE)
+    titles = albums.withColumns({"texts": F.array(F.lower("album_title")), "scope": F.lit("")})
+    best = first_pages(terms.withColumn("scope", F.lit("")), titles, newest_first, PAGE_SIZE)
     return best.join(terms.join(exact, "search_term", "left"), "pattern").select(
         "search_term", "place", "album_id", "total", "exact_album_id", "album_title", "album_date_released"
     )
@@ -96,28 +98,20 @@ def admin_user_search(spark: SparkSession, data_dir: str, store_dir: str | None
     A missing term or role restricts nothing. Equal searches are answered once.
     """
     store = Store(spark, data_dir, store_dir)
-    accounts = store.read("accounts")
-    search = ["pattern", "role"]
     requests = distinct_requests(store.read("request_log"), ["user_search"], ["search_term", "user_role"]).select(
         "request_id",
         F.lower(null_to_empty("search_term")).alias("pattern"),
-        F.lower(null_to_empty("user_role")).alias("role"),
+        F.lower(null_to_empty("user_role")).alias("scope"),
     )
-
-    fields = F.array(*map(F.lower, ("user_firstname", "user_lastname", "user_mail")))
-    texts = accounts.select("user_id", "user_status", fields.alias("fields"), F.posexplode(fields).alias("at", "text"))
-    texts = texts.select("user_id", "user_status", "text", F.slice("fields", 1, F.col("at")).alias("earlier"))
-    # An account counts for its first field that matches, which spares a shuffle of all matches.
-    matched_before = F.exists("earlier", lambda field: matches(field, "pattern").eqNullSafe(True))
-    by_term = match_patterns(requests.filter(F.col("pattern") != ""), texts).filter(~matched_before)
-    everyone = accounts.select(F.lit("").alias("pattern"), "user_id", "user_status")
+    fields = F.array(*map(F.lower, ("user_firstname", "user_lastname", "user_mail"))).alias("texts")
     roles = F.array_distinct(F.array(F.lit(""), F.lower(null_to_empty("user_status"))))
-    passing = stack([by_term, everyone]).select("pattern", F.explode(roles).alias("role"), "user_id")
-    passing = passing.join(splittable(requests.select(*search).distinct(), search), search)
+    accounts = store.read("accounts").select("user_id", fields, F.explode(roles).alias("scope"))
 
-    pages = top_with_total(passing, search, ["user_id"], PAGE_SIZE, F.lit(1))
+    by_term = first_pages(requests.filter(F.col("pattern") != ""), accounts, ["user_id"], PAGE_SIZE)
+    by_role = top_per_group(accounts.drop("texts"), ["scope"], ["user_id"], PAGE_SIZE).withColumn("pattern", F.lit(""))
+    pages = stack([by_term, with_counts(by_role, accounts, ["scope"], "total")])
     details = splittable(account_details(spark, data_dir, store_dir), ["user_id"])
-    answers = pages.join(details, "user_id").join(requests, search)
+    answers = pages.join(details, "user_id").join(requests, SEARCH)
     return answers.select(
         "request_id", "user_id", "total", "playlist_count", "user_mail", "user_status", "has_favorites"
     )
