@@ -1,22 +1,19 @@
 """Listening quizzes drawn to order.
 
-Requests are never paired with all the tracks that pass their filters. Equal filters are handled once, and tracks
-that no filter can tell apart form one *part*, of which only the size is matched to the filters.
+Requests are never paired with the tracks that pass their filters. Each condition that any filter sets is one bitmap set
+of tracks, and a filter is the intersection of its conditions. Equal filters are handled once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import id_list
-from tracklake.functions.text import null_to_empty
 from tracklake.functions.values import constant, number
+from tracklake.operators.bitmaps import Intersections, named, sets_of, unions, unions_of_small_sets, with_slots
 from tracklake.operators.keyed import splittable, stack
-from tracklake.operators.ordering import number_rows, top_per_group
+from tracklake.operators.ordering import number_rows, serial_numbers, top_per_group
 from tracklake.operators.patterns import match_patterns, matches
 from tracklake.operators.sampling import draw_from_pools, random_key
 from tracklake.plans.changes.reactions import track_states
@@ -36,105 +33,81 @@ QUIZ_TRACKS = 10
 SEED_TRACKS = 5
 RECOMMENDED_TRACKS = 200
 
-# A filter's fields, each with the value that restricts nothing.
-NO_FILTER = {"genre": "", "artist": "", "lang": "", "popularity": "", "track_type": "", "min_year": 0}
-FILTER = list(NO_FILTER)
-TRAITS = ["genre_text", "lang_text", "band", "types", "year"]
-# Asked years are collected only within these bounds, so there are at most so many.
-_CALENDAR = (1, 9999)
+# The condition that every filter has.
+PLAYABLE = "file:yes"
+SLOT = ["bucket", "bit"]
 
 
 def _draw_requests(store: Store) -> DataFrame:
-    """Each request with its filter as columns; whatever restricts nothing is as in ``NO_FILTER``."""
+    """Each request with the ``names`` of its filter's conditions, as ``field:value``, the most selective first."""
     given = F.col("quiz_filter")
-    choices = {"popularity": POPULARITIES, "track_type": TRACK_TYPES}
-    return distinct_requests(store.read("request_log"), ["quiz_draw"], ["user_id", "quiz_filter"]).select(
-        "request_id",
-        "user_id",
-        *[F.lower(null_to_empty(given[name])).alias(name) for name in ("genre", "artist", "lang")],
-        *[F.when(given[name].isin(known), given[name]).otherwise("").alias(name) for name, known in choices.items()],
-        F.coalesce(given["min_year"], F.lit(0)).alias("min_year"),
+    choices = {"track_type": TRACK_TYPES, "popularity": POPULARITIES}
+    conditions = F.array(
+        *[named(field, F.nullif(F.lower(given[field]), F.lit(""))) for field in ("artist", "genre", "lang")],
+        *[named(field, F.when(given[field].isin(known), given[field])) for field, known in choices.items()],
+        named("min_year", F.nullifzero(given["min_year"]).cast("string")),
+        F.lit(PLAYABLE),
     )
+    requests = distinct_requests(store.read("request_log"), ["quiz_draw"], ["user_id", "quiz_filter"])
+    return requests.select("request_id", "user_id", F.array_compact(conditions).alias("names"))
 
 
-def _playable_tracks(store: Store, asked_years: list[int]) -> DataFrame:
-    """The tracks that have an audio file, with the ``TRAITS`` that filters ask about and the ``part`` these make.
+def _playable_tracks(store: Store) -> DataFrame:
+    """The tracks that have an audio file, with their slot and their ``traits`` as ``field:value``.
 
-    A ``year`` is rounded down to the latest that any filter asks for, which makes the parts fewer.
+    They are numbered by main artist, so that an artist's tracks lie in few buckets.
     """
     listens, instrumental, spoken = F.col("track_listens"), F.col("instrumental"), F.col("spoken")
     band = F.when(listens >= HIGH_LISTENS, "high").when(listens >= MEDIUM_LISTENS, "medium")
     is_of_type = dict(zip(TRACK_TYPES, (instrumental, spoken, ~instrumental & ~spoken)))
-    year = F.year("track_date_recorded")
-    reached = F.array_max(F.filter(constant(asked_years, "array<int>"), lambda asked: asked <= year))
+    traits = F.array(
+        named("genre", F.lower("track_genre_top")),
+        named("lang", F.lower("track_language_code")),
+        *[named("track_type", F.when(holds, kind)) for kind, holds in is_of_type.items()],
+        named("popularity", band.when(listens.isNotNull(), "low")),
+        named("min_year", F.year("track_date_recorded").cast("string")),
+        F.lit(PLAYABLE),
+    )
     sound = store.read("track_audio").select(
         "track_id",
         (number("instrumentalness") >= TYPE_THRESHOLD).alias("instrumental"),
         (number("speechiness") >= TYPE_THRESHOLD).alias("spoken"),
     )
-    described = store.read("tracks").filter(F.col("track_file") != "").join(sound, "track_id", "left").select(
-        "track_id",
-        F.lower("track_genre_top").alias("genre_text"),
-        F.lower("track_language_code").alias("lang_text"),
-        band.when(listens.isNotNull(), "low").alias("band"),
-        F.concat_ws(",", *[F.when(holds, name) for name, holds in is_of_type.items()]).alias("types"),
-        F.when(year.between(*_CALENDAR), F.coalesce(reached, F.lit(0))).otherwise(year).alias("year"),
-    )
-    return described.withColumn("part", F.unhex(F.md5(F.to_json(F.struct(*TRAITS)))))
-
+    playable = store.read("tracks").filter(F.col("track_file") != "").join(sound, "track_id", "left")
+    described = playable.select("track_id", "track_artist_id", F.array_compact(traits).alias("traits"))
+    numbered = serial_numbers(described, ["track_artist_id", "track_id"], "number", start=0)
+    return materialize(with_slots(numbered.drop("track_artist_id"), "number"), as_table=True)
 
-def _passes_choices() -> Column:
-    """Whether a track passes a filter's popularity, type and year."""
-    holds = {
-        "popularity": F.col("band") == F.col("popularity"),
-        "track_type": F.find_in_set("track_type", "types") > 0,
-        "min_year": F.col("year") >= F.col("min_year"),
-    }
-    return _all_pass(holds)
 
+def _split(names: DataFrame, column: str, value: str) -> DataFrame:
+    """The distinct names in a column, each with its ``field`` and its value."""
+    field, rest = (F.split(column, ":", 2)[place] for place in (0, 1))
+    return names.select(column).distinct().select(column, field.alias("field"), rest.alias(value))
 
-def _all_pass(holds: dict[str, Column]) -> Column:
-    return reduce(and_, [(F.col(name) == NO_FILTER[name]) | condition for name, condition in holds.items()])
 
+def condition_sets(store: Store, tracks: DataFrame, requests: DataFrame) -> DataFrame:
+    """The playable tracks that pass each condition: the union of the traits, or of the artists, that satisfy it."""
+    trait_sets = materialize(sets_of(tracks.select(F.explode("traits").alias("name"), *SLOT)), as_table=True)
+    traits = _split(trait_sets.withColumnRenamed("name", "part"), "part", "text")
+    asked = _split(requests.select(F.explode("names").alias("name")), "name", "pattern")
+    artists = store.read("artists").select("artist_id", named("artist", F.lower("artist_name")).alias("part")).dropna()
 
-class FilteredTracks:
-    """The playable tracks as seen through distinct ``filters``.
+    field, by_pattern = F.col("field"), F.col("field").isin("artist", "genre", "lang")
+    texts = stack([traits.filter(by_pattern), _split(artists, "part", "text")])
+    hits = match_patterns(asked.filter(by_pattern), texts, ["field"])
+    hits = hits.filter((field != "lang") | matches("text", "pattern", from_start=True))
+    hits = materialize(hits.select(named(field, "pattern").alias("name"), "part"), as_table=True)
 
-    ``members`` has each track once for every ``artist`` pattern that it matches, the empty one included.
-    """
+    # There are no more of these than the calendar has years.
+    years = [int(year) for (year,) in traits.filter(field == "min_year").select("text").collect()]
+    late_enough = F.filter(constant(years, "array<int>"), lambda year: year >= F.col("pattern").try_cast("bigint"))
+    by_year = asked.filter(field == "min_year").select("name", F.explode(late_enough).alias("year"))
+    by_choice = asked.filter(~by_pattern & (field != "min_year")).select("name", F.col("name").alias("part"))
+    parts = [hits, by_choice, by_year.select("name", named("min_year", F.col("year").cast("string")).alias("part"))]
 
-    def __init__(self, store: Store, filters: DataFrame):
-        self._filters = filters
-        years = filters.filter(F.col("min_year").between(*_CALENDAR)).select("min_year").distinct()
-        tracks = materialize(_playable_tracks(store, [year for (year,) in years.collect()]))
-        patterns = filters.unpivot([], ["genre", "artist", "lang"], "field", "pattern").filter(F.col("pattern") != "")
-        track_texts = tracks.selectExpr("genre_text AS genre", "lang_text AS lang").unpivot([], None, "field", "text")
-        names = store.read("artists").selectExpr("'artist' AS field", "lower(artist_name) AS text", "artist_id")
-        texts = stack([track_texts.distinct(), names])
-        self._hits = materialize(match_patterns(patterns, texts, ["field"]))
-        credited = self._hits.join(store.read("artist_album_track"), "artist_id")
-        by_artist = credited.selectExpr("pattern AS artist", "track_id").distinct().join(tracks, "track_id")
-        self.members = stack([tracks.withColumn("artist", F.lit("")), by_artist])
-
-    def parts_by_filter(self) -> DataFrame:
-        """Each filter with the parts that pass it and their numbers of ``members``."""
-        parts = self.members.groupBy("artist", "part", *TRAITS).agg(F.count("*").alias("members"))
-        # A filter is spelled out as the texts that its patterns match, and a part is offered under its own text and
-        # as "any". So only the combinations that some filter asks for ever meet.
-        filters, anything = self._filters, constant([], "array<string>")
-        for name, text in {"genre": "genre_text", "lang": "lang_text"}.items():
-            hits = self._hits.filter((F.col("field") == name) & matches("text", "pattern", from_start=name == "lang"))
-            spelled = filters.join(hits.select("pattern", F.array("text")).toDF(name, "hit"), name, "left")
-            asked = F.when(F.col(name) == "", anything).otherwise(F.col("hit"))
-            filters = spelled.withColumn(f"{name}_key", asked).drop("hit")
-            parts = parts.withColumn(f"{name}_key", F.explode(F.array(F.array(text), anything)))
-        passing = parts.join(filters, ["artist", "genre_key", "lang_key"]).filter(_passes_choices())
-        return passing.select(*FILTER, "part", "members")
-
-    def passing(self, pairs: DataFrame) -> DataFrame:
-        """The rows, each a filter and a ``track_id``, whose track is playable and passes."""
-        holds = {"genre": matches("genre_text", "genre"), "lang": matches("lang_text", "lang", from_start=True)}
-        return pairs.join(self.members, ["track_id", "artist"]).filter(_all_pass(holds) & _passes_choices())
+    credits = store.read("artist_album_track").join(artists, "artist_id").join(tracks, "track_id")
+    by_artist = unions_of_small_sets(credits.select(F.col("part").alias("name"), *SLOT), hits)
+    return stack([unions(trait_sets, stack(parts)), by_artist])
 
 
 def quiz_filter_matches(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -145,9 +118,9 @@ def quiz_filter_matches(spark: SparkSession, data_dir: str, store_dir: str | Non
     """
     store = Store(spark, data_dir, store_dir)
     requests = materialize(_draw_requests(store))
-    parts = FilteredTracks(store, requests.select(*FILTER).distinct()).parts_by_filter()
-    totals = parts.groupBy(*FILTER).agg(F.sum("members").alias("matches"))
-    counted = requests.join(splittable(totals, FILTER), FILTER, "left")
+    filters = Intersections(requests, condition_sets(store, _playable_tracks(store), requests))
+    totals = filters.sizes().groupBy("names").agg(F.sum("members").alias("matches"))
+    counted = requests.join(splittable(totals, ["names"]), "names", "left")
     return counted.select("request_id", "matches").fillna(0, "matches")
 
 
@@ -160,25 +133,18 @@ def _seeds(store: Store, requests: DataFrame) -> DataFrame:
     return stack([favorites.select("user_id", F.explode("ids").alias("track_id")), lowest_liked.drop("place")])
 
 
-def _random_tracks(store: Store, requests: DataFrame) -> tuple[FilteredTracks, DataFrame]:
+def _random_tracks(store: Store, tracks: DataFrame, requests: DataFrame) -> tuple[Intersections, DataFrame]:
     """For each request a quiz's worth of tracks that pass its filter (tier 2), and as many of all (tier 3).
 
     That is enough. A lower tier is needed only if the higher ones hold fewer tracks than a quiz, and even if its
     draw repeats every one of those, it still has as many others as are missing.
     """
-    anything = requests.withColumns({name: F.lit(value) for name, value in NO_FILTER.items()})
+    anything = requests.withColumn("names", F.lit([PLAYABLE]))
     askers = stack([requests.withColumn("tier", F.lit(2)), anything.withColumn("tier", F.lit(3))])
-    tracks = FilteredTracks(store, askers.select(*FILTER).distinct())
-    part = ["artist", "part"]
-    members = tracks.members.select(*part, "track_id")
-    draws, numbered = in_parallel(
-        store.spark,
-        [
-            lambda: draw_from_pools(askers, tracks.parts_by_filter(), "request_id", FILTER, QUIZ_TRACKS),
-            lambda: number_rows(materialize(members), part, ["track_id"], "member"),
-        ],
-    )
-    return tracks, materialize(draws.join(numbered, [*part, "member"]).select("request_id", "track_id", "tier"))
+    filters = Intersections(askers, condition_sets(store, tracks, requests))
+    parts = filters.sizes().withColumnRenamed("bucket", "part")
+    draws = draw_from_pools(askers, parts, "request_id", ["names"], QUIZ_TRACKS).withColumnRenamed("part", "bucket")
+    return filters, filters.members_at(draws).join(tracks, SLOT).select("request_id", "track_id", "tier")
 
 
 def personal_quizzes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -188,15 +154,16 @@ def personal_quizzes(spark: SparkSession, data_dir: str, store_dir: str | None =
     (tier 2), then from any (tier 3). Within a tier the draw is even, independent per request, and repeatable.
     """
     store = Store(spark, data_dir, store_dir)
-    requests = materialize(_draw_requests(store))
-    (tracks, drawn), recommended = in_parallel(
+    requests, tracks = materialize(_draw_requests(store)), _playable_tracks(store)
+    (filters, drawn), recommended = in_parallel(
         spark,
         [
-            lambda: _random_tracks(store, requests),
+            lambda: _random_tracks(store, tracks, requests),
             lambda: materialize(tracks_near_seeds(store, _seeds(store, requests), RECOMMENDED_TRACKS)),
         ],
     )
-    preferred = tracks.passing(requests.join(recommended, "user_id")).selectExpr("request_id", "track_id", "1 AS tier")
+    wished = requests.join(recommended.join(tracks, "track_id").select("user_id", "track_id", *SLOT), "user_id")
+    preferred = filters.holding(wished).selectExpr("request_id", "track_id", "1 AS tier")
     offered = stack([preferred, drawn]).repartition("request_id")
     tiers = offered.groupBy("request_id", "track_id").agg(F.min("tier").cast("bigint").alias("tier"))
     by_tier = ["tier", random_key("quiz", "request_id", "track_id")]
