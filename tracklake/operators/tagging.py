@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import collect_in_order
@@ -21,16 +21,25 @@ Tagger = Callable[[DataFrame], DataFrame]
 # English closed-class words, and the endings that mark an open-class word as no noun.
 DETERMINERS = "a an the this that these those my your his her its our their some any each every no".split()
 VERB_LEADS = "i you he she we they can could may might must shall should will would".split()
-OTHER_FUNCTION_WORDS = """
-    it me him us them who whom whose which what there here all both other such more most many much few
-    and or but nor so if as than because while when where how why then also not only very just too
-    about above after against among around at before behind below between by during for from in into like near of
-    off on onto out over since through to under until up upon with within without
-    am is are was were be been being has have had do does did""".split()
+CLOSED_CLASSES = {
+    "DET": DETERMINERS,
+    "LEAD": VERB_LEADS,
+    "PRON": """it me him us them who whom whose which what there here all both other such more most many much
+        few""".split(),
+    "CONJ": "and or but nor so if as than because while when where how why then also not only very just too".split(),
+    "ADP": """about above after against among around at before behind below between by during for from in into like
+        near of off on onto out over since through to under until up upon with within without""".split(),
+    "AUX": "am is are was were be been being has have had do does did".split(),
+}
 ENDINGS = {"ADV": "ly", "VERB": "ed|ing", "ADJ": "ous|ful|less|able|ible|ive|ical"}
 
 _TOKEN = r"(?U)[\p{L}\p{M}\p{N}]++(?:['’-][\p{L}\p{M}\p{N}]++)*+|\n|\S"
-_SENTENCE_ENDS = [".", "!", "?", "\n"]
+SENTENCE_ENDS = [".", "!", "?", "\n"]
+
+
+def tokens(text: Column | str) -> Column:
+    """The words, line breaks and other signs of a text, in order."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def corpus_tagger(texts: DataFrame) -> DataFrame:
@@ -39,8 +48,7 @@ def corpus_tagger(texts: DataFrame) -> DataFrame:
     A capital inside a sentence marks a name. At the start of one it says nothing, so there a word is a name only
     if the texts capitalise it inside sentences more often than they write it small.
     """
-    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-    split = spread(texts, "id").select("id", tokens.alias("word"))
+    split = spread(texts, "id").select("id", tokens("text").alias("word"))
     with_previous = F.arrays_zip("word", F.concat(F.lit(["."]), "word").alias("previous"))
     word, lowered, previous = F.col("word"), F.col("lowered"), F.lower("previous")
     listed = materialize(
@@ -48,11 +56,11 @@ def corpus_tagger(texts: DataFrame) -> DataFrame:
         .select("id", "position", "token.*", F.lower("token.word").alias("lowered"))
         .dropna(subset="word")
     )
-    capital, opening = word.rlike(r"\A\p{Lu}"), F.col("previous").isin(_SENTENCE_ENDS)
+    capital, opening = word.rlike(r"\A\p{Lu}"), F.col("previous").isin(SENTENCE_ENDS)
     usage = listed.groupBy("lowered").agg((F.count_if(capital & ~opening) > F.count_if(~capital)).alias("is_name"))
     tag = (
         F.when(~word.rlike(r"\A\p{L}"), "X")
-        .when(lowered.isin(DETERMINERS + VERB_LEADS + OTHER_FUNCTION_WORDS), "X")
+        .when(lowered.isin([word for words in CLOSED_CLASSES.values() for word in words]), "X")
         .when(capital & (~opening | F.col("known_name")), "PROPN")
         .when(previous.isin(VERB_LEADS), "VERB")
         .when(previous.isin(DETERMINERS) & lowered.endswith("ing"), "NOUN")
@@ -80,10 +88,10 @@ def model_tagger(load_model: Callable[[], Callable[[list[str]], Iterable[Iterabl
     return lambda texts: spread(texts, "id").mapInPandas(tag_batches, schema)
 
 
-def names_and_nouns(tokens: DataFrame) -> DataFrame:
+def names_and_nouns(tagged: DataFrame) -> DataFrame:
     """Per ``id``: the distinct runs of proper nouns as ``names`` and lower-cased ``nouns``, as they first appear."""
     tag = F.col("tag")
     marked = collect_in_order(F.when(tag == "PROPN", F.col("word")).otherwise("\n"), "position")
     runs = F.regexp_extract_all(F.array_join(marked, " "), F.lit(r"[^\n ]++(?: [^\n ]++)*+"), 0)
     nouns = collect_in_order(F.lower("word"), "position", where=tag == "NOUN")
-    return tokens.groupBy("id").agg(F.array_distinct(runs).alias("names"), F.array_distinct(nouns).alias("nouns"))
+    return tagged.groupBy("id").agg(F.array_distinct(runs).alias("names"), F.array_distinct(nouns).alias("nouns"))
