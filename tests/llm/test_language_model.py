@@ -18,9 +18,9 @@ from tests.llm.corpora import (
 )
 from tests.snapshots import dicts, tuples
 from tracklake.llm import queries
-from tracklake.llm.arrays import Ragged
+from tracklake.llm.arrays import GOLDEN, Ragged, mix
 from tracklake.llm.language_model import fit_language_model, score_texts
-from tracklake.llm.maxent import ENDINGS, token_keys
+from tracklake.llm.maxent import CLASS_SIZE, ENDINGS, FEATURES, HEAD_FEATURES, HEADS, token_keys
 
 
 def tokens_of(text):
@@ -83,6 +83,47 @@ def test_the_chances_of_all_next_words_add_up_to_one(bracket_model, history):
     assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
+def token_by_token(model, text):
+    """The log10 probability of a text, with every softmax spelled out over the counts of all words."""
+    words = {word % (1 << 64): (symbol, count) for word, count, symbol in model.vocabulary.collect()}
+    masses = dict.fromkeys(range(ENDINGS), 1) | {symbol: count + 1 for symbol, count in words.values()}
+    span, weights, before_text = model.maxent.unigrams.span, model.maxent.weights.astype(float), 1 << 40
+    position = {symbol: symbol % HEADS * span + symbol // HEADS for symbol in masses}
+
+    def scrambled(number):
+        return int(mix(np.array([number], np.uint64))[0])
+
+    def context(number, seen):
+        key = scrambled(number + 1)
+        for symbol in seen:
+            key = (key + symbol) * GOLDEN % (1 << 64)
+            key ^= key >> 32
+        return key
+
+    history, total, table = [before_text] * 3, 0.0, len(weights) // 2
+    for key in token_keys(pa.array([text])).values.tolist():
+        symbol = words.get(key, (key % ENDINGS,))[0]
+        heads = [own if own == before_text else own % HEADS for own in history]
+        seen = [[history[-back] for back in own] for own in FEATURES] + [[heads[-back]] for (back,) in HEAD_FEATURES]
+        contexts, width = [context(*feature) for feature in enumerate(seen)], span * CLASS_SIZE
+        while width:
+            node, outcome = divmod(position[symbol] // width, CLASS_SIZE)
+            odds = np.zeros(CLASS_SIZE)
+            for other, mass in masses.items():
+                odds[position[other] // width % CLASS_SIZE] += mass * (position[other] // width // CLASS_SIZE == node)
+            for own in contexts if width >= span else contexts[: len(FEATURES)]:
+                odds *= np.exp(weights[(own + scrambled(node)) % table + table * (width < span)])
+            total, width = total + math.log10(odds[outcome] / odds.sum()), width // CLASS_SIZE
+        history.append(symbol)
+    return total
+
+
+def test_scores_equal_those_worked_out_token_by_token(spark, bracket_model):
+    texts = ["", "OPEN1 unseen close1 close4", " open2 ".join(invented_words(random.Random(0), 25))]
+    scores = tuples(score_texts(documents(spark, enumerate(texts)), bracket_model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx([token_by_token(bracket_model, text) for text in texts])
+
+
 def test_rare_words_that_end_alike_are_told_apart_as_context_and_as_target(any_spark):
     frequent = " ".join(f"filler{no}" for no in range(1000))
     texts = [frequent] * 70 + [f"ask{kind}ing tell{kind}ing{' ' * no}" for kind in range(2) for no in range(60)]

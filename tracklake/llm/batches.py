@@ -23,6 +23,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 3 * SLICE_BYTES
 _BYTES_PER_ROW = 1 << 10
 _BLOCK_VALUES = 1 << 13
+_ADDENDS_PER_TASK = 512
 
 
 def valid_text() -> Column:
@@ -115,10 +116,13 @@ def annotate(
     return map_batches(numbered, extend, schema).toDF(*given.columns[:-1], *new.names)
 
 
-def sum_over_partitions(df: DataFrame, summarise: Callable[[Batches], np.ndarray], zero: np.ndarray) -> np.ndarray:
+def sum_over_partitions(
+    df: DataFrame, summarise: Callable[[Batches], np.ndarray], zero: np.ndarray, partitions: int = 1
+) -> np.ndarray:
     """The sum of ``summarise`` over all partitions, an array of the shape and type of ``zero``.
 
-    The partitions' arrays are cut into blocks and added up by the executors, so only one array is collected.
+    The partitions' arrays are cut into blocks and added up by the executors, so only one array is collected. A caller
+    with large arrays tells the number of ``partitions``; very many are then added up in two levels.
     """
     dtype, schema = zero.dtype, "start long, addend binary"
 
@@ -138,8 +142,11 @@ def sum_over_partitions(df: DataFrame, summarise: Callable[[Batches], np.ndarray
                 sums[start] = sums.get(start, 0) + np.frombuffer(addend.as_buffer(), dtype)
         return as_rows(sums)
 
-    total = zero.flatten()
-    for start, addend in map_batches(df, cut, schema).repartition("start").mapInArrow(add, schema).collect():
+    addends, total = map_batches(df, cut, schema), zero.flatten()
+    if partitions > _ADDENDS_PER_TASK:
+        addends = addends.withColumn("lot", F.floor(F.spark_partition_id() / _ADDENDS_PER_TASK))
+        addends = addends.repartition("start", "lot").drop("lot").mapInArrow(add, schema)
+    for start, addend in addends.repartition("start").mapInArrow(add, schema).collect():
         total[start : start + _BLOCK_VALUES] += np.frombuffer(addend, dtype)
     return total.reshape(zero.shape)
 

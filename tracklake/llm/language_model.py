@@ -16,12 +16,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.llm.arrays import Ragged, SortedKeys
-from tracklake.llm.batches import SLICE_BYTES, Batches, annotate, map_batches, slices, sum_over_partitions, valid_text
+from tracklake.llm.arrays import Ragged, SortedKeys, offsets_of
+from tracklake.llm.batches import (
+    SLICE_BYTES,
+    Batches,
+    annotate,
+    map_batches,
+    per_worker,
+    slices,
+    sum_over_partitions,
+    valid_text,
+)
 from tracklake.llm.maxent import CLASS_SIZE, ENDINGS, HEADS, OWN_HEADS, Maxent, Unigrams, token_keys
 from tracklake.session import MAX_BROADCAST_BYTES, allow_skew_splitting, materialize, small_frame
 
 _BYTES_PER_COMMON_WORD = 48
+# A task sends all the weights back, so it is given some ten times their size in text.
+_TOKENS_PER_TASK = 1 << 24
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -43,45 +54,66 @@ def fit_language_model(docs: DataFrame, steps: int = 3, table_bits: int = 15) ->
     current weights, and the changes are averaged by how often each partition used a row (iterative parameter
     mixing). The weights therefore depend a little on the partitioning; the counts do not.
     """
-    texts = docs.select(valid_text())
-    counted = map_batches(texts, _count_words, "word long, count long")
+    return _fit(docs.select("text", F.lit(True).alias("learns")), steps, table_bits)[0]
+
+
+def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with these columns in place of ``text``, and of any that have their names:
+
+    ``n_tokens``; ``n_known``, those seen in training; ``score``, the model's log10 probability of the whole text;
+    and ``base_score``, that of the add-one unigram model. An unknown word counts as "some unknown word".
+    Every row gives one row, whatever its id. A null or empty text is the end token alone.
+    """
+    return _scored(_with_symbols(_by_place(docs), model.vocabulary, model.common_count), model, docs)
+
+
+def fit_and_score(
+    docs: DataFrame, learns: Column, steps: int = 3, table_bits: int = 15
+) -> tuple[LanguageModel, DataFrame]:
+    """``fit_language_model`` on the rows where ``learns`` is true and ``score_texts`` on all, encoding them once."""
+    model, encoded = _fit(_by_place(docs, learns.alias("learns")), steps, table_bits)
+    return model, _scored(encoded, model, docs)
+
+
+def _by_place(docs: DataFrame, *more: Column) -> DataFrame:
+    """``text``, and the columns that stay under names that clash with nothing."""
+    others = [_quoted(name).alias(f"other_{place}") for place, name in enumerate(docs.drop("text", *_SCORES).columns)]
+    return docs.select(*others, "text", *more)
+
+
+def _fit(docs: DataFrame, steps: int, table_bits: int) -> tuple[LanguageModel, DataFrame]:
+    """The model of the rows that it ``learns``, and all rows ``_with_symbols``."""
+    counted = map_batches(docs.filter("learns").select(valid_text()), _count_words, "word long, count long")
     counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), as_table=True)
     vocabulary = materialize(_numbered(counts), as_table=True)
     # The distinct counts grow only with the square root of the tokens.
     head, count, words = _columns(vocabulary.groupBy(F.col("symbol") % HEADS, "count").agg(F.count("*")))
-    order = np.argsort(-count)
+    order, tokens = np.argsort(-count), int((count * words).sum())
     too_many = words[order].cumsum() * _BYTES_PER_COMMON_WORD > MAX_BROADCAST_BYTES.of(docs.sparkSession)
     common_count = int(count[order][too_many].max(initial=0)) + 1
 
-    dealt = texts.withColumn("step", F.pmod(F.xxhash64("text"), F.lit(max(steps, 1))))
-    encoded = materialize(_with_symbols(dealt, vocabulary, common_count), as_table=True)
+    dealt = docs.withColumn("step", F.when(F.col("learns"), F.pmod(F.xxhash64("text"), F.lit(max(steps, 1)))))
+    encoded = materialize(_with_symbols(dealt.drop("learns"), vocabulary, common_count), as_table=True)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // max(steps, 1) // _TOKENS_PER_TASK)
     maxent = Maxent.untrained(Unigrams.of_runs(head, count, words), table_bits)
     for step in range(steps):
-        maxent = _train_step(encoded.filter(F.col("step") == step).select("tokens"), maxent)
-    return LanguageModel(vocabulary, int((count * words).sum()), int(words.sum()), common_count, maxent)
+        maxent = _train_step(encoded.filter(F.col("step") == step).select("sent", "joined"), maxent, tasks)
+    return LanguageModel(vocabulary, tokens, int(words.sum()), common_count, maxent), encoded.drop("step")
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with these columns in place of ``text``, and of any that have their names:
-
-    ``n_tokens``; ``n_known``, those seen in training; ``score``, the model's log10 probability of the whole text;
-    and ``base_score``, that of the add-one unigram model. An unknown word counts as "some unknown word".
-    Every row gives one row, whatever its id. A null or empty text is the end token alone.
-    """
-    maxent, log_total = model.maxent, math.log10(model.tokens + model.distinct_tokens + 1)
+def _scored(encoded: DataFrame, model: LanguageModel, docs: DataFrame) -> DataFrame:
+    shared = per_worker(docs.sparkSession, model.maxent)
+    log_total = math.log10(model.tokens + model.distinct_tokens + 1)
 
     def score(tokens: pa.Array) -> list:
-        symbols = _symbols(tokens)
+        maxent, symbols = shared.value.working_copy(), _symbols(*tokens.flatten())
         mass = maxent.unigrams.mass(symbols.values)
         logs = np.log10(mass) - log_total, maxent.log10_chances(symbols)
         return [symbols.sizes, symbols.totals(mass > 1), *[np.add.reduceat(own, symbols.offsets[:-1]) for own in logs]]
 
-    others = docs.drop("text", *_SCORES).columns
-    places = [f"other_{place}" for place in range(len(others))]
-    given = docs.select(*[_quoted(name).alias(place) for name, place in zip(others, places)], "text")
-    encoded = _with_symbols(given, model.vocabulary, model.common_count)
     added = "n_tokens long, n_known long, base_score double, score double"
-    return annotate(encoded, F.col("tokens"), score, added, drop=["tokens"]).toDF(*others, *_SCORES)
+    scored = annotate(encoded, F.struct("sent", "joined"), score, added, drop=["sent", "joined"])
+    return scored.toDF(*docs.drop("text", *_SCORES).columns, *_SCORES)
 
 
 def _numbered(counts: DataFrame) -> DataFrame:
@@ -101,20 +133,21 @@ def _numbered(counts: DataFrame) -> DataFrame:
 
 
 def _with_symbols(docs: DataFrame, vocabulary: DataFrame, common_count: int) -> DataFrame:
-    """``docs`` with ``tokens``, which ``_symbols`` reads, in place of ``text``."""
+    """``docs`` with ``sent`` and ``joined``, which ``_symbols`` reads, in place of ``text``."""
     allow_skew_splitting(docs.sparkSession)
-    is_common = F.col("count") >= common_count
+    is_common = (F.col("count") >= common_count) & (F.col("symbol") < 1 << 31)
     keys, symbols = _columns(vocabulary.filter(is_common).select("word", "symbol"))
     order = np.argsort(keys.view(np.uint64))
-    common, own = SortedKeys(keys.view(np.uint64)[order]), np.append(symbols[order], -1)
+    shared = per_worker(docs.sparkSession, (SortedKeys(keys.view(np.uint64)[order]), np.append(symbols[order], -1)))
 
     def read(texts: pa.Array) -> list:
-        tokens = token_keys(texts)
+        (common, own), tokens = shared.value, token_keys(texts)
         at = common.find(tokens.values)
+        packed = [None, *map(pa.py_buffer, [4 * tokens.offsets.astype(np.int32), own[at].astype("<i4")])]
         rare = Ragged(tokens.values.view(np.int64), tokens.offsets).keep(at < 0)
-        return [Ragged(own[at], tokens.offsets).to_arrow(), rare.to_arrow()]
+        return [pa.Array.from_buffers(pa.binary(), len(tokens), packed), rare.to_arrow()]
 
-    added = f"sent array<{'int' if own.max() < 1 << 31 else 'long'}>, rare array<long>"
+    added = "sent binary, rare array<long>"
     rows = annotate(docs, valid_text(), read, added, drop=["text"]).withColumn("row", F.monotonically_increasing_id())
     rows = materialize(rows, as_table=True)
     symbol = F.coalesce("symbol", F.pmod("word", F.lit(ENDINGS))).alias("symbol")
@@ -124,16 +157,15 @@ def _with_symbols(docs: DataFrame, vocabulary: DataFrame, common_count: int) ->
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("at", symbol)))["symbol"].alias("joined"))
     )
-    others = docs.drop("text").columns
-    return rows.join(joined, "row", "left").select(*others, F.struct("sent", "joined").alias("tokens"))
+    return rows.join(joined.hint("shuffle_hash"), "row", "left").select(*docs.drop("text").columns, "sent", "joined")
 
 
-def _symbols(tokens: pa.Array) -> Ragged:
-    """The symbols that were sent to the tasks, with those that were joined in their gaps."""
-    sent, joined = map(Ragged.from_arrow, tokens.flatten())
-    symbols = sent.values.astype(np.int64)
-    symbols[symbols < 0] = joined.values
-    return Ragged(symbols, sent.offsets)
+def _symbols(sent: pa.Array, joined: pa.Array) -> Ragged:
+    """The symbols that were sent to the tasks, packed in four bytes each, with those that were joined in their gaps."""
+    packed = sent.to_pylist()
+    symbols = np.frombuffer(b"".join(packed), "<i4").astype(np.int64)
+    symbols[symbols < 0] = Ragged.from_arrow(joined).values
+    return Ragged(symbols, offsets_of([len(own) // 4 for own in packed]))
 
 
 def _quoted(name: str) -> Column:
@@ -150,14 +182,15 @@ def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _train_step(texts: DataFrame, maxent: Maxent) -> Maxent:
+def _train_step(texts: DataFrame, maxent: Maxent, tasks: int) -> Maxent:
     def weighted_changes(batches: Batches) -> np.ndarray:
-        local = replace(maxent, weights=maxent.weights.copy(), uses=maxent.uses.copy())
+        local = maxent.working_copy()
         for batch in slices(batches):
-            local.learn(_symbols(batch["tokens"]))
+            local.learn(_symbols(*batch.columns))
         uses = (local.uses - maxent.uses).astype(np.float32)[:, None]
         return np.hstack([(local.weights - maxent.weights) * uses, uses])
 
-    sums = sum_over_partitions(texts, weighted_changes, np.zeros((len(maxent.uses), CLASS_SIZE + 1), np.float32))
+    zero = np.zeros((len(maxent.uses), CLASS_SIZE + 1), np.float32)
+    sums = sum_over_partitions(texts.coalesce(tasks), weighted_changes, zero, tasks)
     changes, uses = sums[:, :-1], sums[:, -1]
     return replace(maxent, weights=maxent.weights + changes / np.maximum(uses, 1)[:, None], uses=maxent.uses + uses)

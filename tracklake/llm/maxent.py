@@ -12,6 +12,7 @@ bias plus one hashed row of weights for each feature of the history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ HEAD_FEATURES = ((1,), (2,), (3,))
 _END_OF_TEXT = 0
 _BEFORE_TEXT = 1 << 40
 _BATCH_TOKENS = 2048
+_ROW_BYTES = 4 * CLASS_SIZE
 _LEARNING_RATE = 0.15
 _STEADY_UPDATES = 32
 _RUNNING_SUM = np.triu(np.ones((CLASS_SIZE, CLASS_SIZE), np.float32))
@@ -107,44 +109,52 @@ class Maxent:
         rows = 2 << table_bits
         return cls(unigrams, np.zeros((rows, CLASS_SIZE), "f4"), np.zeros(rows))
 
+    def working_copy(self) -> Maxent:
+        """A copy whose rows begin on cache lines. Nearly all time goes into fetching rows, and this fetches less."""
+        room = np.empty(self.weights.nbytes + _ROW_BYTES, np.uint8)
+        weights = room[-room.ctypes.data % _ROW_BYTES :][: self.weights.nbytes].view(np.float32)
+        weights[:] = self.weights.ravel()
+        # An unpickled array has a type object of its own, with which ``np.add.at`` is many times slower.
+        return Maxent(self.unigrams, weights.reshape(-1, CLASS_SIZE), self.uses.view(np.float64).copy())
+
     def log10_chances(self, symbols: Ragged) -> np.ndarray:
         """log10 P(word | history) for every token."""
-        features, logs = self._features(symbols), np.zeros(len(symbols.values))
-        for start in range(0, len(logs), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for tokens, _, odds, came in self._factors(features[:, batch], symbols.values[batch]):
-                logs[batch][tokens] += np.log10(odds[np.arange(len(came)), came] / np.einsum("ij->i", odds))
+        logs = np.zeros(len(symbols.values))
+        for factor in self._factors(self._features(symbols), symbols.values):
+            chances = np.empty(len(factor.came), np.float32)
+            for batch, odds in factor.odds(self.weights):
+                own = odds.take(np.arange(0, odds.size, CLASS_SIZE) + factor.came[batch])
+                chances[batch] = own / (odds @ _RUNNING_SUM[0])
+            logs[factor.tokens] += np.log10(chances)
         return logs
 
     def learn(self, symbols: Ragged) -> None:
         """One pass of stochastic gradient ascent on the log-likelihood over all tokens, in place.
 
         A softmax's gradient is what came less what the model expects. One draw from the model stands in for that
-        expectation, without bias, so an update touches two weights of a row instead of all. A row's step shrinks as
-        it is used, and with its uses in the batch, so a text of one word cannot overshoot.
+        expectation, without bias, so an update touches two weights of a row instead of all.
         """
-        features = self._features(symbols)
-        # An unpickled array has a type object of its own, with which ``np.add.at`` is many times slower.
-        weights, uses = self.weights.view(np.float32).ravel(), self.uses.view(np.float64)
-        rng = np.random.default_rng(len(symbols.values))
+        weights, rng = self.weights.ravel(), np.random.default_rng(len(symbols.values))
         order = rng.permutation(len(symbols.values))
-        for start in range(0, len(order), _BATCH_TOKENS):
-            batch = order[start : start + _BATCH_TOKENS]
-            for _, rows, odds, came in self._factors(features.take(batch, axis=1), symbols.values[batch]):
-                running = odds @ _RUNNING_SUM
-                drawn = (running > running[:, -1:] * rng.random((len(came), 1), np.float32)).argmax(axis=1)
-                steps, first = self._steps(uses, rows.ravel()), rows * CLASS_SIZE
-                np.add.at(weights, (first + came).ravel(), steps)
-                np.subtract.at(weights, (first + drawn).ravel(), steps)
-
-    @staticmethod
-    def _steps(uses: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Count a batch's uses of ``rows``, and give the size of each one's step."""
-        before = uses.take(rows)
-        np.add.at(uses, rows, 1.0)
-        after = uses.take(rows)
-        settling = np.sqrt(1 + after.astype(np.float32) / _STEADY_UPDATES) / _LEARNING_RATE
-        return 1 / np.maximum(settling, (after - before).astype(np.float32))
+        for factor in self._factors(self._features(symbols).take(order, axis=1), symbols.values[order]):
+            step_of_row = self._steps(factor.rows)
+            for batch, odds in factor.odds(self.weights):
+                running = _RUNNING_SUM.T @ odds.T
+                passed = running[:-1] <= running[-1] * rng.random(len(odds), np.float32)
+                drawn = passed.view(np.uint8).sum(axis=0, dtype=np.uint8)
+                steps, first = step_of_row.take(factor.rows[:, batch]).ravel(), factor.rows[:, batch] * CLASS_SIZE
+                np.add.at(weights, (first + factor.came[batch]).ravel(), steps)
+                np.subtract.at(weights, (first + drawn.astype(np.int64)).ravel(), steps)
+
+    def _steps(self, rows: np.ndarray) -> np.ndarray:
+        """Count these uses of ``rows``, and give every row's step size for them.
+
+        It shrinks as a row is used, and with its uses in one batch, so a text of one word cannot overshoot.
+        """
+        uses = np.bincount(rows.ravel(), minlength=len(self.uses))
+        settling = np.sqrt(1 + (self.uses + (uses + 1) / 2) / _STEADY_UPDATES) / _LEARNING_RATE
+        self.uses[:] += uses
+        return (1 / np.maximum(settling, uses * (_BATCH_TOKENS / max(rows.shape[1], _BATCH_TOKENS)))).astype(np.float32)
 
     @staticmethod
     def _features(symbols: Ragged) -> np.ndarray:
@@ -163,8 +173,7 @@ class Maxent:
             features[number] = context
         return features
 
-    def _factors(self, features: np.ndarray, symbols: np.ndarray):
-        """For each softmax: the tokens that need it, the rows used, the unnormalised chances, and what really came."""
+    def _factors(self, features: np.ndarray, symbols: np.ndarray) -> Iterator[_Factor]:
         unigrams, table = self.unigrams, len(self.weights) // 2
         positions, sizes = unigrams.positions(symbols), unigrams.head_sizes[symbols & (HEADS - 1)]
         for width, listed, biases in unigrams.levels:
@@ -174,9 +183,29 @@ class Maxent:
                 contexts, first_row = features[: len(FEATURES)].take(tokens, axis=1), table
             outcomes = positions[tokens] // width
             nodes = mix((outcomes // CLASS_SIZE).view(np.uint64))
-            rows = ((contexts + nodes.astype(np.uint32)) & (table - 1)).view(np.int32) + first_row
-            logits = biases.take(listed.find(nodes), axis=0)
-            addend = np.empty_like(logits)
-            for row in rows:
-                logits += self.weights.take(row, axis=0, out=addend, mode="clip")
-            yield tokens, rows, np.exp(logits, out=logits), outcomes & (CLASS_SIZE - 1)
+            rows = contexts + nodes.astype(np.uint32)
+            rows &= table - 1
+            rows += first_row
+            yield _Factor(tokens, rows.astype(np.int64), biases, listed.find(nodes), outcomes & (CLASS_SIZE - 1))
+
+
+@dataclass(frozen=True)
+class _Factor:
+    """One level's softmaxes: the ``tokens`` that need one, their rows of weights and biases, and what ``came``."""
+
+    tokens: np.ndarray | slice
+    rows: np.ndarray
+    biases: np.ndarray
+    bias_rows: np.ndarray
+    came: np.ndarray
+
+    def odds(self, weights: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Batch by batch, the unnormalised chances of all outcomes under the weights as they then are."""
+        buffers = np.empty((2, _BATCH_TOKENS, CLASS_SIZE), np.float32)
+        for start in range(0, len(self.came), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            logits, addend = buffers[:, : len(self.came[batch])]
+            self.biases.take(self.bias_rows[batch], axis=0, out=logits, mode="wrap")
+            for row in self.rows[:, batch]:
+                logits += weights.take(row, axis=0, out=addend, mode="clip")
+            yield batch, np.exp(logits, out=logits)

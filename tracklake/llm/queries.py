@@ -17,7 +17,7 @@ from tracklake.llm.clustering import cluster_vectors, quantize
 from tracklake.llm.decontamination import flag_contaminated
 from tracklake.llm.filter_audit import audit_filters, common_filters
 from tracklake.llm.language_id import fit_language_identifier, identify_languages
-from tracklake.llm.language_model import fit_language_model, score_texts
+from tracklake.llm.language_model import fit_and_score
 from tracklake.llm.near_duplicates import Similarity, near_duplicate_groups
 from tracklake.llm.quality import document_statistics, fit_quality_model, score_quality
 from tracklake.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
@@ -65,8 +65,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of them, beside the unigram baseline's."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(7, 2), "text")
-    model = fit_language_model(docs.filter("NOT held_out"))
-    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    model, scored = fit_and_score(docs, learns=~F.col("held_out"))
+    scored = scored.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
@@ -79,7 +79,7 @@ def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines on over a thousandth of its source's documents, unless it has no others."""
+    """Every document without the lines on over a thousandth of its source's documents, unless they are its body."""
     docs = read_table(spark, data_dir, "documents")
     return remove_boilerplate(docs, F.col("source")).select("doc_id", "source", "text", "lines_removed")
 
