@@ -11,6 +11,9 @@ from tracklake.session import MAX_GROUP_ROWS, allow_skew_splitting, as_lookup
 
 # Most repeated lines stand on well under a hundredth of a site's pages, and a page's own lines on one or two.
 MAX_SHARE = 0.001
+# A page's body has so many bytes at least, some fifty words, in lines that are too long for entries of a menu.
+BODY_BYTES = 300
+BODY_LINE_BYTES = 20
 
 _PADDING = " \t\r"
 
@@ -32,6 +35,11 @@ def _is_among(key: Column, ascending: Column) -> Column:
     return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(key)
 
 
+def _bytes_in(lines: str, shortest: int) -> Column:
+    sizes = F.filter(F.transform(lines, F.octet_length), lambda size: size >= shortest)
+    return F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+
+
 def boilerplate_lines(docs: DataFrame, site: Column, max_share: float = MAX_SHARE, min_pages: int = 3) -> DataFrame:
     """Each ``site`` and ``line`` key that stands on more than ``max_share`` of the site's pages, with that ``share``.
 
@@ -58,9 +66,10 @@ def remove_boilerplate(docs: DataFrame, site: Column, max_share: float = MAX_SHA
     ``site`` is an expression such as ``url_host(F.col("url"))``. Lines end at LF and are compared without the spaces,
     tabs and CR around them. All other lines, blank ones too, stay as they are and in order. A share equal to
     ``max_share`` stays. Every row is a page and gives one row, also if it is repeated or its ``doc_id`` or ``text`` is
-    null. A page with a null site is left alone, and a null text stays null. A page that would be left blank stays
-    whole: copies of one page repeat all its lines, and their text must not be lost. An existing ``lines_removed`` is
-    replaced.
+    null. A page with a null site is left alone, and a null text stays null. An existing ``lines_removed`` is replaced.
+
+    Copies and near copies of one article repeat its lines too, and its text must not be lost from all of them. So a
+    page stays whole if it would be left blank, or lose a body (see ``BODY_BYTES``) that outweighs all it keeps.
 
     Each page is joined with one list of its site's boilerplate. However many pages a site has, that list is shorter
     than the lines of its average page divided by ``max_share``. So texts are shuffled only if the lists of all sites
@@ -88,7 +97,9 @@ def remove_boilerplate(docs: DataFrame, site: Column, max_share: float = MAX_SHA
 
     own_lines = F.array_compact(F.zip_with(lines, _line_keys(F.col(lines)), unless_listed))
     has_own_line = F.exists(kept, lambda line: F.btrim(line, F.lit(_PADDING)) != "")
-    removed = F.when(has_own_line, F.array_size(lines) - F.array_size(kept)).otherwise(0).cast("long")
+    lost = _bytes_in(lines, BODY_LINE_BYTES) - _bytes_in(kept, BODY_LINE_BYTES)
+    keeps_body = lost <= F.greatest(_bytes_in(kept, 0), F.lit(BODY_BYTES - 1))
+    removed = F.when(has_own_line & keeps_body, F.array_size(lines) - F.array_size(kept)).otherwise(0).cast("long")
     return (
         pages.join(large_sites, key, "left")
         .withColumn(salt, F.pmod(F.xxhash64("doc_id", "text"), salt_count))

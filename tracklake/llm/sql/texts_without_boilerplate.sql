@@ -18,6 +18,7 @@ WITH split AS (
     FROM lines LEFT JOIN boilerplate USING (source, content)
     GROUP BY doc_id
     HAVING bool_or(removed IS NULL AND content <> '')
+       AND sum(if(removed AND strlen(line) >= 20, strlen(line), 0)) <= greatest(sum(if(removed, 0, strlen(line))), 299)
 )
 SELECT doc_id, source, coalesce(cleaned.text, documents.text) AS text, coalesce(lines_removed, 0) AS lines_removed
 FROM documents LEFT JOIN cleaned USING (doc_id)
