@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import tracklake.llm
 from tracklake.session import small_frame
@@ -72,6 +73,16 @@ def remainder(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
 
 
+def with_held_out_changed(spark, data_dir, folder, table, fold, **columns):
+    """A copy of the documents and labels in which ``table`` has other values in the rows of one (folds, fold)."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % fold[0] == fold[1]
+    changed = {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in columns.items()}
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+        (rows.withColumns(changed) if name == table else rows).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def run_corpus_sql(data_dir, name):
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

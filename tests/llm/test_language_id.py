@@ -2,8 +2,17 @@ import random
 
 import numpy as np
 import pytest
-
-from tests.llm.corpora import assert_clutter_is_kept, documents, odd_rows, remainder, sample_table, with_clutter
+from pyspark.sql import functions as F
+
+from tests.llm.corpora import (
+    assert_clutter_is_kept,
+    documents,
+    odd_rows,
+    remainder,
+    sample_table,
+    with_clutter,
+    with_held_out_changed,
+)
 from tests.snapshots import dicts, tuples
 from tracklake.llm import queries
 from tracklake.llm.language_id import Contest, fit_language_identifier, fit_machine, identify_languages
@@ -87,3 +96,9 @@ def test_with_no_language_or_just_one_to_learn(spark, rows, answer):
     learned = fit_language_identifier(documents(spark, rows, LABELLED))
     assert tuples(identify_languages(documents(spark, [(1, "word")]), learned), "lang_pred", "score") == [answer]
     assert tuples(identify_languages(documents(spark, []), learned)) == []
+
+
+def test_languages_of_held_out_documents_change_no_prediction(spark, sample_dir, tmp_path):
+    relabelled = with_held_out_changed(spark, sample_dir, tmp_path, "documents", (4, 2), lang=F.lit("xx"))
+    one, other = (tuples(queries.document_languages(spark, folder)) for folder in (sample_dir, relabelled))
+    assert one == other

@@ -4,7 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_clutter_is_kept, documents, odd_rows, remainder, sample_table, with_clutter
+from tests.llm.corpora import (
+    assert_clutter_is_kept,
+    documents,
+    odd_rows,
+    remainder,
+    sample_table,
+    with_clutter,
+    with_held_out_changed,
+)
 from tests.snapshots import dicts, tuples
 from tracklake.llm import queries
 from tracklake.llm.quality import (
@@ -34,6 +42,22 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
         assert np.mean([row["predicted"] == label for row in unseen]) >= 0.9
 
 
+def test_labels_of_held_out_documents_change_no_score(spark, sample_dir, tmp_path):
+    flipped = with_held_out_changed(spark, sample_dir, tmp_path, "labels", (5, 0), quality=1 - F.col("quality"))
+    one, other = (tuples(queries.quality_scores(spark, folder), "doc_id", "score") for folder in (sample_dir, flipped))
+    assert np.allclose(one, other, atol=1e-6)
+
+
+def test_the_summed_normal_equations_give_the_weights_of_a_direct_ridge_fit(spark):
+    rng = np.random.default_rng(0)
+    points, labels = rng.normal(3, 2, (300, len(STATISTICS))), rng.integers(2, size=300)
+    rows = [(key, *point) for key, point in enumerate(points.tolist())]
+    statistics = small_frame(spark, rows, ", ".join(["doc_id long", *[f"{name} double" for name in STATISTICS]]))
+    model = fit_quality_model(statistics.repartition(3), small_frame(spark, enumerate(labels.tolist()), LABELS), 20)
+    penalised = np.vstack([model.features(points), np.sqrt(0.1) * np.eye(41)])
+    assert model.weights == pytest.approx(np.linalg.lstsq(penalised, np.append(labels, np.zeros(41)))[0], abs=1e-6)
+
+
 def test_statistics_of_a_small_text(spark):
     (row,) = dicts(document_statistics(documents(spark, [(1, "Go on.\nGo on.\n42 #")])))
     assert row["log_words"] == pytest.approx(np.log(7))
