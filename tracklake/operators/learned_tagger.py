@@ -48,10 +48,12 @@ class LearnedTagger:
     model: HiddenMarkov
 
     def __call__(self, texts: DataFrame) -> DataFrame:
+        symbols, model = self.symbols, self.model
+
         def tag(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = _numbered(self.symbols)
+            numbers = _numbered(symbols)
             for batch in batches:
-                states = self.model.best_states(*_observe(batch["word"], numbers))
+                states = model.best_states(*_observe(batch["word"], numbers))
                 yield batch.append_column("tag", as_lists(list_lengths(batch["word"]), pa.array(TAGS).take(states)))
 
         tagged = _split(texts).mapInArrow(tag, "id bigint, word array<string>, tag array<string>")
