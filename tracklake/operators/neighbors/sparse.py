@@ -3,10 +3,12 @@
 Joining items on their elements would pair up all holders of a common one. Instead:
 
 1. Every item is scored in tiles against the *leaders*, a bounded number of the largest items. The last of its
-   best leaders gives it a *floor* that any other partner must reach.
+   best leaders gives it a *floor* that any other partner must reach. The remaining items follow by size, in bands that
+   grow eightfold, and each band raises the floors for the next.
 2. An item's most common elements cannot reach the floor on their own, so only its other, rarer ones are looked up
-   among the remaining items (prefix filtering). An item whose lookups would return few partners gets them by a
-   join; any other is scored in tiles against the remaining items that are large enough to reach its floor.
+   among the items of the band (prefix filtering). An item whose lookups would return few partners gets them by a
+   join. Any other set gets its small partners by a join on pairs of elements, if those are few (``element_pairs``).
+   What is left is scored in tiles, against the blocks of items that are large enough to reach the floor.
 3. Of the partners that share just one element, only that element's heaviest holders can win. Those are listed per
    element, so step 2 never needs an item's most common element.
 
@@ -16,6 +18,7 @@ partners.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,7 +27,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import splittable, stack
+from tracklake.functions.values import constant
+from tracklake.operators.keyed import among, flag_known, splittable, stack
+from tracklake.operators.neighbors.element_pairs import largest_small_set, partners_by_pairs
 from tracklake.operators.neighbors.scoring import (
     RANK_DECIMALS,
     Contenders,
@@ -52,7 +57,8 @@ LEADER_TILES = 4
 JOINED_PARTNERS_PER_TILE = 16
 # Below any score that matters, and above any error of arithmetic.
 _TRACE = 1e-9
-_TOP_SIZE_CLASS = 12
+_BAND_GROWTH = 8
+_SIZE_BORDERS = [math.ceil(2 ** (step / 2)) for step in range(1, 25)]
 
 
 @dataclass(frozen=True)
@@ -101,21 +107,23 @@ def _best_partners(items: DataFrame, k: int, measure: _Measure, partners_per_til
         return answer_queries(as_own_queries(items), merge_hits(_by_tiles(everyone, distinct, measure)), k)
 
     by_size = serial_numbers(distinct, [F.size("value").desc(), F.col("ids")[0]], "size_rank")
-    leads = F.col("size_rank") <= leader_count
-    first = materialize(merge_hits(_by_tiles(everyone, by_size.filter(leads), measure)))
-    askers = distinct.join(floors(first), "key", "left").fillna({"floor": _TRACE})
-    max_partners = partners_per_tile * (measured["rows"] - leader_count) / tile_rows
-    found = stack([_unpacked(first), *_among_rest(askers, by_size.filter(~leads), measure, wanted, max_partners)])
-    best = found.groupBy("key", "item_id").agg(F.min("cost").alias("cost"))
-    hits = F.sort_array(F.collect_list(F.struct("cost", "item_id")))
-    merged = top_per_group(best, ["key"], ["cost", "item_id"], wanted).groupBy("key").agg(hits.alias("hits"))
+    rank, done = F.col("size_rank"), leader_count
+    merged = merge_hits(_by_tiles(everyone, by_size.filter(rank <= done), measure))
+    while done < measured["rows"]:
+        merged, end = materialize(merged, as_table=True), min(_BAND_GROWTH * done, measured["rows"])
+        askers = distinct.join(floors(merged), "key", "left").fillna({"floor": _TRACE})
+        band, max_partners = by_size.filter(rank.between(done + 1, end)), partners_per_tile * (end - done) / tile_rows
+        found = stack([_unpacked(merged), *_among_rest(askers, band, measure, wanted, max_partners)])
+        scored = found.groupBy("key", "item_id").agg(F.min("cost").alias("cost"))
+        best = top_per_group(scored, ["key"], ["cost", "item_id"], wanted).groupBy("key", F.lit(wanted).alias("wanted"))
+        merged, done = best.agg(F.sort_array(F.collect_list(F.struct("cost", "item_id"))).alias("hits")), end
     return answer_queries(as_own_queries(items), merged, k)
 
 
 def _among_rest(
     askers: DataFrame, rest: DataFrame, measure: _Measure, wanted: int, max_partners: float
 ) -> list[DataFrame]:
-    """Hits, one to a row, among the items that are no leaders. Of several for one pair the best is the true one."""
+    """Hits, one to a row, among the items of one band. Of several for one pair the best is the true one."""
     entries = F.inline(measure.entries("value"))
     holdings = rest.select(F.col("key").alias("partner"), "ids", entries).withColumnRenamed("weight", "held")
     asked = askers.select("key", "floor", entries)
@@ -124,23 +132,34 @@ def _among_rest(
     heaviest = splittable(top_per_group(holders, ["element"], [F.desc("held"), "item_id"], wanted), ["element"])
     single_element_hits = _reaching_floor(asked.join(heaviest, "element"), F.col("weight") * F.col("held"))
 
-    lookups = materialize(_prefixes(asked, holdings, measure))
+    prefixes = materialize(_prefixes(asked, holdings, measure))
+    lookups = prefixes.filter("needed")
     routed = askers.join(lookups.groupBy("key").agg((F.sum("holders") <= max_partners).alias("joins")), "key")
-    pairs = (
-        lookups.join(routed.filter("joins"), "key", "left_semi")
-        .join(holdings, "element")
-        .select("key", "partner")
-        .distinct()
-        .join(rest.selectExpr("key AS partner", "value AS theirs", "explode(ids) AS item_id"), "partner")
-        .join(askers, "key")
-    )
-    joined_hits = _reaching_floor(pairs, measure.pair("value", "theirs"))
-    tiled_hits = _by_tiles(routed.filter("not joins"), rest, measure, by_size=not measure.unit_length)
-    return [single_element_hits, joined_hits, _unpacked(tiled_hits)]
+    pairs = among(lookups, routed.filter("joins"), ["key"]).join(holdings, "element").select("key", "partner")
+    tiled = routed.filter("not joins")
+    if not measure.unit_length:
+        by_pairs, tiled = _by_pairs(tiled, prefixes, rest, max_partners)
+        pairs = pairs.union(by_pairs)
+    tiled_hits = _by_tiles(tiled, rest, measure, None if measure.unit_length else largest_small_set(max_partners) + 1)
+    return [single_element_hits, _scored(pairs.distinct(), askers, rest, measure), _unpacked(tiled_hits)]
+
+
+def _by_pairs(askers: DataFrame, prefixes: DataFrame, rest: DataFrame, max_partners: float) -> tuple[DataFrame, ...]:
+    """The askers' small partners, and the askers with the ``least_size`` of the partners that they have yet to meet."""
+    largest = largest_small_set(max_partners)
+    listed = among(prefixes, askers, ["key"]).groupBy("key").agg(F.sort_array(F.collect_list("element")).alias("value"))
+    pairs, served = partners_by_pairs(listed, rest.filter(F.size("value") <= largest), max_partners)
+    least_size = F.greatest(F.ceil("floor"), F.when(F.col("served"), largest + 1))
+    return pairs, materialize(flag_known(askers, served, ["key"], "served").withColumn("least_size", least_size))
+
+
+def _scored(pairs: DataFrame, askers: DataFrame, rest: DataFrame, measure: _Measure) -> DataFrame:
+    partners = rest.selectExpr("key AS partner", "value AS theirs", "explode(ids) AS item_id")
+    return _reaching_floor(pairs.join(partners, "partner").join(askers, "key"), measure.pair("value", "theirs"))
 
 
 def _prefixes(asked: DataFrame, holdings: DataFrame, measure: _Measure) -> DataFrame:
-    """Each asker's elements to look up, with their numbers of ``holders``."""
+    """Each asker's ``needed`` elements with their numbers of ``holders``; for the pairs of a set, one element more."""
     usage = holdings.groupBy("element").agg(F.count("*").alias("holders"), F.max("held").alias("held"))
     commonest_first = Window.partitionBy("key").orderBy(F.desc("holders"), "element")
     weight = F.col("weight")
@@ -149,7 +168,9 @@ def _prefixes(asked: DataFrame, holdings: DataFrame, measure: _Measure) -> DataF
         at_most = F.least(at_most, F.sqrt(F.sum(weight * weight).over(commonest_first)))
     needed = (F.row_number().over(commonest_first) > 1) & (at_most >= F.col("floor") - _TRACE)
     rated = asked.join(splittable(usage, ["element"]), "element")
-    return rated.withColumn("needed", needed).filter("needed").select("key", "element", "holders")
+    paired = F.lit(not measure.unit_length) & (at_most + 1 >= F.col("floor") - _TRACE)
+    marked = rated.select("key", "element", "holders", needed.alias("needed"), paired.alias("paired"))
+    return marked.filter("needed OR paired").drop("paired")
 
 
 def _reaching_floor(pairs: DataFrame, score: Column) -> DataFrame:
@@ -161,13 +182,16 @@ def _unpacked(hits: DataFrame) -> DataFrame:
     return hits.select("key", F.inline("hits"))
 
 
-def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure, by_size: bool = False) -> DataFrame:
-    """``by_size`` puts the candidates into cells of like size, since no set shares more elements than it has."""
+def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure, border: int | None = None) -> DataFrame:
+    """With a ``border``, candidates lie in cells of like size, one of which begins there, and an asker meets only those
+    that can hold a set of its ``least_size``: no set shares more elements than it has.
+    """
+    borders = [] if border is None else sorted({border, *_SIZE_BORDERS})
 
     def size_class(size: Column) -> Column:
-        return F.least(F.floor(2 * F.log2(size)), F.lit(_TOP_SIZE_CLASS if by_size else 0)).cast("int")
+        return F.size(F.filter(constant(borders, "array<int>"), lambda first: first <= size))
 
-    cells = F.sequence(size_class(F.ceil("floor")), size_class(F.lit(2**31)))
+    cells = F.sequence(size_class(F.col("least_size") if borders else F.lit(0)), F.lit(len(borders)))
     return score_tiles(
         askers.select("key", "value", "wanted", "floor", cells.alias("cells")),
         candidates.select("key", "value", "ids", size_class(F.size("value")).alias("cell")),
