@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,12 +15,13 @@ from tests.plain import recommend as all_pairs
 from tests.snapshots import assert_same_rows, delivered, dicts, read_snapshot, tuples, write_snapshot
 from tracklake import jobs
 from tracklake.operators import patterns as pattern_joins
-from tracklake.operators.neighbors import cosine
+from tracklake.operators.neighbors import cosine, sparse
 from tracklake.operators.neighbors.approximate import nearly_nearest_items, seats_for_recall
 from tracklake.operators.neighbors.cosine import Cells, nearest_items, nearest_to_queries
 from tracklake.operators.neighbors.sparse import most_overlapping, nearest_sparse
 from tracklake.operators.neighbors.tiles import group_copies, with_key
 from tracklake.operators.patterns import match_patterns, matches
+from tracklake.plans.recommend import listeners
 from tracklake.session import MAX_GROUP_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
 
@@ -214,6 +216,56 @@ def test_overlaps_are_exact_by_tiles_by_joins_and_by_both(strained_spark, bags,
     assert tuples(found) == sorted(all_pairs.most_overlapping({key: set(bag) for key, bag in bags.items()}, 3))
 
 
+def counted(monkeypatch, session, module, name, count):
+    """A list that gets ``count`` of the arguments and the result of each call that the session makes of a step."""
+    step, counts = getattr(module, name), []
+
+    def counting(*arguments):
+        result = step(*arguments)
+        if arguments[0].sparkSession is session:
+            counts.append(count(*arguments, result))
+        return result
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def tiled_pairs(askers, candidates, *_):
+    return askers.select(F.explode("cells").alias("cell")).join(candidates.select("cell"), "cell").count()
+
+
+def test_the_share_of_overlaps_that_is_scored_falls_as_the_sets_multiply(tiled_spark, monkeypatch):
+    watch, shares = partial(counted, monkeypatch, tiled_spark, sparse), []
+    for size in (500, 2000):
+        tiled, joined = watch("score_tiles", tiled_pairs), watch("_scored", lambda pairs, *_: pairs.count())
+        served = watch("partners_by_pairs", lambda *call: call[-1][1].count())
+        # The vocabulary does not grow, so lookups of single words return a fixed share of all sets.
+        rng, ranks = random.Random(0), range(20, 420)
+        words, chances = list(map(str, ranks)), [1 / rank for rank in ranks]
+        sets = [set(rng.choices(words, chances, k=rng.randint(4, 16))) for _ in range(size)]
+        rows = small_frame(tiled_spark, enumerate(map(list, sets)), "item_id bigint, value array<string>")
+        assert tuples(most_overlapping(rows, 3, 8)) == sorted(all_pairs.most_overlapping(dict(enumerate(sets)), 3))
+        shares.append(sum(tiled + joined) / size**2)
+    assert shares[1] < 0.6 * shares[0] and sum(served) > 1000
+
+
+def test_large_tastes_meet_a_small_share_of_the_panel(spark, tmp_path, monkeypatch):
+    rng, session = random.Random(0), spark.newSession()
+
+    def person(key):
+        genres = rng.sample([f"style {no}" for no in range(24)], rng.choice([1, 2, 3, 3, 3, 12, 20]))
+        return key, rng.randint(15, 70), ";".join(genres), str(rng.sample(["en", "fr", "de"], rng.randint(1, 2)))
+
+    columns = ["user_id", "user_age", "user_favorite_genre", "user_favorite_language"]
+    records = [",".join(f'"{cell}"' for cell in person(key)) for key in range(4000)]
+    panel = delivered("listeners.csv", ",".join(columns) + "s", *records)
+    accounts = [dict(zip(columns, person(key))) for key in range(200)]
+    data_dir = write_snapshot(tmp_path, accounts=accounts, extract_records=panel)
+    scored = counted(monkeypatch, session, listeners, "score_tiles", tiled_pairs)
+    check_result("nearest_listener_tracks", dicts(jobs.nearest_listener_tracks(session, data_dir)), data_dir)
+    assert 0 < sum(scored) < 0.05 * len(accounts) * len(records)
+
+
 @pytest.mark.parametrize("partners_per_tile", [0, 0.5, 1000])
 def test_sparse_cosines_are_exact_by_tiles_by_joins_and_by_both(strained_spark, bags, partners_per_tile):
     rows = [(key, [(str(word), n / math.hypot(*bag.values())) for word, n in bag.items()]) for key, bag in bags.items()]

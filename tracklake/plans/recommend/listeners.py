@@ -4,13 +4,18 @@ Users are not compared with all listeners. A *taste* is a set of genres and lang
 both sides list all subsets of theirs. Scoring a pair as if a common subset were all they share can only understate
 the score, and is exact for the subset they truly share. Under one subset, listeners with equally many genres and
 languages differ only by age, so a user needs just the nearest in age of each such kind. The best of those few
-scores is the exact best match. Tastes too large to list their subsets are scored in tiles instead.
+scores is the exact best match.
+
+A taste whose subsets would cost more than meeting the other side is searched by a threshold algorithm instead. The
+listeners lie in *cells* of like age and like numbers of genres and languages, which bound the score within a cell. A
+user goes through the cells from the highest bound down, and stops at the first that cannot reach the best score so far.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +23,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import list_items, semicolon_list
+from tracklake.functions.values import constant
 from tracklake.functions.vectors import fingerprint
-from tracklake.operators.keyed import splittable
+from tracklake.operators.keyed import splittable, stack
 from tracklake.operators.neighbors.scoring import SharedElements, batches_of, list_lengths
 from tracklake.operators.neighbors.tiles import score_tiles
 from tracklake.operators.ordering import first_per_group
 from tracklake.plans.ingest.user_loads import listener_rows
-from tracklake.session import as_lookup, in_parallel, materialize_measured, ship_with_tasks, spread
+from tracklake.session import (
+    MAX_TILE_ROWS,
+    as_lookup,
+    in_parallel,
+    materialize,
+    materialize_measured,
+    ship_with_tasks,
+    small_frame,
+    spread,
+)
 from tracklake.sources.extract_layout import LISTENERS
 from tracklake.sources.extracts import FILE_ORDER, Extracts
 from tracklake.sources.store import Store
@@ -35,13 +50,18 @@ AGE_WEIGHT = 0.4
 TASTE_WEIGHTS = {"genres": 0.3, "languages": 0.3}
 SCORE_DECIMALS = 9
 
-MAX_LISTED_TASTE = 8
+# Listing a subset costs about as much as scoring so many pairs in a tile; one row can list those of so many items.
+_PAIRS_PER_SUBSET = 64
+_LISTABLE_ITEMS = 20
 # Ages this close, as a share of the panel's range, can tie once scores are rounded.
 _TYING_SHARE = 1.01 * 10**-SCORE_DECIMALS / AGE_WEIGHT
 
 _AGE_BANDS = 6
+_AGE_CELLS = 64
+# Thresholds are compared after so many of a user's cells.
+_CELL_DEPTHS = [0, 2, 16, 1 << 30]
 _SIZES = [f"{part}_size" for part in TASTE_WEIGHTS]
-_PROFILE = ["key", "user_age", "taste_size", *TASTE_WEIGHTS]
+_PROFILE = ["key", "user_age", "taste_size", "listed", *TASTE_WEIGHTS]
 
 
 def best_listeners(users: DataFrame, panel: DataFrame) -> DataFrame:
@@ -54,16 +74,22 @@ def best_listeners(users: DataFrame, panel: DataFrame) -> DataFrame:
     )
     youngest = of_panel["youngest"] or 0
     age_range = (of_panel["oldest"] or 0) - youngest or 1
-    listed = F.col("taste_size") <= MAX_LISTED_TASTE
+    limits = [_largest_listed(users.sparkSession, other["rows"]) for other in (of_panel, of_users)]
+    users, panel = (own.withColumn("listed", F.col("taste_size") <= most) for own, most in zip((users, panel), limits))
 
     askers = spread(users.select(*_PROFILE).distinct(), "key")
-    matches = _by_subsets(askers.filter(listed), panel.filter(listed), youngest, age_range)
-    if max(of_users["largest"] or 0, of_panel["largest"] or 0) > MAX_LISTED_TASTE:
-        matches = matches.unionByName(_by_tiles(askers, panel, listed, age_range))
+    matches = _by_subsets(askers.filter("listed"), panel.filter("listed"), youngest, age_range)
+    if any((own["largest"] or 0) > most for own, most in zip((of_users, of_panel), limits)):
+        matches = _by_thresholds(askers, panel, matches, youngest, age_range)
     best = first_per_group(matches, ["key"], [F.desc("score"), *FILE_ORDER]).join(panel.drop(*_PROFILE), FILE_ORDER)
     return users.select("user_id", "key").join(splittable(best, ["key"]), "key").drop("key")
 
 
+def _largest_listed(spark: SparkSession, others: int) -> int:
+    """The largest taste whose subsets are cheaper than meeting so many others, or one tile of them."""
+    return min((max(others, MAX_TILE_ROWS.of(spark)) // _PAIRS_PER_SUBSET).bit_length() - 1, _LISTABLE_ITEMS)
+
+
 def _profiled(people: DataFrame) -> tuple[DataFrame, dict]:
     """People with their tastes as sorted sets and one ``key`` per distinct profile, and the extremes among them."""
     keyed = people.withColumns({part: F.sort_array(F.array_distinct(part)) for part in TASTE_WEIGHTS}).withColumns(
@@ -125,15 +151,50 @@ def _by_subsets(askers: DataFrame, panel: DataFrame, youngest: int, age_range: i
     )
 
 
-def _by_tiles(askers: DataFrame, panel: DataFrame, listed: Column, age_range: int) -> DataFrame:
-    """The pairs that subsets leave out. Cell 1 has the unlisted listeners, and a listed asker needs only those."""
-    candidates = first_per_group(panel.select(*_PROFILE, *FILE_ORDER), ["key"], FILE_ORDER)
-    return score_tiles(
-        askers.withColumn("cells", F.when(listed, F.lit([1])).otherwise(F.lit([0, 1]))),
-        candidates.withColumn("cell", (~listed).cast("int")),
-        partial(_best_in_tile, age_range),
-        "key string, score double, delivery_id bigint, record_no bigint",
-    )
+def _by_thresholds(askers: DataFrame, panel: DataFrame, matches: DataFrame, youngest: int, age_range: int) -> DataFrame:
+    """``matches`` with the best of the pairs that subsets leave out, as far as these can win or tie."""
+    candidates, cells = _cells(panel, youngest, age_range)
+    within_reach = F.filter(cells, lambda cell: ~(cell["listed"] & F.col("listed")))
+    promises = F.transform(within_reach, lambda cell: _promise(cell, age_range))
+    threshold = F.coalesce("score", F.lit(-math.inf)) - 10.0**-SCORE_DECIMALS * (1 + F.abs(F.zeroifnull("score")))
+    for first, end in pairwise(_CELL_DEPTHS):
+        matches = materialize(first_per_group(matches, ["key"], [F.desc("score"), *FILE_ORDER]), as_table=True)
+        ahead = F.slice(F.sort_array(promises, asc=False), first + 1, end - first)
+        visited = F.filter(ahead, lambda promise: promise["bound"] >= threshold)["cell"]
+        asking = askers.join(matches.select("key", "score"), "key", "left").withColumn("cells", visited)
+        asking, measured = materialize_measured(asking.filter(F.size("cells") > 0), as_table=True)
+        if not measured["rows"]:
+            break
+        schema = "key string, score double, delivery_id bigint, record_no bigint"
+        matches = stack([matches, score_tiles(asking, candidates, partial(_best_in_tile, age_range), schema)])
+    return matches
+
+
+def _cells(panel: DataFrame, youngest: int, age_range: int) -> tuple[DataFrame, Column]:
+    """The first listener of each profile with their ``cell``, and an array of each cell's extremes.
+
+    Sizes are told apart by half powers of two, so that the cells are few.
+    """
+    band = F.floor((F.col("user_age").cast("double") - youngest) / age_range * _AGE_CELLS)
+    kind = F.concat_ws(" ", "listed", band, *[F.floor(2 * F.log2(F.size(part) + 1)) for part in TASTE_WEIGHTS])
+    firsts = first_per_group(panel.select(*_PROFILE, *FILE_ORDER), ["key"], FILE_ORDER)
+    firsts = materialize(firsts.withColumn("kind", kind), as_table=True)
+    measures = {"age": F.col("user_age").cast("double")} | {part: F.size(part) for part in TASTE_WEIGHTS}
+    extremes = [F.array(F.min(value), F.max(value)).alias(name) for name, value in measures.items()]
+    cells = sorted(firsts.groupBy("kind", "listed").agg(*extremes).collect())
+    numbers = small_frame(panel.sparkSession, enumerate(cell["kind"] for cell in cells), "cell int, kind string")
+    fields = ", ".join(["cell: int, listed: boolean", *[f"{name}: array<double>" for name in measures]])
+    described = constant([cell.asDict() | {"cell": no} for no, cell in enumerate(cells)], f"array<struct<{fields}>>")
+    return firsts.join(F.broadcast(numbers), "kind"), described
+
+
+def _promise(cell: Column, age_range: int) -> Column:
+    """A ``cell`` with its ``bound``: the score at its nearest age and sizes, if the smaller sets lie in the larger."""
+    age = F.col("user_age").cast("double")
+    bound = AGE_WEIGHT * (1 - F.greatest(cell["age"][0] - age, age - cell["age"][1], F.lit(0)) / age_range)
+    for part, weight in TASTE_WEIGHTS.items():
+        bound += weight * F.least(F.size(part), cell[part][1]) / F.greatest(F.size(part), cell[part][0], F.lit(1))
+    return F.struct(bound.alias("bound"), cell["cell"].alias("cell"))
 
 
 def _best_in_tile(age_range: int, askers: pa.Table, listeners: pa.Table) -> pa.Table:
