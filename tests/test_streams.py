@@ -2,18 +2,21 @@
 
 import os
 import random
+from datetime import datetime
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.expectations import check_result
-from tests.snapshots import dicts, read_snapshot, tuples, write_table
+from tests.snapshots import dicts, read_snapshot, tuples, write_snapshot, write_table
 from tracklake import Store, jobs
 from tracklake.session import in_parallel, small_frame
 from tracklake.sources.store import Append
 from tracklake.streaming import runner
 from tracklake.streaming.runner import Feed, LiveTable, matching, run_stream
+from tracklake.streaming.track_counts import replay_from_last_version
 
 A_YEAR = 365 * 24 * 3600
 LOGS = {
@@ -71,6 +74,36 @@ def test_a_stop_around_a_commit_loses_and_doubles_nothing(spark, odd_dir, store_
     assert tuples(store.read("copy")) == tuples(store.read("reaction_log"))
 
 
+@pytest.mark.parametrize("name", [name for name in LOGS if "count" in name])
+def test_state_survives_a_stop_between_the_tables_commit_and_that_of_the_state(spark, odd_dir, store_dir, name):
+    def stopping(store, changes, marks=None):
+        commit(store, changes, marks)
+        if store.folder == store_dir and 1 in (marks or {}).values():
+            raise OSError("power cut")
+
+    job, commit = partial(getattr(jobs, name), spark, odd_dir, store_dir), Store.commit
+    with patch.object(Store, "commit", stopping), pytest.raises(StreamingQueryException, match="power cut"):
+        job()
+    check_result(name, dicts(job()), odd_dir)
+    progress = f"{store_dir}/_streams/{name.removeprefix('stream_')}/progress"
+    assert spark.read.format("statestore").load(progress).count() > 0
+
+
+def test_a_playlist_is_replayed_only_from_its_last_version_before_a_late_request(spark, tmp_path, store_dir):
+    def request(key, hour, kind, **arguments):
+        row = dict(request_id=key, requested_at=datetime(2025, 1, 1, hour), request_kind=f"playlist_{kind}")
+        return row | dict(playlist_id=1, **arguments)
+
+    log = [request(0, 0, "create", user_id=1, list_name="mix")]
+    log += [request(hour, hour, "replace", track_ids=[7, 8]) for hour in range(1, 20)]
+    tables = dict(accounts=[{"user_id": 1}], tracks=[{"track_id": 7}, {"track_id": 8}], request_log=log)
+    data_dir = write_snapshot(tmp_path / "data", **tables)
+    assert tuples(jobs.stream_playlist_track_counts(spark, data_dir, store_dir, Feed(batches=1))) == [(1, 2)]
+    write_table(tmp_path / "late", "request_log", [request(99, 17, "delete")])
+    outcome = replay_from_last_version(Store(spark, data_dir, store_dir), spark.read.parquet(str(tmp_path / "late")))
+    assert tuples(outcome.decisions, "request_id") == [(17,), (18,), (19,), (99,)] and outcome.playlists.isEmpty()
+
+
 def test_a_log_that_is_a_folder_of_files_is_streamed_in_place(spark, odd_dir, tmp_path, store_dir):
     rows, folder = read_snapshot(odd_dir)["reaction_log"], tmp_path / "reaction_log.parquet"
     folder.mkdir()

@@ -23,6 +23,17 @@ def step_effects(df: DataFrame, is_increment: str) -> DataFrame:
     return df.withColumns({name: value.cast("bigint") for name, value in effect.items()})
 
 
+def effect_of_steps(are_increments: Column) -> Column:
+    """The ``net``, ``floor`` and ``actions`` of a short array of steps in order."""
+
+    def then(effect: Column, up: Column) -> Column:
+        floor = F.when(up, effect["floor"] + 1).otherwise(F.greatest(effect["floor"] - 1, F.lit(0)))
+        net = effect["net"] + F.when(up, 1).otherwise(-1)
+        return F.struct(net.alias("net"), floor.alias("floor"), (effect["actions"] + 1).alias("actions"))
+
+    return F.aggregate(are_increments, F.expr("struct(0L AS net, bigint(NULL) AS floor, 0L AS actions)"), then)
+
+
 def combine_effects(
     effects: DataFrame, keys: Sequence[str], order: Sequence[str], hot: bool | None = None
 ) -> DataFrame:

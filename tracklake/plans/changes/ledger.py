@@ -13,6 +13,8 @@ from tracklake.sources.store import Append, Changes, Store
 
 # The ledger of ``apply_requests``, which replays all kinds of request together.
 ALL_REQUEST_DECISIONS = "request_decisions"
+# The report of ``replay_platform_history``, which applies the reactions as well.
+HISTORY_OUTCOMES = "history_reaction_outcomes"
 
 _KEY_BYTES = 48
 
@@ -37,6 +39,7 @@ class Ledger:
         return [self.table, f"{self.table}_starts", f"{self.table}_ends"]
 
     def pending(self, store: Store, rows: DataFrame) -> DataFrame:
+        refuse_after(store, f"The job behind {self.table}", HISTORY_OUTCOMES)
         return without(rows, store.find(self.table), [self.id_column])
 
     def backlog(self, store: Store, pending: DataFrame, state: DataFrame) -> Backlog:

@@ -54,13 +54,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_skew_splitting(spark: SparkSession) -> None:
-    """Apply those of ``SKEW_SETTINGS`` that the session has not set itself."""
-    for name, value in SKEW_SETTINGS.items():
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings that the session has not set itself."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
 
+def allow_skew_splitting(spark: SparkSession) -> None:
+    set_defaults(spark, SKEW_SETTINGS)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 

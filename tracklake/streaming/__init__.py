@@ -1,7 +1,7 @@
 """Keep states and counters current from logs that arrive as files, with Structured Streaming.
 
-No watermark is used, so no row is too late: each job stores what it needs to correct itself, and its result does
-not depend on how the log is cut into batches or in which order these arrive. A job reads what has arrived and
-stops; run again on the same store, it goes on from there. The other tables are the streams' fixed starting
-point, so a stream refuses a store in which a batch job has applied the same log rows to them.
+No watermark is used, so no row is too late: Spark's state store and the job's tables keep what it needs to correct
+itself, and its result does not depend on how the log is cut into batches or in which order these arrive. A job reads
+what has arrived and stops; run again on the same store, it goes on from there. The other tables are the streams' fixed
+starting point, so a stream refuses a store in which a batch job has applied the same log rows to them.
 """

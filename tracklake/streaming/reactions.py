@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.counters import combine_effects, step_effects
-from tracklake.operators.keyed import splittable, stack, without
-from tracklake.operators.ordering import has_hot_group
-from tracklake.plans.changes.ledger import refuse_after
+from tracklake.operators.counters import combine_effects, effect_of_steps
+from tracklake.operators.keyed import stack, without
+from tracklake.plans.changes.ledger import HISTORY_OUTCOMES, refuse_after
 from tracklake.plans.changes.reactions import (
     COUNTED,
     REACTION_ORDER,
@@ -19,20 +18,19 @@ from tracklake.plans.changes.reactions import (
     TARGET,
     countable_reactions,
     counters_after,
-    favorite_actions,
     fold_states,
     targets,
     with_outcome,
 )
-from tracklake.session import materialize, materialize_measured
-from tracklake.sources.store import Append, Changes, Store
+from tracklake.session import materialize
+from tracklake.sources.store import Changes, Store
 from tracklake.streaming.runner import Feed, LiveTable, run_stream
 
 TARGET_DAY = [*TARGET, "day"]
 
 STATES = LiveTable("live_reaction_state", STATE_KEY)
 REJECTED = LiveTable("live_rejected_reactions", ["reaction_id"])
-ACTIONS = "live_favorite_actions"
+SECOND_EFFECTS = LiveTable("live_favorite_seconds", ["second", "day", *TARGET])
 DAILY_EFFECTS = LiveTable("live_favorite_days", ["day", *TARGET])
 COUNTERS = LiveTable("live_favorite_counters", TARGET)
 
@@ -45,24 +43,34 @@ def _state_changes(store: Store, batch: DataFrame) -> Changes:
     return STATES.upsert(store, states) | REJECTED.upsert(store, judged.filter(~accepted))
 
 
-def _counter_changes(store: Store, batch: DataFrame) -> Changes:
+def _second_effects(store: Store, log: DataFrame) -> DataFrame:
+    """The effect of each target's actions in each second. The state is the set of those actions.
+
+    A copy changes nothing in a set, and a late action finds its place in it. A hot target has one key for each second.
+    """
+    at = F.col("reacted_at")
+    moment = [F.to_date(at).alias("day"), (3600 * F.hour(at) + 60 * F.minute(at) + F.second(at)).alias("second")]
+    steps = F.sort_array(F.collect_set(F.struct(*REACTION_ORDER, "reaction_value")))["reaction_value"]
+    actions = countable_reactions(log.filter(F.col("reaction_action") == "favorite"), store)
+    effects = actions.groupBy(*TARGET, *moment).agg(effect_of_steps(steps).alias("effect"))
+    return effects.select(*TARGET_DAY, "second", "effect.*")
+
+
+def _rolled_up(store: Store, table: LiveTable, updated: DataFrame) -> DataFrame:
+    """The combined effects over the table's first key, for the groups that have ``updated`` rows."""
+    order, *group = table.keys
+    stored = table.rows(store, among=updated.select(*group))
+    # A day has so few seconds, and a log so few days, that no group is hot.
+    whole = stack([updated, None if stored is None else without(stored, updated, table.keys)])
+    return combine_effects(whole, group, [order], hot=False)
+
+
+def _counter_changes(store: Store, updated: DataFrame) -> Changes:
     """Work out anew only the days on which a target gets actions; its other days count by their stored effects."""
-    arrived = favorite_actions(countable_reactions(batch, store)).withColumn("day", F.to_date("reacted_at"))
-    arrived, span = materialize_measured(arrived, first=F.min(F.unix_date("day")))
-    days = splittable(arrived.select(*TARGET_DAY).distinct(), TARGET_DAY)
-    earlier = store.find(ACTIONS)
-    if earlier is not None:
-        # The bound lets the scan skip the files of batches that lie wholly before this one.
-        earlier = earlier.filter(F.col("day") >= F.date_from_unix_date(F.lit(span["first"]))).join(days, TARGET_DAY)
-
-    actions, measured = materialize_measured(stack([arrived, earlier]).distinct())
-    hot = has_hot_group(actions, TARGET_DAY, measured["rows"])
-    redone = materialize(combine_effects(step_effects(actions, "reaction_value"), TARGET_DAY, REACTION_ORDER, hot))
-    stored = DAILY_EFFECTS.rows(store, among=redone.select(*TARGET))
-    all_days = stack([redone, None if stored is None else without(stored, redone, TARGET_DAY)])
-    # A target has one row a day, so no group is hot.
-    counters = counters_after(combine_effects(all_days, TARGET, ["day"], hot=False), targets(store))
-    return {ACTIONS: Append(arrived)} | DAILY_EFFECTS.upsert(store, redone) | COUNTERS.upsert(store, counters)
+    seconds = materialize(updated, as_table=True)
+    days = materialize(_rolled_up(store, SECOND_EFFECTS, seconds), as_table=True)
+    counters = counters_after(_rolled_up(store, DAILY_EFFECTS, days), targets(store))
+    return SECOND_EFFECTS.upsert(store, seconds) | DAILY_EFFECTS.upsert(store, days) | COUNTERS.upsert(store, counters)
 
 
 def stream_reaction_state(
@@ -82,6 +90,7 @@ def stream_favorite_counters(
     Because of the stop at zero, a late action can change the effect of all that came after it.
     """
     store = Store(spark, data_dir, store_dir)
-    refuse_after(store, "stream_favorite_counters", COUNTED.table)
-    run_stream(store, "favorite_counters", "reaction_log", feed, partial(_counter_changes, store))
+    refuse_after(store, "stream_favorite_counters", COUNTED.table, HISTORY_OUTCOMES)
+    steps = [partial(step, store) for step in (_counter_changes, _second_effects)]
+    run_stream(store, "favorite_counters", "reaction_log", feed, *steps)
     return COUNTERS.rows(store)

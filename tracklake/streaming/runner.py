@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import stack, without
 from tracklake.operators.ordering import last_per_group
-from tracklake.session import broadcast_if_small, materialize_measured, parallelism, small_frame
+from tracklake.session import broadcast_if_small, materialize_measured, parallelism, set_defaults, small_frame
 from tracklake.sources import files
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
@@ -21,6 +21,12 @@ LOG_IDS = {"reaction_log": "reaction_id", "request_log": "request_id"}
 FED_FILE_ROWS = (25_000, 2_000_000)
 MAX_PARTS = 16
 BUCKETS = 4096
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _BYTES_PER_KEY_COLUMN = 24
 
@@ -40,17 +46,28 @@ class Feed:
     batch_bytes: int = 16 << 30
 
 
-def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callable[[DataFrame], Changes]) -> None:
-    """Commit ``changes_of`` each batch of the log that has arrived.
+def run_stream(
+    store: Store,
+    name: str,
+    log: str,
+    feed: Feed,
+    changes_of: Callable[[DataFrame], Changes],
+    stateful: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Commit ``changes_of`` each batch of the log that has arrived, or of the rows that it updates in ``stateful``.
 
     The batch number is committed with the changes. If the job stops between that commit and Spark's own, Spark
-    offers the batch again, and the number shows that it is done.
+    offers the batch again, and the number shows that it is done; it is then run only to bring the state up to date.
+    State lies in RocksDB, and so need not fit memory, unless the session names another provider.
     """
     folder = f"{store.folder}/_streams/{name}"
     inbox = feed.inbox or _fed_inbox(store, log, f"{folder}/inbox", feed.batches)
+    set_defaults(store.spark, STATE_SETTINGS)
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
-        if store.mark(name) != batch_no:
+        if store.mark(name) == batch_no:
+            batch.write.format("noop").mode("append").save()
+        else:
             store.commit(changes_of(batch), marks={name: batch_no})
 
     if files.total_bytes(store.spark, inbox) > feed.batch_bytes:
@@ -59,11 +76,11 @@ def run_stream(store: Store, name: str, log: str, feed: Feed, changes_of: Callab
         limit = {"maxFilesPerTrigger": max(1, math.ceil(len(_log_files(store, inbox)) / feed.batches))}
     # By default Spark ignores a file that is a week older than the newest it has read.
     reader = store.spark.readStream.options(**limit, maxFileAge="36500d")
-    stream = reader.schema(SCHEMAS[log]).parquet(inbox)
-    writer = stream.writeStream.foreachBatch(commit_batch).option("checkpointLocation", f"{folder}/progress")
+    writer = stateful(reader.schema(SCHEMAS[log]).parquet(inbox)).writeStream.outputMode("update")
+    writer = writer.foreachBatch(commit_batch).option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start().awaitTermination()
     if store.mark(name) is None:
-        store.commit(changes_of(small_frame(store.spark, [], SCHEMAS[log])))
+        store.commit(changes_of(stateful(small_frame(store.spark, [], SCHEMAS[log]))))
 
 
 def _log_files(store: Store, folder: str) -> list[str]:

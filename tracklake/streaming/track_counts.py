@@ -7,10 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.keyed import flag_known, splittable, stack, with_counts, without
-from tracklake.operators.ordering import last_per_group
+from tracklake.operators.keyed import among, flag_known, splittable, stack, with_counts, without
 from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, refuse_after
-from tracklake.plans.changes.playlist_replay import RENAME, checked_requests, playlist_requests, replay
+from tracklake.plans.changes.playlist_replay import (
+    ARGUMENTS,
+    CREATE,
+    DELETE,
+    REMOVE,
+    REPLACE,
+    Replay,
+    checked_requests,
+    replay,
+)
 from tracklake.plans.changes.playlists import APPLIED_REQUESTS
 from tracklake.session import materialize, materialize_measured
 from tracklake.sources.requests import REQUEST_ORDER, of_kind
@@ -21,47 +29,73 @@ from tracklake.streaming.runner import Feed, LiveTable, bucketed, matching, run_
 LINK_STATES = LiveTable("live_link_states", LINK)
 ALBUM_COUNTS = LiveTable("live_album_track_counts", ALBUM)
 PLAYLIST_REQUESTS = "live_playlist_requests"
+VERSIONS = LiveTable("live_playlist_versions", ["request_id", *PLAYLIST])
 PLAYLIST_COUNTS = LiveTable("live_playlist_track_counts", PLAYLIST)
 
 
-def _album_changes(store: Store, batch: DataFrame) -> Changes:
-    """A link is present if its latest usable request is an insertion, so one stored request per link is enough."""
-    inserts = of_kind(batch, "link_insert")
+def _link_states(store: Store, log: DataFrame) -> DataFrame:
+    """A link is ``present`` if its latest usable request is an insertion, so that request is all its state."""
+    requests = of_kind(log, "link_insert", "link_delete").dropna(subset=LINK)
+    inserts = F.col("request_kind") == "link_insert"
     for kind in ("artist", "album", "track"):
-        inserts = inserts.join(store.read(f"{kind}s"), f"{kind}_id", "left_semi")
-    usable = stack([inserts, of_kind(batch, "link_delete").dropna(subset=LINK)]).select(
-        *LINK, F.struct(*REQUEST_ORDER).alias("at"), (F.col("request_kind") == "link_insert").alias("present")
-    )
-    asked = materialize(last_per_group(usable, LINK, ["at"]))
-    initial = store.read("artist_album_track").join(asked, LINK, "left_semi").distinct()
-    latest = flag_known(asked, initial, LINK, "before")
-    stored = LINK_STATES.rows(store, among=asked.select(*LINK))
+        flagged = flag_known(requests, store.read(f"{kind}s"), [f"{kind}_id"], "known")
+        requests = flagged.filter(~inserts | F.col("known")).drop("known")
+    latest = F.max(F.struct(*REQUEST_ORDER, inserts.alias("present")))
+    return requests.groupBy(*LINK).agg(latest["present"].alias("present"))
+
+
+def _album_changes(store: Store, updated: DataFrame) -> Changes:
+    """Only the links that come or go are written, and each moves its album's counter by one."""
+    links = materialize(updated, as_table=True)
+    links = flag_known(links, among(store.read("artist_album_track"), links, LINK).distinct(), LINK, "before")
+    stored = LINK_STATES.rows(store, among=links.select(*LINK))
     if stored is not None:
-        latest = (
-            latest.join(stored.select(*LINK, F.struct("at", "present").alias("stored")), LINK, "left")
-            .filter(F.col("stored").isNull() | (F.col("at") > F.col("stored.at")))
-            .withColumn("before", F.coalesce("stored.present", "before"))
-        )
-    latest = materialize(latest)
-
-    gains = latest.groupBy(*ALBUM).agg((F.count_if("present") - F.count_if("before")).alias("gain"))
+        links = links.join(stored.withColumnRenamed("present", "stored"), LINK, "left")
+        links = links.withColumn("before", F.coalesce("stored", "before"))
+    moved = materialize(links.filter("present != before").select(*LINK, "present"), as_table=True)
+    gains = moved.groupBy(*ALBUM).agg(F.sum(F.when(F.col("present"), 1).otherwise(-1)).alias("gain"))
     counts = ALBUM_COUNTS.rows(store, among=gains.select(*ALBUM)).join(gains, ALBUM)
-    updated = counts.withColumn("final_count", F.col("final_count") + F.col("gain")).drop("gain")
-    return LINK_STATES.upsert(store, latest.select(*LINK, "at", "present")) | ALBUM_COUNTS.upsert(store, updated)
+    counts = counts.withColumn("final_count", F.col("final_count") + F.col("gain")).drop("gain")
+    return LINK_STATES.upsert(store, moved) | ALBUM_COUNTS.upsert(store, counts)
 
 
-def _playlist_changes(store: Store, batch: DataFrame) -> Changes:
-    """A late request can undo any later one, so the playlists that a batch names are replayed from their start."""
-    arrived = history = playlist_requests(batch.filter(F.col("request_kind") != RENAME).dropna(subset=PLAYLIST))
-    named = splittable(arrived.select(*PLAYLIST).distinct(), PLAYLIST)
+def _new_playlist_requests(log: DataFrame) -> DataFrame:
+    """The state is the ids seen, so a copy starts no replay however long after its original it comes."""
+    requests = of_kind(log, CREATE, REPLACE, REMOVE, DELETE).dropna(subset=PLAYLIST)
+    return requests.select(*REQUEST_ORDER, "request_kind", *ARGUMENTS).dropDuplicates(["request_id"])
+
+
+def replay_from_last_version(store: Store, arrived: DataFrame) -> Replay:
+    """A late request can undo any later one, but no earlier one.
+
+    So a playlist is replayed from the last creation or replacement that was accepted before its earliest new request.
+    That *version* says all there is to know about the playlist at its time, and stands in as its creation.
+    """
+    at, playlists = F.struct(*REQUEST_ORDER), store.read("playlists")
+    checked = checked_requests(arrived, store)
     if store.has(PLAYLIST_REQUESTS):
-        history = stack([arrived, matching(store.read(PLAYLIST_REQUESTS), named, "playlist_id")]).distinct()
-    checked, measured = materialize_measured(checked_requests(history, store))
-    outcome = replay(checked, measured["rows"], store.read("playlists"), store.read("playlist_tracks"))
+        named = splittable(arrived.groupBy(*PLAYLIST).agg(F.min(at).alias("earliest")), PLAYLIST)
+        standing = VERSIONS.rows(store, among=named.select(*PLAYLIST)).join(named, PLAYLIST)
+        standing = standing.filter(F.col("accepted") & (at < F.col("earliest")))
+        restarts = materialize(standing.groupBy(*PLAYLIST).agg(F.max(at).alias("restart")), as_table=True)
+        history = stack([arrived, matching(store.read(PLAYLIST_REQUESTS), named.select(*PLAYLIST), "playlist_id")])
+        tails = history.join(restarts, PLAYLIST, "left").filter(F.col("restart").isNull() | (at >= F.col("restart")))
+        kind = F.when(at == F.col("restart"), CREATE).otherwise(F.col("request_kind"))
+        checked = checked_requests(tails, store).withColumn("request_kind", kind)
+        playlists = without(playlists, restarts, PLAYLIST)
+    checked, measured = materialize_measured(checked)
+    return replay(checked, measured["rows"], playlists, store.read("playlist_tracks"))
+
+
+def _playlist_changes(store: Store, batch: DataFrame) -> Changes:
+    arrived = materialize(batch, as_table=True)
+    outcome = replay_from_last_version(store, arrived)
     counts = with_counts(outcome.playlists.select(*PLAYLIST), outcome.entries, PLAYLIST, "track_count")
-    gone = without(named, outcome.playlists, PLAYLIST)
-    kept = Append(bucketed(arrived, "playlist_id"))
-    return {PLAYLIST_REQUESTS: kept} | PLAYLIST_COUNTS.upsert(store, counts, deleted=gone)
+    gone = without(arrived.select(*PLAYLIST).distinct(), outcome.playlists, PLAYLIST)
+    accepted = (F.col("decision") == "accepted").alias("accepted")
+    versions = of_kind(outcome.steps.filter("step > 0"), CREATE, REPLACE).select(*PLAYLIST, *REQUEST_ORDER, accepted)
+    kept = {PLAYLIST_REQUESTS: Append(bucketed(arrived, "playlist_id"))}
+    return kept | VERSIONS.upsert(store, versions) | PLAYLIST_COUNTS.upsert(store, counts, deleted=gone)
 
 
 def _start_with(store: Store, table: LiveTable, rows: DataFrame) -> None:
@@ -78,7 +112,8 @@ def stream_album_track_counts(
     links = store.read("artist_album_track").distinct()
     counts = with_counts(store.read("albums").select(*ALBUM), links, ALBUM, "start_count")
     _start_with(store, ALBUM_COUNTS, counts.withColumn("final_count", F.col("start_count")))
-    run_stream(store, "album_track_counts", "request_log", feed, partial(_album_changes, store))
+    steps = [partial(step, store) for step in (_album_changes, _link_states)]
+    run_stream(store, "album_track_counts", "request_log", feed, *steps)
     return ALBUM_COUNTS.rows(store)
 
 
@@ -90,5 +125,6 @@ def stream_playlist_track_counts(
     refuse_after(store, "stream_playlist_track_counts", APPLIED_REQUESTS.table, ALL_REQUEST_DECISIONS)
     playlists = store.read("playlists").select(*PLAYLIST)
     _start_with(store, PLAYLIST_COUNTS, with_counts(playlists, store.read("playlist_tracks"), PLAYLIST, "track_count"))
-    run_stream(store, "playlist_track_counts", "request_log", feed, partial(_playlist_changes, store))
+    changes_of = partial(_playlist_changes, store)
+    run_stream(store, "playlist_track_counts", "request_log", feed, changes_of, _new_playlist_requests)
     return PLAYLIST_COUNTS.rows(store)
