@@ -114,7 +114,7 @@ def test_all_requests_leave_the_same_tables_however_they_arrive(spark, odd_dir,
     store = in_instalments(spark, "apply_requests", tables, "request_log", [punctual[:300], punctual[300:]], tmp_path)
     assert_tables_after(punctual)
 
-    tables |= {"request_log": log, "reaction_log": dicts(store.read("reaction_log"))}
+    tables |= {"request_log": log}
     deliver(spark, store.data_dir, store.folder, "request_log", log)
     decisions = dicts(jobs.apply_requests(spark, store.data_dir, store.folder))
     assert_tables_after(log)
@@ -125,6 +125,47 @@ def test_all_requests_leave_the_same_tables_however_they_arrive(spark, odd_dir,
     assert store.read("rejected_requests").dropna().count() == sum(not row["accepted"] for row in decisions)
 
 
+def test_a_late_promotion_brings_a_deleted_user_back_with_their_reactions(spark, tmp_path, store_dir):
+    deletion = request(1, 5, "user_delete", user_id=1)
+    promotion = request(2, 2, "role_set", user_id=1, user_role="admin")
+    data_dir = small_platform(tmp_path / "data", reaction_log=[reaction(1, 1, "like", True)], request_log=[deletion])
+    jobs.apply_requests(spark, data_dir, store_dir)
+    assert Store(spark, data_dir, store_dir).read("reaction_log").isEmpty()
+    deliver(spark, data_dir, store_dir, "reaction_log", [reaction(2, 6, "like", False)])
+    deliver(spark, data_dir, store_dir, "request_log", [promotion])
+    assert tuples(jobs.apply_requests(spark, data_dir, store_dir), "request_id", "accepted") == [(1, False), (2, True)]
+    assert tuples(Store(spark, data_dir, store_dir).read("reaction_log"), "reaction_id") == [(1,), (2,)]
+
+
+def test_requests_that_come_too_late_for_their_place_are_reported(spark, tmp_path, store_dir, caplog):
+    data_dir = small_platform(tmp_path / "data", request_log=[request(1, 5, "ban", user_id=1)])
+    jobs.apply_requests(spark, data_dir, store_dir)
+    jobs.backfill_playlist_positions(spark, data_dir, store_dir)
+    deliver(spark, data_dir, store_dir, "request_log", [request(2, 2, "unban", user_id=1)])
+    jobs.apply_requests(spark, data_dir, store_dir)
+    assert "1 requests are applied after later ones" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def after_all_requests(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("requests")
+    folders = small_platform(folder / "data"), str(folder / "store")
+    jobs.apply_requests(spark, *folders)
+    return folders
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["erase_users", "erase_tracks", "erase_playlists", "upsert_favorites", "merge_profile_patches", "quiz_history"],
+)
+def test_a_single_request_job_and_the_one_for_all_exclude_each_other(spark, after_all_requests, store_dir, name):
+    data_dir, _ = after_all_requests
+    getattr(jobs, name)(spark, data_dir, store_dir)
+    for job, folders in [(getattr(jobs, name), after_all_requests), (jobs.apply_requests, (data_dir, store_dir))]:
+        with pytest.raises(ValueError, match="a second time"):
+            job(spark, *folders)
+
+
 def test_ranks_that_come_first_do_not_block_the_features(spark, sample_dir, store_dir):
     ranks = jobs.upsert_song_ranks(spark, sample_dir, store_dir).filter("outcome = 'inserted'").drop("outcome")
     loaded = tuples(jobs.load_audio_features(spark, sample_dir, store_dir))

@@ -11,6 +11,7 @@ from tracklake.operators.ordering import has_hot_group, last_per_group, max_befo
 from tracklake.plans.catalog.relations import FAVORITE_LISTS
 from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, Ledger, refuse_after, replacing
 from tracklake.session import materialize, materialize_measured
+from tracklake.sources.layouts import Rewrite, upsert
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import USER
 from tracklake.sources.store import Store
@@ -90,9 +91,10 @@ def upsert_favorites(spark: SparkSession, data_dir: str, store_dir: str | None =
     Saves of unknown users go to ``rejected_favorite_saves``.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "upsert_favorites", ALL_REQUEST_DECISIONS)
     accounts = store.read("accounts")
     saves = materialize(distinct_requests(store.read("request_log"), ["favorites_save"], [*USER, *SAVED_IDS]))
-    merged = update_columns(accounts, latest_saves(saves), USER)
+    merged = upsert(latest_saves(saves), "user_id")
     store.commit({"accounts": merged, "rejected_favorite_saves": without(saves, accounts, USER)})
     return with_counts(store.read("accounts"), saves, USER, "saves").select(*USER, "saves", *FAVORITE_LISTS)
 
@@ -104,14 +106,13 @@ def merge_profile_patches(spark: SparkSession, data_dir: str, store_dir: str | N
     administrator. Patches that are not allowed or change no field go to ``rejected_profile_patches``.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "merge_profile_patches", ALL_REQUEST_DECISIONS)
     accounts = store.read("accounts")
     requests = distinct_requests(store.read("request_log"), ["profile_patch"], [*USER, "requester_id", "patch"])
     judged = materialize(judge_patches(with_target(with_requester(requests, accounts), accounts)))
-    merged = patched(accounts, judged)
-    store.commit(
-        {"accounts": merged.select(*accounts.columns), "rejected_profile_patches": judged.dropna(subset="reason")}
-    )
-    return merged.select(*USER, "user_age", "patches_applied", *PATCH_FIELDS[1:])
+    merged = Rewrite(judged.filter("reason IS NULL").select(*USER), lambda rows: patched(rows, judged)[rows.columns])
+    store.commit({"accounts": merged, "rejected_profile_patches": judged.dropna(subset="reason")})
+    return patched(accounts, judged).select(*USER, "user_age", "patches_applied", *PATCH_FIELDS[1:])
 
 
 def decide_moderation(requests: DataFrame, accounts: DataFrame, *kept: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tracklake.functions.lists import collect_in_order, id_list, id_list_text
 from tracklake.operators.keyed import among, flag_known, row_counts, update_columns, with_counts, without
 from tracklake.plans.catalog.relations import has_favorites, is_liked_list
 from tracklake.plans.changes.accounts import MODERATED
+from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, refuse_after
 from tracklake.plans.changes.playlists import playlist_changes
 from tracklake.plans.changes.quizzes import QUIZ
 from tracklake.plans.changes.track_lists import IN_FAVORITE_LISTS, IN_LIKED_LISTS
@@ -83,6 +84,7 @@ def erase_users(spark: SparkSession, data_dir: str, store_dir: str | None = None
     Their playlists stay, without an owner.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "erase_users", ALL_REQUEST_DECISIONS)
     playlists, log = store.read("playlists"), store.read("reaction_log")
     closed = _requested(store, "account_close", "accounts", USER)
     erased = materialize(closed.select(*USER, has_favorites().alias("had_favorites")))
@@ -103,6 +105,7 @@ def erase_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     Albums, artists and playlists stay even if they end up empty; reactions and favourite lists are left alone.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "erase_tracks", ALL_REQUEST_DECISIONS)
     erased = materialize(_requested(store, "track_delete", "tracks", TRACK).select(*TRACK))
     counted, tracks = erased, as_lookup(erased)
     for name, table in {"links": "artist_album_track", "entries": "playlist_tracks", "audio": "track_audio"}.items():
@@ -125,6 +128,7 @@ def erase_playlists(spark: SparkSession, data_dir: str, store_dir: str | None =
     Deleting a liked list also clears its owner's reactions to its tracks, and takes them off the favourite list.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "erase_playlists", ALL_REQUEST_DECISIONS)
     accounts, entries, log = store.read("accounts"), store.read("playlist_tracks"), store.read("reaction_log")
     requested = _requested(store, "playlist_delete", "playlists", PLAYLIST)
     erased = materialize(requested.select(*PLAYLIST, *USER, is_liked_list().alias("is_liked_list")))

@@ -9,6 +9,7 @@ from tracklake.functions.text import empty_to_null
 from tracklake.operators.keyed import flag_known, splittable
 from tracklake.operators.ordering import last_per_group, number_rows
 from tracklake.plans.catalog.relations import artist_names_by
+from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, refuse_after
 from tracklake.session import materialize
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.store import Store
@@ -90,6 +91,7 @@ def quiz_history(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     ``rejected_quiz_requests``.
     """
     store = Store(spark, data_dir, store_dir)
+    refuse_after(store, "quiz_history", ALL_REQUEST_DECISIONS)
     decided = materialize(decide_quiz_requests(store))
     scores = last_per_group(_remaining(decided, "score"), QUIZ, REQUEST_ORDER).select(*QUIZ, "score")
     quizzes = _remaining(decided, "create").drop("score").join(scores, QUIZ, "left").select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,24 @@ from tracklake.operators.ordering import serial_numbers
 from tracklake.plans.changes import request_replay as replaying
 from tracklake.plans.changes.accounts import MODERATED
 from tracklake.plans.changes.erasure import REACTION_TABLES, TRACK_TABLES, USER_TABLES
-from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, refuse_after
+from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, HISTORY_OUTCOMES, refuse_after
 from tracklake.plans.changes.playlists import APPLIED_REQUESTS
+from tracklake.plans.changes.reactions import STATE_KEY
 from tracklake.session import in_parallel
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import ALBUM, TRACK, USER
 from tracklake.sources.store import Changes, Store
 
+log = logging.getLogger(__name__)
+
+# The tables that show that one of the jobs for single kinds of request has run.
+SINGLE_REQUEST_JOBS = [
+    APPLIED_REQUESTS.table,
+    MODERATED.table,
+    *[f"rejected_{kind}" for kind in ("favorite_saves", "profile_patches", "quiz_requests")],
+    *[f"erase_{kind}_removed" for kind in ("users", "tracks", "playlists")],
+]
+
 _MARK = "apply_requests"
 # The tables that a replay takes from its starting point and writes anew.
 _REPLAYED = [*TRACK_TABLES, "accounts", "playlists", "quizzes"]
@@ -33,52 +45,65 @@ def apply_requests(spark: SparkSession, data_dir: str, store_dir: str | None = N
     ``track_count`` and albums a ``link_count``.
 
     A rerun applies only new requests. If one is older than those applied, the replay goes back to where it began,
-    unless another job has changed its tables since or their old folders are purged. Erased reactions stay erased.
+    erased reactions included. If another job has changed its tables since, or their old folders are purged, it cannot;
+    such requests are then applied out of order, with a warning.
     """
     store = Store(spark, data_dir, store_dir)
-    refuse_after(store, "apply_requests", APPLIED_REQUESTS.table, MODERATED.table)
-    log = distinct_requests(store.read("request_log"), replaying.KINDS, replaying.ARGUMENTS)
-    start = _starting_point(store, log)
-    if start is not None:
-        pending = without(log, start.find(ALL_REQUEST_DECISIONS), ["request_id"])
-        versions = {"first": _unbroken_since(store), "last": store.version + 1}
-        store.commit(_changes(serial_numbers(pending, REQUEST_ORDER, "step"), start, store), marks={_MARK: versions})
+    refuse_after(store, "apply_requests", *SINGLE_REQUEST_JOBS, HISTORY_OUTCOMES)
+    requests = distinct_requests(store.read("request_log"), replaying.KINDS, replaying.ARGUMENTS)
+    if not store.has(ALL_REQUEST_DECISIONS) or not _pending(requests, store).isEmpty():
+        runs = _undoable_runs(store)
+        start = store.at(runs[0] - 1) if runs and _late_count(requests, store) else store
+        if late := _late_count(requests, start):
+            log.warning("%d requests are applied after later ones, whose effects can no longer be undone.", late)
+        pending = serial_numbers(_pending(requests, start), REQUEST_ORDER, "step")
+        users = _user_tables(store, undone=[] if start is store else runs)
+        store.commit(_changes(pending, start, store, users), marks={_MARK: [*runs, store.version + 1]})
     accepted = F.col("reason").isNull().alias("accepted")
     return store.read(ALL_REQUEST_DECISIONS).select("request_id", "request_kind", accepted)
 
 
-def _unbroken_since(store: Store) -> int:
-    """The earliest version since which only this job has changed the replayed tables."""
-    versions = store.mark(_MARK)
-    if versions is None:
-        return store.version
-    first, last = store.at(versions["first"]), store.at(versions["last"])
+def _pending(requests: DataFrame, store: Store) -> DataFrame:
+    return without(requests, store.find(ALL_REQUEST_DECISIONS), ["request_id"])
+
+
+def _late_count(requests: DataFrame, store: Store) -> int:
+    """How many pending requests are older than one that is applied."""
+    at, decided = F.struct(*REQUEST_ORDER), store.find(ALL_REQUEST_DECISIONS)
+    return 0 if decided is None else _pending(requests, store).filter(at < decided.agg(F.max(at)).scalar()).count()
+
+
+def _undoable_runs(store: Store) -> list[int]:
+    """The versions that this job has committed since another last changed the replayed tables, if none is purged."""
+    runs = store.mark(_MARK)
+    if not runs:
+        return []
+    first, last = store.at(runs[0] - 1), store.at(runs[-1])
     untouched = all(store.locations(name) == last.locations(name) and first.is_intact(name) for name in _REPLAYED)
-    return first.version if untouched else store.version
+    around = [store.at(version) for run in runs for version in (run - 1, run)]
+    return runs if untouched and all(own.is_intact(name) for own in around for name in USER_TABLES) else []
 
 
-def _starting_point(store: Store, log: DataFrame) -> Store | None:
-    """The tables to replay on, or None if there is nothing to do."""
-    decided = store.find(ALL_REQUEST_DECISIONS)
-    if decided is None:
-        return store
-    at = F.struct(*REQUEST_ORDER)
-    earliest = without(log, decided, ["request_id"]).agg(F.min(at)).first()[0]
-    if earliest is None:
-        return None
-    latest = decided.agg(F.max(at)).first()[0]
-    return store.at(_unbroken_since(store)) if latest is not None and earliest < latest else store
+def _user_tables(store: Store, undone: list[int]) -> Changes:
+    """The tables about users, with the rows that the ``undone`` runs erased, and those that came since."""
+    tables = {name: store.read(name) for name in USER_TABLES if name not in _REPLAYED and store.has(name)}
+    for name, current in tables.items():
+        keys, erased = STATE_KEY if name in REACTION_TABLES else USER, None
+        for before, after in [(store.at(run - 1), store.at(run)) for run in undone]:
+            if before.has(name):
+                erased = without(stack([erased, before.read(name).dropna(subset=keys)]), after.read(name), keys)
+        tables[name] = stack([current, erased])
+    return tables
 
 
-def _changes(requests: DataFrame, start: Store, current: Store) -> Changes:
+def _changes(requests: DataFrame, start: Store, current: Store, users: Changes) -> Changes:
     timeline = replaying.timeline(requests, start)
     parts = [replaying.replay_playlists, replaying.replay_links, replaying.replay_quizzes, replaying.replay_accounts]
     replayed = in_parallel(start.spark, [partial(part, timeline, start) for part in parts])
     (playlists, cleared), links, quizzes, accounts = replayed
 
     tables = {name: start.read(name) for name in TRACK_TABLES if start.has(name)}
-    tables |= {name: current.read(name) for name in USER_TABLES if current.has(name)}
-    tables |= playlists.changes | links.changes | quizzes.changes
+    tables |= users | playlists.changes | links.changes | quizzes.changes
     tables["accounts"] = replaying.without_cleared_favorites(accounts.changes["accounts"], cleared, timeline)
     targets = cleared.selectExpr(*USER, "'track' AS target_type", "track_id AS target_id")
     for names, gone in [
