@@ -29,18 +29,18 @@ def _list_events(valid: DataFrame) -> DataFrame:
     )
 
 
-def surviving_entries(stored: DataFrame, events: DataFrame) -> DataFrame:
+def surviving_entries(stored: DataFrame, events: DataFrame, order: list[str] = REACTION_ORDER) -> DataFrame:
     """What is left of users' lists after the events: stored entries at their ``track_position``, or ``added`` ones.
 
     A stored entry counts as added before all events. An addition lasts if no removal of its track follows, and of
     the likes that last only the first had an effect, unless the track was there all along.
     """
     history = stack([events, stored.withColumn("adds", F.lit(True))])
-    traced = running(history, USER_TRACK, descending(REACTION_ORDER), {"removed": max_before(~F.col("adds"))})
+    traced = running(history, USER_TRACK, descending(order), {"removed": max_before(~F.col("adds"))})
     return (
         traced.filter(F.col("adds") & ~F.col("removed").eqNullSafe(True))
         .groupBy(*USER_TRACK)
-        .agg(F.collect_list("track_position").alias("positions"), F.min(F.struct(*REACTION_ORDER)).alias("added"))
+        .agg(F.collect_list("track_position").alias("positions"), F.min(F.struct(*order)).alias("added"))
         .select(*USER_TRACK, F.explode_outer("positions").alias("track_position"), "added")
     )
 
