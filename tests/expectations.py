@@ -1,5 +1,6 @@
 """How each job's result is checked: against its SQL, against its plain Python version, or by its laws."""
 
+import re
 from collections import defaultdict
 from functools import cache
 from pathlib import Path
@@ -7,26 +8,31 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-import tracklake.plans
-from tests.plain import catalog, changes, ingest, recommend, requests, statistics
-from tests.plain.reading import by_id
+import tracklake
+from tests.plain import catalog, changes, history, ingest, recommend, requests, statistics
+from tests.plain.reading import by_id, data_rows, integer
 from tests.snapshots import assert_same_rows, read_snapshot, run_sql
 
-SQL = {path.stem: path.read_text(encoding="utf-8") for path in Path(tracklake.plans.__file__).parent.rglob("*.sql")}
-AREAS = (ingest, catalog, statistics, changes, requests, recommend)
+SQL = {
+    path.stem: path.read_text(encoding="utf-8")
+    for package in ("plans", "streaming")
+    for path in Path(tracklake.__file__).with_name(package).rglob("*.sql")
+}
+AREAS = (ingest, catalog, statistics, changes, requests, history, recommend)
 LAWS = {}
 
 _tables = cache(read_snapshot)
 
 
 def check_result(job_name, rows, data_dir):
+    plain_versions = [getattr(area, job_name) for area in AREAS if hasattr(area, job_name)]
+    assert job_name in SQL or job_name in LAWS or plain_versions
     if job_name in SQL:
         assert_same_rows(rows, run_sql(data_dir, SQL[job_name]))
-    elif job_name in LAWS:
+    if job_name in LAWS:
         LAWS[job_name](rows, _tables(data_dir))
-    else:
-        area = next(area for area in AREAS if hasattr(area, job_name))
-        assert_same_rows(rows, getattr(area, job_name)(_tables(data_dir)))
+    elif plain_versions:
+        assert_same_rows(rows, plain_versions[0](_tables(data_dir)))
 
 
 def law(check):
@@ -107,13 +113,15 @@ def audio_clusters(rows, tables):
             assert members[0][f"mean_{name}"] == pytest.approx(np.mean(_column(members, name)))
 
 
-@law
-def nearest_tracks_by_audio_approx(rows, tables):
-    space, found, right = recommend.audio_space(tables), _grouped(rows, "track_id", "place"), 0
-    for key, vector in space.vectors.items():
-        distances = {other: 1 - cosine for _, other, cosine in space.nearest(vector, [key], len(space.vectors))}
+def assert_nearly_nearest(rows, space, key_name="track_id"):
+    """Every vector has five other neighbours in order, at their true distance, and nine in ten are truly nearest."""
+    found, right = _grouped(rows, key_name, "place"), 0
+    for key in found:
+        others = space.nearest(space.vectors[key], [key], len(space.vectors))
+        distances = {other: 1 - cosine for _, other, cosine in others}
         nearest = sorted(distances.values())[:5]
         assert _column(found[key], "place") == list(range(1, len(nearest) + 1))
+        assert _column(found[key], "distance") == sorted(_column(found[key], "distance"))
         assert len(set(_column(found[key], "neighbor_id"))) == len(nearest)
         for row in found[key]:
             assert row["distance"] == pytest.approx(distances[row["neighbor_id"]], abs=5.1e-5)
@@ -121,6 +129,74 @@ def nearest_tracks_by_audio_approx(rows, tables):
     assert right >= 0.9 * len(rows)
 
 
+def _assert_all_are_answered(rows, space, key_name="track_id"):
+    assert set(_column(rows, key_name)) == (set(space.vectors) if len(space.vectors) > 1 else set())
+
+
+@law
+def nearest_tracks_by_audio_approx(rows, tables):
+    _assert_all_are_answered(rows, recommend.audio_space(tables))
+    assert_nearly_nearest(rows, recommend.audio_space(tables))
+
+
+@law
+def update_audio_neighbors(rows, tables):
+    space = recommend.audio_space(tables | {"track_audio": list(ingest.upsert_audio_vectors(tables))})
+    set_by = {integer(row["track_id"]): row["delivery_id"] for row in data_rows(tables, "audio_analysis.csv")}
+    assert all(row["delivery_id"] == set_by.get(row["track_id"]) for row in rows)
+    _assert_all_are_answered(rows, space)
+    for delivered in (False, True):
+        assert_nearly_nearest([row for row in rows if (row["track_id"] in set_by) == delivered], space)
+
+
+def assert_leading_coordinates(coordinates, matrix):
+    """Each coordinate is about as long as its singular value, and together they hold nearly all that they could."""
+    size = coordinates.shape[1]
+    best = np.pad(np.linalg.svd(matrix, compute_uv=False), (0, size))[:size]
+    assert (np.abs(np.linalg.norm(coordinates, axis=0) - best) <= 0.1 * best + 1e-4).all()
+    assert 0.95 * (best**2).sum() <= (coordinates**2).sum() <= (best**2).sum() + 1e-9
+
+
+def _artist_rows(tables, artists):
+    """The part of the TF-IDF rows of ``artists`` that lies in the span of the catalogue's."""
+    learned, texts = ([recommend.profile_text(row) for row in own] for own in (tables["artists"], artists))
+    basis = recommend.tf_idf_rows(learned, learned)
+    return recommend.tf_idf_rows(learned, texts) @ np.linalg.pinv(basis, 1e-9) @ basis
+
+
+def _assert_embedded(rows, tables, artists):
+    """For catalogues of no more artists than there are axes, where the space keeps all inner products."""
+    artists = by_id(artists, "artist_id")
+    assert sorted(_column(rows, "artist_id")) == sorted(artists)
+    artists = [artists[row["artist_id"]] for row in rows]
+    texts, vectors = list(map(recommend.profile_text, artists)), {}
+    assert _column(rows, "word_count") == [len(recommend.letter_words(text)) for text in texts]
+    assert all(vectors.setdefault(text, row["embedding"]) == row["embedding"] for text, row in zip(texts, rows))
+    coordinates, matrix = np.array(_column(rows, "embedding")).reshape(len(rows), 384), _artist_rows(tables, artists)
+    assert np.allclose(coordinates @ coordinates.T, matrix @ matrix.T, atol=1e-8)
+    return coordinates, matrix
+
+
+@law
+def learn_artist_embeddings(rows, tables):
+    assert_leading_coordinates(*_assert_embedded(rows, tables, tables["artists"]))
+
+
+@law
+def embed_new_artists(rows, tables):
+    _assert_embedded(rows, tables, list(ingest.load_artists(tables)))
+
+
+@law
+def similar_artists_by_meaning(rows, tables):
+    texts = list(map(recommend.profile_text, tables["artists"]))
+    vectors = zip(_column(tables["artists"], "artist_id"), recommend.tf_idf_rows(texts, texts))
+    space = recommend.Space({key: vector for key, vector in vectors if vector.any()})
+    rows = [row | {"neighbor_id": row["similar_artist_id"], "distance": 1 - row["similarity"]} for row in rows]
+    _assert_all_are_answered(rows, space, "artist_id")
+    assert_nearly_nearest(rows, space, "artist_id")
+
+
 @law
 def personal_quizzes(rows, tables):
     quizzes, tiers = _grouped(rows, "request_id", "slot"), recommend.quiz_tiers(tables)
@@ -163,3 +239,14 @@ def tag_album_keywords(rows, tables):
         assert [] not in (row["keynames"], row["keynouns"])
         assert all(word in text for name in row["keynames"] or [] for word in name.split())
         assert all(noun in text.lower() for noun in row["keynouns"] or [])
+
+
+@law
+def learn_album_tagger(rows, tables):
+    tagged = _grouped(rows, "album_id", "position")
+    for album in tables["albums"]:
+        prose = re.sub(r"<[^<>]*>|&#?\w+;", " ", album["album_information"] or "", flags=re.ASCII)
+        words = " ".join(_column(tagged[album["album_id"]], "word"))
+        assert recommend.letter_words(words) == recommend.letter_words(prose)
+    assert set(_column(rows, "tag")) <= {"name", "noun", "other"}
+    assert all(row["tag"] == "other" for row in rows if row["word"].lower() in ("the", "with", "they"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import regex
 
 from tests.plain.changes import artist_names, entries_by_playlist, reaction_state
 from tests.plain.reading import by_id, data_rows, ids, integer, items, keywords, number, requests, titles
@@ -122,6 +123,19 @@ def similar_artists_from_text(tables):
     return _artist_rows(tables, space.near_each(5))
 
 
+def letter_words(text):
+    return [word.lower() for word in regex.findall(r"\p{L}+", text or "")]
+
+
+def tf_idf_rows(learned, texts):
+    """The unit rows of ``texts`` over the words of the ``learned`` texts, which come in sorted order."""
+    holders = Counter(word for text in learned for word in set(letter_words(text)))
+    rarities = {word: math.log(1 + len(learned) / holders[word]) for word in sorted(holders)}
+    bags = [Counter(letter_words(text)) for text in texts]
+    rows = [_unit([bag[word] * rarity for word, rarity in rarities.items()]) for bag in bags]
+    return np.array(rows).reshape(len(texts), len(rarities))
+
+
 def recommend_artists_for_users(tables):
     artists, space = by_id(tables["artists"], "artist_id"), _artist_space(tables)
     for row in tables["accounts"]:

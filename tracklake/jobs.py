@@ -1,6 +1,13 @@
 """Every job under one roof. Each is called as ``job(spark, data_dir, store_dir=None)`` and returns a DataFrame."""
 
-from tracklake.plans.catalog.enrichment import embed_missing_artists, extract_album_keywords, tag_album_keywords
+from tracklake.plans.catalog.artist_space import embed_new_artists, learn_artist_embeddings
+from tracklake.plans.catalog.buckets import bucket_catalog
+from tracklake.plans.catalog.enrichment import (
+    embed_missing_artists,
+    extract_album_keywords,
+    learn_album_tagger,
+    tag_album_keywords,
+)
 from tracklake.plans.catalog.genres import genre_tree_rollup, genres_in_use
 from tracklake.plans.catalog.libraries import (
     disliked_tracks,
@@ -23,6 +30,7 @@ from tracklake.plans.catalog.views import (
 )
 from tracklake.plans.changes.accounts import merge_profile_patches, moderate_accounts, upsert_favorites
 from tracklake.plans.changes.erasure import erase_playlists, erase_tracks, erase_users
+from tracklake.plans.changes.history import replay_platform_history
 from tracklake.plans.changes.playlists import apply_playlist_requests
 from tracklake.plans.changes.quizzes import quiz_history, quiz_track_sheets
 from tracklake.plans.changes.reaction_batch import apply_reactions
@@ -65,7 +73,13 @@ from tracklake.plans.ingest.receiving import receive_delivery
 from tracklake.plans.ingest.update import update_catalog
 from tracklake.plans.ingest.user_loads import load_listener_panel, load_survey_preferences, load_survey_users
 from tracklake.plans.recommend.albums import related_albums
-from tracklake.plans.recommend.artists import recommend_artists_for_users, similar_artists, similar_artists_from_text
+from tracklake.plans.recommend.artists import (
+    recommend_artists_for_users,
+    similar_artists,
+    similar_artists_by_meaning,
+    similar_artists_from_text,
+)
+from tracklake.plans.recommend.audio_graph import update_audio_neighbors
 from tracklake.plans.recommend.listeners import nearest_listener_tracks
 from tracklake.plans.recommend.playlists import auto_playlists
 from tracklake.plans.recommend.popular import top_titles_by_listed_genre, top_titles_by_main_genre
@@ -113,6 +127,7 @@ __all__ = [
     "audit_references",
     "auto_playlists",
     "backfill_playlist_positions",
+    "bucket_catalog",
     "clean_albums",
     "clean_all_extracts",
     "clean_artists",
@@ -128,6 +143,7 @@ __all__ = [
     "duration_listens_correspondence",
     "duration_listens_crosstab",
     "embed_missing_artists",
+    "embed_new_artists",
     "erase_playlists",
     "erase_tracks",
     "erase_users",
@@ -138,6 +154,8 @@ __all__ = [
     "genre_track_lists",
     "genre_tree_rollup",
     "genres_in_use",
+    "learn_album_tagger",
+    "learn_artist_embeddings",
     "liked_playlists",
     "load_albums",
     "load_artists",
@@ -176,11 +194,13 @@ __all__ = [
     "recount_album_tracks",
     "reexport_raw_tracks",
     "related_albums",
+    "replay_platform_history",
     "resolve_favorites",
     "search_albums",
     "search_tracks",
     "search_tracks_with_vectors",
     "similar_artists",
+    "similar_artists_by_meaning",
     "similar_artists_from_text",
     "similar_tracks",
     "statistics_report",
@@ -195,6 +215,7 @@ __all__ = [
     "track_details",
     "track_feature_vectors",
     "track_features",
+    "update_audio_neighbors",
     "update_catalog",
     "upsert_artist_scores",
     "upsert_audio_vectors",
