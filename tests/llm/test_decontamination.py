@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -103,26 +104,58 @@ def test_leaks_are_located_in_one_shard_and_in_several(spark, rule):
     ]
     texts = [f"Süße Grüße: {leak}. Bye" for leak in leaks] + ["Which river runs by the new mill in spring", "too short"]
     found = tuples(find_leaks(documents(spark, enumerate(texts)), documents(spark, items, ITEMS), rule))
-    assert [(key, item, texts[key][start:end], edits) for key, item, start, end, edits in found] == [
-        *[(key, item, leaks[key], edits) for key, edits in enumerate([0, 0, 2]) for item in (1, 2)],
-        (3, 3, leaks[3], 0),
+    assert [(key, item, texts[key][start:end], *rest) for key, item, start, end, *rest in found] == [
+        *[(key, item, leaks[key], edits, False) for key, edits in enumerate([0, 0, 2]) for item in (1, 2)],
+        (3, 3, leaks[3], 0, False),
+        (5, 4, "too short", 0, True),
     ]
 
 
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(index_bytes=10_000)])
-def test_short_items_are_found_word_for_word_and_trivial_ones_are_counted(spark, caplog, rule):
+def test_every_item_with_a_word_is_found_within_its_edits_and_short_ones_are_told_apart(spark, rule):
     # All items and texts are made up for this test.
-    items = ["Who built the old mill in Zorn?", "Quasimillwright", QUESTION, "Yes", "?!", None]
+    items = ["Who built the old mill in Zorn?", "Quasimillwright", QUESTION, "Yes", "?!", None, "What is 17 * 23?"]
     texts = [
         "So: WHO built the old mill, in Zorn",
         "Who built the new mill in Zorn? Yes",
         "a quasimillwright, a quasimillwright",
         "quasimillwrights who built the",
         f"old mill in Zorn {QUESTION}",
+        "So what is 17*23",
     ]
     docs, benchmark = documents(spark, enumerate(texts)).coalesce(1), documents(spark, enumerate(items), ITEMS)
-    assert tuples(find_leaks(docs, benchmark, rule)) == [(0, 0, 4, 35, 0), (2, 1, 2, 17, 0), (4, 2, 17, 67, 0)]
-    assert "left out as too short to show a leak: 3" in caplog.text
+    assert tuples(find_leaks(docs, benchmark, rule)) == [
+        (0, 0, 4, 35, 0, False),
+        (1, 0, 0, 30, 1, False),
+        (1, 3, 32, 35, 0, True),
+        (2, 1, 2, 17, 0, False),
+        (4, 2, 17, 67, 0, False),
+        (5, 6, 3, 16, 0, True),
+    ]
+
+
+def test_short_items_drop_a_document_only_if_the_caller_says_so(spark):
+    docs, benchmark = documents(spark, [(1, "So what is 17*23")]), documents(spark, [(1, "What is 17 * 23?")], ITEMS)
+    assert tuples(flag_contaminated(docs, benchmark).drop("text")) == [(1, False, 0, None, 1)]
+    assert drop_contaminated(docs, benchmark).count() == 1
+    assert drop_contaminated(docs, benchmark, LeakRule(min_characters=0)).count() == 0
+
+
+def test_the_job_finds_what_edit_tables_of_all_documents_and_items_find(spark):
+    rng = random.Random(1)
+    vocabulary = invented_words(rng, 150)
+    items = [rng.choices(vocabulary, k=size) for size in [*range(1, 16), *range(5, 8), 30, 64]]
+    texts = [
+        rng.choices(vocabulary, k=no % 9) + edited(rng, item, rng.randrange(1 + len(item) // 3)) + ["end"] * (no % 2)
+        for no, item in enumerate(items * 12)
+    ]
+    pairs = product(range(len(texts)), range(len(items)))
+    distances = {(no, key): min(edits_by_table(items[key], texts[no])) for no, key in pairs}
+    truth = {(no, key, edits) for (no, key), edits in distances.items() if 5 * edits <= len(items[key])}
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = documents(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = set(tuples(find_leaks(docs, benchmark), "doc_id", "item_id", "edits"))
+    assert found <= truth and len(found) >= LeakRule().recall * len(truth)
 
 
 def test_items_in_scripts_without_spaces_are_found_inside_a_clause(spark):
@@ -131,7 +164,7 @@ def test_items_in_scripts_without_spaces_are_found_inside_a_clause(spark):
     leaks = [items[0][:-1], "春天哪条河流经那座新磨坊", items[1], items[2]]
     texts = [f"他问{leak}然后走了" for leak in leaks] + ["他问谁拆除了磨坊"]
     found = tuples(find_leaks(documents(spark, enumerate(texts)), documents(spark, enumerate(items), ITEMS)))
-    assert [(item, texts[key][start:end], edits) for key, item, start, end, edits in found] == [
+    assert [(item, texts[key][start:end], edits) for key, item, start, end, edits, _ in found] == [
         *zip([0, 0, 1, 2], leaks, [0, 1, 0, 0])
     ]
 
@@ -160,3 +193,5 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, QUESTION)]), ([(1, QUESTION)], [])])
 def test_an_empty_side_drops_nothing(spark, rows, items):
     assert tuples(drop_contaminated(documents(spark, rows), documents(spark, items, ITEMS))) == rows
+    flagged = flag_contaminated(documents(spark, rows), documents(spark, items, ITEMS))
+    assert tuples(flagged, "doc_id", "contaminated") == [(key, False) for key, _ in rows]

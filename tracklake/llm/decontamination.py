@@ -6,7 +6,6 @@ read the corpus, so no text is shuffled. ``edit_search`` has the embedding, the
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -23,6 +22,7 @@ from tracklake.llm.edit_search import (
     MAX_PASSAGE_WORDS,
     ExactIndex,
     PassageIndex,
+    edit_budget,
     letter_counts,
     plain_words,
     walks_for_recall,
@@ -30,9 +30,7 @@ from tracklake.llm.edit_search import (
 from tracklake.operators.keyed import stack
 from tracklake.session import allow_skew_splitting, as_lookup, materialize, materialize_measured, small_frame
 
-log = logging.getLogger(__name__)
-
-_FOUND = "doc_id long, text_key long, passage long, start long, end long, edits long"
+_FOUND = "doc_id long, text_key long, passage long, start long, end long, edits long, short boolean"
 
 
 @dataclass(frozen=True)
@@ -41,8 +39,9 @@ class LeakRule:
 
     Words are runs of letters and digits in any case, so punctuation and layout do not matter; in scripts without
     spaces they are single characters. An item is one passage, or several of equal length if it has more than 64 words.
-    An item of fewer than ``min_words`` words must stand word for word. If it also has fewer than ``min_characters``
-    letters and digits, wide ones counting twice, it is no evidence of a leak; a warning tells how many are left out.
+    Every item that has a word is searched. One of fewer than ``min_words`` words and ``min_characters`` letters and
+    digits, wide ones counting twice, is *short*: any text may hold "Yes" by chance, so its matches are reported apart
+    and drop no document. With ``min_characters=0`` no item is short.
 
     A passage without edits is always found, and one with all the edits allowed with a chance of ``recall``.
     A benchmark whose index would exceed ``index_bytes``, some 100,000 passages, takes one pass for each such shard.
@@ -60,39 +59,43 @@ class LeakRule:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per leak: ``doc_id``, ``item_id``, its characters from ``start`` to before ``end``, and its ``edits``.
+    """One row per leak: ``doc_id``, ``item_id``, characters from ``start`` to before ``end``, ``edits`` and ``short``.
 
     Occurrences of a passage that lie close together are one leak, the first of the closest. Texts that are null or
     empty neither hold a leak nor make one. Null ids are passed on, and repeated rows on either side give no more
     rows. Items with equal words are each reported. Other columns are ignored.
     """
     found, passages = _search(docs, benchmark, rule)
-    return found.join(passages, "passage").select("doc_id", "item_id", "start", "end", "edits").distinct()
+    return found.join(passages, "passage").select("doc_id", "item_id", "start", "end", "edits", "short").distinct()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add ``contaminated``, the number of distinct ``leaked_passages``, and the ``fewest_edits`` of any (else null).
 
-    Every row gives one row and is judged by its own text, also where ids are null or repeated. Columns of the three
-    names are replaced.
+    Short items count only in ``short_matches``. Every row gives one row and is judged by its own text, also where ids
+    are null or repeated. Columns of the four names are replaced.
     """
-    key = unused_name(docs, "_row")
+    key, short = unused_name(docs, "_row"), F.col("short")
     found, _ = _search(docs, benchmark, rule)
-    per_row = found.groupBy(_row_key(F.col("text_key")).alias(key)).agg(
-        F.lit(True).alias("contaminated"),
-        F.count_distinct("passage").alias("leaked_passages"),
-        F.min("edits").alias("fewest_edits"),
+    found = found.withColumn(key, _row_key(F.col("text_key")))
+    per_passage = found.groupBy(key, "passage", short).agg(F.min("edits").alias("edits"))
+    per_row = per_passage.groupBy(key).agg(
+        F.bool_or(~short).alias("contaminated"),
+        F.count_if(~short).alias("leaked_passages"),
+        F.min(F.when(~short, F.col("edits"))).alias("fewest_edits"),
+        F.count_if(short).alias("short_matches"),
     )
     keyed = docs.drop(*per_row.columns).withColumn(key, _row_key(F.xxhash64("text")))
-    clean = {"contaminated": F.col("contaminated").isNotNull(), "leaked_passages": F.zeroifnull("leaked_passages")}
-    return keyed.join(as_lookup(per_row), key, "left").withColumns(clean).drop(key)
+    clean = {"contaminated": False, "leaked_passages": 0, "short_matches": 0}
+    filled = {name: F.coalesce(name, F.lit(value)) for name, value in clean.items()}
+    return keyed.join(as_lookup(per_row), key, "left").withColumns(filled).drop(key)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``flag_contaminated`` would not flag."""
     key = unused_name(docs, "_row")
     found, _ = _search(docs, benchmark, rule)
-    leaking = as_lookup(found.select(_row_key(F.col("text_key")).alias(key)).distinct())
+    leaking = as_lookup(found.filter("NOT short").select(_row_key(F.col("text_key")).alias(key)).distinct())
     return docs.join(leaking, _row_key(F.xxhash64("text")) == F.col(key), "left_anti")
 
 
@@ -105,19 +108,17 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
     spark = docs.sparkSession
     allow_skew_splitting(spark)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text())
-    passages = items.mapInArrow(_passage_cutter(rule), "item_id long, words array<long>, exact boolean")
-    passages, is_trivial = passages.withColumn("passage", F.xxhash64("words", "exact")), F.size("words") == 0
-    passages, measured = materialize_measured(passages, as_table=True, trivial=F.count_if(is_trivial))
-    if measured["trivial"]:
-        log.warning("Benchmark items left out as too short to show a leak: %d", passages.filter(is_trivial).count())
-    passages = passages.filter(~is_trivial)
+    passages = items.mapInArrow(_passage_cutter(rule), "item_id long, words array<long>, short boolean")
+    passages = passages.filter(F.size("words") > 0).withColumn("passage", F.xxhash64("words"))
+    passages, measured = materialize_measured(passages, as_table=True)
+    distinct = passages.groupBy("passage", "words").agg(F.every("short").alias("short"))
     walks = walks_for_recall(rule.edit_share, rule.recall)
     shards = math.ceil(measured["rows"] * PassageIndex.bytes_per_passage(walks) / rule.index_bytes)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), valid_text())
     found = [small_frame(spark, [], _FOUND)]
     for number in range(shards):
-        shard = passages.filter(F.pmod("passage", F.lit(shards)) == number).drop("item_id").distinct().toArrow()
+        shard = distinct.filter(F.pmod("passage", F.lit(shards)) == number).toArrow()
         if len(shard):
             shared = per_worker(spark, list(_indexes(shard, rule.edit_share, walks)))
             found.append(materialize(map_batches(texts, _scanner(shared), _FOUND), as_table=True))
@@ -125,29 +126,26 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> tuple[Data
     return stack(found), passages.select("item_id", "passage")
 
 
-def _indexes(shard: pa.Table, edit_share: float, walks: int) -> Iterator[tuple[ExactIndex | PassageIndex, np.ndarray]]:
-    """An index for each kind of passage that the shard has, with the keys of its passages."""
-    for exact in (False, True):
-        part = shard.filter(shard["exact"].to_numpy() == exact)
-        if len(part):
-            signed = Ragged.from_arrow(part["words"].combine_chunks())
-            words = Ragged(signed.values.view(np.uint64), signed.offsets)
-            yield ExactIndex(words) if exact else PassageIndex(words, edit_share, walks), part["passage"].to_numpy()
+def _indexes(shard: pa.Table, edit_share: float, walks: int) -> Iterator[tuple]:
+    """An index of the passages that allow edits and one of the others, each with their keys and which are short."""
+    exact = np.array([edit_budget(len(words), edit_share) == 0 for words in shard["words"]])
+    for kind in np.unique(exact):
+        part = shard.filter(exact == kind)
+        signed = Ragged.from_arrow(part["words"].combine_chunks())
+        words = Ragged(signed.values.view(np.uint64), signed.offsets)
+        index = ExactIndex(words) if kind else PassageIndex(words, edit_share, walks)
+        yield index, part["passage"].to_numpy(), part["short"].to_numpy()
 
 
 def _passage_cutter(rule: LeakRule) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """A trivial item gives one passage without words, so that it can be counted."""
-
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             items = plain_words(batch["text"]).hashes
-            exact = items.sizes < rule.min_words
-            trivial = exact & (letter_counts(batch["text"]) < rule.min_characters)
-            items = items.keep(~trivial[items.owners])
+            short = (items.sizes < rule.min_words) & (letter_counts(batch["text"]) < rule.min_characters)
             parts = np.maximum(-(-items.sizes // MAX_PASSAGE_WORDS), 1)
             passages = [part.view(np.int64) for row, n in enumerate(parts) for part in np.array_split(items[row], n)]
             rows, words = np.repeat(np.arange(len(items)), parts), Ragged.from_lists(passages, np.int64).to_arrow()
-            yield pa.record_batch({"item_id": batch["item_id"].take(rows), "words": words, "exact": exact[rows]})
+            yield pa.record_batch({"item_id": batch["item_id"].take(rows), "words": words, "short": short[rows]})
 
     return cut
 
@@ -156,18 +154,19 @@ def _scanner(shard: Broadcast) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = plain_words(batch["text"])
-            for index, passage_keys in shard.value:
+            for index, passage_keys, is_short in shard.value:
                 if not (matches := list(index.search(words.hashes))):
                     continue
-                rows = [match.text for match in matches]
+                rows, passages = [match.text for match in matches], [match.passage for match in matches]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(rows),
                         "text_key": batch["text_key"].take(rows),
-                        "passage": passage_keys[[match.passage for match in matches]],
+                        "passage": passage_keys[passages],
                         "start": words.starts[[match.start for match in matches]],
                         "end": words.ends[[match.end - 1 for match in matches]],
                         "edits": [match.edits for match in matches],
+                        "short": is_short[passages],
                     }
                 )
 
