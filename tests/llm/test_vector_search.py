@@ -70,12 +70,21 @@ def test_a_full_tree_stops_growing_and_still_files_every_row(spark):
     assert 5 < len(index.tree.parents) <= 14 and index.leaf_rows.sum() == 500
 
 
-def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
+def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, caplog):
     usable = {1: [1.0, 0.0], 2: [-3.0, 1.0], 3: [0.5, 0.5]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 5000]
     rows = [*usable.items(), (1, [1.0, 0.0]), (3, [9.0, 9.0]), (None, [1.0, 1.0]), *enumerate(odd, 10)]
     frame = with_clutter(embeddings(spark, rows), "vector", "leaf", "score", "rank")
     assert tuples(nearest_neighbors(build_index(frame), frame, 20)) == list(brute_force(usable, usable, 20))
+    assert "not having 2 components, or for an extreme norm: 1" in caplog.text
+
+
+def test_a_recall_of_one_is_exact_beyond_the_calibration_sample_and_in_a_full_tree(spark):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(1500, 12)).tolist()))
+    frame = embeddings(spark, vectors.items())
+    index = build_index(frame, branching=4, leaf_size=8, max_tree_bytes=30 * 12 * 8)
+    found = nearest_neighbors(index, frame.filter("vec_id < 300"), 5, recall=1, calibration_queries=1)
+    assert tuples(found) == list(brute_force(vectors, range(300), 5))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])

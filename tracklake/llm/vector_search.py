@@ -19,18 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.values import is_finite
+from tracklake.functions.vectors import largest_magnitude
 from tracklake.llm.arrays import Ragged, offsets_of, ranges
 from tracklake.llm.batches import Batches, as_matrix, slices
 from tracklake.llm.kmeans_tree import KMeansTree, grow_tree, with_leaves
 from tracklake.operators.keyed import splittable
 from tracklake.operators.ordering import first_per_group, top_per_group
-from tracklake.session import MAX_TILE_ROWS, allow_skew_splitting, materialize, small_frame, spread
+from tracklake.session import MAX_TILE_ROWS, allow_skew_splitting, materialize, parallelism, small_frame, spread
 
 log = logging.getLogger(__name__)
 
 _SCORED = "query_id long, vec_id long, leaf long, score double"
 _SCORES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 1 << 13
+_SMALLEST_TILE = 512
 # Vectors beyond this length, or below its inverse, have squares that a double cannot hold.
 _LONGEST = 1e150
 
@@ -47,6 +50,12 @@ class VectorIndex:
     def dimension(self) -> int:
         return self.tree.centres.shape[1]
 
+    @property
+    def tile_rows(self) -> int:
+        """The most vectors of a shard. Shards shrink until every core has one."""
+        spark = self.filed.sparkSession
+        return min(MAX_TILE_ROWS.of(spark), max(_SMALLEST_TILE, 2 * int(self.leaf_rows.sum()) // parallelism(spark)))
+
 
 def build_index(
     embeddings: DataFrame,
@@ -58,13 +67,17 @@ def build_index(
     """Index every usable ``embedding`` under its ``vec_id``. Each split is fitted on ``node_sample`` vectors at most.
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite value, or
-    has another length than most. Of several vectors under one id, the lowest counts. Other columns are ignored.
-    Once the centres take ``max_tree_bytes``, leaves grow beyond ``leaf_size``.
+    has another length than most or a norm beyond 1e±150; a warning counts these last two kinds. Of several vectors
+    under one id, the lowest counts. Other columns are ignored. Once the centres take ``max_tree_bytes``, leaves grow
+    beyond ``leaf_size``; they are still searched whole, in as many shards as they need.
     """
     allow_skew_splitting(embeddings.sparkSession)
     usable = _usable(embeddings)
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     vectors = materialize(_one_per_id(usable, dimension), as_table=True)
+    sound = _with_ids(embeddings).filter(F.forall("vector", is_finite) & (largest_magnitude("vector") > 0))
+    if misfits := sound.filter((F.size("vector") != dimension) | ~_has_usable_norm()).count():
+        log.warning("Vectors left out for not having %d components, or for an extreme norm: %d", dimension, misfits)
     tree = grow_tree(vectors, dimension, branching, leaf_size, node_sample, max_tree_bytes // (8 * dimension))
     return _stored_index(tree, with_leaves(vectors, tree))
 
@@ -82,16 +95,17 @@ def nearest_neighbors(
 
     ``queries`` has ``vec_id`` and ``embedding``, and its rows take part as in ``build_index``. A query never finds its
     own id, and gets all other vectors if there are no more than ``k``. Scores are exact in double precision, and ties
-    go to the lower id. ``recall`` is measured against brute force on ``calibration_queries`` queries drawn by hash.
+    go to the lower id. ``recall`` is measured against brute force on ``calibration_queries`` queries drawn by hash;
+    a ``recall`` of 1 visits every leaf, and is exact for all queries.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall must lie above 0 and at most at 1.")
-    if index.leaf_rows.max() > MAX_TILE_ROWS.of(queries.sparkSession):
+    if index.leaf_rows.max() > index.tile_rows:
         # No split can part the copies of a vector. But ties go to the lower id, so only the first few can be answers.
         index = _stored_index(index.tree, top_per_group(index.filed, ["vector"], ["vec_id"], k + 1).drop("place"))
     asking = materialize(_one_per_id(_usable(queries), index.dimension), as_table=True)
     sample = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(calibration_queries).toArrow()
-    visits = calibrate_visits(index, sample, k, recall) if len(sample) else 1
+    visits = calibrate_visits(index, sample, k, recall) if len(sample) and recall < 1 else len(index.leaf_rows)
     best = _ranked(_search(index, asking, visits, k), k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
@@ -124,10 +138,18 @@ def calibrate_visits(index: VectorIndex, sample: pa.Table, k: int, recall: float
     return visits
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
+def _with_ids(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    return rows.filter(F.col("vec_id").isNotNull())
+
+
+def _has_usable_norm() -> Column:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    return rows.filter(F.col("vec_id").isNotNull() & length.between(1 / _LONGEST, _LONGEST))
+    return length.between(1 / _LONGEST, _LONGEST)
+
+
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return _with_ids(embeddings).filter(_has_usable_norm())
 
 
 def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
@@ -148,7 +170,7 @@ def _search(index: VectorIndex, asking: DataFrame, visits: int, k: int) -> DataF
     """The best ``k`` of each shard for each query that visits it."""
     spark, tree, leaf_rows = asking.sparkSession, index.tree, index.leaf_rows
     tile_rows = MAX_TILE_ROWS.of(spark)
-    first_shard, spans = _shards(leaf_rows, tile_rows)
+    first_shard, spans = _shards(leaf_rows, index.tile_rows)
 
     def visited(query: np.ndarray) -> np.ndarray:
         leaves, rows = [], 0
