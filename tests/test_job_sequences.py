@@ -132,8 +132,10 @@ def test_a_late_promotion_brings_a_deleted_user_back_with_their_reactions(spark,
     jobs.apply_requests(spark, data_dir, store_dir)
     assert Store(spark, data_dir, store_dir).read("reaction_log").isEmpty()
     deliver(spark, data_dir, store_dir, "reaction_log", [reaction(2, 6, "like", False)])
-    deliver(spark, data_dir, store_dir, "request_log", [promotion])
-    assert tuples(jobs.apply_requests(spark, data_dir, store_dir), "request_id", "accepted") == [(1, False), (2, True)]
+    for arrival in (request(3, 7, "track_delete", track_id=9), promotion):
+        deliver(spark, data_dir, store_dir, "request_log", [arrival])
+        decisions = jobs.apply_requests(spark, data_dir, store_dir)
+    assert tuples(decisions, "request_id", "accepted") == [(1, False), (2, True), (3, True)]
     assert tuples(Store(spark, data_dir, store_dir).read("reaction_log"), "reaction_id") == [(1,), (2,)]
 
 

@@ -183,8 +183,9 @@ def _unpacked(hits: DataFrame) -> DataFrame:
 
 
 def _by_tiles(askers: DataFrame, candidates: DataFrame, measure: _Measure, border: int | None = None) -> DataFrame:
-    """With a ``border``, candidates lie in cells of like size, one of which begins there, and an asker meets only those
-    that can hold a set of its ``least_size``: no set shares more elements than it has.
+    """With a ``border``, candidates lie in cells of like size, one of which begins there.
+
+    An asker then meets only the cells that can hold a set of its ``least_size``: no set shares more than it has.
     """
     borders = [] if border is None else sorted({border, *_SIZE_BORDERS})
 

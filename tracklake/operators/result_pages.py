@@ -41,12 +41,12 @@ def first_pages(searches: DataFrame, items: DataFrame, order: Order, limit: int)
     horizon = F.least(F.col("size"), F.col("size") * _EXPECTED_PAGES * limit / F.col("total"))
     waiting = counted = materialize(counted.withColumns({"first": F.lit(0), "last": _band(horizon, limit)}), True)
 
-    pages = []
+    pages, last_band = [], _band(F.col("size"), limit)
     while True:
         hits = listed_matches(waiting.withColumn("_band", F.explode(F.sequence("first", "last"))), contenders)
         pages.append(top_with_total(hits, SEARCH, ["_rank"], limit, F.col("_copies")).drop("place"))
-        short = with_counts(waiting.dropna(subset="total"), stack(pages), SEARCH, "found")
-        further = short.filter(F.col("found") < F.least("total", F.lit(limit))).drop("found")
+        unfinished = with_counts(waiting.filter(F.col("last") < last_band), stack(pages), SEARCH, "found")
+        further = unfinished.filter(F.col("found") < F.least("total", F.lit(limit))).drop("found")
         waiting, measured = materialize_measured(
             further.withColumns({"first": F.col("last") + 1, "last": F.col("last") + 2}), as_table=True
         )

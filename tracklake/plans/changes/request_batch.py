@@ -88,7 +88,8 @@ def _user_tables(store: Store, undone: list[int]) -> Changes:
     """The tables about users, with the rows that the ``undone`` runs erased, and those that came since."""
     tables = {name: store.read(name) for name in USER_TABLES if name not in _REPLAYED and store.has(name)}
     for name, current in tables.items():
-        keys, erased = STATE_KEY if name in REACTION_TABLES else USER, None
+        keys = ["reaction_id"] if "reaction_id" in current.columns else STATE_KEY if name in REACTION_TABLES else USER
+        erased = None
         for before, after in [(store.at(run - 1), store.at(run)) for run in undone]:
             if before.has(name):
                 erased = without(stack([erased, before.read(name).dropna(subset=keys)]), after.read(name), keys)

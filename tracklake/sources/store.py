@@ -4,6 +4,7 @@ A job reads a *snapshot* (a folder of ``<table>.parquet``, never written to) thr
 everything jobs have written). Each write goes to a new folder, and one small JSON file then names the current
 folders of all tables. So the tables of one job change together or not at all, a stopped job leaves the earlier
 state readable, and nothing is ever overwritten or deleted. One application at a time may write to a store.
+A table may be laid out in partitions or buckets; see ``layouts``.
 """
 
 from __future__ import annotations
