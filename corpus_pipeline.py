@@ -2,10 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and ``sf_dir`` is the
 folder of the tables. All but the last return the columns of ``documents``; any further columns are passed on.
+All stages read whole texts, however long, and give no rows for no rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +20,35 @@ from tracklake.llm.queries import PIECE_MODEL, read_table, tokenizer_path
 from tracklake.llm.sentence_pieces import PieceModel, encode_pieces
 from tracklake.session import materialize
 
+log = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, null texts too, or that no learned language claims with confidence.
 
-    The languages are learned from ``lang``, and a null ``lang`` is filled in. If no row has one, none stays.
+    The languages are learned from ``lang``, which then gets the prediction. So a null or wrong label is put right,
+    though in a corpus of few documents a wrong one may be learned instead. If no row teaches a language, that is logged
+    and all rows with a letter stay as they are. Each row is judged by its own text, also if it is repeated or has no
+    id. Columns named ``score`` or ``lang_pred`` are left alone.
     """
-    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), fit_language_identifier(docs))
+    identifier = fit_language_identifier(docs)
+    if not identifier.within_family:
+        log.warning("No document has both a letter and a lang, so languages cannot be told.")
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), identifier)
     accepted = judged.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
-    return accepted.select(labelled.alias("row")).select("row.*")
+    return accepted.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines and count ``n_chars`` anew. A document with nothing else stays whole."""
+    """Remove each source's boilerplate lines, and count ``n_chars`` anew where any went.
+
+    A document whose whole text or body is repeated stays whole, so that the next stage keeps one of its copies. So does
+    one with a null source or a null or empty text. Every row stays, repeated ones too, and counts as a page. A column
+    named ``lines_removed`` is left alone.
+    """
     pages = docs.select(F.struct("*").dropFields("text").alias("row"), "doc_id", "text")
     cleaned = remove_boilerplate(pages, F.col("row.source"))
     changed = F.col("lines_removed") > 0
@@ -41,17 +57,28 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are 80% alike, directly or through others, keep the lowest id."""
+    """Of documents whose five-word shingles are 80% alike, directly or through others, keep the lowest id.
+
+    Null and empty texts and rows without an id are like no other, and stay. Of rows that share an id, the one with the
+    lowest text stays. No column is added or replaced.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``, word for word or lightly edited."""
+    """Drop the documents that hold an item of ``benchmark``, word for word or lightly edited.
+
+    Null and empty texts stay, and items too short to be evidence drop nothing; see ``LeakRule``. Each row is judged by
+    its own text, also if it is repeated or has no id. No column is added or replaced.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put each document's ``piece_ids`` and ``n_pieces`` in place of its text."""
+    """Put each document's ``piece_ids`` and ``n_pieces`` in place of its text, and of columns of those names.
+
+    A null or empty text has no pieces. Every row gives one row, also if it is repeated or has no id.
+    """
     return encode_pieces(docs, PieceModel(tokenizer_path(PIECE_MODEL))).drop("text")
 
 
