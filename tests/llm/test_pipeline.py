@@ -4,12 +4,13 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.corpora import documents, long_text, with_clutter
+from tests.llm.corpora import documents, invented_words, long_text, with_clutter
 from tests.snapshots import dicts, tuples
 from tracklake.llm import queries
 from tracklake.session import materialize
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+LABELLED = "doc_id long, text string, lang string"
+COLUMNS = f"{LABELLED}, source string, n_chars long"
 # Made-up languages under real codes.
 SYLLABLES = {"en": "th ing er ly sh ou ed wh an st", "fr": "eau é oi que ment ç è aux ier ré"}
 
@@ -79,6 +80,40 @@ def test_one_of_a_group_of_copies_survives_both_kinds_of_dedup(spark):
     assert tuples(kept, "doc_id", "text") == [(0, text)]
 
 
+def test_one_whole_article_of_a_group_of_near_copies_survives_both_kinds_of_dedup(spark):
+    article = " ".join(invented_words(random.Random(1), 300))
+    texts = [f"{article}\nviewed {key} times" if key < 3 else f"story number {key}" for key in range(500)]
+    docs = documents(spark, [(key, text, "en", "news", len(text)) for key, text in enumerate(texts)], COLUMNS)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.strip_boilerplate(spark, docs, ""), "")
+    assert tuples(kept, "doc_id", "text") == [row for row in enumerate(texts) if row[0] not in (1, 2)]
+
+
+def test_wrong_labels_are_put_right_where_the_right_ones_outweigh_them(spark):
+    rng, languages = random.Random(3), [*SYLLABLES] * 2000
+    texts = [" ".join("".join(rng.choices(SYLLABLES[own].split(), k=3)) for _ in range(40)) for own in languages]
+    rows = [(key, texts[key], "fr" if key < 20 else languages[key]) for key in range(len(texts))]
+    kept = corpus_pipeline.keep_identified_languages(spark, documents(spark, rows, LABELLED), "")
+    assert tuples(kept, "doc_id", "lang") == list(enumerate(languages))
+
+
+def test_a_text_below_the_least_language_score_goes(spark, monkeypatch):
+    # A text in unknown letters scores about a half.
+    monkeypatch.setattr(corpus_pipeline, "MIN_LANGUAGE_SCORE", 0.7)
+    rng = random.Random(2)
+    # Made-up languages, each with letters of its own and in a family of its own.
+    alphabets = {"en": "abcd", "fr": "efgh", "ru": "ijkl", "fi": "mnop", "tr": "qrst", None: "αβγδ"}
+    labels = enumerate([*alphabets] * 9)
+    rows = [(key, "".join(rng.choices(alphabets[lang] + " ", k=300)), lang) for key, lang in labels]
+    docs = documents(spark, rows, LABELLED)
+    assert tuples(corpus_pipeline.keep_identified_languages(spark, docs, "")) == [row for row in rows if row[2]]
+
+
+def test_a_corpus_without_any_language_label_keeps_its_texts(spark, caplog):
+    docs = documents(spark, [(1, "some words", None, "news", 10), (2, "12", None, "news", 2)], COLUMNS)
+    assert tuples(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [(1,)]
+    assert "languages cannot be told" in caplog.text
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert tuples(result) == [] and {"doc_id", "piece_ids", "n_pieces"} <= set(result.columns)
