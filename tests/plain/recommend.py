@@ -187,9 +187,10 @@ def nearest_listener_tracks(tables):
         if None not in (integer(row["user_id"]), integer(row["user_age"]))
     ]
     ages = [age for _, age, _, _ in panel]
+    age_range = max(ages, default=0) - min(ages, default=0) or 1
     for user in [row for row in tables["accounts"] if panel and row["user_age"] is not None]:
         genres, languages = set(titles(user["user_favorite_genre"])), set(items(user["user_favorite_language"]))
-        closeness = [1 - abs(user["user_age"] - age) / (max(ages) - min(ages) or 1) for age in ages]
+        closeness = [1 - abs(user["user_age"] - age) / age_range for age in ages]
         scores = [
             round(0.4 * close + 0.3 * jaccard(genres, their_genres) + 0.3 * jaccard(languages, their_languages), 9)
             for close, (_, _, their_genres, their_languages) in zip(closeness, panel)

@@ -63,7 +63,8 @@ def test_sixteen_times_the_items_list_no_more_matches(spark, monkeypatch):
 
     def counting(*frames):
         hits = list_matches(*frames)
-        listed[count] += hits.count() if "id" in hits.columns else 0
+        if "id" in hits.columns:
+            listed[count] += hits.count()
         return hits
 
     monkeypatch.setattr(result_pages, "listed_matches", counting)
