@@ -153,5 +153,6 @@ def _starting_odds(symbol: str) -> list[float]:
 def _starting_model(counts: dict[str, int]) -> HiddenMarkov:
     odds = np.array([_starting_odds(symbol) for symbol in counts], float)
     emitted = odds / odds.sum(axis=1, keepdims=True) * np.array(list(counts.values()))[:, None]
-    moves = np.array([[_RULE_ODDS if tag in FOLLOWERS.get(own, ()) else 1 for tag in TAGS] for own in [*TAGS, None]])
+    rules = np.array([[_RULE_ODDS if tag in FOLLOWERS.get(own, ()) else 1 for tag in TAGS] for own in [*TAGS, None]])
+    moves = rules * emitted.sum(axis=0)
     return HiddenMarkov(moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0), _case_clues())
