@@ -31,8 +31,10 @@ from tracklake.llm.maxent import CLASS_SIZE, ENDINGS, HEADS, OWN_HEADS, Maxent,
 from tracklake.session import MAX_BROADCAST_BYTES, allow_skew_splitting, materialize, small_frame
 
 _BYTES_PER_COMMON_WORD = 48
-# A task sends all the weights back, so it is given some ten times their size in text.
+# A task sends all the weights back, so it is given some ten times their size in text. It gets less where cores would
+# be idle, but not so little that averaging dilutes what it learns.
 _TOKENS_PER_TASK = 1 << 24
+_FEWEST_TOKENS_PER_TASK = 1 << 20
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -94,7 +96,8 @@ def _fit(docs: DataFrame, steps: int, table_bits: int) -> tuple[LanguageModel, D
 
     dealt = docs.withColumn("step", F.when(F.col("learns"), F.pmod(F.xxhash64("text"), F.lit(max(steps, 1)))))
     encoded = materialize(_with_symbols(dealt.drop("learns"), vocabulary, common_count), as_table=True)
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tokens // max(steps, 1) // _TOKENS_PER_TASK)
+    cores, per_step = docs.sparkSession.sparkContext.defaultParallelism, tokens // max(steps, 1)
+    tasks = max(per_step // _TOKENS_PER_TASK, min(cores, per_step // _FEWEST_TOKENS_PER_TASK), 1)
     maxent = Maxent.untrained(Unigrams.of_runs(head, count, words), table_bits)
     for step in range(steps):
         maxent = _train_step(encoded.filter(F.col("step") == step).select("sent", "joined"), maxent, tasks)
