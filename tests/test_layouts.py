@@ -1,15 +1,28 @@
 """Partitioned tables, of which an update rewrites only a part, and bucketed ones, which join without a shuffle."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.expectations import check_result
-from tests.snapshots import delivered, dicts, tuples, write_snapshot, write_table
+from tests.snapshots import delivered, dicts, same_rows, tuples, write_snapshot, write_table
+from tests.test_job_sequences import day, reaction, request
 from tracklake import Store, jobs
 from tracklake.plans.catalog.views import FEATURE_VIEWS
-from tracklake.session import small_frame
-from tracklake.sources.layouts import MIN_PARTITIONS, PARTITION_BYTES, Partitioned, Rewrite, replace_keys, upsert
+from tracklake.plans.changes.partitioning import PARTITION_KEYS
+from tracklake.session import in_parallel, small_frame
+from tracklake.sources.layouts import (
+    MIN_PARTITIONS,
+    PARTITION_BYTES,
+    Partitioned,
+    Rewrite,
+    delete_rows,
+    replace_keys,
+    replace_rows,
+    update_rows,
+    upsert,
+)
 from tracklake.sources.store import Append
 
 
@@ -68,6 +81,79 @@ def test_a_table_that_has_outgrown_its_partitions_gets_more(spark, store):
     assert len(grown.locations("table")) > 4 * MIN_PARTITIONS and grown.read("table").count() == 500
 
 
+def test_an_edit_by_another_column_keeps_the_partitions_and_moves_a_row_whose_key_changes(spark, store):
+    store.commit({"table": update_rows(values(spark, (7, "odd")), ["key"])})
+    before = set(store.locations("table"))
+    store.commit({"table": update_rows(values(spark, (900, "odd")), ["value"])})
+    assert len(before - set(store.locations("table"))) == 1
+    store.commit({"table": upsert(values(spark, (900, "found")), "key")})
+    assert tuples(store.read("table")) == [(key, "old") for key in range(500) if key != 7] + [(900, "found")]
+
+
+def test_an_edit_writes_only_the_appended_folders_that_match(spark, tmp_path):
+    store = Store(spark, None, str(tmp_path / "a store"))
+    for key in (1, 2, None):
+        store.commit({"a log": Append(values(spark, (key, "a"), (key, "b")))})
+    first, second, third = store.locations("a log")
+    store.commit({"a log": delete_rows(values(spark, (1, "c"), (None, "a")))})
+    assert store.locations("a log") == [first, second, third]
+    store.commit({"a log": delete_rows(values(spark, (2, "a"), (2, "a")))})
+    store.commit({"a log": replace_rows(values(spark, (3, "a")), values(spark, (3, "a")))})
+    assert store.locations("a log")[:2] == [first, third] and store.superseded() == [f"file:{second}"]
+    assert tuples(store.read("a log")) == [(None, "a"), (None, "b"), (1, "a"), (1, "b"), (2, "b"), (3, "a")]
+
+
+def test_a_hot_key_is_written_by_several_tasks_and_forces_no_new_layout(spark, store_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = session.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id)) value")
+    store = Store(session, None, store_dir)
+    store.commit({"table": Partitioned(rows, "key", 0)})
+    assert store.read("table").filter("key = 0").select("_metadata.file_path").distinct().count() >= 4
+    before = set(store.locations("table"))
+    session.conf.set(PARTITION_BYTES.setting, store.size_in_bytes("table") // MIN_PARTITIONS)
+    store.commit({"table": upsert(values(session, (0, "new")), "key")})
+    assert len(before - set(store.locations("table"))) == 1 and store.read("table").count() == 60_000
+
+
+def test_single_changes_write_single_partitions_and_leave_the_same_tables(spark, tmp_path):
+    keys = range(200)
+    data_dir = write_snapshot(
+        tmp_path / "data",
+        accounts=[dict(user_id=key, favorite_tracks=str(key)) for key in keys],
+        tracks=[{"track_id": key} for key in keys],
+        playlists=[dict(playlist_id=key, user_id=key, playlist_name="titres liké", created_at=day(1)) for key in keys],
+        playlist_tracks=[dict(playlist_id=key, track_id=key, track_position=0) for key in keys],
+        reaction_log=[reaction(key, 2, "like" if key else "favorite", True, key) | {"user_id": key} for key in keys],
+        request_log=[
+            request(1, 3, "playlist_delete", playlist_id=1),
+            request(2, 3, "playlist_replace", playlist_id=2, track_ids=[7, 8]),
+            request(3, 3, "ban", user_id=3),
+            request(4, 3, "account_close", user_id=4),
+            request(5, 3, "track_delete", track_id=5),
+        ],
+    )
+    written = {
+        jobs.erase_playlists: ["accounts", "playlist_tracks", "playlists", "reaction_log"],
+        jobs.apply_playlist_requests: ["playlist_tracks", "playlists"],
+        jobs.moderate_accounts: ["accounts"],
+        jobs.favorite_counters: ["tracks"],
+        jobs.erase_users: ["accounts", "playlists", "reaction_log"],
+        jobs.erase_tracks: ["playlist_tracks", "playlists", "tracks"],
+    }
+    plain, partitioned = str(tmp_path / "plain"), str(tmp_path / "partitioned")
+    jobs.partition_tables(spark, data_dir, partitioned)
+    for job, tables in written.items():
+        before = Store(spark, data_dir, partitioned)
+        in_parallel(spark, [partial(job, spark, data_dir, folder) for folder in (plain, partitioned)])
+        after = Store(spark, data_dir, partitioned)
+        gone = [name for name in PARTITION_KEYS for _ in set(before.locations(name)) - set(after.locations(name))]
+        assert gone == tables, job.__name__
+    for name in PARTITION_KEYS:
+        assert same_rows(after.read(name), Store(spark, data_dir, plain).read(name)), name
+    assert tuples(after.read("playlists").filter("track_count != 1"), "playlist_id", "track_count") == [(2, 2), (5, 0)]
+
+
 def test_a_small_delivery_of_ranks_leaves_the_other_partitions_alone(spark, tmp_path, store_dir):
     tracks, header = [{"track_id": key} for key in range(300)], "track_id,analysis_ranks_song_hotness_rank"
     data_dir, seen = write_snapshot(tmp_path / "data", tracks=tracks, track_audio=tracks), []

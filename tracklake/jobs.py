@@ -31,6 +31,7 @@ from tracklake.plans.catalog.views import (
 from tracklake.plans.changes.accounts import merge_profile_patches, moderate_accounts, upsert_favorites
 from tracklake.plans.changes.erasure import erase_playlists, erase_tracks, erase_users
 from tracklake.plans.changes.history import replay_platform_history
+from tracklake.plans.changes.partitioning import partition_tables
 from tracklake.plans.changes.playlists import apply_playlist_requests
 from tracklake.plans.changes.quizzes import quiz_history, quiz_track_sheets
 from tracklake.plans.changes.reaction_batch import apply_reactions
@@ -176,6 +177,7 @@ __all__ = [
     "nearest_tracks_by_audio",
     "nearest_tracks_by_audio_approx",
     "paged_listings",
+    "partition_tables",
     "personal_quizzes",
     "platform_stats",
     "playlist_contents",

@@ -11,7 +11,7 @@ from tracklake.operators.ordering import has_hot_group, last_per_group, max_befo
 from tracklake.plans.catalog.relations import FAVORITE_LISTS
 from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, Ledger, refuse_after, replacing
 from tracklake.session import materialize, materialize_measured
-from tracklake.sources.layouts import Rewrite, upsert
+from tracklake.sources.layouts import Rewrite, replace_rows, upsert
 from tracklake.sources.requests import REQUEST_ORDER, distinct_requests
 from tracklake.sources.schemas import USER
 from tracklake.sources.store import Store
@@ -170,10 +170,12 @@ def moderate_accounts(spark: SparkSession, data_dir: str, store_dir: str | None
     final = last_per_group(decisions, USER, REQUEST_ORDER).select(*USER, F.col("status_after").alias("user_status"))
     deleted = decisions.filter((F.col("decision") == "accepted") & (F.col("request_kind") == "user_delete"))
     # A late promotion can overturn a deletion, so deleted accounts that have requests to decide come back first.
-    restored = stack([accounts, without(among(backlog.start, backlog.touched, USER), accounts, USER)])
+    touched = backlog.touched.select(*USER)
+    restored = stack([among(accounts, touched, USER), without(among(backlog.start, touched, USER), accounts, USER)])
+    remaining = without(update_columns(restored, final, USER), deleted, USER)
     changes = {
-        "accounts": without(update_columns(restored, final, USER), deleted, USER),
+        "accounts": replace_rows(touched, remaining),
         "moderation_decisions": replacing(store, "moderation_decisions", decisions, decisions.select("request_id")),
     }
-    store.commit(changes | backlog.record(store, changes["accounts"]))
+    store.commit(changes | backlog.record(store, remaining))
     return decisions.drop("requested_at")

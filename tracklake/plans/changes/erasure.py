@@ -1,7 +1,8 @@
 """Remove users, tracks and playlists together with the rows that depend on them.
 
-Each job counts the rows it removed per table in ``<job>_removed``. The store never deletes files, so erased rows
-stay in its superseded folders until those are purged; see ``Store.superseded``.
+Each job counts the rows it removed per table in ``<job>_removed``, and writes only the folders that held such rows.
+The store never deletes files, so erased rows stay in its superseded folders until those are purged; see
+``Store.superseded``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from tracklake.operators.keyed import among, flag_known, row_counts, update_colu
 from tracklake.plans.catalog.relations import has_favorites, is_liked_list
 from tracklake.plans.changes.accounts import MODERATED
 from tracklake.plans.changes.ledger import ALL_REQUEST_DECISIONS, refuse_after
-from tracklake.plans.changes.playlists import playlist_changes
 from tracklake.plans.changes.quizzes import QUIZ
 from tracklake.plans.changes.track_lists import IN_FAVORITE_LISTS, IN_LIKED_LISTS
 from tracklake.session import as_lookup, materialize
+from tracklake.sources.layouts import Edit, delete_rows, update_rows
 from tracklake.sources.requests import of_kind
 from tracklake.sources.schemas import PLAYLIST, TRACK, USER
 from tracklake.sources.store import Changes, Store
@@ -61,10 +62,17 @@ def _removal(store: Store, job: str, doomed: dict[str, DataFrame]) -> Changes:
     """Each table without the rows that match its frame of keys, and the report of how many those are."""
     tables = {name: store.read(name) for name in doomed if store.has(name)}
     removed = {name: table.join(doomed[name], doomed[name].columns, "left_semi") for name, table in tables.items()}
-    remaining = {name: without(table, doomed[name], doomed[name].columns) for name, table in tables.items()}
+    remaining = {name: delete_rows(doomed[name]) for name in tables}
     return remaining | {f"{job}_removed": row_counts(removed, "table_name", "rows_removed")}
 
 
+def _recount(members: DataFrame, erased: DataFrame, keys: list[str], counter: str) -> Edit:
+    """A new ``counter`` for just the lists that have ``erased`` tracks among their ``members``."""
+    shortened = as_lookup(among(members, erased, TRACK).select(*keys).distinct())
+    flagged = flag_known(among(members, shortened, keys), erased, TRACK, "erased")
+    return update_rows(as_lookup(flagged.groupBy(*keys).agg(F.count_if(~F.col("erased")).alias(counter))), keys)
+
+
 def _favorites(accounts: DataFrame) -> DataFrame:
     return accounts.select(*USER, F.posexplode(id_list("favorite_tracks")).alias("position", "track_id"))
 
@@ -91,7 +99,7 @@ def erase_users(spark: SparkSession, data_dir: str, store_dir: str | None = None
     users = as_lookup(erased.select(*USER))
     released = playlists.join(users, USER).select(*PLAYLIST, F.lit(None).cast("bigint").alias("user_id"))
     changes = _removal(store, "erase_users", dict.fromkeys(USER_TABLES, users))
-    store.commit(changes | {"playlists": update_columns(playlists, released, PLAYLIST)})
+    store.commit(changes | {"playlists": update_rows(as_lookup(released), PLAYLIST)})
 
     reactions = log.join(users, USER).select(*USER, "reaction_id").distinct()
     counted = with_counts(erased, playlists, USER, "playlists_released")
@@ -112,12 +120,10 @@ def erase_tracks(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         counted = with_counts(counted, store.read(table).join(tracks, TRACK, "left_semi"), TRACK, f"{name}_removed")
 
     changes = _removal(store, "erase_tracks", dict.fromkeys(TRACK_TABLES, tracks))
-    if store.locations("playlists"):
-        changes |= playlist_changes(store.read("playlists"), changes["playlist_tracks"])
+    if store.locations("playlists") and "track_count" in store.read("playlists").columns:
+        changes["playlists"] = _recount(store.read("playlist_tracks"), tracks, PLAYLIST, "track_count")
     if store.has("quizzes"):
-        quizzes = store.read("quizzes")
-        recounted = with_counts(quizzes.drop("total_tracks"), changes["quiz_tracks"], QUIZ, "total_tracks")
-        changes["quizzes"] = recounted.select(*quizzes.columns)
+        changes["quizzes"] = _recount(store.read("quiz_tracks"), tracks, QUIZ, "total_tracks")
     store.commit(changes)
     return counted
 
@@ -139,7 +145,8 @@ def erase_playlists(spark: SparkSession, data_dir: str, store_dir: str | None =
     targets = as_lookup(cleared.selectExpr(*PLAYLIST, *USER, "'track' AS target_type", "track_id AS target_id"))
     doomed = dict.fromkeys(PLAYLIST_TABLES, as_lookup(erased.select(*PLAYLIST)))
     doomed |= dict.fromkeys(REACTION_TABLES, targets.drop(*PLAYLIST))
-    store.commit(_removal(store, "erase_playlists", doomed) | {"accounts": without_favorites(accounts, unsaved)})
+    shortened = Edit(unsaved.select(*USER), lambda owners: without_favorites(owners, unsaved))
+    store.commit(_removal(store, "erase_playlists", doomed) | {"accounts": shortened})
 
     reaction_key = doomed["reaction_log"].columns
     reactions = (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import among, stack, without
 from tracklake.session import broadcast_if_small, materialize, materialize_measured
-from tracklake.sources.store import Append, Changes, Store
+from tracklake.sources.layouts import replace_keys, replace_rows
+from tracklake.sources.store import Append, Change, Changes, Store
 
 # The ledger of ``apply_requests``, which replays all kinds of request together.
 ALL_REQUEST_DECISIONS = "request_decisions"
@@ -79,18 +80,19 @@ class Backlog:
         return broadcast_if_small(keys, self.row_count * _KEY_BYTES)
 
     def record(self, store: Store, end: DataFrame) -> Changes:
-        """The ledger's tables, given the state in which the touched keys ``end``."""
+        """The ledger's tables, given the state in which the touched keys ``end``. Other keys' partitions stay."""
         ledger, touched = self.ledger, self.touched
         applied, starts, ends = ledger.tables
         renewed = {starts: among(self.start, touched, ledger.keys), ends: ledger.with_digests(touched, end)}
+        keys = touched.select(*ledger.keys)
         return {applied: Append(self.new)} | {
-            name: replacing(store, name, rows, touched.select(*ledger.keys)) for name, rows in renewed.items()
+            name: replace_keys(keys, rows) if store.has(name) else rows for name, rows in renewed.items()
         }
 
 
-def replacing(store: Store, table: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+def replacing(store: Store, table: str, rows: DataFrame, keys: DataFrame) -> Change:
     """The table with ``rows`` in place of those that match ``keys``."""
-    return stack([without(store.read(table), keys, keys.columns), rows]) if store.has(table) else rows
+    return replace_rows(keys, rows) if store.has(table) else rows
 
 
 def refuse_after(store: Store, job: str, *ledger_tables: str) -> None:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.counters import after_effect, combine_effects, step_effects
-from tracklake.operators.keyed import flag_known, splittable, stack, update_columns
+from tracklake.operators.keyed import flag_known, splittable, stack
 from tracklake.operators.ordering import has_hot_group
 from tracklake.plans.changes.ledger import Ledger, Update
 from tracklake.session import as_lookup, broadcast_if_small, materialize_measured
+from tracklake.sources.layouts import update_rows
 from tracklake.sources.store import Store
 
 # The column in which each type of target counts its favourites.
@@ -157,7 +158,7 @@ def counter_update(store: Store, valid: DataFrame) -> Update:
     for kind in measured["kinds"]:
         own = counters.filter(F.col("target_type") == kind).select("target_id", "final_count")
         own = own.toDF(f"{kind}_id", FAVORITE_COUNTERS[kind])
-        changes[f"{kind}s"] = update_columns(store.read(f"{kind}s"), own, [f"{kind}_id"])
+        changes[f"{kind}s"] = update_rows(own, [f"{kind}_id"])
     return Update(counters, changes)
 
 

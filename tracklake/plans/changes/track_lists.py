@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import collect_in_order, id_list, id_list_text
-from tracklake.operators.keyed import among, stack, update_columns, without
+from tracklake.operators.keyed import among, stack, without
 from tracklake.operators.ordering import descending, max_before, number_rows, running, serial_numbers
 from tracklake.plans.catalog.relations import LIKED_LIST_NAME, is_liked_list
 from tracklake.plans.changes.ledger import Ledger, Update
-from tracklake.plans.changes.playlists import ENTRY, HEADER, as_state, from_state, next_playlist_id, playlist_changes
+from tracklake.plans.changes.playlists import ENTRY, HEADER, as_state, from_state, next_playlist_id, replacing_playlists
 from tracklake.plans.changes.reactions import REACTION_ORDER, sets, valid_track_reactions
 from tracklake.session import in_parallel, materialize
+from tracklake.sources.layouts import update_rows
 from tracklake.sources.schemas import PLAYLIST, USER
 from tracklake.sources.store import Store
 
@@ -77,9 +78,8 @@ def liked_list_update(store: Store, valid: DataFrame) -> Update:
     homed = final.join(stack([touched, created]), USER)
     rewritten = homed.selectExpr("playlist_id", "track_id", "place - 1 AS track_position")
     end = materialize(_owned(renewed, stack([without(stored, touched, PLAYLIST), rewritten])))
-    tables = [stack([without(old, outdated, PLAYLIST), new]) for old, new in zip((playlists, entries), from_state(end))]
     result = final.select(*USER_TRACK, "place", F.col("added.reacted_at").alias("added_at"))
-    return Update(result, playlist_changes(*tables) | backlog.record(store, end))
+    return Update(result, replacing_playlists(store, outdated, *from_state(end)) | backlog.record(store, end))
 
 
 def _owned(lists: DataFrame, entries: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def favorite_list_update(store: Store, valid: DataFrame) -> Update:
         )
     )
     renewed = lists.filter("touched").select(*USER, "favorite_tracks")
-    changes = {"accounts": update_columns(accounts, renewed, USER)} | backlog.record(store, renewed)
+    changes = {"accounts": update_rows(renewed, USER)} | backlog.record(store, renewed)
     return Update(lists.drop("touched"), changes)
 
 

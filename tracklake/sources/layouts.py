@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.operators.keyed import stack, update_columns, without
-from tracklake.session import SizeLimit, spread
+from tracklake.session import SizeLimit
 from tracklake.sources import files
 
 PARTITION_BYTES = SizeLimit("spark.tracklake.partitionBytes", 128 << 20)
@@ -34,16 +34,30 @@ class Partitioned:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """A ``change`` that affects only the rows of ``keys``, a frame of one column.
+    """A ``change`` that affects only the rows that match ``keys``.
 
     It is given the partitions that hold those keys, and only they are read and written. A table that is not yet
-    partitioned by that column, or has outgrown its partitions, is written whole once.
+    partitioned by the last column of ``keys``, or has outgrown its partitions, is written whole once.
     """
 
     keys: DataFrame
     change: Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Edit:
+    """As ``Rewrite``, but the table keeps the layout it has, so ``keys`` may be any of its columns.
+
+    A scan of these columns finds the folders that hold matching rows, and only those are written anew. If the table is
+    partitioned by one of them, the other partitions are not even scanned. Without a match nothing is written, unless
+    the change ``adds`` rows.
+    """
+
+    keys: DataFrame
+    change: Callable[[DataFrame], DataFrame]
+    adds: bool = False
+
+
 @dataclass(frozen=True)
 class Bucketed:
     """Rows that replace a table, in sorted ``buckets`` by ``key``. The next change of the table ends this layout."""
@@ -63,6 +77,20 @@ def replace_keys(keys: DataFrame, new: DataFrame) -> Rewrite:
     return Rewrite(keys, lambda rows: stack([without(rows, keys, keys.columns), new]))
 
 
+def delete_rows(keys: DataFrame) -> Edit:
+    return Edit(keys, lambda rows: without(rows, keys, keys.columns))
+
+
+def update_rows(updates: DataFrame, keys: list[str]) -> Edit:
+    """``update_columns`` on a stored table, in the layout it has."""
+    return Edit(updates.select(*keys), lambda rows: update_columns(rows, updates, keys))
+
+
+def replace_rows(keys: DataFrame, new: DataFrame) -> Edit:
+    """``replace_keys`` in the layout that the table has."""
+    return Edit(keys, replace_keys(keys, new).change, adds=True)
+
+
 def pieces_for(spark: SparkSession, size_in_bytes: int) -> int:
     return math.ceil(size_in_bytes / PARTITION_BYTES.of(spark))
 
@@ -87,8 +115,8 @@ class Partitions:
         return {f"{_PARTITION}={number}" for (number,) in keys.select(self._number()).distinct().collect()}
 
     def write(self, rows: DataFrame, path: str) -> list[str]:
-        """Write one sorted file per partition, and return the names of their folders."""
-        placed = spread(rows.withColumn(_PARTITION, self._number()), _PARTITION)
+        """Write sorted files, and return the names of their folders. Several tasks share a hot key's partition."""
+        placed = rows.withColumn(_PARTITION, self._number()).hint("rebalance", _PARTITION)
         placed.sortWithinPartitions(_PARTITION, self.key).write.partitionBy(_PARTITION).parquet(path)
         return [folder.rpartition("/")[2] for folder in partition_folders(rows.sparkSession, path)]
 

@@ -17,14 +17,26 @@ import uuid
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklake.operators.keyed import among
 from tracklake.session import allow_skew_splitting, in_parallel, scratch_dir, small_frame
 from tracklake.sources import files
 from tracklake.sources.csv_files import read_csv, write_csv
-from tracklake.sources.layouts import Bucketed, Buckets, Partitioned, Partitions, Rewrite, partition_folders, pieces_for
+from tracklake.sources.layouts import (
+    Bucketed,
+    Buckets,
+    Edit,
+    Partitioned,
+    Partitions,
+    Rewrite,
+    partition_folders,
+    pieces_for,
+)
 from tracklake.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -45,7 +57,7 @@ class Csv:
     options: dict[str, Any] = field(default_factory=dict)
 
 
-Change = DataFrame | Append | Csv | Partitioned | Rewrite | Bucketed
+Change = DataFrame | Append | Csv | Partitioned | Rewrite | Edit | Bucketed
 Changes = dict[str, Change]
 
 _NO_COMMITS = {"version": 0, "tables": {}, "marks": {}}
@@ -76,8 +88,8 @@ class Store:
         """The number of commits so far."""
         return self._state["version"]
 
-    def at(self, version: int) -> Store:
-        """The tables as they were after so many commits, for reading."""
+    def at(self, version: int | str) -> Store:
+        """The tables as they were after so many commits, or as a named ``draft`` has them, for reading."""
         earlier = copy.copy(self)
         earlier._state = json.loads(files.read_text(self.spark, self._state_file(version))) if version else _NO_COMMITS
         return earlier
@@ -142,18 +154,30 @@ class Store:
 
     def commit(self, changes: Changes, marks: dict[str, Any] | None = None) -> None:
         """Write all ``changes`` side by side, then publish them at once. A plain frame replaces its table."""
-        written = in_parallel(self.spark, [partial(self._write, name, change) for name, change in changes.items()])
+        written = self._write_all(changes)
         with self._lock:
             state = {
                 "version": self.version + 1,
-                "tables": self._state["tables"] | dict(zip(changes, written)),
+                "tables": self._state["tables"] | written,
                 "marks": self._state["marks"] | (marks or {}),
             }
             files.publish_text(self.spark, self._state_file(state["version"]), json.dumps(state))
             self._state = state
         log.info("Committed %s to %s", ", ".join(changes) or "progress", self.folder)
 
-    def _state_file(self, version: int) -> str:
+    def draft(self, changes: Changes) -> str:
+        """Write ``changes`` without making them current, and return the name under which ``at`` finds the result."""
+        name, state = uuid.uuid4().hex, self._state | {"tables": self._state["tables"] | self._write_all(changes)}
+        files.publish_text(self.spark, self._state_file(name), json.dumps(state))
+        return name
+
+    def _write_all(self, changes: Changes) -> dict[str, dict[str, Any]]:
+        writes = [partial(self._write, name, change) for name, change in changes.items()]
+        return dict(zip(changes, in_parallel(self.spark, writes)))
+
+    def _state_file(self, version: int | str) -> str:
+        if isinstance(version, str):
+            return f"{self.folder}/_drafts/{version}.json"
         return f"{self.folder}/_versions/{version:010d}.json"
 
     def _read_parts(self, table: dict[str, Any]) -> DataFrame:
@@ -173,6 +197,8 @@ class Store:
                 return self._append(name, part, rows)
             case Rewrite():
                 return self._rewrite(name, part, change)
+            case Edit():
+                return self._edit(name, part, change)
             case Partitioned(rows, key, size_in_bytes):
                 return self._write_rows(part, rows, [], Partitions.for_size(self.spark, key, size_in_bytes))
             case Bucketed(rows, key, count):
@@ -204,13 +230,36 @@ class Store:
         return self._write_rows(part, rows, earlier_parts, self._partitions(name))
 
     def _rewrite(self, name: str, part: str, rewrite: Rewrite) -> dict[str, Any]:
-        (key,), layout = rewrite.keys.columns, self._partitions(name)
+        key, layout = rewrite.keys.columns[-1], self._partitions(name)
         if layout is not None and layout.key == key:
             table, affected = self._state["tables"][name], layout.holding(rewrite.keys)
             old = [own for own in table["parts"] if own.rpartition("/")[2] in affected]
             kept = [own for own in table["parts"] if own.rpartition("/")[2] not in affected]
             size = sum(files.total_bytes(self.spark, f"{self.folder}/{own}") for own in old)
-            if pieces_for(self.spark, size) <= _OUTGROWN * len(affected):
+            fits = pieces_for(self.spark, size) <= _OUTGROWN * len(affected)
+            # A hot key makes its partition large in any layout, so only the growth of the whole table calls for more.
+            if fits or pieces_for(self.spark, self.size_in_bytes(name)) <= _OUTGROWN * layout.count:
                 return self._write_rows(part, rewrite.change(self._read_parts(table | {"parts": old})), kept, layout)
         layout = Partitions.for_size(self.spark, key, self.size_in_bytes(name))
         return self._write_rows(part, rewrite.change(self.read(name)), [], layout)
+
+    def _edit(self, name: str, part: str, edit: Edit) -> dict[str, Any]:
+        table, layout = self._state["tables"].get(name), self._partitions(name)
+        if table is None or "csv" in table or "buckets" in table:
+            return self._write_rows(part, edit.change(self.read(name)), [], None)
+        suspects = table["parts"]
+        if layout is not None and layout.key in edit.keys.columns:
+            affected = layout.holding(edit.keys)
+            suspects = [own for own in suspects if own.rpartition("/")[2] in affected]
+        old = self._parts_holding(table | {"parts": suspects}, edit.keys) if suspects else set()
+        if not old and not edit.adds:
+            return table
+        kept = [own for own in table["parts"] if own not in old]
+        return self._write_rows(part, edit.change(self._read_parts(table | {"parts": sorted(old)})), kept, layout)
+
+    def _parts_holding(self, table: dict[str, Any], keys: DataFrame) -> set[str]:
+        """The parts with a row that matches ``keys``. The last two names of its path tell a part from all others."""
+        ending = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2).alias("_ending")
+        matches = among(self._read_parts(table).select(*keys.columns, ending), keys, keys.columns)
+        part_of = {"/".join(own.split("/")[-2:]): own for own in table["parts"]}
+        return {part_of[unquote(found)] for (found,) in matches.select("_ending").distinct().collect()}
