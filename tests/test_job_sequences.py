@@ -18,6 +18,7 @@ from tests.snapshots import (
     write_table,
 )
 from tracklake import Store, jobs
+from tracklake.plans.changes import request_replay
 from tracklake.plans.ingest.receiving import receive_log
 from tracklake.session import in_parallel
 
@@ -139,6 +140,35 @@ def test_a_late_promotion_brings_a_deleted_user_back_with_their_reactions(spark,
     assert tuples(Store(spark, data_dir, store_dir).read("reaction_log"), "reaction_id") == [(1,), (2,)]
 
 
+def test_a_late_request_is_replayed_from_the_last_tables_before_it(spark, tmp_path, monkeypatch):
+    session, replayed_ids, timeline = spark.newSession(), [], request_replay.timeline
+
+    def watching(requests, start):
+        if start.spark is session:
+            replayed_ids.append([key for (key,) in tuples(requests, "request_id")])
+        return timeline(requests, start)
+
+    monkeypatch.setattr(request_replay, "timeline", watching)
+    tables = {
+        "accounts": [{"user_id": key} for key in (1, 2, 3, 4)],
+        "tracks": [{"track_id": key} for key in (7, 8)],
+        "reaction_log": [reaction(key, 1, "like", True) | {"user_id": key} for key in (1, 2, 3, 4)],
+    }
+    instalments = [
+        [request(1, 2, "account_close", user_id=2)],
+        [request(2, 6, "user_delete", user_id=1), request(3, 7, "account_close", user_id=3)],
+        [request(4, 4, "role_set", user_id=1, user_role="admin"), request(5, 30, "user_delete", user_id=4)],
+        [request(6, 25, "role_set", user_id=4, user_role="admin"), request(7, 31, "track_delete", track_id=8)],
+    ]
+    log = [row for rows in instalments for row in rows]
+    store = in_instalments(session, "apply_requests", tables, "request_log", instalments, tmp_path)
+    assert replayed_ids == [[1], [2, 3], [2, 3, 4], [5], [5, 6, 7]]
+    assert tuples(store.read("reaction_log"), "user_id") == [(1,), (4,)]
+    whole = read_snapshot(write_snapshot(tmp_path / "whole", **tables, request_log=log))
+    for name, expected in Platform(whole).tables().items():
+        assert_same_rows(dicts(store.read(name)), expected)
+
+
 def test_requests_that_come_too_late_for_their_place_are_reported(spark, tmp_path, store_dir, caplog):
     data_dir = small_platform(tmp_path / "data", request_log=[request(1, 5, "ban", user_id=1)])
     jobs.apply_requests(spark, data_dir, store_dir)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import stack, update_columns, with_counts, without
@@ -32,11 +34,22 @@ SINGLE_REQUEST_JOBS = [
 ]
 
 _MARK = "apply_requests"
+_RESTART_POINTS = "apply_requests_restart_points"
 # The tables that a replay takes from its starting point and writes anew.
 _REPLAYED = [*TRACK_TABLES, "accounts", "playlists", "quizzes"]
 
 
-def apply_requests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+class _RestartPoint(NamedTuple):
+    """Tables that a ``run`` committed, or drafted on its way, and the place of the ``newest`` request in them."""
+
+    tables: int | str
+    run: int
+    newest: list[int]
+
+
+def apply_requests(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, usual_delay: timedelta = timedelta(days=14)
+) -> DataFrame:
     """Replay every request that changes data, each against what all earlier ones left, and say which are accepted.
 
     Each kind follows the rules of its own job. But an erased user asks nothing further and loses their quizzes, and
@@ -44,21 +57,32 @@ def apply_requests(spark: SparkSession, data_dir: str, store_dir: str | None = N
     nothing, or whose link is there already, is not accepted. ``rejected_requests`` has the reasons, playlists get a
     ``track_count`` and albums a ``link_count``.
 
-    A rerun applies only new requests. If one is older than those applied, the replay goes back to where it began,
-    erased reactions included. If another job has changed its tables since, or their old folders are purged, it cannot;
-    such requests are then applied out of order, with a warning.
+    A rerun applies only new requests. If one is older than those applied, the replay goes back to the last tables that
+    precede it, erased reactions included. On its way forward it saves the tables as they were ``usual_delay`` ago, so
+    that requests within that delay never cost a replay of the whole log; later ones still find their place. It cannot
+    go back beyond a purge or another job's change of its tables, and then applies them out of order, with a warning.
     """
     store = Store(spark, data_dir, store_dir)
     refuse_after(store, "apply_requests", *SINGLE_REQUEST_JOBS, HISTORY_OUTCOMES)
     requests = distinct_requests(store.read("request_log"), replaying.KINDS, replaying.ARGUMENTS)
-    if not store.has(ALL_REQUEST_DECISIONS) or not _pending(requests, store).isEmpty():
+    oldest, newest = _span(_pending(requests, store))
+    if oldest or not store.has(ALL_REQUEST_DECISIONS):
         runs = _undoable_runs(store)
-        start = store.at(runs[0] - 1) if runs and _late_count(requests, store) else store
+        marked = [_RestartPoint(*point) for point in store.mark(_RESTART_POINTS) or []] if runs else []
+        points = [point for point in marked if point.newest < oldest and _can_restart(store.at(point.tables))]
+        newest = max([newest, *[point.newest for point in marked]])
+        first, run = runs[0] - 1 if runs else store.version, store.version + 1
+        origin = points[-1] if points else _RestartPoint(first, first, [])
+        undone = _steps_since(origin, runs, store)
+        start, users = store.at(origin.tables) if undone else store, _user_tables(store, undone)
         if late := _late_count(requests, start):
             log.warning("%d requests are applied after later ones, whose effects can no longer be undone.", late)
-        pending = serial_numbers(_pending(requests, start), REQUEST_ORDER, "step")
-        users = _user_tables(store, undone=[] if start is store else runs)
-        store.commit(_changes(pending, start, store, users), marks={_MARK: [*runs, store.version + 1]})
+        if undone and (settled := _settled(_pending(requests, start), newest, usual_delay)) is not None:
+            points.append(_RestartPoint(start.draft(_changes(settled, start, store, users)), run, _span(settled)[1]))
+            start = store.at(points[-1].tables)
+            users = _user_tables(start, [])
+        marks = {_MARK: [*runs, run], _RESTART_POINTS: [*points, _RestartPoint(run, run, newest)]}
+        store.commit(_changes(_pending(requests, start), start, store, users), marks)
     accepted = F.col("reason").isNull().alias("accepted")
     return store.read(ALL_REQUEST_DECISIONS).select("request_id", "request_kind", accepted)
 
@@ -67,6 +91,33 @@ def _pending(requests: DataFrame, store: Store) -> DataFrame:
     return without(requests, store.find(ALL_REQUEST_DECISIONS), ["request_id"])
 
 
+def _microseconds() -> Column:
+    return F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', requested_at)")
+
+
+def _span(requests: DataFrame) -> list[list[int]]:
+    """The places of the oldest and the newest request, as microseconds and id. Both are empty if there is none."""
+    place = F.struct(_microseconds(), "request_id")
+    return [list(end or []) for end in requests.agg(F.min(place), F.max(place)).first()]
+
+
+def _settled(requests: DataFrame, newest: list[int], delay: timedelta) -> DataFrame | None:
+    """The requests more than ``delay`` older than the ``newest``, if they are enough to be worth a restart point."""
+    is_settled = _microseconds() < newest[0] - delay // timedelta(microseconds=1)
+    settled, recent = requests.agg(F.count_if(is_settled), F.count_if(~is_settled)).first()
+    return requests.filter(is_settled) if settled >= recent else None
+
+
+def _steps_since(origin: _RestartPoint, runs: list[int], store: Store) -> list[tuple[Store, Store]]:
+    """The tables before and after each run, or rest of a run, that followed ``origin``."""
+    steps = [(origin.tables, origin.run), *[(run - 1, run) for run in runs if run > origin.run]]
+    return [(store.at(before), store.at(after)) for before, after in steps if before != after]
+
+
+def _can_restart(state: Store) -> bool:
+    return all(state.is_intact(name) for name in [*_REPLAYED, ALL_REQUEST_DECISIONS])
+
+
 def _late_count(requests: DataFrame, store: Store) -> int:
     """How many pending requests are older than one that is applied."""
     at, decided = F.struct(*REQUEST_ORDER), store.find(ALL_REQUEST_DECISIONS)
@@ -84,13 +135,13 @@ def _undoable_runs(store: Store) -> list[int]:
     return runs if untouched and all(own.is_intact(name) for own in around for name in USER_TABLES) else []
 
 
-def _user_tables(store: Store, undone: list[int]) -> Changes:
-    """The tables about users, with the rows that the ``undone`` runs erased, and those that came since."""
+def _user_tables(store: Store, undone: list[tuple[Store, Store]]) -> Changes:
+    """The tables about users, with the rows that the ``undone`` steps erased, and those that came since."""
     tables = {name: store.read(name) for name in USER_TABLES if name not in _REPLAYED and store.has(name)}
     for name, current in tables.items():
         keys = ["reaction_id"] if "reaction_id" in current.columns else STATE_KEY if name in REACTION_TABLES else USER
         erased = None
-        for before, after in [(store.at(run - 1), store.at(run)) for run in undone]:
+        for before, after in undone:
             if before.has(name):
                 erased = without(stack([erased, before.read(name).dropna(subset=keys)]), after.read(name), keys)
         tables[name] = stack([current, erased])
@@ -98,7 +149,7 @@ def _user_tables(store: Store, undone: list[int]) -> Changes:
 
 
 def _changes(requests: DataFrame, start: Store, current: Store, users: Changes) -> Changes:
-    timeline = replaying.timeline(requests, start)
+    timeline = replaying.timeline(serial_numbers(requests, REQUEST_ORDER, "step"), start)
     parts = [replaying.replay_playlists, replaying.replay_links, replaying.replay_quizzes, replaying.replay_accounts]
     replayed = in_parallel(start.spark, [partial(part, timeline, start) for part in parts])
     (playlists, cleared), links, quizzes, accounts = replayed
