@@ -157,6 +157,17 @@ def test_the_exact_search_scores_few_pairs_of_clustered_vectors(watched_tiles):
     assert 0 < sum(pairs) < 0.1 * 3000**2
 
 
+def test_the_exact_search_skips_other_styles_however_many_dimensions_each_fills(watched_tiles):
+    session, searches = watched_tiles
+    rng = np.random.default_rng(0)
+    styles = np.repeat(rng.normal(size=(6, 96)), 400, axis=0)
+    vectors = dict(enumerate([*(styles + 0.8 * rng.normal(size=styles.shape)).tolist(), [0.0] * 96]))
+    found = tuples(nearest_items(items(session, vectors), 5), "query_id", "place", "item_id")
+    assert found == sorted(hit[:3] for hit in all_pairs.Space(vectors).near_each(5))
+    pairs = [askers.selectExpr("explode(cells) AS cell").join(points, "cell").count() for askers, points in searches]
+    assert len(pairs) == 3 and sum(pairs) < 0.6 * len(vectors) ** 2
+
+
 def test_one_query_with_many_exclusions_does_not_widen_the_search_of_the_others(watched_tiles):
     session, searches = watched_tiles
     points = items(session, {key: [1.0, key / 100] for key in range(200)})
