@@ -79,6 +79,25 @@ def test_texts_around_one_passage_never_meet_pairwise(strained_spark, monkeypatc
     assert near_duplicate_groups(documents(strained_spark, rows)).filter("kept").count() == groups
 
 
+def test_a_template_filled_with_shared_parts_is_settled_by_rare_shingles(strained_spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_seats_across_blocks")
+    rng = random.Random(2)
+    template, parts = invented_words(rng, 80), [invented_words(rng, rng.choice([10, 12, 14])) for _ in range(150)]
+    rows = [(key, " ".join(parts[key - key % 2] + template + parts[key - 1 + key % 2])) for key in range(150)]
+    expected = all_pairs_groups(rows, 5)
+    assert 100 < sum(kept for *_, kept in expected) < 140
+    assert tuples(near_duplicate_groups(documents(strained_spark, rows))) == expected
+
+
+def test_texts_without_any_rare_shingle_lose_no_link(strained_spark):
+    rng = random.Random(3)
+    words = invented_words(rng, 16)
+    rows = [(key, " ".join(rng.sample(words, rng.randint(7, 10)))) for key in range(120)]
+    expected = all_pairs_groups(rows, 1)
+    assert 20 < sum(kept for *_, kept in expected) < 115
+    assert tuples(near_duplicate_groups(documents(strained_spark, rows), Similarity(shingle_words=1))) == expected
+
+
 @pytest.mark.parametrize("elements", [5, 50, 2000])
 def test_sketches_fill_and_estimate_the_similarity_at_least_as_well_as_minhash(elements):
     unions = np.random.default_rng(0).integers(1 << 64, size=(300, elements), dtype=np.uint64)

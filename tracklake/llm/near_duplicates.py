@@ -5,9 +5,10 @@
    node's *family*. No pair is ever listed.
 3. A family is compared in one task if it fits a tile, and otherwise tile by tile, each with one common *pivot*.
 4. If that leaves a large family in several groups, its members that have too few shingles in any other group are
-   set aside. Step 3 is repeated for the others, with the most typical as the pivot, while that halves them. The
-   blocks of those that remain meet pairwise, except two blocks of the largest group.
-5. The links found are closed into connected components.
+   set aside. Step 3 is repeated for the others, with the most typical as the pivot, while that halves them.
+5. Those that remain are compared where they share one of their rarest shingles, which loses no link. Only nodes whose
+   rarest shingles are still too common for one tile meet block by block.
+6. The links found are closed into connected components.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import Ragged
@@ -126,7 +127,7 @@ def _near_links(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         if not measured["rows"]:
             return links
         if measured["rows"] > unsettled_before / 2:
-            return links.union(_compare_tiles(_seats_across_blocks(members), sets, similarity))
+            return links.union(_links_by_rare_shingles(members, sets, similarity))
         unsettled_before = measured["rows"]
 
 
@@ -217,15 +218,60 @@ def _unsettled(members: DataFrame, components: DataFrame, sets: DataFrame, simil
     return rated.join(fewest, "family").filter(hopeful).select("family", "node", "group", "weight", "private")
 
 
+def _links_by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the members' groups. The nodes that have a shingle in their prefixes share a tile if they fit."""
+    prefixes = materialize(_prefixes(members, sets, similarity.fraction), as_table=True)
+    buckets = prefixes.groupBy("shingle").agg(
+        # Named after its nodes, one tile serves all shingles of a passage.
+        F.bit_xor(F.xxhash64("node")).alias("family"),
+        (_blocks(members, F.sum("weight")) > 1).alias("crowded"),
+        (F.bool_or("leading") & (F.min("group") < F.max("group"))).alias("needed"),
+    )
+    placed = prefixes.join(splittable(buckets.filter("needed"), ["shingle"]).hint("shuffle_hash"), "shingle")
+    placed, measured = materialize_measured(placed, as_table=True, crowded=F.count_if("crowded"))
+    seats = placed.filter("NOT crowded").selectExpr("family", "node", "group", "-1L AS tile").distinct()
+    if measured["crowded"]:
+        side = F.when(F.bool_or("leading"), F.min("group")).alias("side")
+        crowd = members.join(placed.filter("crowded").groupBy("node").agg(side), "node")
+        seats = seats.union(_seats_across_blocks(crowd))
+    return _compare_tiles(seats, sets, similarity)
+
+
+def _prefixes(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``shingle`` of a node that can be the rarest which it shares with a similar node of another group.
+
+    Such a shingle is followed, in the order of frequency, by the rest of the overlap that the threshold demands. The
+    smaller set of a pair must share more of its own, so there the shingle is one of the fewer ``leading`` ones.
+    """
+    grouped = sets.join(members.select("node", "group").distinct().hint("shuffle_hash"), "node")
+    described = grouped.withColumns({"size": F.size("shingles").cast("long"), "text": F.xxhash64("shingles")})
+    held = described.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr("min(group) < max(group) AS several"))
+    foreign = held.join(splittable(counted.filter("several"), ["shingle"]).hint("shuffle_hash"), "shingle")
+    commonest_first = Window.partitionBy("node", "text").orderBy(F.desc("holders"), "shingle")
+    most_shared, least = F.row_number().over(commonest_first).cast("long"), F.col("size") * threshold.numerator
+    leading = F.col("most_shared") * (threshold.denominator + threshold.numerator) >= 2 * least
+    return (
+        foreign.withColumn("most_shared", most_shared)
+        .filter(F.col("most_shared") * threshold.denominator >= least)
+        .groupBy("shingle", "node", "group")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(leading).alias("leading"))
+    )
+
+
 def _seats_across_blocks(members: DataFrame) -> DataFrame:
-    """Tiles in which any two members of different groups meet. The largest group's blocks come after the others'."""
-    groups = members.groupBy("family", "group").agg(F.sum("weight").alias("weight"))
-    layout = groups.groupBy("family").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("largest"),
+    """Tiles in which any two members of different ``side``s meet. The largest side's blocks come after the others'.
+
+    A side is a group, or null for all who have no leading shingle in a crowd: two of them cannot be linked through it.
+    """
+    sides = members.groupBy("family", "side").agg(F.sum("weight").alias("weight"))
+    layout = sides.groupBy("family").agg(
+        F.max(F.struct("weight", "side"))["side"].alias("largest"),
         _blocks(members, F.max("weight")).alias("largest_blocks"),
         _blocks(members, F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
-    in_largest, others, largest = F.col("group") == F.col("largest"), F.col("other_blocks"), F.col("largest_blocks")
+    in_largest = F.col("side").eqNullSafe(F.col("largest"))
+    others, largest = F.col("other_blocks"), F.col("largest_blocks")
     seats = members.join(splittable(layout.filter(others > 0), ["family"]), "family").select(
         "family",
         "node",
