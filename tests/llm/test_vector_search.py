@@ -76,7 +76,18 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     rows = [*usable.items(), (1, [1.0, 0.0]), (3, [9.0, 9.0]), (None, [1.0, 1.0]), *enumerate(odd, 10)]
     frame = with_clutter(embeddings(spark, rows), "vector", "leaf", "score", "rank")
     assert tuples(nearest_neighbors(build_index(frame), frame, 20)) == list(brute_force(usable, usable, 20))
-    assert "not having 2 components, or for an extreme norm: 1" in caplog.text
+    assert "not having 2 components: 1" in caplog.text
+
+
+def test_huge_and_tiny_vectors_ask_and_are_found(spark):
+    matrix = np.random.default_rng(2).normal(size=(60, 4))
+    matrix[0], matrix[1] = matrix[0] * 1e200, matrix[1] * 1e-200
+    vectors = dict(enumerate(matrix.tolist()))
+    frame = embeddings(spark, vectors.items())
+    index = build_index(frame, branching=4, leaf_size=8)
+    with np.errstate(over="ignore"):
+        assert tuples(nearest_neighbors(index, frame, 40, recall=1)) == list(brute_force(vectors, vectors, 40))
+    assert tuples(nearest_neighbors(index, embeddings(spark, [(99, vectors[0])]), 1)) == [(99, 1, 0, math.inf)]
 
 
 def test_a_recall_of_one_is_exact_beyond_the_calibration_sample_and_in_a_full_tree(spark):

@@ -19,6 +19,8 @@ ROOT = 0
 _LLOYD_STEPS = 10
 # A bin is ranked by what its best vectors may score: this many standard deviations above its centre.
 _OPTIMISM = 2.0
+# Vectors are placed as if no component were larger than this, so that their squares fit a double.
+_LARGEST = 1e100
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -40,7 +42,7 @@ class KMeansTree:
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
-        nodes = np.full(len(vectors), ROOT)
+        vectors, nodes = vectors.clip(-_LARGEST, _LARGEST), np.full(len(vectors), ROOT)
         while len(inner := np.unique(nodes[~self.is_leaf[nodes]])):
             for node in inner:
                 rows, (first, end) = np.flatnonzero(nodes == node), self._first_child[node : node + 2]
@@ -49,7 +51,8 @@ class KMeansTree:
 
     def best_bins_first(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, those that promise the largest inner products first. Unexplored branches wait in a heap."""
-        direction = query / np.linalg.norm(query)
+        direction = query / np.abs(query).max()
+        direction /= np.linalg.norm(direction)
         waiting = [(0.0, ROOT)]
         while waiting:
             _, node = heapq.heappop(waiting)
@@ -75,7 +78,7 @@ def grow_tree(
     """
 
     def split(sample: pa.Table) -> pa.Table:
-        points = as_matrix(sample.sort_by("place")["vector"])
+        points = as_matrix(sample.sort_by("place")["vector"]).clip(-_LARGEST, _LARGEST)
         centres, radii = _kmeans(points, min(branching, -(-len(points) // leaf_size)))
         children = {"parent": sample["leaf"][: len(radii)], "child": np.arange(len(radii)), "radius": radii}
         return pa.table(children | {"centre": as_lists(centres)})[: len(radii) if len(radii) > 1 else 0]

@@ -34,8 +34,6 @@ _SCORED = "query_id long, vec_id long, leaf long, score double"
 _SCORES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 1 << 13
 _SMALLEST_TILE = 512
-# Vectors beyond this length, or below its inverse, have squares that a double cannot hold.
-_LONGEST = 1e150
 
 
 @dataclass(frozen=True)
@@ -67,7 +65,7 @@ def build_index(
     """Index every usable ``embedding`` under its ``vec_id``. Each split is fitted on ``node_sample`` vectors at most.
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite value, or
-    has another length than most or a norm beyond 1e±150; a warning counts these last two kinds. Of several vectors
+    has another length than most, which a warning counts. However large or small, all others do. Of several vectors
     under one id, the lowest counts. Other columns are ignored. Once the centres take ``max_tree_bytes``, leaves grow
     beyond ``leaf_size``; they are still searched whole, in as many shards as they need.
     """
@@ -75,9 +73,8 @@ def build_index(
     usable = _usable(embeddings)
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     vectors = materialize(_one_per_id(usable, dimension), as_table=True)
-    sound = _with_ids(embeddings).filter(F.forall("vector", is_finite) & (largest_magnitude("vector") > 0))
-    if misfits := sound.filter((F.size("vector") != dimension) | ~_has_usable_norm()).count():
-        log.warning("Vectors left out for not having %d components, or for an extreme norm: %d", dimension, misfits)
+    if misfits := usable.filter(F.size("vector") != dimension).count():
+        log.warning("Vectors left out for not having %d components: %d", dimension, misfits)
     tree = grow_tree(vectors, dimension, branching, leaf_size, node_sample, max_tree_bytes // (8 * dimension))
     return _stored_index(tree, with_leaves(vectors, tree))
 
@@ -94,9 +91,9 @@ def nearest_neighbors(
     """The ``k`` largest inner products found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``, and its rows take part as in ``build_index``. A query never finds its
-    own id, and gets all other vectors if there are no more than ``k``. Scores are exact in double precision, and ties
-    go to the lower id. ``recall`` is measured against brute force on ``calibration_queries`` queries drawn by hash;
-    a ``recall`` of 1 visits every leaf, and is exact for all queries.
+    own id, and gets all other vectors if there are no more than ``k``. Scores are exact in double precision, infinite
+    beyond its range, and ties go to the lower id. ``recall`` is measured against brute force on ``calibration_queries``
+    queries drawn by hash; a ``recall`` of 1 visits every leaf, and is exact for all queries.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall must lie above 0 and at most at 1.")
@@ -117,7 +114,7 @@ def calibrate_visits(index: VectorIndex, sample: pa.Table, k: int, recall: float
     def brute_force(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
             vectors = as_matrix(batch["vector"])
-            yield _best_of(queries @ vectors.T, query_ids, queries, pa.table(batch), vectors, k)
+            yield _best_of(_scaled(queries)[0] @ vectors.T, query_ids, queries, pa.table(batch), vectors, k)
 
     truth = _ranked(index.filed.mapInArrow(brute_force, _SCORED), k).select("query_id", "leaf").toArrow()
     asked_by, true_leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
@@ -138,18 +135,9 @@ def calibrate_visits(index: VectorIndex, sample: pa.Table, k: int, recall: float
     return visits
 
 
-def _with_ids(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    return rows.filter(F.col("vec_id").isNotNull())
-
-
-def _has_usable_norm() -> Column:
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    return length.between(1 / _LONGEST, _LONGEST)
-
-
 def _usable(embeddings: DataFrame) -> DataFrame:
-    return _with_ids(embeddings).filter(_has_usable_norm())
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    return rows.filter(F.col("vec_id").isNotNull() & F.forall("vector", is_finite) & (largest_magnitude("vector") > 0))
 
 
 def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
@@ -228,17 +216,23 @@ def _score_tile(visitors: pa.Table, filed: pa.Table, k: int) -> pa.Table:
         queries, visits = as_matrix(batch["vector"]), Ragged.from_arrow(batch["leaves"])
         leaves, counts = np.unique(visits.values, return_counts=True)
         visitors_of = Ragged(visits.owners[np.argsort(visits.values)], offsets_of(counts))
-        scores = np.full((len(batch), len(filed)), -np.inf)
+        scores, (scaled, _) = np.full((len(batch), len(filed)), -np.inf), _scaled(queries)
         for number, (first, end) in enumerate(np.searchsorted(leaf_of_vector, np.column_stack([leaves, leaves + 1]))):
-            scores[visitors_of[number], first:end] = queries[visitors_of[number]] @ vectors[first:end].T
+            scores[visitors_of[number], first:end] = scaled[visitors_of[number]] @ vectors[first:end].T
         best.append(_best_of(scores, batch["vec_id"].to_numpy(), queries, filed, vectors, k))
     return pa.Table.from_batches(best)
 
 
+def _scaled(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Queries divided by powers of two, so that no product with a finite vector overflows; and the exponents."""
+    exponents = np.frexp(np.abs(queries).max(axis=1))[1] + queries.shape[1].bit_length() + 1
+    return np.ldexp(queries, -exponents[:, None]), exponents
+
+
 def _best_of(
     scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, filed: pa.Table, vectors: np.ndarray, k: int
 ) -> pa.RecordBatch:
-    """Each query's best ``k`` among the finite ``scores``.
+    """Each query's best ``k`` among the finite ``scores``, which are those of the ``_scaled`` queries.
 
     The last digits of a matrix product vary from place to place. So all that come close to the best are scored again,
     pair by pair, and equal vectors tie exactly wherever they are filed.
@@ -246,12 +240,14 @@ def _best_of(
     vec_ids = filed["vec_id"].to_numpy()
     scores[query_ids[:, None] == vec_ids] = -np.inf
     last = max(len(vec_ids) - k, 0)
-    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    slack = 1e-12 * np.abs(vectors).max() + np.finfo(float).tiny
     rows, columns = np.nonzero(scores > (np.partition(scores, last, axis=1)[:, last] - slack)[:, None])
-    exact = np.empty(len(rows))
+    exact, (scaled, exponents) = np.empty(len(rows)), _scaled(queries)
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)
-        exact[part] = (queries[rows[part]] * vectors[columns[part]]).sum(axis=1)
+        exact[part] = (scaled[rows[part]] * vectors[columns[part]]).sum(axis=1)
+    with np.errstate(over="ignore"):
+        exact = np.ldexp(exact, exponents[rows])
     order = np.lexsort((vec_ids[columns], -exact, rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     found = {name: filed[name].to_numpy()[columns[best]] for name in ("vec_id", "leaf")}
