@@ -10,7 +10,7 @@ import pytest
 
 import tracklake
 from tests.plain import catalog, changes, history, ingest, recommend, requests, statistics
-from tests.plain.reading import by_id, data_rows, integer
+from tests.plain.reading import by_id, data_rows, ids, integer
 from tests.snapshots import assert_same_rows, read_snapshot, run_sql
 
 SQL = {
@@ -187,16 +187,56 @@ def embed_new_artists(rows, tables):
     _assert_embedded(rows, tables, list(ingest.load_artists(tables)))
 
 
-@law
-def similar_artists_by_meaning(rows, tables):
+def _meaning_space(tables):
     texts = list(map(recommend.profile_text, tables["artists"]))
     vectors = zip(_column(tables["artists"], "artist_id"), recommend.tf_idf_rows(texts, texts))
-    space = recommend.Space({key: vector for key, vector in vectors if vector.any()})
+    return recommend.Space({key: vector for key, vector in vectors if vector.any()})
+
+
+@law
+def similar_artists_by_meaning(rows, tables):
+    space = _meaning_space(tables)
     rows = [row | {"neighbor_id": row["similar_artist_id"], "distance": 1 - row["similarity"]} for row in rows]
     _assert_all_are_answered(rows, space, "artist_id")
     assert_nearly_nearest(rows, space, "artist_id")
 
 
+def assert_near_seeds(hits, space, seeds, count, recall=0.9, dropped=None):
+    """Hits of asker, place, item and cosine are whole, true and in order, and a share ``recall`` is truly nearest.
+
+    Only an asker's ``dropped`` items may leave gaps.
+    """
+    found, right = _grouped(hits, 0, 1), 0
+    assert set(found) <= set(seeds)
+    for asker, own in seeds.items():
+        direction, unwanted = space.mean_direction(own), (dropped or {}).get(asker, set())
+        others = space.nearest(direction, own, len(space.vectors)) if np.abs(direction).max() > 1e-12 else []
+        cosines, best = {key: cosine for _, key, cosine in others}, others[:count]
+        places, keys, scores = (_column(found[asker], at) for at in (1, 2, 3))
+        assert len(best) - len(unwanted & set(cosines)) <= len(keys) == len(set(keys) - unwanted) == len(set(places))
+        assert set(places) <= set(range(1, len(best) + 1)) and scores == sorted(scores, reverse=True)
+        assert scores == pytest.approx([cosines[key] for key in keys], abs=5.1e-5)
+        right += sum(cosines[key] >= best[-1][2] - 1e-9 for key in keys)
+    assert right >= recall * len(hits)
+
+
+def _user_hits(rows, item):
+    return [(row["user_id"], row["place"], row[item], row["similarity"]) for row in rows]
+
+
+@law
+def recommend_artists_by_meaning(rows, tables):
+    seeds = {row["user_id"]: ids(row["favorite_artists"]) for row in tables["accounts"]}
+    assert_near_seeds(_user_hits(rows, "artist_id"), _meaning_space(tables), seeds, 5)
+
+
+@law
+def recommend_tracks_by_sound(rows, tables):
+    seeds = {row["user_id"]: ids(row["favorite_tracks"]) for row in tables["accounts"]}
+    disliked = recommend.flagged_tracks(tables, "disliked")
+    assert_near_seeds(_user_hits(rows, "track_id"), recommend.audio_space(tables), seeds, 10, dropped=disliked)
+
+
 @law
 def personal_quizzes(rows, tables):
     quizzes, tiers = _grouped(rows, "request_id", "slot"), recommend.quiz_tiers(tables)

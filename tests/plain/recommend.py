@@ -38,6 +38,10 @@ class Space:
         seeds = [seed for seed in seeds if seed in self.vectors]
         return self.nearest(np.mean([self.vectors[seed] for seed in seeds], axis=0), seeds, count) if seeds else []
 
+    def mean_direction(self, seeds):
+        units = [_unit(self.vectors[seed]) for seed in set(seeds) if seed in self.vectors]
+        return np.mean(units or [[0.0]], axis=0)
+
 
 def _complete(vector, size):
     return vector is not None and len(vector) == size and all(x is not None and math.isfinite(x) for x in vector)
@@ -55,7 +59,7 @@ def _track_space(tables):
     return Space({row["track_id"]: row["features"] for row in track_feature_vectors(tables)})
 
 
-def _flagged_tracks(tables, flag):
+def flagged_tracks(tables, flag):
     flagged = defaultdict(set)
     for state in reaction_state(tables):
         if state["target_type"] == "track" and state[flag]:
@@ -69,7 +73,7 @@ def similar_tracks(tables):
 
 
 def recommend_tracks_for_users(tables, count=10):
-    space, disliked = _track_space(tables), _flagged_tracks(tables, "disliked")
+    space, disliked = _track_space(tables), flagged_tracks(tables, "disliked")
     for row in tables["accounts"]:
         for place, track_id, cosine in space.near_mean(ids(row["favorite_tracks"]), count):
             if track_id not in disliked[row["user_id"]]:
@@ -237,7 +241,7 @@ def quiz_filter_matches(tables):
 
 def quiz_tiers(tables):
     """For each request, the tier of every playable track."""
-    space, liked, accounts = _track_space(tables), _flagged_tracks(tables, "liked"), by_id(
+    space, liked, accounts = _track_space(tables), flagged_tracks(tables, "liked"), by_id(
         tables["accounts"], "user_id"
     )
     tiers = {}

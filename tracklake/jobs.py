@@ -75,12 +75,13 @@ from tracklake.plans.ingest.update import update_catalog
 from tracklake.plans.ingest.user_loads import load_listener_panel, load_survey_preferences, load_survey_users
 from tracklake.plans.recommend.albums import related_albums
 from tracklake.plans.recommend.artists import (
+    recommend_artists_by_meaning,
     recommend_artists_for_users,
     similar_artists,
     similar_artists_by_meaning,
     similar_artists_from_text,
 )
-from tracklake.plans.recommend.audio_graph import update_audio_neighbors
+from tracklake.plans.recommend.audio_graph import recommend_tracks_by_sound, update_audio_neighbors
 from tracklake.plans.recommend.listeners import nearest_listener_tracks
 from tracklake.plans.recommend.playlists import auto_playlists
 from tracklake.plans.recommend.popular import top_titles_by_listed_genre, top_titles_by_main_genre
@@ -190,7 +191,9 @@ __all__ = [
     "reaction_state",
     "rebuild_catalog",
     "receive_delivery",
+    "recommend_artists_by_meaning",
     "recommend_artists_for_users",
+    "recommend_tracks_by_sound",
     "recommend_tracks_for_playlists",
     "recommend_tracks_for_users",
     "recount_album_tracks",
