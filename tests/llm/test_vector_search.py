@@ -49,7 +49,8 @@ def test_clustered_vectors_of_any_length_need_few_leaves(spark):
     assert index.leaf_rows.sum() == 4000 and index.leaf_rows.max() <= 32
     assert sorted(index.tree.best_bins_first(directions[0])) == leaves.tolist()
     sample = pa.table({"vec_id": range(100), "vector": [vectors[key] for key in range(100)]})
-    assert calibrate_visits(index, sample, 10, 0.5) < calibrate_visits(index, sample, 10, 0.95) < len(leaves) / 10
+    loose, strict = (calibrate_visits(index, sample, 10, recall).leaves for recall in (0.5, 0.95))
+    assert loose < strict < len(leaves) / 10
     found = nearest_neighbors(index, frame.filter("vec_id % 10 = 0"), 10, calibration_queries=100)
     assert_well_found(tuples(found), vectors, range(0, 4000, 10), 10)
 
@@ -70,6 +71,25 @@ def test_a_full_tree_stops_growing_and_still_files_every_row(spark):
     assert 5 < len(index.tree.parents) <= 14 and index.leaf_rows.sum() == 500
 
 
+def test_below_a_full_tree_subtrees_keep_the_bins_small_and_spare_most_of_a_leaf(spark):
+    matrix = np.random.default_rng(3).normal(size=(12_000, 6))
+    vectors = dict(enumerate(matrix.tolist()))
+    frame = embeddings(spark, vectors.items())
+    index = build_index(frame, branching=4, leaf_size=24, max_tree_bytes=5 * 6 * 8)
+    twig_rows = [rows for (rows,) in tuples(index.filed.groupBy("leaf", "shard", "twig").count(), "count")]
+    assert index.leaf_rows.max() >= 3000 and max(twig_rows) <= 24 and sum(twig_rows) == 12_000
+    sample = pa.table({"vec_id": range(100), "vector": matrix[:100].tolist()})
+    assert calibrate_visits(index, sample, 10, 0.95).twig_share < 0.2
+    found = nearest_neighbors(index, frame.filter("vec_id % 40 = 0"), 10, calibration_queries=100)
+    assert_well_found(tuples(found), vectors, range(0, 12_000, 40), 10)
+
+
+def test_few_twigs_still_give_every_query_all_its_neighbours(spark):
+    frame = embeddings(spark, enumerate(np.random.default_rng(4).normal(size=(400, 3)).tolist()))
+    index = build_index(frame, branching=4, leaf_size=2, max_tree_bytes=0)
+    assert nearest_neighbors(index, frame, 50, recall=0.05).count() == 400 * 50
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, caplog):
     usable = {1: [1.0, 0.0], 2: [-3.0, 1.0], 3: [0.5, 0.5]}
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 5000]

@@ -1,8 +1,12 @@
-"""A hierarchical k-means tree over vectors (Muja and Lowe, 2009), grown level by level in Spark."""
+"""A hierarchical k-means tree over vectors (Muja and Lowe, 2009), grown level by level in Spark.
+
+Where its leaves stay too large, a task grows a subtree of the same kind over the vectors that it holds.
+"""
 
 from __future__ import annotations
 
 import heapq
+from collections import deque
 from collections.abc import Iterator
 from itertools import count
 
@@ -40,6 +44,14 @@ class KMeansTree:
             reach[parents[node]] = max(reach[parents[node]], reach[node] + from_parent[node])
         self._bonus = _OPTIMISM * reach / np.sqrt(centres.shape[1])
 
+    def to_bytes(self) -> bytes:
+        return np.column_stack([self.parents, self.radii, self.centres]).astype("<f8").tobytes()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes, dimension: int) -> KMeansTree:
+        nodes = np.frombuffer(packed, "<f8").reshape(-1, dimension + 2)
+        return cls(nodes[:, 0].astype(np.int64), nodes[:, 2:], nodes[:, 1])
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest child."""
         vectors, nodes = vectors.clip(-_LARGEST, _LARGEST), np.full(len(vectors), ROOT)
@@ -64,6 +76,16 @@ class KMeansTree:
             for entry in zip((-promises).tolist(), range(first, end)):
                 heapq.heappush(waiting, entry)
 
+    def best_bins(self, query: np.ndarray, visits: int, leaf_rows: np.ndarray, least_rows: int) -> np.ndarray:
+        """The first ``visits`` leaves of that order, and further ones until they hold ``least_rows`` vectors."""
+        leaves, rows = [], 0
+        for leaf in self.best_bins_first(query):
+            leaves.append(leaf)
+            rows += leaf_rows[leaf]
+            if len(leaves) >= visits and rows >= least_rows:
+                break
+        return np.array(leaves)
+
 
 def with_leaves(vectors: DataFrame, tree: KMeansTree) -> DataFrame:
     return annotate(vectors, F.col("vector"), lambda lists: [tree.leaves_of(as_matrix(lists))], "leaf long")
@@ -98,6 +120,23 @@ def grow_tree(
         tree, first_new = KMeansTree(parents, centres, np.append(tree.radii, children["radius"].to_numpy())), known
 
 
+def grow_subtree(vectors: np.ndarray, branching: int, leaf_size: int) -> KMeansTree:
+    """A tree over ``vectors`` in random order, split until no leaf that can be parted holds more than ``leaf_size``."""
+    points = vectors.clip(-_LARGEST, _LARGEST)
+    nodes, waiting = [(-1, np.zeros(points.shape[1]), 0.0)], deque([(ROOT, points)])
+    while waiting:
+        node, own = waiting.popleft()
+        if len(own) <= leaf_size:
+            continue
+        centres, radii = _kmeans(own, min(branching, -(-len(own) // leaf_size)))
+        nearest = _nearest(own, centres)
+        if len(children := np.unique(nearest)) > 1:
+            for child in children:
+                waiting.append((len(nodes), own[nearest == child]))
+                nodes.append((node, centres[child], radii[child]))
+    return KMeansTree(*map(np.array, zip(*nodes)))
+
+
 def _kmeans(points: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
     """The centres of up to so many clusters of points in random order, and the root mean square distance from each."""
     centres = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:clusters]]

@@ -4,13 +4,17 @@ Every vector is filed in a leaf. A query walks the tree best bin first and is sc
 How many it visits is calibrated: a sample of the queries is answered by brute force, and the visits widen until that
 sample reaches the wanted recall. Neighbouring leaves are packed into *shards* of bounded size, and a shard that many
 queries visit is copied, so no task holds more than one tile of either side.
+
+Only the top of the tree, of bounded size, goes to every task. Below a leaf that is still too large, each of its shards
+has a subtree, which is stored with the shard and walked where the shard is scored. Its leaves are called *twigs*. So
+the tree grows with the vectors, however many they are.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -23,36 +27,50 @@ from tracklake.functions.values import is_finite
 from tracklake.functions.vectors import largest_magnitude
 from tracklake.llm.arrays import Ragged, offsets_of, ranges
 from tracklake.llm.batches import Batches, as_matrix, slices
-from tracklake.llm.kmeans_tree import KMeansTree, grow_tree, with_leaves
-from tracklake.operators.keyed import splittable
+from tracklake.llm.kmeans_tree import ROOT, KMeansTree, grow_subtree, grow_tree, with_leaves
+from tracklake.operators.keyed import splittable, stack
 from tracklake.operators.ordering import first_per_group, top_per_group
 from tracklake.session import MAX_TILE_ROWS, allow_skew_splitting, materialize, parallelism, small_frame, spread
 
 log = logging.getLogger(__name__)
 
-_SCORED = "query_id long, vec_id long, leaf long, score double"
+_FILED = "vec_id long, vector array<double>, leaf long, shard long, twig long, subtree binary"
+_SCORED = "query_id long, vec_id long, leaf long, shard long, twig long, score double"
+_TWIG_SHARES = [2 ** (-step / 2) for step in range(13)]
 _SCORES_AT_ONCE = 1 << 21
 _PAIRS_AT_ONCE = 1 << 13
 _SMALLEST_TILE = 512
 
+# Which queries of a batch visit a bin, and where its vectors begin and end.
+_Bin = tuple[np.ndarray, int, int]
+
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``filed`` has each ``vec_id`` with its ``vector`` and ``leaf``; ``leaf_rows`` counts them for each node."""
+    """``filed`` has each ``vec_id`` with its ``vector``, ``leaf``, ``shard`` and ``twig``.
+
+    One row of each ``subtree`` carries it. ``leaf_rows`` counts the vectors of each node of the top ``tree``, and a
+    shard holds about ``tile_rows`` at most.
+    """
 
     tree: KMeansTree
     filed: DataFrame
     leaf_rows: np.ndarray
+    tile_rows: int
+    branching: int
+    leaf_size: int
 
     @property
     def dimension(self) -> int:
         return self.tree.centres.shape[1]
 
-    @property
-    def tile_rows(self) -> int:
-        """The most vectors of a shard. Shards shrink until every core has one."""
-        spark = self.filed.sparkSession
-        return min(MAX_TILE_ROWS.of(spark), max(_SMALLEST_TILE, 2 * int(self.leaf_rows.sum()) // parallelism(spark)))
+
+@dataclass(frozen=True)
+class Visits:
+    """A query visits so many ``leaves`` of the top tree, and this share of the twigs of each subtree below them."""
+
+    leaves: int
+    twig_share: float = 1.0
 
 
 def build_index(
@@ -66,8 +84,8 @@ def build_index(
 
     A row takes no part if its id or vector is null, or if the vector is zero, holds a null or non-finite value, or
     has another length than most, which a warning counts. However large or small, all others do. Of several vectors
-    under one id, the lowest counts. Other columns are ignored. Once the centres take ``max_tree_bytes``, leaves grow
-    beyond ``leaf_size``; they are still searched whole, in as many shards as they need.
+    under one id, the lowest counts. Other columns are ignored. Once the centres take ``max_tree_bytes``, the tree
+    goes on in the shards' subtrees, down to twigs of ``leaf_size``.
     """
     allow_skew_splitting(embeddings.sparkSession)
     usable = _usable(embeddings)
@@ -76,13 +94,32 @@ def build_index(
     if misfits := usable.filter(F.size("vector") != dimension).count():
         log.warning("Vectors left out for not having %d components: %d", dimension, misfits)
     tree = grow_tree(vectors, dimension, branching, leaf_size, node_sample, max_tree_bytes // (8 * dimension))
-    return _stored_index(tree, with_leaves(vectors, tree))
+    return _stored_index(tree, with_leaves(vectors, tree), branching, leaf_size)
 
 
-def _stored_index(tree: KMeansTree, filed: DataFrame) -> VectorIndex:
-    filed = materialize(filed, as_table=True)
+def _stored_index(tree: KMeansTree, filed: DataFrame, branching: int, leaf_size: int) -> VectorIndex:
+    """Deal the vectors to shards, which shrink until every core has one, and grow the subtrees of large leaves."""
+    spark, filed = filed.sparkSession, materialize(filed.select("vec_id", "vector", "leaf"), as_table=True)
     leaves, rows = (column.to_numpy() for column in filed.groupBy("leaf").count().toArrow().columns)
-    return VectorIndex(tree, filed, np.bincount(leaves, rows, len(tree.parents)).astype(np.int64))
+    leaf_rows = np.bincount(leaves, rows, len(tree.parents)).astype(np.int64)
+    tile_rows = min(MAX_TILE_ROWS.of(spark), max(_SMALLEST_TILE, 2 * int(leaf_rows.sum()) // parallelism(spark)))
+
+    def with_subtree(own: pa.Table) -> pa.Table:
+        own = own.sort_by("draw").drop_columns("draw")
+        vectors = as_matrix(own["vector"])
+        subtree = grow_subtree(vectors, branching, leaf_size)
+        carried = pa.array([subtree.to_bytes(), *[None] * (len(own) - 1)])
+        return own.append_column("twig", pa.array(subtree.leaves_of(vectors))).append_column("subtree", carried)
+
+    places = np.column_stack([np.arange(len(leaf_rows)), leaf_rows, *_shards(leaf_rows, tile_rows)]).tolist()
+    placed = filed.join(F.broadcast(small_frame(spark, places, "leaf long, rows long, first long, span long")), "leaf")
+    columns, large = [*filed.columns, (F.col("first") + _drawn_below("span")).alias("shard")], F.col("rows") > leaf_size
+    no_subtree = F.lit(ROOT).cast("long").alias("twig"), F.lit(None).cast("binary").alias("subtree")
+    filed = placed.filter(~large).select(*columns, *no_subtree)
+    if leaf_rows.max() > leaf_size:
+        crowds = spread(placed.filter(large).select(*columns, F.xxhash64("vec_id").alias("draw")), "leaf", "shard")
+        filed = stack([filed, materialize(crowds.groupBy("leaf", "shard").applyInArrow(with_subtree, _FILED), True)])
+    return VectorIndex(tree, filed, leaf_rows, tile_rows, branching, leaf_size)
 
 
 def nearest_neighbors(
@@ -99,40 +136,67 @@ def nearest_neighbors(
         raise ValueError("k must be positive, and recall must lie above 0 and at most at 1.")
     if index.leaf_rows.max() > index.tile_rows:
         # No split can part the copies of a vector. But ties go to the lower id, so only the first few can be answers.
-        index = _stored_index(index.tree, top_per_group(index.filed, ["vector"], ["vec_id"], k + 1).drop("place"))
+        first_copies = top_per_group(index.filed, ["vector"], ["vec_id"], k + 1)
+        index = _stored_index(index.tree, first_copies, index.branching, index.leaf_size)
     asking = materialize(_one_per_id(_usable(queries), index.dimension), as_table=True)
     sample = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(calibration_queries).toArrow()
-    visits = calibrate_visits(index, sample, k, recall) if len(sample) and recall < 1 else len(index.leaf_rows)
+    visits = calibrate_visits(index, sample, k, recall) if len(sample) and recall < 1 else Visits(len(index.leaf_rows))
     best = _ranked(_search(index, asking, visits, k), k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def calibrate_visits(index: VectorIndex, sample: pa.Table, k: int, recall: float) -> int:
-    """The leaf visits with which the ``sample`` of queries reaches ``recall``, with two standard errors to spare."""
+def calibrate_visits(index: VectorIndex, sample: pa.Table, k: int, recall: float) -> Visits:
+    """The cheapest visits with which the ``sample`` of queries reaches ``recall`` with two standard errors to spare."""
     query_ids, queries = sample["vec_id"].to_numpy(), as_matrix(sample["vector"])
+    truth = _true_neighbors(index, query_ids, queries, k)
+    if not len(truth):
+        return Visits(1)
+    asked_by, true_leaves, twig_depths = (truth[name].to_numpy() for name in ("query_id", "leaf", "twig_depth"))
+    needed = np.empty(len(truth))
+    for query_id, query in zip(query_ids, queries):
+        wanted = true_leaves[asked_by == query_id].tolist()
+        distinct = set(wanted)
+        met = ((leaf, visit) for visit, leaf in enumerate(index.tree.best_bins_first(query), 1) if leaf in distinct)
+        visit_of = dict(islice(met, len(distinct)))
+        needed[asked_by == query_id] = [visit_of[leaf] for leaf in wanted]
+    _, askers, answers = np.unique(asked_by, return_inverse=True, return_counts=True)
+
+    def suffices(visits: Visits) -> bool:
+        recalls = np.bincount(askers, (needed <= visits.leaves) & (twig_depths < visits.twig_share)) / answers
+        return recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall
+
+    widths = [1]
+    while widths[-1] < needed.max():
+        widths.append(math.ceil(widths[-1] * 1.05))
+    in_subtrees = index.leaf_rows[index.leaf_rows > index.leaf_size].sum() / index.leaf_rows.sum()
+    enough = filter(suffices, (Visits(leaves, share) for share in _TWIG_SHARES for leaves in widths))
+    cheapest = min(enough, key=lambda visits: visits.leaves * (1 - in_subtrees * (1 - visits.twig_share)))
+    log.info("%s, of %d leaves, reach a recall of %s", cheapest, index.tree.is_leaf.sum(), recall)
+    return cheapest
+
+
+def _true_neighbors(index: VectorIndex, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
+    """By brute force, each true neighbour's ``leaf``, and as ``twig_depth`` the share of twigs visited before its."""
 
     def brute_force(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
-            vectors = as_matrix(batch["vector"])
-            yield _best_of(_scaled(queries)[0] @ vectors.T, query_ids, queries, pa.table(batch), vectors, k)
+            everything = [(np.arange(len(queries)), 0, len(batch))]
+            yield _best_of(everything, query_ids, queries, pa.table(batch), as_matrix(batch["vector"]), k)
 
-    truth = _ranked(index.filed.mapInArrow(brute_force, _SCORED), k).select("query_id", "leaf").toArrow()
-    asked_by, true_leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-    needed = []
-    for query_id, query in zip(query_ids, queries):
-        wanted = true_leaves[asked_by == query_id].tolist()
-        if distinct := set(wanted):
-            met = ((leaf, visit) for visit, leaf in enumerate(index.tree.best_bins_first(query), 1) if leaf in distinct)
-            visit_of = dict(islice(met, len(distinct)))
-            needed.append(np.array([visit_of[leaf] for leaf in wanted]))
-    visits = 1
-    while needed:
-        recalls = np.array([np.mean(own <= visits) for own in needed])
-        if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
-            log.info("%d of %d leaves give a recall of %.3f", visits, index.tree.is_leaf.sum(), recalls.mean())
-            break
-        visits = math.ceil(visits * 1.05)
-    return visits
+    def depth(query_id: int, twig: int, packed: bytes | None) -> float:
+        if packed is None:
+            return 0.0
+        order = list(KMeansTree.from_bytes(packed, queries.shape[1]).best_bins_first(queries[query_ids == query_id][0]))
+        return order.index(twig) / len(order)
+
+    def with_depths(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            depths = map(depth, *(batch[name].to_pylist() for name in ("query_id", "twig", "subtree")))
+            yield batch.select(["query_id", "leaf"]).append_column("twig_depth", pa.array(depths, pa.float64()))
+
+    truth = _ranked(index.filed.drop("subtree").mapInArrow(brute_force, _SCORED), k)
+    below = truth.join(index.filed.select("leaf", "shard", "subtree").dropna(), ["leaf", "shard"], "left")
+    return below.mapInArrow(with_depths, "query_id long, leaf long, twig_depth double").toArrow()
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -154,25 +218,16 @@ def _shards(leaf_rows: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarr
     return offsets_of(leaf_rows)[:-1] * 2 // tile_rows, spans
 
 
-def _search(index: VectorIndex, asking: DataFrame, visits: int, k: int) -> DataFrame:
+def _search(index: VectorIndex, asking: DataFrame, visits: Visits, k: int) -> DataFrame:
     """The best ``k`` of each shard for each query that visits it."""
     spark, tree, leaf_rows = asking.sparkSession, index.tree, index.leaf_rows
     tile_rows = MAX_TILE_ROWS.of(spark)
     first_shard, spans = _shards(leaf_rows, index.tile_rows)
 
-    def visited(query: np.ndarray) -> np.ndarray:
-        leaves, rows = [], 0
-        for leaf in tree.best_bins_first(query):
-            leaves.append(leaf)
-            rows += leaf_rows[leaf]
-            if len(leaves) >= visits and rows > k:
-                break
-        return np.array(leaves)
-
     def plan_visits(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for row, query in enumerate(as_matrix(batch["vector"])):
-                leaves = visited(query)
+                leaves = tree.best_bins(query, visits.leaves, leaf_rows, k + 1)
                 shard_of_visit = ranges(first_shard[leaves], spans[leaves])
                 shards, counts = np.unique(shard_of_visit, return_counts=True)
                 by_shard = Ragged(np.repeat(leaves, spans[leaves])[np.argsort(shard_of_visit)], offsets_of(counts))
@@ -180,19 +235,12 @@ def _search(index: VectorIndex, asking: DataFrame, visits: int, k: int) -> DataF
                 yield copies.append_column("shard", pa.array(shards)).append_column("leaves", by_shard.to_arrow())
 
     def score_tile(visitors: pa.Table, filed: pa.Table) -> pa.Table:
-        return _score_tile(visitors, filed, k)
+        return _score_tile(visitors, filed, visits.twig_share, k)
 
     visit_schema = "vec_id long, vector array<double>, shard long, leaves array<long>"
     visitors = materialize(spread(asking, "vec_id").mapInArrow(plan_visits, visit_schema), as_table=True)
     lanes = splittable(visitors.groupBy("shard").agg(F.ceil(F.count("*") / tile_rows).alias("lanes")), ["shard"])
-    places = zip(range(len(spans)), first_shard.tolist(), spans.tolist())
-    places = F.broadcast(small_frame(spark, places, "leaf long, first_shard long, span long"))
-    filed = (
-        index.filed.join(places, "leaf")
-        .select("vec_id", "vector", "leaf", (F.col("first_shard") + _drawn_below("span")).alias("shard"))
-        .join(lanes, "shard")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)))
-    )
+    filed = index.filed.join(lanes, "shard").withColumn("lane", F.explode(F.expr("sequence(0L, lanes - 1)")))
     visitors = visitors.join(lanes, "shard").withColumn("lane", _drawn_below("lanes"))
     # Both sides hold columns of ``lanes``; ``toDF`` gives each its own, which a cogroup needs.
     tile = ["shard", "lane"]
@@ -204,51 +252,82 @@ def _drawn_below(end: str) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.col(end))
 
 
-def _score_tile(visitors: pa.Table, filed: pa.Table, k: int) -> pa.Table:
-    """Score each leaf of a shard against just the queries that visit it."""
+def _score_tile(visitors: pa.Table, filed: pa.Table, twig_share: float, k: int) -> pa.Table:
+    """Score each leaf or twig of a shard against just the queries that visit it."""
     if not len(visitors) or not len(filed):
-        none = np.empty(0, np.int64)
-        return pa.table({"query_id": none, "vec_id": none, "leaf": none, "score": np.empty(0)})
-    filed = filed.sort_by("leaf")
-    vectors, leaf_of_vector = as_matrix(filed["vector"]), filed["leaf"].to_numpy()
+        ids = dict.fromkeys(["query_id", "vec_id", "leaf", "shard", "twig"], np.empty(0, np.int64))
+        return pa.table(ids | {"score": np.empty(0)})
+    filed = filed.sort_by([("leaf", "ascending"), ("twig", "ascending")])
+    vectors, leaf_of, twig_of = as_matrix(filed["vector"]), filed["leaf"].to_numpy(), filed["twig"].to_numpy()
+    carriers = filed.select(["leaf", "subtree"]).drop_null().to_pylist()
+    subtrees = {row["leaf"]: KMeansTree.from_bytes(row["subtree"], vectors.shape[1]) for row in carriers}
+
+    def bins(queries: np.ndarray, leaves: Ragged) -> Iterator[_Bin]:
+        for leaf, askers in _visitors_by_node(leaves):
+            first, end = np.searchsorted(leaf_of, [leaf, leaf + 1])
+            if leaf not in subtrees or twig_share == 1:
+                yield askers, first, end
+                continue
+            subtree = subtrees[leaf]
+            twig_rows = np.bincount(twig_of[first:end], minlength=len(subtree.parents))
+            visits, starts = math.ceil(twig_share * subtree.is_leaf.sum()), first + offsets_of(twig_rows)
+            twigs = [subtree.best_bins(query, visits, twig_rows, k + 1) for query in queries[askers]]
+            for twig, own in _visitors_by_node(Ragged(np.concatenate(twigs), offsets_of(list(map(len, twigs))))):
+                yield askers[own], starts[twig], starts[twig + 1]
+
     best = []
-    for batch in visitors.to_batches(max(_SCORES_AT_ONCE // len(filed), 1)):
-        queries, visits = as_matrix(batch["vector"]), Ragged.from_arrow(batch["leaves"])
-        leaves, counts = np.unique(visits.values, return_counts=True)
-        visitors_of = Ragged(visits.owners[np.argsort(visits.values)], offsets_of(counts))
-        scores, (scaled, _) = np.full((len(batch), len(filed)), -np.inf), _scaled(queries)
-        for number, (first, end) in enumerate(np.searchsorted(leaf_of_vector, np.column_stack([leaves, leaves + 1]))):
-            scores[visitors_of[number], first:end] = scaled[visitors_of[number]] @ vectors[first:end].T
-        best.append(_best_of(scores, batch["vec_id"].to_numpy(), queries, filed, vectors, k))
+    for batch in visitors.to_batches(max(int(_SCORES_AT_ONCE / (twig_share * len(filed))), 1)):
+        queries = as_matrix(batch["vector"])
+        visited = bins(queries, Ragged.from_arrow(batch["leaves"]))
+        best.append(_best_of(visited, batch["vec_id"].to_numpy(), queries, filed, vectors, k))
     return pa.Table.from_batches(best)
 
 
+def _visitors_by_node(visited: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(visited.values)
+    nodes, firsts = np.unique(visited.values[order], return_index=True)
+    return zip(nodes.tolist(), np.split(visited.owners[order], firsts[1:]))
+
+
 def _scaled(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Queries divided by powers of two, so that no product with a finite vector overflows; and the exponents."""
     exponents = np.frexp(np.abs(queries).max(axis=1))[1] + queries.shape[1].bit_length() + 1
     return np.ldexp(queries, -exponents[:, None]), exponents
 
 
+def _contenders(
+    bins: Iterable[_Bin], query_ids: np.ndarray, scaled: np.ndarray, vec_ids: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of query and vector that come close to the query's best ``k``, which are kept up from bin to bin."""
+    best, slack, met = np.full((len(scaled), k), -np.inf), 1e-12 * np.abs(vectors).max() + np.finfo(float).tiny, []
+    for askers, first, end in bins:
+        scores = scaled[askers] @ vectors[first:end].T
+        scores[query_ids[askers, None] == vec_ids[first:end]] = -np.inf
+        best[askers] = np.partition(np.hstack([best[askers], scores]), -k, axis=1)[:, -k:]
+        rows, columns = np.nonzero(scores > best[askers, :1] - slack)
+        met.append((askers[rows], first + columns, scores[rows, columns]))
+    rows, columns, scores = map(np.concatenate, zip(*met))
+    close = scores > best[rows, 0] - slack
+    return rows[close], columns[close]
+
+
 def _best_of(
-    scores: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, filed: pa.Table, vectors: np.ndarray, k: int
+    bins: Iterable[_Bin], query_ids: np.ndarray, queries: np.ndarray, filed: pa.Table, vectors: np.ndarray, k: int
 ) -> pa.RecordBatch:
-    """Each query's best ``k`` among the finite ``scores``, which are those of the ``_scaled`` queries.
+    """Each query's best ``k`` in the ``bins`` that it visits.
 
     The last digits of a matrix product vary from place to place. So all that come close to the best are scored again,
     pair by pair, and equal vectors tie exactly wherever they are filed.
     """
-    vec_ids = filed["vec_id"].to_numpy()
-    scores[query_ids[:, None] == vec_ids] = -np.inf
-    last = max(len(vec_ids) - k, 0)
-    slack = 1e-12 * np.abs(vectors).max() + np.finfo(float).tiny
-    rows, columns = np.nonzero(scores > (np.partition(scores, last, axis=1)[:, last] - slack)[:, None])
-    exact, (scaled, exponents) = np.empty(len(rows)), _scaled(queries)
+    vec_ids, (scaled, exponents) = filed["vec_id"].to_numpy(), _scaled(queries)
+    rows, columns = _contenders(bins, query_ids, scaled, vec_ids, vectors, k)
+    exact = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         part = slice(start, start + _PAIRS_AT_ONCE)
         exact[part] = (scaled[rows[part]] * vectors[columns[part]]).sum(axis=1)
     with np.errstate(over="ignore"):
         exact = np.ldexp(exact, exponents[rows])
     order = np.lexsort((vec_ids[columns], -exact, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    found = {name: filed[name].to_numpy()[columns[best]] for name in ("vec_id", "leaf")}
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
+    found = {name: filed[name].to_numpy()[columns[best]] for name in ("vec_id", "leaf", "shard", "twig")}
     return pa.record_batch({"query_id": query_ids[rows[best]], **found, "score": exact[best]})
