@@ -2,5 +2,5 @@
 
 ``cosine`` searches dense vectors exactly, ``approximate`` to a chosen recall, and ``sparse`` searches sets and sparse
 vectors. They decide which askers must meet which candidates; ``tiles`` brings those together in bounded tasks, and
-the two ``scoring`` modules run inside the tasks.
+the two ``scoring`` modules run inside the tasks. Large searches read their candidates from stored ``packs``.
 """
