@@ -1,13 +1,14 @@
 """Searches that are too large to copy every vector for each meeting, against comparing all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.expectations import check_result
 from tests.plain.recommend import Space
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
-from tracklake.operators.neighbors import cosine, packs, tiles
+from tracklake.operators.neighbors import cosine, cosine_scoring, packs, tiles
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
 
@@ -43,3 +44,20 @@ def test_an_asker_leaves_a_few_shortlists_however_many_tiles_it_meets(spark):
     found = tiles.answer_queries(tiles.as_own_queries(stored), tiles.merge_hits(hits), 5)
     expected = Space(dict(enumerate(matrix))).near_each(5)
     assert tuples(found, "query_id", "place", "item_id") == sorted(hit[:3] for hit in expected)
+
+
+def test_exact_audio_neighbours_are_read_from_packs(assert_right_from_packs):
+    assert_right_from_packs("nearest_tracks_by_audio", 4)
+
+
+@pytest.mark.parametrize("small_tile_pairs", [0, 1 << 30])
+def test_neither_screening_loses_a_neighbour_that_single_precision_cannot_tell_apart(monkeypatch, small_tile_pairs):
+    monkeypatch.setattr(cosine_scoring, "_SMALL_TILE_PAIRS", small_tile_pairs)
+    rng = np.random.default_rng(1)
+    themes = np.repeat(rng.normal(size=(250, 8)) @ rng.normal(size=(8, 96)), 8, axis=0)
+    for noise in (1e-4, 0.3, 5):
+        units = cosine_scoring.unit(themes + noise * rng.normal(size=themes.shape))
+        values, found = pa.array(list(units)), np.full((2000, 2000), -2.0)
+        for row, column, score in cosine_scoring.by_cosine(values, values, np.full(2000, 5), np.full(2000, -2.0)):
+            found[row, column] = score
+        assert np.allclose(np.sort(found)[:, -5:], np.sort(units @ units.T)[:, -5:], rtol=0, atol=1e-14)
