@@ -8,6 +8,7 @@ import pytest
 from tests.odd_platform import OddPlatform
 from tests.snapshots import dicts, write_snapshot
 from tracklake import jobs
+from tracklake.operators.svd import MAX_BLOCK_ENTRIES
 from tracklake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, MAX_TILE_ROWS, build_session
 
 
@@ -35,7 +36,7 @@ def spark(tmp_path_factory):
 def strained_spark(spark):
     """A session whose limits are so low that a few rows take the ways meant for hot keys and large tables."""
     session = spark.newSession()
-    for limit, rows in {MAX_GROUP_ROWS: 3, MAX_TILE_ROWS: 8, MAX_BROADCAST_BYTES: 2}.items():
+    for limit, rows in {MAX_GROUP_ROWS: 3, MAX_TILE_ROWS: 8, MAX_BLOCK_ENTRIES: 8, MAX_BROADCAST_BYTES: 2}.items():
         session.conf.set(limit.setting, rows)
     return session
 

@@ -1,9 +1,10 @@
 """The leading singular vectors of a sparse matrix whose rows and columns are both too many for one machine.
 
 This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011) with shifts (Feng et al., 2024). A *dense*
-frame has one ``vector`` of packed doubles per ``key``. The sparse rows lie in blocks of bounded size, and a product
-sends each block just the vectors of the columns that it uses. Only square matrices of the vectors' width reach the
-driver, so the work grows in step with the entries, and no memory grows at all.
+frame has one ``vector`` of packed doubles per ``key``. The sparse rows lie in large blocks of bounded size, and a
+product sends each block just the vectors of the columns that it uses. The larger the blocks, the fewer copies of a
+common column's vector; so that they still fit, each task gets only a *strip* of the vectors' coordinates. Only square
+matrices of the vectors' width reach the driver, so the work grows in step with the entries, and no memory grows at all.
 """
 
 from __future__ import annotations
@@ -17,15 +18,39 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-
-from tracklake.operators.neighbors.scoring import as_lists, list_lengths
-from tracklake.session import MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks, spread
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tracklake.operators.neighbors.packs import from_bytes, to_bytes
+from tracklake.operators.neighbors.scoring import as_lists, list_lengths, spans
+from tracklake.session import (
+    SizeLimit,
+    broadcast_if_small,
+    materialize,
+    materialize_measured,
+    parallelism,
+    ship_with_tasks,
+    spread,
+)
 
 ship_with_tasks(__name__)
 
 Batches = Iterable[pa.RecordBatch]
+StripFunction = Callable[[Iterator["_Part"], pa.Table], pa.Table]
+
+MAX_BLOCK_ENTRIES = SizeLimit("spark.tracklake.maxBlockEntries", 1 << 23)
 
 _DENSE = "key string, vector binary"
+# One block's addend to a vector's coordinates from ``start`` on.
+_SHARES = "key string, start int, vector binary"
+# A block is stored and multiplied in parts of so many entries. It has no more rows than if each had so many.
+_PART_ENTRIES = 1 << 18
+_ENTRIES_PER_ROW = 32
+# Vectors are cut into so many strips at least, and into one for so many keys of the widest block.
+_LEAST_STRIPS = 8
+_KEYS_PER_STRIP = 1 << 15
+_ROUTE_BYTES = 64
+_DOUBLE_BYTES = 8
 # The subspace is a third wider than what is asked for, and by so many directions at least.
 _SPARE_DIRECTIONS = 16
 # A direction that is weaker than this share of the strongest is an error of arithmetic.
@@ -46,42 +71,83 @@ class SparseMatrix:
 
     def __init__(self, rows: DataFrame):
         stored, measured = materialize_measured(rows, as_table=True, entries=F.sum(F.size("keys")))
-        blocks = math.ceil((measured["entries"] or 1) / MAX_TILE_ROWS.of(rows.sparkSession))
-        self._rows = stored.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        self._routes = self._rows.select("block", F.explode("keys").alias("key")).distinct()
+        entries, limit = measured["entries"] or 1, MAX_BLOCK_ENTRIES.of(rows.sparkSession)
+        self._blocks = blocks = math.ceil(max(entries, measured["rows"] * _ENTRIES_PER_ROW) / limit)
+        parts = blocks * math.ceil(entries / blocks / _PART_ENTRIES)
+        dealt = stored.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
+        coded = spread(dealt, "part").groupBy("part").applyInArrow(_coded, "part long, entries binary")
+        block = (F.col("part") % blocks).cast("int").alias("block")
+        self._parts = materialize(coded.select("*", block), as_table=True)
+        used = dealt.select(block, F.explode("keys").alias("key")).groupBy("key")
+        routes = materialize(used.agg(F.sort_array(F.collect_set("block")).alias("blocks")), as_table=True)
+        per_block = routes.select(F.explode("blocks").alias("block")).groupBy("block").count()
+        widest, total = per_block.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+        self._strips = max(_LEAST_STRIPS, math.ceil(widest / _KEYS_PER_STRIP))
+        self._keys, self._routes = routes.select("key"), broadcast_if_small(routes, total * _ROUTE_BYTES)
 
     def times(self, dense: DataFrame) -> DataFrame:
         """The product with a dense frame that has all the keys: one ``vector`` for each row's ``id``."""
 
-        def multiply(block: _Block, vectors: np.ndarray) -> pa.Table:
-            return pa.table({"id": block.ids, "vector": _packed(block.times(vectors))})
+        def multiply(parts: Iterator[_Part], strip: pa.Table) -> pa.Table:
+            columns = _columns(strip)
+            products = [pa.table({"id": part.ids, "vector": _packed(part.times(columns).T)}) for part in parts]
+            return pa.concat_tables(products)
 
-        return self._with_vectors(dense, multiply, "id long, vector binary")
+        strips = self._by_strips(dense, multiply, "id long, start int, vector binary")
+        in_order = F.sort_array(F.collect_list(F.struct("start", "vector")))["vector"]
+        whole = F.aggregate(in_order, F.lit(b""), lambda head, strip: F.concat(head, strip))
+        return strips.groupBy("id").agg(whole.alias("vector"))
 
-    def gram_times(self, dense: DataFrame) -> DataFrame:
-        """Each block's share of the transpose times the matrix times ``dense``."""
+    def gram_times(self, dense: DataFrame, shift: float = 0.0) -> DataFrame:
+        """Each block's share of the transpose times the matrix times ``dense``, less ``shift`` times ``dense``."""
 
-        def multiply(block: _Block, vectors: np.ndarray) -> pa.Table:
-            return block.transposed_times(block.times(vectors))
+        def multiply(parts: Iterator[_Part], strip: pa.Table) -> pa.Table:
+            columns = _columns(strip)
+            sums = columns * np.where(strip["is_first"].to_numpy(), -shift, 0.0)
+            for part in parts:
+                part.add_transposed_times(part.times(columns), sums)
+            return pa.table({"key": strip["key"], "vector": _packed(sums.T)})
 
-        return self._with_vectors(dense, multiply, _DENSE)
+        return self._by_strips(dense, multiply, _SHARES)
 
     def sketch(self, width: int) -> DataFrame:
         """Each block's share of the transpose times a Gaussian matrix, whose rows depend on their ids alone."""
 
-        def multiply(rows: pa.Table) -> pa.Table:
-            seeds = rows["id"].to_numpy().view(np.uint64)
-            return _Block(rows).transposed_times(np.array([np.random.default_rng(s).normal(size=width) for s in seeds]))
-
-        return _by_block(self._rows).applyInArrow(multiply, _DENSE)
-
-    def _with_vectors(self, dense: DataFrame, work: Callable[[_Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
-        def of_block(rows: pa.Table, vectors: pa.Table) -> pa.Table:
-            block = _Block(rows)
-            return work(block, _unpacked(vectors["vector"].take(pc.index_in(block.keys, vectors["key"]))))
-
-        routed = dense.join(self._routes.hint("shuffle_hash"), "key")
-        return _by_block(self._rows).cogroup(_by_block(routed)).applyInArrow(of_block, schema)
+        def multiply(parts: Iterator[_Part], strip: pa.Table) -> pa.Table:
+            sums, start = _columns(strip), strip["start"][0].as_py()
+            for part in parts:
+                drawn = np.empty((len(sums), len(part.ids)))
+                for row, seed in enumerate(part.ids.to_numpy().view(np.uint64)):
+                    drawn[:, row] = np.random.default_rng(seed).normal(size=start + len(sums))[start:]
+                part.add_transposed_times(drawn, sums)
+            return pa.table({"key": strip["key"], "vector": _packed(sums.T)})
+
+        zeros = self._keys.withColumn("vector", F.lit(bytes(width * _DOUBLE_BYTES)))
+        return self._by_strips(zeros, multiply, _SHARES)
+
+    def _by_strips(self, dense: DataFrame, work: StripFunction, schema: str) -> DataFrame:
+        """Call ``work`` with each block's parts and each strip of its keys' vectors, and add the strip's ``start``."""
+        strips, arrow_schema = self._strips, to_arrow_schema(StructType.fromDDL(schema))
+        partitions = min(self._blocks * strips, parallelism(dense.sparkSession))
+
+        def of_strip(parts: pa.Table, strip: pa.Table) -> pa.Table:
+            if not len(strip):
+                return arrow_schema.empty_table()
+            keys, in_order = strip["key"].combine_chunks(), np.argsort(parts["part"].to_numpy()).tolist()
+            product = work((_Part(parts["entries"][at], keys) for at in in_order), strip)
+            return product.add_column(1, "start", pa.repeat(strip["start"][0], len(product)))
+
+        def by_task(rows: DataFrame, *columns: Column | str) -> GroupedData:
+            task = (F.col("block") * strips + F.col("strip")).alias("task")
+            copied = rows.withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
+            return copied.select(task, *columns).repartitionById(partitions, "task").groupBy("task")
+
+        width = F.length("vector") / _DOUBLE_BYTES
+        start, end = (((F.col("strip") + after) * width / strips).cast("int") for after in (0, 1))
+        cut = F.substring("vector", start * _DOUBLE_BYTES + 1, (end - start) * _DOUBLE_BYTES).alias("vector")
+        routed = dense.join(self._routes, "key").select("key", "vector", F.posexplode("blocks").alias("nth", "block"))
+        vectors = by_task(routed, "key", start.alias("start"), cut, (F.col("nth") == 0).alias("is_first"))
+        return by_task(self._parts, "part", "entries").cogroup(vectors).applyInArrow(of_strip, schema)
 
 
 def truncated_svd(matrix: SparseMatrix, rank: int, tolerance: float = 0.03) -> Decomposition:
@@ -92,13 +158,12 @@ def truncated_svd(matrix: SparseMatrix, rank: int, tolerance: float = 0.03) -> D
     first sketch exhausts is decomposed exactly, without a pass.
     """
     width = rank + max(rank // 3, _SPARE_DIRECTIONS)
-    span = _summed(matrix.sketch(width))
+    span = _summed(matrix.sketch(width), width)
     strengths, directions = _principal_directions(span, width)
     shift, estimates, settled = 0.0, np.zeros(rank), len(strengths) < width
     while not settled:
         whitening = directions / strengths
-        product = matrix.gram_times(_times(span, whitening))
-        span = _summed(product.union(_times(span, -shift * whitening)) if shift else product)
+        span = _summed(matrix.gram_times(_times(span, whitening), shift), len(strengths))
         strengths, directions = _principal_directions(span, len(strengths))
         before, estimates = estimates, _padded(np.sqrt(strengths + shift), rank)
         settled = (estimates <= before * (1 + tolerance)).all()
@@ -128,33 +193,42 @@ def unpacked(vector: Column | str) -> Column:
     return unpack(vector)
 
 
-class _Block:
-    """The rows of one block, with their columns numbered as in ``keys``."""
-
-    def __init__(self, rows: pa.Table):
-        coded = pc.list_flatten(rows["keys"]).combine_chunks().dictionary_encode()
-        self.ids, self.keys, self._columns = rows["id"], coded.dictionary, coded.indices.to_numpy()
-        self._rows = np.repeat(np.arange(len(rows)), list_lengths(rows["keys"]))
-        self._weights = pc.list_flatten(rows["weights"]).to_numpy()
-
-    def times(self, vectors: np.ndarray) -> np.ndarray:
-        return self._product(self._rows, len(self.ids), self._columns, vectors)
-
-    def transposed_times(self, vectors: np.ndarray) -> pa.Table:
-        product = self._product(self._columns, len(self.keys), self._rows, vectors)
-        return pa.table({"key": self.keys, "vector": _packed(product)})
-
-    def _product(self, targets: np.ndarray, count: int, sources: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        entries = np.split(targets.argsort(kind="stable"), np.bincount(targets, minlength=count).cumsum()[:-1])
-        product = np.empty((count, vectors.shape[1]))
-        for target, own in enumerate(entries):
-            product[target] = self._weights[own] @ vectors[sources[own]]
+def _coded(rows: pa.Table) -> pa.Table:
+    """The rows of one part as a single compact value, in which each key is spelled once."""
+    rows = rows.sort_by("id")
+    coded = pc.list_flatten(rows["keys"]).combine_chunks().dictionary_encode()
+    arrays = {
+        "ids": rows["id"].combine_chunks().cast(pa.int64()),
+        "lengths": list_lengths(rows["keys"]),
+        "keys": coded.dictionary,
+        "codes": coded.indices,
+        "weights": pc.list_flatten(rows["weights"]).combine_chunks(),
+    }
+    one_row = pa.table({name: as_lists(np.array([len(values)]), values) for name, values in arrays.items()})
+    return pa.table({"part": rows["part"][:1], "entries": [to_bytes(one_row, "zstd")]})
+
+
+class _Part:
+    """The rows of one part, with their columns numbered as in ``keys``. Dense matrices have a row per coordinate."""
+
+    def __init__(self, entries: pa.BinaryScalar, keys: pa.Array):
+        self.ids, lengths, own_keys, codes, weights = (column[0].values for column in from_bytes(entries).columns)
+        self._columns = pc.index_in(own_keys, keys).to_numpy().astype(np.intp)[codes.to_numpy()]
+        self._rows, self._weights = np.repeat(np.arange(len(self.ids)), lengths.to_numpy()), weights.to_numpy()
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        product = np.empty((len(dense), len(self.ids)))
+        for target, source in zip(product, dense):
+            target[:] = np.bincount(self._rows, self._weights * source.take(self._columns), len(target))
         return product
 
+    def add_transposed_times(self, dense: np.ndarray, sums: np.ndarray) -> None:
+        for target, source in zip(sums, dense):
+            target += np.bincount(self._columns, self._weights * source.take(self._rows), len(target))
+
 
-def _by_block(rows: DataFrame) -> GroupedData:
-    # Both sides of a cogroup stem from one table; ``toDF`` gives each its own columns.
-    return spread(rows.toDF(*rows.columns), "block").groupBy("block")
+def _columns(strip: pa.Table) -> np.ndarray:
+    return _unpacked(strip["vector"]).T.copy()
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
@@ -180,22 +254,25 @@ def _times(dense: DataFrame, matrix: np.ndarray) -> DataFrame:
     return dense.mapInArrow(multiply, _DENSE)
 
 
-def _summed(shares: DataFrame) -> DataFrame:
-    """The stored sum of each key's vectors. A key has one for each block at most, and they are never all in memory."""
+def _summed(shares: DataFrame, width: int) -> DataFrame:
+    """The stored sum of each key's shares. A key has one per block and strip at most; they are never all in memory."""
 
     def add_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in batches:
             batch = pa.concat_batches([*unfinished, batch])
-            codes = batch["key"].dictionary_encode().indices.to_numpy()
-            starts, vectors = np.flatnonzero(np.diff(codes, prepend=-1)), _unpacked(batch["vector"])
-            sums = np.array([run.sum(axis=0) for run in np.split(vectors, starts[1:])])
-            done = pa.record_batch([batch["key"].take(starts), _packed(sums)], schema=batch.schema)
+            coded, vectors = batch["key"].dictionary_encode(), batch["vector"]
+            keys, starts = coded.dictionary, coded.indices.to_numpy() * np.int64(width) + batch["start"].to_numpy()
+            places = spans(starts, pc.binary_length(vectors).to_numpy() // _DOUBLE_BYTES)
+            sums = np.bincount(places, np.frombuffer(b"".join(vectors.to_pylist())), len(keys) * width)
+            whole = [keys, np.zeros(len(keys), np.int32), _packed(sums.reshape(-1, width))]
+            done = pa.record_batch(whole, schema=batch.schema)
             unfinished = [done[-1:]]
             yield done[:-1]
         yield from unfinished
 
-    return materialize(spread(shares, "key").sortWithinPartitions("key").mapInArrow(add_runs, _DENSE), as_table=True)
+    sums = spread(shares, "key").sortWithinPartitions("key").mapInArrow(add_runs, _SHARES)
+    return materialize(sums.drop("start"), as_table=True)
 
 
 def _principal_directions(dense: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
