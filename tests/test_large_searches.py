@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.expectations import check_result
+from tests.expectations import assert_near_seeds, check_result
 from tests.plain.recommend import Space
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
-from tracklake.operators.neighbors import cosine, cosine_scoring, packs, tiles
+from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, tiles
+from tracklake.operators.neighbors.graph import Descent, build_graph
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
 
@@ -61,3 +62,13 @@ def test_neither_screening_loses_a_neighbour_that_single_precision_cannot_tell_a
         for row, column, score in cosine_scoring.by_cosine(values, values, np.full(2000, 5), np.full(2000, -2.0)):
             found[row, column] = score
         assert np.allclose(np.sort(found)[:, -5:], np.sort(units @ units.T)[:, -5:], rtol=0, atol=1e-14)
+
+
+def test_a_large_graph_reaches_its_recall_in_few_cells_and_lists_are_whole_however_small_these_are(spark, monkeypatch):
+    monkeypatch.setattr(probing, "_CELL_ROWS", 4)
+    matrix = np.random.default_rng(2).normal(size=(600, 3))
+    matrix[::3] = matrix[0]
+    built = build_graph(items(without_copies(spark, 400), matrix), Descent(5))
+    nearest = built.lists.filter("place <= 5").selectExpr("item_id", "place", "neighbor_id", "1 - distance")
+    assert_near_seeds(tuples(nearest), Space(dict(enumerate(matrix))), {key: [key] for key in range(600)}, 5)
+    assert built.lists.count() == 16 * 600 and built.scored_pairs < 600**2 / 2
