@@ -72,3 +72,7 @@ def test_a_large_graph_reaches_its_recall_in_few_cells_and_lists_are_whole_howev
     nearest = built.lists.filter("place <= 5").selectExpr("item_id", "place", "neighbor_id", "1 - distance")
     assert_near_seeds(tuples(nearest), Space(dict(enumerate(matrix))), {key: [key] for key in range(600)}, 5)
     assert built.lists.count() == 16 * 600 and built.scored_pairs < 600**2 / 2
+
+
+def test_tracks_by_sound_are_walked_over_stored_vectors(assert_right_from_packs):
+    assert_right_from_packs("recommend_tracks_by_sound", 32)
