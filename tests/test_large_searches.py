@@ -76,3 +76,7 @@ def test_a_large_graph_reaches_its_recall_in_few_cells_and_lists_are_whole_howev
 
 def test_tracks_by_sound_are_walked_over_stored_vectors(assert_right_from_packs):
     assert_right_from_packs("recommend_tracks_by_sound", 32)
+
+
+def test_artists_by_meaning_are_walked_over_stored_vectors(assert_right_from_packs):
+    assert_right_from_packs("recommend_artists_by_meaning", 32)
