@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.snapshots import tuples
 from tracklake import Store, jobs
 from tracklake.operators.keyed import salted_join
-from tracklake.session import MAX_GROUP_ROWS
+from tracklake.plans.ingest.loading import current_tables, reject_unknown_tracks
+from tracklake.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tracklake.sources.extracts import Extracts
 
 
@@ -54,3 +55,11 @@ def test_a_hot_playlist_is_joined_in_many_tasks(spark):
     rows = tuples(joined.select("track_id", F.spark_partition_id()))
     assert [track_id for track_id, _ in rows] == list(range(5000))
     assert max(Counter(task for _, task in rows[:4000]).values()) < 2000
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10_000, "SortMergeJoin"), (10_000_000, "BroadcastHashJoin")])
+def test_loads_broadcast_a_tables_keys_only_if_they_are_few(spark, sample_dir, plan_of, limit, join):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES.setting, limit)
+    checked = reject_unknown_tracks(session.range(9).toDF("track_id"), current_tables(Store(session, sample_dir)))
+    assert join in plan_of(checked)

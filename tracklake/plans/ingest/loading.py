@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.keyed import flag_known
-from tracklake.session import as_lookup, materialize
+from tracklake.session import MAX_BROADCAST_BYTES, as_lookup, materialize
 from tracklake.sources.extracts import FILE_ORDER, Extracts
 from tracklake.sources.schemas import SCHEMAS
 from tracklake.sources.store import Append, Changes, Store
@@ -28,6 +28,9 @@ USER_ACTIVITY = ["playlists", "reaction_log", "request_log"]
 APPLIED = ["inserted", "updated"]
 REDUNDANT = ["already_known", "repeated"]
 
+# What one key takes in a broadcast hash table.
+_KEY_BYTES = 96
+
 
 @dataclass(frozen=True)
 class Load:
@@ -56,8 +59,21 @@ def appended(_: Store, load: Load) -> Changes:
 
 
 def current_tables(store: Store) -> Tables:
-    """A catalogue table that the snapshot lacks is an error; any other table may be absent."""
-    return lambda name: store.read(name) if name in SCHEMAS and name not in USER_ACTIVITY else store.find(name)
+    """A catalogue table that the snapshot lacks is an error; any other table may be absent.
+
+    Spark judges a table's keys by their share of its compressed files, and so would broadcast millions of them, once
+    for every load that runs. A table with too many rows for that is marked for shuffled joins.
+    """
+    most_keys = MAX_BROADCAST_BYTES.of(store.spark) // _KEY_BYTES
+
+    def current(name: str) -> DataFrame | None:
+        if name in USER_ACTIVITY:
+            return store.find(name)
+        table = store.read(name) if name in SCHEMAS else store.find(name)
+        is_large = table is not None and store.size_in_bytes(name) > most_keys and table.count() > most_keys
+        return table.hint("merge") if is_large else table
+
+    return current
 
 
 def run_loader(store: Store, name: str, files: Sequence[str], loader: Loader, writer: Writer = appended) -> Load:
