@@ -9,7 +9,7 @@ from tests.plain.recommend import Space
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
 from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, tiles
-from tracklake.operators.neighbors.graph import Descent, build_graph
+from tracklake.operators.neighbors.graph import Descent, build_graph, update_graph
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
 
@@ -80,3 +80,17 @@ def test_tracks_by_sound_are_walked_over_stored_vectors(assert_right_from_packs)
 
 def test_artists_by_meaning_are_walked_over_stored_vectors(assert_right_from_packs):
     assert_right_from_packs("recommend_artists_by_meaning", 32)
+
+
+def test_a_large_change_is_merged_without_a_round_that_copies_a_vector_for_each_edge(spark, monkeypatch):
+    monkeypatch.setattr(probing, "_CELL_ROWS", 16)
+    session, rng = without_copies(spark, 400), np.random.default_rng(3)
+    matrix = rng.normal(size=(600, 4))
+    stored = materialize(build_graph(items(session, matrix[:580]), Descent(5)).lists, as_table=True)
+    matrix[560:580] = rng.normal(size=(20, 4))
+    update = update_graph(items(session, matrix), stored, session.range(560, 600).toDF("item_id"), Descent(5))
+    kept = stored.join(update.lists, "item_id", "left_anti")
+    lists = kept.unionByName(update.lists).filter("place <= 5")
+    nearest = lists.selectExpr("item_id", "place", "neighbor_id", "1 - distance")
+    assert_near_seeds(tuples(nearest), Space(dict(enumerate(matrix))), {key: [key] for key in range(600)}, 5)
+    assert not kept.isEmpty() and update.scored_pairs < 600**2 / 5
