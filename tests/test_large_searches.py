@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 
 from tests.expectations import assert_near_seeds, check_result
-from tests.plain.recommend import Space
+from tests.plain.recommend import Space, most_overlapping
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
-from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, tiles
+from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, sparse, tiles
 from tracklake.operators.neighbors.graph import Descent, build_graph, update_graph
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
@@ -94,3 +94,18 @@ def test_a_large_change_is_merged_without_a_round_that_copies_a_vector_for_each_
     nearest = lists.selectExpr("item_id", "place", "neighbor_id", "1 - distance")
     assert_near_seeds(tuples(nearest), Space(dict(enumerate(matrix))), {key: [key] for key in range(600)}, 5)
     assert not kept.isEmpty() and update.scored_pairs < 600**2 / 5
+
+
+def test_a_set_joins_a_bounded_number_of_partners_and_meets_the_rest_in_tiles(spark, monkeypatch):
+    session, rng, limits, among_rest = without_copies(spark, 32), np.random.default_rng(4), [], sparse._among_rest
+
+    def watching(askers, *others):
+        if askers.sparkSession is session:
+            limits.append(others[-1])
+        return among_rest(askers, *others)
+
+    monkeypatch.setattr(sparse, "_among_rest", watching)
+    sets = {key: set(map(str, rng.geometric(0.03, size=rng.integers(2, 9)))) for key in range(320)}
+    rows = small_frame(session, enumerate(map(list, sets.values())), "item_id bigint, value array<string>")
+    assert tuples(sparse.most_overlapping(rows, 3, 4)) == sorted(most_overlapping(sets, 3))
+    assert max(limits) == 4 * sparse.LEADER_TILES

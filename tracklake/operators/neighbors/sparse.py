@@ -48,7 +48,7 @@ from tracklake.operators.neighbors.tiles import (
     score_tiles,
 )
 from tracklake.operators.ordering import serial_numbers, top_per_group
-from tracklake.session import MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks
+from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -108,11 +108,15 @@ def _best_partners(items: DataFrame, k: int, measure: _Measure, partners_per_til
 
     by_size = serial_numbers(distinct, [F.size("value").desc(), F.col("ids")[0]], "size_rank")
     rank, done = F.col("size_rank"), leader_count
+    # A joined partner is a copy of its value. If an asker could have more of them in a larger band, the joins would
+    # grow with the square of the items.
+    most_partners = max(partners_per_tile * LEADER_TILES, MAX_COPIED_ROWS.of(items.sparkSession) / measured["rows"])
     merged = merge_hits(_by_tiles(everyone, by_size.filter(rank <= done), measure))
     while done < measured["rows"]:
         merged, end = materialize(merged, as_table=True), min(_BAND_GROWTH * done, measured["rows"])
         askers = distinct.join(floors(merged), "key", "left").fillna({"floor": _TRACE})
-        band, max_partners = by_size.filter(rank.between(done + 1, end)), partners_per_tile * (end - done) / tile_rows
+        band = by_size.filter(rank.between(done + 1, end))
+        max_partners = min(partners_per_tile * (end - done) / tile_rows, most_partners)
         found = stack([_unpacked(merged), *_among_rest(askers, band, measure, wanted, max_partners)])
         scored = found.groupBy("key", "item_id").agg(F.min("cost").alias("cost"))
         best = top_per_group(scored, ["key"], ["cost", "item_id"], wanted).groupBy("key", F.lit(wanted).alias("wanted"))
