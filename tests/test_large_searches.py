@@ -109,3 +109,7 @@ def test_a_set_joins_a_bounded_number_of_partners_and_meets_the_rest_in_tiles(sp
     rows = small_frame(session, enumerate(map(list, sets.values())), "item_id bigint, value array<string>")
     assert tuples(sparse.most_overlapping(rows, 3, 4)) == sorted(most_overlapping(sets, 3))
     assert max(limits) == 4 * sparse.LEADER_TILES
+
+
+def test_artists_for_users_are_read_from_packs(assert_right_from_packs):
+    assert_right_from_packs("recommend_artists_for_users", 4)
