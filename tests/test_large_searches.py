@@ -113,3 +113,7 @@ def test_a_set_joins_a_bounded_number_of_partners_and_meets_the_rest_in_tiles(sp
 
 def test_artists_for_users_are_read_from_packs(assert_right_from_packs):
     assert_right_from_packs("recommend_artists_for_users", 4)
+
+
+def test_generated_playlists_draw_on_searches_that_read_packs(assert_right_from_packs):
+    assert_right_from_packs("auto_playlists", 8)
