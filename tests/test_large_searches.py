@@ -117,3 +117,7 @@ def test_artists_for_users_are_read_from_packs(assert_right_from_packs):
 
 def test_generated_playlists_draw_on_searches_that_read_packs(assert_right_from_packs):
     assert_right_from_packs("auto_playlists", 8)
+
+
+def test_artists_who_share_words_are_read_from_packs(assert_right_from_packs):
+    assert_right_from_packs("similar_artists_from_text", 4)
