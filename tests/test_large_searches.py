@@ -9,6 +9,7 @@ from tests.plain.recommend import Space, most_overlapping
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
 from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, sparse, tiles
+from tracklake.operators.neighbors.approximate import nearly_nearest_items
 from tracklake.operators.neighbors.graph import Descent, build_graph, update_graph
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
@@ -121,3 +122,12 @@ def test_generated_playlists_draw_on_searches_that_read_packs(assert_right_from_
 
 def test_artists_who_share_words_are_read_from_packs(assert_right_from_packs):
     assert_right_from_packs("similar_artists_from_text", 4)
+
+
+def test_a_large_approximate_search_reaches_its_recall_without_a_copy_for_each_ordering(spark, monkeypatch, capsys):
+    monkeypatch.setattr(probing, "_CELL_ROWS", 16)
+    matrix = np.random.default_rng(5).normal(size=(600, 6))
+    found = nearly_nearest_items(items(without_copies(spark, 400), matrix), 5, 0.96, calibration_items=200)
+    assert_near_seeds(tuples(found), Space(dict(enumerate(matrix))), {key: [key] for key in range(600)}, 5)
+    found.explain()
+    assert "ordering#" not in capsys.readouterr().out
