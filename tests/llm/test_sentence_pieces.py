@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.llm.corpora import assert_clutter_is_kept, documents, odd_rows, sample_table, with_clutter
 from tests.snapshots import dicts, tuples
 from tracklake.llm import queries
+from tracklake.llm.arrays import Ragged
 from tracklake.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from tracklake.session import small_frame
 
@@ -98,3 +99,17 @@ def test_ids_that_spell_no_text_decode_to_marks(spark, model, library):
     cases = [(None, ""), ([1, word, 2], "word"), ([word, None, -5, 99_999], "word" + " ⁇ " * 3), ([3 + 0xFF], "\ufffd")]
     decoded = decode_pieces(small_frame(spark, cases, "piece_ids array<int>, expected string"), model)
     assert tuples(decoded, "decoded") == tuples(decoded, "expected")
+
+
+def test_a_round_trip_takes_one_python_worker_a_task(spark, model, capsys):
+    decode_pieces(encode_pieces(documents(spark, odd_rows()), model), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
+def test_spark_decodes_any_ids_as_the_model_does(spark, model, library):
+    rng, space_byte = random.Random(0), 3 + ord(" ")
+    pool = [0, 1, 2, space_byte, *library.encode(" a  é_字"), *rng.sample(range(259, library.get_piece_size()), 20)]
+    lists = [[], *(rng.choices(pool, k=rng.randrange(1, 8)) for _ in range(500))]
+    decoded = decode_pieces(small_frame(spark, enumerate(lists), "doc_id long, piece_ids array<int>"), model)
+    assert tuples(decoded, "doc_id", "decoded") == list(enumerate(model.decode(Ragged.from_lists(lists, "int32"))))

@@ -6,6 +6,7 @@ is read where the application starts and travels with the tasks. Nothing is shuf
 
 from __future__ import annotations
 
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tracklake.functions.values import constant
 from tracklake.llm.arrays import Ragged
 from tracklake.llm.batches import SLICE_BYTES, annotate, per_worker, valid_text
 from tracklake.llm.texts import WordMemo, code_points, utf8_bytes
 from tracklake.llm.viterbi import NO_PIECE, PieceTable, spell_out_unknowns
 
 _SPACE_MARK = "▁"
+# Among hexadecimal digits, a space that the model has added if it opens a text.
+_ADDED_SPACE = "_"
 
 
 class PieceModel:
@@ -73,6 +77,17 @@ class PieceModel:
         starts[filled] += self._opens_with_added_space[visible.values[visible.offsets[:-1][filled]]]
         return [str(surfaces.values[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
 
+    def spellings(self) -> list[str]:
+        """What each id decodes to, in hexadecimal, since one piece alone need not be UTF-8."""
+        spellings = [bytes(self._surfaces.values[start:end]).hex() for start, end in pairwise(self._surfaces.offsets)]
+        for number in np.flatnonzero(self._opens_with_added_space):
+            spellings[number] = _ADDED_SPACE + spellings[number][2:]
+        return spellings
+
+    @property
+    def unknown_id(self) -> int:
+        return self._table.unknown_id
+
     def _encode_words(self, words: pa.Array) -> Ragged:
         points = code_points(words)
         endings = Ragged(self._table.segment(points), points.offsets)
@@ -103,8 +118,10 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     control ids give nothing, ids that are null or not in the model give the unknown mark, and bytes that are no UTF-8
     give U+FFFD. Every row gives one row, and an existing ``decoded`` is replaced.
     """
-
-    def decode(lists: pa.Array) -> list:
-        return [model.decode(Ragged.from_arrow(lists, null_item=NO_PIECE))]
-
-    return annotate(encoded, F.col("piece_ids"), decode, "decoded string")
+    # Decoding in Python would chain a second worker to the encoder's in every task, and send each text through both.
+    spellings = model.spellings()
+    by_id, unknown = constant(spellings, "array<string>"), F.lit(spellings[model.unknown_id])
+    pieces = F.transform("piece_ids", lambda number: F.coalesce(F.get(by_id, number.try_cast("int")), unknown))
+    joined = F.regexp_replace(F.concat_ws("", pieces), rf"\A{_ADDED_SPACE}", "")
+    text = F.unhex(F.replace(joined, F.lit(_ADDED_SPACE), F.lit(b" ".hex()))).cast("string")
+    return encoded.drop("decoded").withColumn("decoded", F.make_valid_utf8(text))
