@@ -8,7 +8,7 @@ from tests.expectations import assert_near_seeds, check_result
 from tests.plain.recommend import Space, most_overlapping
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
-from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, sparse, tiles
+from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, sparse, tiles, walk
 from tracklake.operators.neighbors.approximate import nearly_nearest_items
 from tracklake.operators.neighbors.graph import Descent, build_graph, update_graph
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
@@ -131,3 +131,23 @@ def test_a_large_approximate_search_reaches_its_recall_without_a_copy_for_each_o
     assert_near_seeds(tuples(found), Space(dict(enumerate(matrix))), {key: [key] for key in range(600)}, 5)
     found.explain()
     assert "ordering#" not in capsys.readouterr().out
+
+
+def test_only_the_vectors_that_have_copies_are_written_again(spark, monkeypatch):
+    session, written = spark.newSession(), []
+    monkeypatch.setattr(tiles, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    matrix = np.random.default_rng(6).normal(size=(200, 8))
+    matrix[::20] = matrix[0]
+    stored = items(session, matrix)
+    assert tuples(tiles.group_stored_copies(stored, 3)) == tuples(tiles.group_copies(stored, 3))
+    assert [rows.count() for rows in written if rows.sparkSession is session] == [1]
+
+
+def test_a_walk_learns_its_true_bounds_without_a_search_that_copies_the_items(spark, monkeypatch):
+    session, searchers, search = spark.newSession(), [], walk.nearest_to_queries
+    monkeypatch.setattr(walk, "nearest_to_queries", lambda *own: searchers.append(own[0].sparkSession) or search(*own))
+    units = cosine_scoring.unit(np.random.default_rng(7).normal(size=(50, 6)))
+    stored, seeds = items(session, units), session.range(50).selectExpr("id AS query_id", "id AS item_id")
+    bounds = tuples(walk._sampled_bounds(stored.toDF("query_id", "value"), seeds, stored, walk.Walk(3)))
+    assert bounds == [(key, pytest.approx(row[-4]), 3) for key, row in enumerate(np.sort(units @ units.T))]
+    assert session not in searchers
