@@ -8,7 +8,7 @@ from tests.expectations import assert_near_seeds, check_result
 from tests.plain.recommend import Space, most_overlapping
 from tests.snapshots import dicts, tuples
 from tracklake import jobs
-from tracklake.operators.neighbors import cosine, cosine_scoring, packs, probing, sparse, tiles, walk
+from tracklake.operators.neighbors import cosine, cosine_scoring, graph, packs, probing, sparse, tiles, walk
 from tracklake.operators.neighbors.approximate import nearly_nearest_items
 from tracklake.operators.neighbors.graph import Descent, build_graph, update_graph
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
@@ -151,3 +151,21 @@ def test_a_walk_learns_its_true_bounds_without_a_search_that_copies_the_items(sp
     bounds = tuples(walk._sampled_bounds(stored.toDF("query_id", "value"), seeds, stored, walk.Walk(3)))
     assert bounds == [(key, pytest.approx(row[-4]), 3) for key, row in enumerate(np.sort(units @ units.T))]
     assert session not in searchers
+
+
+def test_the_askers_of_a_large_merge_are_read_without_a_shuffle(spark, monkeypatch, capsys):
+    session, search = without_copies(spark, 400), graph.search_nearby
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def explaining(askers, *others):
+        if askers.sparkSession is session:
+            askers.explain()
+        return search(askers, *others)
+
+    monkeypatch.setattr(graph, "search_nearby", explaining)
+    stored = items(session, np.random.default_rng(8).normal(size=(40, 4)))
+    merging = graph._Graph(stored, small_frame(session, [], graph.EDGES), 16)
+    merging.probe(session.range(10).toDF("item_id"), Descent(5), 0)
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and "Exchange" not in plan
+    assert merging.edges.filter("item_id < 10").count() == 16 * 10
