@@ -169,3 +169,15 @@ def test_the_askers_of_a_large_merge_are_read_without_a_shuffle(spark, monkeypat
     plan = capsys.readouterr().out
     assert "FileScan" in plan and "Exchange" not in plan
     assert merging.edges.filter("item_id < 10").count() == 16 * 10
+
+
+def test_all_steps_of_a_large_exact_search_read_the_same_packs(spark, monkeypatch):
+    session, writers, scratch_dir = without_copies(spark, 48), [], packs.scratch_dir
+    monkeypatch.setattr(packs, "scratch_dir", lambda own, name: writers.append(own) or scratch_dir(own, name))
+    matrix = np.random.default_rng(9).normal(size=(240, 16))
+    matrix[::30] = matrix[0]
+    stored, own = items(session, matrix), session.range(240).selectExpr("id AS query_id", "id AS item_id")
+    found = cosine.nearest_to_queries(stored.toDF("query_id", "value"), stored, 5, own)
+    expected = Space(dict(enumerate(matrix))).near_each(5)
+    assert tuples(found, "query_id", "place", "item_id") == sorted(hit[:3] for hit in expected)
+    assert writers.count(session) == 1
