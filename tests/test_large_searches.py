@@ -6,11 +6,12 @@ import pytest
 
 from tests.expectations import assert_near_seeds, check_result
 from tests.plain.recommend import Space, most_overlapping
-from tests.snapshots import dicts, tuples
-from tracklake import jobs
+from tests.snapshots import dicts, tuples, write_snapshot
+from tracklake import Store, jobs
 from tracklake.operators.neighbors import cosine, cosine_scoring, graph, packs, probing, sparse, tiles, walk
 from tracklake.operators.neighbors.approximate import nearly_nearest_items
 from tracklake.operators.neighbors.graph import Descent, build_graph, update_graph
+from tracklake.plans.recommend.artists import artists_for_users
 from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, small_frame
 
 
@@ -181,3 +182,14 @@ def test_all_steps_of_a_large_exact_search_read_the_same_packs(spark, monkeypatc
     expected = Space(dict(enumerate(matrix))).near_each(5)
     assert tuples(found, "query_id", "place", "item_id") == sorted(hit[:3] for hit in expected)
     assert writers.count(session) == 1
+
+
+def test_the_artists_for_playlists_are_grouped_only_if_their_embeddings_are_equal(spark, tmp_path, monkeypatch):
+    session, grouped, group_copies = spark.newSession(), [], tiles.group_copies
+    for module in (tiles, cosine):
+        monkeypatch.setattr(module, "group_copies", lambda rows, keep: grouped.append(rows) or group_copies(rows, keep))
+    artists = [{"artist_id": key, "artist_embedding": [1.0, min(key, 5) / 9] * 192} for key in range(7)]
+    data_dir = write_snapshot(tmp_path, artists=artists, accounts=[{"user_id": 1, "favorite_artists": "3"}])
+    found = tuples(artists_for_users(Store(session, data_dir)), "place", "artist_id")
+    assert found == list(enumerate([4, 2, 5, 6, 1], 1))
+    assert [rows.count() for rows in grouped if rows.sparkSession is session] == [2]
