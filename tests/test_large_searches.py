@@ -193,3 +193,21 @@ def test_the_artists_for_playlists_are_grouped_only_if_their_embeddings_are_equa
     found = tuples(artists_for_users(Store(session, data_dir)), "place", "artist_id")
     assert found == list(enumerate([4, 2, 5, 6, 1], 1))
     assert [rows.count() for rows in grouped if rows.sparkSession is session] == [2]
+
+
+def test_a_sparse_vector_that_is_scored_in_tiles_is_not_joined_as_well(spark, monkeypatch):
+    session, joined, among_rest = without_copies(spark, 8), [], sparse._among_rest
+
+    def watching(askers, *others):
+        *by_joins, by_tiles = among_rest(askers, *others)
+        joined.extend(hits.count() for hits in by_joins if askers.sparkSession is session)
+        return [*by_joins, by_tiles]
+
+    monkeypatch.setattr(sparse, "_among_rest", watching)
+    matrix = cosine_scoring.unit(np.eye(40, 41, 1) + 0.05 * np.random.default_rng(10).random((40, 41)) ** 9)
+    rows = [(key, [{"element": str(at), "weight": own} for at, own in enumerate(matrix[key])]) for key in range(40)]
+    vectors = small_frame(session, rows, "item_id bigint, value array<struct<element: string, weight: double>>")
+    expected = Space(dict(enumerate(matrix))).near_each(3)
+    found = sparse.nearest_sparse(vectors, 3, 0)
+    assert tuples(found, "query_id", "place", "item_id") == sorted(hit[:3] for hit in expected)
+    assert joined == [0, 0]

@@ -48,7 +48,14 @@ from tracklake.operators.neighbors.tiles import (
     score_tiles,
 )
 from tracklake.operators.ordering import serial_numbers, top_per_group
-from tracklake.session import MAX_COPIED_ROWS, MAX_TILE_ROWS, materialize, materialize_measured, ship_with_tasks
+from tracklake.session import (
+    MAX_COPIED_ROWS,
+    MAX_TILE_ROWS,
+    as_lookup,
+    materialize,
+    materialize_measured,
+    ship_with_tasks,
+)
 
 ship_with_tasks(__name__)
 
@@ -114,7 +121,7 @@ def _best_partners(items: DataFrame, k: int, measure: _Measure, partners_per_til
     merged = merge_hits(_by_tiles(everyone, by_size.filter(rank <= done), measure))
     while done < measured["rows"]:
         merged, end = materialize(merged, as_table=True), min(_BAND_GROWTH * done, measured["rows"])
-        askers = distinct.join(floors(merged), "key", "left").fillna({"floor": _TRACE})
+        askers = distinct.join(as_lookup(floors(merged)), "key", "left").fillna({"floor": _TRACE})
         band = by_size.filter(rank.between(done + 1, end))
         max_partners = min(partners_per_tile * (end - done) / tile_rows, most_partners)
         found = stack([_unpacked(merged), *_among_rest(askers, band, measure, wanted, max_partners)])
@@ -134,18 +141,22 @@ def _among_rest(
 
     holders = holdings.select("element", "held", F.explode("ids").alias("item_id"))
     heaviest = splittable(top_per_group(holders, ["element"], [F.desc("held"), "item_id"], wanted), ["element"])
-    single_element_hits = _reaching_floor(asked.join(heaviest, "element"), F.col("weight") * F.col("held"))
 
     prefixes = materialize(_prefixes(asked, holdings, measure))
     lookups = prefixes.filter("needed")
-    routed = askers.join(lookups.groupBy("key").agg((F.sum("holders") <= max_partners).alias("joins")), "key")
+    ways = lookups.groupBy("key").agg((F.sum("holders") <= max_partners).alias("joins"))
+    routed = materialize(askers.join(ways, "key", "left"), as_table=True)
     pairs = among(lookups, routed.filter("joins"), ["key"]).join(holdings, "element").select("key", "partner")
     tiled = routed.filter("not joins")
+    # A vector that is scored in tiles meets the whole band there, so the joins would find nothing more for it.
+    joining = routed.filter("joins IS NOT false") if measure.unit_length else routed
+    single = joining.select("key", "floor", entries).join(heaviest, "element")
+    single_element_hits = _reaching_floor(single, F.col("weight") * F.col("held"))
     if not measure.unit_length:
         by_pairs, tiled = _by_pairs(tiled, prefixes, rest, max_partners)
         pairs = pairs.union(by_pairs)
     tiled_hits = _by_tiles(tiled, rest, measure, None if measure.unit_length else largest_small_set(max_partners) + 1)
-    return [single_element_hits, _scored(pairs.distinct(), askers, rest, measure), _unpacked(tiled_hits)]
+    return [single_element_hits, _scored(pairs.distinct(), joining, rest, measure), _unpacked(tiled_hits)]
 
 
 def _by_pairs(askers: DataFrame, prefixes: DataFrame, rest: DataFrame, max_partners: float) -> tuple[DataFrame, ...]:
