@@ -45,7 +45,7 @@ class Ledger:
 
     def backlog(self, store: Store, pending: DataFrame, state: DataFrame) -> Backlog:
         """The work that ``pending`` rows make. ``state`` is what is stored now, in any number of rows per key."""
-        new, measured = materialize_measured(pending.withColumn("run", F.lit(store.version)))
+        new, measured = materialize_measured(pending.withColumn("run", F.lit(store.version)), as_table=True)
         applied, starts, ends = map(store.find, self.tables)
         if ends is None:
             return Backlog(self, new, new, measured["rows"], state)

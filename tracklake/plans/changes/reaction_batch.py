@@ -21,7 +21,8 @@ def apply_reactions(spark: SparkSession, data_dir: str, store_dir: str | None =
     """
     store = Store(spark, data_dir, store_dir)
     log = store.read("reaction_log")
-    judged = materialize(with_outcome(log.groupBy(*log.columns).agg((F.count("*") - 1).alias("copies")), store))
+    distinct = log.groupBy(*log.columns).agg((F.count("*") - 1).alias("copies"))
+    judged = materialize(with_outcome(distinct, store), as_table=True)
     accepted = F.col("outcome") == "accepted"
     valid = judged.filter(accepted)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.lists import collect_in_order, id_list, id_list_text
 from tracklake.operators.keyed import among, stack, without
-from tracklake.operators.ordering import descending, max_before, number_rows, running, serial_numbers
+from tracklake.operators.ordering import descending, has_hot_group, max_before, number_rows, running, serial_numbers
 from tracklake.plans.catalog.relations import LIKED_LIST_NAME, is_liked_list
 from tracklake.plans.changes.ledger import Ledger, Update
 from tracklake.plans.changes.playlists import ENTRY, HEADER, as_state, from_state, next_playlist_id, replacing_playlists
@@ -22,6 +22,8 @@ USER_TRACK = ["user_id", "track_id"]
 IN_LIKED_LISTS = Ledger("liked_list_reactions", "reaction_id", USER, [*HEADER, *ENTRY[1:]])
 IN_FAVORITE_LISTS = Ledger("favorite_list_reactions", "reaction_id", USER, ["favorite_tracks"])
 
+_COUNTED_BUCKETS = 1 << 14
+
 
 def _list_events(valid: DataFrame) -> DataFrame:
     """Track reactions as list changes: a like ``adds`` the track, anything else removes it."""
@@ -37,6 +39,14 @@ def surviving_entries(stored: DataFrame, events: DataFrame, order: list[str] = R
     the likes that last only the first had an effect, unless the track was there all along.
     """
     history = stack([events, stored.withColumn("adds", F.lit(True))])
+    # No pair of user and track has more rows than its bucket, and few buckets are counted almost without a shuffle.
+    buckets = history.select(F.pmod(F.xxhash64(*USER_TRACK), F.lit(_COUNTED_BUCKETS)).alias("bucket"))
+    if not has_hot_group(buckets, ["bucket"]):
+        latest_first = Window.partitionBy(*USER_TRACK).orderBy(*descending(order), "track_position")
+        lasts = F.min("adds").over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        counts = F.col("track_position").isNotNull() | ~F.lead("adds", default=False).over(latest_first)
+        kept = history.withColumn("kept", lasts & counts).filter("kept")
+        return kept.select(*USER_TRACK, "track_position", F.struct(*order).alias("added"))
     traced = running(history, USER_TRACK, descending(order), {"removed": max_before(~F.col("adds"))})
     return (
         traced.filter(F.col("adds") & ~F.col("removed").eqNullSafe(True))
@@ -60,13 +70,13 @@ def liked_list_update(store: Store, valid: DataFrame) -> Update:
     lists = without(lists, without(playlists, among(current, lists, [*USER, *PLAYLIST]), PLAYLIST), PLAYLIST)
     lists = materialize(lists)
     homes = lists.groupBy(*USER).agg(F.min("playlist_id").alias("playlist_id"))
-    surviving = materialize(surviving_entries(stored.join(homes, PLAYLIST).drop(*PLAYLIST), backlog.rows))
+    surviving = materialize(surviving_entries(stored.join(homes, PLAYLIST).drop(*PLAYLIST), backlog.rows), True)
     needed = without(surviving, homes, USER).groupBy(*USER).agg(F.min("added.reacted_at").alias("created_at"))
     made_before = needed.join(without(current, lists, PLAYLIST).select(*USER, *PLAYLIST), USER)
     final, made_now = in_parallel(
         store.spark,
         [
-            lambda: materialize(number_rows(surviving, USER, ["added", "track_position", "track_id"])),
+            lambda: materialize(number_rows(surviving, USER, ["added", "track_position", "track_id"]), as_table=True),
             lambda: serial_numbers(without(needed, current, USER), USER, "playlist_id", first_free_id),
         ],
     )
@@ -77,7 +87,7 @@ def liked_list_update(store: Store, valid: DataFrame) -> Update:
     renewed = stack([without(among(lists, touched, USER), emptied, PLAYLIST), created])
     homed = final.join(stack([touched, created]), USER)
     rewritten = homed.selectExpr("playlist_id", "track_id", "place - 1 AS track_position")
-    end = materialize(_owned(renewed, stack([without(stored, touched, PLAYLIST), rewritten])))
+    end = materialize(_owned(renewed, stack([without(stored, touched, PLAYLIST), rewritten])), as_table=True)
     result = final.select(*USER_TRACK, "place", F.col("added.reacted_at").alias("added_at"))
     return Update(result, replacing_playlists(store, outdated, *from_state(end)) | backlog.record(store, end))
 
