@@ -1,8 +1,12 @@
 """The steps that every row of a long log goes through."""
 
+from datetime import datetime
+
+import pyarrow as pa
 import pytest
 
 from tests.snapshots import tuples
+from tracklake.plans.changes import liked_list_replay
 from tracklake.plans.changes.track_lists import surviving_entries
 from tracklake.session import MAX_GROUP_ROWS, small_frame
 
@@ -20,3 +24,11 @@ def test_list_entries_are_regrouped_only_if_one_has_very_many_events(spark, caps
     assert tuples(rows) == [(1, 10, 0, 0), (1, 10, 3, 0), (1, 11, -1, 3), (2, 10, -1, 0), (2, 11, 5, 0)]
     left.explain()
     assert ("Aggregate" in capsys.readouterr().out) == (group_rows == 2)
+
+
+def test_replayed_rows_keep_large_ids_nulls_and_times_without_building_a_datetime():
+    times = [datetime(2024, 3, 31, 2, 30, 0, 7), None]
+    batch = pa.record_batch({"id": [2**62 + 1, None], "name": [None, "é"], "liked": [False, None], "at": times})
+    rows = list(liked_list_replay._rows(batch))
+    assert [type(value) for value in rows[0].values()] == [int, type(None), bool, int]
+    assert pa.RecordBatch.from_pylist(rows, batch.schema) == batch

@@ -93,11 +93,10 @@ def number_rows(
     return _attach(numbered, sliced.groupBy(*keys).agg(F.count("*").alias(total)), keys) if total else numbered
 
 
-def serial_numbers(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+def serial_numbers(df: DataFrame, order: Order, name: str, start: int = 1, as_table: bool = False) -> DataFrame:
     """Number all rows in ``order`` from ``start`` without gaps. Only one count per partition is collected."""
-    ordered = materialize(
-        df.orderBy(*order).withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
+    marks = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ordered = materialize(df.orderBy(*order).withColumns(marks), as_table)
     slices = sorted(ordered.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
     firsts = accumulate((rows for _, _, rows in slices), initial=start)
     shifts = [(slice_no, first - lowest) for (slice_no, lowest, _), first in zip(slices, firsts)]

@@ -65,9 +65,11 @@ def _digest(log: DataFrame, key: str) -> list[int]:
 def _changes(store: Store, start: Store) -> Changes:
     requests = distinct_requests(store.read("request_log"), replaying.KINDS, replaying.ARGUMENTS)
     reacted = store.read("reaction_log").distinct()
-    order = [F.coalesce("requested_at", "reacted_at"), F.asc_nulls_last("request_id"), "reaction_id"]
-    history = serial_numbers(stack([requests, reacted]), order, "step")
-    timeline = replaying.timeline(history.dropna(subset="request_id").select(*requests.columns, "step"), start)
+    # A request travels as one field, so that the far more numerous reactions do not each carry all its columns.
+    requested = requests.select(F.col("requested_at").alias("reacted_at"), "request_id", F.struct("*").alias("request"))
+    order = ["reacted_at", F.asc_nulls_last("request_id"), "reaction_id"]
+    history = serial_numbers(stack([requested, reacted]), order, "step", as_table=True)
+    timeline = replaying.timeline(history.dropna(subset="request_id").select("request.*", "step"), start)
     reacted = history.dropna(subset="reaction_id").select(*reacted.columns, "step")
     judged = materialize(_judged(reacted, timeline, start), as_table=True)
     valid = judged.filter("outcome = 'accepted'")

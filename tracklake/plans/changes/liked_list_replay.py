@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ LIKE, UNLIKE, ENTRY_ROW = "like", "unlike", "entry"
 
 _OUTCOME = """outcome string, step bigint, reason string, playlist_id bigint, user_id bigint, playlist_name string,
     playlist_description string, created_at timestamp_ntz, track_id bigint, track_position bigint"""
+_REPLAYED = """household step request_kind requested_at user_id track_id until playlist_id track_position list_name
+    liked playlist_description flaw""".split()
 _ROWS_PER_BATCH = 10_000
 
 
@@ -74,11 +77,12 @@ def replay_liked_lists(
         reactions.join(of_users, USER, "left").withColumn("household", F.coalesce("household", _own("user_id"))),
     ]
     events = stack(rows).join(track_ends, TRACK, "left").withColumn("liked", is_liked_list("list_name"))
+    events = events.select(*_REPLAYED)
     ordered = spread(events, "household").sortWithinPartitions("household", "step", F.col("request_kind") == ENTRY_ROW)
     schema = to_arrow_schema(StructType.fromDDL(_OUTCOME))
 
     def replay(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_household = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("household"))
+        by_household = groupby((row for batch in batches for row in _rows(batch)), itemgetter("household"))
         outcomes = (outcome for _, own in by_household for outcome in _Household().replay(own))
         while some := list(islice(outcomes, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
@@ -95,6 +99,17 @@ def replay_liked_lists(
     )
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows, converted a column at a time. Times are only passed on, so they stay numbers."""
+    names, columns = batch.schema.names, []
+    for column in batch.columns:
+        plain = column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+        values = np.full(len(plain), None)
+        values[plain.is_valid().to_numpy(zero_copy_only=False)] = plain.drop_null().to_numpy(zero_copy_only=False)
+        columns.append(values.tolist())
+    return (dict(zip(names, row)) for row in zip(*columns))
+
+
 def _own(key: str) -> Column:
     return F.concat(F.lit(key), F.col(key).cast("string"))
 
